@@ -1,0 +1,67 @@
+"""Where a job puts its tables and reports."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldbench.runtime import in_parallel, new_run_folder
+from fieldbench.sources.delimited import CSV_DIALECT
+from fieldbench.sources.files import Folder
+
+log = logging.getLogger(__name__)
+
+
+class JobOutput:
+    """The output folder of one run: ``output_dir``, or else a new folder in the cluster's shared folder.
+
+    Results are never overwritten: writing a name that the folder already holds is an error.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, output_dir: str | None = None) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, output_dir or new_run_folder(spark, job))
+        log.info("%s writes to %s", job, self._folder.path)
+
+    def path_of(self, name: str) -> str:
+        return self._folder.path_of(name)
+
+    def table(self, name: str, df: DataFrame) -> DataFrame:
+        """Write Parquet and return the stored table, so that later steps don't compute ``df`` again."""
+        df.write.parquet(self.path_of(name))
+        return self._spark.read.schema(df.schema).parquet(self.path_of(name))
+
+    def tables(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side and return the stored ones by name.
+
+        Give a table as a function if building it runs jobs, so that those run side by side too.
+        """
+
+        def write(name: str) -> DataFrame:
+            table = tables[name]
+            return self.table(name, table if isinstance(table, DataFrame) else table())
+
+        return dict(zip(tables, in_parallel(self._spark, [partial(write, name) for name in tables])))
+
+    def csv(self, name: str, df: DataFrame) -> None:
+        """Write a folder of UTF-8 CSV files, each with a header and doubled quotes."""
+        df.write.options(**CSV_DIALECT).csv(self.path_of(name))
+
+    def document(self, name: str, df: DataFrame, file_name: str) -> None:
+        """Write the text in the only row of ``df`` to ``<name>/<file_name>``."""
+        df.coalesce(1).write.text(self.path_of(name))
+        self._name_only_file(name, file_name)
+
+    def documents(self, name: str, df: DataFrame, key: str, file_name: str) -> None:
+        """Write each row of a unique key and a text to ``<name>/<key>=<value>/<file_name>``."""
+        writers = self._spark.sparkContext.defaultParallelism
+        df.repartition(writers, key).write.partitionBy(key).text(self.path_of(name))
+        for child in self._folder.children(name):
+            self._name_only_file(f"{name}/{child}", file_name)
+
+    def _name_only_file(self, folder: str, file_name: str) -> None:
+        (written,) = self._folder.children(folder)
+        self._folder.rename(f"{folder}/{written}", f"{folder}/{file_name}")
