@@ -1,0 +1,69 @@
+"""Keeping the gas market and its momentum current as deliveries, corrections and repeats stream in.
+
+There is no watermark: a delivery counts however late it is. The stored table is the only state, and the
+latest ``loaded_at`` wins, so neither the order of arrival nor a replayed batch matters.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldbench.operators.ordering import latest, top_k
+from fieldbench.operators.timeseries import MOMENTUM_COLUMNS, MOMENTUM_SPANS, DailySeries
+from fieldbench.plans.gas import DAY, HUB, KEY, current_market
+from fieldbench.sources.upsert import UpsertTable
+from fieldbench.streaming.runner import StreamJob
+
+_PRICES = [*KEY, "loaded_at", "spot_price"]
+
+
+def gas_market_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the deliveries into a table of each hub's days, and return that table."""
+    job = StreamJob(spark, "gas_market_stream_upsert", output_dir)
+    deliveries = job.read(data_dir, "gas_market")
+    market = UpsertTable(spark, job.path_of("market"), current_market(deliveries).schema, _quarter())
+    job.run_batches(deliveries, lambda batch: market.merge(current_market(batch), _newest_versions))
+    return market.read()
+
+
+def gas_momentum_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Maintain each hub's returns and momentum, revising the days that a late or corrected price affects."""
+    job = StreamJob(spark, "gas_momentum_stream", output_dir)
+    deliveries = job.read(data_dir, "gas_market")
+    momentum = UpsertTable(spark, job.path_of("momentum"), _with_momentum(deliveries.select(*_PRICES)).schema, _quarter())
+
+    def revise(batch: DataFrame) -> None:
+        momentum.replace_rows(revised_days(momentum.read(), current_market(batch).select(*_PRICES)), KEY)
+
+    job.run_batches(deliveries, revise)
+    return momentum.read().select(*KEY, "filled_price", *MOMENTUM_COLUMNS)
+
+
+def revised_days(stored: DataFrame, prices: DataFrame) -> DataFrame:
+    """The rows of the momentum table that new ``prices`` add or change.
+
+    A hub is recomputed from its earliest new day. The few stored days before that supply the history: their
+    filled prices already carry forward anything older.
+    """
+    history = stored.join(prices.groupBy(HUB).agg(F.min(DAY).alias("first_new_day")), HUB)
+    is_affected = F.col(DAY) >= F.col("first_new_day")
+    affected = history.where(is_affected).select(*stored.columns)
+    lead_in = top_k(history.where(~is_affected), [F.desc(DAY)], max(MOMENTUM_SPANS), "days_back", [HUB])
+    lead_in = lead_in.withColumn("spot_price", F.col("filled_price")).select(*_PRICES, "days_back")
+    days = _newest_versions(affected.select(*_PRICES), prices).unionByName(lead_in, allowMissingColumns=True)
+    recomputed = _with_momentum(days).where(F.col("days_back").isNull()).select(*stored.columns)
+    return recomputed.subtract(affected)
+
+
+def _newest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    return latest(stored.unionByName(delivered), KEY, ["loaded_at"])
+
+
+def _with_momentum(prices: DataFrame) -> DataFrame:
+    return DailySeries([HUB], DAY).with_momentum(prices, "spot_price")
+
+
+def _quarter() -> Column:
+    """Such as 20214. Most deliveries concern recent days, so a batch rewrites few partitions."""
+    return F.year(DAY) * 10 + F.quarter(DAY)

@@ -1,0 +1,58 @@
+"""Making predictions on a stream, and watching the quality of logged ones.
+
+Repeats are recognised in Spark's state store, which is partitioned by id. A repeat may come at any time, so
+ids are kept for good; on a cluster, use the RocksDB state store.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldbench.functions.columns import named
+from fieldbench.functions.numeric import nan_to_null
+from fieldbench.models.linear import COEFFICIENT_SCHEMA, LinearModel, coefficient_table, fit_linear
+from fieldbench.operators import evaluate
+from fieldbench.operators.prepare import drop_incomplete
+from fieldbench.plans import houses, scores
+from fieldbench.runtime import small_table
+from fieldbench.sources.tables import read_table
+from fieldbench.sources.upsert import UpsertTable
+from fieldbench.streaming.runner import StreamJob
+
+FIRST_UNSEEN_YEAR = 2023
+_PRICED_HOUSES = "house_id bigint, in_training boolean, actual double, predicted double"
+
+
+def house_price_stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Price arriving sales with a linear model of the earlier years, and return all prices so far.
+
+    The first run fits and saves the model; later runs keep it. Nothing is priced until a fit is unique.
+    """
+    job = StreamJob(spark, "house_price_stream_scoring", output_dir)
+    is_early = F.col("transaction_date") < FIRST_UNSEEN_YEAR
+    saved = UpsertTable(spark, job.path_of("model"), COEFFICIENT_SCHEMA, F.lit(0))
+    if saved.read().isEmpty():
+        history = houses.complete_sales(read_table(spark, data_dir, "house_prices").drop("district").where(is_early))
+        saved.replace_rows(coefficient_table(spark, fit_linear(history, houses.FEATURES, houses.TARGET)), ["term"])
+    model = LinearModel.from_table(saved.read())
+    if model is None:
+        return small_table(spark, [], _PRICED_HOUSES)
+
+    actual = nan_to_null(F.col(houses.TARGET))
+    prices = named(in_training=is_early & actual.isNotNull(), actual=actual, predicted=model.prediction())
+    sales = drop_incomplete(job.read(data_dir, "house_prices"), houses.FEATURES)
+    priced, folder = sales.select("house_id", *prices).dropDuplicates(["house_id"]), job.path_of("predictions")
+    job.run(priced.writeStream.format("parquet").option("path", folder))
+    return spark.read.schema(_PRICED_HOUSES).parquet(folder)
+
+
+def score_stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Maintain each model's daily confusion counts, accuracy and F1; late cases count for their own day."""
+    job = StreamJob(spark, "score_stream_daily_metrics", output_dir)
+    cases = scores.usable_cases(job.read(data_dir, "model_scores"), scores.PER_DAY)
+    counts = evaluate.confusion_counts(cases, scores.predicts_one(), scores.PER_DAY)
+    daily = evaluate.binary_metrics(counts).select(*counts.columns, "accuracy", "f1_up")
+    metrics = UpsertTable(spark, job.path_of("metrics"), daily.schema, F.year("score_date"))
+    job.run_batches(daily, lambda updated: metrics.replace_rows(updated, scores.PER_DAY))
+    return metrics.read()

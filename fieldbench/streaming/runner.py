@@ -1,0 +1,39 @@
+"""What the streaming jobs share: their folder, their source and how they are run."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from fieldbench.runtime import new_run_folder
+from fieldbench.sources.tables import stream_table
+
+FILES_PER_BATCH = 1000
+
+
+class StreamJob:
+    """A streaming job whose results and progress lie in ``output_dir``; the same folder resumes it."""
+
+    def __init__(self, spark: SparkSession, name: str, output_dir: str | None) -> None:
+        self._spark = spark
+        self._folder = output_dir or new_run_folder(spark, name)
+
+    def path_of(self, name: str) -> str:
+        return f"{self._folder}/{name}"
+
+    def read(self, data_dir: str, table: str) -> DataFrame:
+        return stream_table(self._spark, data_dir, table, FILES_PER_BATCH)
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Process all files that have arrived since the last run, batch by batch, and stop."""
+        query = writer.option("checkpointLocation", self.path_of("progress")).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def run_batches(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
+        """``run`` with a function for each batch. After a failure it sees that batch again, to no effect."""
+        self.run(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)))

@@ -1,0 +1,50 @@
+"""Keeping deal rankings and the review export current as the scrapers deliver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldbench.operators import deals
+from fieldbench.plans.offers import OFFER_ARRIVAL, offers_to_deals
+from fieldbench.plans.reviews import review_rows
+from fieldbench.sources.delimited import CSV_DIALECT, read_csv
+from fieldbench.sources.tables import read_table
+from fieldbench.sources.upsert import UpsertTable
+from fieldbench.streaming.runner import StreamJob
+
+_RANKING = """
+    offer_date date, category string, deal_rank int, offer_id bigint, product_name string, unit_price double,
+    total_cost double, scraped_at timestamp_ntz"""
+
+
+def offer_stream_top_deals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Maintain each day's cheapest deals per category; late offers count for their own day.
+
+    An offer that has dropped out of a ranking can never return, so the rankings are all the state there is:
+    a repeat either meets its twin there or loses again.
+    """
+    job = StreamJob(spark, "offer_stream_top_deals", output_dir)
+    keywords = read_table(spark, data_dir, "deal_keywords")
+    rankings = UpsertTable(spark, job.path_of("rankings"), _RANKING, F.unix_date("offer_date"))
+
+    def rank_again(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        holders = stored.drop("deal_rank")
+        contenders = holders.unionByName(arrived.select(*holders.columns)).distinct()
+        return deals.cheapest_deals(contenders, OFFER_ARRIVAL, by=["offer_date"])
+
+    def add_offers(batch: DataFrame) -> None:
+        dated = offers_to_deals(batch).withColumn("offer_date", F.col("scraped_at").cast("date"))
+        rankings.merge(deals.categorise(dated, keywords), rank_again)
+
+    job.run_batches(job.read(data_dir, "scraped_offers"), add_offers)
+    return rankings.read().drop("scraped_at")
+
+
+def review_stream_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the reviews of newly fetched restaurant pages to a CSV folder, and return what it holds."""
+    job = StreamJob(spark, "review_stream_export", output_dir)
+    fetches = job.read(data_dir, "fetched_pages").where(F.col("crawler") == "review")
+    reviews, folder = review_rows(fetches, keep_empty=False), job.path_of("reviews")
+    job.run(reviews.writeStream.format("csv").options(path=folder, **CSV_DIALECT))
+    return read_csv(spark, folder, reviews.schema.toNullable(), multi_line=True).fillna("")
