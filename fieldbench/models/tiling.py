@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from fieldbench.models import trees
 from fieldbench.models.binning import bin_matrix
+from fieldbench.models.counting import Bags, Shard
 from fieldbench.models.trees import ForestSettings
 from fieldbench.runtime import cached, checkpoint, small_table
 
@@ -104,9 +105,9 @@ def grow(
 
     def grow_tile(tile: tuple, shard: pa.Table) -> pa.Table:
         number, grove = tiling.grove_of(tile)
-        training, grown = _training_arrays(shard), []
+        training, grown = _as_shard(shard), []
         for nodes in grove.seedlings(len(shard)):
-            bags = trees.Bags(*training, nodes, grove.settings)
+            bags = Bags(training, nodes, grove.settings)
             while nodes["open"].any():
                 nodes = trees.split_level(nodes, bags.count(nodes), grove.settings, n_features)
                 bags.advance(nodes)
@@ -121,18 +122,18 @@ def _grow_across_shards(tiles: DataFrame, tiling: _Tiling, n_features: int, shar
         number, grove = tiling.grove_of(tile)
         found = [np.empty((4, 0), np.int64)]
         if len(shard) and len(copses):
-            training = _training_arrays(shard)
+            training = _as_shard(shard)
             for nodes in read_copses(copses):
-                counts = trees.Bags(*training, nodes, grove.settings).count(nodes).astype(np.int64)
+                counts = Bags(training, nodes, grove.settings).count(nodes).astype(np.int64)
                 cells = np.flatnonzero(counts)
-                found.append(np.stack(np.broadcast_arrays(number, nodes["tree"][0], cells, counts[cells])))
+                found.append(np.stack(np.broadcast_arrays(number, nodes["tree"][0], cells, counts.take(cells))))
         return pa.table(list(np.hstack(found)), ["grove", "first_tree", "cell", "n_rows"])
 
     def split_copse(copse: pa.Table, sums: pa.Table) -> pa.Table:
         number, (nodes,) = copse["grove"][0].as_py(), read_copses(copse)
         settings = tiling.groves[number].settings
-        counts = np.zeros(trees.n_count_cells(nodes, settings, n_features))
-        counts[sums["cell"].to_numpy()] = sums["n_rows"].to_numpy()
+        counts = np.zeros(trees.count_shape(nodes, settings, n_features))
+        counts.put(sums["cell"].to_numpy(), sums["n_rows"].to_numpy())
         return _copse_table([_copse_row(number, trees.split_level(nodes, counts, settings, n_features))])
 
     copse = ["grove", "first_tree"]
@@ -224,8 +225,8 @@ def read_copses(copses: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(nodes, trees.NODE) for nodes in copses["nodes"].to_pylist()]
 
 
-def _training_arrays(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return bin_matrix(shard["bins"]), shard["label"].to_numpy(), shard["key"].to_numpy()
+def _as_shard(shard: pa.Table) -> Shard:
+    return Shard(bin_matrix(shard["bins"]), shard["label"].to_numpy(), shard["key"].to_numpy())
 
 
 def _copse_row(grove: int, nodes: np.ndarray) -> tuple:

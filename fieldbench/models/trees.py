@@ -1,9 +1,8 @@
-"""The steps that tasks of a forest job run: count labels per bin, choose splits from counts, follow splits.
+"""The reduce side of growing trees: choosing splits from summed counts, and following them.
 
-A *copse* is a few trees in one array of nodes, roots first; they grow together, level by level. Counting
-sees only a shard of the rows and choosing sees only summed counts, so ``models.tiling`` can put a shuffle
-between the two. All randomness is a hash of the seed, the tree, the path to a node and the row's key, so a
-tree doesn't depend on how rows or trees are spread over tasks.
+A *copse* is a few trees in one array of nodes, roots first; they grow together, level by level. All
+randomness is a hash of the seed, the tree, the path to a node and the row's key, so a tree doesn't depend on
+how rows or trees are spread over tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +33,6 @@ NODE = np.dtype(
 )
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)])
 
 
 @dataclass(frozen=True)
@@ -62,11 +60,20 @@ class ForestSettings:
         return max(1, int(share * n_features))
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
-        large_enough = nodes["negatives"] + nodes["positives"] >= max(self.min_split, 2 * self.min_leaf)
+        large_enough = n_rows_in(nodes) >= max(self.min_split, 2 * self.min_leaf)
         return large_enough if self.max_depth is None else large_enough & (nodes["depth"] < self.max_depth)
 
 
-def _hash(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
+def n_rows_in(nodes: np.ndarray) -> np.ndarray:
+    return nodes["negatives"] + nodes["positives"]
+
+
+def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values.flat[positions]`` for valid positions. This mode skips the bounds check, a third of the time."""
+    return values.take(positions, mode="wrap")
+
+
+def mix(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
     """The SplitMix64 mixing function."""
     z = keys + (salt.astype(np.uint64) + np.uint64(1)) * _GOLDEN
     z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -78,119 +85,88 @@ def plant(trees: range, settings: ForestSettings) -> np.ndarray:
     """A copse of open roots."""
     roots = np.zeros(len(trees), NODE)
     roots["tree"], roots["parent"], roots["priority"], roots["open"] = trees, -1, np.inf, True
-    roots["key"] = _hash(np.uint64(settings.seed % 2**64), roots["tree"])
+    roots["key"] = mix(np.uint64(settings.seed % 2**64), roots["tree"])
     return roots
 
 
-def _tried_features(nodes: np.ndarray, settings: ForestSettings, n_features: int) -> np.ndarray:
+def tried_features(nodes: np.ndarray, settings: ForestSettings, n_features: int) -> np.ndarray:
     """For each node (a column) the next stretch of its own random order of the features."""
     count = settings.features_per_split(n_features)
-    order = np.argsort(_hash(nodes["key"][:, None], np.arange(n_features) + 2), axis=1)
+    order = np.argsort(mix(nodes["key"][:, None], np.arange(n_features) + 2), axis=1)
     places = (nodes["redraws"][:, None].astype(np.intp) * count + np.arange(count)) % n_features
     return np.take_along_axis(order, places, axis=1).T
 
 
-def _descend(nodes: np.ndarray, bins: np.ndarray, row: np.ndarray, at: np.ndarray, levels: int) -> np.ndarray:
+def descend(nodes: np.ndarray, bins: np.ndarray, row: np.ndarray, at: np.ndarray, levels: int) -> np.ndarray:
     """The nodes that rows reach ``levels`` below the nodes they are ``at``; a leaf holds on to its rows."""
     is_leaf = nodes["left"] == 0
     left = np.where(is_leaf, np.arange(len(nodes)), nodes["left"])
     last_left_bin = np.where(is_leaf, np.uint8(N_BINS), nodes["bin"])
     start = nodes["feature"].astype(np.intp) * bins.shape[1]
     for _ in range(levels):
-        at = left.take(at) + (bins.take(start.take(at) + row) > last_left_bin.take(at))
+        at = gather(left, at) + (gather(bins, gather(start, at) + row) > gather(last_left_bin, at))
     return at
 
 
-class Bags:
-    """The rows of one shard that each tree of a copse has drawn, and the open node that each has reached.
-
-    A tree takes a row a Poisson(1) number of times, which is a bootstrap that needs no other shard.
-    """
-
-    def __init__(
-        self, bins: np.ndarray, labels: np.ndarray, keys: np.ndarray, nodes: np.ndarray, settings: ForestSettings
-    ) -> None:
-        self._bins, self._labels, self._settings = bins, labels, settings
-        trees = nodes["tree"][nodes["parent"] < 0]
-        repeats = np.ones((len(trees), len(keys)), np.uint8)
-        if settings.bootstrap:
-            luck = _hash(keys.view(np.uint64), trees[:, None])
-            repeats = sum((luck > np.uint64(share * 2.0**64)).view(np.uint8) for share in _POISSON_CDF)
-        self._at, self._row = np.nonzero(repeats)
-        self._repeats = repeats[self._at, self._row].astype(float)
-        self.advance(nodes, levels=nodes["depth"].max())
-
-    def advance(self, nodes: np.ndarray, levels: int = 1) -> None:
-        at = _descend(nodes, self._bins, self._row, self._at, levels)
-        kept = np.flatnonzero(nodes["open"].take(at))
-        self._at, self._row, self._repeats = at.take(kept), self._row.take(kept), self._repeats.take(kept)
-
-    def count(self, nodes: np.ndarray) -> np.ndarray:
-        """Rows by tried feature, open node, label and bin."""
-        features = _tried_features(nodes[nodes["open"]], self._settings, len(self._bins))
-        first_cell = (np.cumsum(nodes["open"]) - 1) * (2 * N_BINS)
-        cell = first_cell.take(self._at) + (self._labels * N_BINS).take(self._row)
-        counts = np.empty((len(features), features.shape[1] * 2 * N_BINS))
-        start = np.zeros(len(nodes), np.intp)
-        for tried, feature in enumerate(features):
-            start[nodes["open"]] = feature * self._bins.shape[1]
-            row_bins = self._bins.take(start.take(self._at) + self._row)
-            counts[tried] = np.bincount(cell + row_bins, self._repeats, counts.shape[1])
-        return counts.ravel()
-
-
-def n_count_cells(nodes: np.ndarray, settings: ForestSettings, n_features: int) -> int:
-    """The length of the result of ``Bags.count``."""
-    return settings.features_per_split(n_features) * int(nodes["open"].sum()) * 2 * N_BINS
+def count_shape(nodes: np.ndarray, settings: ForestSettings, n_features: int) -> tuple[int, ...]:
+    """The shape of the counts for a level: by label, tried feature, open node and bin."""
+    return 2, settings.features_per_split(n_features), int(nodes["open"].sum()), N_BINS
 
 
 def split_level(nodes: np.ndarray, counts: np.ndarray, settings: ForestSettings, n_features: int) -> np.ndarray:
-    """The copse with its open nodes split or closed, given ``Bags.count`` summed over all shards."""
+    """The copse with its open nodes split or closed, given their counts over all shards."""
     index = np.flatnonzero(nodes["open"])
-    level, each = nodes[index], np.arange(len(index))
-    up_to_bin = counts.reshape(-1, len(index), 2, N_BINS).cumsum(axis=3)
-    totals = up_to_bin[0, :, :, -1]
-    gains, varies = _split_gains(up_to_bin, totals, settings)
-    tried = gains.max(axis=2).argmax(axis=0)
-    last_left_bin = gains[tried, each].argmax(axis=1)
-
-    level["negatives"], level["positives"] = totals.T
-    level["feature"], level["bin"] = _tried_features(level, settings, n_features)[tried, each], last_left_bin
+    level, each = nodes.take(index), np.arange(len(index))
+    totals = counts[:, 0].sum(axis=2)
+    gains, varies = _split_gains(counts, totals, settings)
+    tried, last_left_bin = np.divmod(gains.transpose(1, 0, 2).reshape(len(index), -1).argmax(axis=1), N_BINS)
+
+    level["negatives"], level["positives"] = totals
+    level["feature"], level["bin"] = tried_features(level, settings, n_features)[tried, each], last_left_bin
     level["gain"] = gains[tried, each, last_left_bin]
-    splits = level["gain"] > 0
+    splits = np.flatnonzero(level["gain"])
     level["priority"][splits] = np.minimum(level["priority"], level["gain"])[splits]
-    level["left"][splits] = len(nodes) + 2 * np.arange(splits.sum())
+    level["left"][splits] = len(nodes) + 2 * np.arange(len(splits))
     # A node that drew only constant features tries its next ones.
     level["redraws"] += 1
     level["open"] = ~varies & (level["redraws"] < n_features / len(gains)) & _worth_splitting(level, settings)
 
-    children = np.zeros((splits.sum(), 2), NODE)
-    parents, left = level[splits, None], up_to_bin[tried, each, :, last_left_bin][splits]
+    children, parents = np.zeros((len(splits), 2), NODE), level.take(splits)[:, None]
+    left = (counts[:, tried[splits], splits] * (np.arange(N_BINS) <= parents["bin"])).sum(axis=2)
+    children["negatives"], children["positives"] = np.stack([left, totals[:, splits] - left], axis=2)
     children["tree"], children["priority"] = parents["tree"], parents["priority"]
     children["parent"], children["depth"] = index[splits, None], parents["depth"] + 1
-    children["key"] = _hash(parents["key"], np.arange(2))
-    children["negatives"], children["positives"] = np.stack([left.T, (totals[splits] - left).T], axis=2)
+    children["key"] = mix(parents["key"], np.arange(2))
     children["open"] = _worth_splitting(children, settings)
 
     grown = np.concatenate([nodes.view(np.uint8), children.ravel().view(np.uint8)]).view(NODE)
-    grown[index] = level
+    grown.put(index, level)
     if settings.max_leaves is not None:
         _keep_best_splits(grown, settings.max_leaves - 1)
     return grown
 
 
-def _split_gains(up_to_bin: np.ndarray, totals: np.ndarray, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The Gini gain of every cut, 0 where a side is too small, and per node whether any cut parts its rows."""
-    left_0, left_1 = up_to_bin[:, :, 0], up_to_bin[:, :, 1]
-    all_0, all_1, weight = totals[:, :1], totals[:, 1:], settings.positive_weight
-    left_rows = left_0 + left_1
-    smaller_side = np.minimum(left_rows, all_0 + all_1 - left_rows)
-    left_weight, all_weight = left_0 + weight * left_1, all_0 + weight * all_1
+def _split_gains(counts: np.ndarray, totals: np.ndarray, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The Gini gain of cutting after each bin, 0 if that is not allowed, and per node whether any feature varies."""
+    _, n_tried, n_nodes, _ = counts.shape
+    # Most bins are empty. The filled ones form a run per feature and node, whose last bin is no place to cut.
+    filled = np.flatnonzero(counts[0] + counts[1] > 0)
+    inner = np.flatnonzero(np.diff(filled // N_BINS) == 0)
+    cell = gather(filled, inner)
+    run, run_totals = cell // N_BINS, np.tile(totals, n_tried)
+    before_run = run_totals.cumsum(axis=1) - run_totals
+    left_0, left_1 = (gather(gather(counts[c], filled).cumsum(), inner) - gather(before_run[c], run) for c in (0, 1))
+    all_0, all_1 = (gather(run_totals[c], run) for c in (0, 1))
+
+    weight = settings.positive_weight
+    left_rows, left_weight, all_weight = left_0 + left_1, left_0 + weight * left_1, all_0 + weight * all_1
+    allowed = np.minimum(left_rows, all_0 + all_1 - left_rows) >= settings.min_leaf
     # This form of the gain is exactly 0 when both sides have the same class shares.
-    imbalance = left_1 * all_0 - left_0 * all_1
-    spread = left_weight * (all_weight - left_weight) * (all_weight / (2 * weight**2))
-    allowed = smaller_side >= settings.min_leaf
-    return imbalance * imbalance * allowed / (spread + ~allowed), smaller_side.any(axis=(0, 2))
+    imbalance = weight * (left_1 * all_0 - left_0 * all_1)
+    gains, varies = np.zeros(counts.shape[1:]), np.zeros((n_tried, n_nodes), bool)
+    gains.put(cell, 2 * imbalance**2 * allowed / (left_weight * (all_weight - left_weight) * all_weight))
+    varies.put(run, True)
+    return gains, varies.any(axis=0)
 
 
 def _worth_splitting(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
@@ -217,7 +193,7 @@ def is_attached(nodes: np.ndarray) -> np.ndarray:
 
 def reached_leaves(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each tree (a row of the result) the leaves that ``rows`` fall into."""
-    return _descend(nodes, bins, rows, np.flatnonzero(nodes["parent"] < 0)[:, None], max(nodes["depth"].max(), 1))
+    return descend(nodes, bins, rows, np.flatnonzero(nodes["parent"] < 0)[:, None], max(nodes["depth"].max(), 1))
 
 
 def positive_shares(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
