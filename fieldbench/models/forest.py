@@ -20,7 +20,7 @@ from fieldbench.models import tiling
 from fieldbench.models.binning import N_BINS, Binning
 from fieldbench.models.features import FeatureSpace
 from fieldbench.models.trees import ForestSettings, is_attached
-from fieldbench.runtime import checkpoint
+from fieldbench.runtime import checkpoint, small_table, spread
 
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
@@ -29,7 +29,7 @@ NODE_SCHEMA = """
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. Its trees lie in the checkpointed table ``copses``."""
+    """A fitted forest. Its trees lie in the checkpointed table ``copses``; without any it scores no rows."""
 
     settings: ForestSettings
     ids: Sequence[str]
@@ -41,8 +41,10 @@ class Forest:
     def predict(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ids and ``keep`` columns, and ``probability``: the trees' mean weighted share of class 1."""
         kept = [*self.ids, *keep]
+        if not self.groves:
+            return df.select(*kept, F.lit(None).cast("double").alias("probability")).limit(0)
         inputs = named(fold=0, key=Draws(self.ids, self.settings.seed).key("forest"), bins=self.binning.binned())
-        scored = tiling.vote(df.select(*kept, *inputs), df.count(), self.groves, self.copses, kept, self.shard_rows)
+        scored = tiling.vote(spread(df).select(*kept, *inputs), df.count(), self.groves, self.copses, kept, self.shard_rows)
         return scored.drop("candidate")
 
     def nodes(self) -> DataFrame:
@@ -71,15 +73,15 @@ def fit_forest(
     settings: ForestSettings,
     shard_rows: int = tiling.SHARD_ROWS,
 ) -> Forest:
-    """Fit on a non-empty table of complete rows with unique ``ids``; the same rows give the same forest.
+    """Fit on complete rows with unique ``ids``; the same rows give the same forest.
 
     The table is read three times, so checkpoint it if it is costly to compute.
     """
     n_rows, draws = df.count(), Draws(ids, settings.seed)
     if not n_rows:
-        raise ValueError("A forest needs training rows.")
+        return Forest(settings, ids, Binning(space, []), [], small_table(df.sparkSession, [], tiling.COPSES), shard_rows)
     binning = Binning.learn(df, space, draws, n_rows)
-    rows = df.select(*named(fold=0, key=draws.key("forest"), label=F.col(label), bins=binning.binned()))
+    rows = spread(df).select(*named(fold=0, key=draws.key("forest"), label=F.col(label), bins=binning.binned()))
     groves, copses = tiling.grow(rows, {0: n_rows}, [settings], len(space.names), shard_rows)
     return Forest(settings, ids, binning, groves, checkpoint(copses), shard_rows)
 

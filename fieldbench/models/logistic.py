@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldbench.models.features import FeatureSpace
 from fieldbench.models.linear import INTERCEPT, LinearModel
-from fieldbench.runtime import cached
+from fieldbench.runtime import cached, spread
 
 MAX_ITERATIONS = 1000
 # Convergence is quadratic: after a step this small, the error is about its square.
@@ -104,7 +104,7 @@ class LogisticProblem:
 def logistic_problem(
     df: DataFrame, space: FeatureSpace, label: str, positive_weight: float = 1.0
 ) -> Iterator[LogisticProblem]:
-    with cached(df.select(space.packed().alias("features"), F.col(label).alias("label"))) as rows:
+    with cached(spread(df).select(space.packed().alias("features"), F.col(label).alias("label"))) as rows:
         yield LogisticProblem(rows, space, positive_weight)
 
 

@@ -35,7 +35,7 @@ _TILES_PER_CORE = 2
 _MAX_PARTITIONS_PER_CORE = 64
 # Votes are added as multiples of 1 / _VOTE_UNIT. Integer sums are the same in any order.
 _VOTE_UNIT = 2**40
-_COPSES = "grove int, first_tree int, nodes binary, is_growing boolean"
+COPSES = "grove int, first_tree int, nodes binary, is_growing boolean"
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ def grow(
             grown.append(_copse_row(number, nodes))
         return _copse_table(grown)
 
-    return groves, tiles.groupBy("tile").applyInArrow(grow_tile, _COPSES)
+    return groves, tiles.groupBy("tile").applyInArrow(grow_tile, COPSES)
 
 
 def _grow_across_shards(tiles: DataFrame, tiling: _Tiling, n_features: int, shard_rows: int) -> DataFrame:
@@ -138,14 +138,14 @@ def _grow_across_shards(tiles: DataFrame, tiling: _Tiling, n_features: int, shar
 
     copse = ["grove", "first_tree"]
     seeds = [_copse_row(n, nodes) for n, grove in enumerate(tiling.groves) for nodes in grove.seedlings(shard_rows)]
-    copses = small_table(tiles.sparkSession, seeds, _COPSES)
+    copses = small_table(tiles.sparkSession, seeds, COPSES)
     with cached(tiles.sortWithinPartitions("tile")) as shards:
         while not (growing := copses.where("is_growing")).isEmpty():
             by_tile = shards.groupBy("tile").cogroup(tiling.deal_copses(growing).groupBy("tile"))
             counts = by_tile.applyInArrow(count_tile, "grove bigint, first_tree bigint, cell bigint, n_rows bigint")
             keys = [F.col(name).cast("int").alias(name) for name in copse]
             sums = counts.groupBy(*keys, "cell").agg(F.sum("n_rows").alias("n_rows"))
-            deeper = growing.groupBy(*copse).cogroup(sums.groupBy(*copse)).applyInArrow(split_copse, _COPSES)
+            deeper = growing.groupBy(*copse).cogroup(sums.groupBy(*copse)).applyInArrow(split_copse, COPSES)
             copses = checkpoint(deeper.unionByName(copses.where(~F.col("is_growing"))))
     return copses
 

@@ -16,7 +16,7 @@ from fieldbench.functions.columns import column, record
 from fieldbench.functions.numeric import flag, nan_to_null
 from fieldbench.runtime import collect_bounded
 
-MAX_LEVELS = 10_000
+MAX_LEVELS = 2000
 
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -105,7 +105,8 @@ def indicators(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
 def one_hot(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace the named columns by their ``indicators``. Numeric ones among them stay as they are."""
     texts = [name for name in names if name not in numeric_columns(df)]
-    return df.withColumns(indicators(category_levels(df, texts))).drop(*texts)
+    encoded = [value.alias(name) for name, value in indicators(category_levels(df, texts)).items()]
+    return df.select(*[column(name) for name in df.columns if name not in texts], *encoded)
 
 
 def feature_cells(

@@ -86,6 +86,13 @@ def gas_expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.expanding_folds(_training_days(_read_features(spark, data_dir)), [HUB], DAY, N_FOLDS)
 
 
+def gas_standardised_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of all days as z-scores of the training days, for models that are fitted elsewhere."""
+    days = checkpoint(splits.time_split(_read_features(spark, data_dir), DAY, FIRST_TEST_DAY))
+    scaling = Scaling.standard(days.where(splits.side("train")), FEATURES)
+    return scaling.apply(days).select(*KEY, splits.SPLIT, *FEATURES, LABEL)
+
+
 def gas_hub_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a logistic baseline fitted on each hub's own training days."""
     return fit_logistic_per_series(_training_days(_read_features(spark, data_dir)), HUB, FEATURES, LABEL, UP_WEIGHT)

@@ -1,6 +1,7 @@
 """The gas feature jobs in DuckDB SQL, over views that are named after the tables."""
 
 from fieldbench.plans.common_sql import present
+from fieldbench.plans.gas import FEATURES
 from fieldbench.sources.tables import GAS_MEASURES
 
 CURRENT_MARKET_SQL = f"""
@@ -51,6 +52,17 @@ FROM ({DIRECTION_FEATURES_SQL})
 GROUP BY ALL
 """
 
+
+def _z_score(name: str) -> str:
+    mean, deviation = (f"{of}({name}) FILTER (data_split = 'train') OVER ()" for of in ("avg", "stddev_pop"))
+    return f"({name} - coalesce({mean}, 0)) / coalesce(nullif({deviation}, 0), 1) AS {name}"
+
+
+STANDARDISED_FEATURES_SQL = f"""
+SELECT hub_id, trade_date, data_split, {", ".join(map(_z_score, FEATURES))}, price_up
+FROM (SELECT *, if(trade_date < DATE '2022-01-01', 'train', 'test') AS data_split FROM ({DIRECTION_FEATURES_SQL}))
+"""
+
 EXPANDING_FOLDS_SQL = f"""
 WITH placed AS (
     SELECT hub_id, trade_date, row_number() OVER hub - 1 AS place, count(*) OVER (PARTITION BY hub_id) AS n

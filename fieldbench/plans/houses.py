@@ -31,6 +31,11 @@ def complete_sales(sales: DataFrame) -> DataFrame:
     return drop_incomplete(sales, MEASURES).distinct()
 
 
+def house_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, missing values and distinct values of every column."""
+    return profile.column_profile(_read_sales(spark, data_dir))
+
+
 def house_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every measure."""
     return distribution.describe(_read_sales(spark, data_dir), MEASURES)
@@ -102,6 +107,19 @@ def house_district_fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.regression_metrics(residuals, ["district"]).withColumnRenamed("n_rows", "n_houses")
 
 
+def house_split_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the price model overfits: its errors on the houses it was fitted on and on those held out."""
+    _, priced = _fit_on_training_side(_read_sales(spark, data_dir))
+    return evaluate.regression_metrics(priced, [splits.SPLIT])
+
+
+def house_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the held-out houses' residuals are distributed, to show skew and outliers."""
+    _, priced = _fit_on_training_side(_read_sales(spark, data_dir))
+    held_out = priced.where(splits.side("test"))
+    return distribution.column_histograms(held_out, ["residual"], HISTOGRAM_BINS).drop("measure_name")
+
+
 def house_price_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole job: split the complete sales at random, fit on one side, and price both with residuals.
 

@@ -52,6 +52,12 @@ def page_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return stripped.withColumn("clean_text", text.clean_text(F.col("stripped_text")))
 
 
+def web_page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paragraphs of every page in the general table ``pages``, whatever its host, laid out as an article."""
+    pages = read_table(spark, data_dir, "pages").where(F.col("url").isNotNull() & (F.col("html") != ""))
+    return extract_articles(spread(pages))
+
+
 def article_table(spark: SparkSession, archive_dir: str) -> UpsertTable:
     """The stored articles of an archive, one per URL."""
     return UpsertTable(spark, f"{archive_dir}/articles", _ARTICLES, F.pmod(F.xxhash64("url"), F.lit(ARTICLE_BUCKETS)))

@@ -17,6 +17,7 @@ from fieldbench.models.selection import FeatureSelector, ranking_report, report_
 from fieldbench.models.trees import ForestSettings
 from fieldbench.operators.ordering import rank_rows, top_k
 from fieldbench.operators.prepare import drop_incomplete, feature_cells
+from fieldbench.operators.profile import moments
 from fieldbench.operators.splits import sample_n
 from fieldbench.runtime import in_parallel
 from fieldbench.sources.sinks import JobOutput
@@ -145,6 +146,12 @@ def player_top_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select(*group, "top_rank", "player_id", "player_name", "overall")
 
 
+def player_nationality_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number, mean and extremes of the ratings in every nationality."""
+    ratings = moments(_read_players(spark, data_dir), "overall", ["nationality"])
+    return ratings.select("nationality", "n_values", "mean", "min_value", "max_value")
+
+
 def player_skill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's skills as a map, and the strong ones left after an imagined training programme.
 
@@ -154,7 +161,7 @@ def player_skill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     with_overall = maps.with_entry(F.col("trained"), F.lit("overall"), F.col("overall"))
     shares = F.transform_values(F.map_filter(with_overall, lambda _, rating: rating >= 75), lambda _, rating: rating / 100)
     return (
-        _read_players(spark, data_dir)
+        spread(_read_players(spark, data_dir))
         .withColumn("skills", maps.map_of_columns(PLAYER_SKILLS))
         .withColumn("kept", maps.without_key(skills, F.lit("aggression")))
         .withColumn("weakest", maps.key_of_lowest(kept))

@@ -87,6 +87,13 @@ WHERE overall IS NOT NULL
 QUALIFY top_rank <= 5
 """
 
+NATIONALITY_STATS_SQL = """
+SELECT nationality, count(overall) AS n_values, avg(overall) AS mean, min(overall) AS min_value,
+    max(overall) AS max_value
+FROM player_ratings
+GROUP BY nationality
+"""
+
 _SKILL_ENTRIES = ", ".join(f"struct_pack(rating := {name}, skill := '{name}')" for name in PLAYER_SKILLS)
 
 SKILL_MAPS_SQL = f"""

@@ -18,6 +18,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def url(self) -> str:
+        """The folder's absolute path with its scheme, as Spark prefixes it to the files that it finds."""
+        return self._files.makeQualified(self._locate("")).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 

@@ -1,0 +1,23 @@
+"""Folders of raw files as tables, for inputs that have not been collected into Parquet yet."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldbench.functions.columns import named
+from fieldbench.sources.files import Folder
+
+
+def read_drop_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The non-empty files below ``path`` in the shape of ``landing_files``, with paths relative to it."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True, pathGlobFilter=pattern)
+    relative = F.substr("path", F.lit(len(Folder(spark, path).url()) + 2))
+    arrived_at = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(*named(file_path=relative, arrived_at=arrived_at, file_bytes=F.col("content")))
+
+
+def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The UTF-8 ``.html`` files below ``path`` as pages to extract from; a file's relative path is its ``url``."""
+    html = F.make_valid_utf8(F.col("file_bytes").cast("string"))
+    return read_drop_folder(spark, path, "*.html").select(*named(url=F.col("file_path"), html=html))

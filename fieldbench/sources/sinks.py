@@ -58,7 +58,7 @@ class JobOutput:
     def documents(self, name: str, df: DataFrame, key: str, file_name: str) -> None:
         """Write each row of a unique key and a text to ``<name>/<key>=<value>/<file_name>``."""
         writers = self._spark.sparkContext.defaultParallelism
-        df.repartition(writers, key).write.partitionBy(key).text(self.path_of(name))
+        df.repartition(writers).write.partitionBy(key).text(self.path_of(name))
         for child in self._folder.children(name):
             self._name_only_file(f"{name}/{child}", file_name)
 

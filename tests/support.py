@@ -5,6 +5,7 @@ import uuid
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -67,6 +68,18 @@ def pairwise_auc(labels, scores) -> float:
     return wins / (len(positives) * len(negatives))
 
 
+def logistic_optimum(x, labels, positive_weight=1.0) -> np.ndarray:
+    """Intercept and coefficients of ridge logistic regression, by reweighted least squares in half steps."""
+    design, weights = np.c_[np.ones(len(x)), x], np.where(labels == 1, positive_weight, 1.0)
+    ridge, theta = np.diag([0.0] + [1.0] * x.shape[1]), np.zeros(design.shape[1])
+    for _ in range(100):
+        p = (1 + np.tanh(design @ theta / 2)) / 2
+        gradient = design.T @ (weights * (p - labels)) + ridge @ theta
+        theta -= np.linalg.solve((design.T * (weights * p * (1 - p))) @ design + ridge, gradient) / 2
+    assert np.abs(gradient).max() < 1e-8
+    return theta
+
+
 def _sort_key(row):
     """Exact columns decide first, so that floating-point noise cannot reorder rows that have a key."""
     exact = [repr(value) for value in row if not isinstance(value, (float, list, type(None)))]

@@ -29,6 +29,7 @@ JOBS_AND_SQL = {
     gas.gas_direction_features: gas_sql.DIRECTION_FEATURES_SQL,
     gas.gas_time_split_summary: gas_sql.TIME_SPLIT_SUMMARY_SQL,
     gas.gas_expanding_folds: gas_sql.EXPANDING_FOLDS_SQL,
+    gas.gas_standardised_features: gas_sql.STANDARDISED_FEATURES_SQL,
     houses.house_describe: houses_sql.DESCRIBE_SQL,
     houses.house_duplicate_count: houses_sql.DUPLICATE_COUNT_SQL,
     houses.house_correlations: houses_sql.CORRELATIONS_SQL,
@@ -44,6 +45,7 @@ JOBS_AND_SQL = {
     players.player_filter_vote_report: players_sql.FILTER_VOTE_REPORT_SQL,
     players.player_global_rank: players_sql.GLOBAL_RANK_SQL,
     players.player_top_by_nationality: players_sql.TOP_BY_NATIONALITY_SQL,
+    players.player_nationality_stats: players_sql.NATIONALITY_STATS_SQL,
     players.player_skill_maps: players_sql.SKILL_MAPS_SQL,
     health.survey_column_profile: health_sql.COLUMN_PROFILE_SQL,
     health.survey_value_counts: health_sql.VALUE_COUNTS_SQL,
