@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path escaped for Spark's readers, which take every path as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", str(path))
+
+
 class Folder:
     """A folder reached through Hadoop's file system layer. Names are relative to it."""
 

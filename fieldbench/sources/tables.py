@@ -5,11 +5,12 @@ A table lies at ``<data_dir>/<name>.parquet``, as one file or as a folder of fil
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldbench.sources.files import literal_path
+
 GAS_MEASURES = (
     "spot_price contract_1_price contract_2_price storage_bcf "
     "hdd_north hdd_south hdd_east hdd_west cdd_north cdd_south cdd_east cdd_west"
@@ -74,12 +75,11 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The table's files as a stream, oldest first."""
-    # The file source takes a folder or a pattern, but no single file; a pattern serves both layouts.
-    folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", str(data_dir))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    # The file source takes a folder or a pattern, but no single file; a pattern serves both layouts.
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")

@@ -27,9 +27,7 @@ def test_split_keeps_class_and_state_shares(spark, sample_data, interviews):
         assert all(abs(own.mean() - 0.3) < 0.07 for _, own in is_test.groupby(split[group]) if len(own) >= 1000)
 
 
-@pytest.mark.parametrize("source", ["sample_data", "damaged_data"])
-def test_approximate_profile_is_close(spark, request, source):
-    data = request.getfixturevalue(source)
+def test_approximate_profile_is_close(spark, data):
     table = pd.DataFrame(table_rows(data, "health_survey")).drop(columns=["interview_date", "interviewer_note"])
     profile = health.survey_approx_profile(spark, data).collect()
     assert sorted(row.column_name for row in profile) == sorted(table.columns)

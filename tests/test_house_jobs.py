@@ -2,16 +2,10 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from fieldbench.plans import houses
 from fieldbench.streaming.predictions import house_price_stream_scoring
-from tests.support import assert_rows, deliver, stored_rows, table_rows, tuples
-
-
-@pytest.fixture(params=["sample_data", "damaged_data"])
-def data(request) -> str:
-    return request.getfixturevalue(request.param)
+from tests.support import assert_rows, deliver, stored_rows, table_rows
 
 
 def distinct_sales(data: str, needed=houses.MEASURES) -> pd.DataFrame:
