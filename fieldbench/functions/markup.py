@@ -7,8 +7,11 @@ filtering in Spark. Only the tokenising needs Python; Spark's XML functions reje
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
-from html.parser import HTMLParser
+from functools import cache, partial
+from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,82 +25,58 @@ Matcher = Callable[[Column], Column]
 
 # Elements that HTML defines without an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CODE_TAGS = ("script", "style")
-
-
-class _Flattener(HTMLParser):
-    """Lists a page's elements and text nodes. Comments, scripts, styles and stray end tags are ignored."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.elements: list[dict] = []
-        self.texts: list[str] = []
-        self._open: list[dict] = []
-        self._in_text = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._in_text = False
-        if tag == "p" and (depth := self._depth_of("p")) is not None:
-            self._end(self._open.pop(depth))
-        attributes = {name: value or "" for name, value in attrs}
-        element = {
-            "tag": tag,
-            "classes": attributes.get("class", "").split(),
-            "attributes": attributes,
-            "first_child": len(self.elements) + 1,
-            "n_descendants": 0,
-            "first_text": len(self.texts),
-            "n_texts": 0,
-        }
-        self.elements.append(element)
-        if tag not in _VOID_TAGS:
-            self._open.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_text = False
-        if (depth := self._depth_of(tag)) is not None:
-            self._end_down_to(depth)
-
-    def handle_data(self, data: str) -> None:
-        if self._open and self._open[-1]["tag"] in _CODE_TAGS:
-            return
-        if self._in_text:
-            self.texts[-1] += data
-        else:
-            self.texts.append(data)
-        self._in_text = True
-
-    def handle_comment(self, data: str) -> None:
-        self._in_text = False
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read '<![' as browsers do, as a comment; the base class raises on keywords it doesn't know."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_down_to(0)
-
-    def _depth_of(self, tag: str) -> int | None:
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth]["tag"] == tag:
-                return depth
-        return None
-
-    def _end_down_to(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._end(self._open.pop())
-
-    def _end(self, element: dict) -> None:
-        element["n_descendants"] = len(self.elements) - element["first_child"]
-        element["n_texts"] = len(self.texts) - element["first_text"]
-
-
-def _flatten(html: str | None) -> dict:
-    parser = _Flattener()
-    parser.feed(html or "")
-    parser.close()
-    return {"elements": parser.elements, "texts": parser.texts}
+# Everything that is not text. On a cut-off page each kind runs to the end, which keeps the search linear.
+_MARKUP = re.compile(
+    r"""( <!--.*?(?:-->|\Z)
+        | <script[\s/>].*?(?:</script\s*>|\Z)
+        | <style[\s/>].*?(?:</style\s*>|\Z)
+        | <[a-z](?:[^=>]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+>?
+        | <[/!?][^>]*>? )""",
+    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+_TAG = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*+)(.*)>", re.ASCII | re.IGNORECASE | re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_CLOSES_ITSELF = re.compile(r"""(?:\A|[\s"'])/\Z""")
+
+
+def _read_tag(markup: str, wanted: Sequence[str]) -> tuple[str | None, tuple | None, bool]:
+    """The tag's name (None for other markup), the element that it starts, and whether it ends one."""
+    if not (found := _TAG.fullmatch(markup)):
+        return None, None, False
+    slash, name, rest = found[1], found[2].lower(), found[3]
+    if slash:
+        return name, None, True
+    values = {key.lower(): unescape("".join(forms)) for key, *forms in _ATTRIBUTE.findall(rest)}
+    started = name, values.get("class", "").split(), tuple(map(values.get, wanted))
+    return name, started, name in _VOID_TAGS or bool(_CLOSES_ITSELF.search(rest))
+
+
+def _flatten(html: str, read_tag: Callable[[str], tuple]) -> tuple[list[tuple], list[str]]:
+    """A page's elements and text nodes. Comments, scripts, styles and stray end tags are ignored."""
+    elements, texts, open_names, open_places = [], [], [], []
+
+    def end(depth: int) -> str:
+        position, first_text = open_places.pop(depth)
+        elements[position] += (position + 1, len(elements) - position - 1, first_text, len(texts) - first_text)
+        return open_names.pop(depth)
+
+    pieces = iter(_MARKUP.split(html))
+    for text, markup in zip_longest(pieces, pieces, fillvalue=""):
+        if text:
+            texts.append(unescape(text))
+        name, started, ends = read_tag(markup)
+        if started:
+            if name == "p" and "p" in open_names:
+                end(open_names.index("p"))
+            open_names.append(name)
+            open_places.append((len(elements), len(texts)))
+            elements.append(started)
+        if ends and name in open_names:
+            while end(-1) != name:
+                pass
+    while open_names:
+        end(-1)
+    return elements, texts
 
 
 def parse_html(html: Column, attributes: Sequence[str] = ("id",)) -> Column:
@@ -117,7 +96,8 @@ def parse_html(html: Column, attributes: Sequence[str] = ("id",)) -> Column:
 
     @F.arrow_udf(from_arrow_type(page_type))
     def flatten_pages(pages: pa.Array) -> pa.Array:
-        return pa.array(map(_flatten, pages.to_pylist()), page_type)
+        read_tag = cache(partial(_read_tag, wanted=attributes))
+        return pa.array([_flatten(page or "", read_tag) for page in pages.to_pylist()], page_type)
 
     # The flag stops the optimizer from copying the call into filters, which would parse each page twice.
     return flatten_pages.asNondeterministic()(html)

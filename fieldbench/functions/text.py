@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import bind
-from fieldbench.functions.numeric import nan_to_null
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 UNSIGNED_DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
@@ -62,9 +62,8 @@ def parse_number(text: Column) -> Column:
     A plain cast would also accept '12d', 'NaN' and hexadecimal numbers.
     """
     digits = F.regexp_extract(text, rf"\A{WHITE_SPACE}*+({_NUMBER}){WHITE_SPACE}*+\z", 1)
-    number = digits.try_cast("double")
-    # An overflow to infinity turns into NaN here. Unlike a condition, this lets Spark parse the text once.
-    return nan_to_null(number + number * 0)
+    # Dropping an overflow to infinity this way, unlike with a condition, parses the text only once.
+    return F.get(F.array_remove(F.array_remove(F.array(digits.try_cast("double")), math.inf), -math.inf), 0)
 
 
 def parse_amount(text: Column) -> Column:

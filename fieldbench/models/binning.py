@@ -30,7 +30,7 @@ class Binning:
     def learn(cls, df: DataFrame, space: FeatureSpace, draws: Draws, n_rows: int) -> Binning:
         """Cut midway between neighbouring values: all of them if they are few, else those at the quantiles."""
         sample = df.where(draws.uniform("bins") * n_rows <= QUANTILE_ROWS)
-        counts = sample.select(F.posexplode(FeatureSpace(space.numeric).packed())).groupBy("pos", "col").count()
+        counts = sample.select(F.posexplode(space.packed()["numbers"])).groupBy("pos", "col").count()
         ascending = Window.partitionBy("pos").orderBy("col")
         whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         middle_rank = (F.sum("count").over(ascending) - F.col("count") / 2) / F.sum("count").over(whole)
@@ -47,14 +47,21 @@ class Binning:
             cuts[position].append(cut)
         return cls(space, cuts)
 
+    def bin_rows(self, packed: pa.StructArray) -> np.ndarray:
+        """The bin numbers of a batch, with a row per feature. A missing number lands in the last bin."""
+        numbers, active = self.space.unpack(packed)
+        bins = np.zeros((len(self.cuts) + 1, len(packed)), np.uint8)
+        for feature, values in enumerate(numbers.T):
+            bins[feature] = np.searchsorted(self.cuts[feature], values)
+        bins[active.T, np.arange(len(packed))] = 1
+        return bins[:-1]
+
     def binned(self) -> Column:
-        """A row's bin numbers as bytes. A missing value lands in the last bin."""
+        """A row's bin numbers as bytes."""
 
         @F.arrow_udf("binary")
         def to_bins(packed: pa.Array) -> pa.Array:
-            columns = self.space.unpack(packed).T
-            bins = [np.searchsorted(cuts, values).astype(np.uint8) for cuts, values in zip(self.cuts, columns)]
-            return pa.array([row.tobytes() for row in np.column_stack(bins)], pa.binary())
+            return pa.array([row.tobytes() for row in self.bin_rows(packed).T.copy()], pa.binary())
 
         return to_bins(self.space.packed())
 

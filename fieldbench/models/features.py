@@ -7,10 +7,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column
+from fieldbench.functions.columns import column, record
 from fieldbench.operators.prepare import category_levels
 
 
@@ -30,23 +31,20 @@ class FeatureSpace:
         return [*self.numeric, *(f"{name}_{level}" for name in self.levels for level in self.levels[name])]
 
     def packed(self) -> Column:
-        """A row as one array: its numbers, then per text column the position of its indicator, or -1."""
-        values = [column(name).cast("double") for name in self.numeric]
+        """A row as it travels to a task: an array of its numbers and one of its category values."""
+        numbers = F.array(*map(column, self.numeric)).cast("array<double>")
+        return record(numbers=numbers, categories=F.array(*map(column, self.levels)).cast("array<string>"))
+
+    def unpack(self, packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        """Two matrices with a row per ``packed`` row: its numbers, and the positions of its indicators that are 1.
+
+        A value that has no indicator gets the position after the last feature.
+        """
+        numbers = packed.field("numbers").flatten().to_numpy(zero_copy_only=False)
+        active = np.empty((len(packed), len(self.levels)), np.intp)
         first_indicator = len(self.numeric)
-        for name, levels in self.levels.items():
-            place = F.array_position(F.lit(list(levels)).cast("array<string>"), column(name))
-            values.append(F.when(place > 0, first_indicator + place - 1).otherwise(-1).cast("double"))
+        for place, levels in enumerate(self.levels.values()):
+            found = pc.index_in(pc.list_element(packed.field("categories"), place), pa.array(levels, pa.string()))
+            active[:, place] = pc.add(found, first_indicator).fill_null(len(self.names))
             first_indicator += len(levels)
-        return F.array(*values)
-
-    def unpack(self, packed: pa.Array) -> np.ndarray:
-        """The dense matrix of a batch of ``packed`` rows."""
-        n_numeric = len(self.numeric)
-        values = packed.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_numeric + len(self.levels))
-        if not self.levels:
-            return values
-        matrix = np.zeros((len(values), len(self.names)))
-        matrix[:, :n_numeric] = values[:, :n_numeric]
-        places = values[:, n_numeric:].astype(np.intp)
-        matrix[np.nonzero(places >= 0)[0], places[places >= 0]] = 1
-        return matrix
+        return numbers.reshape(len(packed), len(self.numeric)), active

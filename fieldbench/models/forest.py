@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import named
@@ -19,9 +20,11 @@ from fieldbench.functions.draws import Draws
 from fieldbench.models import tiling
 from fieldbench.models.binning import N_BINS, Binning
 from fieldbench.models.features import FeatureSpace
-from fieldbench.models.trees import ForestSettings, is_attached
+from fieldbench.models.groves import Stand
+from fieldbench.models.trees import WHOLE_VOTE, ForestSettings, count_votes, is_attached
 from fieldbench.runtime import checkpoint, small_table, spread
 
+BROADCAST_BYTES = 128 * 2**20
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
     negatives bigint, positives bigint, impurity double, gain double"""
@@ -34,18 +37,36 @@ class Forest:
     settings: ForestSettings
     ids: Sequence[str]
     binning: Binning
-    groves: Sequence[tiling.Grove]
+    stands: Sequence[Stand]
     copses: DataFrame
     shard_rows: int
 
-    def predict(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The ids and ``keep`` columns, and ``probability``: the trees' mean weighted share of class 1."""
+    def predict(self, df: DataFrame, keep: Sequence[str] = (), broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        """The ids and ``keep`` columns, and ``probability``: the trees' mean weighted share of class 1.
+
+        A forest of up to ``broadcast_bytes`` goes to the rows, which needs no shuffle and works on streams.
+        A larger one meets them in tiles, with the same result.
+        """
         kept = [*self.ids, *keep]
-        if not self.groves:
+        ((n_bytes,),) = self.copses.agg(F.sum(F.length("nodes"))).collect()
+        if n_bytes is None:
             return df.select(*kept, F.lit(None).cast("double").alias("probability")).limit(0)
-        inputs = named(fold=0, key=Draws(self.ids, self.settings.seed).key("forest"), bins=self.binning.binned())
-        scored = tiling.vote(spread(df).select(*kept, *inputs), df.count(), self.groves, self.copses, kept, self.shard_rows)
-        return scored.drop("candidate")
+        if n_bytes <= broadcast_bytes:
+            return spread(df).select(*kept, self._broadcast_probability().alias("probability"))
+        rows = df.select(*kept, *_tile_inputs(self.binning, Draws(self.ids, self.settings.seed)))
+        return tiling.vote(rows, df.count(), self.stands, self.copses, kept, self.shard_rows).drop("fold", "candidate")
+
+    def _broadcast_probability(self) -> Column:
+        binning, settings = self.binning, self.settings
+        copses = chain.from_iterable(tiling.read_copses(self.copses.toArrow()).values())
+        shared = self.copses.sparkSession.sparkContext.broadcast(list(copses))
+
+        @F.arrow_udf("double")
+        def mean_share(packed: pa.Array) -> pa.Array:
+            (votes,) = count_votes(shared.value, binning.bin_rows(packed), [settings])
+            return pa.array(votes / (settings.n_trees * WHOLE_VOTE))
+
+        return mean_share(binning.space.packed())
 
     def nodes(self) -> DataFrame:
         """One row per node, as in ``NODE_SCHEMA``. Values up to the threshold go left; the root has id 0."""
@@ -53,9 +74,10 @@ class Forest:
 
         def list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from (_describe(nodes, binning, weight) for nodes in tiling.read_copses(batch))
+                for nodes in chain.from_iterable(tiling.read_copses(batch).values()):
+                    yield _describe(nodes, binning, weight)
 
-        return self.copses.select("nodes").mapInArrow(list_nodes, NODE_SCHEMA)
+        return self.copses.mapInArrow(list_nodes, NODE_SCHEMA)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the forest's decrease in Gini impurity; all 0 if no tree splits."""
@@ -79,11 +101,16 @@ def fit_forest(
     """
     n_rows, draws = df.count(), Draws(ids, settings.seed)
     if not n_rows:
-        return Forest(settings, ids, Binning(space, []), [], small_table(df.sparkSession, [], tiling.COPSES), shard_rows)
+        no_copses = small_table(df.sparkSession, [], tiling.COPSES)
+        return Forest(settings, ids, Binning(space, []), [], no_copses, shard_rows)
     binning = Binning.learn(df, space, draws, n_rows)
-    rows = spread(df).select(*named(fold=0, key=draws.key("forest"), label=F.col(label), bins=binning.binned()))
-    groves, copses = tiling.grow(rows, {0: n_rows}, [settings], len(space.names), shard_rows)
-    return Forest(settings, ids, binning, groves, checkpoint(copses), shard_rows)
+    rows = spread(df).select(F.col(label).alias("label"), *_tile_inputs(binning, draws))
+    stands, copses = tiling.grow(rows, {0: n_rows}, [settings], len(space.names), shard_rows)
+    return Forest(settings, ids, binning, stands, checkpoint(copses), shard_rows)
+
+
+def _tile_inputs(binning: Binning, draws: Draws) -> list[Column]:
+    return named(folds=[0], key=draws.key("forest"), bins=binning.binned())
 
 
 def forest_shape(nodes: DataFrame) -> DataFrame:

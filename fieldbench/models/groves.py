@@ -1,0 +1,65 @@
+"""Dealing the trees of many forests into groves: shares of the work that fit one task."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from fieldbench.models.trees import ForestSettings
+
+NODES_PER_GROVE = 2_000_000
+
+
+@dataclass(frozen=True)
+class Stand:
+    """Trees that grow under ``settings`` on one fold's rows and vote for each of the numbered ``candidates``."""
+
+    fold: int
+    settings: ForestSettings
+    candidates: Mapping[int, ForestSettings]
+    trees: range
+    grove: int
+
+
+def plan_stands(
+    candidates: Sequence[ForestSettings], fold_sizes: Mapping[int, int], n_features: int, n_groves: int
+) -> list[Stand]:
+    """The trees of all candidates and folds in ``n_groves`` groves of similar cost, or more if memory asks for it."""
+
+    def cost(settings: ForestSettings, n_rows: int) -> float:
+        return n_rows * math.log2(_most_nodes(settings, n_rows)) * math.sqrt(settings.features_per_split(n_features))
+
+    forests = [(fold, *family) for fold in sorted(fold_sizes) for family in _families(candidates)]
+    fair_cost = sum(cost(settings, fold_sizes[fold]) * settings.n_trees for fold, settings, _ in forests) / n_groves
+    stands, filled = [], 0.0
+    for fold, settings, members in forests:
+        n_rows, trees_by_grove = fold_sizes[fold], defaultdict(list)
+        room = min(1.0, max(cost(settings, n_rows) / fair_cost, _most_nodes(settings, n_rows) / NODES_PER_GROVE))
+        for tree in range(settings.n_trees):
+            trees_by_grove[int(filled + room / 2)].append(tree)
+            filled += room
+        for grove, trees in trees_by_grove.items():
+            stands.append(Stand(fold, settings, members, range(trees[0], trees[-1] + 1), grove))
+    return stands
+
+
+def _families(candidates: Sequence[ForestSettings]) -> list[tuple[ForestSettings, dict[int, ForestSettings]]]:
+    """Candidates that differ only in when they stop share the trees grown under their loosest limits."""
+    kin: dict[ForestSettings, dict[int, ForestSettings]] = defaultdict(dict)
+    for number, settings in enumerate(candidates):
+        # Under a leaf budget, a split that one limit forbids frees a place for another, so nothing is shared.
+        common = settings if settings.max_leaves else replace(settings, max_depth=None, min_split=2)
+        kin[replace(common, n_trees=1)][number] = settings
+
+    def loosest(members: Sequence[ForestSettings]) -> ForestSettings:
+        deepest = max(members, key=lambda settings: settings.max_depth or math.inf)
+        return replace(deepest, n_trees=max(s.n_trees for s in members), min_split=min(s.min_split for s in members))
+
+    return [(loosest(list(members.values())), members) for members in kin.values()]
+
+
+def _most_nodes(settings: ForestSettings, n_rows: int) -> int:
+    by_depth = 2 ** (settings.max_depth or math.inf)
+    return 2 * min(n_rows // settings.min_leaf + 1, settings.max_leaves or math.inf, by_depth)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +27,31 @@ _LAST_STEP = 1e-5
 _FAN_IN = 32
 
 
-def _derivatives(x: np.ndarray, labels: np.ndarray, positive_weight: float, theta: np.ndarray) -> np.ndarray:
-    """Loss, gradient and Hessian of a batch at ``theta`` (intercept first), as one vector that adds up."""
-    design = np.column_stack([np.ones(len(x)), x])
-    weights = np.where(labels == 1, positive_weight, 1.0)
-    margin = design @ theta
+def _derivatives(
+    numbers: np.ndarray, active: np.ndarray, labels: np.ndarray, positive_weight: float, theta: np.ndarray
+) -> np.ndarray:
+    """Loss, gradient and Hessian of an unpacked batch at ``theta`` (intercept first), as one vector that adds up."""
+    dense, slots, size = np.column_stack([np.ones(len(labels)), numbers]), active.T + 1, len(theta) + 1
+    n_dense, weights = dense.shape[1], np.where(labels == 1, positive_weight, 1.0)
+    margin = dense @ theta[:n_dense] + np.append(theta, 0)[slots].sum(axis=0)
     softplus = np.logaddexp(0, margin)
-    gradient = (weights * (np.exp(margin - softplus) - labels)) @ design
-    design *= np.sqrt(weights * np.exp(margin - 2 * softplus))[:, None]
-    return np.concatenate([[weights @ (softplus - labels * margin)], gradient, (design.T @ design).ravel()])
-
-
-def _minimise(derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
-    """Newton's method on the penalised loss, halving any step that overshoots."""
+    error, curvature = weights * (np.exp(margin - softplus) - labels), weights * np.exp(margin - 2 * softplus)
+
+    gradient, hessian, curved = np.zeros(size), np.zeros((size, size)), np.multiply(dense.T, curvature, order="C")
+    gradient[:n_dense], hessian[:n_dense, :n_dense] = error @ dense, curved @ dense
+    # A product with an indicator is a sum over its rows, so the cost doesn't grow with the number of levels.
+    for slot in slots:
+        gradient += np.bincount(slot, error, size)
+        mixed = np.array([np.bincount(slot, values, size) for values in curved])
+        hessian[:n_dense] += mixed
+        hessian[:, :n_dense] += mixed.T
+        for other in slots:
+            np.add.at(hessian.ravel(), slot * size + other, curvature)
+    return np.concatenate([[weights @ (softplus - labels * margin)], gradient[:-1], hessian[:-1, :-1].ravel()])
+
+
+def _minimise(derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Newton's method on the penalised loss over the ``free`` parameters, halving any step that overshoots."""
     size = len(start)
     penalty = np.r_[0.0, np.ones(size - 1)]
     theta, step, lowest = start, np.zeros(size), math.inf
@@ -52,10 +65,11 @@ def _minimise(derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray
             step /= 2
             continue
         theta, lowest = trial, loss
-        step = np.linalg.solve(hessian.reshape(size, size) + np.diag(penalty), gradient + penalty * theta)
+        hessian = hessian.reshape(size, size) + np.diag(penalty)
+        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], (gradient + penalty * theta)[free])
         if np.abs(step).max() < _LAST_STEP:
             return theta - step
-    raise ArithmeticError("Logistic regression did not converge; do both labels occur?")
+    raise ArithmeticError("Logistic regression did not converge.")
 
 
 def _sum_over_batches(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], n_partitions: int) -> np.ndarray:
@@ -86,18 +100,19 @@ class LogisticProblem:
         space, weight = self._space, self._positive_weight
         if not 0 < self._n_positive < self.n_rows:
             raise ValueError("Logistic regression needs both labels.")
+        free, initial = np.r_[0, positions + 1], np.zeros(len(space.names) + 1)
         if start is None:
-            odds = weight * self._n_positive / (self.n_rows - self._n_positive)
-            start = np.r_[math.log(odds), np.zeros(len(positions))]
+            initial[0] = math.log(weight * self._n_positive / (self.n_rows - self._n_positive))
+        else:
+            initial[free] = start
 
         def derivatives(theta: np.ndarray) -> np.ndarray:
             def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-                x = space.unpack(batch["features"]).take(positions, axis=1)
-                return _derivatives(x, batch["label"].to_numpy(), weight, theta)
+                return _derivatives(*space.unpack(batch["features"]), batch["label"].to_numpy(), weight, theta)
 
             return _sum_over_batches(self._rows, of_batch, self._n_partitions)
 
-        return _minimise(derivatives, start)
+        return _minimise(derivatives, initial, free)[free]
 
 
 @contextmanager
@@ -130,12 +145,13 @@ def fit_logistic_per_series(
     space, terms = FeatureSpace(features), [INTERCEPT, *features]
 
     def fit_series(series: pa.Table) -> pa.Table:
-        x, labels = space.unpack(series["features"].combine_chunks()), series[label].to_numpy()
+        (x, active), labels = space.unpack(series["features"].combine_chunks()), series[label].to_numpy()
         theta = np.empty(0)
         if labels.min() < labels.max():
             varies = x.min(axis=0) < x.max(axis=0)
             x = np.divide(x - x.mean(axis=0), x.std(axis=0), out=np.zeros_like(x), where=varies)
-            theta = _minimise(lambda at: _derivatives(x, labels, positive_weight, at), np.zeros(len(terms)))
+            derivatives = partial(_derivatives, x, active, labels, positive_weight)
+            theta = _minimise(derivatives, np.zeros(len(terms)), np.arange(len(terms)))
         return pa.table({key: series[key][:1], "theta": [theta], "n_train": [len(x)]})
 
     rows = df.select(key, label, space.packed().alias("features"))

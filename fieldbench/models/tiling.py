@@ -1,238 +1,199 @@
 """Growing and applying many trees at once, as Spark jobs over tiles.
 
 Rows are hashed into *shards* of bounded size and trees are dealt into *groves*. A *tile*, one shard for one
-grove, is the work of one task. Per level, the tiles count labels by bin, Spark sums the counts over the
-shards, and the splits are chosen from the sums (the scheme of PLANET, Panda et al. 2009). Rows that fill
-just one shard leave nothing to sum, and their tiles go through all levels without a shuffle in between.
+grove, is the work of one task; a large table has so many shards that it needs only one grove. Per level, the
+tiles count labels by bin, Spark sums the counts over the shards, and the splits are chosen from the sums
+(the scheme of PLANET, Panda et al. 2009). Rows that fill just one shard leave nothing to sum, and their
+tiles go through all levels without a shuffle in between.
 
-The trees stay in a table, one copse (see ``models.trees``) per row. They are never collected or broadcast.
+The trees stay in a table of ``COPSES`` (see ``models.trees``), so a forest may be larger than any one machine.
+Rows have a random ``key``, their ``bins``, and the list of ``folds`` in which they take part.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldbench.models import trees
 from fieldbench.models.binning import bin_matrix
 from fieldbench.models.counting import Bags, Shard
+from fieldbench.models.groves import Stand, plan_stands
 from fieldbench.models.trees import ForestSettings
 from fieldbench.runtime import cached, checkpoint, small_table
 
 SHARD_ROWS = 1_000_000
-NODES_PER_GROVE = 2_000_000
-# Pairs of a row and a tree that NumPy handles at a time: enough to hide call overhead, few enough for the cache.
-_PAIRS_AT_ONCE = 100_000
 _TILES_PER_CORE = 2
 _MAX_PARTITIONS_PER_CORE = 64
-# Votes are added as multiples of 1 / _VOTE_UNIT. Integer sums are the same in any order.
-_VOTE_UNIT = 2**40
-COPSES = "grove int, first_tree int, nodes binary, is_growing boolean"
 
-
-@dataclass(frozen=True)
-class Grove:
-    """Trees that grow under ``settings`` on one fold's rows and vote for each of the numbered ``candidates``."""
-
-    fold: int
-    settings: ForestSettings
-    candidates: Mapping[int, ForestSettings]
-    trees: range
-
-    def seedlings(self, shard_size: int) -> list[np.ndarray]:
-        size = max(1, _PAIRS_AT_ONCE // shard_size)
-        return [trees.plant(self.trees[i : i + size], self.settings) for i in range(0, len(self.trees), size)]
-
-
-def plan_groves(candidates: Sequence[ForestSettings], fold_sizes: Mapping[int, int], n_features: int, n_wanted: int) -> list[Grove]:
-    """Deal the trees of all candidates and folds into at least ``n_wanted`` groves of similar cost."""
-
-    def cost_per_tree(settings: ForestSettings, fold: int) -> float:
-        levels = math.log2(_most_nodes(settings, fold_sizes[fold]))
-        return fold_sizes[fold] * levels * (settings.features_per_split(n_features) + 3)
-
-    stands = [(fold, *family) for family in _families(candidates) for fold in sorted(fold_sizes)]
-    fair_cost = sum(cost_per_tree(settings, fold) * settings.n_trees for fold, settings, _ in stands) / n_wanted
-    groves = []
-    for fold, settings, members in stands:
-        by_cost = cost_per_tree(settings, fold) * settings.n_trees / fair_cost
-        by_memory = _most_nodes(settings, fold_sizes[fold]) * settings.n_trees / NODES_PER_GROVE
-        size = math.ceil(settings.n_trees / math.ceil(max(by_cost, by_memory)))
-        every_tree = range(settings.n_trees)
-        groves += [Grove(fold, settings, members, every_tree[i : i + size]) for i in every_tree[::size]]
-    return sorted(groves, key=lambda grove: -cost_per_tree(grove.settings, grove.fold) * len(grove.trees))
-
-
-def _families(candidates: Sequence[ForestSettings]) -> list[tuple[ForestSettings, dict[int, ForestSettings]]]:
-    """Candidates that differ only in when they stop share the trees grown under their loosest limits."""
-    kin: dict[ForestSettings, dict[int, ForestSettings]] = defaultdict(dict)
-    for number, settings in enumerate(candidates):
-        # Under a leaf budget, a split that one limit forbids frees a place for another, so nothing is shared.
-        common = settings if settings.max_leaves else replace(settings, max_depth=None, min_split=2)
-        kin[replace(common, n_trees=0)][number] = settings
-
-    def loosest(members: Sequence[ForestSettings]) -> ForestSettings:
-        deepest = max(members, key=lambda settings: settings.max_depth or math.inf)
-        return replace(deepest, n_trees=max(s.n_trees for s in members), min_split=min(s.min_split for s in members))
-
-    return [(loosest(list(members.values())), members) for members in kin.values()]
-
-
-def _most_nodes(settings: ForestSettings, n_rows: int) -> int:
-    leaves = min(n_rows // settings.min_leaf + 1, settings.max_leaves or math.inf, 2 ** (settings.max_depth or math.inf))
-    return 2 * leaves
+_COPSE_KEY = {"stand": pa.int64(), "first_tree": pa.int64()}
+_COPSES = pa.schema({**_COPSE_KEY, "nodes": pa.binary(), "is_growing": pa.bool_()})
+_COUNTS = pa.schema({**_COPSE_KEY, "cell": pa.int64(), "n_rows": pa.int64()})
+COPSES = from_arrow_schema(_COPSES)
 
 
 def grow(
-    rows: DataFrame, fold_sizes: Mapping[int, int], candidates: Sequence[ForestSettings], n_features: int, shard_rows: int
-) -> tuple[list[Grove], DataFrame]:
-    """Grow every candidate on every fold of ``rows``: ``fold``, a random ``key``, ``label`` and ``bins``."""
+    rows: DataFrame,
+    fold_sizes: Mapping[int, int],
+    candidates: Sequence[ForestSettings],
+    n_features: int,
+    shard_rows: int,
+) -> tuple[list[Stand], DataFrame]:
+    """Grow every candidate on every fold of the labelled ``rows``."""
     n_shards = math.ceil(max(fold_sizes.values()) / shard_rows)
     n_tiles = _TILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    groves = plan_groves(candidates, fold_sizes, n_features, math.ceil(n_tiles / n_shards))
-    tiling = _Tiling(groves, n_shards)
-    tiles = tiling.deal_rows(rows.select("fold", "key", "label", "bins"))
+    stands = plan_stands(candidates, fold_sizes, n_features, math.ceil(n_tiles / n_shards))
+    tiling = _Tiling(stands, n_shards)
+    tiles = tiling.deal_rows(rows.select("folds", "key", "label", "bins"))
     if n_shards > 1:
-        return groves, _grow_across_shards(tiles, tiling, n_features, shard_rows)
-
-    def grow_tile(tile: tuple, shard: pa.Table) -> pa.Table:
-        number, grove = tiling.grove_of(tile)
-        training, grown = _as_shard(shard), []
-        for nodes in grove.seedlings(len(shard)):
-            bags = Bags(training, nodes, grove.settings)
-            while nodes["open"].any():
-                nodes = trees.split_level(nodes, bags.count(nodes), grove.settings, n_features)
-                bags.advance(nodes)
-            grown.append(_copse_row(number, nodes))
+        return stands, _grow_across_shards(tiles, tiling, n_features, shard_rows)
+
+    def grow_tile(tile: tuple, table: pa.Table) -> pa.Table:
+        grown = []
+        for fold_rows, own_stands in tiling.folds_of(tile, table):
+            shard = _as_shard(fold_rows)
+            for number, stand in own_stands.items():
+                for nodes in trees.plant(stand.trees, stand.settings, len(fold_rows)):
+                    bags = Bags(shard, nodes, stand.settings)
+                    while nodes["open"].any():
+                        nodes = trees.split_level(nodes, bags.count(nodes), stand.settings, n_features)
+                        bags.advance(nodes)
+                    grown.append(_copse_row(number, nodes))
         return _copse_table(grown)
 
-    return groves, tiles.groupBy("tile").applyInArrow(grow_tile, COPSES)
+    return stands, tiles.groupBy("tile").applyInArrow(grow_tile, COPSES)
 
 
 def _grow_across_shards(tiles: DataFrame, tiling: _Tiling, n_features: int, shard_rows: int) -> DataFrame:
-    def count_tile(tile: tuple, shard: pa.Table, copses: pa.Table) -> pa.Table:
-        number, grove = tiling.grove_of(tile)
-        found = [np.empty((4, 0), np.int64)]
-        if len(shard) and len(copses):
-            training = _as_shard(shard)
-            for nodes in read_copses(copses):
-                counts = Bags(training, nodes, grove.settings).count(nodes).astype(np.int64)
-                cells = np.flatnonzero(counts)
-                found.append(np.stack(np.broadcast_arrays(number, nodes["tree"][0], cells, counts.take(cells))))
-        return pa.table(list(np.hstack(found)), ["grove", "first_tree", "cell", "n_rows"])
+    def count_tile(tile: tuple, table: pa.Table, copses: pa.Table) -> pa.Table:
+        found, by_stand = [np.empty((len(_COUNTS), 0), np.int64)], read_copses(copses)
+        for fold_rows, own_stands in tiling.folds_of(tile, table):
+            shard = _as_shard(fold_rows)
+            for number, stand in own_stands.items():
+                for nodes in by_stand[number]:
+                    counts = Bags(shard, nodes, stand.settings).count(nodes).astype(np.int64).ravel()
+                    cells = np.flatnonzero(counts)
+                    found.append(np.stack(np.broadcast_arrays(number, nodes["tree"][0], cells, counts[cells])))
+        return pa.table(list(np.hstack(found)), schema=_COUNTS)
 
     def split_copse(copse: pa.Table, sums: pa.Table) -> pa.Table:
-        number, (nodes,) = copse["grove"][0].as_py(), read_copses(copse)
-        settings = tiling.groves[number].settings
+        ((number, (nodes,)),) = read_copses(copse).items()
+        settings = tiling.stands[number].settings
         counts = np.zeros(trees.count_shape(nodes, settings, n_features))
         counts.put(sums["cell"].to_numpy(), sums["n_rows"].to_numpy())
         return _copse_table([_copse_row(number, trees.split_level(nodes, counts, settings, n_features))])
 
-    copse = ["grove", "first_tree"]
-    seeds = [_copse_row(n, nodes) for n, grove in enumerate(tiling.groves) for nodes in grove.seedlings(shard_rows)]
-    copses = small_table(tiles.sparkSession, seeds, COPSES)
+    roots = [
+        _copse_row(number, nodes)
+        for number, stand in enumerate(tiling.stands)
+        for nodes in trees.plant(stand.trees, stand.settings, shard_rows)
+    ]
+    copses = small_table(tiles.sparkSession, roots, COPSES)
     with cached(tiles.sortWithinPartitions("tile")) as shards:
         while not (growing := copses.where("is_growing")).isEmpty():
             by_tile = shards.groupBy("tile").cogroup(tiling.deal_copses(growing).groupBy("tile"))
-            counts = by_tile.applyInArrow(count_tile, "grove bigint, first_tree bigint, cell bigint, n_rows bigint")
-            keys = [F.col(name).cast("int").alias(name) for name in copse]
-            sums = counts.groupBy(*keys, "cell").agg(F.sum("n_rows").alias("n_rows"))
-            deeper = growing.groupBy(*copse).cogroup(sums.groupBy(*copse)).applyInArrow(split_copse, COPSES)
-            copses = checkpoint(deeper.unionByName(copses.where(~F.col("is_growing"))))
+            counts = by_tile.applyInArrow(count_tile, from_arrow_schema(_COUNTS))
+            sums = counts.groupBy(*_COPSE_KEY, "cell").agg(F.sum("n_rows").alias("n_rows"))
+            deeper = growing.groupBy(*_COPSE_KEY).cogroup(sums.groupBy(*_COPSE_KEY)).applyInArrow(split_copse, COPSES)
+            copses = checkpoint(deeper.unionByName(copses.where(~F.col("is_growing"))).hint("rebalance"))
     return copses
 
 
 def vote(
-    rows: DataFrame, n_rows: int, groves: Sequence[Grove], copses: DataFrame, keep: Sequence[str], shard_rows: int
+    rows: DataFrame, n_rows: int, stands: Sequence[Stand], copses: DataFrame, keep: Sequence[str], shard_rows: int
 ) -> DataFrame:
-    """Per row and ``candidate``, the ``probability`` of class 1 that the trees of the row's fold give.
+    """Per row, ``fold`` of it and ``candidate``, the ``probability`` of class 1 that this fold's trees give.
 
-    ``rows`` has ``fold``, ``key``, ``bins`` and the ``keep`` columns, which must tell the rows apart.
+    The ``keep`` columns must tell the rows apart.
     """
-    tiling = _Tiling(groves, max(1, math.ceil(n_rows / shard_rows)))
-
-    def vote_in_tile(tile: tuple, shard: pa.Table, copses: pa.Table) -> pa.Table:
-        _, grove = tiling.grove_of(tile)
-        votes = _count_votes(shard, read_copses(copses), list(grove.candidates.values()))
-        ballots = [
-            shard.select(keep).append_column("candidate", [np.full(len(shard), number)]).append_column("votes", [cast])
-            for number, cast in zip(grove.candidates, votes)
-        ]
+    tiling = _Tiling(stands, max(1, math.ceil(n_rows / shard_rows)))
+    added = ["fold", "candidate", "votes"]
+
+    def ballot(voters: pa.Table, *values: np.ndarray | int) -> pa.Table:
+        return pa.table([*voters.select(keep).columns, *map(np.array, np.broadcast_arrays(*values))], [*keep, *added])
+
+    def vote_in_tile(tile: tuple, table: pa.Table, copses: pa.Table) -> pa.Table:
+        ballots, by_stand = [ballot(table[:0], 0, 0, np.empty(0, np.int64))], read_copses(copses)
+        for fold_rows, own_stands in tiling.folds_of(tile, table):
+            bins = bin_matrix(fold_rows["bins"])
+            for number, stand in own_stands.items():
+                votes = trees.count_votes(by_stand[number], bins, list(stand.candidates.values()))
+                ballots += [ballot(fold_rows, stand.fold, *cast) for cast in zip(stand.candidates, votes)]
         return pa.concat_tables(ballots)
 
-    schema = StructType([rows.schema[name] for name in keep]).add("candidate", "long").add("votes", "long")
+    schema = StructType([rows.schema[name] for name in keep])
+    for name in added:
+        schema.add(name, "long")
     by_tile = tiling.deal_rows(rows).groupBy("tile").cogroup(tiling.deal_copses(copses).groupBy("tile"))
-    n_trees = {number: settings.n_trees for grove in groves for number, settings in grove.candidates.items()}
-    voters = F.get(F.lit([count for _, count in sorted(n_trees.items())]), F.col("candidate").cast("int"))
-    probability = F.sum("votes") / (voters * float(_VOTE_UNIT))
-    return by_tile.applyInArrow(vote_in_tile, schema).groupBy(*keep, "candidate").agg(probability.alias("probability"))
-
-
-def _count_votes(shard: pa.Table, copses: Sequence[np.ndarray], candidates: Sequence[ForestSettings]) -> np.ndarray:
-    votes = np.zeros((len(candidates), len(shard)), np.int64)
-    if not len(shard):
-        return votes
-    bins = bin_matrix(shard["bins"])
-    for nodes in copses:
-        numbers = nodes["tree"][nodes["parent"] < 0]
-        shares = [np.rint(trees.positive_shares(nodes, settings) * _VOTE_UNIT).astype(np.int64) for settings in candidates]
-        for rows in np.array_split(np.arange(len(shard)), math.ceil(len(shard) * len(numbers) / _PAIRS_AT_ONCE)):
-            leaves = trees.reached_leaves(nodes, bins, rows)
-            for tally, settings, share in zip(votes, candidates, shares):
-                tally[rows] += share.take(leaves[numbers < settings.n_trees]).sum(axis=0)
-    return votes
+    n_trees = {number: settings.n_trees for stand in stands for number, settings in stand.candidates.items()}
+    n_voters = F.get(F.lit([count for _, count in sorted(n_trees.items())]), F.col("candidate").cast("int"))
+    totals = by_tile.applyInArrow(vote_in_tile, schema).groupBy(*keep, "fold", "candidate")
+    return totals.agg((F.sum("votes") / (n_voters * trees.WHOLE_VOTE)).alias("probability"))
 
 
 @dataclass(frozen=True)
 class _Tiling:
     """Tile ``grove * n_shards + shard`` goes to the partition of that number, so tiles never pile up by chance."""
 
-    groves: Sequence[Grove]
+    stands: Sequence[Stand]
     n_shards: int
 
-    def grove_of(self, tile: tuple) -> tuple[int, Grove]:
-        number = tile[0].as_py() // self.n_shards
-        return number, self.groves[number]
-
     def deal_rows(self, rows: DataFrame) -> DataFrame:
-        """Copy each row to its shard in every grove of its fold."""
-        by_fold = defaultdict(list)
-        for number, grove in enumerate(self.groves):
-            by_fold[grove.fold].append(number)
-        own_groves = F.coalesce(*[F.when(F.col("fold") == fold, F.lit(numbers)) for fold, numbers in by_fold.items()])
-        return self._deal(rows.withColumn("grove", F.explode(own_groves)), F.pmod("key", F.lit(self.n_shards)))
+        """Copy each row to its shard in every grove that works on one of its folds."""
+        groves = defaultdict(set)
+        for stand in self.stands:
+            groves[stand.fold].add(stand.grove)
+        of_fold = F.map_from_arrays(F.lit(list(groves)), F.lit([sorted(own) for own in groves.values()]))
+        wanted = F.array_distinct(F.flatten(F.transform("folds", lambda fold: of_fold[fold])))
+        return self._deal(rows.withColumn("grove", F.explode(wanted)), F.pmod("key", F.lit(self.n_shards)))
 
     def deal_copses(self, copses: DataFrame) -> DataFrame:
         """Copy each copse to every shard of its grove."""
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
-        return self._deal(copses.select("grove", "nodes", every_shard.alias("shard")), F.col("shard"))
+        if self.n_shards > 1:
+            copses = copses.repartition(copses.sparkSession.sparkContext.defaultParallelism)
+        grove = F.get(F.lit([stand.grove for stand in self.stands]), F.col("stand").cast("int"))
+        shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
+        return self._deal(copses.select("stand", "nodes", grove.alias("grove"), shard.alias("shard")), F.col("shard"))
+
+    def folds_of(self, tile: tuple, table: pa.Table) -> Iterator[tuple[pa.Table, dict[int, Stand]]]:
+        """Within a task: for each fold that has rows in the tile, those rows and the tile's stands by number."""
+        own = {n: stand for n, stand in enumerate(self.stands) if stand.grove == tile[0].as_py() // self.n_shards}
+        owners, folds = pc.list_parent_indices(table["folds"]), pc.list_flatten(table["folds"])
+        for fold in sorted({stand.fold for stand in own.values()}):
+            if len(rows := table.take(owners.filter(pc.equal(folds, fold)))):
+                yield rows, {number: stand for number, stand in own.items() if stand.fold == fold}
 
     def _deal(self, df: DataFrame, shard: Column) -> DataFrame:
         most = _MAX_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
         tiled = df.withColumn("tile", (F.col("grove") * self.n_shards + shard).cast("int")).drop("grove")
-        return tiled.repartitionById(min(len(self.groves) * self.n_shards, most), "tile")
+        return tiled.repartitionById(min((self.stands[-1].grove + 1) * self.n_shards, most), "tile")
 
 
-def read_copses(copses: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(nodes, trees.NODE) for nodes in copses["nodes"].to_pylist()]
+def read_copses(copses: pa.Table | pa.RecordBatch) -> dict[int, list[np.ndarray]]:
+    """The node arrays in rows of ``COPSES``, by stand."""
+    by_stand = defaultdict(list)
+    for stand, nodes in zip(copses["stand"].to_pylist(), copses["nodes"].to_pylist()):
+        by_stand[stand].append(np.frombuffer(nodes, trees.NODE))
+    return by_stand
 
 
-def _as_shard(shard: pa.Table) -> Shard:
-    return Shard(bin_matrix(shard["bins"]), shard["label"].to_numpy(), shard["key"].to_numpy())
+def _as_shard(rows: pa.Table) -> Shard:
+    return Shard(bin_matrix(rows["bins"]), rows["label"].to_numpy(), rows["key"].to_numpy())
 
 
-def _copse_row(grove: int, nodes: np.ndarray) -> tuple:
-    return grove, int(nodes["tree"][0]), nodes.tobytes(), bool(nodes["open"].any())
+def _copse_row(stand: int, nodes: np.ndarray) -> tuple:
+    return stand, int(nodes["tree"][0]), nodes.tobytes(), bool(nodes["open"].any())
 
 
-def _copse_table(rows: Sequence[tuple]) -> pa.Table:
-    schema = pa.schema({"grove": pa.int32(), "first_tree": pa.int32(), "nodes": pa.binary(), "is_growing": pa.bool_()})
-    return pa.table([list(values) for values in zip(*rows)], schema=schema)
+def _copse_table(rows: Iterable[tuple]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(_COPSES.names, row)) for row in rows], _COPSES)

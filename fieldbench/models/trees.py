@@ -8,6 +8,7 @@ how rows or trees are spread over tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,10 @@ NODE = np.dtype(
     ]
 )
 
+# Votes are added as whole numbers, whose sum is the same in any order.
+WHOLE_VOTE = 2.0**40
+# Pairs of a row and a tree that NumPy handles at a time: enough to hide call overhead, few enough for the cache.
+_PAIRS_AT_ONCE = 100_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,6 +58,11 @@ class ForestSettings:
     positive_weight: float = 1.0
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        limits = (self.n_trees, self.max_depth, self.min_leaf, self.min_split, self.max_leaves, self.positive_weight)
+        if any(limit is not None and limit <= 0 for limit in limits):
+            raise ValueError(f"Sizes, limits and weights must be positive: {self}")
+
     def features_per_split(self, n_features: int) -> int:
         if self.max_features in ("sqrt", "auto"):
             return math.isqrt(n_features)
@@ -81,12 +91,12 @@ def mix(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def plant(trees: range, settings: ForestSettings) -> np.ndarray:
-    """A copse of open roots."""
+def plant(trees: range, settings: ForestSettings, n_rows: int) -> list[np.ndarray]:
+    """Open roots for ``trees``, in copses whose size suits shards of ``n_rows``."""
     roots = np.zeros(len(trees), NODE)
     roots["tree"], roots["parent"], roots["priority"], roots["open"] = trees, -1, np.inf, True
     roots["key"] = mix(np.uint64(settings.seed % 2**64), roots["tree"])
-    return roots
+    return np.array_split(roots, min(len(trees), math.ceil(len(trees) * n_rows / _PAIRS_AT_ONCE)))
 
 
 def tried_features(nodes: np.ndarray, settings: ForestSettings, n_features: int) -> np.ndarray:
@@ -124,7 +134,7 @@ def split_level(nodes: np.ndarray, counts: np.ndarray, settings: ForestSettings,
     level["negatives"], level["positives"] = totals
     level["feature"], level["bin"] = tried_features(level, settings, n_features)[tried, each], last_left_bin
     level["gain"] = gains[tried, each, last_left_bin]
-    splits = np.flatnonzero(level["gain"])
+    splits = np.flatnonzero((level["gain"] > 0) & settings.may_split(level))
     level["priority"][splits] = np.minimum(level["priority"], level["gain"])[splits]
     level["left"][splits] = len(nodes) + 2 * np.arange(len(splits))
     # A node that drew only constant features tries its next ones.
@@ -191,12 +201,21 @@ def is_attached(nodes: np.ndarray) -> np.ndarray:
     return (nodes["parent"] < 0) | (nodes["left"][nodes["parent"]] > 0)
 
 
-def reached_leaves(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each tree (a row of the result) the leaves that ``rows`` fall into."""
-    return descend(nodes, bins, rows, np.flatnonzero(nodes["parent"] < 0)[:, None], max(nodes["depth"].max(), 1))
+def count_votes(copses: Sequence[np.ndarray], bins: np.ndarray, candidates: Sequence[ForestSettings]) -> np.ndarray:
+    """Per candidate and row, the sum of the trees' shares of class 1, in parts of ``WHOLE_VOTE``."""
+    every_row = np.arange(bins.shape[1])
+    votes = np.zeros((len(candidates), len(every_row)), np.int64)
+    for nodes in copses:
+        roots = np.flatnonzero(nodes["parent"] < 0)
+        shares = [np.rint(_positive_shares(nodes, settings) * WHOLE_VOTE).astype(np.int64) for settings in candidates]
+        for rows in np.array_split(every_row, len(every_row) * len(roots) // _PAIRS_AT_ONCE + 1):
+            leaves = descend(nodes, bins, rows, roots[:, None], max(nodes["depth"].max(), 1))
+            for tally, settings, share in zip(votes, candidates, shares):
+                tally[rows] += gather(share, leaves[nodes["tree"][roots] < settings.n_trees]).sum(axis=0)
+    return votes
 
 
-def positive_shares(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
+def _positive_shares(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
     """Per node the weighted share of class 1 at the leaf where growth under ``settings`` would have stopped.
 
     That makes a copse serve all settings that only stop earlier than those it was grown with.

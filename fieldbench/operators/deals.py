@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -42,33 +43,37 @@ def categorise(deals: DataFrame, keywords: DataFrame, inline_limit: int = MAX_IN
 
     A short keyword list becomes part of the plan. A longer one is joined to the names' substrings instead.
     """
-    lowered = deals.withColumn("_names", F.array_compact(F.array(F.lower("product_name"), F.lower("business_name"))))
     listed = keywords.select("category", "keyword").take(inline_limit + 1)
     if len(listed) > inline_limit:
-        return _categorise_by_join(lowered, keywords).select(*deals.columns, "category").distinct()
+        return _categorise_by_join(deals, keywords)
 
-    by_category = defaultdict(list)
+    patterns = defaultdict(list)
     for category, keyword in listed:
-        by_category[category].append(keyword)
-    matches = [F.when(_mentions_any(F.lit(words)), category) for category, words in by_category.items()]
-    categories = F.array_compact(F.array(*matches).cast("array<string>"))
-    return lowered.select(*deals.columns, F.explode(categories).alias("category"))
+        patterns[category].append(re.escape(keyword))
+    product, business = _searched_names()
+    matches = [
+        F.when(product.rlike("|".join(words)) | business.rlike("|".join(words)), category)
+        for category, words in patterns.items()
+    ]
+    return deals.withColumn("category", F.explode(F.array(*matches).cast("array<string>"))).dropna(subset="category")
 
 
-def _mentions_any(words: Column) -> Column:
-    return F.exists("_names", lambda name: F.exists(words, lambda word: name.contains(word)))
+def _searched_names() -> list[Column]:
+    return [F.lower("product_name"), F.lower("business_name")]
 
 
-def _categorise_by_join(lowered: DataFrame, keywords: DataFrame) -> DataFrame:
+def _categorise_by_join(deals: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each substring of the shortest keyword's length finds the keywords that start with it."""
     (size,) = keywords.agg(F.min(F.length("keyword"))).first()
 
     def stems(name: Column) -> Column:
         return F.transform(positions(F.length(name) - size + 1), lambda i: F.substr(name, i + 1, F.lit(size)))
 
+    lowered = deals.withColumn("_names", F.array_compact(F.array(*_searched_names())))
     probes = lowered.withColumn("_stem", F.explode(F.array_distinct(F.flatten(F.transform("_names", stems)))))
     entries = keywords.select("category", "keyword", F.left("keyword", F.lit(size)).alias("_stem"))
-    return probes.join(entries, "_stem").where(_mentions_any(F.array("keyword")))
+    hits = probes.join(entries, "_stem").where(F.exists("_names", lambda name: name.contains(F.col("keyword"))))
+    return hits.select(*deals.columns, "category").distinct()
 
 
 def cheapest_deals(

@@ -1,7 +1,7 @@
 """Articles, restaurant reviews and shop products out of a table of pages with an ``html`` column.
 
 Each page is parsed once, where it is read, and the rules are column expressions over the parsed page.
-Nothing here shuffles pages or starts a job, so it all works on streams too.
+It all works on streams too.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from fieldbench.functions.markup import (
     text_nodes,
     text_of,
 )
+from fieldbench.operators.relational import join_settings
 
 REVIEWS_PER_PAGE = 10
 # An unmarked paragraph counts as a review's text only if it is longer than this.
@@ -88,10 +89,18 @@ def _review(page: Column, inside: Column, number: Column) -> Column:
 
 def flatten_reviews(restaurants: DataFrame, keep_empty: bool) -> DataFrame:
     """One row per review. With ``keep_empty``, a page without any gives one blank review with number 0."""
-    if not keep_empty:
-        return restaurants.select("*", F.inline("reviews")).drop("reviews")
+    reviews = _one_row_each(restaurants, "reviews")
     blank = {"review_no": 0, "review_text": "", "reviewer": "", "rating": ""}
-    return restaurants.select("*", F.inline_outer("reviews")).drop("reviews").fillna(blank)
+    return reviews.fillna(blank) if keep_empty else reviews.dropna(subset="review_no")
+
+
+def flatten_products(shops: DataFrame) -> DataFrame:
+    return _one_row_each(shops, "products").dropna(subset="block_no")
+
+
+def _one_row_each(pages: DataFrame, records: str) -> DataFrame:
+    """The outer form, because for the inner one Spark adds a filter that extracts the records twice more."""
+    return pages.select("*", F.inline_outer(records)).drop(records)
 
 
 def extract_shops(pages: DataFrame, sites: DataFrame) -> DataFrame:
@@ -107,7 +116,7 @@ def extract_shops(pages: DataFrame, sites: DataFrame) -> DataFrame:
     page = F.col("page")
     products = F.transform("blocks", lambda block, position: _product(page, block, position + 1))
     return (
-        pages.join(rules, "site_id")
+        join_settings(pages, rules, ["site_id"], row_id="page_id")
         .withColumn("page", parse_html(F.col("html"), ["href"]))
         .withColumn("blocks", F.filter(page["elements"], selected_by(F.col("block_selector"))))
         .select(

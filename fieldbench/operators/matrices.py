@@ -97,16 +97,17 @@ def multiply(rows: DataFrame, band_rows: int = BAND_ROWS, stripe_rows: int = STR
         .groupBy("pair_id", _quotient(F.col("row_no"), band_rows).alias("band"))
         .agg(F.sort_array(F.collect_set(F.struct("row_no", "cells")))["cells"].alias("block"))
     )
+    # Spark sizes an array as one element, so without the hints it would broadcast blocks of any size.
     blocks = (
         _right_operand_shapes(rows, stripe_rows)
         .withColumn("band", F.explode(positions(n_bands)))
-        .join(bands, ["pair_id", "band"])
+        .join(bands.hint("merge"), ["pair_id", "band"])
         .where(F.size("block") == F.least(F.lit(band_rows), F.col("inner") - band * band_rows))
         .select("pair_id", "inner", "band", F.explode("stripes").alias("stripe"), "block")
     )
     partial = record(band=band, cells=times_matrix(F.col("cells"), F.col("block")))
     return (
-        pieces.join(blocks, ["pair_id", "inner", "band", "stripe"])
+        pieces.join(blocks.hint("merge"), ["pair_id", "inner", "band", "stripe"])
         .groupBy("pair_id", "row_no", "inner")
         .agg(F.collect_list(partial).alias("partials"))
         .where(F.size("partials") == n_bands)

@@ -121,6 +121,10 @@ class KeyRange:
     high: int
 
 
+def in_stratum(stratum: Column, name: Hashable) -> Column:
+    return stratum.isNull() if name is None else stratum.isNotNull() & stratum.isin(name)
+
+
 def key_ranges(df: DataFrame, stratum: Column, key: Column) -> dict[Hashable, KeyRange]:
     """Size and range of an integer ``key`` in each of a few strata, such as the classes of a label."""
     summary = df.groupBy(stratum.alias("stratum")).agg(F.count("*"), F.min(key), F.max(key))
@@ -168,7 +172,7 @@ class _Search:
         return self.within.high if self.position == self.within.count else None
 
     def covers(self, stratum: Column, key: Column) -> Column:
-        return stratum.eqNullSafe(F.lit(self.stratum)) & key.between(self.within.low, self.within.high)
+        return in_stratum(stratum, self.stratum) & key.between(self.within.low, self.within.high)
 
     def bucket(self, key: Column) -> Column:
         width_bits = (self.within.high - self.within.low).bit_length()

@@ -10,10 +10,10 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named
+from fieldbench.functions.columns import column, named, record
 from fieldbench.functions.numeric import nan_to_null, population_variance
 from fieldbench.operators.ordering import SortedSlices
 from fieldbench.runtime import small_table
@@ -67,17 +67,31 @@ def _value_frequencies(df: DataFrame, places: Sequence[int], data_type: str) ->
 def approximate_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column: the number of values, and their distinct count and quartiles from sketches.
 
-    One pass that shuffles only sketches. Distinct counts have a standard error below 0.5%; quartiles are
-    values of the column whose rank is off by at most 0.05%.
+    One pass that shuffles only sketches, which are merged in two steps. Distinct counts have a standard error
+    below 0.7%; quartiles are values of the column whose rank is off by about 0.02%.
     """
-    # Adding 0 makes -0.0 and 0.0 one value.
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(F.col(VALUE) + 0.0), 16))
-    quartiles = F.percentile_approx(VALUE, [0.25, 0.5, 0.75], 2000)
-    summary = melt(df, names, "column_name").groupBy("column_name")
-    sketches = summary.agg(
-        *named(n_present=F.count("*"), approx_distinct=distinct, q25=quartiles[0], q50=quartiles[1], q75=quartiles[2])
+    doubles = df.select(*[nan_to_null(column(name)).alias(name) for name in names])
+
+    def sketches(name: str) -> Column:
+        value = column(name)
+        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
+        ranks = F.kll_sketch_agg_double(value, 16_384)
+        return record(column_name=name, n_present=F.count(value), distinct=distinct, ranks=ranks)
+
+    n_mergers = df.sparkSession.sparkContext.defaultParallelism
+    parts = doubles.withColumn("_merger", F.spark_partition_id() % n_mergers).groupBy("_merger")
+    partial = parts.agg(F.array(*map(sketches, names)).alias("sketches")).select(F.inline("sketches"))
+    ranks = F.kll_merge_agg_double("ranks")
+    summary = (
+        partial.where(F.col("n_present") > 0)
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_present").alias("n_present"),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("approx_distinct"),
+            *[F.kll_sketch_get_quantile_double(ranks, F.lit(pct / 100)).alias(f"q{pct}") for pct in (25, 50, 75)],
+        )
     )
-    return for_every_name(sketches, names, "column_name", ["n_present", "approx_distinct"])
+    return for_every_name(summary, names, "column_name", ["n_present", "approx_distinct"])
 
 
 def duplicate_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

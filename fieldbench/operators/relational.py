@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column, named
+from fieldbench.runtime import checkpoint
+
+BROADCAST_BYTES = 32 * 2**20
+SALTS = 64
 
 # Whether a member belongs to each set operation, given whether it is in the first and in the second set.
 SET_OPERATIONS = {
@@ -26,24 +30,43 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_settings(
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """``join_null_safe`` of rows whose keys may be hot to a table that has one row per key.
+
+    The table is measured, and broadcast if it is small. Otherwise it is copied ``SALTS`` times and each row
+    picks a copy by its ``row_id``, which spreads a hot key over that many tasks.
+    """
+    ((n_bytes,),) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
+    if (n_bytes or 0) <= broadcast_bytes:
+        return join_null_safe(df, F.broadcast(table), keys, how)
+    salted = df.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], defaults: Mapping[str, object], found: str
+    df: DataFrame, table: DataFrame, keys: Sequence[str], defaults: Mapping[str, object], found: str, row_id: str
 ) -> DataFrame:
     """Add the columns named in ``defaults`` from ``table``, which has unique keys, and the flag ``found``.
 
-    A default stands in only for an absent key; a stored null stays null. The join carries no hint: Spark
-    broadcasts a table that it measures to be small, and otherwise splits hot keys at run time.
+    A default stands in only for an absent key; a stored null stays null.
     """
     entries = table.select(*keys, F.lit(True).alias(found), *map(column, defaults))
     is_found = F.col(found).isNotNull()
     values = {name: F.when(is_found, column(name)).otherwise(default) for name, default in defaults.items()}
-    return df.join(entries, list(keys), "left").withColumns({found: is_found, **values})
+    return join_settings(df, entries, keys, row_id, "left").withColumns({found: is_found, **values})
 
 
-def membership(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the flag ``name``: whether the row's keys occur in ``other``, where null equals null."""
-    members = other.select(*keys).distinct().withColumn(name, F.lit(True))
-    return join_null_safe(df, members, keys, "left").withColumn(name, F.col(name).isNotNull())
+def membership(df: DataFrame, other: DataFrame, keys: Sequence[str], found: str, row_id: str) -> DataFrame:
+    """Add the flag ``found``: whether the row's keys occur in ``other``, where null equals null."""
+    return lookup(df, checkpoint(other.select(*keys).distinct()), keys, {}, found, row_id)
 
 
 def align(df: DataFrame, ids: Sequence[str], source: str, sources: Sequence[str], value: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fieldbench.functions.columns import named
 from fieldbench.functions.draws import Draws
 from fieldbench.functions.numeric import add_up, flag
-from fieldbench.operators.ordering import KeyRange, key_ranges, keys_at
+from fieldbench.operators.ordering import KeyRange, in_stratum, key_ranges, keys_at
 
 SPLIT = "data_split"
 
@@ -90,7 +90,7 @@ def stratified_folds(df: DataFrame, id_column: str, label: str, k: int) -> DataF
         fold_starts += [(name, before + 1) for before in accumulate(sizes) if before < keys.count]
         dealt += keys.count
     first_ids = keys_at(df, stratum, key, ranges, fold_starts)
-    reached = [stratum.eqNullSafe(F.lit(name)) & (key >= start) for (name, _), start in zip(fold_starts, first_ids)]
+    reached = [in_stratum(stratum, name) & (key >= start) for (name, _), start in zip(fold_starts, first_ids)]
     return df.withColumn("fold", add_up([F.lit(0), *map(flag, reached)]))
 
 
@@ -143,5 +143,5 @@ def _drawn(
     targets = [(name, quota) for name, quota in quotas.items() if quota > 0]
     drawn = F.lit(False)
     for (name, _), last_key in zip(targets, keys_at(df, stratum, key, ranges, targets)):
-        drawn |= stratum.eqNullSafe(F.lit(name)) & (key <= last_key)
+        drawn |= in_stratum(stratum, name) & (key <= last_key)
     return drawn

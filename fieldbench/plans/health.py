@@ -18,7 +18,7 @@ from fieldbench.models.trees import ForestSettings
 from fieldbench.operators import curves, distribution, evaluate, prepare, profile, splits
 from fieldbench.operators.profile import VALUE
 from fieldbench.operators.splits import SPLIT, side
-from fieldbench.runtime import checkpoint, spread
+from fieldbench.runtime import checkpoint
 from fieldbench.sources.sinks import JobOutput
 from fieldbench.sources.tables import HEALTH_ANSWERS, HEALTH_OUTCOMES, read_table
 
@@ -54,7 +54,7 @@ def survey_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counts and quartiles of every numeric column, from one pass."""
     interviews = _read_interviews(spark, data_dir)
-    return profile.approximate_profile(spread(interviews), prepare.numeric_columns(interviews))
+    return profile.approximate_profile(interviews, prepare.numeric_columns(interviews))
 
 
 def survey_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

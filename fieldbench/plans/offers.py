@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldbench.functions import text
 from fieldbench.functions.columns import named
 from fieldbench.operators import deals, relational
-from fieldbench.operators.extraction import extract_shops
+from fieldbench.operators.extraction import extract_shops, flatten_products
 from fieldbench.operators.ordering import top_k
 from fieldbench.runtime import checkpoint, in_parallel
 from fieldbench.sources.pages import failed_fetches, read_fetches, usable_pages
@@ -75,8 +75,8 @@ def offer_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's shop town, 'unlisted' for unknown shops, and whether pages of its shop are stored."""
     offers = _read_offers(spark, data_dir).select("offer_id", "site_id").distinct()
     sites = read_table(spark, data_dir, "shop_sites")
-    located = relational.lookup(offers, sites, ["site_id"], {"home_town": "unlisted"}, found="is_listed")
-    flagged = relational.membership(located, read_fetches(spark, data_dir, "shop"), ["site_id"], "has_pages")
+    located = relational.lookup(offers, sites, ["site_id"], {"home_town": "unlisted"}, "is_listed", "offer_id")
+    flagged = relational.membership(located, read_fetches(spark, data_dir, "shop"), ["site_id"], "has_pages", "offer_id")
     return flagged.select("offer_id", "site_id", "is_listed", "home_town", "has_pages")
 
 
@@ -106,7 +106,7 @@ def offer_name_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_product_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, price, quantity and link of every product block on the shop pages, by each site's own rules."""
     pages = usable_pages(read_fetches(spark, data_dir, "shop"))
-    products = extract_shops(pages, read_table(spark, data_dir, "shop_sites")).select("page_id", "site_id", F.inline("products"))
+    products = flatten_products(extract_shops(pages, read_table(spark, data_dir, "shop_sites")))
     return products.select("page_id", "block_no", "site_id", "product_name", "price", "quantity", "product_url")
 
 
@@ -125,8 +125,8 @@ def deal_finder(
     pages = usable_pages(fetches).select("page_id", "site_id", "url", "fetched_at", "run_date", "html")
     shops = checkpoint(extract_shops(pages, sites))
 
-    products = shops.select("*", F.inline("products"), *named(delivery_cost=0.0, source_url=F.col("url")))
-    categorised = deals.categorise(deals.price_deals(products.drop("products")), keywords)
+    products = flatten_products(shops).select("*", *named(delivery_cost=0.0, source_url=F.col("url")))
+    categorised = deals.categorise(deals.price_deals(products), keywords)
     ranked = checkpoint(deals.cheapest_deals(categorised, ["fetched_at", "page_id", "block_no"], by=["run_date"]))
 
     sections = deals.report_sections(ranked, fetches.select("run_date").distinct(), keywords, "page_id")

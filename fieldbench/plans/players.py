@@ -19,7 +19,7 @@ from fieldbench.operators.ordering import rank_rows, top_k
 from fieldbench.operators.prepare import drop_incomplete, feature_cells
 from fieldbench.operators.profile import moments
 from fieldbench.operators.splits import sample_n
-from fieldbench.runtime import in_parallel
+from fieldbench.runtime import in_parallel, spread
 from fieldbench.sources.sinks import JobOutput
 from fieldbench.sources.tables import PLAYER_SKILLS, read_table
 

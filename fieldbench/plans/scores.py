@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
 from fieldbench.operators import curves, evaluate
 from fieldbench.operators.relational import align
 from fieldbench.operators.splits import SPLIT, side

@@ -68,7 +68,7 @@ def spread(df: DataFrame) -> DataFrame:
     A scan that already has enough splits is returned as it is, so large inputs are never shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming or df.select().rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 

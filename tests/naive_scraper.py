@@ -1,10 +1,8 @@
 """A second, plain reading of the scraping rules on a real element tree, to check the Spark jobs against."""
 
-import html
 import re
 from dataclasses import dataclass, field
-
-_TOKEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1>|<(/?)([a-z][a-z0-9]*)([^>]*)>|<![^>]*>", re.I | re.S)
+from html.parser import HTMLParser
 
 
 @dataclass
@@ -37,25 +35,34 @@ class Node:
         return self.all(None, lambda n: wanted & {n.tag, *(f"{t}.{c}" for t in ("", n.tag) for c in n.classes)})
 
 
-def parse(page: str) -> Node:
-    stack, position = [Node("", {})], 0
-    for token in [*_TOKEN.finditer(page), None]:
-        if text := page[position : token.start() if token else None]:
-            stack[-1].children.append(html.unescape(text))
-        position = token and token.end()
-        if not token or not token[3]:
-            continue
-        tag = token[3].lower()
-        if (token[2] or tag == "p") and tag in [node.tag for node in stack]:
-            while stack.pop().tag != tag:
+class TreeBuilder(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.stack = [Node("", {})]
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "p":
+            self.handle_endtag(tag)
+        node = Node(tag, {name: value or "" for name, value in attrs})
+        self.stack[-1].children.append(node)
+        if tag not in ("br", "img", "link", "meta"):
+            self.stack.append(node)
+
+    def handle_endtag(self, tag):
+        if tag in [node.tag for node in self.stack]:
+            while self.stack.pop().tag != tag:
                 pass
-        if not token[2]:
-            attrs = re.findall(r"""([\w-]+)=(["'])(.*?)\2""", token[4], re.S)
-            node = Node(tag, {name.lower(): html.unescape(value) for name, _, value in attrs})
-            stack[-1].children.append(node)
-            if tag not in ("br", "img", "meta"):
-                stack.append(node)
-    return stack[0]
+
+    def handle_data(self, data):
+        if self.stack[-1].tag not in ("script", "style"):
+            self.stack[-1].children.append(data)
+
+
+def parse(page: str) -> Node:
+    builder = TreeBuilder()
+    builder.feed(page)
+    builder.close()
+    return builder.stack[0]
 
 
 def cleaned(node) -> str:

@@ -11,8 +11,8 @@ from fieldbench.functions.draws import Draws
 from fieldbench.models.binning import N_BINS, Binning
 from fieldbench.models.features import FeatureSpace
 from fieldbench.models.forest import fit_forest, forest_shape
+from fieldbench.models.groves import NODES_PER_GROVE, plan_stands
 from fieldbench.models.search import cross_validate, draw_settings, held_out_folds, walk_forward_folds
-from fieldbench.models.tiling import NODES_PER_GROVE, plan_groves
 from fieldbench.models.trees import ForestSettings
 from tests.support import assert_rows, pairwise_auc, tuples
 
@@ -71,6 +71,7 @@ def best_first_tree(cases: pd.DataFrame, settings: ForestSettings) -> pd.Series:
         {"max_depth": 3},
         {"min_leaf": 150, "positive_weight": 2.5},
         {"min_split": 700},
+        {"min_split": 3001},
         {"max_leaves": 9},
         {"max_leaves": 12, "max_depth": 4},
     ],
@@ -88,7 +89,7 @@ def test_shards_and_partitions_do_not_change_the_forest(table, like_a_cluster, l
     whole = fit_forest(table, SPACE, "y", ["id"], settings)
     sharded = fit_forest(table.repartition(5, "noise"), SPACE, "y", ["id"], settings, shard_rows=700)
     assert_rows(sharded.nodes(), tuples(whole.nodes()), tolerance=0)
-    assert_rows(sharded.predict(table), tuples(whole.predict(table)), tolerance=0)
+    assert_rows(sharded.predict(table, broadcast_bytes=0), tuples(whole.predict(table)), tolerance=0)
 
 
 def test_node_table_describes_the_forest_that_scores(table, cases):
@@ -139,7 +140,7 @@ def test_one_class_and_no_rows(table):
     forest = fit_forest(table.where("y = 1"), SPACE, "y", ["id"], ForestSettings(n_trees=3))
     assert set(forest.importances().values()) == {0}
     assert tuples(forest.predict(table).select("probability").distinct()) == [(1.0,)]
-    assert forest.predict(table.where("id < 0")).count() == 0
+    assert forest.predict(table.where("id < 0"), broadcast_bytes=0).count() == 0
     untrained = fit_forest(table.where("id < 0"), SPACE, "y", ["id"], ONE_TREE)
     assert untrained.predict(table).count() == untrained.nodes().count() == 0
 
@@ -186,6 +187,13 @@ def test_drawn_settings_are_distinct_and_repeatable():
 
 
 def test_groves_hold_every_tree_once_and_stay_small():
-    groves = plan_groves([ForestSettings(n_trees=800, max_depth=14)], {0: 10**11}, n_features=11, n_wanted=1)
-    assert sorted(tree for grove in groves for tree in grove.trees) == list(range(800))
-    assert max(len(grove.trees) for grove in groves) * 2**15 <= NODES_PER_GROVE
+    stands = plan_stands([ForestSettings(n_trees=800, max_depth=14)], {0: 10**11}, n_features=11, n_groves=1)
+    assert [tree for stand in stands for tree in stand.trees] == list(range(800))
+    assert [stand.grove for stand in stands] == list(range(len(stands)))
+    assert max(len(stand.trees) for stand in stands) == pytest.approx(NODES_PER_GROVE / 2**15, abs=1)
+
+
+def test_small_trees_on_a_large_table_need_one_copy_of_it():
+    candidates = [ForestSettings(n_trees=200, max_leaves=leaves) for leaves in range(41, 51)]
+    stands = plan_stands(candidates, dict.fromkeys(range(3), 10**11), n_features=48, n_groves=1)
+    assert len(stands) == 30 and {stand.grove for stand in stands} == {0}

@@ -4,8 +4,6 @@ import csv
 import datetime
 from collections import defaultdict
 
-import pytest
-
 from fieldbench.operators import deals
 from fieldbench.operators.extraction import extract_articles
 from fieldbench.plans import offers, pages, reviews
