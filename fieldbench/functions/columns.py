@@ -8,9 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def named(**values: object) -> list[Column]:
@@ -20,7 +24,7 @@ def named(**values: object) -> list[Column]:
 
 def record(**fields: object) -> Column:
     """A struct of columns or constants."""
-    return F.struct(*named(**fields))
+    return F.named_struct(*[F.lit(part) for field in fields.items() for part in field])
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

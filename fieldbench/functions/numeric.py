@@ -10,10 +10,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldbench.functions.columns import quoted
 
-def nan_to_null(value: Column) -> Column:
-    """``value`` as a double, null for NaN, which Spark would otherwise sort above every number."""
-    return F.nanvl(value.cast("double"), F.lit(None))
+
+def number(name: str) -> Column:
+    """The named column as a double, null for NaN, which Spark would otherwise sort above every number."""
+    return F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)")
 
 
 def is_finite(value: Column) -> Column:
@@ -35,8 +37,7 @@ def flag(condition: Column) -> Column:
 
 def binarize(value: Column, threshold: float | Column, inclusive: bool = True) -> Column:
     """1 at or above ``threshold`` (only above it unless ``inclusive``); 0 otherwise and if missing."""
-    value = nan_to_null(value)
-    return flag(value >= threshold if inclusive else value > threshold)
+    return flag(~F.isnan(value) & (value >= threshold if inclusive else value > threshold))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

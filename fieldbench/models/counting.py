@@ -54,7 +54,8 @@ class Bags:
 
     def __init__(self, shard: Shard, nodes: np.ndarray, settings: ForestSettings) -> None:
         self._shard, self._settings = shard, settings
-        self._level_above: tuple[np.ndarray, np.ndarray] | None = None
+        # The nodes for which every feature was last counted, and those counts.
+        self._index_above, self._counts_above = np.empty(0, np.intp), None
         trees = nodes["tree"][nodes["parent"] < 0]
         repeats = np.ones((len(trees), len(shard.keys)), np.uint8)
         if settings.bootstrap:
@@ -77,9 +78,8 @@ class Bags:
         # Counting every feature pays off while the nodes are large and each tries a good part of them.
         if len(self._row) > _BUNDLE_CODES * len(index) and len(self._shard.bundles) < 2 * len(features):
             counts = self._count_every_feature(nodes, index)
-            self._level_above = index, counts
+            self._index_above, self._counts_above = index, counts
             return counts.reshape(2, len(index), -1, N_BINS)[:, np.arange(len(index)), features]
-        self._level_above = None
         return self._count_tried(nodes, features)
 
     def _count_tried(self, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -94,14 +94,12 @@ class Bags:
 
     def _count_every_feature(self, nodes: np.ndarray, index: np.ndarray) -> np.ndarray:
         """Of two open siblings only the smaller is counted; the other is what remains of their parent."""
-        slots, parent = np.cumsum(nodes["open"]) - 1, nodes["parent"][index]
-        is_rest = np.zeros(len(nodes), bool)
-        if self._level_above:
-            sibling = np.where(parent < 0, index, 2 * nodes["left"][parent] + 1 - index)
-            size = 2 * n_rows_in(nodes) + np.arange(len(nodes)) % 2
-            is_rest[index] = np.isin(parent, self._level_above[0]) & nodes["open"][sibling] & (size[index] > size[sibling])
-
-        at, row, repeats = self._rows_at(~is_rest)
+        slots = np.cumsum(nodes["open"]) - 1
+        larger, smaller = self._open_siblings(nodes)
+        is_counted = nodes["open"].copy()
+        is_counted[larger] = False
+
+        at, row, repeats = self._rows_at(is_counted)
         group = gather(self._shard.labels, row) * len(index) + gather(slots, at)
         counts = np.zeros((2 * len(index), len(self._shard.bins) * N_BINS))
         for bundle in self._shard.bundles:
@@ -109,12 +107,20 @@ class Bags:
             per_code = np.bincount(group * n_codes + gather(bundle.codes, row), repeats, len(counts) * n_codes)
             counts[:, bundle.cells] = per_code.reshape(-1, n_codes) @ bundle.unpack
 
-        counts, rest = counts.reshape(2, len(index), -1), is_rest[index]
-        if rest.any():
-            index_above, counts_above = self._level_above
-            counts[:, rest] = counts_above[:, np.searchsorted(index_above, parent[rest])] - counts[:, slots[sibling[rest]]]
+        counts = counts.reshape(2, len(index), -1)
+        if len(larger):
+            parents = np.searchsorted(self._index_above, nodes["parent"][larger])
+            counts[:, slots[larger]] = self._counts_above[:, parents] - counts[:, slots[smaller]]
         return counts
 
+    def _open_siblings(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The larger and the smaller child of each fully counted node whose children are both open."""
+        left = nodes["left"][self._index_above]
+        left = left[left > 0]
+        left = left[nodes["open"][left] & nodes["open"][left + 1]]
+        right_is_larger = n_rows_in(nodes)[left + 1] > n_rows_in(nodes)[left]
+        return left + right_is_larger, left + ~right_is_larger
+
     def _rows_at(self, is_wanted: np.ndarray) -> list[np.ndarray]:
         kept = np.flatnonzero(gather(is_wanted, self._at))
         parts = [self._at, self._row, self._repeats]

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, record
+from fieldbench.functions.columns import column, quoted, record
+from fieldbench.functions.numeric import flag
 from fieldbench.operators.prepare import category_levels
 
 
@@ -30,10 +31,18 @@ class FeatureSpace:
     def names(self) -> list[str]:
         return [*self.numeric, *(f"{name}_{level}" for name in self.levels for level in self.levels[name])]
 
+    def dense(self) -> Column:
+        """All features of a row as one array."""
+
+        def indicators(name: str) -> Column:
+            return F.transform(F.lit(list(self.levels[name])), lambda level: flag(level == column(name)))
+
+        return F.concat(F.array(*map(quoted, self.numeric)), *map(indicators, self.levels)).cast("array<double>")
+
     def packed(self) -> Column:
         """A row as it travels to a task: an array of its numbers and one of its category values."""
-        numbers = F.array(*map(column, self.numeric)).cast("array<double>")
-        return record(numbers=numbers, categories=F.array(*map(column, self.levels)).cast("array<string>"))
+        numbers = F.array(*map(quoted, self.numeric)).cast("array<double>")
+        return record(numbers=numbers, categories=F.array(*map(quoted, self.levels)).cast("array<string>"))
 
     def unpack(self, packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         """Two matrices with a row per ``packed`` row: its numbers, and the positions of its indicators that are 1.

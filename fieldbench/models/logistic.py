@@ -84,7 +84,11 @@ def _sum_over_batches(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray
     if n_partitions <= _FAN_IN:
         return sum(np.frombuffer(row.total) for row in sums.collect())
     fewer = math.ceil(n_partitions / _FAN_IN)
-    return _sum_over_batches(sums.repartition(fewer), lambda batch: sum(map(np.frombuffer, batch[0].to_pylist())), fewer)
+    return _sum_over_batches(sums.repartition(fewer), _add_totals, fewer)
+
+
+def _add_totals(batch: pa.RecordBatch) -> np.ndarray:
+    return sum(map(np.frombuffer, batch["total"].to_pylist()))
 
 
 class LogisticProblem:

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column, named, record
-from fieldbench.functions.numeric import clamp, nan_to_null, population_variance
+from fieldbench.functions.numeric import clamp, number, population_variance
 from fieldbench.operators.prepare import without_nans
 
 
 def pair_moments(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n_pairs``, and the means, population variances and covariance of its complete pairs."""
-    a, b = nan_to_null(column(x)), nan_to_null(column(y))
+    a, b = number(x), number(y)
     pairs = df.select(*by, *named(_x=F.when(b.isNotNull(), a), _y=F.when(a.isNotNull(), b)))
     a, b = F.col("_x"), F.col("_y")
     var_x, var_y = population_variance(a), population_variance(b)
@@ -48,8 +48,8 @@ def correlations(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:
     """The correlation matrix of the named columns in long form, with their ranks against ``target``."""
     # One empty row adds no pair, but gives every cell of the matrix a row even if the table has none.
     rows = without_nans(df, names).unionByName(df.sparkSession.range(0, 1, 1, 1).select(), True)
-    triangle = list(combinations_with_replacement(names, 2))
-    cells = [record(cell=number, x=column(a), y=column(b)) for number, (a, b) in enumerate(triangle)]
+    triangle, values = list(combinations_with_replacement(names, 2)), {name: column(name) for name in names}
+    cells = [record(cell=place, x=values[a], y=values[b]) for place, (a, b) in enumerate(triangle)]
     summary = pair_moments(rows.select(F.inline(F.array(*cells))), "x", "y", ["cell"])
 
     a, b = (F.get(F.lit(list(side)), "cell") for side in zip(*triangle))
@@ -62,7 +62,7 @@ def correlations(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:
 
 def trend_lines(df: DataFrame, predictors: Sequence[str], target: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and predictor, the least squares line of ``target``; null unless the predictor varies."""
-    cells = [record(predictor=name, _predictor=column(name).cast("double")) for name in predictors]
+    cells = [record(predictor=name, _predictor=number(name)) for name in predictors]
     pairs = df.select(*by, column(target), F.inline(F.array(*cells)))
     slope = F.try_divide("cov", "var_x")
     r2 = F.when(F.col("var_x") > 0, F.coalesce(F.pow(_correlation(), 2), F.lit(1.0)))

@@ -105,4 +105,5 @@ def baseline_comparison(scored: DataFrame, predicts_one: Column, by: Sequence[st
     baseline = record(evaluated="baseline", tn=0, fp=F.col("n_negative"), fn=0, tp=F.col("n_positive"), roc_auc=0.5)
     counts = sides.select(*by, F.inline(F.when(side("test"), F.array(model, baseline)).otherwise(F.array(model))))
     one = ClassMeasures()
-    return counts.select(*by, "evaluated", *named(n_rows=n_cases(), recall=one.recall, precision=one.precision), "roc_auc")
+    measures = named(n_rows=n_cases(), recall=one.recall, precision=one.precision)
+    return counts.select(*by, "evaluated", *measures, "roc_auc")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldbench.functions import rendering
 from fieldbench.functions.columns import named, record
-from fieldbench.functions.numeric import nan_to_null
+from fieldbench.functions.numeric import number
 from fieldbench.functions.rendering import anchor, escape, money, tag
 from fieldbench.functions.text import parse_amount
 from fieldbench.functions.vectors import positions
@@ -33,7 +33,7 @@ def parse_offers(offers: DataFrame) -> DataFrame:
 
 def price_deals(offers: DataFrame) -> DataFrame:
     """Keep offers with a price and a non-zero quantity, and add ``unit_price`` and ``total_cost``."""
-    price, delivery = F.col("price"), F.coalesce(nan_to_null(F.col("delivery_cost")), F.lit(0.0))
+    price, delivery = F.col("price"), F.coalesce(number("delivery_cost"), F.lit(0.0))
     costs = {"unit_price": F.try_divide(price, "quantity"), "delivery_cost": delivery, "total_cost": price + delivery}
     return offers.where(price.isNotNull() & (F.col("quantity") != 0)).withColumns(costs)
 

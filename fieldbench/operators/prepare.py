@@ -5,15 +5,15 @@ Statistics are one row per table. They are fetched and applied as constants, so
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fieldbench.functions.columns import column, record
-from fieldbench.functions.numeric import flag, nan_to_null
+from fieldbench.functions.columns import column, quoted, record
+from fieldbench.functions.numeric import flag, number
 from fieldbench.runtime import collect_bounded
 
 MAX_LEVELS = 2000
@@ -25,12 +25,12 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
 
 def without_nans(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Make the named columns doubles with null for NaN."""
-    return df.withColumns({name: nan_to_null(column(name)) for name in names})
+    return df.withColumns({name: number(name) for name in names})
 
 
 def drop_incomplete(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop the rows with null or NaN in any of the named columns."""
-    return df.dropna(subset=["`" + name.replace("`", "``") + "`" for name in names])
+    return df.dropna(subset=list(map(quoted, names)))
 
 
 def recode_label(df: DataFrame, source: str, labels: Mapping[object, int]) -> DataFrame:
@@ -39,10 +39,10 @@ def recode_label(df: DataFrame, source: str, labels: Mapping[object, int]) -> Da
     return df.where(column(source).isin(*labels)).withColumn("label", label)
 
 
-def column_statistics(df: DataFrame, names: Sequence[str], *aggregates: Callable[[Column], Column]) -> dict:
-    """Per named column, the list of the ``aggregates`` of its values, from one pass over the table."""
-    per_column = [F.struct(*[aggregate(column(name)) for aggregate in aggregates]) for name in names]
-    return dict(zip(names, map(list, df.agg(*per_column).collect()[0]))) if names else {}
+def column_statistics(df: DataFrame, names: Sequence[str], *aggregates: str) -> dict[str, list[float | None]]:
+    """Per named column, the SQL ``aggregates`` of its present numbers, from one pass over the table."""
+    per_column = [f"array({', '.join(f'{of}({quoted(name)})' for of in aggregates)})" for name in names]
+    return dict(zip(names, without_nans(df, names).selectExpr(*per_column).collect()[0])) if names else {}
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class Scaling:
     def standard(cls, train: DataFrame, names: Sequence[str]) -> Scaling:
         """Z-scores by mean and population deviation. A constant column's deviation counts as 1."""
         offsets, units = {}, {}
-        statistics = column_statistics(without_nans(train, names), names, F.min, F.max, F.avg, F.stddev_pop)
+        statistics = column_statistics(train, names, "min", "max", "avg", "stddev_pop")
         for name, (low, high, mean, deviation) in statistics.items():
             offsets[name], units[name] = (low or 0.0, 1.0) if low == high else (mean, deviation)
         return cls(offsets, units)
@@ -64,14 +64,14 @@ class Scaling:
     @classmethod
     def unit_range(cls, train: DataFrame, names: Sequence[str]) -> Scaling:
         """From the minimum as 0 to the maximum as 1. A constant column becomes 0."""
-        bounds = column_statistics(without_nans(train, names), names, F.min, F.max)
+        bounds = column_statistics(train, names, "min", "max")
         return cls(
             {name: low or 0.0 for name, (low, _) in bounds.items()},
             {name: 1.0 if low == high else high - low for name, (low, high) in bounds.items()},
         )
 
     def scaled(self, name: str) -> Column:
-        return (nan_to_null(column(name)) - self.offsets[name]) / self.units[name]
+        return (number(name) - self.offsets[name]) / self.units[name]
 
     def apply(self, df: DataFrame) -> DataFrame:
         return df.withColumns({name: self.scaled(name) for name in self.offsets})
@@ -79,22 +79,25 @@ class Scaling:
 
 def training_means(train: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
     """The mean of each named column's present values; None for a column without any."""
-    statistics = column_statistics(train, names, lambda value: F.avg(nan_to_null(value)))
+    statistics = column_statistics(train, names, "avg")
     return {name: mean for name, (mean,) in statistics.items()}
 
 
 def impute(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Make the named columns doubles and put each one's fill in place of null and NaN."""
-    return df.withColumns({name: F.coalesce(nan_to_null(column(name)), F.lit(fill)) for name, fill in fills.items()})
+    return df.withColumns({name: F.coalesce(number(name), F.lit(fill)) for name, fill in fills.items()})
 
 
 def category_levels(df: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     """The values of each named text column, in code-point order."""
-    if not names:
-        return {}
-    pairs = df.select(F.posexplode(F.array(*map(column, names)))).dropna().distinct()
-    found = sorted(collect_bounded(pairs, MAX_LEVELS, "category levels; feature_cells has no such limit"))
-    return {name: [level for owner, level in found if owner == position] for position, name in enumerate(names)}
+    found = sorted(collect_bounded(_distinct_levels(df, names), MAX_LEVELS, "category levels"))
+    return {name: [row.level for row in found if row.place == place] for place, name in enumerate(names)}
+
+
+def level_counts(df: DataFrame, names: Sequence[str]) -> dict[str, int]:
+    """How many values each named text column has."""
+    counts = dict(_distinct_levels(df, names).groupBy("place").count().collect())
+    return {name: counts.get(place, 0) for place, name in enumerate(names)}
 
 
 def indicators(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
@@ -110,21 +113,22 @@ def one_hot(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def feature_cells(
-    df: DataFrame, keep: Sequence[str], numeric: Sequence[str], categorical: Sequence[str]
+    df: DataFrame, keep: Sequence[str], numeric: Sequence[str], n_levels: Mapping[str, int]
 ) -> DataFrame:
-    """The one-hot encoded table in sparse long form, for any number of levels.
+    """The one-hot encoded table in sparse long form, for any number of levels (see ``level_counts``).
 
     Each row, which must be complete, gives one ``feature`` per numeric column and per indicator that is 1,
     with its ``raw_value`` and its ``scaled_value`` on the feature's unit range.
     """
-    bounds = column_statistics(df, [*numeric, *categorical], F.min, F.max)
-    cells = []
-    for name, (low, high) in bounds.items():
-        if name in numeric:
-            feature, raw = F.lit(name), column(name).cast("double")
-            scaled = 0.0 if low == high else (raw - low) / float(high - low)
-        else:
-            # An indicator is constant, and so scales to 0, exactly if its column has a single level.
-            feature, raw, scaled = F.concat(F.lit(f"{name}_"), column(name)), 1.0, float(low != high)
-        cells.append(record(feature=feature, raw_value=raw, scaled_value=scaled))
+    scaling = Scaling.unit_range(df, numeric)
+    cells = [record(feature=name, raw_value=number(name), scaled_value=scaling.scaled(name)) for name in numeric]
+    for name, count in n_levels.items():
+        # An indicator is constant, and so scales to 0, exactly if its column has a single level.
+        feature = F.concat(F.lit(f"{name}_"), column(name))
+        cells.append(record(feature=feature, raw_value=1.0, scaled_value=float(count > 1)))
     return df.select(*keep, F.inline(F.array(*cells)))
+
+
+def _distinct_levels(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = F.array(*map(column, names)).cast("array<string>")
+    return df.select(F.posexplode(values).alias("place", "level")).dropna().distinct()

@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named, record
-from fieldbench.functions.numeric import nan_to_null, population_variance
+from fieldbench.functions.columns import column, named, quoted
+from fieldbench.functions.numeric import population_variance
 from fieldbench.operators.ordering import SortedSlices
+from fieldbench.operators.prepare import without_nans
 from fieldbench.runtime import small_table
 
 VALUE = "value"
@@ -23,9 +24,8 @@ VALUE = "value"
 
 def melt(df: DataFrame, names: Sequence[str], name_column: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per present value of the named numeric columns: ``keep``, the column's name and ``value``."""
-    doubles = df.select(*keep, *[column(name).cast("double").alias(name) for name in names])
-    cells = doubles.unpivot(list(keep), [column(name) for name in names], name_column, VALUE)
-    return cells.where(F.col(VALUE).isNotNull() & ~F.isnan(VALUE))
+    cells = without_nans(df, names).unpivot(list(keep), list(map(quoted, names)), name_column, VALUE)
+    return cells.where(F.col(VALUE).isNotNull())
 
 
 def for_every_name(summary: DataFrame, names: Sequence[str], name_column: str, counts: Sequence[str]) -> DataFrame:
@@ -57,8 +57,8 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def _value_frequencies(df: DataFrame, places: Sequence[int], data_type: str) -> DataFrame:
-    cells = df.select(F.posexplode(F.array(*[column(df.columns[place]) for place in places])))
-    value = nan_to_null(F.col("col")) if data_type in ("float", "double") else F.col("col")
+    cells = df.select(F.posexplode(F.array(*[quoted(df.columns[place]) for place in places])))
+    value = F.nanvl("col", F.lit(None)) if data_type in ("float", "double") else F.col("col")
     frequencies = cells.groupBy("pos", value.alias(VALUE)).count()
     column_no = F.get(F.lit([place + 1 for place in places]), "pos")
     return frequencies.select(*named(column_no=column_no, is_present=F.col(VALUE).isNotNull()), "count")
@@ -68,22 +68,23 @@ def approximate_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column: the number of values, and their distinct count and quartiles from sketches.
 
     One pass that shuffles only sketches, which are merged in two steps. Distinct counts have a standard error
-    below 0.7%; quartiles are values of the column whose rank is off by about 0.02%.
+    below 0.7%; quartiles are values of the column whose rank is off by a few hundredths of a percent at most.
     """
-    doubles = df.select(*[nan_to_null(column(name)).alias(name) for name in names])
 
-    def sketches(name: str) -> Column:
-        value = column(name)
-        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
-        ranks = F.kll_sketch_agg_double(value, 16_384)
-        return record(column_name=name, n_present=F.count(value), distinct=distinct, ranks=ranks)
+    def sketches(value: str) -> Column:
+        distinct = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), 14)"
+        return F.expr(f"struct({distinct} AS distinct, kll_sketch_agg_double({value}, 12000) AS ranks)")
 
     n_mergers = df.sparkSession.sparkContext.defaultParallelism
-    parts = doubles.withColumn("_merger", F.spark_partition_id() % n_mergers).groupBy("_merger")
-    partial = parts.agg(F.array(*map(sketches, names)).alias("sketches")).select(F.inline("sketches"))
     ranks = F.kll_merge_agg_double("ranks")
     summary = (
-        partial.where(F.col("n_present") > 0)
+        without_nans(df, names)
+        .withColumn("_merger", F.spark_partition_id() % n_mergers)
+        .groupBy("_merger")
+        .agg(F.array(*[sketches(quoted(name)) for name in names]).alias("sketches"))
+        .select(F.inline(F.arrays_zip(F.lit(list(names)).alias("column_name"), "sketches")))
+        .select("column_name", "sketches.*", F.kll_sketch_get_n_double("sketches.ranks").alias("n_present"))
+        .where(F.col("n_present") > 0)
         .groupBy("column_name")
         .agg(
             F.sum("n_present").alias("n_present"),

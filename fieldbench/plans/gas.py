@@ -29,7 +29,9 @@ log = logging.getLogger(__name__)
 HUB, DAY, LABEL = "hub_id", "trade_date", "price_up"
 KEY = [HUB, DAY]
 # Calendar columns, price levels and the storage report flag are left out: they would leak the date.
-FEATURES = "storage_bcf ret curve_spread storage_change hdd_total cdd_total net_weather ret_1 ret_3 ret_5 ret_10".split()
+FEATURES = (
+    "storage_bcf ret curve_spread storage_change hdd_total cdd_total net_weather ret_1 ret_3 ret_5 ret_10"
+).split()
 FIRST_TEST_DAY = datetime.date(2022, 1, 1)
 ROWS_PER_STORAGE_REPORT = 7
 N_FOLDS = 5
@@ -78,7 +80,8 @@ def gas_direction_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 def gas_time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range and class balance of each hub's training and test days."""
-    return splits.split_summary(splits.time_split(_read_features(spark, data_dir), DAY, FIRST_TEST_DAY), DAY, LABEL, [HUB])
+    days = splits.time_split(_read_features(spark, data_dir), DAY, FIRST_TEST_DAY)
+    return splits.split_summary(days, DAY, LABEL, [HUB])
 
 
 def gas_expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:

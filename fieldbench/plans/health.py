@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import named
 from fieldbench.functions.draws import Draws
-from fieldbench.functions.numeric import flag, nan_to_null
+from fieldbench.functions.numeric import flag, number
 from fieldbench.models.features import FeatureSpace
 from fieldbench.models.forest import Forest, fit_forest, forest_shape
 from fieldbench.models.search import cross_validate, draw_settings, held_out_folds, trial_table
@@ -88,7 +88,8 @@ def survey_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled respondents, dealt in id order into folds with equal class shares."""
-    return splits.stratified_folds(_labelled(_read_interviews(spark, data_dir)).select(ID, "label"), ID, "label", N_FOLDS)
+    respondents = _labelled(_read_interviews(spark, data_dir)).select(ID, "label")
+    return splits.stratified_folds(respondents, ID, "label", N_FOLDS)
 
 
 def survey_mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def survey_tuned_forest(spark: SparkSession, data_dir: str, output_dir: str | No
     reports = JobOutput(spark, "survey_tuned_forest", output_dir).tables(
         evaluation=partial(curves.baseline_comparison, scores, _predicts_good()),
         roc_curve=partial(curves.roc_curve, test),
-        raw_label_counts=interviews.groupBy(nan_to_null(F.col("rfhlth")).alias("rfhlth")).count(),
+        raw_label_counts=interviews.groupBy(number("rfhlth").alias("rfhlth")).count(),
         label_counts=scores.groupBy("label").count(),
         search=study.search_results(),
         forest_shape=forest_shape(nodes),

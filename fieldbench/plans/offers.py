@@ -60,23 +60,26 @@ def offer_budget_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = offers_to_deals(_read_offers(spark, data_dir)).where(F.col("price") > 0)
     costs = priced.select("site_id", "offer_id", F.rint(F.round("total_cost", 2) * 100).alias("cents"))
     cheapest = top_k(costs, [F.asc("cents"), F.asc("offer_id")], 1, "place", ["site_id"])
-    best = checkpoint(cheapest.join(read_table(spark, data_dir, "shop_sites").select("site_id", "site_kind"), "site_id"))
+    kinds = read_table(spark, data_dir, "shop_sites").select("site_id", "site_kind")
+    best = checkpoint(cheapest.join(kinds, "site_id"))
 
     def of_kind(kind: str) -> DataFrame:
         own = [F.col(name).alias(f"{kind}_{name}") for name in ("site_id", "offer_id", "cents")]
         return best.where(F.col("site_kind") == kind).select(*own)
 
-    baskets = relational.pairs_within_budget(of_kind("coffee"), of_kind("meat"), "coffee_cents", "meat_cents", BUDGET_CENTS)
-    cost = (F.col("coffee_cents") + F.col("meat_cents")) / 100
-    return baskets.select("coffee_site_id", "meat_site_id", "coffee_offer_id", "meat_offer_id", cost.alias("basket_cost"))
+    coffee, meat = of_kind("coffee"), of_kind("meat")
+    baskets = relational.pairs_within_budget(coffee, meat, "coffee_cents", "meat_cents", BUDGET_CENTS)
+    cost = ((F.col("coffee_cents") + F.col("meat_cents")) / 100).alias("basket_cost")
+    return baskets.select("coffee_site_id", "meat_site_id", "coffee_offer_id", "meat_offer_id", cost)
 
 
 def offer_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's shop town, 'unlisted' for unknown shops, and whether pages of its shop are stored."""
     offers = _read_offers(spark, data_dir).select("offer_id", "site_id").distinct()
-    sites = read_table(spark, data_dir, "shop_sites")
-    located = relational.lookup(offers, sites, ["site_id"], {"home_town": "unlisted"}, "is_listed", "offer_id")
-    flagged = relational.membership(located, read_fetches(spark, data_dir, "shop"), ["site_id"], "has_pages", "offer_id")
+    sites, fetches = read_table(spark, data_dir, "shop_sites"), read_fetches(spark, data_dir, "shop")
+    defaults = {"home_town": "unlisted"}
+    located = relational.lookup(offers, sites, ["site_id"], defaults, found="is_listed", row_id="offer_id")
+    flagged = relational.membership(located, fetches, ["site_id"], found="has_pages", row_id="offer_id")
     return flagged.select("offer_id", "site_id", "is_listed", "home_town", "has_pages")
 
 
@@ -111,7 +114,11 @@ def shop_product_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deal_finder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, coffee_only: bool = False, meat_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    coffee_only: bool = False,
+    meat_only: bool = False,
 ) -> DataFrame:
     """The whole job: from each day's fetched shop pages to that day's cheapest deals per category.
 

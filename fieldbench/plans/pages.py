@@ -70,16 +70,14 @@ def article_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     Each run lists its rejected URLs and failed fetches in a folder of its own under ``runs``.
     """
     archive_dir = output_dir or new_run_folder(spark, "article_archive")
-    fetches, is_allowed = read_fetches(spark, data_dir, "article"), urls.is_on_hosts(F.col("url"), ARTICLE_HOSTS)
-    pages = usable_pages(fetches.where(is_allowed))
-    articles = extract_articles(pages.select("url", "page_id", "fetched_at", urls.slug(F.col("url")).alias("slug"), "html"))
-
-    def keep_newest(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(fetched), ["url"], ["fetched_at", "page_id"])
+    archive = article_table(spark, archive_dir)
+    run = JobOutput(spark, "article_archive", f"{archive_dir}/runs/{run_name()}")
 
-    archive, run = article_table(spark, archive_dir), JobOutput(spark, "article_archive", f"{archive_dir}/runs/{run_name()}")
+    fetches, is_allowed = read_fetches(spark, data_dir, "article"), urls.is_on_hosts(F.col("url"), ARTICLE_HOSTS)
+    pages = usable_pages(fetches.where(is_allowed)).select("url", "page_id", "fetched_at", "html")
+    articles = extract_articles(pages.withColumn("slug", urls.slug(F.col("url"))))
     writes = [
-        partial(archive.merge, articles, keep_newest),
+        partial(archive.merge, articles, _newest_articles),
         partial(run.table, "rejected_urls", fetches.where(~is_allowed).select("url").distinct()),
         partial(run.table, "failed_fetches", failed_fetches(fetches.where(is_allowed))),
     ]
@@ -87,6 +85,12 @@ def article_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     return archive.read().drop("fetched_at")
 
 
+def _newest_articles(stored: DataFrame, extracted: DataFrame) -> DataFrame:
+    """For the same fetch the fresh text wins, so a rerun applies changed extraction rules."""
+    both = stored.withColumn("is_fresh", F.lit(False)).unionByName(extracted.withColumn("is_fresh", F.lit(True)))
+    return latest(both, ["url"], ["fetched_at", "page_id", "is_fresh"]).drop("is_fresh")
+
+
 def document_text_search(spark: SparkSession, data_dir: str, needle: str = "in") -> DataFrame:
     """Per document: where and how often ``needle`` occurs, measures of its words, and slices of its text."""
     body, words = F.col("body"), F.col("words")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from fieldbench.functions import maps
 from fieldbench.functions.columns import named
-from fieldbench.functions.numeric import add_up, binarize
+from fieldbench.functions.numeric import binarize
 from fieldbench.models.boosting import BoostingSettings
 from fieldbench.models.selection import FeatureSelector, ranking_report, report_line, vote
 from fieldbench.models.trees import ForestSettings
 from fieldbench.operators.ordering import rank_rows, top_k
-from fieldbench.operators.prepare import drop_incomplete, feature_cells
+from fieldbench.operators.prepare import drop_incomplete, feature_cells, level_counts
 from fieldbench.operators.profile import moments
 from fieldbench.operators.splits import sample_n
 from fieldbench.runtime import in_parallel, spread
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 NUMERIC = [*PLAYER_SKILLS, "weak_foot"]
 CATEGORICAL = ["preferred_foot", "field_position", "body_type", "nationality"]
 ELITE_FROM = 87
+STRONG_FROM = 75
 N_SELECTED = 20
 SEED = 42
 SAMPLE_SIZE = 1000
@@ -63,10 +64,11 @@ def feature_vote(players: DataFrame, methods: Collection[str], k: int = N_SELECT
 def player_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selectors' input in long form: each player's numeric features and indicators, raw and scaled."""
     players = labelled_players(_read_players(spark, data_dir))
-    n_features = len(NUMERIC) + add_up(map(F.count_distinct, CATEGORICAL))
-    (summary,) = players.agg(F.count("*"), n_features, F.avg("label")).collect()
-    log.info("Kept %d players with %d features; the elite share is %s", *summary)
-    cells = feature_cells(players, ["player_id", "label"], NUMERIC, CATEGORICAL)
+    n_levels = level_counts(players, CATEGORICAL)
+    ((n_players, elite_share),) = players.agg(F.count("*"), F.avg("label")).collect()
+    n_features = len(NUMERIC) + sum(n_levels.values())
+    log.info("Kept %d players with %d features; the elite share is %s", n_players, n_features, elite_share)
+    cells = feature_cells(players, ["player_id", "label"], NUMERIC, n_levels)
     return cells.select("player_id", "feature", "label", "raw_value", "scaled_value")
 
 
@@ -159,7 +161,8 @@ def player_skill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     skills, kept, strong = F.col("skills"), F.col("kept"), F.col("strong")
     with_overall = maps.with_entry(F.col("trained"), F.lit("overall"), F.col("overall"))
-    shares = F.transform_values(F.map_filter(with_overall, lambda _, rating: rating >= 75), lambda _, rating: rating / 100)
+    strong_ratings = F.map_filter(with_overall, lambda _, rating: rating >= STRONG_FROM)
+    shares = F.transform_values(strong_ratings, lambda _, rating: rating / 100)
     return (
         spread(_read_players(spark, data_dir))
         .withColumn("skills", maps.map_of_columns(PLAYER_SKILLS))

@@ -39,7 +39,8 @@ def review_business_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text, author and rating from the first review blocks of every page."""
-    return review_rows(read_fetches(spark, data_dir, "review"), keep_empty=False).drop("restaurant_name", "total_reviews")
+    rows = review_rows(read_fetches(spark, data_dir, "review"), keep_empty=False)
+    return rows.drop("restaurant_name", "total_reviews")
 
 
 def review_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

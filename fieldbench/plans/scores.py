@@ -19,7 +19,7 @@ AUC_TOLERANCE = 0.005
 
 def usable_cases(prediction_log: DataFrame, groups: list[str]) -> DataFrame:
     """A scored table of the cases with a valid label and probability, each once per model."""
-    usable = prediction_log.where(F.col("true_label").isin(0, 1) & _is_probability(F.col("probability")))
+    usable = prediction_log.where(F.col("true_label").isin(0, 1) & _has_probability())
     cases = usable.withColumns({"label": F.col("true_label"), "score_date": F.col("scored_at").cast("date")})
     return cases.select("case_id", *groups, "label", "probability").distinct()
 
@@ -53,7 +53,8 @@ def score_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"n_test": evaluate.n_cases(), "test_f1": F.col("f1_up"), "test_accuracy": F.col("accuracy")}
     on_test = {name: F.max(F.when(side("test"), value)).over(same_threshold) for name, value in measures.items()}
     best = evaluate.best_threshold(sweep.withColumns(on_test), PER_SPLIT).fillna(0, "n_test")
-    return best.select(MODEL, F.col(SPLIT).alias("tuned_on"), "threshold_pct", F.col("f1_up").alias("tuning_f1"), *on_test)
+    tuned = best.withColumnsRenamed({SPLIT: "tuned_on", "f1_up": "tuning_f1"})
+    return tuned.select(MODEL, "tuned_on", "threshold_pct", "tuning_f1", *on_test)
 
 
 def score_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +75,16 @@ def score_approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall, precision and ROC AUC of each tested model on both sides, beside always predicting 1."""
     evaluations = curves.baseline_comparison(_read_cases(spark, data_dir), predicts_one(), [MODEL])
-    metrics = evaluations.unpivot([MODEL, "evaluated"], ["recall", "precision", F.col("roc_auc").alias("roc")], "metric", "value")
+    compared = ["recall", "precision", F.col("roc_auc").alias("roc")]
+    metrics = evaluations.unpivot([MODEL, "evaluated"], compared, "metric", "value")
     aligned = align(metrics, [MODEL, "metric"], "evaluated", ["baseline", "test", "train"], "value")
     return aligned.where("has_test").select(MODEL, "metric", "baseline_value", "test_value", "train_value")
 
 
 def score_model_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's and the logistic model's scores side by side, to find the cases on which they disagree."""
-    probability = F.col("probability")
-    scores = read_table(spark, data_dir, "model_scores").withColumn("probability", F.when(_is_probability(probability), probability))
+    valid = F.when(_has_probability(), F.col("probability"))
+    scores = read_table(spark, data_dir, "model_scores").withColumn("probability", valid)
     scored_by = F.when(~F.col("has_forest"), "logistic").when(~F.col("has_logistic"), "forest").otherwise("both")
     return align(scores, ["case_id"], MODEL, ["forest", "logistic"], "probability").select(
         "case_id",
@@ -94,8 +96,8 @@ def score_model_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _is_probability(value: Column) -> Column:
-    return value.between(0, 1)
+def _has_probability() -> Column:
+    return F.col("probability").between(0, 1)
 
 
 def _read_cases(spark: SparkSession, data_dir: str, groups: list[str] = PER_SPLIT) -> DataFrame:

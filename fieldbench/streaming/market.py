@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from fieldbench.operators.ordering import latest, top_k
 from fieldbench.operators.timeseries import MOMENTUM_COLUMNS, MOMENTUM_SPANS, DailySeries
 from fieldbench.plans.gas import DAY, HUB, KEY, current_market
+from fieldbench.runtime import cached
 from fieldbench.sources.upsert import UpsertTable
 from fieldbench.streaming.runner import StreamJob
 
 _PRICES = [*KEY, "loaded_at", "spot_price"]
+_LEAD_IN_ROWS = max(MOMENTUM_SPANS)
+_USUAL_LEAD_IN_DAYS = 3 * _LEAD_IN_ROWS
 
 
 def gas_market_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,10 +34,12 @@ def gas_momentum_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     """Maintain each hub's returns and momentum, revising the days that a late or corrected price affects."""
     job = StreamJob(spark, "gas_momentum_stream", output_dir)
     deliveries = job.read(data_dir, "gas_market")
-    momentum = UpsertTable(spark, job.path_of("momentum"), _with_momentum(deliveries.select(*_PRICES)).schema, _quarter())
+    schema = _with_momentum(deliveries.select(*_PRICES)).schema
+    momentum = UpsertTable(spark, job.path_of("momentum"), schema, _quarter())
 
     def revise(batch: DataFrame) -> None:
-        momentum.replace_rows(revised_days(momentum.read(), current_market(batch).select(*_PRICES)), KEY)
+        with cached(current_market(batch).select(*_PRICES)) as prices:
+            momentum.replace_rows(revised_days(momentum.read(), prices), KEY)
 
     job.run_batches(deliveries, revise)
     return momentum.read().select(*KEY, "filled_price", *MOMENTUM_COLUMNS)
@@ -46,16 +51,34 @@ def revised_days(stored: DataFrame, prices: DataFrame) -> DataFrame:
     A hub is recomputed from its earliest new day. The few stored days before that supply the history: their
     filled prices already carry forward anything older.
     """
-    history = stored.join(prices.groupBy(HUB).agg(F.min(DAY).alias("first_new_day")), HUB)
-    is_affected = F.col(DAY) >= F.col("first_new_day")
-    affected = history.where(is_affected).select(*stored.columns)
-    lead_in = top_k(history.where(~is_affected), [F.desc(DAY)], max(MOMENTUM_SPANS), "days_back", [HUB])
-    lead_in = lead_in.withColumn("spot_price", F.col("filled_price")).select(*_PRICES, "days_back")
+    if stored.isEmpty():
+        return _with_momentum(prices)
+    history = _relevant_history(stored, prices.groupBy(HUB).agg(F.min(DAY).alias("first_new_day")))
+    affected = history.where(~_is_earlier()).select(*stored.columns)
+    lead_in = top_k(history.where(_is_earlier()), [F.desc(DAY)], _LEAD_IN_ROWS, "rows_back", [HUB])
+    lead_in = lead_in.withColumn("spot_price", F.col("filled_price")).select(*_PRICES, "rows_back")
     days = _newest_versions(affected.select(*_PRICES), prices).unionByName(lead_in, allowMissingColumns=True)
-    recomputed = _with_momentum(days).where(F.col("days_back").isNull()).select(*stored.columns)
+    recomputed = _with_momentum(days).where(F.col("rows_back").isNull()).select(*stored.columns)
     return recomputed.subtract(affected)
 
 
+def _relevant_history(stored: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The stored days of the changed ``hubs``, from a little before the earliest ``first_new_day``.
+
+    Older files are read only if some hub is new or had a long pause, and so lacks its lead-in there.
+    """
+    ((horizon,),) = hubs.agg(F.date_sub(F.min("first_new_day"), _USUAL_LEAD_IN_DAYS)).collect()
+    is_recent = F.col(DAY) >= F.lit(horizon)
+    recent = stored.where(is_recent).join(hubs, HUB)
+    supplied = recent.where(_is_earlier()).groupBy(HUB).count().where(F.col("count") >= _LEAD_IN_ROWS)
+    lacking = hubs.join(supplied, HUB, "left_anti")
+    return recent if lacking.isEmpty() else recent.unionByName(stored.where(~is_recent).join(lacking, HUB))
+
+
+def _is_earlier() -> Column:
+    return F.col(DAY) < F.col("first_new_day")
+
+
 def _newest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return latest(stored.unionByName(delivered), KEY, ["loaded_at"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import named
-from fieldbench.functions.numeric import nan_to_null
+from fieldbench.functions.numeric import number
 from fieldbench.models.linear import COEFFICIENT_SCHEMA, LinearModel, coefficient_table, fit_linear
 from fieldbench.operators import evaluate
 from fieldbench.operators.prepare import drop_incomplete
@@ -39,7 +39,7 @@ def house_price_stream_scoring(spark: SparkSession, data_dir: str, output_dir: s
     if model is None:
         return small_table(spark, [], _PRICED_HOUSES)
 
-    actual = nan_to_null(F.col(houses.TARGET))
+    actual = number(houses.TARGET)
     prices = named(in_training=is_early & actual.isNotNull(), actual=actual, predicted=model.prediction())
     sales = drop_incomplete(job.read(data_dir, "house_prices"), houses.FEATURES)
     priced, folder = sales.select("house_id", *prices).dropDuplicates(["house_id"]), job.path_of("predictions")

@@ -30,7 +30,8 @@ def texts_of(*pieces):
 
 def test_amounts(spark):
     parsed = {"$1,299.50 CAD": 1299.5, "340g": 340, "\xa02 lb\n": 2, "-.5": -0.5, "+3.": 3, "1e2oz": 100, "1k$g": 1}
-    unparsed = ["5 lbs", "2 KG", "From $20", "12d", "1e999", "NaN", "inf", "0x10", "1_0", "\N{FULLWIDTH DIGIT ONE}", ".", "", None]
+    unparsed = ["5 lbs", "2 KG", "From $20", "12d", "1e999", "NaN", "inf", "0x10", "1_0", ".", "", None]
+    unparsed.append("\N{FULLWIDTH DIGIT ONE}")
     check(spark, text.parse_amount, parsed | dict.fromkeys(unparsed))
 
 
@@ -41,7 +42,8 @@ def test_numbers_inside_text(spark):
 
 def test_urls(spark):
     check(spark, urls.host, {"HTTP://A.Example:80?x=/y": "a.example:80", "a.example/b": "", "x://#": ""})
-    allowed = {"http://a.example/": True, "https://aXexample/": False, "https://a.example": False, "HTTP://a.example/": False}
+    look_alikes = ["https://aXexample/", "https://a.example", "HTTP://a.example/"]
+    allowed = {"http://a.example/": True} | dict.fromkeys(look_alikes, False)
     check(spark, lambda url: urls.is_on_hosts(url, ["a.example"]), allowed)
 
 

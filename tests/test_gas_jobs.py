@@ -120,5 +120,6 @@ def test_without_training_days_there_is_no_model(spark, sample_data, tmp_path):
 
 
 def test_without_test_days_only_the_importances_remain(spark, sample_data, tmp_path):
-    data = deliver(tmp_path, gas_market=[r for r in table_rows(sample_data, "gas_market") if r["trade_date"].year == 2020])
+    early = [row for row in table_rows(sample_data, "gas_market") if row["trade_date"].year == 2020]
+    data = deliver(tmp_path, gas_market=early)
     assert [job(spark, data).count() for job in [*MODEL_JOBS, gas.gas_storage_event_study]] == [0, 0, 11, 0, 0]

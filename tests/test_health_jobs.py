@@ -102,5 +102,11 @@ def test_test_rows_and_outcome_answers_influence_nothing(spark, damaged_data):
 
 
 def test_no_respondents(spark, empty_data):
-    jobs = [health.survey_stratified_split, health.survey_forest_scores, health.survey_tree_nodes, health.survey_tuned_forest]
+    jobs = [
+        health.survey_stratified_split,
+        health.survey_forest_scores,
+        health.survey_tree_nodes,
+        health.survey_tuned_forest,
+    ]
     assert [job(spark, empty_data).count() for job in jobs] == [0] * 4
+    assert {row[1:] for row in tuples(health.survey_approx_profile(spark, empty_data))} == {(0, 0, None, None, None)}

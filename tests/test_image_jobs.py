@@ -26,7 +26,8 @@ def gallery(spark, pictures, tmp_path_factory) -> str:
 
 def bilinear(picture, y, x) -> float:
     """Each pixel contributes by its distance on both axes."""
-    return sum(max(0, 1 - abs(y - r)) * max(0, 1 - abs(x - c)) * value for (r, c), value in np.ndenumerate(picture)) / 255
+    pixels = np.ndenumerate(picture / 255)
+    return sum(max(0, 1 - abs(y - row)) * max(0, 1 - abs(x - column)) * value for (row, column), value in pixels)
 
 
 def mirrored(line, i) -> float:
@@ -40,7 +41,8 @@ def resized(line, length) -> list[float]:
     if (sigma := (step - 1) / 2) > 0:
         radius = math.floor(4 * sigma + 0.5)
         kernel = {d: math.exp(-d * d / (2 * sigma * sigma)) for d in range(-radius, radius + 1)}
-        line = [sum(w * mirrored(line, i + d) for d, w in kernel.items()) / sum(kernel.values()) for i in range(len(line))]
+        total = sum(kernel.values())
+        line = [sum(w * mirrored(line, i + d) for d, w in kernel.items()) / total for i in range(len(line))]
     places = [divmod((i + 0.5) * step - 0.5, 1) for i in range(length)]
     return [(1 - part) * mirrored(line, int(whole)) + part * mirrored(line, int(whole) + 1) for whole, part in places]
 

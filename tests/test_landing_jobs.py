@@ -24,9 +24,11 @@ def csv_records(content: bytes) -> list[list[str]]:
 
 def workbook(rows: str, shared: str = "") -> bytes:
     """A workbook whose first sheet is stored second."""
+    sheets = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
+    links = '<Link Id="a" Target="worksheets/sheet1.xml"/><Link Id="b" Target="/xl/worksheets/sheet2.xml"/>'
     parts = {
-        "xl/workbook.xml": f'<workbook {_SHEET_NAMESPACE} xmlns:r="r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<R><L Id="a" Target="worksheets/sheet1.xml"/><L Id="b" Target="/xl/worksheets/sheet2.xml"/></R>',
+        "xl/workbook.xml": f'<workbook {_SHEET_NAMESPACE} xmlns:r="r">{sheets}</workbook>',
+        "xl/_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "xl/worksheets/sheet1.xml": f"<worksheet {_SHEET_NAMESPACE}><sheetData/></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {_SHEET_NAMESPACE}><sheetData>{rows}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {_SHEET_NAMESPACE}>{shared}</sst>",

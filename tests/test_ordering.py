@@ -49,7 +49,8 @@ def test_latest_takes_the_whole_row(spark):
 
 def test_keys_at_positions_among_clustered_and_extreme_keys(spark):
     chance = random.Random(0)
-    keys = sorted([-(2**63), 2**63 - 1, *[7] * 500, *range(5000), *(chance.getrandbits(n % 62 + 1) for n in range(900))])
+    of_all_sizes = [chance.getrandbits(n % 62 + 1) for n in range(900)]
+    keys = sorted([-(2**63), 2**63 - 1, *[7] * 500, *range(5000), *of_all_sizes])
     df, everyone, key = spark.createDataFrame([(k,) for k in keys], "key long"), F.lit(None), F.col("key")
     places, ranges = [1, 2, 300, 3001, 6000, len(keys)], key_ranges(df, everyone, key)
     assert keys_at(df, everyone, key, ranges, [(None, place) for place in places]) == [keys[p - 1] for p in places]

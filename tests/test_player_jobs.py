@@ -85,7 +85,8 @@ def test_equal_votes_rank_by_name_descending(spark):
 
 
 def test_no_selection_without_elite_players(spark, damaged_data, tmp_path):
-    data = deliver(tmp_path, player_ratings=[row | {"overall": 50} for row in table_rows(damaged_data, "player_ratings")])
+    ordinary = [row | {"overall": 50} for row in table_rows(damaged_data, "player_ratings")]
+    data = deliver(tmp_path, player_ratings=ordinary)
     jobs = [getattr(players, f"player_select_{method}") for method in players.METHODS]
     assert {job(spark, data).count() for job in [*jobs, players.player_feature_vote]} == {0}
 

@@ -49,7 +49,8 @@ def test_logistic_fit_agrees_with_mllib(spark, points):
     vectors = df.withColumns({"features": array_to_vector(F.array("a", "`b.c`")), "w": 1 + 1.5 * F.col("label")})
     penalty = 1 / (1 + 1.5 * points.label).sum()
     theirs = LogisticRegression(weightCol="w", regParam=penalty, standardization=False, tol=1e-12).fit(vectors)
-    assert [model.intercept, *model.coefficients.values()] == pytest.approx([theirs.intercept, *theirs.coefficients], abs=1e-6)
+    ours = [model.intercept, *model.coefficients.values()]
+    assert ours == pytest.approx([theirs.intercept, *theirs.coefficients], abs=1e-6)
 
 
 def test_logistic_fit_of_separable_rows_in_many_partitions(spark):

@@ -117,7 +117,8 @@ def test_site_reports_read_back_as_their_deals(spark, data, tmp_path):
         assert (section.n_deals, section.offer_ids) == (len(wanted), [deal["offer_id"] for deal in wanted])
         assert (deals.NO_DEALS in section.report_html) == (not wanted)
         for deal, row in zip(wanted, report.all("tr")[1:], strict=True):
-            price, *costs = (f"${deal[name] + 0.0:.2f}" for name in ("price", "unit_price", "delivery_cost", "total_cost"))
+            amounts = [deal[name] or 0 for name in ("price", "unit_price", "delivery_cost", "total_cost")]
+            price, *costs = (f"${amount:.2f}" for amount in amounts)
             shown = [deal["business_name"] or "", deal["product_name"] or "", price, str(deal["quantity"]), *costs]
             assert ["".join(cell.texts()) for cell in row.all("td")] == [*shown, "Product", "Site"]
             assert [link.attrs["href"] for link in row.all("a")] == [deal["product_url"] or "", deal["source_url"]]
@@ -132,7 +133,8 @@ def test_a_long_keyword_list_gives_the_same_categories(spark, data, like_a_clust
 
 def test_name_variants_against_python(spark, sample_data, tmp_path):
     odd = ["straße ßin ǆ", " ! inin ! ", "", "É" * 41]
-    rows = table_rows(sample_data, "scraped_offers") + [{"offer_id": -n, "product_name": x} for n, x in enumerate(odd, 1)]
+    rows = table_rows(sample_data, "scraped_offers")
+    rows += [{"offer_id": -n, "product_name": x} for n, x in enumerate(odd, 1)]
     expected = {
         (
             row["offer_id"],
@@ -156,7 +158,8 @@ def test_restaurants_reviews_and_their_export(spark, data, tmp_path):
     fetched = usable(data, "review")
     businesses = [(page["page_id"], page["url"], *naive.business(page["html"])) for page in fetched]
     assert_rows(reviews.review_business_extract(spark, data), businesses)
-    assert_rows(reviews.review_extract(spark, data), [(p["page_id"], *r) for p in fetched for r in naive.reviews(p["html"])])
+    found = [(page["page_id"], *review) for page in fetched for review in naive.reviews(page["html"])]
+    assert_rows(reviews.review_extract(spark, data), found)
 
     exported = [
         (page["page_id"], number, *naive.business(page["html"]), *review)
@@ -187,12 +190,15 @@ def test_review_fallbacks_limit_and_csv_quoting(spark, tmp_path):
     blocks = [
         f'<p lang="en">{awkward}</p><meta itemprop="ratingValue" content=" 4\n5 ">',
         f'<p lang="en"> </p><p>{"x" * 60}</p>',
-        f'<p>{"y" * 50}</p><p>{"z" * 51}</p><a class="an-user">A&nbsp; B</a><div class="rating" title="1 of 3.5STARS"></div>',
-        '<p class="review-content">c</p><div class="rating" title="good"><i aria-label="Star level 2.0 of 5"></i></div>',
+        f'<p>{"y" * 50}</p><p>{"z" * 51}</p><a class="an-user">A&nbsp; B</a>'
+        '<div class="rating" title="1 of 3.5STARS"></div>',
+        '<p class="review-content">c</p>'
+        '<div class="rating" title="good"><i aria-label="Star level 2.0 of 5"></i></div>',
         *['<p lang="en">more</p>'] * 8,
     ]
     head = '<meta property="og:title" content=" Caf&#233;  X"><h1 class="biz-page-title"> </h1>'
-    html = f'{head}<span class="review-count">{"9" * 20}</span>' + "".join(f'<div class="review">{b}</div>' for b in blocks)
+    html = f'{head}<span class="review-count">{"9" * 20}</span>'
+    html += "".join(f'<div class="review">{b}</div>' for b in blocks)
     data = deliver(tmp_path / "data", fetched_pages=[fetch(1, "review", html)])
     found = [(1, awkward, "", " 4\n5 "), (3, "z" * 51, "A B", "3.5"), (4, "c", "", "2.0")]
     found += [(number, "more", "", "") for number in range(5, 11)]

@@ -8,7 +8,10 @@ from fieldbench.operators import splits
 from tests.support import tuples
 
 
-@pytest.mark.parametrize("n_rows, share, n_test", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (50_001, 0.3, 15_001)])
+@pytest.mark.parametrize(
+    "n_rows, share, n_test",
+    [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (50_001, 0.3, 15_001)],
+)
 def test_split_sizes_are_exact(spark, n_rows, share, n_test):
     assert splits.random_split(spark.range(n_rows), ["id"], share, seed=1).where(splits.side("test")).count() == n_test
 
@@ -35,7 +38,8 @@ def test_a_sample_depends_on_the_seed_alone(spark):
 )
 def test_folds_are_dealt_in_turn(spark, labels, folds):
     df = spark.createDataFrame([(10 * n - 20, int(label)) for n, label in enumerate(labels)], "id long, label int")
-    assert "".join(str(row.fold) for row in splits.stratified_folds(df, "id", "label", 3).orderBy("id").collect()) == folds
+    dealt = splits.stratified_folds(df, "id", "label", 3).orderBy("id").collect()
+    assert "".join(str(row.fold) for row in dealt) == folds
 
 
 def test_pooled_folds_count_distinct_days(spark):

@@ -33,7 +33,8 @@ def forget_last_commit(output):
 @each_stream
 def test_batches_restarts_and_replays_change_nothing(spark, damaged_data, tmp_path, monkeypatch, job):
     expected, rows = tuples(job(spark, damaged_data)), table_rows(damaged_data, STREAMS[job])
-    data, output = deliver(tmp_path / "in [1]", deal_keywords=table_rows(damaged_data, "deal_keywords")), tmp_path / "out"
+    data = deliver(tmp_path / "in [1]", deal_keywords=table_rows(damaged_data, "deal_keywords"))
+    output = tmp_path / "out"
     monkeypatch.setattr(runner, "FILES_PER_BATCH", 1)
 
     # The price model is fitted in the first run, so its training years must have arrived by then.
@@ -59,13 +60,15 @@ def test_a_merge_that_fails_before_publishing_is_redone(spark, damaged_data, tmp
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(Folder, "rename", fail)
         market.gas_market_stream_upsert(spark, damaged_data, str(tmp_path))
-    assert_matches_sql(market.gas_market_stream_upsert(spark, damaged_data, str(tmp_path)), damaged_data, CURRENT_MARKET_SQL)
+    resumed = market.gas_market_stream_upsert(spark, damaged_data, str(tmp_path))
+    assert_matches_sql(resumed, damaged_data, CURRENT_MARKET_SQL)
 
 
 def test_a_correction_rewrites_only_the_days_it_reaches(spark, tmp_path):
     def price(day, value, version=1):
         trade_date = datetime.date(2020, 1, 1) + datetime.timedelta(days=day)
-        return {"hub_id": 1, "trade_date": trade_date, "loaded_at": datetime.datetime(2022, 1, version), "spot_price": value}
+        loaded_at = datetime.datetime(2022, 1, version)
+        return {"hub_id": 1, "trade_date": trade_date, "loaded_at": loaded_at, "spot_price": value}
 
     def arrive(*rows) -> list[str]:
         data = deliver(tmp_path / "in", gas_market=rows)
@@ -76,3 +79,5 @@ def test_a_correction_rewrites_only_the_days_it_reaches(spark, tmp_path):
     assert arrive(price(20, 9.0, version=2)) == ["part=20201"]
     assert arrive(price(60, 0.5, version=2)) == ["part=20201", "part=20202"]
     assert arrive(price(125, 3.0, version=2), price(300, None)) == ["part=20202", "part=20204"]
+    assert arrive(price(500, 4.0)) == ["part=20212"]
+    assert arrive() == arrive(price(20, 1.0)) == ["part=20212"]
