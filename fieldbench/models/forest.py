@@ -93,12 +93,13 @@ def fit_forest(
     label: str,
     ids: Sequence[str],
     settings: ForestSettings,
-    shard_rows: int = tiling.SHARD_ROWS,
+    shard_rows: int | None = None,
 ) -> Forest:
     """Fit on complete rows with unique ``ids``; the same rows give the same forest.
 
     The table is read three times, so checkpoint it if it is costly to compute.
     """
+    shard_rows = shard_rows or tiling.rows_per_shard(len(space.names))
     n_rows, draws = df.count(), Draws(ids, settings.seed)
     if not n_rows:
         no_copses = small_table(df.sparkSession, [], tiling.COPSES)

@@ -32,7 +32,8 @@ from fieldbench.models.groves import Stand, plan_stands
 from fieldbench.models.trees import ForestSettings
 from fieldbench.runtime import cached, checkpoint, small_table
 
-SHARD_ROWS = 1_000_000
+_SHARD_ROWS = 1_000_000
+_SHARD_BYTES = 128 * 2**20
 _TILES_PER_CORE = 2
 _MAX_PARTITIONS_PER_CORE = 64
 
@@ -42,6 +43,11 @@ _COUNTS = pa.schema({**_COPSE_KEY, "cell": pa.int64(), "n_rows": pa.int64()})
 COPSES = from_arrow_schema(_COPSES)
 
 
+def rows_per_shard(n_features: int) -> int:
+    """A shard is no larger than one of Spark's input partitions; a row takes a byte per feature."""
+    return min(_SHARD_ROWS, _SHARD_BYTES // max(n_features, 1))
+
+
 def grow(
     rows: DataFrame,
     fold_sizes: Mapping[int, int],

@@ -189,7 +189,9 @@ def _keep_best_splits(nodes: np.ndarray, n_splits: int) -> None:
     Best-first growth reaches a split when the weakest one on its path has had its turn, hence ``priority``.
     """
     inner = np.flatnonzero(nodes["left"])
-    rivals = nodes[inner]
+    if len(inner) <= n_splits:
+        return
+    rivals = nodes.take(inner)
     ranked = inner[np.lexsort((-rivals["gain"], rivals["depth"], -rivals["priority"], rivals["tree"]))]
     trees = nodes["tree"][ranked]
     nodes["left"][ranked[np.arange(len(ranked)) - np.searchsorted(trees, trees) >= n_splits]] = 0

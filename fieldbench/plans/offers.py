@@ -125,10 +125,12 @@ def deal_finder(
     The switches choose which shops are read; every category is searched in any case. Writes one HTML report
     per day, and lists the failed fetches and the pages on which no block matched.
     """
-    skipped_kinds = [kind for kind, is_skipped in (("meat", coffee_only), ("coffee", meat_only)) if is_skipped]
     sites, keywords = read_table(spark, data_dir, "shop_sites"), read_table(spark, data_dir, "deal_keywords")
     fetches = read_fetches(spark, data_dir, "shop").withColumn("run_date", F.col("fetched_at").cast("date"))
-    fetches = fetches.join(sites.where(F.col("site_kind").isin(skipped_kinds)), "site_id", "left_anti")
+    for kind, is_skipped in (("meat", coffee_only), ("coffee", meat_only)):
+        if is_skipped:
+            skipped = sites.where(F.col("site_kind") == kind).select("site_id")
+            fetches = relational.join_settings(fetches, skipped, ["site_id"], row_id="page_id", how="left_anti")
     pages = usable_pages(fetches).select("page_id", "site_id", "url", "fetched_at", "run_date", "html")
     shops = checkpoint(extract_shops(pages, sites))
 

@@ -34,17 +34,21 @@ SEED = 42
 SAMPLE_SIZE = 1000
 REPORT_TITLE = "Best features by vote"
 
+# The trees grow until their leaves are pure. Only on millions of players does the leaf budget stop them earlier.
+FOREST = ForestSettings(n_trees=30, max_leaves=2**15, seed=SEED)
+BOOSTING = BoostingSettings(n_trees=40, learning_rate=0.05, max_leaves=32, seed=SEED)
+
 METHODS: dict[str, Callable[[FeatureSelector, int], DataFrame]] = {
     "pearson": FeatureSelector.by_pearson,
     "chi2": FeatureSelector.by_chi2,
     "rfe": partial(FeatureSelector.by_elimination, step=50),
     "anova": FeatureSelector.by_anova,
-    "forest": partial(FeatureSelector.by_forest, settings=ForestSettings(n_trees=30, seed=SEED)),
-    "boosted": partial(
-        FeatureSelector.by_boosting, settings=BoostingSettings(n_trees=40, learning_rate=0.05, max_leaves=32, seed=SEED)
-    ),
+    "forest": partial(FeatureSelector.by_forest, settings=FOREST),
+    "boosted": partial(FeatureSelector.by_boosting, settings=BOOSTING),
 }
 STATISTICAL_METHODS = ("pearson", "chi2", "anova")
+# Other names under which the whole job accepts a method.
+METHOD_ALIASES = {"chi-square": "chi2", "log-reg": "anova", "rf": "forest", "lgbm": "boosted"}
 
 
 def labelled_players(players: DataFrame) -> DataFrame:
@@ -115,13 +119,16 @@ def player_feature_vote(
     output_dir: str | None = None,
     methods: Collection[str] = tuple(METHODS),
     with_boosting: bool = False,
+    n_selected: int = N_SELECTED,
 ) -> DataFrame:
     """The whole job: the vote table of the chosen selectors, also written as CSV beside the ranked report.
 
     Boosting is by far the slowest method, so it runs only ``with_boosting``.
     """
-    chosen = [name for name in methods if with_boosting or name != "boosted"]
-    votes = feature_vote(_read_players(spark, data_dir), chosen)
+    chosen = {METHOD_ALIASES.get(name, name) for name in methods}
+    if not with_boosting:
+        chosen.discard("boosted")
+    votes = feature_vote(_read_players(spark, data_dir), chosen, n_selected)
     output = JobOutput(spark, "player_feature_vote", output_dir)
     output.csv("votes", votes.orderBy("vote_rank"))
     _write_report(output, votes)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbench.runtime import in_parallel, new_run_folder
 from fieldbench.sources.delimited import CSV_DIALECT
-from fieldbench.sources.files import Folder
+from fieldbench.sources.files import Folder, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ class JobOutput:
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Write Parquet and return the stored table, so that later steps don't compute ``df`` again."""
         df.write.parquet(self.path_of(name))
-        return self._spark.read.schema(df.schema).parquet(self.path_of(name))
+        return self._spark.read.schema(df.schema).parquet(literal_path(self.path_of(name)))
 
     def tables(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side and return the stored ones by name.

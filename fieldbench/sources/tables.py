@@ -80,6 +80,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The table's files as a stream, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a new file whose timestamp is a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source takes a folder or a pattern, but no single file; a pattern serves both layouts.
     return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")

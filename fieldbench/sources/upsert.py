@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldbench.runtime import cached, collect_bounded, small_table
-from fieldbench.sources.files import Folder
+from fieldbench.sources.files import Folder, literal_path
 
 MAX_PARTITIONS = 100_000
 _PARTITION = "part"
@@ -63,7 +63,8 @@ class UpsertTable:
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder.path_of, folders))
+        paths = [literal_path(self._folder.path_of(name)) for name in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _latest_manifest(self) -> tuple[int, dict[str, str]]:
         manifests = self._folder.children("manifests")

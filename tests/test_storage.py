@@ -67,6 +67,7 @@ def test_a_well_split_scan_is_not_shuffled(spark):
 def test_command_line_passes_options_and_stores_results(spark, damaged_data, tmp_path, capsys):
     cli.main(["document_text_search", "--data", damaged_data, "--output", str(tmp_path), "--needle", "no such text"])
     assert {row["n_matches"] for row in stored_rows(tmp_path / "result")} == {0}
-    cli.main(["player_feature_vote", "--data", damaged_data, "--output", str(tmp_path), "--methods", "anova"])
-    assert (tmp_path / "report" / "ranking.txt").read_text("utf-8").count("(Score: 1)") == 20
+    options = ["--methods", "chi-square", "lgbm", "--n-selected", "15"]
+    cli.main(["player_feature_vote", "--data", damaged_data, "--output", str(tmp_path), *options])
+    assert (tmp_path / "report" / "ranking.txt").read_text("utf-8").count("(Score: 1)") == 15
     assert "vote_rank" in capsys.readouterr().out

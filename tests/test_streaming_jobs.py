@@ -1,6 +1,7 @@
 """Each stream gets its rows shuffled over several files and runs, and must end where one batch would."""
 
 import datetime
+import os
 
 import pytest
 
@@ -53,6 +54,16 @@ def test_nothing_has_arrived(spark, empty_data, job):
     assert job(spark, empty_data).count() == 0
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, damaged_data, tmp_path):
+    rows, table = table_rows(damaged_data, "gas_market"), tmp_path / "in" / "gas_market.parquet"
+    market.gas_market_stream_upsert(spark, deliver(table.parent, gas_market=rows[:100]), str(tmp_path / "out"))
+    seen = set(table.iterdir())
+    data = deliver(table.parent, gas_market=rows[100:])
+    (restored,) = set(table.iterdir()) - seen
+    os.utime(restored, (1e9, 1e9))
+    assert_matches_sql(market.gas_market_stream_upsert(spark, data, str(tmp_path / "out")), data, CURRENT_MARKET_SQL)
+
+
 def test_a_merge_that_fails_before_publishing_is_redone(spark, damaged_data, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("made-up outage")
