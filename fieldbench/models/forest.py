@@ -1,7 +1,7 @@
 """Random forests for 0/1 labels: fitting, scoring and explaining.
 
 MLlib's forest cannot limit a tree's leaves or the rows needed to split, stops at depth 30 and fits one model
-per pass over the data. These forests have those limits, and a search fits all its models in the same passes.
+per pass over the data. These forests take those settings, and a search fits all its models in the same passes.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ tiles count labels by bin, Spark sums the counts over the shards, and the splits
 (the scheme of PLANET, Panda et al. 2009). Rows that fill just one shard leave nothing to sum, and their
 tiles go through all levels without a shuffle in between.
 
-The trees stay in a table of ``COPSES`` (see ``models.trees``), so a forest may be larger than any one machine.
+The trees stay in a table of ``COPSES`` (see ``models.trees``), so a forest may be larger than one machine.
 Rows have a random ``key``, their ``bins``, and the list of ``folds`` in which they take part.
 """
 
@@ -35,7 +35,6 @@ from fieldbench.runtime import cached, checkpoint, small_table
 _SHARD_ROWS = 1_000_000
 _SHARD_BYTES = 128 * 2**20
 _TILES_PER_CORE = 2
-_MAX_PARTITIONS_PER_CORE = 64
 
 _COPSE_KEY = {"stand": pa.int64(), "first_tree": pa.int64()}
 _COPSES = pa.schema({**_COPSE_KEY, "nodes": pa.binary(), "is_growing": pa.bool_()})
@@ -81,16 +80,17 @@ def grow(
 
 
 def _grow_across_shards(tiles: DataFrame, tiling: _Tiling, n_features: int, shard_rows: int) -> DataFrame:
-    def count_tile(tile: tuple, table: pa.Table, copses: pa.Table) -> pa.Table:
-        found, by_stand = [np.empty((len(_COUNTS), 0), np.int64)], read_copses(copses)
+    def count_tile(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        by_stand = read_copses(table.filter(pc.is_valid(table["nodes"])))
         for fold_rows, own_stands in tiling.folds_of(tile, table):
             shard = _as_shard(fold_rows)
             for number, stand in own_stands.items():
                 for nodes in by_stand[number]:
                     counts = Bags(shard, nodes, stand.settings).count(nodes).astype(np.int64).ravel()
                     cells = np.flatnonzero(counts)
-                    found.append(np.stack(np.broadcast_arrays(number, nodes["tree"][0], cells, counts[cells])))
-        return pa.table(list(np.hstack(found)), schema=_COUNTS)
+                    copse_key = [pa.repeat(int(part), len(cells)) for part in (number, nodes["tree"][0])]
+                    yield pa.record_batch([*copse_key, cells, counts[cells]], schema=_COUNTS)
 
     def split_copse(copse: pa.Table, sums: pa.Table) -> pa.Table:
         ((number, (nodes,)),) = read_copses(copse).items()
@@ -105,9 +105,10 @@ def _grow_across_shards(tiles: DataFrame, tiling: _Tiling, n_features: int, shar
         for nodes in trees.plant(stand.trees, stand.settings, shard_rows)
     ]
     copses = small_table(tiles.sparkSession, roots, COPSES)
-    with cached(tiles.sortWithinPartitions("tile")) as shards:
+    with cached(tiles) as shards:
         while not (growing := copses.where("is_growing")).isEmpty():
-            by_tile = shards.groupBy("tile").cogroup(tiling.deal_copses(growing).groupBy("tile"))
+            # A union, not a cogroup: that could return a level's counts only as one huge table.
+            by_tile = shards.unionByName(tiling.deal_copses(growing), allowMissingColumns=True).groupBy("tile")
             counts = by_tile.applyInArrow(count_tile, from_arrow_schema(_COUNTS))
             sums = counts.groupBy(*_COPSE_KEY, "cell").agg(F.sum("n_rows").alias("n_rows"))
             deeper = growing.groupBy(*_COPSE_KEY).cogroup(sums.groupBy(*_COPSE_KEY)).applyInArrow(split_copse, COPSES)
@@ -149,7 +150,7 @@ def vote(
 
 @dataclass(frozen=True)
 class _Tiling:
-    """Tile ``grove * n_shards + shard`` goes to the partition of that number, so tiles never pile up by chance."""
+    """Sends rows and copses to tile ``grove * n_shards + shard``, partitioned alike so that rows move only once."""
 
     stands: Sequence[Stand]
     n_shards: int
@@ -180,9 +181,12 @@ class _Tiling:
                 yield rows, {number: stand for number, stand in own.items() if stand.fold == fold}
 
     def _deal(self, df: DataFrame, shard: Column) -> DataFrame:
-        most = _MAX_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+        n_tiles = (self.stands[-1].grove + 1) * self.n_shards
         tiled = df.withColumn("tile", (F.col("grove") * self.n_shards + shard).cast("int")).drop("grove")
-        return tiled.repartitionById(min((self.stands[-1].grove + 1) * self.n_shards, most), "tile")
+        if self.n_shards == 1:
+            return tiled.repartitionById(n_tiles, "tile")
+        # Only hash partitioning survives a union. The spare partitions keep tiles from piling up by chance.
+        return tiled.repartition(3 * n_tiles, "tile")
 
 
 def read_copses(copses: pa.Table | pa.RecordBatch) -> dict[int, list[np.ndarray]]:

@@ -141,21 +141,28 @@ def split_level(nodes: np.ndarray, counts: np.ndarray, settings: ForestSettings,
     level["redraws"] += 1
     level["open"] = ~varies & (level["redraws"] < n_features / len(gains)) & _worth_splitting(level, settings)
 
-    children, parents = np.zeros((len(splits), 2), NODE), level.take(splits)[:, None]
-    left = (counts[:, tried[splits], splits] * (np.arange(N_BINS) <= parents["bin"])).sum(axis=2)
-    children["negatives"], children["positives"] = np.stack([left, totals[:, splits] - left], axis=2)
-    children["tree"], children["priority"] = parents["tree"], parents["priority"]
-    children["parent"], children["depth"] = index[splits, None], parents["depth"] + 1
-    children["key"] = mix(parents["key"], np.arange(2))
+    left = (counts[:, tried[splits], splits] * (np.arange(N_BINS) <= last_left_bin[splits, None])).sum(axis=2)
+    children = _children(level.take(splits), index[splits], left, totals[:, splits] - left)
     children["open"] = _worth_splitting(children, settings)
 
-    grown = np.concatenate([nodes.view(np.uint8), children.ravel().view(np.uint8)]).view(NODE)
+    # As bytes, because NumPy copies records field by field.
+    grown = np.concatenate([nodes.view(np.uint8), children.view(np.uint8)]).view(NODE)
     grown.put(index, level)
     if settings.max_leaves is not None:
         _keep_best_splits(grown, settings.max_leaves - 1)
     return grown
 
 
+def _children(parents: np.ndarray, positions: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Two new nodes for each parent at ``positions``, given the label counts of both sides."""
+    children = np.zeros((len(parents), 2), NODE)
+    children["negatives"], children["positives"] = np.stack([left, right], axis=2)
+    children["tree"], children["priority"] = parents["tree"][:, None], parents["priority"][:, None]
+    children["parent"], children["depth"] = positions[:, None], parents["depth"][:, None] + 1
+    children["key"] = mix(parents["key"][:, None], np.arange(2))
+    return children.ravel()
+
+
 def _split_gains(counts: np.ndarray, totals: np.ndarray, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
     """The Gini gain of cutting after each bin, 0 if that is not allowed, and per node whether any feature varies."""
     _, n_tried, n_nodes, _ = counts.shape
