@@ -6,7 +6,7 @@ import pytest
 from fieldbench.session import build_session
 from fieldbench.sources.tables import SCHEMAS
 from tests.damage import damaged
-from tests.support import deliver, table_rows
+from tests.support import cluster_like, deliver, table_rows
 
 
 @pytest.fixture(scope="session")
@@ -50,10 +50,5 @@ def empty_data(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep small shuffles in many partitions and small joins unbroadcast, as large ones would be."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with cluster_like(spark):
+        yield

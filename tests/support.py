@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,19 @@ from fieldbench.sources.tables import SCHEMAS
 NAN = float("nan")
 
 
+@contextmanager
+def cluster_like(spark):
+    """Keep small shuffles in many partitions and small joins unbroadcast, as large ones would be."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def deliver(folder, **tables) -> str:
     """Add a file of rows to each named table. Rows are dicts, and columns they leave out are null."""
     for name, rows in tables.items():

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, against that SQL run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from fieldbench.plans import (
@@ -23,9 +26,9 @@ from fieldbench.plans import (
     scores_sql,
 )
 from fieldbench.streaming import market, predictions, results_sql, scraping
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, cluster_like
 
-JOBS_AND_SQL = {
+BATCH_JOBS = {
     gas.gas_direction_features: gas_sql.DIRECTION_FEATURES_SQL,
     gas.gas_time_split_summary: gas_sql.TIME_SPLIT_SUMMARY_SQL,
     gas.gas_expanding_folds: gas_sql.EXPANDING_FOLDS_SQL,
@@ -80,25 +83,35 @@ JOBS_AND_SQL = {
     matrices.vector_list_edits: matrices_sql.LIST_EDITS_SQL,
     matrices.matrix_reindex: matrices_sql.REINDEX_SQL,
     matrices.matrix_multiply: matrices_sql.MULTIPLY_SQL,
+}
+STREAMS = {
     market.gas_market_stream_upsert: gas_sql.CURRENT_MARKET_SQL,
     market.gas_momentum_stream: results_sql.MOMENTUM_SQL,
     scraping.offer_stream_top_deals: results_sql.DAILY_TOP_DEALS_SQL,
     predictions.score_stream_daily_metrics: results_sql.DAILY_METRICS_SQL,
 }
 
-each_job = pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module", params=["sample_data", "damaged_data", "empty_data"])
+def compare(request, spark):
+    """Compares a job with its SQL on one set of tables; the damaged ones are processed as a cluster would."""
+    data = request.getfixturevalue(request.param)
+    with cluster_like(spark) if request.param == "damaged_data" else nullcontext():
+        yield lambda job, sql: assert_matches_sql(job(spark, data), data, sql)
 
 
-@each_job
-def test_on_sample_data(spark, sample_data, job):
-    assert_matches_sql(job(spark, sample_data), sample_data, JOBS_AND_SQL[job])
+@pytest.fixture(scope="module")
+def batch_outcomes(compare):
+    """Jobs this small mostly wait for the scheduler, so they are run side by side."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job, sql) for job, sql in BATCH_JOBS.items()}
 
 
-@each_job
-def test_on_damaged_data(spark, damaged_data, like_a_cluster, job):
-    assert_matches_sql(job(spark, damaged_data), damaged_data, JOBS_AND_SQL[job])
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda job: job.__name__)
+def test_batch_job(batch_outcomes, job):
+    batch_outcomes[job].result()
 
 
-@each_job
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), empty_data, JOBS_AND_SQL[job])
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_stream(compare, job):
+    compare(job, STREAMS[job])
