@@ -145,21 +145,30 @@ def fit_logistic_per_series(
 
     Returns ``key``, ``term``, ``coefficient`` and ``n_train``. The calendar bounds a series (see
     ``DailySeries``), so each is fitted within one task and the table is read once, not once per step.
+    A series with an infinite value has no optimum; it gets null coefficients and the others go on.
     """
     space, terms = FeatureSpace(features), [INTERCEPT, *features]
 
     def fit_series(series: pa.Table) -> pa.Table:
         (x, active), labels = space.unpack(series["features"].combine_chunks()), series[label].to_numpy()
-        theta = np.empty(0)
-        if labels.min() < labels.max():
-            varies = x.min(axis=0) < x.max(axis=0)
-            x = np.divide(x - x.mean(axis=0), x.std(axis=0), out=np.zeros_like(x), where=varies)
+        x = _standardised(x)
+        if labels.min() == labels.max():
+            theta = []
+        elif np.isfinite(x).all():
             derivatives = partial(_derivatives, x, active, labels, positive_weight)
             theta = _minimise(derivatives, np.zeros(len(terms)), np.arange(len(terms)))
-        return pa.table({key: series[key][:1], "theta": [theta], "n_train": [len(x)]})
+        else:
+            theta = [None] * len(terms)
+        return pa.table({key: series[key][:1], "theta": pa.array([theta], pa.list_(pa.float64())), "n_train": [len(x)]})
 
     rows = df.select(key, label, space.packed().alias("features"))
     schema = f"{key} {dict(df.dtypes)[key]}, theta array<double>, n_train bigint"
     fits = rows.groupBy(key).applyInArrow(fit_series, schema)
     by_term = fits.select(key, "n_train", F.posexplode("theta").alias("position", "coefficient"))
     return by_term.select(key, F.get(F.lit(terms), "position").alias("term"), "coefficient", "n_train")
+
+
+def _standardised(x: np.ndarray) -> np.ndarray:
+    """Z-scores by column; a constant column becomes 0."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        return np.divide(x - x.mean(axis=0), x.std(axis=0), out=np.zeros_like(x), where=x.min(axis=0) != x.max(axis=0))

@@ -60,6 +60,13 @@ def tuples(df) -> list[tuple]:
     return list(zip(*df.toArrow().to_pydict().values()))
 
 
+def streamed(stream) -> list[tuple]:
+    """The rows of a stream over all that has arrived."""
+    name = f"streamed_{uuid.uuid4().hex}"
+    stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+    return tuples(stream.sparkSession.table(name))
+
+
 def assert_rows(df, expected, tolerance=1e-9):
     """The same rows in any order, with floats compared to within a relative or absolute tolerance."""
     actual, expected = sorted(tuples(df), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)

@@ -14,7 +14,7 @@ from fieldbench.models.forest import fit_forest, forest_shape
 from fieldbench.models.groves import NODES_PER_GROVE, plan_stands
 from fieldbench.models.search import cross_validate, draw_settings, held_out_folds, walk_forward_folds
 from fieldbench.models.trees import ForestSettings
-from tests.support import assert_rows, pairwise_auc, tuples
+from tests.support import assert_rows, pairwise_auc, streamed, tuples
 
 NAMES = ["signal", "helper", "flag", "noise", "constant"]
 SPACE = FeatureSpace(NAMES)
@@ -128,6 +128,16 @@ def test_forest_finds_the_signal_on_held_out_rows(table):
     assert sum(importances.values()) == pytest.approx(1)
 
 
+def test_categories_are_learnt_and_a_stream_is_scored(spark, tmp_path):
+    rows = [(n, "north" if n % 2 else "south", n % 2) for n in range(60)]
+    train = spark.createDataFrame(rows, "id long, region string, y int")
+    forest = fit_forest(train, FeatureSpace.learn(train, [], ["region"]), "y", ["id"], ForestSettings(n_trees=20))
+    arrivals = spark.createDataFrame(enumerate(["north", "south", "unseen", None]), "id long, region string")
+    arrivals.write.parquet(str(tmp_path / "in"))
+    scores = dict(streamed(forest.predict(spark.readStream.schema(arrivals.schema).parquet(str(tmp_path / "in")))))
+    assert (scores[0], scores[1]) == (1, 0) and 0 < scores[2] == scores[3] < 1
+
+
 def test_a_node_looks_past_constant_features(spark):
     constants = [f"c{n}" for n in range(15)]
     rows = spark.range(40).select("id", F.col("id").alias("x"), (F.col("id") >= 20).cast("int").alias("y"))

@@ -72,3 +72,10 @@ def test_series_with_one_class_are_skipped_and_constants_get_no_weight(spark):
     fits = fit_logistic_per_series(df, "series", ["same", "day"], "label").collect()
     assert {(row.series, row.n_train) for row in fits} == {(1, 9)}
     assert {row.term: row.coefficient for row in fits}["same"] == 0
+
+
+def test_a_broken_series_does_not_stop_the_others(spark):
+    rows = [(series, float(day), day % 2) for series in (1, 2) for day in range(9)] + [(2, np.inf, 1)]
+    df = spark.createDataFrame(rows, "series int, x double, label int")
+    fits = fit_logistic_per_series(df, "series", ["x"], "label").collect()
+    assert {(row.series, row.coefficient is None) for row in fits} == {(1, False), (2, True)}

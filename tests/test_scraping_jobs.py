@@ -5,14 +5,14 @@ import datetime
 from collections import defaultdict
 
 from fieldbench.operators import deals
-from fieldbench.operators.extraction import extract_articles
+from fieldbench.operators.extraction import extract_articles, extract_shops, flatten_products
 from fieldbench.plans import offers, pages, reviews
 from fieldbench.plans.offers_sql import CATEGORISED_DEALS_SQL
 from fieldbench.sources.folders import read_saved_pages
-from fieldbench.sources.tables import read_table
+from fieldbench.sources.tables import read_table, stream_table
 from fieldbench.streaming.scraping import review_stream_export
 from tests import naive_scraper as naive
-from tests.support import assert_rows, deliver, run_sql, stored_rows, table_rows, tuples
+from tests.support import assert_rows, deliver, run_sql, stored_rows, streamed, table_rows, tuples
 
 NOON = datetime.datetime(2024, 3, 5, 12)
 
@@ -63,6 +63,15 @@ def test_products_and_daily_deals(spark, data, tmp_path):
     assert sum(len(report.all("td")) for report in reports) == 9 * len(expected)
 
 
+def test_products_of_a_stream_are_those_of_the_table(spark, damaged_data):
+    def products(fetches):
+        return flatten_products(extract_shops(fetches, read_table(spark, damaged_data, "shop_sites")))
+
+    arrived = streamed(products(stream_table(spark, damaged_data, "fetched_pages", files_per_batch=1)))
+    assert arrived
+    assert_rows(products(read_table(spark, damaged_data, "fetched_pages")), arrived)
+
+
 def test_product_rules_on_awkward_markup(spark, tmp_path):
     html = """<!-- <section><h2>hidden</h2></section> --><script>"<section><h2>x</h2>"</script>
         <SECTION><h2> Rib <i>eye&nbsp;</i> steak </h2><a>no address</a><a href="/later">2 lb</a>$1,200.50</SECTION>
