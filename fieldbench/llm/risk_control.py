@@ -1,0 +1,52 @@
+"""Choosing how strict a filter may be, with an exact binomial guarantee on its false rejections."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+
+def binomial_tail(failures: int, trials: int, rate: float) -> float:
+    """The probability of at most ``failures`` in ``trials``, for a rate strictly between 0 and 1."""
+    if failures >= trials:
+        return 1.0
+    if failures > trials * rate:
+        return 1 - _lower_tail(trials - failures - 1, trials, 1 - rate)
+    return _lower_tail(failures, trials, rate)
+
+
+def upper_bound(failures: int, trials: int, error_probability: float) -> float:
+    """The Clopper-Pearson bound: the rate above which so few failures are less likely than ``error_probability``."""
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if binomial_tail(failures, trials, middle) > error_probability else (low, middle)
+    return high
+
+
+def choose_level(
+    good_rejected: np.ndarray, bad_kept: np.ndarray, n_good: int, max_rate: float, error_probability: float
+) -> int | None:
+    """The index of the level to use, of levels that are ordered from lenient to strict; None if none is safe.
+
+    "This level rejects more than ``max_rate`` of the good cases" is tested level by level until the first that
+    cannot be refuted. Testing in a fixed sequence keeps the chance of any wrong refutation within
+    ``error_probability`` (Angelopoulos et al., 2021), so any refuted level may be picked. This picks the middle one of
+    those with the fewest mistakes.
+    """
+    is_doubtful = (binomial_tail(int(count), n_good, max_rate) > error_probability for count in good_rejected)
+    n_safe = next((level for level, doubtful in enumerate(is_doubtful) if doubtful), len(good_rejected))
+    if not n_safe:
+        return None
+    mistakes = (good_rejected + bad_kept)[:n_safe]
+    best = np.flatnonzero(mistakes == mistakes.min())
+    return int(best[len(best) // 2])
+
+
+def _lower_tail(failures: int, trials: int, rate: float) -> float:
+    """Sums the terms downward from ``failures``, which is at most the mean, until they no longer show in a double."""
+    log_choices = math.lgamma(trials + 1) - math.lgamma(failures + 1) - math.lgamma(trials - failures + 1)
+    last_term = math.exp(log_choices + failures * math.log(rate) + (trials - failures) * math.log1p(-rate))
+    counts = np.arange(failures, max(0, failures - 10 * math.isqrt(trials) - 100), -1)
+    return last_term * (1 + np.cumprod(counts / (trials - counts + 1) * (1 - rate) / rate).sum())

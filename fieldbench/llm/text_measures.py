@@ -1,0 +1,75 @@
+"""The counts that quality rules judge a text by."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from fieldbench.functions.columns import column
+from fieldbench.llm.batches import binary_array, map_texts, range_sums, struct_array
+from fieldbench.llm.tables import with_fields
+from fieldbench.llm.words import Words, window_ranks
+
+SYMBOLS = b"#*$%&|<>"
+REPEAT_WINDOW = 8
+MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capital_words n_letterless_words".split()
+
+
+def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add these exact counts over each whole text, whose words are the runs between ASCII white space.
+
+    - ``n_words``, the code points in them (``word_chars``) and how many of those are ``SYMBOLS`` (``n_symbols``);
+    - the lines that have a word (``n_lines``) and those of them that equal an earlier one (``n_dup_lines``);
+    - ``n_repeat_words``: the words in any run of ``REPEAT_WINDOW`` that the text has twice or more;
+    - the words all in capitals (``n_capital_words``) and those without a letter (``n_letterless_words``).
+
+    A null or empty text has only zeros. All rows and columns stay, except that columns with these names are
+    replaced. Nothing is shuffled, and ``docs`` may be empty or a stream.
+    """
+    return with_fields(docs, map_texts(_measure, ", ".join(f"{name} bigint" for name in MEASURES), column(text_col)))
+
+
+def _measure(texts: pa.Array) -> pa.StructArray:
+    words = Words(texts)
+    codes, vocabulary = words.coded()
+
+    def total(per_distinct_word: pa.Array) -> np.ndarray:
+        return range_sums(per_distinct_word.to_numpy(zero_copy_only=False).take(codes), words.offsets)
+
+    symbol_places = np.flatnonzero(np.logical_or.reduce([words.data == symbol for symbol in SYMBOLS]))
+    n_lines, n_distinct_lines = _line_counts(words)
+    return struct_array(
+        n_words=words.counts,
+        word_chars=total(pc.utf8_length(vocabulary)),
+        n_symbols=np.diff(np.searchsorted(symbol_places, words.text_offsets)),
+        n_dup_lines=n_lines - n_distinct_lines,
+        n_repeat_words=_repeated_words(words, codes),
+        n_lines=n_lines,
+        n_capital_words=total(pc.utf8_is_upper(vocabulary)),
+        n_letterless_words=words.counts - total(pc.match_substring_regex(vocabulary, r"\pL")),
+    )
+
+
+def _line_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of lines with a word, and of distinct ones."""
+    bounds = np.concatenate([[0], np.flatnonzero(words.data == ord("\n")) + 1])
+    filled = np.flatnonzero(np.diff(np.searchsorted(words.starts, bounds)))
+    lines = binary_array(words.data, bounds).dictionary_encode().indices.to_numpy()[filled]
+    owners = np.searchsorted(words.text_offsets, bounds[filled], "right") - 1
+    distinct_owners = np.unique(owners * len(bounds) + lines) // len(bounds)
+    return np.bincount(owners, minlength=len(words.counts)), np.bincount(distinct_owners, minlength=len(words.counts))
+
+
+def _repeated_words(words: Words, codes: np.ndarray) -> np.ndarray:
+    firsts, owners = words.windows(REPEAT_WINDOW)
+    ranks = window_ranks(codes, REPEAT_WINDOW)[firsts]
+    twice_in_batch = np.flatnonzero(np.bincount(ranks)[ranks] > 1)
+    keys = (owners * len(codes) + ranks)[twice_in_batch]
+    _, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    repeated = firsts[twice_in_batch[counts[places] > 1]]
+    is_covered = np.zeros(len(codes), bool)
+    for shift in range(REPEAT_WINDOW):
+        is_covered[repeated + shift] = True
+    return range_sums(is_covered, words.offsets)
