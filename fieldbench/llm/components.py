@@ -1,0 +1,36 @@
+"""Connected components of a table of links, by alternating large and small stars (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldbench.functions.columns import named
+from fieldbench.llm.tables import join_groups, stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for the ends of two-column links, where the root is the component's least node and has no row.
+
+    The number of passes grows with the logarithm of a component's size, and no task gathers a node's neighbours.
+    """
+    ends = links.columns
+    edges = links.select(*named(node=F.greatest(*ends), other=F.least(*ends))).where("node != other")
+    edges = stored(edges.distinct())
+    while True:
+        both_ways = edges.union(edges.select("other", "node"))
+        around = _neighbourhoods(both_ways)
+        # Only stars are left when every node that has a lesser neighbour has no other.
+        if around.where((F.col("least") < F.col("node")) & (F.col("size") > 1)).isEmpty():
+            return edges.toDF("node", "root")
+        greater = join_groups(both_ways.where("other > node"), around, "node", ["other"])
+        edges = stored(greater.select("other", "least").toDF("node", "other").distinct())
+
+        below = _neighbourhoods(edges)
+        lesser = join_groups(edges, below, "node", ["other"]).where("other != least").select("other", "least")
+        edges = stored(below.select("node", "least").union(lesser).toDF("node", "other").distinct())
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Per node, its number of edges and the least among itself and their other ends."""
+    return stored(edges.groupBy("node").agg(*named(size=F.count("*"), least=F.min(F.least("node", "other")))))

@@ -1,0 +1,103 @@
+"""Weighted word shingles: their ProbMinHash signatures and their exact probability Jaccard similarity."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from fieldbench.llm.batches import offsets_of, range_sums, ranges, run_bounds
+from fieldbench.llm.words import STEP, Words, mix, window_hashes
+
+_ARRIVALS_PER_STEP = 2**15
+_COLUMNS_PER_PRODUCT = 2_048
+
+
+class Shingles:
+    """The distinct shingles of each text of a batch, sorted by hash, with weights that sum to 1 per text.
+
+    A shingle that occurs ``n`` times weighs in proportion to ``1 + ln n``, so a repeated line counts for more but
+    cannot drown the rest. A text of fewer than ``size`` words, even of none, is one shingle.
+    """
+
+    def __init__(self, texts: pa.Array, size: int) -> None:
+        words = Words(texts)
+        lengths = np.maximum(words.counts, size)
+        starts = offsets_of(lengths)
+        padded = np.zeros(starts[-1], np.uint64)
+        padded[ranges(starts[:-1], words.counts)] = words.hashes()
+        hashes = window_hashes(padded, size)[ranges(starts[:-1], lengths - size + 1)]
+        for own_hashes in np.split(hashes, np.cumsum(lengths - size + 1)):
+            own_hashes.sort()
+        owners = np.repeat(np.arange(len(texts)), lengths - size + 1)
+        runs = run_bounds(owners, hashes)
+
+        self.hashes, self.owners, self.counts = hashes[runs[:-1]], owners[runs[:-1]], np.diff(runs)
+        self.offsets = run_bounds(self.owners)
+        weights = 1 + np.log(self.counts)
+        self.weights = weights / range_sums(weights, self.offsets)[self.owners]
+
+    def of(self, text: int) -> slice:
+        return slice(self.offsets[text], self.offsets[text + 1])
+
+    def signatures(self, n_registers: int) -> np.ndarray:
+        """ProbMinHash (Ertl, 2020): two texts agree in a register with a probability equal to their similarity.
+
+        Every shingle is a Poisson process, seeded by its hash and with its weight as rate, whose arrivals fall into
+        random registers. A register keeps the shingle that arrives first. A process ends as soon as its clock has
+        passed the latest of its text's registers, which for most shingles of a long text is the first arrival.
+        """
+        earliest = np.full((len(self.offsets) - 1) * n_registers, np.inf)
+        winners = np.zeros(len(earliest), np.uint64)
+        hashes, owners, rates, clocks = self.hashes, self.owners, self.weights, np.zeros(len(self.hashes))
+        n_drawn = 0
+        while len(hashes):
+            burst = min(max(1, _ARRIVALS_PER_STEP // len(hashes)), n_registers)
+            draws = mix(hashes + STEP * np.arange(n_drawn + 1, n_drawn + burst + 1, dtype=np.uint64)[:, None])
+            registers = owners * n_registers + ((draws & 0xFFFFFF) * n_registers >> 24).view(np.int64)
+            times = -np.log(((draws >> 24).view(np.int64) + 0.5) * 2.0**-40) / rates
+            for arrivals in times:
+                arrivals += clocks
+                clocks = arrivals
+            np.minimum.at(earliest, registers.ravel(), times.ravel())
+            first = np.flatnonzero(times == earliest[registers])
+            winners[registers.ravel()[first]] = hashes[first % len(hashes)]
+
+            running = np.flatnonzero(clocks < earliest.reshape(-1, n_registers).max(axis=1)[owners])
+            hashes, owners, rates, clocks = hashes[running], owners[running], rates[running], clocks[running]
+            n_drawn += burst
+        return winners.reshape(-1, n_registers)
+
+    def similarity(self, first: int, second: int) -> float:
+        """The probability Jaccard similarity: the sum over shared ``i`` of ``1 / sum_j max(x_j / x_i, y_j / y_i)``.
+
+        With the shared shingles ordered by ``y / x``, the inner sum is two running sums. For texts that repeat no
+        shingle this is the plain Jaccard similarity (Moulton and Jiang, 2018).
+        """
+        left, right = self.of(first), self.of(second)
+        _, in_left, in_right = np.intersect1d(self.hashes[left], self.hashes[right], True, return_indices=True)
+        x, y = self.weights[left][in_left], self.weights[right][in_right]
+        order = np.argsort(y / x)
+        x, y = x[order], y[order]
+        x_side, y_side = 1 - x.sum() + np.cumsum(x), 1 - np.cumsum(y)
+        return float(np.sum(1 / (x_side / x + y_side / y)))
+
+    def similarity_bounds(self, is_left: np.ndarray, is_right: np.ndarray) -> np.ndarray:
+        """An upper bound on the similarity of each left text to each right text, by matrix products.
+
+        If the shared shingles weigh ``a`` in one text and ``b`` in the other, the similarity is at most
+        ``ab / (a + b - ab)``, and equal to that when no shingle repeats.
+        """
+        shared = np.intersect1d(self.hashes[is_left[self.owners]], self.hashes[is_right[self.owners]])
+        distinct, n_texts = np.unique(self.hashes, return_counts=True)
+        shared = shared[n_texts[np.searchsorted(distinct, shared)] > 1]
+        entries = np.flatnonzero(np.isin(self.hashes, shared))
+        columns = np.searchsorted(shared, self.hashes[entries])
+        a, b = np.zeros((2, is_left.sum(), is_right.sum()))
+        for start in range(0, len(shared), _COLUMNS_PER_PRODUCT):
+            weights = np.zeros((len(is_left), min(_COLUMNS_PER_PRODUCT, len(shared) - start)))
+            inside = (columns >= start) & (columns < start + _COLUMNS_PER_PRODUCT)
+            weights[self.owners[entries[inside]], columns[inside] - start] = self.weights[entries[inside]]
+            left, right = weights[is_left], weights[is_right]
+            a += left @ np.sign(right).T
+            b += np.sign(left) @ right.T
+        return np.divide(a * b, a + b - a * b, out=np.zeros_like(a), where=a > 0)
