@@ -1,0 +1,61 @@
+"""The bytes of WARC 1.1 records."""
+
+from __future__ import annotations
+
+import gzip
+import re
+from collections.abc import Iterable, Iterator, Mapping
+
+_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
+_RECORD_END = b"\r\n\r\n"
+_MAX_HEADER_BYTES = 2**22
+
+
+def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
+    """A record as a gzip member of its own, so that readers can seek to it. Fields that are None are left out."""
+    fields = {**fields, "Content-Length": len(block)}
+    header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    return gzip.compress(f"WARC/1.1\r\n{header}\r\n".encode() + block + _RECORD_END, compresslevel=4, mtime=0)
+
+
+def parse_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes] | None]:
+    """The header fields, by lower-case name, and the block of each record in a stream that is cut anywhere.
+
+    Bytes that belong to no whole record give one None, and reading goes on at the next header.
+    """
+    chunks, buffer, is_skipping = iter(chunks), bytearray(), False
+
+    def fill(size: int) -> bool:
+        while len(buffer) < size and (chunk := next(chunks, None)) is not None:
+            buffer.extend(chunk)
+        return len(buffer) >= size
+
+    while True:
+        has_more = True
+        while not (header := _HEADER.search(buffer)) and has_more:
+            if len(buffer) > 2 * _MAX_HEADER_BYTES:
+                del buffer[:-_MAX_HEADER_BYTES]
+                is_skipping = True
+            has_more = fill(2 * len(buffer) + 1024)
+        if not header:
+            if is_skipping or buffer.strip():
+                yield None
+            return
+        is_skipping |= bool(buffer[: header.start()].strip())
+        fields, start = _header_fields(header[1]), header.end()
+        length = fields.get("content-length", "")
+        end = start + int(length) if re.fullmatch("[0-9]{1,10}", length) else None
+        if end is None or not fill(end + len(_RECORD_END)) or not buffer.startswith(_RECORD_END, end):
+            del buffer[:start]
+            is_skipping = True
+            continue
+        if is_skipping:
+            yield None
+        yield fields, bytes(buffer[start:end])
+        del buffer[: end + len(_RECORD_END)]
+        is_skipping = False
+
+
+def _header_fields(header: bytes) -> dict[str, str]:
+    lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")
+    return {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
