@@ -115,6 +115,9 @@ class Tokenizer:
         ids, bounds = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         data, offsets = bytes_of(self._surfaces.take(ids))
         starts, ends = offsets[bounds[:-1]], offsets[bounds[1:]]
+        # A begin or end id has no bytes, but no character continues across it.
+        after_markers, data = offsets[:-1][offsets[:-1] == offsets[1:]], np.append(data, np.uint8(0))
+        data[after_markers[data[after_markers] >> 6 == 2]] = 0xFF
         if self._model.adds_space:
             filled = np.flatnonzero(starts < ends)
             first_visible = np.searchsorted(offsets, starts[filled], "right") - 1
