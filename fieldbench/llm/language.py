@@ -48,7 +48,8 @@ class LanguageModel:
             names = pa.array([*self.languages, UNDETERMINED]).take(choices)
             return struct_array(lang_pred=names, score=scores, rejected=~has_letter | (scores < min_confidence))
 
-        return with_fields(docs, map_texts(predict, "lang_pred string, score double, rejected boolean", column(text_col)))
+        prediction = map_texts(predict, "lang_pred string, score double, rejected boolean", column(text_col))
+        return with_fields(docs, prediction)
 
 
 def learn_languages(

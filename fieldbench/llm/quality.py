@@ -84,7 +84,7 @@ def calibrate_cutoffs(
 
     scales = stored(_scales(labelled, is_design))
     holdout = join_groups(labelled.where(~is_design), scales, "stratum", ["id"])
-    passed = F.filter(F.lit(LEVELS.tolist()), lambda level: F.size(_broken_rules(F.col("ratios"), _cutoffs(level))) == 0)
+    passed = F.filter(F.lit(LEVELS.tolist()), lambda level: F.size(_broken_rules(_cutoffs(level))) == 0)
     tallies = holdout.groupBy("stratum", "good", F.size(passed).alias("n_passed")).count()
     error_share = error_probability / max(scales.count(), 1)
 
@@ -107,11 +107,9 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, strata: Sequence[str]
     """
     rows = measured.select(*named(id=column(id_col), stratum=_stratum(strata), ratios=_ratios(), row=F.struct("*")))
     limited = join_groups(rows, cutoffs.select("stratum", "size", "cutoffs"), "stratum", ["id"], "left")
-    judged = F.col("row").withField("broken_rules", _broken_rules(F.col("ratios"), F.col("cutoffs")))
-    is_kept = ~fails_base_rules() & (F.size("broken_rules") == 0)
-    return limited.select(judged.alias("row")).select("row.*").withColumns(
-        {"base_failed": fails_base_rules(), "kept": is_kept}
-    )
+    judged = F.col("row").withField("broken_rules", _broken_rules(F.col("cutoffs")))
+    verdicts = {"base_failed": fails_base_rules(), "kept": ~fails_base_rules() & (F.size("broken_rules") == 0)}
+    return limited.select(judged.alias("row")).select("row.*").withColumns(verdicts)
 
 
 def _stratum(strata: Sequence[str]) -> Column:
@@ -127,16 +125,16 @@ def _scales(labelled: DataFrame, is_design: Column) -> DataFrame:
     ratios = [F.when(is_design & F.col("good"), F.col("ratios")[position]) for position in range(len(RULES))]
     means = [F.round(F.avg(ratio), 6) for ratio in ratios]
     spreads = [F.greatest(F.round(F.stddev_pop(r), 6), F.lit(rule[2])) for r, rule in zip(ratios, RULES.values())]
-    scales = labelled.groupBy("stratum").agg(*named(size=F.count("*"), means=F.array(*means), spreads=F.array(*spreads)))
-    return scales.where(F.col("means")[0].isNotNull())
+    scales = named(size=F.count("*"), means=F.array(*means), spreads=F.array(*spreads))
+    return labelled.groupBy("stratum").agg(*scales).where(F.col("means")[0].isNotNull())
 
 
 def _cutoffs(level: Column) -> Column:
     return F.zip_with("means", "spreads", lambda mean, spread: mean + level * spread)
 
 
-def _broken_rules(ratios: Column, cutoffs: Column) -> Column:
-    return F.filter(F.lit(list(RULES)), lambda _, position: ratios[position] > cutoffs[position])
+def _broken_rules(cutoffs: Column) -> Column:
+    return F.filter(F.lit(list(RULES)), lambda _, position: F.col("ratios")[position] > cutoffs[position])
 
 
 def _choose(tally: pa.Table, max_rate: float, error_probability: float) -> pa.Table:

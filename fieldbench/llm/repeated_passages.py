@@ -49,7 +49,7 @@ def find_repeats(
     """``doc_id, starts, ends``: the maximal runs of words covered by windows that a document of smaller id has too.
 
     A window is ``window`` consecutive words, compared as they are. Words count from 0 and ends are excluded. Documents
-    without repeats have no row. A bucket is salted into parts of about ``bucket_words``; the result is the same for any.
+    without repeats have no row. A bucket is salted into parts of about ``bucket_words``, which changes no result.
     """
     passages = docs.select(*named(id=column(id_col).cast("bigint"), start=0, text=valid_text(column(text_col))))
     passages = passages.where(F.col("id").isNotNull())

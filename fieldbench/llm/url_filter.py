@@ -88,9 +88,7 @@ def index_rules(rules: DataFrame, token_sizes: DataFrame) -> DataFrame:
 
 def _regex(pattern: Column, match_case: Column) -> Column:
     """The text between wildcards goes into atomic groups, so that no URL can make the match backtrack."""
-    start = (
-        F.when(pattern.startswith("||"), r"(?:[^/?#]*?\.)??").when(pattern.startswith("|"), "").otherwise(".*?")
-    )
+    start = F.when(pattern.startswith("||"), r"(?:[^/?#]*?\.)??").when(pattern.startswith("|"), "").otherwise(".*?")
     body = F.regexp_replace(pattern, r"\A\|\|?|\|\z", "")
     body = F.regexp_replace(body, r"[\p{Punct}&&[^*^]]", r"\\$0")
     body = F.replace(body, F.lit("*"), F.lit(")(?>.*?"))
