@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from functools import cache, partial
-from html import unescape
+from html import entities, unescape
 from itertools import zip_longest
 
 import pyarrow as pa
@@ -36,9 +36,15 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*+)(.*)>", re.ASCII | re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ATTRIBUTE_ENTITY = re.compile(r"&(#[xX]?[0-9a-fA-F]+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 _CLOSES_ITSELF = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
 
+def _attribute_value(raw: str) -> str:
+    """Unlike in text, a name without its semicolon is no entity if more follows it, so ``&currency=`` stays."""
+    return _ATTRIBUTE_ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" else entities.html5.get(m[1], m[0]), raw)
+
+
 def _read_tag(markup: str, wanted: Sequence[str]) -> tuple[str | None, tuple | None, bool]:
     """The tag's name (None for other markup), the element that it starts, and whether it ends one."""
     if not (found := _TAG.fullmatch(markup)):
@@ -46,7 +52,7 @@ def _read_tag(markup: str, wanted: Sequence[str]) -> tuple[str | None, tuple | N
     slash, name, rest = found[1], found[2].lower(), found[3]
     if slash:
         return name, None, True
-    values = {key.lower(): unescape("".join(forms)) for key, *forms in _ATTRIBUTE.findall(rest)}
+    values = {key.lower(): _attribute_value("".join(forms)) for key, *forms in _ATTRIBUTE.findall(rest)}
     started = name, values.get("class", "").split(), tuple(map(values.get, wanted))
     return name, started, name in _VOID_TAGS or bool(_CLOSES_ITSELF.search(rest))
 

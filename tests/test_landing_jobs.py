@@ -160,6 +160,21 @@ def test_market_files_are_chosen_typed_and_accounted_for(spark, tmp_path):
     assert quarantined == {("gas/both", 2), ("gas/deep/er", 2)}
 
 
+def test_no_flipped_bit_in_a_workbook_stops_the_others(spark, tmp_path):
+    whole = workbook('<row><c t="s"><v>0</v></c></row><row><c><v>25569</v></c></row>', "<si><t>date</t></si>")
+    # Every damaged file here is made up for the test.
+    flips = [(place, bit) for place in range(len(whole)) for bit in range(8)]
+    files = {
+        f"gas/{n} {bit}/market.xlsx": whole[:n] + bytes([whole[n] ^ 1 << bit]) + whole[n + 1 :] for n, bit in flips
+    }
+    loaded = landing.gas_file_ingest(
+        spark, drop(tmp_path / "in", files | {"gas/whole/market.xlsx": whole}), str(tmp_path)
+    )
+    statuses = {row["folder"]: row["status"] for row in stored_rows(tmp_path / "folders")}
+    assert len(statuses) == len(flips) + 1 and set(statuses.values()) == {"read", "unreadable"}
+    assert {row.folder for row in loaded.collect()} >= {"gas/whole"} and statuses["gas/whole"] == "read"
+
+
 def test_a_real_drop_folder_reads_like_the_table(spark, tmp_path):
     (tmp_path / "in box" / "houses").mkdir(parents=True)
     (tmp_path / "in box" / "houses" / "a b.csv").write_bytes(b"x")
