@@ -29,11 +29,6 @@ def shear(image: np.ndarray, factor: float) -> np.ndarray:
     return warp(image, np.array([[1, 0], [factor, 1]]), np.zeros(2), image.shape)
 
 
-def translate(image: np.ndarray, rows: float, columns: float) -> np.ndarray:
-    """Move the content up by ``rows`` and left by ``columns``."""
-    return warp(image, np.eye(2), np.array([rows, columns]), image.shape)
-
-
 def rotate(image: np.ndarray, degrees: float) -> np.ndarray:
     """Rotate anticlockwise about the centre, on a canvas that is enlarged to hold all corners."""
     cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named, record
-from fieldbench.operators.distribution import histogram
+from fieldbench.functions.columns import bind, named, record
+from fieldbench.operators.distribution import bin_edge, bin_number
 
 ToneCurve = Callable[[Column], Column]
 GeometryStep = Callable[[np.ndarray], np.ndarray]
@@ -66,6 +66,20 @@ def transform_geometry(images: DataFrame, *steps: GeometryStep) -> DataFrame:
     return images.select("image_id", "height", "width", "intensities").mapInArrow(transform_batches, _NORMALISED)
 
 
+def shift(images: DataFrame, rows: int, columns: int) -> DataFrame:
+    """Move every normalised image up and left by whole pixels, filling with black. This needs no resampling."""
+    height, width, intensities = F.col("height"), F.col("width"), F.col("intensities")
+
+    def moved(_: Column, place: Column) -> Column:
+        y, x = F.floor(place / width) + rows, place % width + columns
+        is_inside = y.between(0, height - 1) & x.between(0, width - 1)
+        return F.when(is_inside, F.get(intensities, place + rows * width + columns)).otherwise(0.0)
+
+    # A generator keeps the optimizer from moving the normalisation into the function, where it would run per pixel.
+    settled = images.select("image_id", "height", "width", F.explode(F.array(intensities)).alias("intensities"))
+    return settled.withColumn("intensities", F.transform(intensities, moved))
+
+
 def gamma(exponent: float) -> ToneCurve:
     """Darkens for an exponent above 1 and brightens for one below."""
     return F.sqrt if exponent == 0.5 else lambda intensity: F.pow(intensity, float(exponent))
@@ -85,7 +99,23 @@ def tone_variants(images: DataFrame, curves: Mapping[str, ToneCurve]) -> DataFra
 
 
 def intensity_histograms(variants: DataFrame, bins: int) -> DataFrame:
-    """A histogram of each row of ``tone_variants`` over its own range."""
-    values = named(low=F.col("min_intensity"), high=F.col("max_intensity"), value=F.explode("intensities"))
-    counted = histogram(variants.select("image_id", "variant", *values), ["image_id", "variant"], bins)
-    return counted.select("image_id", "variant", "bin_no", "bin_start", F.col("n_values").alias("n_pixels"))
+    """A histogram of each row of ``tone_variants`` over its own range, counted within the row."""
+    low, high, bin_no = F.col("min_intensity"), F.col("max_intensity"), F.col("bin_no")
+
+    def run_lengths(numbers: Column) -> Column:
+        """How often each of the sorted bin numbers occurs."""
+        ends = F.filter(F.sequence(F.lit(1), F.size(numbers)), lambda n: ~numbers[n - 1].eqNullSafe(F.get(numbers, n)))
+
+        def as_map(ends: Column) -> Column:
+            lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
+            return F.map_from_arrays(F.transform(ends, lambda end: numbers[end - 1]), lengths)
+
+        return bind(ends, as_map)
+
+    def all_bins(counts: Column) -> Column:
+        return F.transform(F.lit(list(range(bins))), lambda n: F.coalesce(counts[n], F.lit(0)).cast("bigint"))
+
+    numbers = F.sort_array(F.transform("intensities", lambda value: bin_number(value, low, high, bins)))
+    counted = F.posexplode(bind(bind(numbers, run_lengths), all_bins)).alias("bin_no", "n_pixels")
+    rows = variants.select("image_id", "variant", low, high, counted)
+    return rows.select("image_id", "variant", bin_no, bin_edge(bin_no, low, high, bins).alias("bin_start"), "n_pixels")

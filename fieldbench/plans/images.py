@@ -30,7 +30,7 @@ def image_shear_rescale(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def image_translate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move each image up by 10 rows and left by 5 columns, filling with black."""
-    steps = _geometry(partial(resampling.translate, rows=10, columns=5))
+    steps = partial(images.shift, rows=10, columns=5)
     return _run(spark, data_dir, JobOutput(spark, "image_translate", output_dir), steps)
 
 

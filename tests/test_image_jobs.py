@@ -1,10 +1,13 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
 from fieldbench.functions import resampling
+from fieldbench.operators.images import normalise, shift
 from fieldbench.plans import images
+from fieldbench.sources.tables import read_table
 from tests.support import assert_rows, deliver, stored_rows
 
 SHAPES = [(1, 1), (1, 6), (7, 1), (2, 2), (3, 5), (12, 9), (15, 22)]
@@ -82,3 +85,9 @@ def test_a_quarter_turn_is_exact(pictures):
 def test_central_crop_rounds_down():
     picture = np.arange(49).reshape(7, 7)
     assert np.array_equal(resampling.crop_centre(picture, 0.5), picture[2:5, 2:5])
+
+
+def test_shifts_need_no_python_and_histograms_no_grouping(spark, sample_data, capsys):
+    shift(normalise(read_table(spark, sample_data, "grey_images")), rows=10, columns=5).explain()
+    images.image_histograms(spark, sample_data).explain()
+    assert not re.search("Python|Arrow|hashpartitioning", capsys.readouterr().out)
