@@ -35,9 +35,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``n_paragraphs`` and ``article_text``: a line with the URL, then the paragraphs."""
     page = F.col("page")
     paragraphs = F.transform(F.filter(page["elements"], element("p")), lambda node: text_of(page, node))
-    body = F.concat_ws("\n\n", F.concat(F.lit("url: "), "url"), "paragraphs", F.lit(""))
+    body = F.concat_ws("\n\n", F.concat(F.lit("url: "), text.or_empty(F.col("url"))), "paragraphs", F.lit(""))
     return (
-        pages.withColumn("page", parse_html(F.col("html")))
+        pages.withColumn("page", parse_html(text.or_empty(F.col("html"))))
         .withColumn("paragraphs", paragraphs)
         .withColumns({"n_paragraphs": F.size("paragraphs"), "article_text": body})
         .drop("html", "page", "paragraphs")

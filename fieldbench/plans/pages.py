@@ -20,7 +20,7 @@ from fieldbench.sources.upsert import UpsertTable
 ARCHIVE_HOST = "archive.example"
 ARCHIVE_SNAPSHOT = "20141202"
 ARTICLE_HOSTS = ("stories.example", ARCHIVE_HOST)
-ARTICLE_BUCKETS = 16
+FETCH_ORDER = ["fetched_at", "page_id"]
 _ARTICLES = "url string, page_id bigint, fetched_at timestamp_ntz, slug string, n_paragraphs int, article_text string"
 
 
@@ -53,14 +53,13 @@ def page_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paragraphs of every page in the general table ``pages``, whatever its host, laid out as an article."""
-    pages = read_table(spark, data_dir, "pages").where(F.col("url").isNotNull() & (F.col("html") != ""))
-    return extract_articles(spread(pages))
+    """The paragraphs of every page in the general table ``pages``, as an article. A null URL or body is empty."""
+    return extract_articles(spread(read_table(spark, data_dir, "pages")))
 
 
 def article_table(spark: SparkSession, archive_dir: str) -> UpsertTable:
     """The stored articles of an archive, one per URL."""
-    return UpsertTable(spark, f"{archive_dir}/articles", _ARTICLES, F.pmod(F.xxhash64("url"), F.lit(ARTICLE_BUCKETS)))
+    return UpsertTable(spark, f"{archive_dir}/articles", _ARTICLES, ["url"], FETCH_ORDER)
 
 
 def article_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +76,7 @@ def article_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     pages = usable_pages(fetches.where(is_allowed)).select("url", "page_id", "fetched_at", "html")
     articles = extract_articles(pages.withColumn("slug", urls.slug(F.col("url"))))
     writes = [
-        partial(archive.merge, articles, _newest_articles),
+        partial(archive.upsert, latest(articles, ["url"], FETCH_ORDER)),
         partial(run.table, "rejected_urls", fetches.where(~is_allowed).select("url").distinct()),
         partial(run.table, "failed_fetches", failed_fetches(fetches.where(is_allowed))),
     ]
@@ -85,12 +84,6 @@ def article_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     return archive.read().drop("fetched_at")
 
 
-def _newest_articles(stored: DataFrame, extracted: DataFrame) -> DataFrame:
-    """For the same fetch the fresh text wins, so a rerun applies changed extraction rules."""
-    both = stored.withColumn("is_fresh", F.lit(False)).unionByName(extracted.withColumn("is_fresh", F.lit(True)))
-    return latest(both, ["url"], ["fetched_at", "page_id", "is_fresh"]).drop("is_fresh")
-
-
 def document_text_search(spark: SparkSession, data_dir: str, needle: str = "in") -> DataFrame:
     """Per document: where and how often ``needle`` occurs, measures of its words, and slices of its text."""
     body, words = F.col("body"), F.col("words")

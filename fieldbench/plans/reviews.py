@@ -32,6 +32,11 @@ def review_rows(fetches: DataFrame, keep_empty: bool) -> DataFrame:
     return reviews.select("page_id", "review_no", *CSV_HEADER)
 
 
+def as_exported(reviews: DataFrame) -> DataFrame:
+    """The five exported columns under their headings."""
+    return reviews.select(*CSV_HEADER).withColumnsRenamed(CSV_HEADER)
+
+
 def review_business_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant's name and stated number of reviews on every page."""
     return _read_restaurants(spark, data_dir).select("page_id", "url", "restaurant_name", "total_reviews")
@@ -70,7 +75,7 @@ def review_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = checkpoint(review_rows(fetches, keep_empty=True))
     output = JobOutput(spark, "review_csv_export", output_dir)
     writes = [
-        partial(output.csv, "reviews", rows.select(*CSV_HEADER).withColumnsRenamed(CSV_HEADER)),
+        partial(output.csv, "reviews", as_exported(rows)),
         partial(output.table, "failed_fetches", failed_fetches(fetches)),
     ]
     in_parallel(spark, writes)

@@ -1,84 +1,86 @@
 """Upserts into plain Parquet, for clusters that have no table format with MERGE.
 
-A merge rewrites only the partitions that it touches, into a new folder, and then publishes a manifest that
-names the current folder of every partition. Readers therefore see all of a merge or none of it, and a failed
-merge can simply be run again. A table has one writer at a time.
+An upsert writes only its own rows, as a new delta, and then publishes a manifest that lists the deltas. Reading
+picks the newest version of each key. Readers therefore see all of an upsert or none of it, and a failed one can
+simply be run again. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldbench.runtime import cached, collect_bounded, small_table
+from fieldbench.operators.ordering import latest
+from fieldbench.runtime import small_table
 from fieldbench.sources.files import Folder, literal_path
 
-MAX_PARTITIONS = 100_000
-_PARTITION = "part"
+MAX_DELTAS = 16
+
+
+class Delta(NamedTuple):
+    folder: str
+    n_rows: int
 
 
 class UpsertTable:
-    """A stored table. ``partition`` is a non-null integer expression over its key columns."""
+    """A stored table with one row per ``keys``: the one of highest ``version``, and of those the last written.
+
+    Folders below ``data`` that the latest manifest does not list are left for a retention job to remove.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition: Column) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = schema
-        self._partition = partition
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], version: Sequence[str] = ()
+    ) -> None:
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema, self._keys, self._version = schema, keys, version
 
     def read(self) -> DataFrame:
-        """The rows as of the latest finished merge."""
-        _, current = self._latest_manifest()
-        return self._scan(current.values())
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touches with ``combine(their stored rows, changes)``."""
-        version, current = self._latest_manifest()
-        if not current:
-            self._publish(version + 1, {}, combine(self._scan([]), changes))
+        """The rows as of the latest finished upsert. Filters on the keys reach the files."""
+        return self._merged(self._latest_manifest()[1])
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Add rows with unique keys.
+
+        Beyond ``MAX_DELTAS``, the newest deltas are compacted into one. An older one is included only once the newer
+        ones together have half its size, so the rewrites of a row grow only with the logarithm of the table.
+        """
+        number, deltas = self._latest_manifest()
+        deltas.append(self._write(changes, number + 1))
+        if not deltas[-1].n_rows:
             return
-        with cached(changes):
-            partitions = changes.select(self._partition).distinct()
-            found = collect_bounded(partitions, MAX_PARTITIONS, "partitions")
-            touched = [f"{_PARTITION}={value}" for (value,) in found]
-            if touched:
-                stored = self._scan([current.pop(name) for name in touched if name in current])
-                self._publish(version + 1, current, combine(stored, changes))
-
-    def replace_rows(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``changes``, displacing the stored rows that have the same keys."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
-
-    def superseded_paths(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention job to remove while no merge is running."""
-        _, current = self._latest_manifest()
-        merges = [f"data/{name}" for name in self._folder.children("data")]
-        written = {f"{merge}/{name}" for merge in merges for name in self._folder.children(merge)}
-        return [self._folder.path_of(name) for name in sorted(written - set(current.values()))]
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return small_table(self._spark, [], self._schema)
-        paths = [literal_path(self._folder.path_of(name)) for name in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _latest_manifest(self) -> tuple[int, dict[str, str]]:
+        if len(deltas) > MAX_DELTAS:
+            first = len(deltas) - 2
+            while first and deltas[first - 1].n_rows <= 2 * sum(delta.n_rows for delta in deltas[first:]):
+                first -= 1
+            deltas[first:] = [self._write(self._merged(deltas[first:]).repartitionByRange(*self._keys), number + 1)]
+        pending = f"manifests/_{uuid.uuid4().hex}"
+        self._folder.create(pending, json.dumps(deltas))
+        self._folder.rename(pending, f"manifests/{number + 1:010d}.json")
+
+    def _merged(self, deltas: Sequence[Delta]) -> DataFrame:
+        if len(deltas) < 2:
+            return self._scan(deltas[0].folder) if deltas else small_table(self._spark, [], self._schema)
+        numbered = (self._scan(delta.folder).withColumn("_delta", F.lit(n)) for n, delta in enumerate(deltas))
+        return latest(reduce(DataFrame.union, numbered), self._keys, [*self._version, "_delta"]).drop("_delta")
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(literal_path(self._folder.path_of(folder)))
+
+    def _write(self, rows: DataFrame, number: int) -> Delta:
+        folder = f"data/{number:010d}-{uuid.uuid4().hex}"
+        rows.sortWithinPartitions(*self._keys).write.parquet(self._folder.path_of(folder))
+        return Delta(folder, self._scan(folder).count())
+
+    def _latest_manifest(self) -> tuple[int, list[Delta]]:
         manifests = self._folder.children("manifests")
         if not manifests:
-            return 0, {}
-        latest = manifests[-1]
-        return int(latest.removesuffix(".json")), json.loads(self._folder.read_text(f"manifests/{latest}"))
-
-    def _publish(self, version: int, untouched: dict[str, str], rows: DataFrame) -> None:
-        attempt = f"{version:010d}-{uuid.uuid4().hex}"
-        folder = f"data/{attempt}"
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        rows = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(self._folder.path_of(folder))
-        written = {name: f"{folder}/{name}" for name in self._folder.children(folder)}
-        self._folder.create(f"manifests/_{attempt}", json.dumps(untouched | written))
-        self._folder.rename(f"manifests/_{attempt}", f"manifests/{version:010d}.json")
+            return 0, []
+        listed = json.loads(self._folder.read_text(f"manifests/{manifests[-1]}"))
+        return int(manifests[-1].removesuffix(".json")), [Delta(*delta) for delta in listed]

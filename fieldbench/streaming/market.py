@@ -16,6 +16,8 @@ from fieldbench.runtime import cached
 from fieldbench.sources.upsert import UpsertTable
 from fieldbench.streaming.runner import StreamJob
 
+# Files are sorted by day first, so a read of recent days skips the older ones.
+_BY_DAY = [DAY, HUB]
 _PRICES = [*KEY, "loaded_at", "spot_price"]
 _LEAD_IN_ROWS = max(MOMENTUM_SPANS)
 _USUAL_LEAD_IN_DAYS = 3 * _LEAD_IN_ROWS
@@ -25,8 +27,8 @@ def gas_market_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str
     """Upsert the deliveries into a table of each hub's days, and return that table."""
     job = StreamJob(spark, "gas_market_stream_upsert", output_dir)
     deliveries = job.read(data_dir, "gas_market")
-    market = UpsertTable(spark, job.path_of("market"), current_market(deliveries).schema, _quarter())
-    job.run_batches(deliveries, lambda batch: market.merge(current_market(batch), _newest_versions))
+    market = UpsertTable(spark, job.path_of("market"), current_market(deliveries).schema, _BY_DAY, ["loaded_at"])
+    job.run_batches(deliveries, lambda batch: market.upsert(current_market(batch)))
     return market.read()
 
 
@@ -35,11 +37,11 @@ def gas_momentum_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     job = StreamJob(spark, "gas_momentum_stream", output_dir)
     deliveries = job.read(data_dir, "gas_market")
     schema = _with_momentum(deliveries.select(*_PRICES)).schema
-    momentum = UpsertTable(spark, job.path_of("momentum"), schema, _quarter())
+    momentum = UpsertTable(spark, job.path_of("momentum"), schema, _BY_DAY)
 
     def revise(batch: DataFrame) -> None:
         with cached(current_market(batch).select(*_PRICES)) as prices:
-            momentum.replace_rows(revised_days(momentum.read(), prices), KEY)
+            momentum.upsert(revised_days(momentum.read(), prices))
 
     job.run_batches(deliveries, revise)
     return momentum.read().select(*KEY, "filled_price", *MOMENTUM_COLUMNS)
@@ -85,8 +87,3 @@ def _newest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def _with_momentum(prices: DataFrame) -> DataFrame:
     return DailySeries([HUB], DAY).with_momentum(prices, "spot_price")
-
-
-def _quarter() -> Column:
-    """Such as 20214. Most deliveries concern recent days, so a batch rewrites few partitions."""
-    return F.year(DAY) * 10 + F.quarter(DAY)

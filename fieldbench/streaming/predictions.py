@@ -1,7 +1,7 @@
 """Making predictions on a stream, and watching the quality of logged ones.
 
 Repeats are recognised in Spark's state store, which is partitioned by id. A repeat may come at any time, so
-ids are kept for good; on a cluster, use the RocksDB state store.
+ids are kept for good, in RocksDB on the executors' disks.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ def house_price_stream_scoring(spark: SparkSession, data_dir: str, output_dir: s
     """
     job = StreamJob(spark, "house_price_stream_scoring", output_dir)
     is_early = F.col("transaction_date") < FIRST_UNSEEN_YEAR
-    saved = UpsertTable(spark, job.path_of("model"), COEFFICIENT_SCHEMA, F.lit(0))
+    saved = UpsertTable(spark, job.path_of("model"), COEFFICIENT_SCHEMA, ["term"])
     if saved.read().isEmpty():
         history = houses.complete_sales(read_table(spark, data_dir, "house_prices").drop("district").where(is_early))
-        saved.replace_rows(coefficient_table(spark, fit_linear(history, houses.FEATURES, houses.TARGET)), ["term"])
+        saved.upsert(coefficient_table(spark, fit_linear(history, houses.FEATURES, houses.TARGET)))
     model = LinearModel.from_table(saved.read())
     if model is None:
         return small_table(spark, [], _PRICED_HOUSES)
@@ -53,6 +53,6 @@ def score_stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: s
     cases = scores.usable_cases(job.read(data_dir, "model_scores"), scores.PER_DAY)
     counts = evaluate.confusion_counts(cases, scores.predicts_one(), scores.PER_DAY)
     daily = evaluate.binary_metrics(counts).select(*counts.columns, "accuracy", "f1_up")
-    metrics = UpsertTable(spark, job.path_of("metrics"), daily.schema, F.year("score_date"))
-    job.run_batches(daily, lambda updated: metrics.replace_rows(updated, scores.PER_DAY))
+    metrics = UpsertTable(spark, job.path_of("metrics"), daily.schema, scores.PER_DAY)
+    job.run_batches(daily, metrics.upsert)
     return metrics.read()

@@ -11,6 +11,14 @@ from fieldbench.runtime import new_run_folder
 from fieldbench.sources.tables import stream_table
 
 FILES_PER_BATCH = 1000
+# State goes to the executors' disks, not their heaps, unless the session chooses a store itself.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 class StreamJob:
@@ -26,9 +34,11 @@ class StreamJob:
     def read(self, data_dir: str, table: str) -> DataFrame:
         return stream_table(self._spark, data_dir, table, FILES_PER_BATCH)
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def run(self, writer: DataStreamWriter, progress: str = "progress") -> None:
         """Process all files that have arrived since the last run, batch by batch, and stop."""
-        query = writer.option("checkpointLocation", self.path_of("progress")).trigger(availableNow=True).start()
+        for name, value in STATE_SETTINGS.items():
+            self._spark.conf.set(name, self._spark.conf.get(name, value))
+        query = writer.option("checkpointLocation", self.path_of(progress)).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

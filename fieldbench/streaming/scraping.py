@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldbench.operators import deals
 from fieldbench.plans.offers import OFFER_ARRIVAL, offers_to_deals
-from fieldbench.plans.reviews import review_rows
-from fieldbench.sources.delimited import CSV_DIALECT, read_csv
+from fieldbench.plans.reviews import as_exported, review_rows
+from fieldbench.runtime import cached
+from fieldbench.sources.delimited import CSV_DIALECT
 from fieldbench.sources.tables import read_table
 from fieldbench.sources.upsert import UpsertTable
 from fieldbench.streaming.runner import StreamJob
@@ -26,25 +27,29 @@ def offer_stream_top_deals(spark: SparkSession, data_dir: str, output_dir: str |
     """
     job = StreamJob(spark, "offer_stream_top_deals", output_dir)
     keywords = read_table(spark, data_dir, "deal_keywords")
-    rankings = UpsertTable(spark, job.path_of("rankings"), _RANKING, F.unix_date("offer_date"))
-
-    def rank_again(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        holders = stored.drop("deal_rank")
-        contenders = holders.unionByName(arrived.select(*holders.columns)).distinct()
-        return deals.cheapest_deals(contenders, OFFER_ARRIVAL, by=["offer_date"])
+    rankings = UpsertTable(spark, job.path_of("rankings"), _RANKING, ["offer_date", "category", "deal_rank"])
 
     def add_offers(batch: DataFrame) -> None:
+        holders = rankings.read().drop("deal_rank")
         dated = offers_to_deals(batch).withColumn("offer_date", F.col("scraped_at").cast("date"))
-        rankings.merge(deals.categorise(dated, keywords), rank_again)
+        with cached(deals.categorise(dated, keywords).select(*holders.columns)) as arrived:
+            challenged = holders.join(arrived.select("offer_date").distinct(), "offer_date", "left_semi")
+            contenders = arrived.unionByName(challenged).distinct()
+            rankings.upsert(deals.cheapest_deals(contenders, OFFER_ARRIVAL, by=["offer_date"]))
 
     job.run_batches(job.read(data_dir, "scraped_offers"), add_offers)
     return rankings.read().drop("scraped_at")
 
 
 def review_stream_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the reviews of newly fetched restaurant pages to a CSV folder, and return what it holds."""
+    """Append the reviews of newly fetched restaurant pages to a table, which is returned, and to a CSV folder.
+
+    The CSV has the five columns of the batch export. It is a stream over the table, with progress of its own.
+    """
     job = StreamJob(spark, "review_stream_export", output_dir)
     fetches = job.read(data_dir, "fetched_pages").where(F.col("crawler") == "review")
-    reviews, folder = review_rows(fetches, keep_empty=False), job.path_of("reviews")
-    job.run(reviews.writeStream.format("csv").options(path=folder, **CSV_DIALECT))
-    return read_csv(spark, folder, reviews.schema.toNullable(), multi_line=True).fillna("")
+    reviews, table = review_rows(fetches, keep_empty=False), job.path_of("review_table")
+    job.run(reviews.writeStream.format("parquet").option("path", table))
+    exported = as_exported(spark.readStream.schema(reviews.schema).parquet(table))
+    job.run(exported.writeStream.format("csv").options(path=job.path_of("reviews"), **CSV_DIALECT), "export_progress")
+    return spark.read.schema(reviews.schema).parquet(table)

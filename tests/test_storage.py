@@ -7,23 +7,36 @@ from pyspark.sql import functions as F
 
 from fieldbench import cli
 from fieldbench.runtime import CHECKPOINT_SETTING, collect_bounded, new_run_folder, shared_folder, spread
+from fieldbench.sources import upsert
 from fieldbench.sources.delimited import read_csv
 from fieldbench.sources.sinks import JobOutput
 from fieldbench.sources.upsert import UpsertTable
 from tests.support import assert_rows, stored_rows
 
 
-def test_a_merge_touches_only_its_partitions_and_old_readers_go_on(spark, tmp_path):
-    schema = "key int, value string"
-    table = UpsertTable(spark, str(tmp_path), schema, F.col("key") % 2)
+def test_the_highest_version_and_then_the_last_upsert_wins_and_old_readers_go_on(spark, tmp_path):
+    schema = "key int, version int, value string"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["version"])
     assert table.read().count() == 0
-    table.replace_rows(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema), ["key"])
+    table.upsert(spark.createDataFrame([(1, 5, "a"), (2, 5, "b"), (3, 5, "c")], schema))
     before = table.read()
-    table.replace_rows(spark.createDataFrame([(3, None), (5, "e")], schema), ["key"])
-    table.replace_rows(spark.createDataFrame([], schema), ["key"])
-    assert_rows(table.read(), [(1, "a"), (2, "b"), (3, None), (5, "e")])
-    assert_rows(before, [(1, "a"), (2, "b"), (3, "c")])
-    assert [Path(path).name for path in table.superseded_paths()] == ["part=1"]
+    table.upsert(spark.createDataFrame([(2, 4, "old"), (3, 5, None), (5, 1, "e")], schema))
+    table.upsert(spark.createDataFrame([], schema))
+    assert_rows(table.read(), [(1, 5, "a"), (2, 5, "b"), (3, 5, None), (5, 1, "e")])
+    assert_rows(before, [(1, 5, "a"), (2, 5, "b"), (3, 5, "c")])
+
+
+@pytest.mark.parametrize("n_rows", [100, 100_000])
+def test_small_changes_and_their_compaction_cost_the_same_in_any_table(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr(upsert, "MAX_DELTAS", 3)
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.upsert(spark.range(n_rows).withColumn("value", F.lit(0)))
+    for value, key in enumerate([7, 8, 7, 9], start=1):
+        table.upsert(spark.range(key, key + 1, numPartitions=1).withColumn("value", F.lit(value)))
+    assert sorted(len(stored_rows(folder)) for folder in (tmp_path / "data").iterdir()) == [1, 1, 1, 1, 2, n_rows]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert_rows(table.read().where("value > 0"), [(7, 3), (8, 2), (9, 4)])
+    assert table.read().count() == n_rows
 
 
 def test_csv_round_trip_with_inferred_types(spark, tmp_path):

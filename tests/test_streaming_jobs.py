@@ -9,7 +9,7 @@ from fieldbench.plans.gas_sql import CURRENT_MARKET_SQL
 from fieldbench.sources.files import Folder
 from fieldbench.streaming import market, predictions, runner, scraping
 from fieldbench.streaming.results_sql import MOMENTUM_SQL
-from tests.support import assert_matches_sql, assert_rows, deliver, table_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, deliver, stored_rows, table_rows, tuples
 
 STREAMS = {
     market.gas_market_stream_upsert: "gas_market",
@@ -81,14 +81,21 @@ def test_a_correction_rewrites_only_the_days_it_reaches(spark, tmp_path):
         loaded_at = datetime.datetime(2022, 1, version)
         return {"hub_id": 1, "trade_date": trade_date, "loaded_at": loaded_at, "spot_price": value}
 
-    def arrive(*rows) -> list[str]:
-        data = deliver(tmp_path / "in", gas_market=rows)
+    def arrive(*rows) -> list[int]:
+        """The days that the run wrote."""
+        data, before = deliver(tmp_path / "in", gas_market=rows), set(tmp_path.glob("out/momentum/data/*"))
         assert_matches_sql(market.gas_momentum_stream(spark, data, str(tmp_path / "out")), data, MOMENTUM_SQL)
-        return sorted(path.name for path in max((tmp_path / "out/momentum/data").iterdir()).glob("part=*"))
-
-    assert len(arrive(*[price(day, None if 60 < day < 130 else 2.0 + day % 7) for day in range(300)])) == 4
-    assert arrive(price(20, 9.0, version=2)) == ["part=20201"]
-    assert arrive(price(60, 0.5, version=2)) == ["part=20201", "part=20202"]
-    assert arrive(price(125, 3.0, version=2), price(300, None)) == ["part=20202", "part=20204"]
-    assert arrive(price(500, 4.0)) == ["part=20212"]
-    assert arrive() == arrive(price(20, 1.0)) == ["part=20212"]
+        written = [row for delta in set(tmp_path.glob("out/momentum/data/*")) - before for row in stored_rows(delta)]
+        return sorted((row["trade_date"] - datetime.date(2020, 1, 1)).days for row in written)
+
+    assert len(arrive(*[price(day, None if 60 < day < 130 else 2.0 + day % 7) for day in range(300)])) == 300
+    assert arrive(price(20, 9.0, version=2)) == list(range(20, 31))
+    assert arrive(price(60, 0.5, version=2)) == list(range(60, 140))
+    assert arrive(price(125, 3.0, version=2), price(300, None)) == [*range(125, 140), 300]
+    assert arrive(price(500, 4.0)) == [500]
+    assert arrive() == arrive(price(20, 1.0)) == []
+
+
+def test_state_lies_in_rocksdb(spark, damaged_data, tmp_path):
+    predictions.score_stream_daily_metrics(spark, damaged_data, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
