@@ -5,25 +5,39 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from fieldbench.plans import gas, health, houses, images, landing, matrices, offers, pages, players, reviews, scores
+from fieldbench.plans import (
+    crawl,
+    gas,
+    health,
+    houses,
+    images,
+    landing,
+    matrices,
+    offers,
+    pages,
+    players,
+    reviews,
+    scores,
+)
 from fieldbench.session import build_session
 from fieldbench.sources.sinks import JobOutput
 from fieldbench.streaming import market, predictions, scraping
 
-_BATCH_MODULES = (gas, houses, players, health, scores, offers, reviews, pages, landing, images, matrices)
+_BATCH_MODULES = (gas, houses, players, health, scores, offers, reviews, pages, crawl, landing, images, matrices)
 _STREAMING_MODULES = (market, scraping, predictions)
 _INPUTS = ["spark", "data_dir"]
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _BATCH_MODULES + _STREAMING_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: all public functions whose first parameters are the session and the data folder."""
     return {
         name: member
-        for module in _BATCH_MODULES + _STREAMING_MODULES
+        for module in modules
         for name, member in inspect.getmembers(module, inspect.isfunction)
         if member.__module__ == module.__name__
         and not name.startswith("_")
@@ -31,13 +45,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    available = available or jobs()
+    options = vars(_parser(available).parse_args(argv))
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fieldbench").setLevel(logging.INFO)
 
-    spark, job = build_session(), jobs()[name]
+    spark, job = build_session(), available[name]
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, data_dir, output_dir=output_dir, **options)
     elif output_dir:
@@ -47,14 +62,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its further parameters."""
     parser = argparse.ArgumentParser(prog="fieldbench", description="Run a job and show its first rows.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--data", default=".", help="folder of the input tables; default: the current one")
         command.add_argument("--output", help="folder for the results")
         for parameter in list(inspect.signature(job).parameters.values())[len(_INPUTS) :]:
             option, default = "--" + parameter.name.replace("_", "-"), parameter.default

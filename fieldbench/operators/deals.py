@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -16,7 +17,8 @@ from fieldbench.functions.rendering import anchor, escape, money, tag
 from fieldbench.functions.text import parse_amount
 from fieldbench.functions.vectors import positions
 from fieldbench.operators.ordering import top_k
-from fieldbench.runtime import collect_bounded
+from fieldbench.operators.relational import join_settings
+from fieldbench.runtime import checkpoint, collect_bounded
 
 DEALS_PER_LIST = 30
 MAX_INLINE_KEYWORDS = 500
@@ -39,7 +41,7 @@ def price_deals(offers: DataFrame) -> DataFrame:
 
 
 def categorise(deals: DataFrame, keywords: DataFrame, inline_limit: int = MAX_INLINE_KEYWORDS) -> DataFrame:
-    """One row per distinct deal and ``category`` that has a keyword inside its product or business name.
+    """One row per deal, repeated or not, and ``category`` that has a keyword inside its product or business name.
 
     A short keyword list becomes part of the plan. A longer one is joined to the names' substrings instead.
     """
@@ -70,10 +72,14 @@ def _categorise_by_join(deals: DataFrame, keywords: DataFrame) -> DataFrame:
         return F.transform(positions(F.length(name) - size + 1), lambda i: F.substr(name, i + 1, F.lit(size)))
 
     lowered = deals.withColumn("_names", F.array_compact(F.array(*_searched_names())))
-    probes = lowered.withColumn("_stem", F.explode(F.array_distinct(F.flatten(F.transform("_names", stems)))))
+    own_stems = F.explode(F.array_distinct(F.flatten(F.transform("_names", stems))))
+    probes = lowered.select("_names").distinct().withColumn("_stem", own_stems)
     entries = keywords.select("category", "keyword", F.left("keyword", F.lit(size)).alias("_stem"))
-    hits = probes.join(entries, "_stem").where(F.exists("_names", lambda name: name.contains(F.col("keyword"))))
-    return hits.select(*deals.columns, "category").distinct()
+    candidates = join_settings(probes, entries, ["_stem"], row_id="_names")
+    hits = candidates.where(F.exists("_names", lambda name: name.contains(F.col("keyword"))))
+    matched = checkpoint(hits.select("_names", "category").distinct())
+    salted = lowered.withColumn("_row", F.xxhash64(*deals.columns))
+    return join_settings(salted, matched, ["_names"], row_id="_row").select(*deals.columns, "category")
 
 
 def cheapest_deals(
@@ -120,7 +126,12 @@ def report_sections(ranked: DataFrame, reports: DataFrame, keywords: DataFrame,
     return sections.select(*keys, *named(n_deals=F.size(deals), deal_ids=deals["deal_id"], report_html=html))
 
 
-def report_pages(sections: DataFrame, key: str, title: Column) -> DataFrame:
-    """Per ``key``, one whole HTML ``page`` with its sections in category order."""
+def report_pages(sections: DataFrame, key: str, title: Column, as_of: str = "") -> DataFrame:
+    """Per ``key``, one whole HTML ``page`` with its sections in category order and the time of the report.
+
+    ``as_of`` is an ISO time, in UTC unless it names an offset; by default it is now.
+    """
+    time = datetime.datetime.fromisoformat(as_of) if as_of else datetime.datetime.now(datetime.UTC)
+    footer = f"\n<p>Generated at {time.astimezone(datetime.UTC) if time.tzinfo else time:%Y-%m-%d %H:%M:%S} UTC</p>"
     body = F.array_join(F.sort_array(F.collect_list(F.struct("category", "report_html")))["report_html"], "\n")
-    return sections.groupBy(key).agg(rendering.document(title, body).alias("page"))
+    return sections.groupBy(key).agg(rendering.document(title, F.concat(body, F.lit(footer))).alias("page"))

@@ -38,7 +38,7 @@ def join_settings(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """``join_null_safe`` of rows whose keys may be hot to a table that has one row per key.
+    """``join_null_safe`` of rows whose keys may be hot to a table that has few rows per key.
 
     The table is measured, and broadcast if it is small. Otherwise it is copied ``SALTS`` times and each row
     picks a copy by its ``row_id``, which spreads a hot key over that many tasks.
@@ -99,7 +99,8 @@ def pairs_within_budget(
     """The pairs of a left and a right row whose costs sum to at most ``budget``.
 
     Right rows fall into cost bands and a left row joins only the bands that it can afford, so the work
-    follows the size of the result rather than the product of the inputs.
+    follows the size of the result rather than the product of the inputs. The bands are few and all hot, so the
+    right side is broadcast or salted as in ``join_settings``.
     """
     width = max(abs(budget), 1) / bands
 
@@ -107,7 +108,6 @@ def pairs_within_budget(
         return F.greatest(F.lit(0), F.least(F.floor(cost / width), F.lit(bands + 1)))
 
     affordable = F.sequence(F.lit(0), band(budget - F.col(left_cost)))
-    pairs = left.withColumn("_band", F.explode(affordable)).join(
-        right.withColumn("_band", band(F.col(right_cost))), "_band"
-    )
-    return pairs.where(F.col(left_cost) + F.col(right_cost) <= budget).drop("_band")
+    probes = left.select("*", F.xxhash64(*left.columns).alias("_row"), F.explode(affordable).alias("_band"))
+    pairs = join_settings(probes, right.withColumn("_band", band(F.col(right_cost))), ["_band"], row_id="_row")
+    return pairs.where(F.col(left_cost) + F.col(right_cost) <= budget).drop("_row", "_band")

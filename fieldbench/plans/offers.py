@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,13 @@ def offers_to_deals(offers: DataFrame) -> DataFrame:
     return deals.price_deals(deals.parse_offers(offers))
 
 
+def ranked_products(shops: DataFrame, keywords: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The products of extracted shop pages that are the cheapest of their group and category."""
+    products = flatten_products(shops).select("*", *named(delivery_cost=0.0, source_url=F.col("url")))
+    categorised = deals.categorise(deals.price_deals(products), keywords)
+    return deals.cheapest_deals(categorised, ["fetched_at", "page_id", "block_no"], by)
+
+
 def offer_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One deal record per readable offer, with unit price and total cost."""
     to_the_second = F.substring_index(F.col("scraped_at").cast("string"), ".", 1)
@@ -44,13 +52,13 @@ def offer_top_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.cheapest_deals(categorised, OFFER_ARRIVAL).select("category", "deal_rank", *shown)
 
 
-def offer_site_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """An HTML table of the cheapest deals for every listed shop and category. Writes one page per shop."""
+def offer_site_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = "") -> DataFrame:
+    """An HTML table of the cheapest deals for every listed shop and category. Writes one dated page per shop."""
     keywords, sites = read_table(spark, data_dir, "deal_keywords"), read_table(spark, data_dir, "shop_sites")
     categorised = deals.categorise(offers_to_deals(_read_offers(spark, data_dir).distinct()), keywords)
     ranked = deals.cheapest_deals(categorised, OFFER_ARRIVAL, by=["site_id"])
     sections = checkpoint(deals.report_sections(ranked, sites.select("site_id"), keywords, "offer_id"))
-    pages = deals.report_pages(sections, "site_id", F.format_string("Deals of shop %d", "site_id"))
+    pages = deals.report_pages(sections, "site_id", F.format_string("Deals of shop %d", "site_id"), as_of)
     JobOutput(spark, "offer_site_reports", output_dir).documents("reports", pages, "site_id", "report.html")
     return sections.withColumnRenamed("deal_ids", "offer_ids")
 
@@ -119,11 +127,12 @@ def deal_finder(
     output_dir: str | None = None,
     coffee_only: bool = False,
     meat_only: bool = False,
+    as_of: str = "",
 ) -> DataFrame:
     """The whole job: from each day's fetched shop pages to that day's cheapest deals per category.
 
     The switches choose which shops are read; every category is searched in any case. Writes one HTML report
-    per day, and lists the failed fetches and the pages on which no block matched.
+    per day, dated ``as_of``, and lists the failed fetches and the pages on which no block matched.
     """
     sites, keywords = read_table(spark, data_dir, "shop_sites"), read_table(spark, data_dir, "deal_keywords")
     fetches = read_fetches(spark, data_dir, "shop").withColumn("run_date", F.col("fetched_at").cast("date"))
@@ -133,13 +142,10 @@ def deal_finder(
             fetches = relational.join_settings(fetches, skipped, ["site_id"], row_id="page_id", how="left_anti")
     pages = usable_pages(fetches).select("page_id", "site_id", "url", "fetched_at", "run_date", "html")
     shops = checkpoint(extract_shops(pages, sites))
-
-    products = flatten_products(shops).select("*", *named(delivery_cost=0.0, source_url=F.col("url")))
-    categorised = deals.categorise(deals.price_deals(products), keywords)
-    ranked = checkpoint(deals.cheapest_deals(categorised, ["fetched_at", "page_id", "block_no"], by=["run_date"]))
+    ranked = checkpoint(ranked_products(shops, keywords, by=["run_date"]))
 
     sections = deals.report_sections(ranked, fetches.select("run_date").distinct(), keywords, "page_id")
-    reports = deals.report_pages(sections, "run_date", F.concat(F.lit("Deals of "), "run_date"))
+    reports = deals.report_pages(sections, "run_date", F.concat(F.lit("Deals of "), "run_date"), as_of)
     unmatched = shops.where(F.col("n_blocks") == 0).select("page_id", "site_id", "url")
     output = JobOutput(spark, "deal_finder", output_dir)
     writes = [

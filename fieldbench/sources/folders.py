@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import named
-from fieldbench.sources.files import Folder
+from fieldbench.operators.relational import join_settings
+from fieldbench.sources.files import Folder, literal_path
 
 
 def read_drop_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The non-empty files below ``path`` in the shape of ``landing_files``, with paths relative to it."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True, pathGlobFilter=pattern)
-    relative = F.substr("path", F.lit(len(Folder(spark, path).url()) + 2))
+    """The non-empty files below ``path`` in the shape of ``landing_files``, with paths relative to it.
+
+    If ``path`` is itself a file, that one is read under its name.
+    """
+    files = spark.read.format("binaryFile").load(literal_path(path), recursiveFileLookup=True, pathGlobFilter=pattern)
+    below = F.substr("path", F.lit(len(Folder(spark, path).url()) + 2))
+    relative = F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below)
     arrived_at = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(*named(file_path=relative, arrived_at=arrived_at, file_bytes=F.col("content")))
 
 
 def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 ``.html`` files below ``path`` as pages to extract from; a file's relative path is its ``url``."""
-    html = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    return read_drop_folder(spark, path, "*.html").select(*named(url=F.col("file_path"), html=html))
+    return read_drop_folder(spark, path, "*.html").select(*named(url=F.col("file_path"), html=_file_text()))
+
+
+def read_saved_fetches(path: str, sites: DataFrame) -> DataFrame:
+    """Pages that are saved as ``<path>/<crawler>/<host>/<rest>``, in the shape of ``fetched_pages``.
+
+    Each is a successful fetch of ``https://<host>/<rest>`` at the time of its file. Its id is a hash of its place, and
+    its site the one of ``sites`` with that ``site_host``.
+    """
+    place = F.col("file_path")
+    fetches = read_drop_folder(sites.sparkSession, path).select(
+        *named(page_id=F.xxhash64(place), crawler=F.substring_index(place, "/", 1)),
+        *named(site_host=F.get(F.split(place, "/"), 1), url=F.regexp_replace(place, r"\A[^/]*/", "https://")),
+        *named(fetched_at=F.col("arrived_at"), http_status=200, html=_file_text()),
+    )
+    hosts = sites.dropna(subset="site_host").groupBy("site_host").agg(F.min("site_id").alias("site_id"))
+    return join_settings(fetches, hosts, ["site_host"], row_id="page_id", how="left").drop("site_host")
+
+
+def _file_text() -> Column:
+    return F.make_valid_utf8(F.col("file_bytes").cast("string"))

@@ -2,11 +2,12 @@
 
 import csv
 import datetime
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 from fieldbench.operators import deals
 from fieldbench.operators.extraction import extract_articles, extract_shops, flatten_products
-from fieldbench.plans import offers, pages, reviews
+from fieldbench.plans import crawl, offers, pages, reviews
 from fieldbench.plans.offers_sql import CATEGORISED_DEALS_SQL
 from fieldbench.sources.folders import read_saved_pages
 from fieldbench.sources.tables import read_table, stream_table
@@ -91,6 +92,13 @@ def test_product_rules_on_awkward_markup(spark, tmp_path):
     assert_rows(offers.shop_product_extract(spark, data), expected)
 
 
+def test_query_parameters_in_links_are_no_entities(spark, tmp_path):
+    html = '<section><h2>A</h2><a href="/p?id=1&currency=CAD&region=on&copy=1&amp;x=&#65;&lt;&reg">'
+    data = deliver(tmp_path, shop_sites=[site(1, own_link=True)], fetched_pages=[fetch(1, "shop", html, site_id=1)])
+    (product,) = offers.shop_product_extract(spark, data).collect()
+    assert product.product_url == "/p?id=1&currency=CAD&region=on&copy=1&x=A<®"
+
+
 def test_deal_switches_choose_sites_and_problems_are_reported(spark, tmp_path):
     html = "<section><h2>Steak &lt;b&gt;</h2>$4</section>"
     data = deliver(
@@ -135,8 +143,9 @@ def test_site_reports_read_back_as_their_deals(spark, data, tmp_path):
 
 
 def test_a_long_keyword_list_gives_the_same_categories(spark, data, like_a_cluster):
-    priced = offers.offers_to_deals(read_table(spark, data, "scraped_offers").distinct())
+    priced = offers.offers_to_deals(read_table(spark, data, "scraped_offers"))
     keywords = read_table(spark, data, "deal_keywords")
+    assert priced.count() > priced.distinct().count()
     assert_rows(deals.categorise(priced, keywords, inline_limit=3), tuples(deals.categorise(priced, keywords)))
 
 
@@ -213,7 +222,8 @@ def test_review_fallbacks_limit_and_csv_quoting(spark, tmp_path):
     found += [(number, "more", "", "") for number in range(5, 11)]
     expected = [(1, number, "Café X", 0, *rest) for number, *rest in found]
     assert_rows(reviews.review_csv_export(spark, data, str(tmp_path)), expected)
-    assert_rows(review_stream_export(spark, data), expected)
+    assert_rows(review_stream_export(spark, data, str(tmp_path / "stream")), expected)
+    assert read_csv_folder(tmp_path / "stream" / "reviews") == read_csv_folder(tmp_path / "reviews")
     assert sorted(read_csv_folder(tmp_path / "reviews")[1]) == sorted(tuple(map(str, row[2:])) for row in expected)
 
 
@@ -224,9 +234,11 @@ def test_articles(spark, data):
     assert_rows(pages.article_archive(spark, data), expected)
 
 
-def test_articles_of_general_pages(spark, sample_data):
-    expected = [(p["page_id"], p["url"], *naive.article(p["url"], p["html"])) for p in table_rows(sample_data, "pages")]
-    assert_rows(pages.web_page_articles(spark, sample_data), expected)
+def test_every_general_page_gives_an_article(spark, data, tmp_path):
+    gaps = [{"page_id": -1, "url": None, "html": "<p>kept"}, {"page_id": -2, "url": "a", "html": None}]
+    rows = table_rows(data, "pages") + gaps
+    expected = [(row["page_id"], row["url"], *naive.article(row["url"] or "", row["html"] or "")) for row in rows]
+    assert_rows(pages.web_page_articles(spark, deliver(tmp_path, pages=rows)), expected)
 
 
 def test_where_unclosed_paragraphs_end(spark, tmp_path):
@@ -256,3 +268,53 @@ def test_archive_keeps_the_newest_text_across_runs(spark, tmp_path):
     runs = list((tmp_path / "archive" / "runs").iterdir())
     assert [row["url"] for run in runs for row in stored_rows(run / "rejected_urls")] == [second[3]["url"]] * 2
     assert [row["outcome"] for run in runs for row in stored_rows(run / "failed_fetches")] == ["no_response"] * 2
+
+
+def test_harvest_accounts_for_every_page(spark, data, tmp_path):
+    sites, keywords = {row["site_id"]: row for row in table_rows(data, "shop_sites")}, table_rows(data, "deal_keywords")
+    n_records, lists, newest = {}, defaultdict(list), {}
+    for page in (page for page in usable(data, "shop") if page["site_id"] in sites):
+        products = list(naive.products(page["url"], page["html"], sites[page["site_id"]]))
+        n_records[page["page_id"]] = len(products)
+        for block_no, site_id, name, price, quantity, _ in products:
+            names = f"{name}\n{sites[site_id]['business_name']}".lower()
+            for category in {row["category"] for row in keywords if row["keyword"] in names}:
+                lists[category].append((price / quantity, page["page_id"], block_no))
+    listed = {deal[1:] for found in lists.values() for deal in sorted(found, key=lambda deal: deal[0])[:30]}
+    n_published = Counter(page_id for page_id, _ in listed)
+    for page in usable(data, "review"):
+        n_records[page["page_id"]] = n_published[page["page_id"]] = len(list(naive.reviews(page["html"])))
+    for page in usable(data, "article"):
+        if re.match(r"https?://(stories|archive)\.example/", page["url"]):
+            n_records[page["page_id"]], newest[page["url"]] = naive.article("", page["html"])[0], page["page_id"]
+    n_published.update({page_id: n_records[page_id] for page_id in newest.values()})
+
+    def account(page: dict) -> tuple:
+        found = n_records.get(page["page_id"])
+        has_failed = page["http_status"] is None or page["http_status"] >= 400 or not page["html"]
+        outcome = "failed" if has_failed else {None: "rejected", 0: "no_records"}.get(found, "extracted")
+        return page["page_id"], page["crawler"], page["url"], outcome, found or 0, n_published[page["page_id"]]
+
+    assert_rows(crawl.crawl_harvest(spark, data, str(tmp_path)), map(account, table_rows(data, "fetched_pages")))
+    assert {row["url"]: row["page_id"] for row in stored_rows(tmp_path / "articles")} == newest
+
+
+def test_harvest_of_saved_pages(spark, tmp_path):
+    saved = {
+        "shop/shop.example/index.html": "<section><h2>Steak</h2>$4</section>",
+        "shop/other.example/index.html": "<section><h2>Steak</h2>$3</section>",
+        "review/diners.example/a": '<div class="review"><p lang="en">Fine.</p></div>',
+        "article/stories.example/a/b.html": "<p>one<p>two",
+    }
+    for place, html in saved.items():
+        (tmp_path / "saved" / place).parent.mkdir(parents=True)
+        (tmp_path / "saved" / place).write_text(html)
+    data = deliver(tmp_path / "in", shop_sites=[site(1)], deal_keywords=[{"category": "meat", "keyword": "steak"}])
+    accounts = crawl.crawl_harvest(spark, data, str(tmp_path), str(tmp_path / "saved"), as_of="2024-03-05T13:00+01:00")
+    expected = [("extracted", 1, 1), ("rejected", 0, 0), ("extracted", 1, 1), ("extracted", 2, 2)]
+    places = [(crawler, f"https://{rest}") for crawler, _, rest in (place.partition("/") for place in saved)]
+    assert_rows(accounts.drop("page_id"), [place + account for place, account in zip(places, expected)])
+    report = naive.parse((tmp_path / "deals" / "report.html").read_text("utf-8"))
+    assert len(report.all("td")) == 9
+    assert "".join(report.texts()).strip().endswith("Generated at 2024-03-05 12:00:00 UTC")
+    assert read_csv_folder(tmp_path / "reviews") == ({tuple(reviews.CSV_HEADER.values())}, [("", "0", "Fine.", "", "")])
