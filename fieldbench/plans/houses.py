@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,13 @@ from fieldbench.functions.numeric import floor_divmod
 from fieldbench.models.linear import LinearModel, coefficient_table, fit_linear
 from fieldbench.operators import association, distribution, evaluate, profile, splits
 from fieldbench.operators.prepare import drop_incomplete, without_nans
+from fieldbench.plans.landing import ingest_sales, is_house_file
 from fieldbench.runtime import checkpoint
+from fieldbench.sources.folders import read_drop_folder
 from fieldbench.sources.sinks import JobOutput
 from fieldbench.sources.tables import read_table
 
+IDS = ("house_id",)
 FEATURES = ["transaction_date", "house_age", "station_distance", "store_count", "latitude", "longitude"]
 TARGET = "unit_price"
 MEASURES = [*FEATURES, TARGET]
@@ -109,13 +113,13 @@ def house_district_fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_split_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the price model overfits: its errors on the houses it was fitted on and on those held out."""
-    _, priced = _fit_on_training_side(_read_sales(spark, data_dir))
+    _, priced = _fit_on_training_side(_houses(_read_sales(spark, data_dir)))
     return evaluate.regression_metrics(priced, [splits.SPLIT])
 
 
 def house_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the held-out houses' residuals are distributed, to show skew and outliers."""
-    _, priced = _fit_on_training_side(_read_sales(spark, data_dir))
+    _, priced = _fit_on_training_side(_houses(_read_sales(spark, data_dir)))
     held_out = priced.where(splits.side("test"))
     return distribution.column_histograms(held_out, ["residual"], HISTOGRAM_BINS).drop("measure_name")
 
@@ -125,11 +129,32 @@ def house_price_study(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Also writes the table's profile, the correlations with price, the coefficients, errors and trend lines.
     """
-    sales = _read_sales(spark, data_dir)
-    output = JobOutput(spark, "house_price_study", output_dir)
+    sales, output = _read_sales(spark, data_dir), JobOutput(spark, "house_price_study", output_dir)
+    return _study(sales, sales.distinct(), _houses(sales), IDS, output)
+
+
+def house_file_price_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str = ""
+) -> DataFrame:
+    """The whole job from delivered CSV files, or from the file or folder ``csv_path``; residuals name their record.
+
+    Invalid records are quarantined, and repeated ones count each time. The reports are those of ``house_price_study``.
+    """
+    if csv_path:
+        files = read_drop_folder(spark, csv_path, "*.csv")
+    else:
+        files = read_table(spark, data_dir, "landing_files").where(is_house_file())
+    output, ids = JobOutput(spark, "house_file_price_study", output_dir), ["file_path", "record_no"]
+    valid = ingest_sales(files, output).where("is_valid").drop("is_valid")
+    sales = valid.drop(*ids)
+    return _study(sales, sales, drop_incomplete(valid, MEASURES), ids, output)
+
+
+def _study(raw: DataFrame, counted: DataFrame, complete: DataFrame, ids: Sequence[str], output: JobOutput) -> DataFrame:
+    """Profile the ``raw`` sales, draw trend lines through the ``counted`` ones, and model the ``complete`` ones."""
 
     def price_houses() -> DataFrame:
-        model, priced = _fit_on_training_side(sales)
+        model, priced = _fit_on_training_side(complete, ids)
         output.tables(
             coefficients=coefficient_table(spark, model), errors=evaluate.regression_metrics(priced, [splits.SPLIT])
         )
@@ -137,20 +162,23 @@ def house_price_study(spark: SparkSession, data_dir: str, output_dir: str | None
 
     reports = output.tables(
         predictions=price_houses,
-        columns=partial(profile.column_profile, sales),
-        summary=partial(distribution.describe, sales, MEASURES),
-        duplicates=profile.duplicate_counts(sales),
-        price_correlations=association.correlations(sales, MEASURES, TARGET).where(F.col("measure_b") == TARGET),
-        trend_lines=association.trend_lines(sales.distinct(), TREND_PREDICTORS, TARGET),
+        columns=partial(profile.column_profile, raw),
+        summary=partial(distribution.describe, raw, MEASURES),
+        duplicates=profile.duplicate_counts(raw),
+        price_correlations=association.correlations(raw, MEASURES, TARGET).where(F.col("measure_b") == TARGET),
+        trend_lines=association.trend_lines(counted, TREND_PREDICTORS, TARGET),
     )
     return reports["predictions"]
 
 
-def _fit_on_training_side(sales: DataFrame) -> tuple[LinearModel | None, DataFrame]:
-    houses = checkpoint(complete_sales(sales.drop("district")))
-    houses = splits.random_split(houses, ["house_id"], TEST_SHARE, SEED)
+def _houses(sales: DataFrame) -> DataFrame:
+    return complete_sales(sales.drop("district"))
+
+
+def _fit_on_training_side(houses: DataFrame, ids: Sequence[str] = IDS) -> tuple[LinearModel | None, DataFrame]:
+    houses = splits.random_split(checkpoint(houses), ids, TEST_SHARE, SEED)
     model = fit_linear(houses.where(splits.side("train")), FEATURES, TARGET)
-    return model, _with_residuals(houses, model).select("house_id", splits.SPLIT, "actual", "predicted", "residual")
+    return model, _with_residuals(houses, model).select(*ids, splits.SPLIT, "actual", "predicted", "residual")
 
 
 def _with_residuals(houses: DataFrame, model: LinearModel | None) -> DataFrame:

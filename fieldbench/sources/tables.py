@@ -5,10 +5,15 @@ A table lies at ``<data_dir>/<name>.parquet``, as one file or as a folder of fil
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
+from fieldbench.functions.columns import column
+from fieldbench.sources.delimited import read_csv
 from fieldbench.sources.files import literal_path
 
 GAS_MEASURES = (
@@ -78,6 +83,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str, other_headings: Mapping[str, str]) -> DataFrame:
+    """A CSV file or folder as the named table. A value that does not fit its column's type is null.
+
+    A column is found under its name or its entry in ``other_headings``, whatever the case, spaces and underscores.
+    """
+
+    def plain(heading: str) -> str:
+        return re.sub(r"[\W_]", "", heading).lower()
+
+    cells = read_csv(spark, literal_path(path), multi_line=True, infer_types=False)
+    headings, columns = {plain(heading): heading for heading in cells.columns}, []
+    for field in StructType.fromDDL(SCHEMAS[name]):
+        heading = headings.get(plain(field.name)) or headings.get(plain(other_headings.get(field.name, field.name)))
+        if heading is None:
+            raise ValueError(f"{path} has no column {field.name}.")
+        is_whole = isinstance(field.dataType, IntegralType)
+        # Tools that hold whole numbers with gaps as floats write 84 as 84.0.
+        value = F.regexp_replace(column(heading), r"\.0*\z", "") if is_whole else column(heading)
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    return cells.select(*columns)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The table's files as a stream, oldest first."""
     # By default Spark ignores a new file whose timestamp is a week older than the newest it has seen.
