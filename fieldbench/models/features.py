@@ -1,59 +1,94 @@
-"""The ordered features of a model, and a compact way to hand them to NumPy."""
+"""The ordered features of a model, and tables of them as MLlib vectors."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, quoted, record
-from fieldbench.functions.numeric import flag
-from fieldbench.operators.prepare import category_levels
+from fieldbench.functions.columns import column
+from fieldbench.operators.prepare import category_levels, numeric_columns, two_valued_columns
+from fieldbench.runtime import checkpoint
+
+FEATURES, LABEL = "features", "label"
+# MLlib refuses infinite values. To a tree, these bounds are as good.
+_LARGEST = 1e300
+_FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 8, 1_000, 200_000
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The ``numeric`` columns, followed by a 0/1 indicator for each of the ``levels`` of the text columns."""
+    """The ``numeric`` columns, followed by a 0/1 indicator for each of the ``levels`` of the text columns.
+
+    A numeric column that has one of the ``cuts`` enters as 1 above it and 0 otherwise.
+    """
 
     numeric: Sequence[str]
     levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    cuts: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def learn(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> FeatureSpace:
-        return cls(list(numeric), category_levels(df, categorical))
+        """A column of numbers stays one feature, even if it is listed as categorical."""
+        numbers = [name for name in categorical if name in numeric_columns(df)]
+        return cls([*numeric, *numbers], category_levels(df, [name for name in categorical if name not in numbers]))
 
     @property
     def names(self) -> list[str]:
         return [*self.numeric, *(f"{name}_{level}" for name in self.levels for level in self.levels[name])]
 
-    def dense(self) -> Column:
-        """All features of a row as one array."""
+    def vectorise(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and a vector of ``FEATURES``, which is sparse where that is smaller.
 
-        def indicators(name: str) -> Column:
-            return F.transform(F.lit(list(self.levels[name])), lambda level: flag(level == column(name)))
+        The numbers must be present. A missing or unknown text value is 0 in all indicators of its column.
+        """
+        texts = [name for name in self.levels if self.levels[name]]
+        numbers, values, codes, flags = (
+            [f"_{kind}_{place}" for place in range(len(names))]
+            for kind, names in (("number", self.numeric), ("value", texts), ("code", texts), ("flags", texts))
+        )
+        # MLlib names an indicator after its value, and takes no empty name.
+        marked = [F.concat(F.lit("="), column(name)).alias(alias) for name, alias in zip(texts, values)]
+        rows = df.select(*map(column, keep), *map(self._number, self.numeric, numbers), *marked)
+        if texts:
+            labels = [[f"={level}" for level in self.levels[name]] for name in texts]
+            for own_labels, value, code in zip(labels, values, codes):
+                rows = StringIndexerModel.from_labels(own_labels, value, code, handleInvalid="keep").transform(rows)
+            rows = OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=True).fit(rows).transform(rows)
+        vectors = VectorAssembler(inputCols=numbers + flags, outputCol=FEATURES).transform(rows)
+        return vectors.select(*map(column, keep), FEATURES)
 
-        return F.concat(F.array(*map(quoted, self.numeric)), *map(indicators, self.levels)).cast("array<double>")
+    def _number(self, name: str, alias: str) -> Column:
+        value = column(name).cast("double")
+        if name in self.cuts:
+            return (value > self.cuts[name]).cast("double").alias(alias, metadata={"ml_attr": {"type": "binary"}})
+        return F.when(value > _LARGEST, _LARGEST).when(value < -_LARGEST, -_LARGEST).otherwise(value).alias(alias)
 
-    def packed(self) -> Column:
-        """A row as it travels to a task: an array of its numbers and one of its category values."""
-        numbers = F.array(*map(quoted, self.numeric)).cast("array<double>")
-        return record(numbers=numbers, categories=F.array(*map(quoted, self.levels)).cast("array<string>"))
 
-    def unpack(self, packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """Two matrices with a row per ``packed`` row: its numbers, and the positions of its indicators that are 1.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored ``FEATURES`` and ``LABEL`` of the rows that models are fitted on."""
+
+    space: FeatureSpace
+    ids: Sequence[str]
+    rows: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, df: DataFrame, space: FeatureSpace, label: str, ids: Sequence[str]) -> TrainingSet:
+        """From complete rows with unique ``ids``. They are read four times, so checkpoint them if they are costly.
 
-        A value that has no indicator gets the position after the last feature.
+        MLlib draws its thresholds from a sample, which would miss a rare flag. Features with two values are
+        therefore declared binary, which needs no threshold. It also draws by position, so the rows are laid out by
+        their ids and number alone, and give the same model on every cluster.
         """
-        numbers = packed.field("numbers").flatten().to_numpy(zero_copy_only=False)
-        active = np.empty((len(packed), len(self.levels)), np.intp)
-        first_indicator = len(self.numeric)
-        for place, levels in enumerate(self.levels.values()):
-            found = pc.index_in(pc.list_element(packed.field("categories"), place), pa.array(levels, pa.string()))
-            active[:, place] = pc.add(found, first_indicator).fill_null(len(self.names))
-            first_indicator += len(levels)
-        return numbers.reshape(len(packed), len(self.numeric)), active
+        n_rows, space = df.count(), replace(space, cuts=two_valued_columns(df, space.numeric))
+        few = min(_FEW_PARTITIONS, n_rows // _MIN_PARTITION_ROWS)
+        n_partitions = max(1, few, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+        laid_out = df.repartition(n_partitions, *ids).sortWithinPartitions(*ids)
+        rows = space.vectorise(laid_out, [label]).select(FEATURES, column(label).cast("double").alias(LABEL))
+        return cls(space, ids, checkpoint(rows), n_rows)

@@ -1,117 +1,188 @@
-"""Random forests for 0/1 labels: fitting, scoring and explaining.
+"""Random forests for 0/1 labels, fitted by MLlib: settings, scoring and explaining.
 
-MLlib's forest cannot limit a tree's leaves or the rows needed to split, stops at depth 30 and fits one model
-per pass over the data. These forests take those settings, and a search fits all its models in the same passes.
+The trees are MLlib's regression trees. On a 0/1 label, variance is half the Gini impurity, so they split as its
+classification trees do; but those merge all leaves with the same majority, and so lose the class shares. MLlib has
+no leaf budget or minimum split size, so these two are applied afterwards, by pruning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain
+import heapq
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
-from fieldbench.functions.draws import Draws
-from fieldbench.models import tiling
-from fieldbench.models.binning import N_BINS, Binning
-from fieldbench.models.features import FeatureSpace
-from fieldbench.models.groves import Stand
-from fieldbench.models.trees import WHOLE_VOTE, ForestSettings, count_votes, is_attached
-from fieldbench.runtime import checkpoint, small_table, spread
+from fieldbench.functions.columns import column, named
+from fieldbench.models.features import LABEL, TrainingSet
+from fieldbench.models.nodes import saved_nodes
+from fieldbench.runtime import small_table, spread
 
-BROADCAST_BYTES = 128 * 2**20
+# MLlib grows no deeper.
+MAX_DEPTH = 30
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
-    negatives bigint, positives bigint, impurity double, gain double"""
+    negatives bigint, positives bigint, impurity double"""
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest. Its trees lie in the checkpointed table ``copses``; without any it scores no rows."""
+class ForestSettings:
+    """How a forest grows. Row limits count bootstrap repeats; None means no limit but ``MAX_DEPTH``.
 
-    settings: ForestSettings
-    ids: Sequence[str]
-    binning: Binning
-    stands: Sequence[Stand]
-    copses: DataFrame
-    shard_rows: int
+    ``max_features`` is 'sqrt' (or 'auto'), 'all' or a share such as '0.4'. With ``max_leaves``, a tree keeps
+    the splits that best-first growth would make. Rows of class 1 weigh ``positive_weight`` times the others.
+    """
 
-    def predict(self, df: DataFrame, keep: Sequence[str] = (), broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-        """The ids and ``keep`` columns, and ``probability``: the trees' mean weighted share of class 1.
+    n_trees: int = 100
+    max_depth: int | None = None
+    min_leaf: int = 1
+    min_split: int = 2
+    max_leaves: int | None = None
+    max_features: str = "sqrt"
+    bootstrap: bool = True
+    positive_weight: float = 1.0
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        limits = (self.n_trees, self.max_depth, self.min_leaf, self.min_split, self.max_leaves, self.positive_weight)
+        if any(limit is not None and limit <= 0 for limit in limits):
+            raise ValueError(f"Sizes, limits and weights must be positive: {self}")
+
+    @property
+    def depth_limit(self) -> int:
+        return min(MAX_DEPTH, self.max_depth or MAX_DEPTH, (self.max_leaves or math.inf) - 1)
+
+    def features_per_split(self, n_features: int) -> int:
+        if self.max_features in ("sqrt", "auto"):
+            return math.isqrt(n_features)
+        share = 1.0 if self.max_features == "all" else float(self.max_features)
+        return max(1, int(share * n_features))
+
+    def growth(self) -> ForestSettings:
+        """These settings without those that only say when to stop. Forests that agree in it can share a fit."""
+        max_features = "sqrt" if self.max_features == "auto" else self.max_features
+        return replace(self, n_trees=1, max_depth=None, min_split=2, max_leaves=None, max_features=max_features)
+
+
+class GrownTrees:
+    """One MLlib fit, with enough trees and depth to be pruned to each of some settings of equal ``growth``.
+
+    ``nodes`` are the ``saved_nodes`` in order, with their ``depth`` and the row numbers of ``parent`` and children.
+    """
 
-        A forest of up to ``broadcast_bytes`` goes to the rows, which needs no shuffle and works on streams.
-        A larger one meets them in tiles, with the same result.
+    def __init__(self, training: TrainingSet, wanted: Sequence[ForestSettings]) -> None:
+        (growth,) = {settings.growth() for settings in wanted}
+        learner = RandomForestRegressor(
+            numTrees=max(settings.n_trees for settings in wanted),
+            maxDepth=max(settings.depth_limit for settings in wanted),
+            minInstancesPerNode=growth.min_leaf,
+            featureSubsetStrategy=str(growth.features_per_split(len(training.space.names))),
+            bootstrap=growth.bootstrap,
+            seed=growth.seed,
+            weightCol="weight",
+            maxMemoryInMB=64,
+        )
+        weight = F.when(F.col(LABEL) == 1, float(growth.positive_weight)).otherwise(1.0)
+        self._space, self._model = training.space, learner.fit(training.rows.withColumn("weight", weight))
+        nodes = saved_nodes(training.rows.sparkSession, self._model).toArrow()
+        self.nodes = _linked(nodes.sort_by([("tree", "ascending"), ("node", "ascending")]).to_pandas())
+        self._model.setPredictionCol("").setLeafCol("leaves")
+
+    def pruned(self, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes the forest with these settings has, and which of them it splits."""
+        nodes = self.nodes
+        is_wanted = (nodes["tree"] < settings.n_trees).to_numpy()
+        may_split = (nodes["n_rows"] >= settings.min_split) & (nodes["depth"] < settings.depth_limit)
+        is_split = is_wanted & (may_split & (nodes["first"] >= 0)).to_numpy()
+        if settings.max_leaves:
+            is_split = _best_first(nodes, is_split, settings.max_leaves - 1)
+        return np.where(nodes["parent"] < 0, is_wanted, is_split[nodes["parent"]]), is_split
+
+    def probabilities(self, df: DataFrame, keep: Sequence[str], wanted: Sequence[ForestSettings]) -> DataFrame:
+        """The ``keep`` columns and ``probabilities``, an array with the probability under each of the settings.
+
+        MLlib finds a row's leaf in every tree. What is left to do is to look up the share that pruning gave that leaf.
         """
-        kept = [*self.ids, *keep]
-        ((n_bytes,),) = self.copses.agg(F.sum(F.length("nodes"))).collect()
-        if n_bytes is None:
-            return df.select(*kept, F.lit(None).cast("double").alias("probability")).limit(0)
-        if n_bytes <= broadcast_bytes:
-            return spread(df).select(*kept, self._broadcast_probability().alias("probability"))
-        rows = df.select(*kept, *_tile_inputs(self.binning, Draws(self.ids, self.settings.seed)))
-        return tiling.vote(rows, df.count(), self.stands, self.copses, kept, self.shard_rows).drop("fold", "candidate")
+        nodes, is_leaf = self.nodes, (self.nodes["first"] < 0).to_numpy()
+        shares, tables = (nodes["label_sum"] / nodes["weight"]).fillna(0.5).to_numpy(), []
+        for settings in wanted:
+            # In preorder, the nodes that pruning cuts off directly follow the node that takes their place.
+            stand_ins = np.maximum.accumulate(np.where(self.pruned(settings)[0], nodes.index, 0))
+            tables.append((settings.n_trees, shares[stand_ins[is_leaf]]))
+        first_leaves = np.unique(nodes["tree"][is_leaf], return_index=True)[1]
+        shared = df.sparkSession.sparkContext.broadcast(tables)
+
+        @F.arrow_udf("array<double>")
+        def mean_shares(leaves: pa.Array) -> pa.Array:
+            places = leaves.flatten().to_numpy().reshape(len(leaves), len(first_leaves)) + first_leaves
+            means = np.column_stack([table[places[:, :n_trees]].mean(axis=1) for n_trees, table in shared.value])
+            return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * means.shape[1], means.ravel())
+
+        reached = self._model.transform(self._space.vectorise(df, keep))
+        leaves = vector_to_array(F.col("leaves")).cast("array<int>")
+        return reached.select(*map(column, keep), mean_shares(leaves).alias("probabilities"))
+
 
-    def _broadcast_probability(self) -> Column:
-        binning, settings = self.binning, self.settings
-        copses = chain.from_iterable(tiling.read_copses(self.copses.toArrow()).values())
-        shared = self.copses.sparkSession.sparkContext.broadcast(list(copses))
+@dataclass(frozen=True)
+class Forest:
+    """A fitted forest. One that had no training rows has no ``trees``, and scores no rows."""
 
-        @F.arrow_udf("double")
-        def mean_share(packed: pa.Array) -> pa.Array:
-            (votes,) = count_votes(shared.value, binning.bin_rows(packed), [settings])
-            return pa.array(votes / (settings.n_trees * WHOLE_VOTE))
+    settings: ForestSettings
+    training: TrainingSet
+    trees: GrownTrees | None
 
-        return mean_share(binning.space.packed())
+    def predict(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """A table's or stream's ids and ``keep`` columns, and ``probability``: the mean weighted share of class 1."""
+        kept = [*self.training.ids, *keep]
+        if self.trees is None:
+            return df.select(*kept, F.lit(None).cast("double").alias("probability")).limit(0)
+        scored = self.trees.probabilities(spread(df), kept, [self.settings])
+        return scored.select(*kept, F.col("probabilities")[0].alias("probability"))
 
     def nodes(self) -> DataFrame:
         """One row per node, as in ``NODE_SCHEMA``. Values up to the threshold go left; the root has id 0."""
-        binning, weight = self.binning, self.settings.positive_weight
-
-        def list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for nodes in chain.from_iterable(tiling.read_copses(batch).values()):
-                    yield _describe(nodes, binning, weight)
-
-        return self.copses.mapInArrow(list_nodes, NODE_SCHEMA)
+        spark, space = self.training.rows.sparkSession, self.training.space
+        if self.trees is None:
+            return small_table(spark, [], NODE_SCHEMA)
+        is_kept, is_split = self.trees.pruned(self.settings)
+        nodes, is_leaf = self.trees.nodes[is_kept], ~is_split[is_kept]
+        parents, is_root = self.trees.nodes.iloc[nodes["parent"]], nodes["parent"].to_numpy() < 0
+        names = pd.Series(np.array(space.names, object)[nodes["feature"]], nodes.index)
+        share = (nodes["label_sum"] / nodes["weight"]).fillna(0)
+        columns = {
+            "tree_no": nodes["tree"],
+            "node_id": nodes["node"],
+            "parent_id": pa.array(parents["node"], mask=is_root),
+            "is_left": pa.array((parents["first"] == nodes.index) != parents["is_flipped"], mask=is_root),
+            "depth": nodes["depth"],
+            "feature": pa.array(names, pa.string(), mask=is_leaf),
+            "threshold": pa.array(names.map(dict(space.cuts)).fillna(nodes["threshold"]), mask=is_leaf),
+            "negatives": (nodes["weight"] - nodes["label_sum"]).round(),
+            "positives": (nodes["label_sum"] / self.settings.positive_weight).round(),
+            "impurity": 2 * share * (1 - share),
+        }
+        return spark.createDataFrame(pa.table(columns), NODE_SCHEMA)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the forest's decrease in Gini impurity; all 0 if no tree splits."""
-        per_feature = self.nodes().where(F.col("feature").isNotNull()).groupBy("feature").agg(F.sum("gain"))
-        gains = dict(per_feature.collect())
+        gains = {}
+        if self.trees is not None:
+            splits = self.trees.nodes[self.trees.pruned(self.settings)[1]]
+            gains = splits.groupby("feature")["gain"].sum().to_dict()
         total = sum(gains.values()) or 1.0
-        return {name: gains.get(name, 0.0) / total for name in self.binning.space.names}
+        return {name: gains.get(position, 0.0) / total for position, name in enumerate(self.training.space.names)}
 
 
-def fit_forest(
-    df: DataFrame,
-    space: FeatureSpace,
-    label: str,
-    ids: Sequence[str],
-    settings: ForestSettings,
-    shard_rows: int | None = None,
-) -> Forest:
-    """Fit on complete rows with unique ``ids``; the same rows give the same forest.
-
-    The table is read three times, so checkpoint it if it is costly to compute.
-    """
-    shard_rows = shard_rows or tiling.rows_per_shard(len(space.names))
-    n_rows, draws = df.count(), Draws(ids, settings.seed)
-    if not n_rows:
-        no_copses = small_table(df.sparkSession, [], tiling.COPSES)
-        return Forest(settings, ids, Binning(space, []), [], no_copses, shard_rows)
-    binning = Binning.learn(df, space, draws, n_rows)
-    rows = spread(df).select(F.col(label).alias("label"), *_tile_inputs(binning, draws))
-    stands, copses = tiling.grow(rows, {0: n_rows}, [settings], len(space.names), shard_rows)
-    return Forest(settings, ids, binning, stands, checkpoint(copses), shard_rows)
-
-
-def _tile_inputs(binning: Binning, draws: Draws) -> list[Column]:
-    return named(folds=[0], key=draws.key("forest"), bins=binning.binned())
+def fit_forest(training: TrainingSet, settings: ForestSettings) -> Forest:
+    """The same rows give the same forest, however they were ordered or partitioned."""
+    return Forest(settings, training, GrownTrees(training, [settings]) if training.n_rows else None)
 
 
 def forest_shape(nodes: DataFrame) -> DataFrame:
@@ -123,32 +194,28 @@ def forest_shape(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _describe(copse: np.ndarray, binning: Binning, positive_weight: float) -> pa.RecordBatch:
-    """A copse in ``NODE_SCHEMA``, with each tree's nodes numbered in the order in which they were made."""
-    index = np.flatnonzero(is_attached(copse))
-    index = index[np.argsort(copse["tree"][index], kind="stable")]
-    nodes = copse[index]
-    node_ids = np.zeros(len(copse), np.int64)
-    node_ids[index] = np.arange(len(nodes)) - np.searchsorted(nodes["tree"], nodes["tree"])
-
-    cuts = np.zeros((len(binning.cuts), N_BINS))
-    for padded, own in zip(cuts, binning.cuts):
-        padded[: len(own)] = own
-    is_root, is_leaf = nodes["parent"] < 0, nodes["left"] == 0
-    negative, positive = nodes["negatives"].astype(float), nodes["positives"] * float(positive_weight)
-    is_mixed = negative * positive > 0
-    return pa.record_batch(
-        {
-            "tree_no": nodes["tree"],
-            "node_id": node_ids[index],
-            "parent_id": pa.array(node_ids[nodes["parent"]], mask=is_root),
-            "is_left": pa.array(copse["left"][nodes["parent"]] == index, mask=is_root),
-            "depth": nodes["depth"],
-            "feature": pa.array(binning.space.names).take(pa.array(nodes["feature"], mask=is_leaf)),
-            "threshold": pa.array(cuts[nodes["feature"], nodes["bin"]], mask=is_leaf),
-            "negatives": nodes["negatives"],
-            "positives": nodes["positives"],
-            "impurity": 2 * negative * positive / np.where(is_mixed, negative + positive, 1) ** 2,
-            "gain": pa.array(nodes["gain"], mask=is_leaf),
-        }
-    )
+def _linked(nodes: pd.DataFrame) -> pd.DataFrame:
+    inner = np.flatnonzero(nodes["first"] >= 0)
+    parents, depths = np.full(len(nodes), -1), np.zeros(len(nodes), np.int32)
+    for child in ("first", "second"):
+        nodes[child] = np.where(nodes[child] >= 0, nodes.index - nodes["node"] + nodes[child], -1)
+        parents[nodes[child].to_numpy()[inner]] = inner
+    for _ in range(MAX_DEPTH):
+        depths = np.where(parents < 0, 0, depths[parents] + 1)
+    return nodes.assign(parent=parents, depth=depths)
+
+
+def _best_first(nodes: pd.DataFrame, may_split: np.ndarray, n_splits: int) -> np.ndarray:
+    """In each tree, the first ``n_splits`` splits when the one of highest gain among those on offer is always made."""
+    gains, children = nodes["gain"].to_numpy(), nodes[["first", "second"]].to_numpy()
+    is_split = np.zeros(len(nodes), bool)
+    for root in np.flatnonzero(may_split & (nodes["parent"] < 0)):
+        offers = [(-gains[root], root)]
+        for _ in range(n_splits):
+            if not offers:
+                break
+            _, best = heapq.heappop(offers)
+            is_split[best] = True
+            for child in children[best][may_split[children[best]]]:
+                heapq.heappush(offers, (-gains[child], child))
+    return is_split

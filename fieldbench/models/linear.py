@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +28,9 @@ class LinearModel:
     coefficients: Mapping[str, float]
     n_rows: int
 
-    def prediction(self) -> Column:
+    def prediction(self, feature: Callable[[str], Column] = column) -> Column:
         """A plain expression, so it scores tables and streams alike without leaving the JVM."""
-        return add_up([F.lit(self.intercept), *(column(name) * value for name, value in self.coefficients.items())])
+        return add_up([F.lit(self.intercept), *(feature(name) * value for name, value in self.coefficients.items())])
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LinearModel | None:

@@ -1,23 +1,26 @@
-"""Logistic regression by Newton's method.
+"""Logistic regression. A fit minimises half the sum of the squared coefficients plus ``c`` times the weighted log
+loss; the intercept is not penalised.
 
-The fit minimises half the sum of the squared coefficients plus the weighted log loss; the intercept is not
-penalised. A Newton step costs one pass over the table and about ten reach the optimum to ten digits, where a
-quasi-Newton solver needs hundreds of passes. That suits up to a few thousand features.
+For a few numeric columns, about ten Newton steps of one pass each reach the optimum to ten digits. Wide and sparse
+features go to MLlib, whose quasi-Newton solver needs many more passes but no Hessian.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.models.features import FeatureSpace
+from fieldbench.functions.columns import column, quoted
+from fieldbench.models.features import FEATURES, TrainingSet
 from fieldbench.models.linear import INTERCEPT, LinearModel
 from fieldbench.runtime import cached, spread
 
@@ -27,31 +30,89 @@ _LAST_STEP = 1e-5
 _FAN_IN = 32
 
 
-def _derivatives(
-    numbers: np.ndarray, active: np.ndarray, labels: np.ndarray, positive_weight: float, theta: np.ndarray
-) -> np.ndarray:
-    """Loss, gradient and Hessian of an unpacked batch at ``theta`` (intercept first), as one vector that adds up."""
-    dense, slots, size = np.column_stack([np.ones(len(labels)), numbers]), active.T + 1, len(theta) + 1
-    n_dense, weights = dense.shape[1], np.where(labels == 1, positive_weight, 1.0)
-    margin = dense @ theta[:n_dense] + np.append(theta, 0)[slots].sum(axis=0)
+def fit_logistic(
+    df: DataFrame, features: Sequence[str], label: str, positive_weight: float = 1.0, c: float = 1.0
+) -> LinearModel:
+    """Fit the log odds of a 0/1 label on complete rows. The features are taken as they are; scale them first."""
+    if not c > 0:
+        raise ValueError("The inverse penalty strength must be positive.")
+    with cached(spread(df).select(_as_array(features), F.col(label).alias("label"))) as rows:
+        ((n_rows, n_positive),) = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
+        if not 0 < n_positive < n_rows:
+            raise ValueError("Logistic regression needs both labels.")
+        n_partitions = rows.rdd.getNumPartitions()
+
+        def derivatives(theta: np.ndarray) -> np.ndarray:
+            def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+                return _derivatives(_as_matrix(batch["x"]), batch["label"].to_numpy(), positive_weight, theta)
+
+            return c * _sum_over_batches(rows, of_batch, n_partitions)
+
+        start = np.r_[math.log(positive_weight * n_positive / (n_rows - n_positive)), np.zeros(len(features))]
+        intercept, *coefficients = _minimise(derivatives, start).tolist()
+    return LinearModel(intercept, dict(zip(features, coefficients)), n_rows)
+
+
+def probability(log_odds: LinearModel, feature: Callable[[str], Column] = column) -> Column:
+    return 1 / (1 + F.exp(-log_odds.prediction(feature)))
+
+
+def fit_sparse_logistic(training: TrainingSet, positions: Sequence[int]) -> PipelineModel:
+    """An unweighted fit on the features at these positions, whose last stage is MLlib's model."""
+    chosen = VectorSlicer(inputCol=FEATURES, outputCol="chosen", indices=list(map(int, positions)))
+    learner = LogisticRegression(
+        featuresCol="chosen", regParam=1 / training.n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-9
+    )
+    return Pipeline(stages=[chosen, learner]).fit(training.rows)
+
+
+def fit_logistic_per_series(
+    df: DataFrame, key: str, features: Sequence[str], label: str, positive_weight: float = 1.0
+) -> DataFrame:
+    """One model per daily series that has both labels, on features standardised within the series.
+
+    Returns ``key``, ``term``, ``coefficient`` and ``n_train``. The calendar bounds a series (see
+    ``DailySeries``), so each is fitted within one task and the table is read once, not once per step.
+    A series with an infinite value has no optimum; it gets null coefficients and the others go on.
+    """
+    terms = [INTERCEPT, *features]
+
+    def fit_series(series: pa.Table) -> pa.Table:
+        x, labels = _standardised(_as_matrix(series["x"].combine_chunks())), series[label].to_numpy()
+        if labels.min() == labels.max():
+            theta = []
+        elif np.isfinite(x).all():
+            theta = _minimise(partial(_derivatives, x, labels, positive_weight), np.zeros(len(terms)))
+        else:
+            theta = [None] * len(terms)
+        return pa.table({key: series[key][:1], "theta": pa.array([theta], pa.list_(pa.float64())), "n_train": [len(x)]})
+
+    schema = f"{key} {dict(df.dtypes)[key]}, theta array<double>, n_train bigint"
+    fits = df.select(key, label, _as_array(features)).groupBy(key).applyInArrow(fit_series, schema)
+    by_term = fits.select(key, "n_train", F.posexplode("theta").alias("position", "coefficient"))
+    return by_term.select(key, F.get(F.lit(terms), "position").alias("term"), "coefficient", "n_train")
+
+
+def _as_array(features: Sequence[str]) -> Column:
+    return F.array(*map(quoted, features)).cast("array<double>").alias("x")
+
+
+def _as_matrix(arrays: pa.ListArray) -> np.ndarray:
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
+def _derivatives(x: np.ndarray, labels: np.ndarray, positive_weight: float, theta: np.ndarray) -> np.ndarray:
+    """Loss, gradient and Hessian of a batch at ``theta`` (intercept first), as one vector that adds up."""
+    design, weights = np.column_stack([np.ones(len(labels)), x]), np.where(labels == 1, positive_weight, 1.0)
+    margin = design @ theta
     softplus = np.logaddexp(0, margin)
     error, curvature = weights * (np.exp(margin - softplus) - labels), weights * np.exp(margin - 2 * softplus)
+    hessian = np.multiply(design.T, curvature, order="C") @ design
+    return np.concatenate([[weights @ (softplus - labels * margin)], error @ design, hessian.ravel()])
+
 
-    gradient, hessian, curved = np.zeros(size), np.zeros((size, size)), np.multiply(dense.T, curvature, order="C")
-    gradient[:n_dense], hessian[:n_dense, :n_dense] = error @ dense, curved @ dense
-    # A product with an indicator is a sum over its rows, so the cost doesn't grow with the number of levels.
-    for slot in slots:
-        gradient += np.bincount(slot, error, size)
-        mixed = np.array([np.bincount(slot, values, size) for values in curved])
-        hessian[:n_dense] += mixed
-        hessian[:, :n_dense] += mixed.T
-        for other in slots:
-            np.add.at(hessian.ravel(), slot * size + other, curvature)
-    return np.concatenate([[weights @ (softplus - labels * margin)], gradient[:-1], hessian[:-1, :-1].ravel()])
-
-
-def _minimise(derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """Newton's method on the penalised loss over the ``free`` parameters, halving any step that overshoots."""
+def _minimise(derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """Newton's method on the penalised loss, halving any step that overshoots."""
     size = len(start)
     penalty = np.r_[0.0, np.ones(size - 1)]
     theta, step, lowest = start, np.zeros(size), math.inf
@@ -65,8 +126,7 @@ def _minimise(derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray
             step /= 2
             continue
         theta, lowest = trial, loss
-        hessian = hessian.reshape(size, size) + np.diag(penalty)
-        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], (gradient + penalty * theta)[free])
+        step = np.linalg.solve(hessian.reshape(size, size) + np.diag(penalty), gradient + penalty * theta)
         if np.abs(step).max() < _LAST_STEP:
             return theta - step
     raise ArithmeticError("Logistic regression did not converge.")
@@ -91,83 +151,6 @@ def _add_totals(batch: pa.RecordBatch) -> np.ndarray:
     return sum(map(np.frombuffer, batch["total"].to_pylist()))
 
 
-class LogisticProblem:
-    """Training rows that stay on the executors while models are fitted on subsets of their features."""
-
-    def __init__(self, rows: DataFrame, space: FeatureSpace, positive_weight: float) -> None:
-        self._rows, self._space, self._positive_weight = rows, space, positive_weight
-        self.n_rows, self._n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()[0]
-        self._n_partitions = rows.rdd.getNumPartitions()
-
-    def solve(self, positions: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-        """The intercept and the coefficients of the features at ``positions``."""
-        space, weight = self._space, self._positive_weight
-        if not 0 < self._n_positive < self.n_rows:
-            raise ValueError("Logistic regression needs both labels.")
-        free, initial = np.r_[0, positions + 1], np.zeros(len(space.names) + 1)
-        if start is None:
-            initial[0] = math.log(weight * self._n_positive / (self.n_rows - self._n_positive))
-        else:
-            initial[free] = start
-
-        def derivatives(theta: np.ndarray) -> np.ndarray:
-            def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-                return _derivatives(*space.unpack(batch["features"]), batch["label"].to_numpy(), weight, theta)
-
-            return _sum_over_batches(self._rows, of_batch, self._n_partitions)
-
-        return _minimise(derivatives, initial, free)[free]
-
-
-@contextmanager
-def logistic_problem(
-    df: DataFrame, space: FeatureSpace, label: str, positive_weight: float = 1.0
-) -> Iterator[LogisticProblem]:
-    with cached(spread(df).select(space.packed().alias("features"), F.col(label).alias("label"))) as rows:
-        yield LogisticProblem(rows, space, positive_weight)
-
-
-def fit_logistic(df: DataFrame, features: Sequence[str], label: str, positive_weight: float = 1.0) -> LinearModel:
-    """Fit the log odds of a 0/1 label on complete rows. The features are taken as they are; scale them first."""
-    with logistic_problem(df, FeatureSpace(features), label, positive_weight) as problem:
-        intercept, *coefficients = problem.solve(np.arange(len(features))).tolist()
-        return LinearModel(intercept, dict(zip(features, coefficients)), problem.n_rows)
-
-
-def probability(log_odds: LinearModel) -> Column:
-    return 1 / (1 + F.exp(-log_odds.prediction()))
-
-
-def fit_logistic_per_series(
-    df: DataFrame, key: str, features: Sequence[str], label: str, positive_weight: float = 1.0
-) -> DataFrame:
-    """One model per daily series that has both labels, on features standardised within the series.
-
-    Returns ``key``, ``term``, ``coefficient`` and ``n_train``. The calendar bounds a series (see
-    ``DailySeries``), so each is fitted within one task and the table is read once, not once per step.
-    A series with an infinite value has no optimum; it gets null coefficients and the others go on.
-    """
-    space, terms = FeatureSpace(features), [INTERCEPT, *features]
-
-    def fit_series(series: pa.Table) -> pa.Table:
-        (x, active), labels = space.unpack(series["features"].combine_chunks()), series[label].to_numpy()
-        x = _standardised(x)
-        if labels.min() == labels.max():
-            theta = []
-        elif np.isfinite(x).all():
-            derivatives = partial(_derivatives, x, active, labels, positive_weight)
-            theta = _minimise(derivatives, np.zeros(len(terms)), np.arange(len(terms)))
-        else:
-            theta = [None] * len(terms)
-        return pa.table({key: series[key][:1], "theta": pa.array([theta], pa.list_(pa.float64())), "n_train": [len(x)]})
-
-    rows = df.select(key, label, space.packed().alias("features"))
-    schema = f"{key} {dict(df.dtypes)[key]}, theta array<double>, n_train bigint"
-    fits = rows.groupBy(key).applyInArrow(fit_series, schema)
-    by_term = fits.select(key, "n_train", F.posexplode("theta").alias("position", "coefficient"))
-    return by_term.select(key, F.get(F.lit(terms), "position").alias("term"), "coefficient", "n_train")
-
-
 def _standardised(x: np.ndarray) -> np.ndarray:
     """Z-scores by column; a constant column becomes 0."""
     with np.errstate(invalid="ignore", over="ignore"):

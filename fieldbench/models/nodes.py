@@ -1,0 +1,36 @@
+"""The nodes of a tree ensemble that MLlib has fitted, as a table."""
+
+from __future__ import annotations
+
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldbench.functions.columns import named
+from fieldbench.runtime import new_run_folder
+from fieldbench.sources.files import literal_path
+
+_SAVED_NODES = """
+    treeID int, nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int,
+    rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+
+
+def saved_nodes(spark: SparkSession, model: MLWritable) -> DataFrame:
+    """Save an ensemble of regression trees to the shared folder, and read its nodes from there.
+
+    Within a ``tree`` each ``node`` is numbered in preorder. It has ``n_rows``, their ``weight`` and their weighted
+    ``label_sum``. A leaf has -1 for its ``first`` and ``second`` child and its ``feature``. An inner node's ``gain``
+    is the decrease in weighted squared error. The values up to its ``threshold``, which is 0.5 for a binary feature,
+    go to the first child unless ``is_flipped``.
+    """
+    folder = new_run_folder(spark, "trees")
+    model.save(folder)
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{literal_path(folder)}/data").select("treeID", "nodeData.*")
+    weight, label_sum = F.col("impurityStats")[0], F.col("impurityStats")[1]
+    is_binary, cut = F.col("split.numCategories") > 0, F.get("split.leftCategoriesOrThreshold", 0)
+    return saved.select(
+        *named(tree=F.col("treeID"), node=F.col("id"), first=F.col("leftChild"), second=F.col("rightChild")),
+        *named(n_rows=F.col("rawCount"), weight=weight, label_sum=label_sum, gain=F.col("gain") * weight),
+        *named(feature=F.col("split.featureIndex"), threshold=F.when(is_binary, 0.5).otherwise(cut)),
+        (is_binary & (cut == 1)).alias("is_flipped"),
+    )

@@ -5,6 +5,7 @@ Statistics are one row per table. They are fetched and applied as constants, so
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fieldbench.functions.columns import column, quoted, record
-from fieldbench.functions.numeric import flag, number
+from fieldbench.functions.numeric import number
 from fieldbench.runtime import collect_bounded
 
-MAX_LEVELS = 2000
+# A model holds a parameter per level on every executor, which sets this bound.
+MAX_LEVELS = 5_000_000
 
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -100,16 +102,13 @@ def level_counts(df: DataFrame, names: Sequence[str]) -> dict[str, int]:
     return {name: counts.get(place, 0) for place, name in enumerate(names)}
 
 
-def indicators(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """A 0/1 expression named ``<column>_<level>`` for every level; a missing value is 0 in all of them."""
-    return {f"{name}_{level}": flag(column(name) == level) for name in levels for level in levels[name]}
-
-
-def one_hot(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the named columns by their ``indicators``. Numeric ones among them stay as they are."""
-    texts = [name for name in names if name not in numeric_columns(df)]
-    encoded = [value.alias(name) for name, value in indicators(category_levels(df, texts)).items()]
-    return df.select(*[column(name) for name in df.columns if name not in texts], *encoded)
+def two_valued_columns(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """Those of the named numeric columns that have exactly two finite values, each with their midpoint."""
+    extremes = column_statistics(df, names, "min", "max").items()
+    varying = {name: (low, high) for name, (low, high) in extremes if low != high and math.isfinite(high - low)}
+    others = [F.bool_or((column(name) > low) & (column(name) < high)) for name, (low, high) in varying.items()]
+    has_others = df.agg(*others).collect()[0] if varying else ()
+    return {name: low / 2 + high / 2 for (name, (low, high)), more in zip(varying.items(), has_others) if not more}
 
 
 def feature_cells(

@@ -20,8 +20,9 @@ class DailySeries:
     and copies first, with ``ordering.latest``; that is an aggregation, which spreads a hot series by day.
     """
 
-    def __init__(self, keys: Sequence[str], day: str) -> None:
-        self._window = Window.partitionBy(*keys).orderBy(day)
+    def __init__(self, keys: Sequence[str], day: str, *tie_breaks: str) -> None:
+        self.columns = [*keys, day, *tie_breaks]
+        self._window = Window.partitionBy(*keys).orderBy(day, *tie_breaks)
 
     def lagged(self, value: Column, rows: int = 1) -> Column:
         return F.lag(value, rows).over(self._window)
@@ -50,6 +51,10 @@ class DailySeries:
         """1 if the next row's ``change`` is positive, else 0, also in the last row."""
         return binarize(F.lead(change).over(self._window), 0, inclusive=False)
 
+    def is_last(self) -> Column:
+        """Whether the row ends its series, so that its next direction is not known yet."""
+        return F.lead(F.lit(False), 1, True).over(self._window)
+
     def with_momentum(self, df: DataFrame, price: str) -> DataFrame:
         """Add ``filled_price`` and ``MOMENTUM_COLUMNS``: its return, the one before and their rolling means."""
         ret = F.col("ret")

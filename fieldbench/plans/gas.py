@@ -3,35 +3,35 @@
 from __future__ import annotations
 
 import datetime
-import logging
-from functools import partial
+from collections.abc import Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import named
 from fieldbench.functions.numeric import row_mean
-from fieldbench.models.features import FeatureSpace
-from fieldbench.models.forest import Forest, fit_forest
+from fieldbench.models.features import FeatureSpace, TrainingSet
+from fieldbench.models.forest import Forest, ForestSettings, fit_forest
+from fieldbench.models.linear import INTERCEPT, LinearModel
 from fieldbench.models.logistic import fit_logistic, fit_logistic_per_series, probability
 from fieldbench.models.search import cross_validate, draw_settings, trial_table, walk_forward_folds
-from fieldbench.models.trees import ForestSettings
 from fieldbench.operators import curves, evaluate, splits
 from fieldbench.operators.ordering import latest
 from fieldbench.operators.prepare import Scaling, drop_incomplete, without_nans
 from fieldbench.operators.timeseries import DailySeries
+from fieldbench.plans.landing import delivered_files, ingest_markets
 from fieldbench.runtime import checkpoint, in_parallel, small_table
 from fieldbench.sources.sinks import JobOutput
 from fieldbench.sources.tables import GAS_MEASURES, read_table
 
-log = logging.getLogger(__name__)
-
 HUB, DAY, LABEL = "hub_id", "trade_date", "price_up"
 KEY = [HUB, DAY]
 # Calendar columns, price levels and the storage report flag are left out: they would leak the date.
 FEATURES = (
     "storage_bcf ret curve_spread storage_change hdd_total cdd_total net_weather ret_1 ret_3 ret_5 ret_10"
 ).split()
+PROBABILITIES = {"logistic": "logistic_probability", "forest": "forest_probability"}
 FIRST_TEST_DAY = datetime.date(2022, 1, 1)
 ROWS_PER_STORAGE_REPORT = 7
 N_FOLDS = 5
@@ -54,28 +54,40 @@ def current_market(deliveries: DataFrame) -> DataFrame:
     return latest(measures, KEY, ["loaded_at"])
 
 
-def direction_features(market: DataFrame) -> DataFrame:
-    """``FEATURES``, the storage report flag and the next-day label, for the days that have every feature."""
-    series, storage = DailySeries([HUB], DAY), F.col("storage_bcf")
+def direction_features(market: DataFrame, drop_last: bool = False) -> DataFrame:
+    """The ``series_features`` of every hub of a ``current_market``."""
     heating, cooling = (row_mean([F.col(c) for c in market.columns if c.startswith(p)]) for p in ("hdd_", "cdd_"))
-    levels = named(
+    days = market.withColumns({"hdd_total": heating, "cdd_total": cooling})
+    return series_features(days, DailySeries([HUB], DAY), drop_last)
+
+
+def series_features(days: DataFrame, series: DailySeries, drop_last: bool = False) -> DataFrame:
+    """``FEATURES``, the storage report flag and the next-day label, for the days that have every feature.
+
+    The last day of a series has the label 0, although its next move is unknown; ``drop_last`` leaves it out.
+    """
+    storage = F.col("storage_bcf")
+    spreads = named(
         curve_spread=F.col("contract_2_price") - F.col("contract_1_price"),
-        hdd_total=heating,
-        cdd_total=cooling,
-        net_weather=heating - cooling,
+        net_weather=F.col("hdd_total") - F.col("cdd_total"),
     )
     history = {
         "storage_change": series.diff(storage, ROWS_PER_STORAGE_REPORT),
         "storage_update": series.change_flag(storage),
         LABEL: series.next_direction(F.col("ret")),
+        "is_dropped": series.is_last() if drop_last else F.lit(False),
     }
-    days = series.with_momentum(market.select(*KEY, "spot_price", storage, *levels), "spot_price")
-    return drop_incomplete(days.withColumns(history), FEATURES).select(*KEY, *FEATURES, "storage_update", LABEL)
+    levels = days.select(*series.columns, "spot_price", storage, "hdd_total", "cdd_total", *spreads)
+    kept = series.with_momentum(levels, "spot_price").withColumns(history).where(~F.col("is_dropped"))
+    return drop_incomplete(kept, FEATURES).select(*series.columns, *FEATURES, "storage_update", LABEL)
 
 
-def gas_direction_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return the model-ready table of ``direction_features``."""
-    return JobOutput(spark, "gas_direction_features", output_dir).table("features", _read_features(spark, data_dir))
+def gas_direction_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_last: bool = False
+) -> DataFrame:
+    """Write and return the model-ready table of features, with or without each hub's last day."""
+    features = direction_features(_read_market(spark, data_dir), drop_last)
+    return JobOutput(spark, "gas_direction_features", output_dir).table("features", features)
 
 
 def gas_time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +113,14 @@ def gas_hub_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_logistic_per_series(_training_days(_read_features(spark, data_dir)), HUB, FEATURES, LABEL, UP_WEIGHT)
 
 
+def gas_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coefficients of the logistic baseline of all hubs, on standardised features."""
+    model, rows = DirectionStudy(_read_features(spark, data_dir)).models.fit_logistic()[1], []
+    if model:
+        rows = [(*term, model.n_rows) for term in {INTERCEPT: model.intercept, **model.coefficients}.items()]
+    return small_table(spark, rows, "term string, coefficient double, n_train bigint")
+
+
 def gas_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test day's probability of a rise, by the logistic baseline of all hubs."""
     return DirectionStudy(_read_features(spark, data_dir)).logistic_scores()
@@ -108,29 +128,29 @@ def gas_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gas_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test day's probability of a rise, by the random forest of all hubs."""
-    study = DirectionStudy(_read_features(spark, data_dir))
-    return study.forest_scores(study.fit_forest()).select(*KEY, LABEL, "probability")
+    return DirectionStudy(_read_features(spark, data_dir)).forest_scores().select(*KEY, LABEL, "probability")
 
 
 def gas_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much the forest relies on them."""
-    return _importance_table(spark, DirectionStudy(_read_features(spark, data_dir)).fit_forest())
+    return _importance_table(spark, DirectionStudy(_read_features(spark, data_dir)).models.fit_forest())
 
 
 def gas_storage_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hub, storage report days against other test days: direction, volatility and the forest's accuracy."""
     study = DirectionStudy(_read_features(spark, data_dir))
-    return study.storage_events(checkpoint(study.forest_scores(study.fit_forest())))
+    return study.storage_events(checkpoint(study.forest_scores()))
 
 
-def gas_walk_forward_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest settings, ranked by ROC AUC on folds that follow each other in time."""
+def gas_walk_forward_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Random forest settings, ranked by ROC AUC on folds that follow each other in time. Writes the best one."""
     train = checkpoint(_training_days(_read_features(spark, data_dir)))
     folds = walk_forward_folds(F.col(DAY), splits.pooled_fold_starts(train, DAY, N_FOLDS))
     candidates = draw_settings(FOREST, SEARCH_CHOICES, SEARCH_SIZE)
     trials = cross_validate(train, FeatureSpace(FEATURES), LABEL, KEY, candidates, folds)
-    log.info("Best setting: %s with ROC AUC %s", trials[0].settings, trials[0].mean_auc)
-    return trial_table(spark, trials).select("setting_rank", *SEARCH_CHOICES, "mean_auc")
+    ranked = trial_table(spark, trials).select("setting_rank", *SEARCH_CHOICES, "mean_auc")
+    JobOutput(spark, "gas_walk_forward_search", output_dir).table("best_setting", ranked.where("setting_rank = 1"))
+    return ranked
 
 
 def gas_direction_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,84 +160,156 @@ def gas_direction_study(spark: SparkSession, data_dir: str, output_dir: str | No
     The thresholds are tuned on the test days themselves, so the F1 values are somewhat optimistic.
     """
     study = DirectionStudy(_read_features(spark, data_dir))
-    by_logistic, forest = in_parallel(spark, [study.logistic_scores, study.fit_forest])
-    by_forest = checkpoint(study.forest_scores(forest))
-    scored = _as_model("logistic", by_logistic).unionByName(_as_model("forest", by_forest))
-    sweep = checkpoint(evaluate.threshold_sweep(scored, ["model"]))
-    best = evaluate.best_threshold(sweep, ["model"])
-
-    reports = JobOutput(spark, "gas_direction_study", output_dir).tables(
-        comparison=partial(study.comparison, scored, best),
-        split_summary=study.split_summary(),
-        threshold_sweep=evaluate.binary_metrics(sweep),
-        class_report=evaluate.classification_report(best, ["model"]),
-        roc_curves=partial(curves.roc_curve, scored, ["model"]),
-        feature_importance=partial(_importance_table, spark, forest),
-        storage_events=partial(study.storage_events, by_forest),
-    )
-    return reports["comparison"]
+    scored, forest = study.models.score(study.test)
+    return study.write_reports(scored, forest, JobOutput(spark, "gas_direction_study", output_dir))
 
 
-class DirectionStudy:
-    """A table of ``direction_features``, split in time. Models exist only if training holds both classes."""
+def gas_file_direction_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str = ""
+) -> DataFrame:
+    """The whole job from delivered workbooks and CSV files: both models' probability of a rise for every day.
 
-    def __init__(self, features: DataFrame, first_test_day: datetime.date = FIRST_TEST_DAY) -> None:
-        self._days = checkpoint(splits.time_split(features, DAY, first_test_day))
-        self._train, self._test = (self._days.where(splits.side(name)) for name in ("train", "test"))
-        self._train_sizes, self._test_sizes = splits.class_sizes(
-            self._days, LABEL, [splits.side("train"), splits.side("test")]
-        )
+    Each folder is one series, which its one file bounds. Writes the reports of ``gas_file_ingest`` and of
+    ``gas_direction_study``.
+    """
+    output = JobOutput(spark, "gas_file_direction_study", output_dir)
+    days = ingest_markets(delivered_files(spark, data_dir, drop_folder), output)
+    study = DirectionStudy(series_features(days, DailySeries(["folder"], DAY, "row_no")), ["folder", "row_no"])
+    scored, forest = study.models.score(study.days)
+    study.write_reports(scored.where(splits.side("test")), forest, output)
+    return scored.select("folder", "row_no", DAY, splits.SPLIT, LABEL, *PROBABILITIES.values())
 
-    def split_summary(self) -> DataFrame:
-        return splits.split_summary(self._days, DAY, LABEL)
 
-    def logistic_scores(self) -> DataFrame:
-        if not all(self._train_sizes):
-            return self._unscored().select(*KEY, LABEL, "probability").limit(0)
+def gas_next_day_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
+) -> DataFrame:
+    """The whole forecast: train on all days of known outcome, and write each hub's chance that its next price rises.
+
+    A hub whose last day lacks a feature has null probabilities. ``c`` is the logistic model's inverse penalty.
+    """
+    market = checkpoint(_read_market(spark, data_dir))
+    hubs = market.groupBy(HUB).agg(F.max(DAY).alias("last_date"))
+    days = checkpoint(direction_features(market).join(hubs, HUB))
+    models = DirectionModels(days.where(F.col(DAY) < F.col("last_date")), KEY, c)
+    scored, _ = models.score(days.where(F.col(DAY) == F.col("last_date")))
+    forecast = hubs.join(scored.select(HUB, DAY, *PROBABILITIES.values()), HUB, "left")
+    facts = named(has_features=F.col(DAY).isNotNull(), n_train=F.lit(sum(models.class_sizes)).cast("bigint"))
+    forecast = forecast.select(HUB, "last_date", *facts, *PROBABILITIES.values())
+    return JobOutput(spark, "gas_next_day_forecast", output_dir).table("forecast", forecast)
+
+
+class DirectionModels:
+    """The logistic baseline and the forest for stored training days. Neither exists unless both classes occur."""
+
+    def __init__(self, train: DataFrame, key: Sequence[str], c: float = 1.0) -> None:
+        self._train, self._key, self._c = train, key, c
+        (self.class_sizes,) = splits.class_sizes(train, LABEL, [F.lit(True)])
+        self.exist = all(self.class_sizes)
+
+    def fit_logistic(self) -> tuple[Scaling, LinearModel | None]:
+        """The standardisation, and the model of the standardised features."""
         scaling = Scaling.standard(self._train, FEATURES)
-        model = fit_logistic(scaling.apply(self._train), FEATURES, LABEL, UP_WEIGHT)
-        return scaling.apply(self._test).select(*KEY, LABEL, probability(model).alias("probability"))
+        if not self.exist:
+            return scaling, None
+        return scaling, fit_logistic(scaling.apply(self._train), FEATURES, LABEL, UP_WEIGHT, self._c)
+
+    def logistic_probability(self) -> Column:
+        """Fit the logistic model, and give its probability as an expression over the unscaled features."""
+        scaling, model = self.fit_logistic()
+        return probability(model, scaling.scaled) if model else _unknown()
+
+    def fit_forest(self) -> Forest | None:
+        if not self.exist:
+            return None
+        return fit_forest(TrainingSet.of(self._train, FeatureSpace(FEATURES), LABEL, self._key), FOREST)
+
+    def score(self, days: DataFrame) -> tuple[DataFrame, Forest | None]:
+        """Fit both models. Returns the days, stored with both ``PROBABILITIES``, and the forest."""
+        logistic, forest = in_parallel(days.sparkSession, [self.logistic_probability, self.fit_forest])
+        others = [name for name in days.columns if name not in self._key]
+        scored = forest.predict(days, others) if forest else days.withColumn("probability", _unknown())
+        scored = scored.withColumnRenamed("probability", PROBABILITIES["forest"])
+        return checkpoint(scored.withColumn(PROBABILITIES["logistic"], logistic)), forest
+
+
+class DirectionStudy:
+    """A table of ``series_features``, split in time. The first column of its unique ``key`` names the series."""
 
-    def fit_forest(self, settings: ForestSettings = FOREST) -> Forest | None:
-        return fit_forest(self._train, FeatureSpace(FEATURES), LABEL, KEY, settings) if all(self._train_sizes) else None
+    def __init__(self, features: DataFrame, key: Sequence[str] = KEY) -> None:
+        self.days, self._key = checkpoint(splits.time_split(features, DAY, FIRST_TEST_DAY)), key
+        self.test = self.days.where(splits.side("test"))
+        self.models = DirectionModels(self.days.where(splits.side("train")), key)
 
-    def forest_scores(self, forest: Forest | None) -> DataFrame:
-        """The test days with their probability and what ``storage_events`` needs."""
+    def logistic_scores(self) -> DataFrame:
+        """The test days with their ``probability``; none without a model."""
+        scored = self.test.select(*self._key, LABEL, self.models.logistic_probability().alias("probability"))
+        return scored.where(F.lit(self.models.exist))
+
+    def forest_scores(self) -> DataFrame:
+        """The same for the forest, with the columns that ``storage_events`` needs."""
+        forest = self.models.fit_forest()
         if forest is None:
-            return self._unscored().limit(0)
-        return forest.predict(self._test, keep=[LABEL, "ret", "storage_update"])
+            return self.test.withColumn("probability", _unknown()).limit(0)
+        return forest.predict(self.test, keep=[LABEL, "ret", "storage_update"])
 
     def storage_events(self, forest_scores: DataFrame) -> DataFrame:
-        """The event study per hub. Without a tuned threshold there are no predictions, and no accuracies."""
-        days, threshold = self._unscored(), None
+        """The event study per series. Without a tuned threshold there are no predictions, and no accuracies."""
+        days, prediction = self.test, F.lit(None).cast("int")
         if self._can_tune():
             sweep = evaluate.threshold_sweep(_as_model("forest", forest_scores), ["model"])
             (best,) = evaluate.best_threshold(sweep, ["model"]).collect()
-            days, threshold = forest_scores, best.threshold_pct / 100
-        prediction = (F.col("probability") >= F.lit(threshold)).cast("int")
-        return evaluate.event_study(days, F.col("storage_update") == 1, F.col("ret"), F.col(LABEL), prediction, [HUB])
+            days, prediction = forest_scores, (F.col("probability") >= best.threshold_pct / 100).cast("int")
+        is_event = F.col("storage_update") == 1
+        return evaluate.event_study(days, is_event, F.col("ret"), F.col(LABEL), prediction, self._key[:1])
+
+    def write_reports(self, test_scores: DataFrame, forest: Forest | None, output: JobOutput) -> DataFrame:
+        """Write all reports on the test days as ``DirectionModels.score`` gives them, and return the comparison."""
+        known = test_scores.where(F.lit(self.models.exist))
+        by_model = {model: known.withColumn("probability", F.col(name)) for model, name in PROBABILITIES.items()}
+        scored = _as_model("logistic", by_model["logistic"]).unionByName(_as_model("forest", by_model["forest"]))
+        sweep = checkpoint(evaluate.threshold_sweep(scored, ["model"]))
+        best = evaluate.best_threshold(sweep, ["model"])
+        reports = output.tables(
+            comparison=partial(self._comparison, scored, best),
+            split_summary=splits.split_summary(self.days, DAY, LABEL),
+            threshold_sweep=evaluate.binary_metrics(sweep),
+            class_report=evaluate.classification_report(best, ["model"]),
+            roc_curves=partial(curves.roc_curve, scored, ["model"]),
+            feature_importance=partial(_importance_table, self.days.sparkSession, forest),
+            storage_events=partial(self.storage_events, by_model["forest"]),
+        )
+        return reports["comparison"]
 
-    def comparison(self, scored: DataFrame, best_counts: DataFrame) -> DataFrame:
+    def _comparison(self, scored: DataFrame, best_counts: DataFrame) -> DataFrame:
         """One row per model: its counts and measures at its best threshold, and how well it ranks the days."""
         measures = evaluate.binary_metrics(best_counts).join(curves.ranking_metrics(scored, ["model"]), "model")
         return measures.where(F.lit(self._can_tune())).select(
             "model",
-            F.lit(sum(self._train_sizes)).cast("bigint").alias("n_train"),
+            F.lit(sum(self.models.class_sizes)).cast("bigint").alias("n_train"),
             F.lit(sum(self._test_sizes)).cast("bigint").alias("n_test"),
             (F.col("threshold_pct") / 100).alias("threshold"),
             *evaluate.CELLS,
             *("accuracy", "f1_up", "roc_auc", "average_precision"),
         )
 
+    @cached_property
+    def _test_sizes(self) -> tuple[int, int]:
+        return splits.class_sizes(self.test, LABEL, [F.lit(True)])[0]
+
     def _can_tune(self) -> bool:
-        return all(self._train_sizes) and all(self._test_sizes)
+        return self.models.exist and all(self._test_sizes)
 
-    def _unscored(self) -> DataFrame:
-        return self._test.withColumn("probability", F.lit(None).cast("double"))
+
+def _read_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_market(read_table(spark, data_dir, "gas_market"))
 
 
 def _read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return direction_features(current_market(read_table(spark, data_dir, "gas_market")))
+    return direction_features(_read_market(spark, data_dir))
+
+
+def _unknown() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _training_days(features: DataFrame) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from fieldbench.functions.columns import named
 from fieldbench.functions.draws import Draws
 from fieldbench.functions.numeric import flag, number
-from fieldbench.models.features import FeatureSpace
-from fieldbench.models.forest import Forest, fit_forest, forest_shape
+from fieldbench.models.features import FeatureSpace, TrainingSet
+from fieldbench.models.forest import Forest, ForestSettings, fit_forest, forest_shape
 from fieldbench.models.search import cross_validate, draw_settings, held_out_folds, trial_table
-from fieldbench.models.trees import ForestSettings
 from fieldbench.operators import curves, distribution, evaluate, prepare, profile, splits
 from fieldbench.operators.profile import VALUE
 from fieldbench.operators.splits import SPLIT, side
@@ -111,11 +110,11 @@ def survey_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return HealthStudy(_read_interviews(spark, data_dir)).scores().withColumn("prediction", flag(_predicts_good()))
 
 
-def survey_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuned forest as a table of nodes. Its size is logged."""
+def survey_tree_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The tuned forest as a table of nodes. Writes it beside the mean and greatest size and depth of its trees."""
     nodes = HealthStudy(_read_interviews(spark, data_dir)).nodes()
-    log.info("Shape of the forest: %s", forest_shape(nodes).collect()[0].asDict())
-    return nodes
+    output = JobOutput(spark, "survey_tree_nodes", output_dir)
+    return output.tables(nodes=nodes, forest_shape=forest_shape(nodes))["nodes"]
 
 
 def survey_tuned_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -164,7 +163,7 @@ class HealthStudy:
         means = prepare.training_means(sides.where(side("train")), FEATURES)
         fills = {name: mean for name, mean in means.items() if mean is not None}
         self._space = FeatureSpace(list(fills))
-        self._respondents = prepare.impute(sides, fills)
+        self._respondents = checkpoint(prepare.impute(sides, fills).select(ID, "label", SPLIT, *fills))
         self._train = self._respondents.where(side("train"))
 
         candidates = draw_settings(ForestSettings(seed=SEED), SEARCH_CHOICES, SEARCH_SIZE)
@@ -176,7 +175,7 @@ class HealthStudy:
     @cached_property
     def forest(self) -> Forest:
         """The best setting, refitted on all training rows."""
-        return fit_forest(self._train, self._space, "label", [ID], self._trials[0].settings)
+        return fit_forest(TrainingSet.of(self._train, self._space, "label", [ID]), self._trials[0].settings)
 
     def search_results(self) -> DataFrame:
         trials = trial_table(self._train.sparkSession, self._trials)

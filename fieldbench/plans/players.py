@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Collection
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,42 +13,49 @@ from fieldbench.functions import maps
 from fieldbench.functions.columns import named
 from fieldbench.functions.numeric import binarize
 from fieldbench.models.boosting import BoostingSettings
-from fieldbench.models.selection import FeatureSelector, ranking_report, report_line, vote
-from fieldbench.models.trees import ForestSettings
+from fieldbench.models.features import FeatureSpace
+from fieldbench.models.forest import ForestSettings
+from fieldbench.models.selection import FeatureSelector, ranking_report, report_line, vote, vote_distribution
+from fieldbench.operators.curves import ranking_metrics
 from fieldbench.operators.ordering import rank_rows, top_k
 from fieldbench.operators.prepare import drop_incomplete, feature_cells, level_counts
 from fieldbench.operators.profile import moments
-from fieldbench.operators.splits import sample_n
-from fieldbench.runtime import in_parallel, spread
+from fieldbench.operators.splits import class_sizes, sample_n, stratified_folds
+from fieldbench.runtime import checkpoint, in_parallel, small_table, spread
 from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import PLAYER_SKILLS, read_table
-
-log = logging.getLogger(__name__)
+from fieldbench.sources.tables import PLAYER_SKILLS, read_csv_table, read_table
 
 NUMERIC = [*PLAYER_SKILLS, "weak_foot"]
 CATEGORICAL = ["preferred_foot", "field_position", "body_type", "nationality"]
 ELITE_FROM = 87
 STRONG_FROM = 75
 N_SELECTED = 20
+ELIMINATION_STEP = 50
+N_FOLDS = 3
 SEED = 42
 SAMPLE_SIZE = 1000
 REPORT_TITLE = "Best features by vote"
+# Headings that a CSV file of players may use in place of the column names.
+CSV_HEADINGS = {"player_id": "ID", "player_name": "Name", "field_position": "Position"}
 
-# The trees grow until their leaves are pure. Only on millions of players does the leaf budget stop them earlier.
-FOREST = ForestSettings(n_trees=30, max_leaves=2**15, seed=SEED)
+FOREST = ForestSettings(n_trees=30, seed=SEED)
 BOOSTING = BoostingSettings(n_trees=40, learning_rate=0.05, max_leaves=32, seed=SEED)
 
 METHODS: dict[str, Callable[[FeatureSelector, int], DataFrame]] = {
     "pearson": FeatureSelector.by_pearson,
     "chi2": FeatureSelector.by_chi2,
-    "rfe": partial(FeatureSelector.by_elimination, step=50),
+    "rfe": partial(FeatureSelector.by_elimination, step=ELIMINATION_STEP),
     "anova": FeatureSelector.by_anova,
     "forest": partial(FeatureSelector.by_forest, settings=FOREST),
     "boosted": partial(FeatureSelector.by_boosting, settings=BOOSTING),
 }
+DEFAULT_METHODS = ("pearson", "chi2", "rfe", "anova", "forest")
 STATISTICAL_METHODS = ("pearson", "chi2", "anova")
 # Other names under which the whole job accepts a method.
 METHOD_ALIASES = {"chi-square": "chi2", "log-reg": "anova", "rf": "forest", "lgbm": "boosted"}
+_VALIDATION = """
+    fold int, feature_set string, features array<string>, n_features int,
+    n_train bigint, n_test bigint, roc_auc double"""
 
 
 def labelled_players(players: DataFrame) -> DataFrame:
@@ -57,21 +64,22 @@ def labelled_players(players: DataFrame) -> DataFrame:
     return complete.select("player_id", binarize(F.col("overall"), ELITE_FROM).alias("label"), *NUMERIC, *CATEGORICAL)
 
 
-def feature_vote(players: DataFrame, methods: Collection[str], k: int = N_SELECTED) -> DataFrame:
+def feature_vote(
+    players: DataFrame, methods: Collection[str], k: int = N_SELECTED, elimination_step: int = ELIMINATION_STEP
+) -> DataFrame:
     """Run those of ``METHODS`` that are named, side by side, and count their votes. Other names are ignored."""
-    selector, chosen = _selector(players), [name for name in METHODS if name in methods]
-    features = selector.features()
-    selections = in_parallel(players.sparkSession, [partial(METHODS[name], selector, k) for name in chosen])
-    return vote(features, dict.fromkeys(METHODS) | dict(zip(chosen, selections)), k)
+    return _vote(_selector(labelled_players(players)), methods, k, elimination_step)
+
 
+def player_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The selectors' input in long form: each player's numeric features and indicators, raw and scaled.
 
-def player_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selectors' input in long form: each player's numeric features and indicators, raw and scaled."""
+    Writes the number of players and features and the elite's share as ``summary``.
+    """
     players = labelled_players(_read_players(spark, data_dir))
     n_levels = level_counts(players, CATEGORICAL)
-    ((n_players, elite_share),) = players.agg(F.count("*"), F.avg("label")).collect()
-    n_features = len(NUMERIC) + sum(n_levels.values())
-    log.info("Kept %d players with %d features; the elite share is %s", n_players, n_features, elite_share)
+    sizes = named(n_players=F.count("*"), n_features=len(NUMERIC) + sum(n_levels.values()), elite_share=F.avg("label"))
+    JobOutput(spark, "player_feature_matrix", output_dir).table("summary", players.agg(*sizes))
     cells = feature_cells(players, ["player_id", "label"], NUMERIC, n_levels)
     return cells.select("player_id", "feature", "label", "raw_value", "scaled_value")
 
@@ -120,21 +128,57 @@ def player_feature_vote(
     methods: Collection[str] = tuple(METHODS),
     with_boosting: bool = False,
     n_selected: int = N_SELECTED,
+    elimination_step: int = ELIMINATION_STEP,
+    csv_path: str = "",
 ) -> DataFrame:
     """The whole job: the vote table of the chosen selectors, also written as CSV beside the ranked report.
 
-    Boosting is by far the slowest method, so it runs only ``with_boosting``.
+    Boosting is by far the slowest method, so it runs only ``with_boosting``. With ``csv_path``, the players are read
+    from that CSV file or folder.
     """
     chosen = {METHOD_ALIASES.get(name, name) for name in methods}
     if not with_boosting:
         chosen.discard("boosted")
-    votes = feature_vote(_read_players(spark, data_dir), chosen, n_selected)
+    votes = feature_vote(_read_players(spark, data_dir, csv_path), chosen, n_selected, elimination_step)
     output = JobOutput(spark, "player_feature_vote", output_dir)
     output.csv("votes", votes.orderBy("vote_rank"))
     _write_report(output, votes)
     return votes
 
 
+def player_vote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many features got each number of votes, and how often each pair of selectors agrees."""
+    return vote_distribution(feature_vote(_read_players(spark, data_dir), DEFAULT_METHODS), DEFAULT_METHODS)
+
+
+def player_selection_validation(
+    spark: SparkSession, data_dir: str, elimination_step: int = ELIMINATION_STEP, csv_path: str = ""
+) -> DataFrame:
+    """The whole check: how well do each selector's features, the vote's and all features predict held-out players?
+
+    For each stratified fold the vote and a logistic model per feature set are fitted on the other folds. There are no
+    rows unless every fold can have both labels. With ``csv_path``, the players are read from that CSV file or folder.
+    """
+    players = checkpoint(labelled_players(_read_players(spark, data_dir, csv_path)))
+    (sizes,) = class_sizes(players, "label", [F.lit(True)])
+    if min(sizes) < N_FOLDS:
+        return small_table(spark, [], _VALIDATION)
+    space = FeatureSpace.learn(players, NUMERIC, CATEGORICAL)
+    dealt = stratified_folds(players, "player_id", "label", N_FOLDS)
+
+    def validate(fold: int) -> list[tuple]:
+        selector, held_out = _selector(dealt.where(F.col("fold") != fold), space), dealt.where(F.col("fold") == fold)
+        votes = _vote(selector, DEFAULT_METHODS, N_SELECTED, elimination_step).where("votes > 0 OR best").collect()
+        sets = {method: [row.feature for row in votes if row[method]] for method in DEFAULT_METHODS}
+        sets |= {"vote": [row.feature for row in votes if row.best], "all": space.names}
+        metrics = ranking_metrics(selector.held_out_scores(held_out, sets), ["feature_set"])
+        results = metrics.select("feature_set", F.col("n_positive") + F.col("n_negative"), "roc_auc").collect()
+        return [(fold, name, sorted(sets[name]), len(sets[name]), sum(sizes) - n, n, auc) for name, n, auc in results]
+
+    folds = in_parallel(spark, [partial(validate, fold) for fold in range(N_FOLDS)])
+    return small_table(spark, chain.from_iterable(folds), _VALIDATION)
+
+
 def player_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of the players, for quick exploration."""
     players = _read_players(spark, data_dir).select("player_id", "player_name", "overall", "nationality")
@@ -187,16 +231,25 @@ def player_skill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_players(spark: SparkSession, data_dir: str, csv_path: str = "") -> DataFrame:
+    if csv_path:
+        return checkpoint(read_csv_table(spark, csv_path, "player_ratings", CSV_HEADINGS))
     return read_table(spark, data_dir, "player_ratings")
 
 
-def _selector(players: DataFrame) -> FeatureSelector:
-    return FeatureSelector(labelled_players(players), NUMERIC, CATEGORICAL, "label", ["player_id"])
+def _selector(labelled: DataFrame, space: FeatureSpace | None = None) -> FeatureSelector:
+    return FeatureSelector(labelled, NUMERIC, CATEGORICAL, "label", ["player_id"], space)
 
 
 def _select(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    return METHODS[method](_selector(_read_players(spark, data_dir)), N_SELECTED)
+    return METHODS[method](_selector(labelled_players(_read_players(spark, data_dir))), N_SELECTED)
+
+
+def _vote(selector: FeatureSelector, methods: Collection[str], k: int, elimination_step: int) -> DataFrame:
+    available = METHODS | {"rfe": partial(FeatureSelector.by_elimination, step=elimination_step)}
+    features, chosen = selector.features(), [name for name in METHODS if name in methods]
+    selections = in_parallel(features.sparkSession, [partial(available[name], selector, k) for name in chosen])
+    return vote(features, dict.fromkeys(METHODS) | dict(zip(chosen, selections)), k)
 
 
 def _write_report(output: JobOutput, votes: DataFrame) -> None:

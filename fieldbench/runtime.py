@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -95,3 +97,14 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """The action, run at most once however many parallel callers need its result."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

@@ -9,6 +9,12 @@ from tests.damage import damaged
 from tests.support import cluster_like, deliver, table_rows
 
 
+def sample_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -27,13 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """The folder of the sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def damaged_data(spark, tmp_path_factory) -> str:
     """The smallest sample tables, shuffled and with odd values, gaps and heavily repeated rows."""
-    source = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    source = sample_folder("sf0.001")
     tables = {name: damaged(name, table_rows(source, name)) for name in SCHEMAS}
     return deliver(tmp_path_factory.mktemp("damaged"), **tables)
 

@@ -89,10 +89,10 @@ def pairwise_auc(labels, scores) -> float:
     return wins / (len(positives) * len(negatives))
 
 
-def logistic_optimum(x, labels, positive_weight=1.0) -> np.ndarray:
+def logistic_optimum(x, labels, positive_weight=1.0, c=1.0) -> np.ndarray:
     """Intercept and coefficients of ridge logistic regression, by reweighted least squares in half steps."""
     design, weights = np.c_[np.ones(len(x)), x], np.where(labels == 1, positive_weight, 1.0)
-    ridge, theta = np.diag([0.0] + [1.0] * x.shape[1]), np.zeros(design.shape[1])
+    ridge, theta = np.diag([0.0] + [1 / c] * x.shape[1]), np.zeros(design.shape[1])
     for _ in range(100):
         p = (1 + np.tanh(design @ theta / 2)) / 2
         gradient = design.T @ (weights * (p - labels)) + ridge @ theta

@@ -7,13 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fieldbench.functions.draws import Draws
-from fieldbench.models.binning import N_BINS, Binning
-from fieldbench.models.features import FeatureSpace
-from fieldbench.models.forest import fit_forest, forest_shape
-from fieldbench.models.groves import NODES_PER_GROVE, plan_stands
+from fieldbench.models.features import FeatureSpace, TrainingSet
+from fieldbench.models.forest import ForestSettings, GrownTrees, fit_forest, forest_shape
 from fieldbench.models.search import cross_validate, draw_settings, held_out_folds, walk_forward_folds
-from fieldbench.models.trees import ForestSettings
 from tests.support import assert_rows, pairwise_auc, streamed, tuples
 
 NAMES = ["signal", "helper", "flag", "noise", "constant"]
@@ -34,6 +30,10 @@ def table(spark, cases):
     return spark.createDataFrame(cases)
 
 
+def fitted(df, settings: ForestSettings, space: FeatureSpace = SPACE):
+    return fit_forest(TrainingSet.of(df, space, "y", ["id"]), settings)
+
+
 def best_first_tree(cases: pd.DataFrame, settings: ForestSettings) -> pd.Series:
     """Each case's leaf share in one tree, by trying every cut and always making the best split on offer."""
     weights = cases.y.map({0: 1.0, 1: settings.positive_weight})
@@ -79,21 +79,20 @@ def best_first_tree(cases: pd.DataFrame, settings: ForestSettings) -> pd.Series:
 )
 def test_one_tree_equals_exhaustive_search(table, cases, limits):
     settings = replace(ONE_TREE, **limits)
-    forest = fit_forest(table, SPACE, "y", ["id"], settings)
+    forest = fitted(table, settings)
     assert_rows(forest.predict(table), best_first_tree(cases, settings).items())
 
 
 @pytest.mark.parametrize("limits", [{"max_depth": 4, "min_leaf": 5}, {"max_leaves": 6, "max_features": "0.8"}], ids=str)
-def test_shards_and_partitions_do_not_change_the_forest(table, like_a_cluster, limits):
+def test_partitions_do_not_change_the_forest(table, like_a_cluster, limits):
     settings = ForestSettings(n_trees=6, positive_weight=2.5, seed=7, **limits)
-    whole = fit_forest(table, SPACE, "y", ["id"], settings)
-    sharded = fit_forest(table.repartition(5, "noise"), SPACE, "y", ["id"], settings, shard_rows=700)
-    assert_rows(sharded.nodes(), tuples(whole.nodes()), tolerance=0)
-    assert_rows(sharded.predict(table, broadcast_bytes=0), tuples(whole.predict(table)), tolerance=0)
+    whole, shuffled = fitted(table, settings), fitted(table.repartition(5, "noise"), settings)
+    assert_rows(shuffled.nodes(), tuples(whole.nodes()), tolerance=0)
+    assert_rows(shuffled.predict(table), tuples(whole.predict(table)), tolerance=0)
 
 
 def test_node_table_describes_the_forest_that_scores(table, cases):
-    forest = fit_forest(table, SPACE, "y", ["id"], ForestSettings(n_trees=8, max_leaves=15, min_leaf=4))
+    forest = fitted(table, ForestSettings(n_trees=8, max_leaves=15, min_leaf=4))
     nodes = forest.nodes().collect()
     children = {(node.tree_no, node.parent_id, node.is_left): node for node in nodes}
     for node in nodes:
@@ -114,13 +113,16 @@ def test_node_table_describes_the_forest_that_scores(table, cases):
 
     walked = [(case["id"], np.mean([leaf_share(n, case) for n in range(8)])) for case in cases.to_dict("records")]
     assert_rows(forest.predict(table), walked)
-    assert tuples(forest_shape(forest.nodes()).select("n_trees", "mean_nodes", "max_nodes")) == [(8, 29, 29)]
+    # A tree stays below its budget if a node draws only features that are constant in it.
+    assert tuples(forest_shape(forest.nodes()).select("n_trees", "mean_nodes", "max_nodes")) == [
+        (8, len(nodes) // 8, 29)
+    ]
     bag_sizes = [node.negatives + node.positives for node in nodes if node.depth == 0]
     assert len(set(bag_sizes)) > 1 and np.mean(bag_sizes) == pytest.approx(len(cases), rel=0.03)
 
 
 def test_forest_finds_the_signal_on_held_out_rows(table):
-    forest = fit_forest(table.where("id < 2000"), SPACE, "y", ["id"], ForestSettings(n_trees=60, min_leaf=10))
+    forest = fitted(table.where("id < 2000"), ForestSettings(n_trees=60, min_leaf=10))
     _, labels, scores = zip(*tuples(forest.predict(table.where("id >= 2000"), keep=["y"])))
     importances = forest.importances()
     assert pairwise_auc(labels, scores) > 0.86
@@ -131,56 +133,53 @@ def test_forest_finds_the_signal_on_held_out_rows(table):
 def test_categories_are_learnt_and_a_stream_is_scored(spark, tmp_path):
     rows = [(n, "north" if n % 2 else "south", n % 2) for n in range(60)]
     train = spark.createDataFrame(rows, "id long, region string, y int")
-    forest = fit_forest(train, FeatureSpace.learn(train, [], ["region"]), "y", ["id"], ForestSettings(n_trees=20))
+    forest = fitted(train, ForestSettings(n_trees=20), FeatureSpace.learn(train, [], ["region"]))
     arrivals = spark.createDataFrame(enumerate(["north", "south", "unseen", None]), "id long, region string")
     arrivals.write.parquet(str(tmp_path / "in"))
     scores = dict(streamed(forest.predict(spark.readStream.schema(arrivals.schema).parquet(str(tmp_path / "in")))))
     assert (scores[0], scores[1]) == (1, 0) and 0 < scores[2] == scores[3] < 1
 
 
-def test_a_node_looks_past_constant_features(spark):
-    constants = [f"c{n}" for n in range(15)]
-    rows = spark.range(40).select("id", F.col("id").alias("x"), (F.col("id") >= 20).cast("int").alias("y"))
-    rows = rows.withColumns(dict.fromkeys(constants, F.lit(1.0)))
-    forest = fit_forest(rows, FeatureSpace([*constants, "x"]), "y", ["id"], ForestSettings(n_trees=20, bootstrap=False))
-    assert set(tuples(forest.nodes().where("depth = 0").select("feature", "threshold"))) == {("x", 19.5)}
+def test_a_flag_on_20_of_900_000_rows_is_found(spark):
+    is_rare = F.col("id") % 45_000 == 7
+    columns = {"noise": F.col("id") % 31, "flag": F.when(is_rare, 2).otherwise(9), "y": is_rare.cast("int")}
+    forest = fitted(spark.range(900_000).withColumns(columns), ONE_TREE, FeatureSpace(["noise", "flag"]))
+    assert forest.importances() == {"noise": 0, "flag": 1}
+    expected = [(None, "flag", 5.5, 899_980, 20), (True, None, None, 0, 20), (False, None, None, 899_980, 0)]
+    assert_rows(forest.nodes().select("is_left", "feature", "threshold", "negatives", "positives"), expected)
 
 
 def test_one_class_and_no_rows(table):
-    forest = fit_forest(table.where("y = 1"), SPACE, "y", ["id"], ForestSettings(n_trees=3))
+    forest = fitted(table.where("y = 1"), ForestSettings(n_trees=3))
     assert set(forest.importances().values()) == {0}
     assert tuples(forest.predict(table).select("probability").distinct()) == [(1.0,)]
-    assert forest.predict(table.where("id < 0"), broadcast_bytes=0).count() == 0
-    untrained = fit_forest(table.where("id < 0"), SPACE, "y", ["id"], ONE_TREE)
+    assert forest.predict(table.where("id < 0")).count() == 0
+    untrained = fitted(table.where("id < 0"), ONE_TREE)
     assert untrained.predict(table).count() == untrained.nodes().count() == 0
 
 
-def test_bins_follow_quantiles_and_isolate_a_common_value(spark):
-    value = F.when(F.col("id") < 30_000, 45_000.5).otherwise(F.col("id"))
-    rows = spark.range(60_000).select("id", value.alias("x"))
-    (cuts,) = Binning.learn(rows, FeatureSpace(["x"]), Draws(["id"], 1), 60_000).cuts
-    common = np.searchsorted(cuts, 45_000.5)
-    assert N_BINS // 2 <= len(cuts) < N_BINS and cuts == sorted(cuts)
-    assert cuts[common] - cuts[common - 1] < 50
-
-
-@pytest.mark.parametrize("shard_rows", [10_000, 900])
-def test_search_scores_shared_trees_like_separate_fits(table, shard_rows):
-    base = ForestSettings(min_leaf=8, seed=5)
-    candidates = [
-        replace(base, n_trees=4, max_depth=5, min_split=200),
-        replace(base, n_trees=9, max_depth=2),
-        replace(base, n_trees=5, max_leaves=5, max_features="all"),
-    ]
+def test_search_scores_each_fold_like_a_fit_on_its_training_rows_alone(table):
+    # The validation rows lie between the training values, where they would move any threshold that they helped to set.
+    table = table.withColumn("signal", F.col("signal") + F.col("id") % 2 * (F.col("id") % 10) / 10)
+    base = ForestSettings(n_trees=4, max_depth=5, min_leaf=8, seed=5)
+    candidates = [base, replace(base, min_split=200), replace(base, max_leaves=7), replace(base, max_features="all")]
     folds = held_out_folds(F.col("id") % 2, 2)
-    trials = cross_validate(table, SPACE, "y", ["id"], candidates, folds, shard_rows)
+    trials = cross_validate(table, SPACE, "y", ["id"], candidates, folds)
     assert [trial.mean_auc for trial in trials] == sorted((trial.mean_auc for trial in trials), reverse=True)
     for trial in trials:
-        alone = fit_forest(table.where(folds[1].train), SPACE, "y", ["id"], trial.settings)
+        alone = fitted(table.where(folds[1].train), trial.settings)
         _, labels, scores = zip(*tuples(alone.predict(table.where(folds[1].validate), keep=["y"])))
         assert trial.fold_aucs[1] == pytest.approx(pairwise_auc(labels, scores), abs=1e-12)
 
 
+def test_settings_that_share_a_fit_get_their_own_trees_and_depth(table, cases):
+    wanted = [replace(ONE_TREE, max_depth=2), replace(ONE_TREE, n_trees=3, max_depth=3)]
+    trees = GrownTrees(TrainingSet.of(table, SPACE, "y", ["id"]), wanted)
+    assert [trees.pruned(settings)[0].sum() for settings in wanted] == [7, 3 * 15]
+    expected = zip(*(best_first_tree(cases, settings) for settings in wanted))
+    assert_rows(trees.probabilities(table, ["id"], wanted), enumerate(map(list, expected)))
+
+
 def test_search_skips_folds_that_lack_a_class(table):
     late_signal = table.withColumn("y", F.when(F.col("id") < 1000, 0).otherwise(F.col("y")))
     folds = walk_forward_folds(F.col("id"), [500, 1000, 2000])
@@ -194,16 +193,3 @@ def test_drawn_settings_are_distinct_and_repeatable():
     drawn = draw_settings(ForestSettings(seed=1), choices, 20)
     assert len(set(drawn)) == len(drawn) == 8
     assert drawn == draw_settings(ForestSettings(seed=1), choices, 20)
-
-
-def test_groves_hold_every_tree_once_and_stay_small():
-    stands = plan_stands([ForestSettings(n_trees=800, max_depth=14)], {0: 10**11}, n_features=11, n_groves=1)
-    assert [tree for stand in stands for tree in stand.trees] == list(range(800))
-    assert [stand.grove for stand in stands] == list(range(len(stands)))
-    assert max(len(stand.trees) for stand in stands) == pytest.approx(NODES_PER_GROVE / 2**15, abs=1)
-
-
-def test_small_trees_on_a_large_table_need_one_copy_of_it():
-    candidates = [ForestSettings(n_trees=200, max_leaves=leaves) for leaves in range(41, 51)]
-    stands = plan_stands(candidates, dict.fromkeys(range(3), 10**11), n_features=48, n_groves=1)
-    assert len(stands) == 30 and {stand.grove for stand in stands} == {0}

@@ -34,8 +34,8 @@ def standardised(days: pd.DataFrame, train: pd.DataFrame) -> np.ndarray:
     return ((days[gas.FEATURES] - known.mean()) / known.std(ddof=0).where(known.nunique() > 1, 1)).to_numpy()
 
 
-def optimum(train: pd.DataFrame) -> np.ndarray:
-    return logistic_optimum(standardised(train, train), train.price_up.to_numpy(), 2.5)
+def optimum(train: pd.DataFrame, c: float = 1.0) -> np.ndarray:
+    return logistic_optimum(standardised(train, train), train.price_up.to_numpy(), 2.5, c)
 
 
 def test_logistic_scores_are_those_of_the_optimum(spark, sample_data, sides):
@@ -45,6 +45,29 @@ def test_logistic_scores_are_those_of_the_optimum(spark, sample_data, sides):
     assert_rows(gas.gas_logistic_scores(spark, sample_data), zip(test.hub_id, test.trade_date, test.price_up, expected))
 
 
+def test_pooled_coefficients_are_the_optimum(spark, sample_data, sides):
+    expected = [(*term, len(sides[0])) for term in zip(["intercept", *gas.FEATURES], optimum(sides[0]))]
+    assert_rows(gas.gas_logistic_coefficients(spark, sample_data), expected)
+
+
+def test_forecast_trains_on_all_but_each_hubs_last_day(spark, sample_data, sides, tmp_path):
+    last_dates = pd.DataFrame(table_rows(sample_data, "gas_market")).groupby("hub_id").trade_date.max()
+    days = pd.concat(sides)
+    is_last = days.trade_date == days.hub_id.map(last_dates)
+    intercept, *slopes = optimum(days[~is_last], c=0.01)
+    log_odds = intercept + standardised(days[is_last], days[~is_last]) @ slopes
+    chances = dict(zip(days.hub_id[is_last], 1 / (1 + np.exp(-log_odds))))
+    forecast = gas.gas_next_day_forecast(spark, sample_data, str(tmp_path), c=0.01)
+    expected = [
+        (hub, date, hub in chances, int((~is_last).sum()), chances.get(hub)) for hub, date in last_dates.items()
+    ]
+    assert_rows(forecast.drop("forest_probability"), expected)
+    stored = stored_rows(tmp_path / "forecast")
+    assert all(
+        0 < r["forest_probability"] < 1 if r["has_features"] else r["forest_probability"] is None for r in stored
+    )
+
+
 def test_each_hub_gets_its_own_optimum(spark, sample_data, sides):
     expected = [
         (hub, term, value, len(days))
@@ -102,8 +125,9 @@ def test_storage_events_against_pandas(spark, sample_data, study, forest_scores,
     assert_rows(gas.gas_storage_event_study(spark, sample_data), expected)
 
 
-def test_walk_forward_search_ranks_distinct_settings(spark, sample_data):
-    ranked = gas.gas_walk_forward_search(spark, sample_data).orderBy("setting_rank").collect()
+def test_walk_forward_search_ranks_distinct_settings(spark, sample_data, tmp_path):
+    ranked = gas.gas_walk_forward_search(spark, sample_data, str(tmp_path)).orderBy("setting_rank").collect()
+    assert stored_rows(tmp_path / "best_setting") == [ranked[0].asDict()]
     assert [row.setting_rank for row in ranked] == list(range(1, 26))
     assert len({row[1:-1] for row in ranked}) == 25
     assert all(row[name] in values for row in ranked for name, values in gas.SEARCH_CHOICES.items())
@@ -113,7 +137,8 @@ def test_walk_forward_search_ranks_distinct_settings(spark, sample_data):
 def test_without_training_days_there_is_no_model(spark, sample_data, tmp_path):
     late = [row for row in table_rows(sample_data, "gas_market") if row["trade_date"] >= datetime.date(2023, 6, 1)]
     data = deliver(tmp_path, gas_market=late)
-    assert [job(spark, data).count() for job in [*MODEL_JOBS, gas.gas_hub_logistic_models]] == [0] * 5
+    jobs = [*MODEL_JOBS, gas.gas_hub_logistic_models, gas.gas_logistic_coefficients]
+    assert [job(spark, data).count() for job in jobs] == [0] * 6
     events = gas.gas_storage_event_study(spark, data).collect()
     assert events and all(row.abs_ret_event is not None and row.accuracy_event is None for row in events)
     assert tuples(gas.gas_walk_forward_search(spark, data).select("mean_auc")) == [(None,)] * 25

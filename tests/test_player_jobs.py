@@ -1,14 +1,18 @@
 import csv
-import logging
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from fieldbench.models.boosting import BoostingSettings
+from fieldbench.models.forest import ForestSettings
 from fieldbench.models.selection import FeatureSelector, vote
+from fieldbench.operators.splits import stratified_folds
 from fieldbench.plans import players
 from fieldbench.sources.tables import read_table
-from tests.support import assert_rows, deliver, logistic_optimum, table_rows, tuples
+from tests.support import assert_rows, deliver, logistic_optimum, pairwise_auc, stored_rows, table_rows, tuples
 
 
 def chosen(selection) -> set[str]:
@@ -31,14 +35,79 @@ def test_statistics_of_a_worked_example(spark):
     assert_rows(selector.by_anova(2), zip(names, [18.0, None, None, None], [True, False, False, True]))
 
 
-def test_elimination_against_numpy(sample_data, selections):
+@pytest.fixture(scope="module")
+def matrix(sample_data) -> tuple[pd.DataFrame, pd.Series]:
+    """The unscaled features and the labels, by player."""
     complete = pd.DataFrame(table_rows(sample_data, "player_ratings")).drop(columns="player_name").dropna()
-    x = pd.get_dummies(complete[players.NUMERIC + players.CATEGORICAL]).astype(float)
-    x, labels = ((x - x.min()) / (x.max() - x.min())).fillna(0), (complete.overall >= 87).to_numpy(int)
+    complete = complete.set_index("player_id")
+    return pd.get_dummies(complete[players.NUMERIC + players.CATEGORICAL]).astype(float), (complete.overall >= 87) * 1
+
+
+def unit_range(x: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+    return ((x - train.min()) / (train.max() - train.min()).replace(0, np.nan)).fillna(0)
+
+
+def survivors(x: pd.DataFrame, labels: pd.Series, step: int) -> set[str]:
     while x.shape[1] > 20:
-        strength = pd.Series(np.abs(logistic_optimum(x.to_numpy(), labels)[1:]).round(6), x.columns)
-        x = x.drop(columns=strength.nsmallest(min(50, x.shape[1] - 20)).index)
-    assert chosen(selections["rfe"]) == set(x.columns)
+        strength = pd.Series(np.abs(logistic_optimum(x.to_numpy(), labels.to_numpy())[1:]).round(6), x.columns)
+        x = x.drop(columns=strength.nsmallest(min(step, x.shape[1] - 20)).index)
+    return set(x.columns)
+
+
+def test_elimination_against_numpy(matrix, selections):
+    x, labels = matrix
+    assert chosen(selections["rfe"]) == survivors(unit_range(x, x), labels, step=50)
+
+
+def test_selections_are_validated_on_players_they_never_saw(spark, sample_data, matrix):
+    results = players.player_selection_validation(spark, sample_data, elimination_step=100).toPandas()
+    assert len(results) == 21 and (results.roc_auc > 0.9).all()
+    labelled = players.labelled_players(read_table(spark, sample_data, "player_ratings"))
+    held_out = matrix[0].index.isin(
+        stratified_folds(labelled, "player_id", "label", 3).where("fold = 1").toPandas().player_id
+    )
+    (train, test), (known, truth) = ((part[~held_out], part[held_out]) for part in matrix)
+    train, test = unit_range(train, train), unit_range(test, train)
+
+    fold = results[results.fold == 1].set_index("feature_set")
+    assert list(fold.features["all"]) == sorted(train.columns)
+    assert set(fold.features["rfe"]) == survivors(train, known, step=100)
+    assert set(fold.features["pearson"]) == set(
+        train.loc[:, train.max() > 0].corrwith(known).abs().nlargest(20, "last").index
+    )
+    for row in fold.itertuples():
+        slopes = logistic_optimum(train[row.features].to_numpy(), known.to_numpy())[1:]
+        assert (row.n_features, row.n_train, row.n_test) == (len(row.features), len(train), len(test))
+        assert row.roc_auc == pytest.approx(pairwise_auc(truth, test[row.features] @ slopes), abs=1e-4)
+
+
+def test_vote_distribution_counts_the_selectors_choices(spark, sample_data, selections):
+    flags = pd.DataFrame({name: table.toPandas().set_index("feature").selected for name, table in selections.items()})
+    expected = [("votes", str(votes), n, None) for votes, n in flags.sum(axis=1).value_counts().items()]
+    for a, b in combinations(selections, 2):
+        expected.append(("pair", f"{a}/{b}", int((flags[a] == flags[b]).sum()), int((flags[a] & flags[b]).sum())))
+    expected = [(*row, len(flags), row[2] / len(flags)) for row in expected]
+    assert_rows(players.player_vote_distribution(spark, sample_data), expected)
+
+
+def test_models_select_among_3000_category_values(spark):
+    town = F.when(F.col("id") < 3000, F.col("id").cast("string")).otherwise("")
+    rows = spark.range(3300).withColumns({"x": F.col("id") % 7, "town": town, "y": (town == "").cast("int")})
+    selector = FeatureSelector(rows, ["x"], ["town"], "y", ["id"])
+    forest, boosting = ForestSettings(n_trees=2, max_features="all"), BoostingSettings(n_trees=1)
+    selections = selector.by_elimination(1, 2000), selector.by_forest(1, forest), selector.by_boosting(1, boosting)
+    for selection in selections:
+        assert selection.count() == 3002 and chosen(selection) == {"town_"}
+
+
+def test_split_counts_do_not_depend_on_the_cluster(spark, monkeypatch):
+    def counts(n_cores: int) -> list[tuple]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        a, b = (F.hash("id", F.lit(seed)) / 2**31 for seed in (1, 2))
+        rows = spark.range(0, 30_000, 1, n_cores).withColumns({"a": a, "b": b, "y": (a * a > b).cast("int")})
+        return tuples(FeatureSelector(rows, ["a", "b"], [], "y", ["id"]).by_boosting(1, BoostingSettings(n_trees=3)))
+
+    assert counts(1) == counts(7)
 
 
 def test_forest_relies_on_reactions(selections):
@@ -88,13 +157,14 @@ def test_no_selection_without_elite_players(spark, damaged_data, tmp_path):
     ordinary = [row | {"overall": 50} for row in table_rows(damaged_data, "player_ratings")]
     data = deliver(tmp_path, player_ratings=ordinary)
     jobs = [getattr(players, f"player_select_{method}") for method in players.METHODS]
-    assert {job(spark, data).count() for job in [*jobs, players.player_feature_vote]} == {0}
+    whole_jobs = [players.player_feature_vote, players.player_vote_distribution, players.player_selection_validation]
+    assert {job(spark, data).count() for job in [*jobs, *whole_jobs]} == {0}
 
 
-def test_feature_matrix_reports_its_size(spark, damaged_data, caplog):
-    with caplog.at_level(logging.INFO, "fieldbench"):
-        cells = players.player_feature_matrix(spark, damaged_data).toPandas()
-    assert f"Kept {cells.player_id.nunique()} players with {cells.feature.nunique()} features" in caplog.text
+def test_feature_matrix_reports_its_size(spark, damaged_data, tmp_path):
+    cells = players.player_feature_matrix(spark, damaged_data, str(tmp_path)).toPandas()
+    sizes = {"n_players": cells.player_id.nunique(), "n_features": cells.feature.nunique()}
+    assert stored_rows(tmp_path / "summary") == [sizes | {"elite_share": pytest.approx(cells.label.mean())}]
 
 
 def test_sample_mirrors_the_table(spark, sample_data):
