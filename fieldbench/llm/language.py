@@ -33,12 +33,14 @@ class LanguageModel:
         """Add ``lang_pred``, its calibrated probability ``score``, and whether that is too low: ``rejected``.
 
         Only the text is read, and all of it. Mixed languages, unknown scripts and a few ambiguous words give low
-        scores. A text that is null or has no letter is ``UNDETERMINED``, with score 0 and rejected, as is every text
-        if nothing was learned. Ties go to the first language by name. All rows and columns stay, except that
-        columns with the three names are replaced. Nothing is shuffled, and ``docs`` may be empty or a stream.
+        scores. A text that is null or has no letter is ``UNDETERMINED``, with score 0 and rejected. A model that
+        knows no language leaves every text undetermined, but has no ground to reject one with a letter. Ties go to
+        the first language by name. All rows and columns stay, except that columns with the three names are replaced.
+        Nothing is shuffled, and ``docs`` may be empty or a stream.
         """
         if self.classifier is None:
-            return with_fields(docs, record(lang_pred=UNDETERMINED, score=0.0, rejected=True))
+            lacks_letters = ~valid_text(column(text_col)).rlike(_LETTER)
+            return with_fields(docs, record(lang_pred=UNDETERMINED, score=0.0, rejected=lacks_letters))
 
         def predict(texts: pa.Array) -> pa.Array:
             probabilities = self.classifier.probabilities(*self.classifier.logits(texts))

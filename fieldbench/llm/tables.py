@@ -13,6 +13,8 @@ from fieldbench.runtime import checkpoint
 ROWS_PER_SALT = 1_000
 # Only the largest groups are salted, which bounds their list. Any other group holds under 1/100,000 of the rows.
 MAX_SALTED_KEYS = 100_000
+# What a broadcast row takes besides its values.
+_ROW_BYTES = 8
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -37,12 +39,8 @@ def with_fields(df: DataFrame, struct: Column, **names: str) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table, as measured, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8
-    # A row counts for over 8 bytes, so this many rows are enough to show that a table is too large.
-    enough = min(max(limit, 0) // 8 + 1, 2**31 - 1)
-    ((n_bytes,),) = table.select(row_bytes.alias("n")).limit(enough).agg(F.sum("n")).collect()
-    return (n_bytes or 0) <= limit
+    ((n_bytes,),) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_BYTES)).collect()
+    return (n_bytes or 0) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def attach(df: DataFrame, key: Column, table: DataFrame, name: str, how: str = "left") -> DataFrame:

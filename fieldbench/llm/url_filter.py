@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column, named, record
-from fieldbench.llm.tables import join_groups, stored
+from fieldbench.llm.tables import join_groups
+from fieldbench.runtime import checkpoint
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 _TOKEN = "[a-z0-9]+"
@@ -67,7 +68,7 @@ def judge_urls(
     tokens = F.array_union(F.regexp_extract_all(_ascii_lower(address), F.lit(_TOKEN), 0), F.lit([_ANY_URL]))
     url_tokens = urls.withColumn("token", F.explode(tokens))
 
-    index = stored(index_rules(rules, url_tokens.groupBy("token").agg(F.count("*").alias("size"))))
+    index = checkpoint(index_rules(rules, url_tokens.groupBy("token").agg(F.count("*").alias("size"))))
     candidates = join_groups(url_tokens, index, "token", urls.columns)
     strength = F.struct("priority", F.length("pattern"), "verdict", "pattern")
     matches = candidates.where(F.regexp_like(address, F.col("regex"))).select(*urls.columns, strength.alias("rule"))

@@ -42,8 +42,8 @@ def test_row_order_does_not_change_the_model(labelled, model):
 
 
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, labelled, model):
-    ignorant = learn_languages(labelled.limit(0))
-    assert tuples(ignorant.identify(documents(spark, ["kiri"]))) == [(0, "kiri", "und", 0, True)]
+    ignorant, expected = learn_languages(labelled.limit(0)), [(0, "a", "und", 0, False), (1, "1", "und", 0, True)]
+    assert tuples(ignorant.identify(documents(spark, ["a", "1"]))) == expected
     assert model.identify(documents(spark, [])).collect() == []
     only = learn_languages(labelled.where("lang = 'blom'").limit(1), steps_per_language=5)
     assert tuples(only.identify(documents(spark, ["kiri"]))) == [(0, "kiri", "blom", 1, False)]

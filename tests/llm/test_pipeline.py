@@ -27,9 +27,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     packed = corpus_pipeline.run(spark, str(tmp_path / "in"), str(tmp_path)).toPandas()
 
     ids = dict(zip(special, range(len(clean), len(rows))))
-    stages = [
-        {row["doc_id"]: tuple(row.values()) for row in stored_rows(tmp_path / name)} for name, _ in corpus_pipeline.STAGES
-    ]
+    written = [stored_rows(tmp_path / name) for name, _ in corpus_pipeline.STAGES]
+    stages = [{row["doc_id"]: tuple(row.values()) for row in table} for table in written]
     gone = [{name for name, doc_id in ids.items() if doc_id not in stage} for stage in stages]
     assert gone[0] == {"digits", "empty", "null"} and gone[1] - gone[0] == {"near copy"}
     assert gone[2] - gone[1] == {"only quotes"} and gone[2] == gone[3] == gone[4]
@@ -40,6 +39,12 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert set(packed.doc_id) == set(final) and (packed.doc_id == ids["long"]).sum() > 1
 
 
+def test_without_labels_only_documents_without_letters_go(spark):
+    rows = [(1, "kiri", None), (2, "123", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert tuples(corpus_pipeline.keep_identified_languages(spark, docs, ".")) == [(1, "kiri", None)]
+
+
 def test_no_documents(spark, empty_data):
     assert corpus_pipeline.run(spark, empty_data).collect() == []
 
