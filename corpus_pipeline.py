@@ -7,9 +7,10 @@ columns and empty tables are treated as each stage's operator describes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbench import cli
 from fieldbench.llm.credentials import mask_secrets
 from fieldbench.llm.jobs import pack_documents, read_corpus_table
 from fieldbench.llm.language import learn_languages
@@ -22,7 +23,7 @@ from fieldbench.sources.sinks import JobOutput
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's own languages rejects, and fill in missing ``lang`` values.
 
-    Texts that are null or have no letter always go. If no document is labelled, the model rejects them all.
+    Texts that are null or have no letter always go. If no document is labelled, all others stay.
     """
     identified = learn_languages(docs).identify(spread(_boxed(docs))).where(~F.col("rejected"))
     return _unboxed(identified, lang=F.coalesce("document.lang", "lang_pred"))
@@ -72,7 +73,7 @@ def _boxed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
 
 
-def _unboxed(boxed: DataFrame, **changes: object) -> DataFrame:
+def _unboxed(boxed: DataFrame, **changes: Column) -> DataFrame:
     document = F.col("document").withField("text", F.col("text"))
     for name, value in changes.items():
         document = document.withField(name, value)
@@ -81,3 +82,7 @@ def _unboxed(boxed: DataFrame, **changes: object) -> DataFrame:
 
 def _with_new_text(boxed: DataFrame) -> DataFrame:
     return _unboxed(boxed, n_chars=F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    cli.main(available={"run": run})
