@@ -75,7 +75,8 @@ def _harvest_reviews(fetches: DataFrame, output: JobOutput) -> DataFrame:
 
 
 def _harvest_articles(fetches: DataFrame, output: JobOutput) -> DataFrame:
-    pages = usable_pages(fetches.where(urls.is_on_hosts(F.col("url"), ARTICLE_HOSTS))).select("url", *FETCH_ORDER, "html")
+    allowed = fetches.where(urls.is_on_hosts(F.col("url"), ARTICLE_HOSTS))
+    pages = usable_pages(allowed).select("url", *FETCH_ORDER, "html")
     articles = checkpoint(extract_articles(pages.withColumn("slug", urls.slug(F.col("url")))))
     kept = output.table("articles", latest(articles, ["url"], FETCH_ORDER))
     counts = articles.join(kept.select("page_id", F.col("n_paragraphs").alias("n_kept")), "page_id", "left")
