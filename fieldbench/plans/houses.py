@@ -155,9 +155,8 @@ def _study(raw: DataFrame, counted: DataFrame, complete: DataFrame, ids: Sequenc
 
     def price_houses() -> DataFrame:
         model, priced = _fit_on_training_side(complete, ids)
-        output.tables(
-            coefficients=coefficient_table(spark, model), errors=evaluate.regression_metrics(priced, [splits.SPLIT])
-        )
+        errors = evaluate.regression_metrics(priced, [splits.SPLIT])
+        output.tables(coefficients=coefficient_table(priced.sparkSession, model), errors=errors)
         return priced
 
     reports = output.tables(
