@@ -17,7 +17,7 @@ from fieldbench.runtime import checkpoint
 FEATURES, LABEL = "features", "label"
 # MLlib refuses infinite values. To a tree, these bounds are as good.
 _LARGEST = 1e300
-_FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 8, 1_000, 200_000
+_FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 8, 5_000, 200_000
 
 
 @dataclass(frozen=True)

@@ -11,22 +11,25 @@ import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column, named
 from fieldbench.models.features import LABEL, TrainingSet
 from fieldbench.models.nodes import saved_nodes
-from fieldbench.runtime import small_table, spread
+from fieldbench.runtime import in_parallel, small_table, spread
 
 # MLlib grows no deeper.
 MAX_DEPTH = 30
+_MAX_FITS, _MIN_TREES_PER_FIT = 8, 15
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
     negatives bigint, positives bigint, impurity double"""
@@ -72,28 +75,37 @@ class ForestSettings:
 
 
 class GrownTrees:
-    """One MLlib fit, with enough trees and depth to be pruned to each of some settings of equal ``growth``.
+    """MLlib trees, enough and deep enough to be pruned to each of some settings of equal ``growth``.
 
+    They are shared among ``n_fits`` fits that run side by side, since each idles the cluster between its passes.
     ``nodes`` are the ``saved_nodes`` in order, with their ``depth`` and the row numbers of ``parent`` and children.
     """
 
-    def __init__(self, training: TrainingSet, wanted: Sequence[ForestSettings]) -> None:
+    def __init__(self, training: TrainingSet, wanted: Sequence[ForestSettings], n_fits: int = 1) -> None:
         (growth,) = {settings.growth() for settings in wanted}
-        learner = RandomForestRegressor(
-            numTrees=max(settings.n_trees for settings in wanted),
-            maxDepth=max(settings.depth_limit for settings in wanted),
-            minInstancesPerNode=growth.min_leaf,
-            featureSubsetStrategy=str(growth.features_per_split(len(training.space.names))),
-            bootstrap=growth.bootstrap,
-            seed=growth.seed,
-            weightCol="weight",
-            maxMemoryInMB=64,
-        )
-        weight = F.when(F.col(LABEL) == 1, float(growth.positive_weight)).otherwise(1.0)
-        self._space, self._model = training.space, learner.fit(training.rows.withColumn("weight", weight))
-        nodes = saved_nodes(training.rows.sparkSession, self._model).toArrow()
-        self.nodes = _linked(nodes.sort_by([("tree", "ascending"), ("node", "ascending")]).to_pandas())
-        self._model.setPredictionCol("").setLeafCol("leaves")
+        spark, weight = training.rows.sparkSession, F.when(F.col(LABEL) == 1, growth.positive_weight).otherwise(1.0)
+
+        def fit(tree_numbers: np.ndarray) -> tuple[RandomForestRegressionModel, pa.Table]:
+            first = int(tree_numbers[0])
+            learner = RandomForestRegressor(
+                numTrees=len(tree_numbers),
+                maxDepth=max(settings.depth_limit for settings in wanted),
+                minInstancesPerNode=growth.min_leaf,
+                featureSubsetStrategy=str(growth.features_per_split(len(training.space.names))),
+                bootstrap=growth.bootstrap,
+                seed=growth.seed + (first << 32),
+                weightCol="weight",
+                maxMemoryInMB=64,
+                cacheNodeIds=True,
+            )
+            model = learner.fit(training.rows.withColumn("weight", weight))
+            nodes = saved_nodes(spark, model).withColumn("tree", F.col("tree") + first).toArrow()
+            return model.setPredictionCol("").setLeafCol(f"_leaves_{first}"), nodes
+
+        shares = np.array_split(np.arange(max(settings.n_trees for settings in wanted)), n_fits)
+        self._models, nodes = zip(*in_parallel(spark, [partial(fit, share) for share in shares]))
+        in_order = pa.concat_tables(nodes).sort_by([("tree", "ascending"), ("node", "ascending")])
+        self._space, self.nodes = training.space, _linked(in_order.to_pandas())
 
     def pruned(self, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
         """Which nodes the forest with these settings has, and which of them it splits."""
@@ -125,8 +137,8 @@ class GrownTrees:
             means = np.column_stack([table[places[:, :n_trees]].mean(axis=1) for n_trees, table in shared.value])
             return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * means.shape[1], means.ravel())
 
-        reached = self._model.transform(self._space.vectorise(df, keep))
-        leaves = vector_to_array(F.col("leaves")).cast("array<int>")
+        reached = PipelineModel(list(self._models)).transform(self._space.vectorise(df, keep))
+        leaves = F.concat(*[vector_to_array(F.col(model.getLeafCol())) for model in self._models]).cast("array<int>")
         return reached.select(*map(column, keep), mean_shares(leaves).alias("probabilities"))
 
 
@@ -182,7 +194,8 @@ class Forest:
 
 def fit_forest(training: TrainingSet, settings: ForestSettings) -> Forest:
     """The same rows give the same forest, however they were ordered or partitioned."""
-    return Forest(settings, training, GrownTrees(training, [settings]) if training.n_rows else None)
+    n_fits = min(_MAX_FITS, max(1, settings.n_trees // _MIN_TREES_PER_FIT))
+    return Forest(settings, training, GrownTrees(training, [settings], n_fits) if training.n_rows else None)
 
 
 def forest_shape(nodes: DataFrame) -> DataFrame:

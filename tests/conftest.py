@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from fieldbench.plans import gas, health
 from fieldbench.session import build_session
 from fieldbench.sources.tables import SCHEMAS
 from tests.damage import damaged
@@ -58,3 +59,10 @@ def empty_data(spark, tmp_path_factory) -> str:
 def like_a_cluster(spark):
     with cluster_like(spark):
         yield
+
+
+@pytest.fixture
+def search_size(monkeypatch):
+    """Searches try their usual settings with a tenth of the trees, unless FULL_SEARCHES is set: those take minutes."""
+    for choices in [] if os.environ.get("FULL_SEARCHES") else [gas.SEARCH_CHOICES, health.SEARCH_CHOICES]:
+        monkeypatch.setitem(choices, "n_trees", [n_trees // 10 for n_trees in choices["n_trees"]])

@@ -125,7 +125,7 @@ def test_storage_events_against_pandas(spark, sample_data, study, forest_scores,
     assert_rows(gas.gas_storage_event_study(spark, sample_data), expected)
 
 
-def test_walk_forward_search_ranks_distinct_settings(spark, sample_data, tmp_path):
+def test_walk_forward_search_ranks_distinct_settings(spark, sample_data, tmp_path, search_size):
     ranked = gas.gas_walk_forward_search(spark, sample_data, str(tmp_path)).orderBy("setting_rank").collect()
     assert stored_rows(tmp_path / "best_setting") == [ranked[0].asDict()]
     assert [row.setting_rank for row in ranked] == list(range(1, 26))

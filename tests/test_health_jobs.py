@@ -63,7 +63,7 @@ def test_practice_table_follows_its_laws(spark, sample_data):
     assert (table.book_pages.min(), table.book_pages.max()) == (50, 699)
 
 
-def test_tuned_forest_beats_the_baseline(spark, sample_data, tmp_path):
+def test_tuned_forest_beats_the_baseline(spark, sample_data, tmp_path, search_size):
     result = {row.evaluated: row for row in health.survey_tuned_forest(spark, sample_data, str(tmp_path)).collect()}
     scores = health.survey_forest_scores(spark, sample_data)
     assert_rows(scores.drop("probability", "prediction"), tuples(health.survey_stratified_split(spark, sample_data)))
@@ -83,17 +83,19 @@ def test_tuned_forest_beats_the_baseline(spark, sample_data, tmp_path):
     assert all(stored_rows(tmp_path / name) for name in ("roc_curve", "raw_label_counts", "label_counts"))
 
 
-def test_search_and_node_export_agree(spark, damaged_data):
+def test_search_and_node_export_agree(spark, damaged_data, tmp_path, search_size):
     search = health.survey_random_search(spark, damaged_data).orderBy("setting_rank").collect()
     assert len({row[1:7] for row in search}) == 10
     assert all(row[name] in values for row in search for name, values in health.SEARCH_CHOICES.items())
     assert all(len(row.fold_aucs) == 3 and row.mean_auc == pytest.approx(np.mean(row.fold_aucs)) for row in search)
-    nodes = health.survey_tree_nodes(spark, damaged_data).toPandas()
+    nodes = health.survey_tree_nodes(spark, damaged_data, str(tmp_path)).toPandas()
+    (shape,) = stored_rows(tmp_path / "forest_shape")
+    assert (shape["mean_nodes"], shape["max_depth"]) == (len(nodes) // search[0].n_trees, nodes.depth.max())
     assert set(nodes.tree_no) == set(range(search[0].n_trees))
     assert set(nodes.feature.dropna()) <= set(health.FEATURES)
 
 
-def test_test_rows_and_outcome_answers_influence_nothing(spark, damaged_data):
+def test_test_rows_and_outcome_answers_influence_nothing(spark, damaged_data, search_size):
     table = read_table(spark, damaged_data, "health_survey")
     held_out = [row[0] for row in health.survey_stratified_split(spark, damaged_data).collect() if row[2] == "test"]
     changes = {"bmi": F.when(F.col("respondent_id").isin(held_out), 999.0).otherwise(F.col("bmi"))}
