@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldbench import cli
 from fieldbench.llm.credentials import mask_secrets
 from fieldbench.llm.jobs import pack_documents, read_corpus_table
-from fieldbench.llm.language import learn_languages
+from fieldbench.llm.language import UNDETERMINED, learn_languages
 from fieldbench.llm.near_duplicates import drop_near_duplicates
 from fieldbench.llm.repeated_passages import remove_repeats
 from fieldbench.runtime import spread
@@ -26,7 +26,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Texts that are null or have no letter always go. If no document is labelled, all others stay.
     """
     identified = learn_languages(docs).identify(spread(_boxed(docs))).where(~F.col("rejected"))
-    return _unboxed(identified, lang=F.coalesce("document.lang", "lang_pred"))
+    return _unboxed(identified, lang=F.coalesce("document.lang", F.nullif("lang_pred", F.lit(UNDETERMINED))))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
