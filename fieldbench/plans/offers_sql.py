@@ -1,11 +1,11 @@
 """The offer jobs that read no HTML and write none, in DuckDB SQL, over views that are named after the tables."""
 
-from fieldbench.functions.text import AMOUNT_DECORATIONS
 from fieldbench.plans.common_sql import WHITE_SPACE, present
 
 
 def _amount(text: str) -> str:
-    for decoration in AMOUNT_DECORATIONS:
+    # Currency signs, units and the thousands separator, in the order in which they are deleted.
+    for decoration in ("$", "CAD", "USD", "kg", "lb", "lbs", "oz", "g", ","):
         text = f"replace({text}, '{decoration}', '')"
     number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     return f"try_cast(regexp_extract({text}, '^{WHITE_SPACE}*({number}){WHITE_SPACE}*$', 1) AS DOUBLE)"

@@ -12,6 +12,7 @@ from fieldbench.functions.columns import named
 from fieldbench.operators.extraction import extract_articles
 from fieldbench.operators.ordering import latest
 from fieldbench.runtime import in_parallel, new_run_folder, run_name, spread
+from fieldbench.sources.folders import read_saved_pages
 from fieldbench.sources.pages import FETCH_OUTCOMES, failed_fetches, fetch_outcome, read_fetches, usable_pages
 from fieldbench.sources.sinks import JobOutput
 from fieldbench.sources.tables import read_table
@@ -52,9 +53,13 @@ def page_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return stripped.withColumn("clean_text", text.clean_text(F.col("stripped_text")))
 
 
-def web_page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paragraphs of every page in the general table ``pages``, as an article. A null URL or body is empty."""
-    return extract_articles(spread(read_table(spark, data_dir, "pages")))
+def web_page_articles(spark: SparkSession, data_dir: str, saved_pages: str = "") -> DataFrame:
+    """The paragraphs of every page of the table ``pages``, or of the folder ``saved_pages``, as an article.
+
+    A null URL or body counts as empty.
+    """
+    pages = read_saved_pages(spark, saved_pages) if saved_pages else read_table(spark, data_dir, "pages")
+    return extract_articles(spread(pages))
 
 
 def article_table(spark: SparkSession, archive_dir: str) -> UpsertTable:
