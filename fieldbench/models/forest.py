@@ -29,7 +29,7 @@ from fieldbench.runtime import in_parallel, small_table, spread
 
 # MLlib grows no deeper.
 MAX_DEPTH = 30
-_MAX_FITS, _MIN_TREES_PER_FIT = 8, 15
+_MAX_FITS, _MIN_TREES_PER_FIT, _LEVELS_PER_RETRY = 8, 15, 4
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
     negatives bigint, positives bigint, impurity double"""
@@ -75,13 +75,13 @@ class ForestSettings:
 
 
 class GrownTrees:
-    """MLlib trees, enough and deep enough to be pruned to each of some settings of equal ``growth``.
+    """MLlib trees of some ``depth``, enough of them for each of some settings of equal ``growth``.
 
     They are shared among ``n_fits`` fits that run side by side, since each idles the cluster between its passes.
     ``nodes`` are the ``saved_nodes`` in order, with their ``depth`` and the row numbers of ``parent`` and children.
     """
 
-    def __init__(self, training: TrainingSet, wanted: Sequence[ForestSettings], n_fits: int = 1) -> None:
+    def __init__(self, training: TrainingSet, wanted: Sequence[ForestSettings], depth: int, n_fits: int) -> None:
         (growth,) = {settings.growth() for settings in wanted}
         spark, weight = training.rows.sparkSession, F.when(F.col(LABEL) == 1, growth.positive_weight).otherwise(1.0)
 
@@ -89,7 +89,7 @@ class GrownTrees:
             first = int(tree_numbers[0])
             learner = RandomForestRegressor(
                 numTrees=len(tree_numbers),
-                maxDepth=max(settings.depth_limit for settings in wanted),
+                maxDepth=depth,
                 minInstancesPerNode=growth.min_leaf,
                 featureSubsetStrategy=str(growth.features_per_split(len(training.space.names))),
                 bootstrap=growth.bootstrap,
@@ -192,10 +192,26 @@ class Forest:
         return {name: gains.get(position, 0.0) / total for position, name in enumerate(self.training.space.names)}
 
 
+def grow_trees(training: TrainingSet, wanted: Sequence[ForestSettings], n_fits: int = 1) -> GrownTrees:
+    """Trees that are deep enough to be pruned to each of the settings.
+
+    A leaf budget seldom takes a tree below twice the depth of a balanced one, and every level may double the nodes.
+    So deeper levels are grown only if a pruned tree reaches the lowest so far.
+    """
+    depth = max(min(own.depth_limit, 2 * (own.max_leaves or 2**MAX_DEPTH).bit_length() + 1) for own in wanted)
+    while True:
+        trees = GrownTrees(training, wanted, depth, n_fits)
+        is_lowest = (trees.nodes["depth"] == depth).to_numpy()
+        limits = [own.depth_limit for own in wanted if own.depth_limit > depth and any(trees.pruned(own)[0][is_lowest])]
+        if not limits:
+            return trees
+        depth = min(depth + _LEVELS_PER_RETRY, max(limits))
+
+
 def fit_forest(training: TrainingSet, settings: ForestSettings) -> Forest:
     """The same rows give the same forest, however they were ordered or partitioned."""
     n_fits = min(_MAX_FITS, max(1, settings.n_trees // _MIN_TREES_PER_FIT))
-    return Forest(settings, training, GrownTrees(training, [settings], n_fits) if training.n_rows else None)
+    return Forest(settings, training, grow_trees(training, [settings], n_fits) if training.n_rows else None)
 
 
 def forest_shape(nodes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.models.features import FeatureSpace, TrainingSet
-from fieldbench.models.forest import ForestSettings, GrownTrees, fit_forest, forest_shape
+from fieldbench.models.forest import ForestSettings, fit_forest, forest_shape, grow_trees
 from fieldbench.models.search import cross_validate, draw_settings, held_out_folds, walk_forward_folds
 from tests.support import assert_rows, pairwise_auc, streamed, tuples
 
@@ -83,6 +83,15 @@ def test_one_tree_equals_exhaustive_search(table, cases, limits):
     assert_rows(forest.predict(table), best_first_tree(cases, settings).items())
 
 
+def test_a_lopsided_tree_is_grown_as_deep_as_its_leaf_budget_takes_it(spark):
+    signal = np.repeat(np.arange(16), (1.6 ** np.arange(16)).astype(int) + 2)
+    cases = pd.DataFrame({"id": range(len(signal)), **dict.fromkeys(NAMES, 0), "signal": signal, "y": signal % 2})
+    settings, table = replace(ONE_TREE, max_leaves=13), spark.createDataFrame(cases)
+    forest = fitted(table, settings)
+    assert tuples(forest_shape(forest.nodes()).select("max_depth")) == [(12,)]
+    assert_rows(forest.predict(table), best_first_tree(cases, settings).items())
+
+
 @pytest.mark.parametrize("limits", [{"max_depth": 4, "min_leaf": 5}, {"max_leaves": 6, "max_features": "0.8"}], ids=str)
 def test_partitions_do_not_change_the_forest(table, like_a_cluster, limits):
     settings = ForestSettings(n_trees=6, positive_weight=2.5, seed=7, **limits)
@@ -174,7 +183,7 @@ def test_search_scores_each_fold_like_a_fit_on_its_training_rows_alone(table):
 
 def test_settings_that_share_a_fit_get_their_own_trees_and_depth(table, cases):
     wanted = [replace(ONE_TREE, max_depth=2), replace(ONE_TREE, n_trees=3, max_depth=3)]
-    trees = GrownTrees(TrainingSet.of(table, SPACE, "y", ["id"]), wanted)
+    trees = grow_trees(TrainingSet.of(table, SPACE, "y", ["id"]), wanted)
     assert [trees.pruned(settings)[0].sum() for settings in wanted] == [7, 3 * 15]
     expected = zip(*(best_first_tree(cases, settings) for settings in wanted))
     assert_rows(trees.probabilities(table, ["id"], wanted), enumerate(map(list, expected)))
