@@ -91,9 +91,9 @@ def remove_repeats(
 
 def _dictionary(passages: DataFrame) -> bytes:
     """A compression dictionary for this corpus, without which strings as short as super-k-mers hardly shrink."""
-    middle = (F.length("text") / 2).cast("int") + 1
-    excerpts = passages.select(F.xxhash64("id").alias("draw"), F.substring("text", middle, _EXCERPT_CHARACTERS))
-    samples = [text.encode() for _, text in excerpts.orderBy("draw").take(_DICTIONARY_EXCERPTS) if text]
+    one_in, middle = passages.count() // _DICTIONARY_EXCERPTS + 1, (F.length("text") / 2).cast("int") + 1
+    excerpts = passages.where(F.xxhash64("id") % one_in == 0).select(F.substring("text", middle, _EXCERPT_CHARACTERS))
+    samples = [text.encode() for (text,) in excerpts.take(_DICTIONARY_EXCERPTS) if text]
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
     except zstandard.ZstdError:
