@@ -13,6 +13,8 @@ from fieldbench.runtime import checkpoint
 ROWS_PER_SALT = 1_000
 # Only the largest groups are salted, which bounds their list. Any other group holds under 1/100,000 of the rows.
 MAX_SALTED_KEYS = 100_000
+# The greatest size, in 64-bit words, of the bitmap that ``attach`` broadcasts.
+BITMAP_WORDS = 2**20
 # What a broadcast row takes besides its values.
 _ROW_BYTES = 8
 
@@ -46,12 +48,24 @@ def fits_broadcast(table: DataFrame) -> bool:
 def attach(df: DataFrame, key: Column, table: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Add, as the struct ``name``, the row of a stored ``table`` whose first column equals ``key``.
 
-    This is for keys such as ids, which no large group shares. A small table spares ``df`` the shuffle.
+    This is a left or inner join of wide rows on a key, such as an id, that no large group shares. A bitmap of the
+    table's hashed keys lets the rows that cannot match skip the shuffle, unless there are keys enough to fill it.
     """
-    scratch = scratch_name()
-    entries = table.select(column(table.columns[0]).alias(scratch), F.struct("*").alias(name))
-    entries = F.broadcast(entries) if fits_broadcast(table) else entries.hint("shuffle_hash")
-    return df.join(entries, key == F.col(scratch), how).drop(scratch)
+    own_key, key = column(table.columns[0]), key.cast(table.schema[0].dataType)
+    entry, word, bits = scratch_name(), scratch_name(), scratch_name()
+    entries = table.select(own_key.alias(entry), F.struct("*").alias(name)).hint("shuffle_hash")
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(entries, key == F.col(entry), how).drop(entry)
+
+    if table.count() > 64 * BITMAP_WORDS:
+        return joined(df)
+    bitmap = table.groupBy(_word_of(own_key).alias(word)).agg(F.bit_or(_bit_of(own_key)).alias(bits))
+    probed = df.join(F.broadcast(bitmap), _word_of(key) == F.col(word), "left").drop(word)
+    may_match = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(_bit_of(key)) != 0
+    others = probed.where(~may_match).drop(bits).withColumn(name, F.lit(None))
+    matched = joined(probed.where(may_match).drop(bits))
+    return matched if how == "inner" else matched.union(others)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: list[str], how: str = "inner") -> DataFrame:
@@ -68,3 +82,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: list[st
     salted = rows.join(large, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
     copies = groups.join(large, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop("_n").join(copies.drop("_n").hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _word_of(key: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 6) % BITMAP_WORDS
+
+
+def _bit_of(key: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
