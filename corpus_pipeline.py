@@ -7,17 +7,21 @@ columns and empty tables are treated as each stage's operator describes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench import cli
 from fieldbench.llm.credentials import mask_secrets
-from fieldbench.llm.jobs import pack_documents, read_corpus_table
+from fieldbench.llm.jobs import pack_documents
 from fieldbench.llm.language import UNDETERMINED, learn_languages
 from fieldbench.llm.near_duplicates import drop_near_duplicates
 from fieldbench.llm.repeated_passages import remove_repeats
-from fieldbench.runtime import spread
-from fieldbench.sources.sinks import JobOutput
+from fieldbench.runtime import new_run_folder, spread
+from fieldbench.sources.files import literal_path
+
+log = logging.getLogger("fieldbench.corpus_pipeline")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +66,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``. Each one's result is written under its name and read back."""
-    output, docs = JobOutput(spark, "corpus_pipeline", output_dir), read_corpus_table(spark, sf_dir, "documents")
+    folder = output_dir or new_run_folder(spark, "corpus_pipeline")
+    log.info("corpus_pipeline writes to %s", folder)
+    docs = spark.read.parquet(f"{literal_path(sf_dir)}/documents.parquet")
     for name, stage in STAGES:
-        docs = output.table(name, stage(spark, docs, sf_dir))
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{literal_path(folder)}/{name}")
     return docs
 
 

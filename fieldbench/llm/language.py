@@ -1,8 +1,13 @@
-"""Language identification, learned from the labelled documents of a corpus."""
+"""Language identification, learned from the labelled documents of a corpus.
+
+Averaged embeddings of hashed subwords feed a linear softmax (Joulin et al., 2017), whose scores are calibrated on
+held-out passages so that doubtful texts can be rejected.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named, record
+from fieldbench.functions.columns import column, record
 from fieldbench.functions.draws import Draws
-from fieldbench.llm.batches import map_texts, struct_array, valid_text
-from fieldbench.llm.subword_model import SubwordModel, calibrate, train
+from fieldbench.llm.batches import bytes_of, map_texts, offsets_of, range_sums, ranges, struct_array, valid_text
 from fieldbench.llm.tables import with_fields
+from fieldbench.llm.words import STEP, Words
 from fieldbench.runtime import collect_bounded
 
 UNDETERMINED = "und"
@@ -23,6 +28,12 @@ _LETTER = r"\p{L}"
 # Of a language's sampled texts, one in this many is kept from training and used for calibration.
 _CALIBRATION_EVERY = 5
 
+# A subword is a run of this many bytes of a word's spelling.
+SUBWORD_BYTES = range(2, 6)
+_BUCKET_BITS, _DIMENSIONS = 18, 16
+_BATCH_PASSAGES, _TRAINING_WORDS, _LEARNING_RATE = 32, 64, 4.0
+_CALIBRATION_PASSAGES, _CALIBRATION_WORDS = 2_000, 1_024
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -69,7 +80,7 @@ def learn_languages(
     the text: copies count once, and row order does not matter. Rows without a label or a letter are not drawn, nor
     is a text that alone exceeds its language's share. With nothing to draw, the model knows no language.
     """
-    labelled = docs.select(*named(label=column(label_col).cast("string"), text=valid_text(column(text_col))))
+    labelled = docs.select(column(label_col).cast("string").alias("label"), valid_text(column(text_col)).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     sample = sorted(_sample(labelled, sample_rows, sample_bytes, seed))
     if not sample:
@@ -94,6 +105,110 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int) -> li
     draw, n_bytes = Draws(["text"], seed).uniform("language sample"), F.octet_length("text")
     drawn = labelled.where((draw < rates[F.col("label")]) & (n_bytes <= byte_share)).distinct()
     in_order = Window.partitionBy("label").orderBy(draw, "text")
-    ranked = drawn.select("*", *named(place=F.row_number().over(in_order), used=F.sum(n_bytes).over(in_order)))
+    ranked = drawn.withColumns({"place": F.row_number().over(in_order), "used": F.sum(n_bytes).over(in_order)})
     within_share = ranked.where((F.col("place") <= row_share) & (F.col("used") <= byte_share))
     return [tuple(row) for row in within_share.select("label", "place", "text").collect()]
+
+
+@dataclass(frozen=True)
+class SubwordModel:
+    """``embeddings`` has a column per hash bucket and ``weights`` one per class. An unseen subword is all zeros.
+
+    The logits of a text with ``n`` subwords are multiplied by ``sharpness * n / (n + half_evidence)``, because an
+    average over few subwords says less than the same average over many.
+    """
+
+    embeddings: np.ndarray
+    weights: np.ndarray
+    sharpness: float = 1.0
+    half_evidence: float = 1.0
+
+    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each whole text's raw logits and number of subwords. Every distinct word is embedded only once."""
+        words = Words(texts)
+        codes, vocabulary = words.coded()
+        sums = np.zeros((len(self.embeddings) + 1, len(vocabulary)))
+        for buckets, counts in subwords(spelled(vocabulary)):
+            offsets = offsets_of(counts)
+            sums += [*(range_sums(component.take(buckets), offsets) for component in self.embeddings), counts]
+        *totals, evidence = (range_sums(component.take(codes), words.offsets) for component in sums)
+        return (np.array(totals) / np.maximum(evidence, 1)).T @ self.weights, evidence
+
+    def probabilities(self, logits: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+        return _softmax(logits * (self.sharpness * evidence / (evidence + self.half_evidence))[:, None])
+
+
+def spelled(words: pa.Array) -> pa.Array:
+    """Each word's letters and their marks, in lower case and between two spaces."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", "")
+    return pc.binary_join_element_wise("", letters, "", " ")
+
+
+def subwords(spellings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per subword size, the buckets of all subwords in word order and their number in each word."""
+    data, offsets = bytes_of(spellings)
+    lengths = np.where(np.diff(offsets) > 2, np.diff(offsets), 0)
+    grams, result = data.astype(np.uint64), []
+    for size in SUBWORD_BYTES:
+        grams = grams[:-1] << 8 | data[size - 1 :]
+        counts = np.maximum(lengths - size + 1, 0)
+        result.append(((grams[ranges(offsets[:-1], counts)] * STEP >> 64 - _BUCKET_BITS).view(np.int64), counts))
+    return result
+
+
+def train(texts: Sequence[str], classes: np.ndarray, n_classes: int, steps: int, seed: int) -> SubwordModel:
+    """Stochastic gradient descent on random passages of the texts, with a rate that falls linearly to zero."""
+    chance, words = np.random.default_rng(seed), Words(pa.array(texts, pa.string()))
+    codes, vocabulary = words.coded()
+    spellings = spelled(vocabulary)
+    embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
+    weights = chance.normal(size=(_DIMENSIONS, n_classes))
+    for rate in np.linspace(_LEARNING_RATE, 0, steps, endpoint=False):
+        sources, firsts, lengths = _draw_passages(words, _BATCH_PASSAGES, _TRAINING_WORDS, chance)
+        passage_of_word = np.repeat(np.arange(_BATCH_PASSAGES), lengths)
+        found = subwords(spellings.take(codes[ranges(firsts, lengths)]))
+        passages = np.concatenate([np.repeat(passage_of_word, counts) for _, counts in found])
+        buckets, places = np.unique(np.concatenate([buckets for buckets, _ in found]), return_inverse=True)
+        shares = np.zeros((_BATCH_PASSAGES, len(buckets)))
+        np.add.at(shares.reshape(-1), passages * len(buckets) + places, 1 / np.bincount(passages)[passages])
+
+        hidden = shares @ embeddings[buckets]
+        errors = _softmax(hidden @ weights)
+        errors[np.arange(_BATCH_PASSAGES), classes[sources]] -= 1
+        embeddings[buckets] -= shares.T @ (rate * errors @ weights.T)
+        weights -= rate / _BATCH_PASSAGES / _DIMENSIONS * hidden.T @ errors
+
+    # Only the span of the weights reaches the logits, so with few classes fewer dimensions give the same model.
+    basis, reduced_weights = np.linalg.qr(weights)
+    return SubwordModel(np.ascontiguousarray((embeddings @ basis.astype(np.float32)).T), reduced_weights)
+
+
+def calibrate(model: SubwordModel, texts: Sequence[str], classes: np.ndarray, seed: int) -> SubwordModel:
+    """The model with the temperature that best predicts passages of all lengths from texts it was not trained on."""
+    chance, words = np.random.default_rng(seed), Words(pa.array(texts, pa.string()))
+    sources, firsts, lengths = _draw_passages(words, _CALIBRATION_PASSAGES, _CALIBRATION_WORDS, chance)
+    logits, evidence = model.logits(pa.array(words.passages(firsts, firsts + lengths)))
+    # Smoothed targets keep the temperature finite when no passage is misjudged.
+    targets = np.eye(logits.shape[1])[classes[sources]] + 1 / _CALIBRATION_PASSAGES / logits.shape[1]
+
+    def loss(candidate: SubwordModel) -> float:
+        return -(targets * np.log(candidate.probabilities(logits, evidence) + 1e-300)).sum()
+
+    candidates = (
+        replace(model, sharpness=sharpness, half_evidence=half_evidence)
+        for sharpness in np.geomspace(0.25, 16, 19)
+        for half_evidence in np.geomspace(1, 512, 10)
+    )
+    return min(candidates, key=loss)
+
+
+def _draw_passages(words: Words, n: int, longest: int, chance: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """The text, first word and length of ``n`` random passages, with lengths uniform on a logarithmic scale."""
+    sources = chance.integers(len(words.counts), size=n)
+    lengths = np.minimum((longest ** chance.random(n)).astype(np.int64), words.counts[sources])
+    return sources, words.offsets[sources] + chance.integers(words.counts[sources] - lengths + 1), lengths
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)

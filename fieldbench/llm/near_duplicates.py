@@ -21,18 +21,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named
-from fieldbench.llm.batches import map_texts, run_bounds, struct_array, valid_text, whole_groups
-from fieldbench.llm.components import connected_components
-from fieldbench.llm.shingles import Shingles
+from fieldbench.functions.columns import column
+from fieldbench.llm.batches import (
+    map_texts,
+    offsets_of,
+    range_sums,
+    ranges,
+    run_bounds,
+    struct_array,
+    valid_text,
+    whole_groups,
+)
 from fieldbench.llm.tables import attach, join_groups, scratch_name, stored
-from fieldbench.llm.words import STEP, mix
+from fieldbench.llm.words import STEP, Words, mix, window_hashes
 from fieldbench.runtime import spread
 
 # A similarity that misses the threshold by no more than this is taken to equal it.
 _TOLERANCE = 1e-9
 _BLOCK_BYTES = 2**20
 
+_ARRIVALS_PER_STEP = 2**15
+_COLUMNS_PER_PRODUCT = 2_048
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -60,11 +70,14 @@ def near_duplicate_classes(
     nothing. Rows without an id are left out, and rows that share an id are one document, which joins the classes of
     its texts. Other columns are ignored, and no rows give no rows.
     """
-    rows = docs.select(*named(id=column(id_col).cast("bigint"), text=column(text_col))).where(F.col("id").isNotNull())
+    rows = docs.select(column(id_col).cast("bigint").alias("id"), column(text_col).alias("text"))
+    rows = rows.where(F.col("id").isNotNull())
     texts = rows.where(F.col("text").isNotNull()).withColumn("text", valid_text(F.col("text")))
     sketches = stored(spread(texts).select("id", _sketch(similarity).alias("sketch")).select("id", "sketch.*"))
     originals = stored(
-        sketches.groupBy("fingerprint").agg(*named(size=F.count("*"), first=F.min("id"), buckets=F.first("buckets")))
+        sketches.groupBy("fingerprint").agg(
+            F.count("*").alias("size"), F.min("id").alias("first"), F.first("buckets").alias("buckets")
+        )
     )
     repeated = originals.where(F.col("size") > 1).drop("buckets")
     copies = join_groups(sketches.drop("buckets"), repeated, "fingerprint", ["id"]).select("id", "first")
@@ -76,7 +89,7 @@ def near_duplicate_classes(
 
     roots = connected_components(links).toDF("id", "root")
     classes = rows.select("id").distinct().join(roots.hint("merge"), "id", "left")
-    return classes.select(*named(doc_id=F.col("id"), class_id=F.coalesce("root", "id")))
+    return classes.select(F.col("id").alias("doc_id"), F.coalesce("root", "id").alias("class_id"))
 
 
 def drop_near_duplicates(
@@ -84,7 +97,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, of the least id in each class of near duplicates, and those without an id."""
     classes = near_duplicate_classes(docs, id_col, text_col, similarity)
-    surplus, match = stored(classes.where("doc_id != class_id").select("doc_id")), scratch_name()
+    surplus, match = stored(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")), scratch_name()
     return attach(docs, column(id_col), surplus, match).where(F.col(match).isNull()).drop(match)
 
 
@@ -109,11 +122,12 @@ def _hubs(memberships: DataFrame) -> DataFrame:
     """For each ``id`` that shares a bucket, the ``hubs`` of its buckets and the most central of them, ``best_hub``."""
     shared = stored(memberships.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     meetings = join_groups(memberships, shared, "bucket", ["id"]).groupBy("id")
-    members = stored(meetings.agg(*named(centrality=F.sum("size"), buckets=F.collect_set("bucket"))))
+    members = stored(meetings.agg(F.sum("size").alias("centrality"), F.collect_set("bucket").alias("buckets")))
     members = members.select("id", "centrality", F.explode("buckets").alias("bucket"))
-    hubs = stored(members.groupBy("bucket").agg(*named(size=F.count("*"), hub=F.max(F.struct("centrality", "id")))))
+    most_central = F.max(F.struct("centrality", "id"))
+    hubs = stored(members.groupBy("bucket").agg(F.count("*").alias("size"), most_central.alias("hub")))
     choices = join_groups(members.drop("centrality"), hubs, "bucket", ["id"]).groupBy("id")
-    return stored(choices.agg(*named(best_hub=F.max("hub")["id"], hubs=F.collect_set("hub.id"))))
+    return stored(choices.agg(F.max("hub")["id"].alias("best_hub"), F.collect_set("hub.id").alias("hubs")))
 
 
 def _links_to_hubs(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,13 +157,13 @@ def _families(members: DataFrame, similarity: Similarity) -> DataFrame:
     def n_blocks(included: Column) -> Column:
         return F.ceil(F.sum(F.when(included, F.least(block_share, F.lit(1))).otherwise(0)))
 
-    summary = named(
-        size=F.count("*"),
-        is_split=F.min("part") < F.max("part"),
-        asking_blocks=n_blocks(F.col("is_asking")),
-        other_blocks=n_blocks(~F.col("is_asking")),
+    families = members.groupBy("family").agg(
+        F.count("*").alias("size"),
+        (F.min("part") < F.max("part")).alias("is_split"),
+        n_blocks(F.col("is_asking")).alias("asking_blocks"),
+        n_blocks(~F.col("is_asking")).alias("other_blocks"),
     )
-    return stored(members.groupBy("family").agg(*summary).where("is_split").drop("is_split"))
+    return stored(families.where(F.col("is_split")).drop("is_split"))
 
 
 def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,9 +183,10 @@ def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
         return rows.select("family", "id", "part", "weight", F.xxhash64("family", "hash").alias("shingle"))
 
     members = stored(members.select("family", "id", "part", "is_asking", "text"))
-    uses = named(size=F.count("*"), is_shared=F.min("part") < F.max("part"))
-    shared = stored(shingles_of(members).groupBy("shingle").agg(*uses).where(F.col("size") > 1))
-    asking = join_groups(shingles_of(members.where("is_asking")), shared, "shingle", ["id"], "left")
+    is_shared = F.min("part") < F.max("part")
+    uses = shingles_of(members).groupBy("shingle").agg(F.count("*").alias("size"), is_shared.alias("is_shared"))
+    shared = stored(uses.where(F.col("size") > 1))
+    asking = join_groups(shingles_of(members.where(F.col("is_asking"))), shared, "shingle", ["id"], "left")
     totals = asking.groupBy("family", "id").agg(F.sum(F.when(F.col("is_shared"), F.col("weight"))).alias("weight"))
     return stored(totals.where(F.coalesce("weight", F.lit(0)) < similarity.threshold - 2 * _TOLERANCE).drop("weight"))
 
@@ -185,7 +200,13 @@ def _verified_links(members: DataFrame, families: DataFrame, similarity: Similar
     placed = join_groups(members, families, "family", ["id"]).withColumn("block", block)
     placed = placed.withColumn("partner", F.explode(partners))
     tile = F.xxhash64("family", F.least("block", "partner"), F.greatest("block", "partner"))
-    sides = named(is_left=F.col("block") <= F.col("partner"), is_right=F.col("block") >= F.col("partner"))
+    tiles = placed.select(
+        tile.alias("tile"),
+        "part",
+        "text",
+        (F.col("block") <= F.col("partner")).alias("is_left"),
+        (F.col("block") >= F.col("partner")).alias("is_right"),
+    )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile", "text"):
@@ -193,7 +214,7 @@ def _verified_links(members: DataFrame, families: DataFrame, similarity: Similar
             links = np.array([link for tile in tiles for link in _tile_links(tile, similarity)], np.int64)
             yield pa.record_batch(list(links.reshape(-1, 2).T.copy()), ["first", "second"])
 
-    tiles = placed.select(tile.alias("tile"), "part", "text", *sides).repartition("tile").sortWithinPartitions("tile")
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
     return stored(tiles.mapInArrow(verify, "first bigint, second bigint"))
 
 
@@ -211,3 +232,123 @@ def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[
             if groups[right] != groups[left] and shingles.similarity(left, right) >= similarity.threshold - _TOLERANCE:
                 groups[groups == groups[right]] = groups[left]
                 yield own_parts[right], own_parts[left]
+
+
+class Shingles:
+    """The distinct shingles of each text of a batch, sorted by hash, with weights that sum to 1 per text.
+
+    A shingle that occurs ``n`` times weighs in proportion to ``1 + ln n``, so a repeated line counts for more but
+    cannot drown the rest. A text of fewer than ``size`` words, even of none, is one shingle.
+    """
+
+    def __init__(self, texts: pa.Array, size: int) -> None:
+        words = Words(texts)
+        lengths = np.maximum(words.counts, size)
+        starts = offsets_of(lengths)
+        padded = np.zeros(starts[-1], np.uint64)
+        padded[ranges(starts[:-1], words.counts)] = words.hashes()
+        hashes = window_hashes(padded, size)[ranges(starts[:-1], lengths - size + 1)]
+        for own_hashes in np.split(hashes, np.cumsum(lengths - size + 1)):
+            own_hashes.sort()
+        owners = np.repeat(np.arange(len(texts)), lengths - size + 1)
+        runs = run_bounds(owners, hashes)
+
+        self.hashes, self.owners, self.counts = hashes[runs[:-1]], owners[runs[:-1]], np.diff(runs)
+        self.offsets = run_bounds(self.owners)
+        weights = 1 + np.log(self.counts)
+        self.weights = weights / range_sums(weights, self.offsets)[self.owners]
+
+    def of(self, text: int) -> slice:
+        return slice(self.offsets[text], self.offsets[text + 1])
+
+    def signatures(self, n_registers: int) -> np.ndarray:
+        """ProbMinHash (Ertl, 2020): two texts agree in a register with a probability equal to their similarity.
+
+        Every shingle is a Poisson process, seeded by its hash and with its weight as rate, whose arrivals fall into
+        random registers. A register keeps the shingle that arrives first. A process ends as soon as its clock has
+        passed the latest of its text's registers, which for most shingles of a long text is the first arrival.
+        """
+        earliest = np.full((len(self.offsets) - 1) * n_registers, np.inf)
+        winners = np.zeros(len(earliest), np.uint64)
+        hashes, owners, rates, clocks = self.hashes, self.owners, self.weights, np.zeros(len(self.hashes))
+        n_drawn = 0
+        while len(hashes):
+            burst = min(max(1, _ARRIVALS_PER_STEP // len(hashes)), n_registers)
+            draws = mix(hashes + STEP * np.arange(n_drawn + 1, n_drawn + burst + 1, dtype=np.uint64)[:, None])
+            registers = owners * n_registers + ((draws & 0xFFFFFF) * n_registers >> 24).view(np.int64)
+            times = -np.log(((draws >> 24).view(np.int64) + 0.5) * 2.0**-40) / rates
+            for arrivals in times:
+                arrivals += clocks
+                clocks = arrivals
+            np.minimum.at(earliest, registers.ravel(), times.ravel())
+            first = np.flatnonzero(times == earliest[registers])
+            winners[registers.ravel()[first]] = hashes[first % len(hashes)]
+
+            running = np.flatnonzero(clocks < earliest.reshape(-1, n_registers).max(axis=1)[owners])
+            hashes, owners, rates, clocks = hashes[running], owners[running], rates[running], clocks[running]
+            n_drawn += burst
+        return winners.reshape(-1, n_registers)
+
+    def similarity(self, first: int, second: int) -> float:
+        """The probability Jaccard similarity: the sum over shared ``i`` of ``1 / sum_j max(x_j / x_i, y_j / y_i)``.
+
+        With the shared shingles ordered by ``y / x``, the inner sum is two running sums. For texts that repeat no
+        shingle this is the plain Jaccard similarity (Moulton and Jiang, 2018).
+        """
+        left, right = self.of(first), self.of(second)
+        _, in_left, in_right = np.intersect1d(self.hashes[left], self.hashes[right], True, return_indices=True)
+        x, y = self.weights[left][in_left], self.weights[right][in_right]
+        order = np.argsort(y / x)
+        x, y = x[order], y[order]
+        x_side, y_side = 1 - x.sum() + np.cumsum(x), 1 - np.cumsum(y)
+        return float(np.sum(1 / (x_side / x + y_side / y)))
+
+    def similarity_bounds(self, is_left: np.ndarray, is_right: np.ndarray) -> np.ndarray:
+        """An upper bound on the similarity of each left text to each right text, by matrix products.
+
+        If the shared shingles weigh ``a`` in one text and ``b`` in the other, the similarity is at most
+        ``ab / (a + b - ab)``, and equal to that when no shingle repeats.
+        """
+        shared = np.intersect1d(self.hashes[is_left[self.owners]], self.hashes[is_right[self.owners]])
+        distinct, n_texts = np.unique(self.hashes, return_counts=True)
+        shared = shared[n_texts[np.searchsorted(distinct, shared)] > 1]
+        entries = np.flatnonzero(np.isin(self.hashes, shared))
+        columns = np.searchsorted(shared, self.hashes[entries])
+        a, b = np.zeros((2, is_left.sum(), is_right.sum()))
+        for start in range(0, len(shared), _COLUMNS_PER_PRODUCT):
+            weights = np.zeros((len(is_left), min(_COLUMNS_PER_PRODUCT, len(shared) - start)))
+            inside = (columns >= start) & (columns < start + _COLUMNS_PER_PRODUCT)
+            weights[self.owners[entries[inside]], columns[inside] - start] = self.weights[entries[inside]]
+            left, right = weights[is_left], weights[is_right]
+            a += left @ np.sign(right).T
+            b += np.sign(left) @ right.T
+        return np.divide(a * b, a + b - a * b, out=np.zeros_like(a), where=a > 0)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for the ends of two-column links, where the root is the component's least node and has no row.
+
+    Large and small stars alternate (Kiveris et al., 2014). The number of passes grows with the logarithm of a
+    component's size, and no task gathers a node's neighbours.
+    """
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+    edges = stored(edges.where(F.col("node") != F.col("other")).distinct())
+    while True:
+        both_ways = edges.union(edges.select("other", "node"))
+        around = _neighbourhoods(both_ways)
+        # Only stars are left when every node that has a lesser neighbour has no other.
+        if around.where((F.col("least") < F.col("node")) & (F.col("size") > 1)).isEmpty():
+            return edges.toDF("node", "root")
+        greater = join_groups(both_ways.where(F.col("other") > F.col("node")), around, "node", ["other"])
+        edges = stored(greater.select("other", "least").toDF("node", "other").distinct())
+
+        below = _neighbourhoods(edges)
+        lesser = join_groups(edges, below, "node", ["other"]).where(F.col("other") != F.col("least"))
+        lesser = lesser.select("other", "least")
+        edges = stored(below.select("node", "least").union(lesser).toDF("node", "other").distinct())
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Per node, its number of edges and the least among itself and their other ends."""
+    return stored(edges.groupBy("node").agg(F.count("*").alias("size"), F.min(F.least("node", "other")).alias("least")))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named
+from fieldbench.functions.columns import column
 from fieldbench.llm.tables import stored
 
 _PLACEMENT = """
@@ -50,7 +50,9 @@ def pack(
     if not costs or min(costs) < 1:
         raise ValueError("Give at least one sequence length, and only positive ones.")
     longest, length = max(costs), F.col("length")
-    lengths = documents.select(*named(doc_id=column(id_col).cast("bigint"), length=column(length_col).cast("bigint")))
+    lengths = documents.select(
+        column(id_col).cast("bigint").alias("doc_id"), column(length_col).cast("bigint").alias("length")
+    )
     lengths = stored(lengths.withColumn("length", F.greatest(length, F.lit(0))).distinct())
     pieces = lengths.where(length > 0).withColumn(
         "token_start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(longest)))
@@ -71,8 +73,8 @@ def pack(
         }
         return pa.table({name: table[name] for name in ("doc_id", "token_start", "n_tokens")} | placed)
 
-    shards = pieces.select("doc_id", "token_start", *named(n_tokens=n_tokens, shard=shard)).groupBy("shard")
-    empty = lengths.where(length == 0).select("doc_id", *named(token_start=length, n_tokens=0))
+    shards = pieces.select("doc_id", "token_start", n_tokens.alias("n_tokens"), shard.alias("shard")).groupBy("shard")
+    empty = lengths.where(length == 0).select("doc_id", length.alias("token_start"), F.lit(0).alias("n_tokens"))
     return shards.applyInArrow(pack_shard, _PLACEMENT).unionByName(empty, allowMissingColumns=True)
 
 
@@ -115,14 +117,18 @@ def assemble(placements: DataFrame, tokens: DataFrame, id_col: str = "doc_id", i
     """
     piece = F.struct("sequence_id", "sequence_length", "sequence_offset", "token_start", "n_tokens")
     wanted = placements.where(F.col("n_tokens") > 0).groupBy("doc_id").agg(F.collect_list(piece).alias("pieces"))
-    documents = tokens.select(*named(doc_id=column(id_col), ids=column(ids_col))).dropDuplicates(["doc_id"])
+    documents = tokens.select(column(id_col).alias("doc_id"), column(ids_col).alias("ids")).dropDuplicates(["doc_id"])
     pieces = documents.join(wanted, "doc_id").select("doc_id", "ids", F.inline("pieces"))
     ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens"))
     in_order = F.array_sort(F.collect_list(F.struct("sequence_offset", "doc_id", "ids"))).alias("parts")
     sequences = pieces.withColumn("ids", ids).groupBy("sequence_id", "sequence_length").agg(in_order)
-    parts = F.col("parts")
-    contents = named(token_ids=F.flatten(parts["ids"]), doc_ids=parts["doc_id"], offsets=parts["sequence_offset"])
-    return sequences.select("sequence_id", "sequence_length", *contents)
+    return sequences.select(
+        "sequence_id",
+        "sequence_length",
+        F.flatten("parts.ids").alias("token_ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.sequence_offset").alias("offsets"),
+    )
 
 
 def _cheapest_capacity(costs: Mapping[int, float], needed: int, available: int) -> int:

@@ -1,21 +1,29 @@
 """Quality rules whose cutoffs are chosen on labelled documents, with a guarantee on how many good ones they reject.
 
-The functions here take tables that ``text_measures.measure_texts`` has added its counts to.
+``measure_texts`` adds exact counts to the documents, ``calibrate_cutoffs`` chooses each stratum's cutoffs from those
+counts and the labels, and ``apply_cutoffs`` judges every document.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named
+from fieldbench.functions.columns import column
 from fieldbench.functions.draws import Draws
-from fieldbench.llm.risk_control import choose_level, upper_bound
-from fieldbench.llm.tables import join_groups, stored
+from fieldbench.llm.batches import binary_array, map_texts, range_sums, struct_array
+from fieldbench.llm.tables import join_groups, stored, with_fields
+from fieldbench.llm.words import Words, window_ranks
+
+SYMBOLS = b"#*$%&|<>"
+REPEAT_WINDOW = 8
+MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capital_words n_letterless_words".split()
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 # Each rule limits a ratio of two counts from above. The third value is the least spread assumed for the ratio.
@@ -44,6 +52,64 @@ _CHOICE = pa.schema(
 )
 
 
+def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add these exact counts over each whole text, whose words are the runs between ASCII white space.
+
+    - ``n_words``, the code points in them (``word_chars``) and how many of those are ``SYMBOLS`` (``n_symbols``);
+    - the lines that have a word (``n_lines``) and those of them that equal an earlier one (``n_dup_lines``);
+    - ``n_repeat_words``: the words in any run of ``REPEAT_WINDOW`` that the text has twice or more;
+    - the words all in capitals (``n_capital_words``) and those without a letter (``n_letterless_words``).
+
+    A null or empty text has only zeros. All rows and columns stay, except that columns with these names are
+    replaced. Nothing is shuffled, and ``docs`` may be empty or a stream.
+    """
+    return with_fields(docs, map_texts(_measure, ", ".join(f"{name} bigint" for name in MEASURES), column(text_col)))
+
+
+def _measure(texts: pa.Array) -> pa.StructArray:
+    words = Words(texts)
+    codes, vocabulary = words.coded()
+
+    def total(per_distinct_word: pa.Array) -> np.ndarray:
+        return range_sums(per_distinct_word.to_numpy(zero_copy_only=False).take(codes), words.offsets)
+
+    symbol_places = np.flatnonzero(np.logical_or.reduce([words.data == symbol for symbol in SYMBOLS]))
+    n_lines, n_distinct_lines = _line_counts(words)
+    return struct_array(
+        n_words=words.counts,
+        word_chars=total(pc.utf8_length(vocabulary)),
+        n_symbols=np.diff(np.searchsorted(symbol_places, words.text_offsets)),
+        n_dup_lines=n_lines - n_distinct_lines,
+        n_repeat_words=_repeated_words(words, codes),
+        n_lines=n_lines,
+        n_capital_words=total(pc.utf8_is_upper(vocabulary)),
+        n_letterless_words=words.counts - total(pc.match_substring_regex(vocabulary, r"\pL")),
+    )
+
+
+def _line_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of lines with a word, and of distinct ones."""
+    bounds = np.concatenate([[0], np.flatnonzero(words.data == ord("\n")) + 1])
+    filled = np.flatnonzero(np.diff(np.searchsorted(words.starts, bounds)))
+    lines = binary_array(words.data, bounds).dictionary_encode().indices.to_numpy()[filled]
+    owners = np.searchsorted(words.text_offsets, bounds[filled], "right") - 1
+    distinct_owners = np.unique(owners * len(bounds) + lines) // len(bounds)
+    return np.bincount(owners, minlength=len(words.counts)), np.bincount(distinct_owners, minlength=len(words.counts))
+
+
+def _repeated_words(words: Words, codes: np.ndarray) -> np.ndarray:
+    firsts, owners = words.windows(REPEAT_WINDOW)
+    ranks = window_ranks(codes, REPEAT_WINDOW)[firsts]
+    twice_in_batch = np.flatnonzero(np.bincount(ranks)[ranks] > 1)
+    keys = (owners * len(codes) + ranks)[twice_in_batch]
+    _, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    repeated = firsts[twice_in_batch[counts[places] > 1]]
+    is_covered = np.zeros(len(codes), bool)
+    for shift in range(REPEAT_WINDOW):
+        is_covered[repeated + shift] = True
+    return range_sums(is_covered, words.offsets)
+
+
 def fails_base_rules() -> Column:
     """The fixed rules, which need no labels: too few words, or too many of them repeated."""
     n_words = F.col("n_words")
@@ -74,7 +140,10 @@ def calibrate_cutoffs(
     and either table may be empty.
     """
     documents = measured.select(
-        *named(id=column(id_col), stratum=_stratum(strata), ratios=_ratios(), failed=fails_base_rules())
+        column(id_col).alias("id"),
+        _stratum(strata).alias("stratum"),
+        _ratios().alias("ratios"),
+        fails_base_rules().alias("failed"),
     )
     verdicts = labels.where(column(label_col).cast("int").isin(0, 1)).groupBy(column(id_col).alias("id"))
     verdicts = verdicts.agg(F.max(column(label_col).cast("boolean")).alias("good"))
@@ -105,7 +174,12 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, strata: Sequence[str]
     A ratio equal to its cutoff passes. Only the base rules apply in a stratum without cutoffs, and a null or empty
     text fails them. All rows and columns stay, except that columns with the three names are replaced.
     """
-    rows = measured.select(*named(id=column(id_col), stratum=_stratum(strata), ratios=_ratios(), row=F.struct("*")))
+    rows = measured.select(
+        column(id_col).alias("id"),
+        _stratum(strata).alias("stratum"),
+        _ratios().alias("ratios"),
+        F.struct("*").alias("row"),
+    )
     limited = join_groups(rows, cutoffs.select("stratum", "size", "cutoffs"), "stratum", ["id"], "left")
     judged = F.col("row").withField("broken_rules", _broken_rules(F.col("cutoffs")))
     verdicts = {"base_failed": fails_base_rules(), "kept": ~fails_base_rules() & (F.size("broken_rules") == 0)}
@@ -125,8 +199,10 @@ def _scales(labelled: DataFrame, is_design: Column) -> DataFrame:
     ratios = [F.when(is_design & F.col("good"), F.col("ratios")[position]) for position in range(len(RULES))]
     means = [F.round(F.avg(ratio), 6) for ratio in ratios]
     spreads = [F.greatest(F.round(F.stddev_pop(r), 6), F.lit(rule[2])) for r, rule in zip(ratios, RULES.values())]
-    scales = named(size=F.count("*"), means=F.array(*means), spreads=F.array(*spreads))
-    return labelled.groupBy("stratum").agg(*scales).where(F.col("means")[0].isNotNull())
+    scales = labelled.groupBy("stratum").agg(
+        F.count("*").alias("size"), F.array(*means).alias("means"), F.array(*spreads).alias("spreads")
+    )
+    return scales.where(F.col("means")[0].isNotNull())
 
 
 def _cutoffs(level: Column) -> Column:
@@ -149,3 +225,48 @@ def _choose(tally: pa.Table, max_rate: float, error_probability: float) -> pa.Ta
         bound = upper_bound(n_rejected, n_good, error_probability)
         row |= {"level": LEVELS[chosen], "n_good_rejected": n_rejected, "false_rejection_bound": bound}
     return pa.Table.from_pylist([row], _CHOICE)
+
+
+def binomial_tail(failures: int, trials: int, rate: float) -> float:
+    """The probability of at most ``failures`` in ``trials``, for a rate strictly between 0 and 1."""
+    if failures >= trials:
+        return 1.0
+    if failures > trials * rate:
+        return 1 - _lower_tail(trials - failures - 1, trials, 1 - rate)
+    return _lower_tail(failures, trials, rate)
+
+
+def upper_bound(failures: int, trials: int, error_probability: float) -> float:
+    """The Clopper-Pearson bound: the rate above which so few failures are less likely than ``error_probability``."""
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if binomial_tail(failures, trials, middle) > error_probability else (low, middle)
+    return high
+
+
+def choose_level(
+    good_rejected: np.ndarray, bad_kept: np.ndarray, n_good: int, max_rate: float, error_probability: float
+) -> int | None:
+    """The index of the level to use, of levels that are ordered from lenient to strict; None if none is safe.
+
+    "This level rejects more than ``max_rate`` of the good cases" is tested level by level until the first that
+    cannot be refuted. Testing in a fixed sequence keeps the chance of any wrong refutation within
+    ``error_probability`` (Angelopoulos et al., 2021), so any refuted level may be picked. This picks the middle one of
+    those with the fewest mistakes.
+    """
+    is_doubtful = (binomial_tail(int(count), n_good, max_rate) > error_probability for count in good_rejected)
+    n_safe = next((level for level, doubtful in enumerate(is_doubtful) if doubtful), len(good_rejected))
+    if not n_safe:
+        return None
+    mistakes = (good_rejected + bad_kept)[:n_safe]
+    best = np.flatnonzero(mistakes == mistakes.min())
+    return int(best[len(best) // 2])
+
+
+def _lower_tail(failures: int, trials: int, rate: float) -> float:
+    """Sums the terms downward from ``failures``, which is at most the mean, until they no longer show in a double."""
+    log_choices = math.lgamma(trials + 1) - math.lgamma(failures + 1) - math.lgamma(trials - failures + 1)
+    last_term = math.exp(log_choices + failures * math.log(rate) + (trials - failures) * math.log1p(-rate))
+    counts = np.arange(failures, max(0, failures - 10 * math.isqrt(trials) - 100), -1)
+    return last_term * (1 + np.cumprod(counts / (trials - counts + 1) * (1 - rate) / rate).sum())

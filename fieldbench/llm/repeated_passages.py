@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import bind, column, named
+from fieldbench.functions.columns import bind, column
 from fieldbench.llm.batches import (
     binary_array,
     map_texts,
@@ -51,8 +51,9 @@ def find_repeats(
     A window is ``window`` consecutive words, compared as they are. Words count from 0 and ends are excluded. Documents
     without repeats have no row. A bucket is salted into parts of about ``bucket_words``, which changes no result.
     """
-    passages = docs.select(*named(id=column(id_col).cast("bigint"), start=0, text=valid_text(column(text_col))))
-    passages = passages.where(F.col("id").isNotNull())
+    passages = docs.select(
+        column(id_col).cast("bigint").alias("id"), F.lit(0).alias("start"), valid_text(column(text_col)).alias("text")
+    ).where(F.col("id").isNotNull())
     dictionary, passages, found = _dictionary(passages), spread(passages), []
     for share in MINIMISER_SHARES:
         outcome = _partition_and_sort(passages, window, max(1, int(share * window)), bucket_words, dictionary)
@@ -68,7 +69,7 @@ def find_repeats(
     starts, ends = F.col("all_starts"), F.col("all_ends")
     opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
     closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))
-    return stored(bounds.select("doc_id", *named(starts=opening, ends=closing)))
+    return stored(bounds.select("doc_id", opening.alias("starts"), closing.alias("ends")))
 
 
 def remove_repeats(
@@ -131,11 +132,12 @@ def _partition_and_sort(
             yield _sort_windows(rows, Words(pa.array(texts, pa.binary())), window)
 
     loads = passages.mapInArrow(weigh, "minimiser bigint, n_words bigint").groupBy("minimiser")
-    loads = loads.agg(*named(size=F.count("*"), n_salts=F.ceil(F.sum("n_words") / bucket_words)))
+    loads = loads.agg(F.count("*").alias("size"), F.ceil(F.sum("n_words") / bucket_words).alias("n_salts"))
     super_kmers = passages.mapInArrow(pack, "minimiser bigint, id bigint, start int, packed binary")
     routed = join_groups(super_kmers, stored(loads.where(F.col("n_salts") > 1)), "minimiser", ["id", "start"], "left")
     bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64("id", "start"), F.col("n_salts")))
-    routed = routed.select("id", "start", "packed", *named(bucket=bucket, is_salted=F.col("n_salts").isNotNull()))
+    is_salted = F.col("n_salts").isNotNull()
+    routed = routed.select("id", "start", "packed", bucket.alias("bucket"), is_salted.alias("is_salted"))
     buckets = routed.repartition("bucket").sortWithinPartitions("bucket")
     return stored(buckets.mapInArrow(resolve, "id bigint, start int, end int, text string"))
 
@@ -186,9 +188,10 @@ def _settle_single_windows(passages: DataFrame, window: int) -> DataFrame:
     )
     rows = passages.select("id", "start", F.posexplode(windows).alias("offset", "words"))
     rows = rows.select("id", "words", (F.col("start") + F.col("offset")).alias("start"))
-    counts = rows.groupBy("words").agg(*named(size=F.count("*"), least_id=F.min("id")))
+    counts = rows.groupBy("words").agg(F.count("*").alias("size"), F.min("id").alias("least_id"))
     recurring = join_groups(rows, stored(counts.where(F.col("size") > 1)), "words", ["id", "start"])
-    return recurring.where("id > least_id").select("id", "start", (F.col("start") + window).alias("end"))
+    repeats = recurring.where(F.col("id") > F.col("least_id"))
+    return repeats.select("id", "start", (F.col("start") + window).alias("end"))
 
 
 def _cut(texts: pa.Array, is_present: pa.Array, starts: pa.ListArray, ends: pa.ListArray) -> pa.StructArray:

@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product over a table of vectors."""
+"""Exact top-k search by inner product, by branch and bound over a ball tree per shard (Ram and Gray, 2012)."""
 
 from __future__ import annotations
 
@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fieldbench.functions.columns import column, named
-from fieldbench.llm.ball_tree import LEAF_POINTS, Search
+from fieldbench.functions.columns import column
 from fieldbench.llm.tables import stored
 
 # Each wave multiplies the number of shards that a query has seen by this.
 WAVE_GROWTH = 8
 
+LEAF_POINTS = 256
+# Radii are widened by this share of a ball's extent, so that floating-point error can never prune a result.
+_SLACK = 1e-9
+_LONG = np.iinfo(np.int64)
+
 
 def top_inner_products(
     queries: DataFrame,
@@ -73,7 +77,9 @@ def top_inner_products(
 
 
 def _usable(df: DataFrame, id_col: str, vector_col: str, number: str) -> DataFrame:
-    rows = df.select(*named(id=column(id_col).cast("bigint"), vector=column(vector_col).cast(f"array<{number}>")))
+    rows = df.select(
+        column(id_col).cast("bigint").alias("id"), column(vector_col).cast(f"array<{number}>").alias("vector")
+    )
     is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
     return rows.where(F.col("id").isNotNull() & is_finite).groupBy("id").agg(F.max("vector").alias("vector"))
 
@@ -89,7 +95,7 @@ def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
 def _with_kth(queries: DataFrame, best: DataFrame | None, k: int, number: str) -> DataFrame:
     """Add the score and id of each query's kth result so far, or nulls if it has fewer."""
     if best is None:
-        return queries.select("*", *named(kth_score=F.lit(None).cast(number), kth_id=F.lit(None).cast("bigint")))
+        return queries.withColumns({"kth_score": F.lit(None).cast(number), "kth_id": F.lit(None).cast("bigint")})
     kth = best.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("id", "kth_score", "kth_id")
     return queries.join(kth.hint("merge"), "id", "left")
 
@@ -114,3 +120,84 @@ def _matrix(vectors: pa.ChunkedArray, width: int, number: type) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), number)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
+
+
+class Ball:
+    """The ball around some of the points. A large one is halved along the line between two far-apart points."""
+
+    def __init__(self, points: np.ndarray, members: np.ndarray) -> None:
+        inside = points[members].astype(np.float64)
+        self.members, self.centre, self.halves = members, inside.mean(axis=0), ()
+        distances = np.linalg.norm(inside - self.centre, axis=1)
+        self.radius = distances.max() * (1 + _SLACK) + np.linalg.norm(self.centre) * _SLACK
+        if len(members) > LEAF_POINTS:
+            near = inside[distances.argmax()]
+            far = inside[np.linalg.norm(inside - near, axis=1).argmax()]
+            ordered = members[np.argsort(inside @ (far - near), kind="stable")]
+            self.halves = tuple(Ball(points, half) for half in np.array_split(ordered, 2))
+
+
+class Search:
+    """A block of queries that descends one tree together; each query keeps its own order of visits.
+
+    ``scores`` and ``ids`` hold each query's best ``k`` so far, best first. They start as ``k`` copies of the
+    result to beat, which ``is_found`` tells from points of this shard.
+    """
+
+    def __init__(
+        self, queries: np.ndarray, own_ids: np.ndarray | None, kth_scores: np.ndarray, kth_ids: np.ndarray, k: int
+    ) -> None:
+        self._queries, self._own_ids = queries, own_ids
+        self._lengths = np.linalg.norm(queries, axis=1)
+        self.scores, self.ids = np.repeat(kth_scores[:, None], k, axis=1), np.repeat(kth_ids[:, None], k, axis=1)
+        self.is_found = np.zeros(self.ids.shape, bool)
+        self.n_products = 0
+
+    def run(self, points: np.ndarray, point_ids: np.ndarray) -> Search:
+        def visit(ball: Ball, active: np.ndarray, bounds: np.ndarray) -> None:
+            active = active[~(bounds < self.scores[active, -1])]
+            if len(active) and not ball.halves:
+                self._offer(active, points[ball.members], point_ids[ball.members])
+            elif len(active):
+                left, right = ball.halves
+                left_bounds, right_bounds = self._upper_bounds(left, active), self._upper_bounds(right, active)
+                left_first = left_bounds >= right_bounds
+                visit(left, active[left_first], left_bounds[left_first])
+                visit(right, active, right_bounds)
+                visit(left, active[~left_first], left_bounds[~left_first])
+
+        root, everyone = Ball(points, np.argsort(point_ids)), np.arange(len(self._queries))
+        visit(root, everyone, self._upper_bounds(root, everyone))
+        return self
+
+    def _upper_bounds(self, ball: Ball, active: np.ndarray) -> np.ndarray:
+        return self._queries[active] @ ball.centre + self._lengths[active] * ball.radius
+
+    def _offer(self, active: np.ndarray, points: np.ndarray, point_ids: np.ndarray) -> None:
+        """Merge a leaf's points into the results of the active queries."""
+        products = inner_products(self._queries[active], points)
+        self.n_products += products.size
+        kth_scores, kth_ids = self.scores[active, -1:], self.ids[active, -1:]
+        is_better = (products > kth_scores) | (products == kth_scores) & (point_ids < kth_ids)
+        if self._own_ids is not None:
+            is_better &= point_ids != self._own_ids[active, None]
+        rows, columns = np.nonzero(is_better)
+        improved, k = np.unique(active[rows]), self.ids.shape[1]
+
+        owners = np.concatenate([np.repeat(improved, k), active[rows]])
+        scores = np.concatenate([self.scores[improved].ravel(), products[rows, columns]])
+        ids = np.concatenate([self.ids[improved].ravel(), point_ids[columns]])
+        is_found = np.concatenate([self.is_found[improved].ravel(), np.ones(len(rows), bool)])
+        worst_first = np.lexsort((~ids, scores, owners))
+        best = worst_first[np.searchsorted(owners[worst_first], improved, "right")[:, None] - 1 - np.arange(k)]
+        self.scores[improved], self.ids[improved], self.is_found[improved] = scores[best], ids[best], is_found[best]
+
+
+def inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The product of every query with every point. Integer products are exact, and saturate beyond 64 bits."""
+    left, right = queries.astype(np.float64, copy=False), points.astype(np.float64, copy=False)
+    if queries.dtype.kind == "f":
+        return left @ right.T
+    if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * left.shape[1] < 2**53:
+        return (left @ right.T).astype(np.int64)
+    return np.clip(queries.astype(object) @ points.astype(object).T, _LONG.min, _LONG.max).astype(np.int64)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
+import struct
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,12 +18,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldbench.llm.batches import binary_array, bytes_of, map_texts, offsets_of, range_sums, struct_array
-from fieldbench.llm.piece_model import SPACE_MARK, PieceModel
 
 # A task remembers the ids of this many segments, if they are no longer than this.
 _MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 500_000, 64
 _ROWS_PER_DECODE = 256
 
+# The mark that stands for a space inside pieces.
+SPACE_MARK = "▁"
+# Piece types and the model type, as numbered in the model file.
+_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_MERGE_MODEL = 2
+_MAX_REMEMBERED_PAIRS = 300_000
+
 
 class Tokenizer:
     """Column functions for the model in a file on the submitting machine. They shuffle nothing and suit streams.
@@ -130,3 +140,129 @@ def _text_of(data: bytes) -> str:
         return data.decode()
     except UnicodeDecodeError:
         return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
+
+
+class PieceModel:
+    """A merge-type model with byte fallback that leaves text unnormalised. Other models raise ``ValueError``.
+
+    ``surfaces`` holds the bytes that each id decodes to. Spaces stand as themselves, not as ``SPACE_MARK``.
+    """
+
+    def __init__(self, content: bytes) -> None:
+        fields = list(_message_fields(content))
+        entries = [dict(_message_fields(value)) for number, value in fields if number == 1]
+        trainer, normaliser = (dict(_message_fields(dict(fields).get(number, b""))) for number in (2, 3))
+        names, kinds = [entry[1].decode() for entry in entries], [entry.get(3, _NORMAL) for entry in entries]
+        needs = {
+            "merge-type encoding": trainer.get(3) == _MERGE_MODEL,
+            "byte fallback": trainer.get(35),
+            "spaces before words": not trainer.get(24),
+            "text left as it is": not (normaliser.get(2) or normaliser.get(4, 1) or dict(fields).get(5)),
+            "no user-defined or unused pieces": set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
+        }
+        if unmet := [need for need, is_met in needs.items() if not is_met]:
+            raise ValueError(f"This model is not supported; needed: {', '.join(unmet)}.")
+
+        self.adds_space = bool(normaliser.get(3, 1))
+        self.begin_id, self.end_id = trainer.get(41, 1), trainer.get(42, 2)
+        unknown = trainer.get(44, " ⁇ ".encode())
+        self.surfaces = [_surface(name, kind, unknown) for name, kind in zip(names, kinds)]
+        self.opens_word = [kind == _NORMAL and name.startswith(SPACE_MARK) for name, kind in zip(names, kinds)]
+        self._byte_ids = {self.surfaces[i][0]: i for i, kind in enumerate(kinds) if kind == _BYTE}
+        self._ids = {self.surfaces[i].decode(): i for i, kind in enumerate(kinds) if kind == _NORMAL}
+        self._scores = {piece: struct.unpack("<f", entries[i].get(2, bytes(4)))[0] for piece, i in self._ids.items()}
+        self._compatible: dict[tuple[str, str], bool] = {}
+
+        # A piece that its own text does not merge into can occur in no encoding.
+        reachable = {piece for piece in self._ids if len(piece) > 1 and self.merge(piece) == [piece]}
+        self._automaton, self._next_shorter = ahocorasick.Automaton(), {}
+        for piece in reachable:
+            self._automaton.add_word(piece, piece)
+            prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
+            self._next_shorter[piece] = next((prefix for prefix in prefixes if prefix in reachable), piece[0])
+        self._automaton.make_automaton()
+
+    def merge(self, text: str) -> list[str]:
+        """The encoding by its definition: keep joining the neighbours that form the best piece, leftmost first."""
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+            best = max(scores)
+            if best == -math.inf:
+                break
+            position = scores.index(best)
+            parts[position : position + 2] = [parts[position] + parts[position + 1]]
+        return parts
+
+    def split(self, segment: str) -> list[str]:
+        """What ``merge`` gives for a text that is not empty, found by backtracking in time linear in its length.
+
+        A sequence of pieces is the encoding of its text exactly if every two neighbours, merged anew, come out as
+        themselves. So take the longest piece that is compatible with the last one, and step back at a dead end.
+        A prefix has only one encoding, hence a position that has failed once is never tried again.
+        """
+        longest = list(segment)
+        for last, piece in self._automaton.iter(segment):
+            longest[last + 1 - len(piece)] = piece
+        failed = bytearray(len(segment) // 8 + 1)
+        pieces, position, piece = [], 0, longest[0]
+        while True:
+            end = position + len(piece)
+            if not failed[end >> 3] & 1 << (end & 7) and (not pieces or self._is_compatible((pieces[-1], piece))):
+                pieces.append(piece)
+                if end == len(segment):
+                    return pieces
+                position, piece = end, longest[end]
+            elif len(piece) > 1:
+                piece = self._next_shorter[piece]
+            else:
+                failed[position >> 3] |= 1 << (position & 7)
+                piece = pieces.pop()
+                position -= len(piece)
+
+    def ids_of(self, segment: str) -> list[int]:
+        """The ids of the segment's pieces. A character that is no piece gives the ids of its bytes."""
+        ids = []
+        for piece in self.split(segment):
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            else:
+                ids.extend(self._byte_ids[byte] for byte in piece.encode())
+        return ids
+
+    def _is_compatible(self, pair: tuple[str, str]) -> bool:
+        known = self._compatible.get(pair)
+        if known is None:
+            if len(self._compatible) >= _MAX_REMEMBERED_PAIRS:
+                self._compatible.clear()
+            known = self._compatible[pair] = tuple(self.merge(pair[0] + pair[1])) == pair
+        return known
+
+
+def _surface(name: str, kind: int, unknown: bytes) -> bytes:
+    if kind == _BYTE:
+        return bytes([int(name[1:-1], 16)])
+    return {_NORMAL: name.replace(SPACE_MARK, " ").encode(), _UNKNOWN: unknown, _CONTROL: b""}[kind]
+
+
+def _message_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and value of each field of a protocol buffer message."""
+    position = 0
+
+    def integer() -> int:
+        nonlocal position
+        value = shift = 0
+        while True:
+            byte, position = message[position], position + 1
+            value, shift = value | (byte & 0x7F) << shift, shift + 7
+            if byte < 0x80:
+                return value
+
+    while position < len(message):
+        number, wire_type = divmod(integer(), 8)
+        if wire_type == 0:
+            yield number, integer()
+        else:
+            size = {1: 8, 5: 4}.get(wire_type) or integer()
+            yield number, message[position : position + size]
+            position += size

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named, record
+from fieldbench.functions.columns import column, record
 from fieldbench.llm.tables import join_groups
 from fieldbench.runtime import checkpoint
 
@@ -63,7 +63,9 @@ def judge_urls(
     the other columns of both tables, and either table may be empty.
     """
     host, path, rest = (F.coalesce(F.regexp_extract(column(url_col), _URL_PARTS, n), F.lit("")) for n in (1, 2, 3))
-    urls = pages.select(*named(page_id=column(id_col), host=_ascii_lower(host), path=path, rest=rest))
+    urls = pages.select(
+        column(id_col).alias("page_id"), _ascii_lower(host).alias("host"), path.alias("path"), rest.alias("rest")
+    )
     address = F.concat("host", "path", "rest")
     tokens = F.array_union(F.regexp_extract_all(_ascii_lower(address), F.lit(_TOKEN), 0), F.lit([_ANY_URL]))
     url_tokens = urls.withColumn("token", F.explode(tokens))

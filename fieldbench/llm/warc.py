@@ -11,7 +11,7 @@ import gzip
 import hashlib
 import re
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldbench.functions.columns import column, named
+from fieldbench.functions.columns import column
 from fieldbench.llm.batches import SLICE_BYTES, slices
 from fieldbench.llm.tables import attach, join_groups, stored
-from fieldbench.llm.warc_format import compressed_record, parse_records
 from fieldbench.runtime import run_name, spread
 from fieldbench.sources.files import Folder, literal_path
 
@@ -37,6 +36,10 @@ _RECORDS = """
     file string, record_type string, record_id string, refers_to_record string, stated_digest string,
     capture_id bigint, target_uri string, captured_at string, http_head binary, payload binary"""
 
+_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
+_RECORD_END = b"\r\n\r\n"
+_MAX_HEADER_BYTES = 2**22
+
 
 def html_captures(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Stored pages as undated captures of successful responses in UTF-8. Null HTML is an empty payload."""
@@ -75,9 +78,10 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 1_
 
     identity = F.struct("capture_id", "target_uri", "captured_at", "record_id").alias("own")
     headers = stored(records.where(F.octet_length("payload") >= min_revisit_bytes).select("digest", identity))
-    originals = headers.groupBy("digest").agg(*named(size=F.count("*"), original=F.max("own")))
+    originals = headers.groupBy("digest").agg(F.count("*").alias("size"), F.max("own").alias("original"))
     copies = join_groups(headers, stored(originals.where(F.col("size") > 1)), "digest", ["own"])
-    revisits = copies.where("own.record_id != original.record_id").select("own.record_id", "original").distinct()
+    revisits = copies.where(F.col("own.record_id") != F.col("original.record_id"))
+    revisits = revisits.select("own.record_id", "original").distinct()
     decided = attach(records, F.col("record_id"), stored(revisits), "revisit")
     decided = decided.withColumn("original", F.col("revisit.original")).drop("revisit")
 
@@ -130,16 +134,22 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     n_bytes = F.when(~is_revisit, F.octet_length("payload").cast("bigint"))
     headers = stored(
         records.where(F.col("record_type").isin("response", "revisit")).select(
-            "capture_id", "target_uri", "record_id", "record_type", *named(payload_digest=digest, payload_bytes=n_bytes)
+            "capture_id",
+            "target_uri",
+            "record_id",
+            "record_type",
+            digest.alias("payload_digest"),
+            n_bytes.alias("payload_bytes"),
         )
     )
     original = F.max(F.when(~is_revisit, F.struct("capture_id", "record_id", "payload_bytes")))
-    originals = headers.groupBy("payload_digest").agg(*named(size=F.count_if(is_revisit), original=original))
+    originals = headers.groupBy("payload_digest").agg(F.count_if(is_revisit).alias("size"), original.alias("original"))
     revisited = stored(originals.where(F.col("size") > 0))
     revisits = join_groups(headers.where(is_revisit), revisited, "payload_digest", ["record_id"], "left").select(
         *headers.drop("payload_bytes").columns,
         "original.payload_bytes",
-        *named(original_capture_id=F.col("original.capture_id"), original_record_id=F.col("original.record_id")),
+        F.col("original.capture_id").alias("original_capture_id"),
+        F.col("original.record_id").alias("original_record_id"),
     )
     return headers.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
@@ -238,3 +248,53 @@ def _hexadecimal(digest: str) -> str | None:
     """A SHA-1 that is labelled and written in base 32 or 16, as bare hexadecimal."""
     match = re.fullmatch("sha-?1:(?:([a-z2-7]{32})|([0-9a-f]{40}))", digest.lower())
     return match and (match[2] or base64.b32decode(match[1].upper()).hex())
+
+
+def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
+    """A record as a gzip member of its own, so that readers can seek to it. Fields that are None are left out."""
+    fields = {**fields, "Content-Length": len(block)}
+    header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    return gzip.compress(f"WARC/1.1\r\n{header}\r\n".encode() + block + _RECORD_END, compresslevel=4, mtime=0)
+
+
+def parse_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes] | None]:
+    """The header fields, by lower-case name, and the block of each record in a stream that is cut anywhere.
+
+    Bytes that belong to no whole record give one None, and reading goes on at the next header.
+    """
+    chunks, buffer, is_skipping = iter(chunks), bytearray(), False
+
+    def fill(size: int) -> bool:
+        while len(buffer) < size and (chunk := next(chunks, None)) is not None:
+            buffer.extend(chunk)
+        return len(buffer) >= size
+
+    while True:
+        has_more = True
+        while not (header := _HEADER.search(buffer)) and has_more:
+            if len(buffer) > 2 * _MAX_HEADER_BYTES:
+                del buffer[:-_MAX_HEADER_BYTES]
+                is_skipping = True
+            has_more = fill(2 * len(buffer) + 1024)
+        if not header:
+            if is_skipping or buffer.strip():
+                yield None
+            return
+        is_skipping |= bool(buffer[: header.start()].strip())
+        fields, start = _header_fields(header[1]), header.end()
+        length = fields.get("content-length", "")
+        end = start + int(length) if re.fullmatch("[0-9]{1,10}", length) else None
+        if end is None or not fill(end + len(_RECORD_END)) or not buffer.startswith(_RECORD_END, end):
+            del buffer[:start]
+            is_skipping = True
+            continue
+        if is_skipping:
+            yield None
+        yield fields, bytes(buffer[start:end])
+        del buffer[: end + len(_RECORD_END)]
+        is_skipping = False
+
+
+def _header_fields(header: bytes) -> dict[str, str]:
+    lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")
+    return {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}

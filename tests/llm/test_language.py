@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.llm import jobs
-from fieldbench.llm.language import learn_languages
-from fieldbench.llm.subword_model import calibrate, train
+from fieldbench.llm.language import calibrate, learn_languages, train
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import table_rows, tuples
 

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.llm import jobs
-from fieldbench.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from fieldbench.llm.shingles import Shingles
+from fieldbench.llm.near_duplicates import Shingles, Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import assert_rows, table_rows
 

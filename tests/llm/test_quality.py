@@ -8,9 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.llm import jobs
-from fieldbench.llm.quality import apply_cutoffs, calibrate_cutoffs
-from fieldbench.llm.risk_control import binomial_tail, choose_level, upper_bound
-from fieldbench.llm.text_measures import MEASURES, measure_texts
+from fieldbench.llm.quality import (
+    MEASURES,
+    apply_cutoffs,
+    binomial_tail,
+    calibrate_cutoffs,
+    choose_level,
+    measure_texts,
+    upper_bound,
+)
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import assert_rows, stored_rows, table_rows, tuples
 

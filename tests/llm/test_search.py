@@ -3,8 +3,7 @@ import math
 import numpy as np
 
 from fieldbench.llm import jobs, jobs_sql
-from fieldbench.llm.ball_tree import Search, inner_products
-from fieldbench.llm.search import top_inner_products
+from fieldbench.llm.search import Search, inner_products, top_inner_products
 from tests.support import NAN, assert_matches_sql, assert_rows
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fieldbench.llm import jobs
-from fieldbench.llm.piece_model import PieceModel
-from fieldbench.llm.tokenizer import Tokenizer
+from fieldbench.llm.tokenizer import PieceModel, Tokenizer
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, table_rows, tuples
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.llm import jobs, jobs_sql, warc
-from fieldbench.llm.warc_format import compressed_record, parse_records
+from fieldbench.llm.warc import compressed_record, parse_records
 from tests.support import assert_matches_sql, assert_rows, deliver, tuples
 
 CAPTURES = "capture_id bigint, target_uri string, captured_at string, http_head binary, payload binary"
