@@ -6,7 +6,7 @@ import math
 import re
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,12 +14,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.llm.batches import binary_array, bytes_of, map_texts, offsets_of, range_sums, struct_array
 
-# A task remembers the ids of this many segments, if they are no longer than this.
+# A worker remembers the ids of this many segments, if they are no longer than this.
 _MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 500_000, 64
 _ROWS_PER_DECODE = 256
 
@@ -54,11 +54,11 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The text's ids, as an array of ints."""
-        return map_texts(self._encode, "array<int>", text)
+        return self._map_remembering(self._encode, "array<int>", text)
 
     def count(self, text: Column) -> Column:
         """The number of ids that ``encode`` gives."""
-        return map_texts(self._count, "bigint", text)
+        return self._map_remembering(self._count, "bigint", text)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids. A stray byte is U+FFFD; nulls and ids that the model lacks are skipped."""
@@ -79,7 +79,20 @@ class Tokenizer:
             packed = binary_array(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * ids.offsets.to_numpy())
             return struct_array(ids=packed.cast(pa.binary()), decoded=self._decode(ids))
 
-        return map_texts(compute, "ids binary, decoded string", text)
+        return self._map_remembering(compute, "ids binary, decoded string", text)
+
+    def _map_remembering(self, compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+        """``map_texts``, with the remembered segments and pairs handed on from each task of a worker to its next.
+
+        A Python worker keeps its own copy of a broadcast value between tasks. Losing that copy changes no result.
+        """
+        memories = SparkSession.active().sparkContext.broadcast(({}, {}))
+
+        def run(texts: pa.Array) -> pa.Array:
+            self._remembered, self._model.compatible = memories.value
+            return compute(texts)
+
+        return map_texts(run, result_type, text)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         packed_ids, codes, first_segments = self._segments(texts)
@@ -171,13 +184,13 @@ class PieceModel:
         self._byte_ids = {self.surfaces[i][0]: i for i, kind in enumerate(kinds) if kind == _BYTE}
         self._ids = {self.surfaces[i].decode(): i for i, kind in enumerate(kinds) if kind == _NORMAL}
         self._scores = {piece: struct.unpack("<f", entries[i].get(2, bytes(4)))[0] for piece, i in self._ids.items()}
-        self._compatible: dict[tuple[str, str], bool] = {}
+        self.compatible: dict[tuple[str, str], bool] = {}
 
         # A piece that its own text does not merge into can occur in no encoding.
         reachable = {piece for piece in self._ids if len(piece) > 1 and self.merge(piece) == [piece]}
         self._automaton, self._next_shorter = ahocorasick.Automaton(), {}
         for piece in reachable:
-            self._automaton.add_word(piece, piece)
+            self._automaton.add_word(piece, (len(piece) - 1, piece))
             prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
             self._next_shorter[piece] = next((prefix for prefix in prefixes if prefix in reachable), piece[0])
         self._automaton.make_automaton()
@@ -201,16 +214,19 @@ class PieceModel:
         themselves. So take the longest piece that is compatible with the last one, and step back at a dead end.
         A prefix has only one encoding, hence a position that has failed once is never tried again.
         """
-        longest = list(segment)
-        for last, piece in self._automaton.iter(segment):
-            longest[last + 1 - len(piece)] = piece
-        failed = bytearray(len(segment) // 8 + 1)
+        longest, size, recall = list(segment), len(segment), self.compatible.get
+        for last, (reach, piece) in self._automaton.iter(segment):
+            longest[last - reach] = piece
+        failed = bytearray(size // 8 + 1)
         pieces, position, piece = [], 0, longest[0]
         while True:
             end = position + len(piece)
-            if not failed[end >> 3] & 1 << (end & 7) and (not pieces or self._is_compatible((pieces[-1], piece))):
+            is_compatible = not pieces or recall((pieces[-1], piece))
+            if is_compatible is None:
+                is_compatible = self._merge_anew((pieces[-1], piece))
+            if is_compatible and not failed[end >> 3] & 1 << (end & 7):
                 pieces.append(piece)
-                if end == len(segment):
+                if end == size:
                     return pieces
                 position, piece = end, longest[end]
             elif len(piece) > 1:
@@ -230,13 +246,12 @@ class PieceModel:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
         return ids
 
-    def _is_compatible(self, pair: tuple[str, str]) -> bool:
-        known = self._compatible.get(pair)
-        if known is None:
-            if len(self._compatible) >= _MAX_REMEMBERED_PAIRS:
-                self._compatible.clear()
-            known = self._compatible[pair] = tuple(self.merge(pair[0] + pair[1])) == pair
-        return known
+    def _merge_anew(self, pair: tuple[str, str]) -> bool:
+        """Whether two pieces come out of their joined text as themselves. The answer is kept in ``compatible``."""
+        if len(self.compatible) >= _MAX_REMEMBERED_PAIRS:
+            self.compatible.clear()
+        self.compatible[pair] = tuple(self.merge(pair[0] + pair[1])) == pair
+        return self.compatible[pair]
 
 
 def _surface(name: str, kind: int, unknown: bytes) -> bytes:
