@@ -10,12 +10,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import quoted
+from fieldbench.functions.columns import column
 
 
 def number(name: str) -> Column:
     """The named column as a double, null for NaN, which Spark would otherwise sort above every number."""
-    return F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)")
+    return F.nanvl(column(name).cast("double"), F.lit(None))
 
 
 def is_finite(value: Column) -> Column:

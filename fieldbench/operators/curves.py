@@ -88,7 +88,7 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], tolerance: float, bins
     estimates = checkpoint(counts.withColumn("running_positives", running).groupBy(*by).agg(*_label_totals(), *verdict))
 
     close_enough = estimates.where(~F.col("too_coarse")).drop("too_coarse")
-    crowded = estimates.where("too_coarse").select(*by)
+    crowded = estimates.where(F.col("too_coarse")).select(*by)
     if crowded.isEmpty():
         return close_enough
     exact = ranking_metrics(join_null_safe(scored, crowded, by, "left_semi"), by)

@@ -42,7 +42,7 @@ def matrix_cells(rows: DataFrame) -> DataFrame:
     shapes = vectors.groupBy(*MATRIX).agg(
         *named(is_ragged=F.min("width") < F.max("width"), stripes=F.collect_set("stripe"))
     )
-    ragged = shapes.where("is_ragged").select(*MATRIX, F.explode("stripes").alias("stripe"))
+    ragged = shapes.where(F.col("is_ragged")).select(*MATRIX, F.explode("stripes").alias("stripe"))
     regular = vectors.join(ragged, [*MATRIX, "stripe"], "left_anti")
     return regular.select(*MATRIX, "width", F.col("row_no").alias("r"), F.posexplode("cells").alias("c", "cell_value"))
 

@@ -6,7 +6,7 @@ Statistics are one row per table. They are fetched and applied as constants, so
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,10 +41,12 @@ def recode_label(df: DataFrame, source: str, labels: Mapping[object, int]) -> Da
     return df.where(column(source).isin(*labels)).withColumn("label", label)
 
 
-def column_statistics(df: DataFrame, names: Sequence[str], *aggregates: str) -> dict[str, list[float | None]]:
-    """Per named column, the SQL ``aggregates`` of its present numbers, from one pass over the table."""
-    per_column = [f"array({', '.join(f'{of}({quoted(name)})' for of in aggregates)})" for name in names]
-    return dict(zip(names, without_nans(df, names).selectExpr(*per_column).collect()[0])) if names else {}
+def column_statistics(
+    df: DataFrame, names: Sequence[str], *aggregates: Callable[[Column], Column]
+) -> dict[str, list[float | None]]:
+    """Per named column, the ``aggregates`` of its present numbers, from one pass over the table."""
+    per_column = [F.array(*[aggregate(column(name)) for aggregate in aggregates]) for name in names]
+    return dict(zip(names, without_nans(df, names).select(*per_column).collect()[0])) if names else {}
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class Scaling:
     def standard(cls, train: DataFrame, names: Sequence[str]) -> Scaling:
         """Z-scores by mean and population deviation. A constant column's deviation counts as 1."""
         offsets, units = {}, {}
-        statistics = column_statistics(train, names, "min", "max", "avg", "stddev_pop")
+        statistics = column_statistics(train, names, F.min, F.max, F.avg, F.stddev_pop)
         for name, (low, high, mean, deviation) in statistics.items():
             offsets[name], units[name] = (low or 0.0, 1.0) if low == high else (mean, deviation)
         return cls(offsets, units)
@@ -66,7 +68,7 @@ class Scaling:
     @classmethod
     def unit_range(cls, train: DataFrame, names: Sequence[str]) -> Scaling:
         """From the minimum as 0 to the maximum as 1. A constant column becomes 0."""
-        bounds = column_statistics(train, names, "min", "max")
+        bounds = column_statistics(train, names, F.min, F.max)
         return cls(
             {name: low or 0.0 for name, (low, _) in bounds.items()},
             {name: 1.0 if low == high else high - low for name, (low, high) in bounds.items()},
@@ -81,7 +83,7 @@ class Scaling:
 
 def training_means(train: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
     """The mean of each named column's present values; None for a column without any."""
-    statistics = column_statistics(train, names, "avg")
+    statistics = column_statistics(train, names, F.avg)
     return {name: mean for name, (mean,) in statistics.items()}
 
 
@@ -104,7 +106,7 @@ def level_counts(df: DataFrame, names: Sequence[str]) -> dict[str, int]:
 
 def two_valued_columns(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """Those of the named numeric columns that have exactly two finite values, each with their midpoint."""
-    extremes = column_statistics(df, names, "min", "max").items()
+    extremes = column_statistics(df, names, F.min, F.max).items()
     varying = {name: (low, high) for name, (low, high) in extremes if low != high and math.isfinite(high - low)}
     others = [F.bool_or((column(name) > low) & (column(name) < high)) for name, (low, high) in varying.items()]
     has_others = df.agg(*others).collect()[0] if varying else ()

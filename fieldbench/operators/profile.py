@@ -71,9 +71,9 @@ def approximate_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     below 0.7%; quartiles are values of the column whose rank is off by a few hundredths of a percent at most.
     """
 
-    def sketches(value: str) -> Column:
-        distinct = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), 14)"
-        return F.expr(f"struct({distinct} AS distinct, kll_sketch_agg_double({value}, 12000) AS ranks)")
+    def sketches(value: Column) -> Column:
+        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
+        return F.struct(distinct.alias("distinct"), F.kll_sketch_agg_double(value, 12_000).alias("ranks"))
 
     n_mergers = df.sparkSession.sparkContext.defaultParallelism
     ranks = F.kll_merge_agg_double("ranks")
@@ -81,7 +81,7 @@ def approximate_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
         without_nans(df, names)
         .withColumn("_merger", F.spark_partition_id() % n_mergers)
         .groupBy("_merger")
-        .agg(F.array(*[sketches(quoted(name)) for name in names]).alias("sketches"))
+        .agg(F.array(*[sketches(column(name)) for name in names]).alias("sketches"))
         .select(F.inline(F.arrays_zip(F.lit(list(names)).alias("column_name"), "sketches")))
         .select("column_name", "sketches.*", F.kll_sketch_get_n_double("sketches.ranks").alias("n_present"))
         .where(F.col("n_present") > 0)

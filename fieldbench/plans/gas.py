@@ -149,7 +149,8 @@ def gas_walk_forward_search(spark: SparkSession, data_dir: str, output_dir: str
     candidates = draw_settings(FOREST, SEARCH_CHOICES, SEARCH_SIZE)
     trials = cross_validate(train, FeatureSpace(FEATURES), LABEL, KEY, candidates, folds)
     ranked = trial_table(spark, trials).select("setting_rank", *SEARCH_CHOICES, "mean_auc")
-    JobOutput(spark, "gas_walk_forward_search", output_dir).table("best_setting", ranked.where("setting_rank = 1"))
+    best = ranked.where(F.col("setting_rank") == 1)
+    JobOutput(spark, "gas_walk_forward_search", output_dir).table("best_setting", best)
     return ranked
 
 

@@ -145,7 +145,7 @@ def house_file_price_study(
     else:
         files = read_table(spark, data_dir, "landing_files").where(is_house_file())
     output, ids = JobOutput(spark, "house_file_price_study", output_dir), ["file_path", "record_no"]
-    valid = ingest_sales(files, output).where("is_valid").drop("is_valid")
+    valid = ingest_sales(files, output).where(F.col("is_valid")).drop("is_valid")
     sales = valid.drop(*ids)
     return _study(sales, sales, drop_incomplete(valid, MEASURES), ids, output)
 

@@ -118,7 +118,7 @@ def player_filter_vote_report(spark: SparkSession, data_dir: str, output_dir: st
     """A quick vote among the three statistical selectors. Writes the ranked report and returns its lines."""
     votes = feature_vote(_read_players(spark, data_dir), STATISTICAL_METHODS)
     _write_report(JobOutput(spark, "player_filter_vote_report", output_dir), votes)
-    return votes.where("best").select("vote_rank", "feature", "votes", report_line().alias("report_line"))
+    return votes.where(F.col("best")).select("vote_rank", "feature", "votes", report_line().alias("report_line"))
 
 
 def player_feature_vote(
@@ -168,7 +168,8 @@ def player_selection_validation(
 
     def validate(fold: int) -> list[tuple]:
         selector, held_out = _selector(dealt.where(F.col("fold") != fold), space), dealt.where(F.col("fold") == fold)
-        votes = _vote(selector, DEFAULT_METHODS, N_SELECTED, elimination_step).where("votes > 0 OR best").collect()
+        votes = _vote(selector, DEFAULT_METHODS, N_SELECTED, elimination_step)
+        votes = votes.where((F.col("votes") > 0) | F.col("best")).collect()
         sets = {method: [row.feature for row in votes if row[method]] for method in DEFAULT_METHODS}
         sets |= {"vote": [row.feature for row in votes if row.best], "all": space.names}
         metrics = ranking_metrics(selector.held_out_scores(held_out, sets), ["feature_set"])

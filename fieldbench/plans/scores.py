@@ -78,7 +78,7 @@ def score_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = ["recall", "precision", F.col("roc_auc").alias("roc")]
     metrics = evaluations.unpivot([MODEL, "evaluated"], compared, "metric", "value")
     aligned = align(metrics, [MODEL, "metric"], "evaluated", ["baseline", "test", "train"], "value")
-    return aligned.where("has_test").select(MODEL, "metric", "baseline_value", "test_value", "train_value")
+    return aligned.where(F.col("has_test")).select(MODEL, "metric", "baseline_value", "test_value", "train_value")
 
 
 def score_model_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
