@@ -6,6 +6,7 @@ import math
 import re
 import struct
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -86,10 +87,12 @@ class Tokenizer:
 
         A Python worker keeps its own copy of a broadcast value between tasks. Losing that copy changes no result.
         """
-        memories = SparkSession.active().sparkContext.broadcast(({}, {}))
+        memories = SparkSession.active().sparkContext.broadcast(({}, defaultdict(dict)))
 
         def run(texts: pa.Array) -> pa.Array:
             self._remembered, self._model.compatible = memories.value
+            if sum(map(len, self._model.compatible.values())) >= _MAX_REMEMBERED_PAIRS:
+                self._model.compatible.clear()
             return compute(texts)
 
         return map_texts(run, result_type, text)
@@ -184,7 +187,7 @@ class PieceModel:
         self._byte_ids = {self.surfaces[i][0]: i for i, kind in enumerate(kinds) if kind == _BYTE}
         self._ids = {self.surfaces[i].decode(): i for i, kind in enumerate(kinds) if kind == _NORMAL}
         self._scores = {piece: struct.unpack("<f", entries[i].get(2, bytes(4)))[0] for piece, i in self._ids.items()}
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.compatible: dict[str, dict[str, bool]] = defaultdict(dict)
 
         # A piece that its own text does not merge into can occur in no encoding.
         reachable = {piece for piece in self._ids if len(piece) > 1 and self.merge(piece) == [piece]}
@@ -198,13 +201,16 @@ class PieceModel:
     def merge(self, text: str) -> list[str]:
         """The encoding by its definition: keep joining the neighbours that form the best piece, leftmost first."""
         parts = list(text)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
-            best = max(scores)
-            if best == -math.inf:
-                break
+        score_of, never = self._scores.get, -math.inf
+        scores = [score_of(left + right, never) for left, right in pairwise(parts)]
+        while scores and (best := max(scores)) > never:
             position = scores.index(best)
-            parts[position : position + 2] = [parts[position] + parts[position + 1]]
+            parts[position] += parts.pop(position + 1)
+            del scores[position]
+            if position > 0:
+                scores[position - 1] = score_of(parts[position - 1] + parts[position], never)
+            if position < len(scores):
+                scores[position] = score_of(parts[position] + parts[position + 1], never)
         return parts
 
     def split(self, segment: str) -> list[str]:
@@ -214,16 +220,16 @@ class PieceModel:
         themselves. So take the longest piece that is compatible with the last one, and step back at a dead end.
         A prefix has only one encoding, hence a position that has failed once is never tried again.
         """
-        longest, size, recall = list(segment), len(segment), self.compatible.get
+        longest, size, compatible = list(segment), len(segment), self.compatible
         for last, (reach, piece) in self._automaton.iter(segment):
             longest[last - reach] = piece
         failed = bytearray(size // 8 + 1)
         pieces, position, piece = [], 0, longest[0]
         while True:
             end = position + len(piece)
-            is_compatible = not pieces or recall((pieces[-1], piece))
+            is_compatible = not pieces or compatible[pieces[-1]].get(piece)
             if is_compatible is None:
-                is_compatible = self._merge_anew((pieces[-1], piece))
+                is_compatible = compatible[pieces[-1]][piece] = self.merge(pieces[-1] + piece) == [pieces[-1], piece]
             if is_compatible and not failed[end >> 3] & 1 << (end & 7):
                 pieces.append(piece)
                 if end == size:
@@ -240,19 +246,12 @@ class PieceModel:
         """The ids of the segment's pieces. A character that is no piece gives the ids of its bytes."""
         ids = []
         for piece in self.split(segment):
-            if piece in self._ids:
+            try:
                 ids.append(self._ids[piece])
-            else:
+            except KeyError:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
         return ids
 
-    def _merge_anew(self, pair: tuple[str, str]) -> bool:
-        """Whether two pieces come out of their joined text as themselves. The answer is kept in ``compatible``."""
-        if len(self.compatible) >= _MAX_REMEMBERED_PAIRS:
-            self.compatible.clear()
-        self.compatible[pair] = tuple(self.merge(pair[0] + pair[1])) == pair
-        return self.compatible[pair]
-
 
 def _surface(name: str, kind: int, unknown: bytes) -> bytes:
     if kind == _BYTE:
