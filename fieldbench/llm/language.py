@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, record
+from fieldbench.functions.columns import column
 from fieldbench.functions.draws import Draws
 from fieldbench.llm.batches import bytes_of, map_texts, offsets_of, range_sums, ranges, struct_array, valid_text
 from fieldbench.llm.tables import with_fields
@@ -51,7 +51,7 @@ class LanguageModel:
         """
         if self.classifier is None:
             lacks_letters = ~valid_text(column(text_col)).rlike(_LETTER)
-            return with_fields(docs, record(lang_pred=UNDETERMINED, score=0.0, rejected=lacks_letters))
+            return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": lacks_letters})
 
         def predict(texts: pa.Array) -> pa.Array:
             probabilities = self.classifier.probabilities(*self.classifier.logits(texts))

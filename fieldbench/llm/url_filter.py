@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, record
+from fieldbench.functions.columns import column
 from fieldbench.llm.tables import join_groups
 from fieldbench.runtime import checkpoint
 
@@ -42,7 +42,7 @@ def site_rule(verdict: str, host: str, path: str, priority: int = 0) -> Rule:
 
 def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     """A few rules as a table. Long lists are better read from files, with the same columns."""
-    rows = F.array(*[record(**rule._asdict()) for rule in rules])
+    rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
     typed = rows.cast("array<struct<pattern: string, verdict: string, priority: int, match_case: boolean>>")
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
