@@ -17,16 +17,6 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def named(**values: object) -> list[Column]:
-    """Columns or constants under the given names, in order, for ``select`` and ``agg``."""
-    return [F.lit(value).alias(name) for name, value in values.items()]
-
-
-def record(**fields: object) -> Column:
-    """A struct of columns or constants."""
-    return F.named_struct(*[F.lit(part) for field in fields.items() for part in field])
-
-
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once; Spark shares no subexpressions inside lambdas."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

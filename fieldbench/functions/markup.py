@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fieldbench.functions.columns import bind, record
+from fieldbench.functions.columns import bind
 from fieldbench.functions.text import or_empty, trim_white_space
 
 Matcher = Callable[[Column], Column]
@@ -132,7 +132,7 @@ def parse_selector(selector: Column) -> Column:
 
     def split_entry(entry: Column) -> Column:
         parts = F.split(trim_white_space(entry), r"\.", 2)
-        return record(tag=F.lower(parts[0]), css_class=or_empty(F.get(parts, 1)))
+        return F.struct(F.lower(parts[0]).alias("tag"), or_empty(F.get(parts, 1)).alias("css_class"))
 
     entries = F.transform(F.split(selector, ","), split_entry)
     return F.filter(entries, lambda entry: (entry["tag"] != "") | (entry["css_class"] != ""))

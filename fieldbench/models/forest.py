@@ -22,7 +22,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named
+from fieldbench.functions.columns import column
 from fieldbench.models.features import LABEL, TrainingSet
 from fieldbench.models.nodes import saved_nodes
 from fieldbench.runtime import in_parallel, small_table, spread
@@ -216,10 +216,13 @@ def fit_forest(training: TrainingSet, settings: ForestSettings) -> Forest:
 
 def forest_shape(nodes: DataFrame) -> DataFrame:
     """One row: the number of trees, and the mean (rounded down) and greatest node count and depth."""
-    per_tree = nodes.groupBy("tree_no").agg(*named(n_nodes=F.count("*"), depth=F.max("depth")))
+    per_tree = nodes.groupBy("tree_no").agg(F.count("*").alias("n_nodes"), F.max("depth").alias("depth"))
     return per_tree.agg(
-        *named(n_trees=F.count("*"), mean_nodes=F.floor(F.avg("n_nodes")), max_nodes=F.max("n_nodes")),
-        *named(mean_depth=F.avg("depth"), max_depth=F.max("depth")),
+        F.count("*").alias("n_trees"),
+        F.floor(F.avg("n_nodes")).alias("mean_nodes"),
+        F.max("n_nodes").alias("max_nodes"),
+        F.avg("depth").alias("mean_depth"),
+        F.max("depth").alias("max_depth"),
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
 from fieldbench.runtime import new_run_folder
 from fieldbench.sources.files import literal_path
 
@@ -29,8 +28,15 @@ def saved_nodes(spark: SparkSession, model: MLWritable) -> DataFrame:
     weight, label_sum = F.col("impurityStats")[0], F.col("impurityStats")[1]
     is_binary, cut = F.col("split.numCategories") > 0, F.get("split.leftCategoriesOrThreshold", 0)
     return saved.select(
-        *named(tree=F.col("treeID"), node=F.col("id"), first=F.col("leftChild"), second=F.col("rightChild")),
-        *named(n_rows=F.col("rawCount"), weight=weight, label_sum=label_sum, gain=F.col("gain") * weight),
-        *named(feature=F.col("split.featureIndex"), threshold=F.when(is_binary, 0.5).otherwise(cut)),
+        F.col("treeID").alias("tree"),
+        F.col("id").alias("node"),
+        F.col("leftChild").alias("first"),
+        F.col("rightChild").alias("second"),
+        F.col("rawCount").alias("n_rows"),
+        weight.alias("weight"),
+        label_sum.alias("label_sum"),
+        (F.col("gain") * weight).alias("gain"),
+        F.col("split.featureIndex").alias("feature"),
+        F.when(is_binary, 0.5).otherwise(cut).alias("threshold"),
         (is_binary & (cut == 1)).alias("is_flipped"),
     )

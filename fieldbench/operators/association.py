@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named, record
+from fieldbench.functions.columns import column
 from fieldbench.functions.numeric import clamp, number, population_variance
 from fieldbench.operators.prepare import without_nans
 
@@ -16,12 +16,17 @@ from fieldbench.operators.prepare import without_nans
 def pair_moments(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n_pairs``, and the means, population variances and covariance of its complete pairs."""
     a, b = number(x), number(y)
-    pairs = df.select(*by, *named(_x=F.when(b.isNotNull(), a), _y=F.when(a.isNotNull(), b)))
+    pairs = df.select(*by, F.when(b.isNotNull(), a).alias("_x"), F.when(a.isNotNull(), b).alias("_y"))
     a, b = F.col("_x"), F.col("_y")
     var_x, var_y = population_variance(a), population_variance(b)
     cov = F.when((var_x == 0) | (var_y == 0), 0.0).otherwise(F.covar_pop(a, b))
     return pairs.groupBy(*by).agg(
-        *named(n_pairs=F.count(a), mean_x=F.avg(a), mean_y=F.avg(b), var_x=var_x, var_y=var_y, cov=cov)
+        F.count(a).alias("n_pairs"),
+        F.avg(a).alias("mean_x"),
+        F.avg(b).alias("mean_y"),
+        var_x.alias("var_x"),
+        var_y.alias("var_y"),
+        cov.alias("cov"),
     )
 
 
@@ -36,12 +41,16 @@ def covariance(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFra
     ``scaled_correlation`` divides the sample covariance by population deviations, so it may exceed 1.
     """
     sample_factor = F.try_divide("n_pairs", F.col("n_pairs") - 1)
-    measures = named(
-        covariance=F.col("cov") * sample_factor,
-        correlation=_correlation(),
-        scaled_correlation=_correlation() * sample_factor,
+    moments = pair_moments(df, x, y, by).where(F.col("n_pairs") > 0)
+    return moments.select(
+        *by,
+        "n_pairs",
+        "var_x",
+        "var_y",
+        (F.col("cov") * sample_factor).alias("covariance"),
+        _correlation().alias("correlation"),
+        (_correlation() * sample_factor).alias("scaled_correlation"),
     )
-    return pair_moments(df, x, y, by).where(F.col("n_pairs") > 0).select(*by, "n_pairs", "var_x", "var_y", *measures)
 
 
 def correlations(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:
@@ -49,11 +58,18 @@ def correlations(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:
     # One empty row adds no pair, but gives every cell of the matrix a row even if the table has none.
     rows = without_nans(df, names).unionByName(df.sparkSession.range(0, 1, 1, 1).select(), True)
     triangle, values = list(combinations_with_replacement(names, 2)), {name: column(name) for name in names}
-    cells = [record(cell=place, x=values[a], y=values[b]) for place, (a, b) in enumerate(triangle)]
+    cells = [
+        F.struct(F.lit(place).alias("cell"), values[a].alias("x"), values[b].alias("y"))
+        for place, (a, b) in enumerate(triangle)
+    ]
     summary = pair_moments(rows.select(F.inline(F.array(*cells))), "x", "y", ["cell"])
 
     a, b = (F.get(F.lit(list(side)), "cell") for side in zip(*triangle))
-    both_ways = F.array_distinct(F.array(record(measure_a=a, measure_b=b), record(measure_a=b, measure_b=a)))
+    both_ways = F.array_distinct(
+        F.array(
+            F.struct(a.alias("measure_a"), b.alias("measure_b")), F.struct(b.alias("measure_a"), a.alias("measure_b"))
+        )
+    )
     correlation = F.when((a == b) & (F.col("var_x") > 0), 1.0).otherwise(_correlation())
     matrix = summary.select(F.inline(both_ways), "n_pairs", correlation.alias("correlation"))
     strongest = Window.partitionBy("measure_b").orderBy(F.desc_nulls_last("correlation"), "measure_a")
@@ -62,9 +78,15 @@ def correlations(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:
 
 def trend_lines(df: DataFrame, predictors: Sequence[str], target: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and predictor, the least squares line of ``target``; null unless the predictor varies."""
-    cells = [record(predictor=name, _predictor=number(name)) for name in predictors]
+    cells = [F.struct(F.lit(name).alias("predictor"), number(name).alias("_predictor")) for name in predictors]
     pairs = df.select(*by, column(target), F.inline(F.array(*cells)))
     slope = F.try_divide("cov", "var_x")
     r2 = F.when(F.col("var_x") > 0, F.coalesce(F.pow(_correlation(), 2), F.lit(1.0)))
-    line = named(slope=slope, intercept=F.col("mean_y") - slope * F.col("mean_x"), r2=r2)
-    return pair_moments(pairs, "_predictor", target, [*by, "predictor"]).select(*by, "predictor", "n_pairs", *line)
+    return pair_moments(pairs, "_predictor", target, [*by, "predictor"]).select(
+        *by,
+        "predictor",
+        "n_pairs",
+        slope.alias("slope"),
+        (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
+        r2.alias("r2"),
+    )

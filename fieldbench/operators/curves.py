@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named, record
 from fieldbench.functions.numeric import flag
 from fieldbench.operators.evaluate import ClassMeasures, cell_totals, label_counts, n_cases
 from fieldbench.operators.ordering import SortedSlices
@@ -27,7 +26,7 @@ def _by_descending_score(scored: DataFrame, by: Sequence[str]) -> SortedSlices:
 
 
 def _label_totals() -> list[Column]:
-    return named(n_positive=F.sum("positives"), n_negative=F.sum("negatives"))
+    return [F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative")]
 
 
 def _share_of_pairs(pairs: Column) -> Column:
@@ -47,8 +46,10 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), also: Sequence[Co
     slices = _by_descending_score(scored, by)
     precision = F.col("running_positives") / (F.col("running_positives") + F.col("running_negatives"))
     average_precision = F.try_divide(F.sum(F.col("positives") * precision), F.sum("positives"))
-    measures = named(roc_auc=_roc_auc(), average_precision=average_precision)
-    return slices.running_totals(slices.rows, _COUNTS).groupBy(*by).agg(*_label_totals(), *measures, *also)
+    totals = slices.running_totals(slices.rows, _COUNTS)
+    return totals.groupBy(*by).agg(
+        *_label_totals(), _roc_auc().alias("roc_auc"), average_precision.alias("average_precision"), *also
+    )
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,10 +66,17 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     steps = slices.running_totals(slices.following(slices.rows, _COUNTS), _COUNTS)
     corners = slices.positions(checkpoint(steps.where(has_both_labels & (is_first | ~repeats_step))), "corner_no")
 
-    point = record(point_no=F.col("corner_no"), threshold=F.col("probability"), fp=fp, tp=tp)
-    origin = record(point_no=0, threshold=None, fp=0, tp=0)
+    point = F.struct(
+        F.col("corner_no").alias("point_no"), F.col("probability").alias("threshold"), fp.alias("fp"), tp.alias("tp")
+    )
+    origin = F.struct(
+        F.lit(0).alias("point_no"), F.lit(None).alias("threshold"), F.lit(0).alias("fp"), F.lit(0).alias("tp")
+    )
     points = F.inline(F.when(is_first, F.array(origin, point)).otherwise(F.array(point)))
-    rates = named(fpr=F.col("fp") / F.col("total_negatives"), tpr=F.col("tp") / F.col("total_positives"))
+    rates = [
+        (F.col("fp") / F.col("total_negatives")).alias("fpr"),
+        (F.col("tp") / F.col("total_positives")).alias("tpr"),
+    ]
     curve = corners.select(*by, "total_negatives", "total_positives", points)
     return curve.select(*by, "point_no", "threshold", "fp", "tp", *rates)
 
@@ -84,7 +92,7 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], tolerance: float, bins
     counts = binned.agg(*label_counts(), (F.min(probability) < F.max(probability)).alias("is_mixed"))
     running = F.sum("positives").over(Window.partitionBy(*by).orderBy(F.desc("bin")))
     error_bound = _share_of_pairs(flag(F.col("is_mixed")) * F.col("negatives") * (F.col("positives") / 2))
-    verdict = named(approx_auc=_roc_auc(), too_coarse=F.coalesce(error_bound > tolerance, F.lit(False)))
+    verdict = [_roc_auc().alias("approx_auc"), F.coalesce(error_bound > tolerance, F.lit(False)).alias("too_coarse")]
     estimates = checkpoint(counts.withColumn("running_positives", running).groupBy(*by).agg(*_label_totals(), *verdict))
 
     close_enough = estimates.where(~F.col("too_coarse")).drop("too_coarse")
@@ -101,9 +109,22 @@ def baseline_comparison(scored: DataFrame, predicts_one: Column, by: Sequence[st
     ``predicts_one`` is a condition on the probability. The baseline predicts 1 for all test rows.
     """
     sides = ranking_metrics(scored.where(side("train") | side("test")), [*by, SPLIT], cell_totals(predicts_one))
-    model = record(evaluated=F.col(SPLIT), **{name: F.col(name) for name in ("tn", "fp", "fn", "tp", "roc_auc")})
-    baseline = record(evaluated="baseline", tn=0, fp=F.col("n_negative"), fn=0, tp=F.col("n_positive"), roc_auc=0.5)
+    model = F.struct(F.col(SPLIT).alias("evaluated"), "tn", "fp", "fn", "tp", "roc_auc")
+    baseline = F.struct(
+        F.lit("baseline").alias("evaluated"),
+        F.lit(0).alias("tn"),
+        F.col("n_negative").alias("fp"),
+        F.lit(0).alias("fn"),
+        F.col("n_positive").alias("tp"),
+        F.lit(0.5).alias("roc_auc"),
+    )
     counts = sides.select(*by, F.inline(F.when(side("test"), F.array(model, baseline)).otherwise(F.array(model))))
     one = ClassMeasures()
-    measures = named(n_rows=n_cases(), recall=one.recall, precision=one.precision)
-    return counts.select(*by, "evaluated", *measures, "roc_auc")
+    return counts.select(
+        *by,
+        "evaluated",
+        n_cases().alias("n_rows"),
+        one.recall.alias("recall"),
+        one.precision.alias("precision"),
+        "roc_auc",
+    )

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbench.functions import rendering
-from fieldbench.functions.columns import named, record
 from fieldbench.functions.numeric import number
 from fieldbench.functions.rendering import anchor, escape, money, tag
 from fieldbench.functions.text import parse_amount
@@ -28,7 +27,9 @@ NO_DEALS = "<p>No deals found.</p>"
 
 def parse_offers(offers: DataFrame) -> DataFrame:
     """Replace ``price_text`` and ``quantity_text`` by the numbers ``price`` and ``quantity``, null if unreadable."""
-    amounts = record(price=parse_amount(F.col("price_text")), quantity=parse_amount(F.col("quantity_text")))
+    amounts = F.struct(
+        parse_amount(F.col("price_text")).alias("price"), parse_amount(F.col("quantity_text")).alias("quantity")
+    )
     # A generator keeps later filters from being pushed below it, where they would parse the texts again.
     return offers.select("*", F.inline(F.array(amounts))).drop("price_text", "quantity_text")
 
@@ -112,7 +113,7 @@ def report_sections(ranked: DataFrame, reports: DataFrame, keywords: DataFrame,
     """
     keys, cells = [*reports.columns, "category"], _table_cells()
     row = tag("tr", *[tag("td", content) for content in cells.values()])
-    entry = record(deal_rank=F.col("deal_rank"), deal_id=F.col(deal_id), html=row)
+    entry = F.struct("deal_rank", F.col(deal_id).alias("deal_id"), row.alias("html"))
     lists = ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("deals"))
 
     found = collect_bounded(keywords.select("category").distinct(), MAX_REPORT_CATEGORIES, "report categories")
@@ -123,7 +124,9 @@ def report_sections(ranked: DataFrame, reports: DataFrame, keywords: DataFrame,
     headings = tag("tr", *[tag("th", F.lit(heading)) for heading in cells])
     table = F.when(F.size(deals) == 0, NO_DEALS).otherwise(tag("table", headings, F.array_join(deals["html"], "")))
     html = F.concat(tag("h2", escape(F.col("category"))), table)
-    return sections.select(*keys, *named(n_deals=F.size(deals), deal_ids=deals["deal_id"], report_html=html))
+    return sections.select(
+        *keys, F.size(deals).alias("n_deals"), deals["deal_id"].alias("deal_ids"), html.alias("report_html")
+    )
 
 
 def report_pages(sections: DataFrame, key: str, title: Column, as_of: str = "") -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named, record
 from fieldbench.functions.numeric import normal_density, population_variance
 from fieldbench.functions.vectors import even_grid, stepped_grid
 from fieldbench.operators.ordering import SortedSlices
@@ -34,7 +33,7 @@ def percentiles(df: DataFrame, value: str, pcts: Sequence[float], by: Sequence[s
     )
     below, above, fraction = F.min(value), F.max(value), F.first(position - F.floor(position))
     interpolated = F.when(below == above, below).otherwise(below + fraction * (above - below))
-    return neighbours.groupBy(*by, "pct").agg(*named(n_values=F.first(n_values), pct_value=interpolated))
+    return neighbours.groupBy(*by, "pct").agg(F.first(n_values).alias("n_values"), interpolated.alias("pct_value"))
 
 
 def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -43,7 +42,11 @@ def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
     n_values = F.count("*")
     deviation = F.sqrt(population_variance(x) * F.try_divide(n_values, n_values - 1))
     summary = values.groupBy("measure_name").agg(
-        *named(n_values=n_values, mean=F.avg(x), std_sample=deviation, min_value=F.min(x), max_value=F.max(x))
+        n_values.alias("n_values"),
+        F.avg(x).alias("mean"),
+        deviation.alias("std_sample"),
+        F.min(x).alias("min_value"),
+        F.max(x).alias("max_value"),
     )
     pcts = (25, 50, 75)
     quartiles = (
@@ -96,7 +99,7 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
 def column_histograms(df: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
     """A ``histogram`` of each named column that has values, over its own range."""
     values = melt(df, names, "measure_name")
-    one_row_per_name = values.groupBy("measure_name").agg(*named(low=F.min(VALUE), high=F.max(VALUE)))
+    one_row_per_name = values.groupBy("measure_name").agg(F.min(VALUE).alias("low"), F.max(VALUE).alias("high"))
     return histogram(values.join(F.broadcast(one_row_per_name), "measure_name"), ["measure_name"], bins)
 
 
@@ -110,13 +113,18 @@ def normal_curves(df: DataFrame, names: Sequence[str], reach: float, step: float
     fits = (
         melt(df, names, "measure_name")
         .groupBy("measure_name")
-        .agg(*named(mean=F.avg(x), deviation=F.sqrt(population_variance(x)), low=F.min(x), high=F.max(x)))
+        .agg(
+            F.avg(x).alias("mean"),
+            F.sqrt(population_variance(x)).alias("deviation"),
+            F.min(x).alias("low"),
+            F.max(x).alias("high"),
+        )
         .where(deviation > 0)
     )
     z_scores = stepped_grid(F.lit(-reach), F.lit(reach), F.lit(step))
     grids = F.array(
-        record(grid="step", points=F.transform(z_scores, lambda z: mean + deviation * z)),
-        record(grid="span", points=even_grid(F.col("low"), F.col("high"), span_points)),
+        F.struct(F.lit("step").alias("grid"), F.transform(z_scores, lambda z: mean + deviation * z).alias("points")),
+        F.struct(F.lit("span").alias("grid"), even_grid(F.col("low"), F.col("high"), span_points).alias("points")),
     )
     curve = ["measure_name", "mean", "deviation"]
     points = fits.select(*curve, F.inline(grids)).select(*curve, "grid", F.posexplode("points").alias("point_no", "x"))

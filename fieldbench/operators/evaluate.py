@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named, record
 from fieldbench.functions.numeric import add_up, flag, population_variance, ratio_or_zero
 
 # The true and the predicted class of each cell of a confusion matrix.
@@ -21,7 +20,7 @@ THRESHOLD_PCTS = range(30, 71)
 
 def label_counts() -> list[Column]:
     """Aggregates: the ``negatives`` and ``positives`` of a scored table."""
-    return named(negatives=F.count_if(F.col("label") == 0), positives=F.count_if(F.col("label") == 1))
+    return [F.count_if(F.col("label") == 0).alias("negatives"), F.count_if(F.col("label") == 1).alias("positives")]
 
 
 def cell_totals(predicts_one: Column) -> list[Column]:
@@ -64,17 +63,23 @@ class ClassMeasures:
 def binary_metrics(counts: DataFrame) -> DataFrame:
     """Add precision, recall and F1 of class 1, and accuracy, to a table of counts."""
     up = ClassMeasures()
-    return counts.select("*", *named(precision_up=up.precision, recall_up=up.recall, f1_up=up.f1, accuracy=accuracy()))
+    return counts.select(
+        "*",
+        up.precision.alias("precision_up"),
+        up.recall.alias("recall_up"),
+        up.f1.alias("f1_up"),
+        accuracy().alias("accuracy"),
+    )
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Four rows per group, with each cell's cases and their share of the true class."""
     cells = [
-        record(
-            true_label=label,
-            predicted_label=predicted,
-            n_cases=F.col(name),
-            class_share=F.try_divide(name, ClassMeasures(label).support),
+        F.struct(
+            F.lit(label).alias("true_label"),
+            F.lit(predicted).alias("predicted_label"),
+            F.col(name).alias("n_cases"),
+            F.try_divide(name, ClassMeasures(label).support).alias("class_share"),
         )
         for name, (label, predicted) in CELLS.items()
     ]
@@ -94,7 +99,13 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
         "weighted": [F.try_divide(a * zero.support + b * one.support, n_cases()) for a, b in pairs] + [n_cases()],
     }
     rows = [
-        record(report_row=name, precision_value=precision, recall_value=recall, f1_value=f1, support=support)
+        F.struct(
+            F.lit(name).alias("report_row"),
+            precision.alias("precision_value"),
+            recall.alias("recall_value"),
+            f1.alias("f1_value"),
+            support.alias("support"),
+        )
         for name, (precision, recall, f1, support) in report.items()
     ]
     return counts.select(*by, F.inline(F.array(*rows)))
@@ -139,11 +150,16 @@ def event_study(
     move_event, move_other = on_events(F.abs(change)), on_others(F.abs(change))
     right_event, right_other = on_events((prediction == rose).cast("int")), on_others((prediction == label).cast("int"))
     return df.groupBy(*by).agg(
-        *named(n_event=F.count_if(is_event), n_other=F.count_if(~is_event)),
-        *named(up_share=on_events(rose), down_share=1 - on_events(rose)),
-        *named(abs_ret_event=move_event, abs_ret_other=move_other),
+        F.count_if(is_event).alias("n_event"),
+        F.count_if(~is_event).alias("n_other"),
+        on_events(rose).alias("up_share"),
+        (1 - on_events(rose)).alias("down_share"),
+        move_event.alias("abs_ret_event"),
+        move_other.alias("abs_ret_other"),
         F.try_divide(move_event, move_other).alias("volatility_ratio"),
-        *named(accuracy_event=right_event, accuracy_other=right_other, accuracy_gap=right_event - right_other),
+        right_event.alias("accuracy_event"),
+        right_other.alias("accuracy_other"),
+        (right_event - right_other).alias("accuracy_gap"),
     )
 
 
@@ -155,4 +171,6 @@ def regression_metrics(residuals: DataFrame, by: Sequence[str] = ()) -> DataFram
     """Per group of ``with_residuals`` rows: MSE, its root, and R squared against the group's own mean."""
     mse = F.avg(F.col("residual") * F.col("residual"))
     r2 = 1 - F.try_divide(mse, population_variance(F.col("actual")))
-    return residuals.groupBy(*by).agg(*named(n_rows=F.count("*"), mse=mse, rmse=F.sqrt(mse), r2=r2))
+    return residuals.groupBy(*by).agg(
+        F.count("*").alias("n_rows"), mse.alias("mse"), F.sqrt(mse).alias("rmse"), r2.alias("r2")
+    )

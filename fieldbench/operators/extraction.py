@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbench.functions import text
-from fieldbench.functions.columns import bind, named, record
+from fieldbench.functions.columns import bind
 from fieldbench.functions.markup import (
     attribute,
     descendants,
@@ -84,7 +84,12 @@ def _review(page: Column, inside: Column, number: Column) -> Column:
         text.star_rating(attribute(first(inside, element("div", class_containing="rating")), "title")),
         text.first_decimal(attribute(labelled, "aria-label")),
     )
-    return record(review_no=number, review_text=cleaned(body), reviewer=cleaned(author), rating=rating)
+    return F.struct(
+        number.alias("review_no"),
+        cleaned(body).alias("review_text"),
+        cleaned(author).alias("reviewer"),
+        rating.alias("rating"),
+    )
 
 
 def flatten_reviews(restaurants: DataFrame, keep_empty: bool) -> DataFrame:
@@ -109,9 +114,15 @@ def extract_shops(pages: DataFrame, sites: DataFrame) -> DataFrame:
     ``sites`` holds each site's selectors and markers. A block is a product if it has a name and, where the
     site requires one, a price. An unreadable price counts as 0 and an unreadable or zero quantity as 1.
     """
-    selectors = {name: parse_selector(F.col(name)) for name in ("block_selector", "name_selector", "price_selector")}
-    markers = {"name_marker": F.lower("name_marker"), "quantity_markers": F.transform("quantity_markers", F.lower)}
-    rules = sites.select("site_id", "business_name", "price_required", "own_link", *named(**selectors, **markers))
+    rules = sites.select(
+        "site_id",
+        "business_name",
+        "price_required",
+        "own_link",
+        *[parse_selector(F.col(name)).alias(name) for name in ("block_selector", "name_selector", "price_selector")],
+        F.lower("name_marker").alias("name_marker"),
+        F.transform("quantity_markers", F.lower).alias("quantity_markers"),
+    )
 
     page = F.col("page")
     products = F.transform("blocks", lambda block, position: _product(page, block, position + 1))
@@ -122,7 +133,8 @@ def extract_shops(pages: DataFrame, sites: DataFrame) -> DataFrame:
         .select(
             *[name for name in pages.columns if name != "html"],
             "business_name",
-            *named(n_blocks=F.size("blocks"), products=F.array_compact(products)),
+            F.size("blocks").alias("n_blocks"),
+            F.array_compact(products).alias("products"),
         )
     )
 
@@ -138,21 +150,22 @@ def _product(page: Column, block: Column, number: Column) -> Column:
     name_parts = F.transform(text_nodes(page, first(inside, selected_by(name_selector))), text.trim_white_space)
     marked_price = first(texts, lambda node: node.contains(PRICE_MARKER))
     selected_price = text_of(page, first(inside, selected_by(price_selector)))
-    found = record(
-        name=F.when(name_selector.isNull(), text.trim_white_space(marked_name)).otherwise(F.array_join(name_parts, "")),
-        price=F.when(price_selector.isNull(), marked_price).otherwise(selected_price),
-        quantity=text.parse_amount(first(texts, has_quantity_marker)),
-        link=F.when(F.col("own_link"), attribute(first(inside, element("a")), "href")),
+    name = F.when(name_selector.isNull(), text.trim_white_space(marked_name)).otherwise(F.array_join(name_parts, ""))
+    found = F.struct(
+        name.alias("name"),
+        F.when(price_selector.isNull(), marked_price).otherwise(selected_price).alias("price"),
+        text.parse_amount(first(texts, has_quantity_marker)).alias("quantity"),
+        F.when(F.col("own_link"), attribute(first(inside, element("a")), "href")).alias("link"),
     )
 
     def product(raw: Column) -> Column:
         is_product = raw["name"].isNotNull() & (raw["price"].isNotNull() | ~F.col("price_required"))
-        fields = record(
-            block_no=number,
-            product_name=raw["name"],
-            price=F.coalesce(text.parse_amount(raw["price"]), F.lit(0.0)),
-            quantity=F.when(raw["quantity"] != 0, raw["quantity"]).otherwise(1.0),
-            product_url=F.coalesce(raw["link"], F.col("url")),
+        fields = F.struct(
+            number.alias("block_no"),
+            raw["name"].alias("product_name"),
+            F.coalesce(text.parse_amount(raw["price"]), F.lit(0.0)).alias("price"),
+            F.when(raw["quantity"] != 0, raw["quantity"]).otherwise(1.0).alias("quantity"),
+            F.coalesce(raw["link"], F.col("url")).alias("product_url"),
         )
         return F.when(is_product, fields)
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import bind, named, record
+from fieldbench.functions.columns import bind
 from fieldbench.operators.distribution import bin_edge, bin_number
 
 ToneCurve = Callable[[Column], Column]
@@ -92,10 +92,20 @@ def logarithmic(gain: float = 1.0) -> ToneCurve:
 
 def tone_variants(images: DataFrame, curves: Mapping[str, ToneCurve]) -> DataFrame:
     """One row per normalised image and named curve, as ``variant``, with the new intensities and their range."""
-    variants = [record(variant=name, toned=F.transform("intensities", curve)) for name, curve in curves.items()]
+    variants = [
+        F.struct(F.lit(name).alias("variant"), F.transform("intensities", curve).alias("toned"))
+        for name, curve in curves.items()
+    ]
     toned = images.select("image_id", F.inline(F.array(*variants)), "height", "width")
-    values = named(min_intensity=F.array_min("toned"), max_intensity=F.array_max("toned"), intensities=F.col("toned"))
-    return toned.select("image_id", "variant", "height", "width", *values)
+    return toned.select(
+        "image_id",
+        "variant",
+        "height",
+        "width",
+        F.array_min("toned").alias("min_intensity"),
+        F.array_max("toned").alias("max_intensity"),
+        F.col("toned").alias("intensities"),
+    )
 
 
 def intensity_histograms(variants: DataFrame, bins: int) -> DataFrame:

@@ -13,7 +13,6 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named, record
 from fieldbench.functions.numeric import add_up
 from fieldbench.functions.vectors import is_vector, positions, times_matrix, vector_sum
 
@@ -40,7 +39,7 @@ def matrix_cells(rows: DataFrame) -> DataFrame:
     vectors = stored_vectors(rows.where(F.col("row_no") >= 0))
     vectors = vectors.withColumns({"width": F.size("cells"), "stripe": _stripe(STRIPE_ROWS)})
     shapes = vectors.groupBy(*MATRIX).agg(
-        *named(is_ragged=F.min("width") < F.max("width"), stripes=F.collect_set("stripe"))
+        (F.min("width") < F.max("width")).alias("is_ragged"), F.collect_set("stripe").alias("stripes")
     )
     ragged = shapes.where(F.col("is_ragged")).select(*MATRIX, F.explode("stripes").alias("stripe"))
     regular = vectors.join(ragged, [*MATRIX, "stripe"], "left_anti")
@@ -74,7 +73,7 @@ def diagonal_of_first_row() -> Column:
 
 def reindex(cells: DataFrame, **places: Column) -> DataFrame:
     """One row per named ``operation`` and cell that it keeps, at row ``i`` and column ``j``."""
-    moves = F.array(*[record(operation=name, place=place) for name, place in places.items()])
+    moves = F.array(*[F.struct(F.lit(name).alias("operation"), place.alias("place")) for name, place in places.items()])
     moved = cells.select(*MATRIX, F.inline(moves), "cell_value").where(F.col("place").isNotNull())
     return moved.select(*MATRIX, "operation", "place.*", "cell_value")
 
@@ -105,7 +104,7 @@ def multiply(rows: DataFrame, band_rows: int = BAND_ROWS, stripe_rows: int = STR
         .where(F.size("block") == F.least(F.lit(band_rows), F.col("inner") - band * band_rows))
         .select("pair_id", "inner", "band", F.explode("stripes").alias("stripe"), "block")
     )
-    partial = record(band=band, cells=times_matrix(F.col("cells"), F.col("block")))
+    partial = F.struct(band.alias("band"), times_matrix(F.col("cells"), F.col("block")).alias("cells"))
     return (
         pieces.join(blocks.hint("merge"), ["pair_id", "inner", "band", "stripe"])
         .groupBy("pair_id", "row_no", "inner")
@@ -135,7 +134,8 @@ def invert_small(rows: DataFrame) -> DataFrame:
     indexes = list(product(range(3), repeat=2))
     fits = side.isin(2, 3) & row_no.between(0, side - 1) & is_vector(F.col("cells"))
     gathered = rows.groupBy(*MATRIX).agg(
-        *named(side=F.max(side), is_square=F.bool_and(fits) & (F.min(side) == F.max(side))),
+        F.max(side).alias("side"),
+        (F.bool_and(fits) & (F.min(side) == F.max(side))).alias("is_square"),
         *[F.max(F.when(row_no == r, F.get("cells", c))).alias(f"m{r}{c}") for r, c in indexes],
     )
     is_2x2 = F.col("side") == 2
@@ -177,4 +177,4 @@ def _stripe(stripe_rows: int) -> Column:
 
 
 def _place(i: Column, j: Column) -> Column:
-    return record(i=i.cast("bigint"), j=j.cast("bigint"))
+    return F.struct(i.cast("bigint").alias("i"), j.cast("bigint").alias("j"))

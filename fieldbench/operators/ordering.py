@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named, record
+from fieldbench.functions.columns import column
 from fieldbench.operators.relational import join_null_safe
 from fieldbench.runtime import checkpoint, collect_bounded
 
@@ -73,12 +73,12 @@ class SortedSlices:
         if not self._is_split:
             return rows
         keys = [_SLICE, *self._by]
-        carried = {f"_carry_{name}": fix for name, fix in fixes.items()}
+        carried = [fix.alias(f"_carry_{name}") for name, fix in fixes.items()]
         n_slices = F.count("*").over(Window.partitionBy(*self._by))
-        crossing = per_slice.select(*keys, *named(**carried, _slices=n_slices)).where(F.col("_slices") > 1)
+        crossing = per_slice.select(*keys, *carried, n_slices.alias("_slices")).where(F.col("_slices") > 1)
         joined = join_null_safe(rows, F.broadcast(crossing.drop("_slices")), keys, "left")
         corrected = {name: apply(F.col(name), F.col(f"_carry_{name}")) for name in fixes}
-        return joined.withColumns(corrected).drop(*carried)
+        return joined.withColumns(corrected).drop(*[f"_carry_{name}" for name in fixes])
 
 
 def _plus(local: Column, elsewhere: Column) -> Column:
@@ -146,7 +146,10 @@ def keys_at(
     searches = [_Search(name, position, ranges[name]) for name, position in targets]
     while unsettled := [search for search in searches if search.answer is None]:
         probes = [
-            F.when(search.covers(stratum, key), record(search=number, bucket=search.bucket(key), key=key))
+            F.when(
+                search.covers(stratum, key),
+                F.struct(F.lit(number).alias("search"), search.bucket(key).alias("bucket"), key.alias("key")),
+            )
             for number, search in enumerate(unsettled)
         ]
         hits = df.select(F.inline(F.array(*probes))).where(F.col("search").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fieldbench.functions.columns import column, quoted, record
+from fieldbench.functions.columns import column, quoted
 from fieldbench.functions.numeric import number
 from fieldbench.runtime import collect_bounded
 
@@ -122,11 +122,20 @@ def feature_cells(
     with its ``raw_value`` and its ``scaled_value`` on the feature's unit range.
     """
     scaling = Scaling.unit_range(df, numeric)
-    cells = [record(feature=name, raw_value=number(name), scaled_value=scaling.scaled(name)) for name in numeric]
+    cells = [
+        F.struct(
+            F.lit(name).alias("feature"), number(name).alias("raw_value"), scaling.scaled(name).alias("scaled_value")
+        )
+        for name in numeric
+    ]
     for name, count in n_levels.items():
         # An indicator is constant, and so scales to 0, exactly if its column has a single level.
         feature = F.concat(F.lit(f"{name}_"), column(name))
-        cells.append(record(feature=feature, raw_value=1.0, scaled_value=float(count > 1)))
+        cells.append(
+            F.struct(
+                feature.alias("feature"), F.lit(1.0).alias("raw_value"), F.lit(float(count > 1)).alias("scaled_value")
+            )
+        )
     return df.select(*keep, F.inline(F.array(*cells)))
 
 

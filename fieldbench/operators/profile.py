@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named, quoted
+from fieldbench.functions.columns import column, quoted
 from fieldbench.functions.numeric import population_variance
 from fieldbench.operators.ordering import SortedSlices
 from fieldbench.operators.prepare import without_nans
@@ -61,7 +61,7 @@ def _value_frequencies(df: DataFrame, places: Sequence[int], data_type: str) ->
     value = F.nanvl("col", F.lit(None)) if data_type in ("float", "double") else F.col("col")
     frequencies = cells.groupBy("pos", value.alias(VALUE)).count()
     column_no = F.get(F.lit([place + 1 for place in places]), "pos")
-    return frequencies.select(*named(column_no=column_no, is_present=F.col(VALUE).isNotNull()), "count")
+    return frequencies.select(column_no.alias("column_no"), F.col(VALUE).isNotNull().alias("is_present"), "count")
 
 
 def approximate_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -99,7 +99,9 @@ def duplicate_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of rows, of different rows, and of rows beyond the first of each identical group."""
     copies = df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
     n_rows, n_distinct = F.coalesce(F.sum("_copies"), F.lit(0)), F.count("*")
-    return copies.groupBy(*by).agg(*named(n_rows=n_rows, n_distinct_rows=n_distinct, n_duplicates=n_rows - n_distinct))
+    return copies.groupBy(*by).agg(
+        n_rows.alias("n_rows"), n_distinct.alias("n_distinct_rows"), (n_rows - n_distinct).alias("n_duplicates")
+    )
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -107,14 +109,18 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     slices = SortedSlices(_frequencies(df, value, by), by, [F.desc("n_rows"), F.asc(value)])
     ranked = slices.running_totals(slices.rows.withColumn("values", F.lit(1)), ["n_rows", "values"])
     share = F.col("n_rows") / F.col("total_n_rows")
-    return ranked.select(*by, value, "n_rows", *named(row_share=share, frequency_rank=F.col("running_values")))
+    return ranked.select(
+        *by, value, "n_rows", share.alias("row_share"), F.col("running_values").alias("frequency_rank")
+    )
 
 
 def modes(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: the most frequent non-null value (the smallest on ties), its rows and all rows with a value."""
     best = F.min(F.struct((-F.col("n_rows")).alias("rarity"), value))
-    summary = named(mode_value=best[value], n_mode=F.max("n_rows"), n_values=F.sum("n_rows"))
-    return _frequencies(df, value, by).groupBy(*by).agg(*summary)
+    frequencies = _frequencies(df, value, by)
+    return frequencies.groupBy(*by).agg(
+        best[value].alias("mode_value"), F.max("n_rows").alias("n_mode"), F.sum("n_rows").alias("n_values")
+    )
 
 
 def _frequencies(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -130,8 +136,14 @@ def moments(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     variance = population_variance(x)
     harmonic = F.try_divide(F.count(x), F.sum(F.try_divide(F.lit(1.0), x)))
     return df.groupBy(*by).agg(
-        *named(n_values=F.count(x), total=F.sum(x), mean=F.avg(x), min_value=F.min(x), max_value=F.max(x)),
-        *named(variance_pop=variance, std_pop=F.sqrt(variance)),
+        F.count(x).alias("n_values"),
+        F.sum(x).alias("total"),
+        F.avg(x).alias("mean"),
+        F.min(x).alias("min_value"),
+        F.max(x).alias("max_value"),
+        variance.alias("variance_pop"),
+        F.sqrt(variance).alias("std_pop"),
         F.when(F.min(x) > 0, harmonic).when(F.min(x) == 0, 0.0).alias("harmonic_mean"),
-        *named(all_nonzero=F.bool_and(x != 0), any_nonzero=F.bool_or(x != 0)),
+        F.bool_and(x != 0).alias("all_nonzero"),
+        F.bool_or(x != 0).alias("any_nonzero"),
     )

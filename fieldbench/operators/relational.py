@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column, named
+from fieldbench.functions.columns import column
 from fieldbench.runtime import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
@@ -74,11 +74,12 @@ def align(df: DataFrame, ids: Sequence[str], source: str, sources: Sequence[str]
 
     Adds ``has_<source>`` and ``<source>_<value>`` per source. Repeats of an id within a source must agree.
     """
-    sides = {}
+    sides = []
     for name in sources:
         is_own = F.col(source) == name
-        sides |= {f"has_{name}": F.bool_or(is_own), f"{name}_{value}": F.max(F.when(is_own, column(value)))}
-    return df.where(F.col(source).isin(*sources)).groupBy(*ids).agg(*named(**sides))
+        sides.append(F.bool_or(is_own).alias(f"has_{name}"))
+        sides.append(F.max(F.when(is_own, column(value))).alias(f"{name}_{value}"))
+    return df.where(F.col(source).isin(*sources)).groupBy(*ids).agg(*sides)
 
 
 def compare_sets(df: DataFrame, member: Sequence[str], in_first: Column) -> DataFrame:
@@ -87,7 +88,7 @@ def compare_sets(df: DataFrame, member: Sequence[str], in_first: Column) -> Data
     One row per ``set_operation`` and member, with the member's ``n_rows``. One shuffle serves all of them.
     """
     members = df.groupBy(*member).agg(
-        *named(_first=F.bool_or(in_first), _second=F.bool_or(~in_first), n_rows=F.count("*"))
+        F.bool_or(in_first).alias("_first"), F.bool_or(~in_first).alias("_second"), F.count("*").alias("n_rows")
     )
     belongs = [F.when(holds(F.col("_first"), F.col("_second")), name) for name, holds in SET_OPERATIONS.items()]
     return members.select(F.explode(F.array_compact(F.array(*belongs))).alias("set_operation"), *member, "n_rows")

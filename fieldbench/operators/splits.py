@@ -15,7 +15,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
 from fieldbench.functions.draws import Draws
 from fieldbench.functions.numeric import add_up, flag
 from fieldbench.operators.ordering import KeyRange, in_stratum, key_ranges, keys_at
@@ -71,8 +70,12 @@ def split_summary(df: DataFrame, time: str, label: str, by: Sequence[str] = ())
     """Size, date range and class balance of each side of a time split."""
     n_rows, n_up = F.count("*"), F.sum(label)
     return df.groupBy(*by, SPLIT).agg(
-        *named(n_rows=n_rows, first_date=F.min(time), last_date=F.max(time), n_up=n_up),
-        *named(up_share=n_up / n_rows, down_share=1 - n_up / n_rows),
+        n_rows.alias("n_rows"),
+        F.min(time).alias("first_date"),
+        F.max(time).alias("last_date"),
+        n_up.alias("n_up"),
+        (n_up / n_rows).alias("up_share"),
+        (1 - n_up / n_rows).alias("down_share"),
     )
 
 
@@ -107,7 +110,7 @@ def expanding_folds(df: DataFrame, keys: Sequence[str], day: str, k: int) -> Dat
         df.withColumn("_run", k - 1 - runs_from_end)
         .where(F.col("_run").isNotNull())
         .groupBy(*keys, F.greatest("_run", F.lit(-1)).cast("int").alias("fold"))
-        .agg(*named(n_test=F.count("*"), test_start=F.min(day), test_end=F.max(day)))
+        .agg(F.count("*").alias("n_test"), F.min(day).alias("test_start"), F.max(day).alias("test_end"))
     )
     earlier = Window.partitionBy(*keys).orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
     return runs.select(

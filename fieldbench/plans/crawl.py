@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions import urls
-from fieldbench.functions.columns import named
 from fieldbench.operators import deals
 from fieldbench.operators.extraction import extract_articles, extract_restaurants, extract_shops, flatten_reviews
 from fieldbench.operators.ordering import latest
@@ -63,15 +62,15 @@ def _harvest_shops(
     report = deals.report_pages(sections, "report", F.lit("Deals"), as_of)
     output.document("deals", report.select("page"), "report.html")
 
-    published = ranked.groupBy("page_id").agg(F.count_distinct("block_no").cast("int").alias("n_listed"))
-    found = shops.select("page_id", F.size("products").alias("n_products")).join(published, "page_id", "left")
-    return _contribution(found, F.col("n_products"), F.col("n_listed"))
+    published = ranked.groupBy("page_id").agg(F.count_distinct("block_no").cast("int").alias("n_published"))
+    found = shops.select("page_id", F.size("products").alias("n_records")).join(published, "page_id", "left")
+    return found.select("page_id", "n_records", "n_published")
 
 
 def _harvest_reviews(fetches: DataFrame, output: JobOutput) -> DataFrame:
     restaurants = checkpoint(extract_restaurants(usable_pages(fetches).select("page_id", "html")))
     output.csv("reviews", as_exported(flatten_reviews(restaurants, keep_empty=False)))
-    return _contribution(restaurants, F.size("reviews"), F.size("reviews"))
+    return restaurants.select("page_id", F.size("reviews").alias("n_records"), F.size("reviews").alias("n_published"))
 
 
 def _harvest_articles(fetches: DataFrame, output: JobOutput) -> DataFrame:
@@ -79,9 +78,5 @@ def _harvest_articles(fetches: DataFrame, output: JobOutput) -> DataFrame:
     pages = usable_pages(allowed).select("url", *FETCH_ORDER, "html")
     articles = checkpoint(extract_articles(pages.withColumn("slug", urls.slug(F.col("url")))))
     kept = output.table("articles", latest(articles, ["url"], FETCH_ORDER))
-    counts = articles.join(kept.select("page_id", F.col("n_paragraphs").alias("n_kept")), "page_id", "left")
-    return _contribution(counts, F.col("n_paragraphs"), F.col("n_kept"))
-
-
-def _contribution(pages: DataFrame, n_records: Column, n_published: Column) -> DataFrame:
-    return pages.select("page_id", *named(n_records=n_records, n_published=n_published))
+    counts = articles.join(kept.select("page_id", F.col("n_paragraphs").alias("n_published")), "page_id", "left")
+    return counts.select("page_id", F.col("n_paragraphs").alias("n_records"), "n_published")

@@ -9,7 +9,6 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
 from fieldbench.functions.numeric import row_mean
 from fieldbench.models.features import FeatureSpace, TrainingSet
 from fieldbench.models.forest import Forest, ForestSettings, fit_forest
@@ -67,10 +66,10 @@ def series_features(days: DataFrame, series: DailySeries, drop_last: bool = Fals
     The last day of a series has the label 0, although its next move is unknown; ``drop_last`` leaves it out.
     """
     storage = F.col("storage_bcf")
-    spreads = named(
-        curve_spread=F.col("contract_2_price") - F.col("contract_1_price"),
-        net_weather=F.col("hdd_total") - F.col("cdd_total"),
-    )
+    spreads = [
+        (F.col("contract_2_price") - F.col("contract_1_price")).alias("curve_spread"),
+        (F.col("hdd_total") - F.col("cdd_total")).alias("net_weather"),
+    ]
     history = {
         "storage_change": series.diff(storage, ROWS_PER_STORAGE_REPORT),
         "storage_update": series.change_flag(storage),
@@ -194,8 +193,13 @@ def gas_next_day_forecast(
     models = DirectionModels(days.where(F.col(DAY) < F.col("last_date")), KEY, c)
     scored, _ = models.score(days.where(F.col(DAY) == F.col("last_date")))
     forecast = hubs.join(scored.select(HUB, DAY, *PROBABILITIES.values()), HUB, "left")
-    facts = named(has_features=F.col(DAY).isNotNull(), n_train=F.lit(sum(models.class_sizes)).cast("bigint"))
-    forecast = forecast.select(HUB, "last_date", *facts, *PROBABILITIES.values())
+    forecast = forecast.select(
+        HUB,
+        "last_date",
+        F.col(DAY).isNotNull().alias("has_features"),
+        F.lit(sum(models.class_sizes)).cast("bigint").alias("n_train"),
+        *PROBABILITIES.values(),
+    )
     return JobOutput(spark, "gas_next_day_forecast", output_dir).table("forecast", forecast)
 
 
@@ -318,7 +322,7 @@ def _training_days(features: DataFrame) -> DataFrame:
 
 
 def _as_model(name: str, scores: DataFrame) -> DataFrame:
-    return scores.select(*named(model=name, label=F.col(LABEL)), "probability")
+    return scores.select(F.lit(name).alias("model"), F.col(LABEL).alias("label"), "probability")
 
 
 def _importance_table(spark: SparkSession, forest: Forest | None) -> DataFrame:

@@ -8,7 +8,6 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
 from fieldbench.functions.draws import Draws
 from fieldbench.functions.numeric import flag, number
 from fieldbench.models.features import FeatureSpace, TrainingSet
@@ -144,15 +143,15 @@ def synthetic_lab_table(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     """A repeatable practice table: random columns of several distributions, one row per respondent."""
     draws = Draws([ID], seed)
     vehicle_age = draws.uniform("vehicle_age", 0, 10)
-    columns = named(
-        salary=draws.normal("salary", mean=100_000, deviation=15_000),
-        book_pages=draws.integer("book_pages", 50, 700),
-        region_code=draws.choice("region_code", "abcd"),
-        tail_value=draws.pareto("tail_value", shape=0.5),
-        vehicle_age=vehicle_age,
-        vehicle_price=70_000 - 3000 * (vehicle_age + draws.normal("price_noise")),
+    return _read_interviews(spark, data_dir).select(
+        ID,
+        draws.normal("salary", mean=100_000, deviation=15_000).alias("salary"),
+        draws.integer("book_pages", 50, 700).alias("book_pages"),
+        draws.choice("region_code", "abcd").alias("region_code"),
+        draws.pareto("tail_value", shape=0.5).alias("tail_value"),
+        vehicle_age.alias("vehicle_age"),
+        (70_000 - 3000 * (vehicle_age + draws.normal("price_noise"))).alias("vehicle_price"),
     )
-    return _read_interviews(spark, data_dir).select(ID, *columns)
 
 
 class HealthStudy:

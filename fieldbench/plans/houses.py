@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
 from fieldbench.functions.numeric import floor_divmod
 from fieldbench.models.linear import LinearModel, coefficient_table, fit_linear
 from fieldbench.operators import association, distribution, evaluate, profile, splits
@@ -84,18 +83,18 @@ def house_derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     houses = without_nans(_read_sales(spark, data_dir).select("house_id", *used), used).distinct()
     age, distance = F.col("house_age"), F.col("station_distance")
     decades, years = floor_divmod(age - TYPICAL_AGE, 10)
-    measures = named(
-        decade_offset=decades,
-        years_into_decade=years,
-        age_gap=F.abs(age - TYPICAL_AGE),
-        age_squared=age * age,
-        log_distance=F.log(distance),
-        root_distance=F.when(distance >= 0, F.sqrt(distance)),
-        rounded_price=F.rint(TARGET),
-        age_class=F.when(age < 5, "new").when(age < 30, "mid").when(age >= 30, "old"),
-        convenient=F.coalesce((distance < 500) & (F.col("store_count") >= 5), F.lit(False)),
+    return houses.select(
+        "house_id",
+        decades.alias("decade_offset"),
+        years.alias("years_into_decade"),
+        F.abs(age - TYPICAL_AGE).alias("age_gap"),
+        (age * age).alias("age_squared"),
+        F.log(distance).alias("log_distance"),
+        F.when(distance >= 0, F.sqrt(distance)).alias("root_distance"),
+        F.rint(TARGET).alias("rounded_price"),
+        F.when(age < 5, "new").when(age < 30, "mid").when(age >= 30, "old").alias("age_class"),
+        F.coalesce((distance < 500) & (F.col("store_count") >= 5), F.lit(False)).alias("convenient"),
     )
-    return houses.select("house_id", *measures)
 
 
 def house_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions import vectors
-from fieldbench.functions.columns import named
 from fieldbench.operators import matrices
 from fieldbench.sources.tables import read_table
 
@@ -18,62 +17,64 @@ _VECTOR_KEY = [*matrices.MATRIX, "row_no"]
 def vector_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise arithmetic between paired vectors, and of the first one with a scalar."""
     a, b = F.col("a"), F.col("b")
-    results = named(
-        sums=vectors.elementwise(a, b, operator.add),
-        differences=vectors.elementwise(a, b, operator.sub),
-        products=vectors.elementwise(a, b, operator.mul),
-        quotients=vectors.elementwise(a, b, F.try_divide),
-        powers=vectors.elementwise(a, b, F.pow),
-        scaled=vectors.mapped(a, lambda x: 4 * x),
-        roots=vectors.mapped(a, F.sqrt),
+    return matrices.paired_vectors(_read_rows(spark, data_dir)).select(
+        "pair_id",
+        "row_no",
+        vectors.elementwise(a, b, operator.add).alias("sums"),
+        vectors.elementwise(a, b, operator.sub).alias("differences"),
+        vectors.elementwise(a, b, operator.mul).alias("products"),
+        vectors.elementwise(a, b, F.try_divide).alias("quotients"),
+        vectors.elementwise(a, b, F.pow).alias("powers"),
+        vectors.mapped(a, lambda x: 4 * x).alias("scaled"),
+        vectors.mapped(a, F.sqrt).alias("roots"),
     )
-    return matrices.paired_vectors(_read_rows(spark, data_dir)).select("pair_id", "row_no", *results)
 
 
 def vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dot product, Euclidean distance and, in three dimensions, the cross product of paired vectors."""
     a, b = F.col("a"), F.col("b")
-    results = named(
-        n_cells=F.size(a),
-        dot_product=vectors.dot(a, b),
-        distance=vectors.distance(a, b),
-        cross_product=vectors.cross_product(a, b),
+    return matrices.paired_vectors(_read_rows(spark, data_dir)).select(
+        "pair_id",
+        "row_no",
+        F.size(a).alias("n_cells"),
+        vectors.dot(a, b).alias("dot_product"),
+        vectors.distance(a, b).alias("distance"),
+        vectors.cross_product(a, b).alias("cross_product"),
     )
-    return matrices.paired_vectors(_read_rows(spark, data_dir)).select("pair_id", "row_no", *results)
 
 
 def vector_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and non-zero checks of every vector."""
     cells = F.col("cells")
-    statistics = named(
-        n_cells=F.size(cells),
-        total=vectors.total(cells),
-        mean=vectors.mean(cells),
-        std_pop=vectors.deviation(cells),
-        min_value=F.array_min(cells),
-        max_value=F.array_max(cells),
-        median_value=vectors.median(cells),
-        all_nonzero=F.forall(cells, lambda x: x != 0),
-        any_nonzero=F.exists(cells, lambda x: x != 0),
-        nonzero_positions=vectors.nonzero_positions(cells),
+    return matrices.stored_vectors(_read_rows(spark, data_dir)).select(
+        *_VECTOR_KEY,
+        F.size(cells).alias("n_cells"),
+        vectors.total(cells).alias("total"),
+        vectors.mean(cells).alias("mean"),
+        vectors.deviation(cells).alias("std_pop"),
+        F.array_min(cells).alias("min_value"),
+        F.array_max(cells).alias("max_value"),
+        vectors.median(cells).alias("median_value"),
+        F.forall(cells, lambda x: x != 0).alias("all_nonzero"),
+        F.exists(cells, lambda x: x != 0).alias("any_nonzero"),
+        vectors.nonzero_positions(cells).alias("nonzero_positions"),
     )
-    return matrices.stored_vectors(_read_rows(spark, data_dir)).select(*_VECTOR_KEY, *statistics)
 
 
 def vector_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector indexed, edited, sorted, mapped and filtered as a list."""
     cells, lowest = F.col("cells"), F.col("min_position")
-    edits = named(
-        last_cell=F.element_at(cells, -1),
-        last_three=vectors.last_cells(cells, 3),
-        min_position=lowest,
-        min_replaced=vectors.replace_at(cells, lowest, 100.0),
-        min_removed=vectors.remove_at(cells, lowest),
-        framed=F.array_append(F.array_prepend(cells, 0.0), vectors.total(cells)),
-        mirrored=F.concat(cells, F.reverse(cells)),
-        by_magnitude=vectors.sort_by(cells, F.abs),
-        positive_squares=F.transform(F.filter(cells, lambda x: x > 0), lambda x: x * x),
-    )
+    edits = [
+        F.element_at(cells, -1).alias("last_cell"),
+        vectors.last_cells(cells, 3).alias("last_three"),
+        lowest.alias("min_position"),
+        vectors.replace_at(cells, lowest, 100.0).alias("min_replaced"),
+        vectors.remove_at(cells, lowest).alias("min_removed"),
+        F.array_append(F.array_prepend(cells, 0.0), vectors.total(cells)).alias("framed"),
+        F.concat(cells, F.reverse(cells)).alias("mirrored"),
+        vectors.sort_by(cells, F.abs).alias("by_magnitude"),
+        F.transform(F.filter(cells, lambda x: x > 0), lambda x: x * x).alias("positive_squares"),
+    ]
     stored = matrices.stored_vectors(_read_rows(spark, data_dir))
     return stored.withColumn("min_position", vectors.min_position(cells)).select(*_VECTOR_KEY, *edits)
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions import text
-from fieldbench.functions.columns import named
 from fieldbench.operators import deals, relational
 from fieldbench.operators.extraction import extract_shops, flatten_products
 from fieldbench.operators.ordering import top_k
@@ -32,7 +31,7 @@ def offers_to_deals(offers: DataFrame) -> DataFrame:
 
 def ranked_products(shops: DataFrame, keywords: DataFrame, by: Sequence[str]) -> DataFrame:
     """The products of extracted shop pages that are the cheapest of their group and category."""
-    products = flatten_products(shops).select("*", *named(delivery_cost=0.0, source_url=F.col("url")))
+    products = flatten_products(shops).select("*", F.lit(0.0).alias("delivery_cost"), F.col("url").alias("source_url"))
     categorised = deals.categorise(deals.price_deals(products), keywords)
     return deals.cheapest_deals(categorised, ["fetched_at", "page_id", "block_no"], by)
 
@@ -100,18 +99,18 @@ def offer_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_name_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case, trimming, replacement and padding variants of every product name, for matching and display."""
     name = F.col("product_name")
-    variants = named(
-        upper_name=F.upper(name),
-        lower_name=F.lower(name),
-        title_name=text.title_case(name),
-        swapped_name=text.swap_ascii_case(name),
-        stripped_name=F.btrim(name, F.lit(" !")),
-        replaced_all=text.replace_all(name, "in", "out"),
-        replaced_first=text.replace_first(name, "in", "out"),
-        padded_name=text.pad_right(name, 40),
-        underlined_name=F.concat_ws("\n", name, F.repeat(F.lit("="), F.length(name))),
+    return _read_offers(spark, data_dir).select("offer_id", name).dropna().distinct().select(
+        "offer_id",
+        F.upper(name).alias("upper_name"),
+        F.lower(name).alias("lower_name"),
+        text.title_case(name).alias("title_name"),
+        text.swap_ascii_case(name).alias("swapped_name"),
+        F.btrim(name, F.lit(" !")).alias("stripped_name"),
+        text.replace_all(name, "in", "out").alias("replaced_all"),
+        text.replace_first(name, "in", "out").alias("replaced_first"),
+        text.pad_right(name, 40).alias("padded_name"),
+        F.concat_ws("\n", name, F.repeat(F.lit("="), F.length(name))).alias("underlined_name"),
     )
-    return _read_offers(spark, data_dir).select("offer_id", name).dropna().distinct().select("offer_id", *variants)
 
 
 def shop_product_extract(spark: SparkSession, data_dir: str) -> DataFrame:

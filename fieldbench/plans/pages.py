@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions import text, urls
-from fieldbench.functions.columns import named
 from fieldbench.operators.extraction import extract_articles
 from fieldbench.operators.ordering import latest
 from fieldbench.runtime import in_parallel, new_run_folder, run_name, spread
@@ -29,7 +28,9 @@ def page_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawler and host: the fetches by outcome, and the URLs for which none was usable."""
     counts = {f"n_{outcome}": F.count_if(fetch_outcome() == outcome) for outcome in FETCH_OUTCOMES}
     counts = {"n_fetches": F.count("*"), **counts}
-    per_url = read_table(spark, data_dir, "fetched_pages").groupBy("crawler", "url").agg(*named(**counts))
+    per_url = read_table(spark, data_dir, "fetched_pages").groupBy("crawler", "url").agg(
+        *[value.alias(name) for name, value in counts.items()]
+    )
     return per_url.groupBy("crawler", urls.host(F.col("url")).alias("url_host")).agg(
         *[F.sum(name).alias(name) for name in counts], F.count_if(F.col("n_usable") == 0).alias("n_urls_lost")
     )
@@ -38,12 +39,11 @@ def page_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every known URL: whether the article job accepts it, and its address in the web archive."""
     url = F.col("url")
-    routes = named(
-        n_fetches=F.count("*"),
-        article_allowed=urls.is_on_hosts(url, ARTICLE_HOSTS),
-        archive_url=urls.archive_url(url, ARCHIVE_HOST, ARCHIVE_SNAPSHOT),
+    return read_table(spark, data_dir, "fetched_pages").groupBy(url).agg(
+        F.count("*").alias("n_fetches"),
+        urls.is_on_hosts(url, ARTICLE_HOSTS).alias("article_allowed"),
+        urls.archive_url(url, ARCHIVE_HOST, ARCHIVE_SNAPSHOT).alias("archive_url"),
     )
-    return read_table(spark, data_dir, "fetched_pages").groupBy(url).agg(*routes)
 
 
 def page_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +92,17 @@ def article_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
 def document_text_search(spark: SparkSession, data_dir: str, needle: str = "in") -> DataFrame:
     """Per document: where and how often ``needle`` occurs, measures of its words, and slices of its text."""
     body, words = F.col("body"), F.col("words")
-    measures = named(
-        text_length=F.length(body),
-        n_matches=text.count_occurrences(body, needle),
-        first_match=F.instr(body, needle) - 1,
-        has_match=body.contains(needle),
-        n_words=F.size(words),
-        reversed_words=F.array_join(F.reverse(words), " "),
-        longest_word=text.longest(words),
-        n_palindromes=F.size(F.filter(words, lambda word: word == F.reverse(word))),
-        stepped_slice=text.stepped_slice(body, start=5, step=4),
-        first_code_point=F.when(body != "", F.ascii(body)),
-    )
+    measures = [
+        F.length(body).alias("text_length"),
+        text.count_occurrences(body, needle).alias("n_matches"),
+        (F.instr(body, needle) - 1).alias("first_match"),
+        body.contains(needle).alias("has_match"),
+        F.size(words).alias("n_words"),
+        F.array_join(F.reverse(words), " ").alias("reversed_words"),
+        text.longest(words).alias("longest_word"),
+        F.size(F.filter(words, lambda word: word == F.reverse(word))).alias("n_palindromes"),
+        text.stepped_slice(body, start=5, step=4).alias("stepped_slice"),
+        F.when(body != "", F.ascii(body)).alias("first_code_point"),
+    ]
     documents = spread(read_table(spark, data_dir, "documents")).withColumn("body", text.or_empty(F.col("text")))
     return documents.withColumn("words", text.words(body)).select("doc_id", *measures)

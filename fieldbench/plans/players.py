@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions import maps
-from fieldbench.functions.columns import named
 from fieldbench.functions.numeric import binarize
 from fieldbench.models.boosting import BoostingSettings
 from fieldbench.models.features import FeatureSpace
@@ -78,7 +77,11 @@ def player_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     """
     players = labelled_players(_read_players(spark, data_dir))
     n_levels = level_counts(players, CATEGORICAL)
-    sizes = named(n_players=F.count("*"), n_features=len(NUMERIC) + sum(n_levels.values()), elite_share=F.avg("label"))
+    sizes = [
+        F.count("*").alias("n_players"),
+        F.lit(len(NUMERIC) + sum(n_levels.values())).alias("n_features"),
+        F.avg("label").alias("elite_share"),
+    ]
     JobOutput(spark, "player_feature_matrix", output_dir).table("summary", players.agg(*sizes))
     cells = feature_cells(players, ["player_id", "label"], NUMERIC, n_levels)
     return cells.select("player_id", "feature", "label", "raw_value", "scaled_value")
@@ -227,7 +230,8 @@ def player_skill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
             F.size(skills).alias("n_skills"),
             F.map_contains_key(skills, "volleys").alias("has_volleys"),
             F.coalesce(skills["finishing"], F.lit(0)).alias("finishing_or_zero"),
-            *named(strong_skills=strong["key"], strong_values=strong["value"]),
+            strong["key"].alias("strong_skills"),
+            strong["value"].alias("strong_values"),
         )
     )
 

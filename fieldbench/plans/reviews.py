@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions import vectors
-from fieldbench.functions.columns import named, record
 from fieldbench.functions.text import UNSIGNED_DECIMAL, matches_whole
 from fieldbench.operators.extraction import extract_restaurants, flatten_reviews
 from fieldbench.operators.ordering import latest
@@ -50,15 +49,17 @@ def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's reviews and ratings, from its newest page. Reviews that nested blocks repeat count once."""
-    opinions = F.transform("reviews", lambda review: record(text=review["review_text"], rating=review["rating"]))
-    ratings = F.filter(F.col("opinions")["rating"], lambda rating: matches_whole(rating, UNSIGNED_DECIMAL))
-    summary = named(
-        n_reviews=F.size("opinions").cast("bigint"),
-        n_rated=F.size("ratings").cast("bigint"),
-        mean_rating=vectors.mean(F.col("ratings")),
-        min_rating=F.array_min("ratings"),
-        max_rating=F.array_max("ratings"),
+    opinions = F.transform(
+        "reviews", lambda review: F.struct(review["review_text"].alias("text"), review["rating"].alias("rating"))
     )
+    ratings = F.filter(F.col("opinions")["rating"], lambda rating: matches_whole(rating, UNSIGNED_DECIMAL))
+    summary = [
+        F.size("opinions").cast("bigint").alias("n_reviews"),
+        F.size("ratings").cast("bigint").alias("n_rated"),
+        vectors.mean(F.col("ratings")).alias("mean_rating"),
+        F.array_min("ratings").alias("min_rating"),
+        F.array_max("ratings").alias("max_rating"),
+    ]
     version = ["fetched_at", "page_id"]
     pages = (
         _read_restaurants(spark, data_dir)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
 from fieldbench.operators.relational import join_settings
 from fieldbench.sources.files import Folder, literal_path
 
@@ -19,12 +18,14 @@ def read_drop_folder(spark: SparkSession, path: str, pattern: str = "*") -> Data
     below = F.substr("path", F.lit(len(Folder(spark, path).url()) + 2))
     relative = F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below)
     arrived_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(*named(file_path=relative, arrived_at=arrived_at, file_bytes=F.col("content")))
+    return files.select(
+        relative.alias("file_path"), arrived_at.alias("arrived_at"), F.col("content").alias("file_bytes")
+    )
 
 
 def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 ``.html`` files below ``path`` as pages to extract from; a file's relative path is its ``url``."""
-    return read_drop_folder(spark, path, "*.html").select(*named(url=F.col("file_path"), html=_file_text()))
+    return read_drop_folder(spark, path, "*.html").select(F.col("file_path").alias("url"), _file_text().alias("html"))
 
 
 def read_saved_fetches(path: str, sites: DataFrame) -> DataFrame:
@@ -35,9 +36,13 @@ def read_saved_fetches(path: str, sites: DataFrame) -> DataFrame:
     """
     place = F.col("file_path")
     fetches = read_drop_folder(sites.sparkSession, path).select(
-        *named(page_id=F.xxhash64(place), crawler=F.substring_index(place, "/", 1)),
-        *named(site_host=F.get(F.split(place, "/"), 1), url=F.regexp_replace(place, r"\A[^/]*/", "https://")),
-        *named(fetched_at=F.col("arrived_at"), http_status=200, html=_file_text()),
+        F.xxhash64(place).alias("page_id"),
+        F.substring_index(place, "/", 1).alias("crawler"),
+        F.get(F.split(place, "/"), 1).alias("site_host"),
+        F.regexp_replace(place, r"\A[^/]*/", "https://").alias("url"),
+        F.col("arrived_at").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        _file_text().alias("html"),
     )
     hosts = sites.dropna(subset="site_host").groupBy("site_host").agg(F.min("site_id").alias("site_id"))
     return join_settings(fetches, hosts, ["site_host"], row_id="page_id", how="left").drop("site_host")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import named
 from fieldbench.functions.numeric import number
 from fieldbench.models.linear import COEFFICIENT_SCHEMA, LinearModel, coefficient_table, fit_linear
 from fieldbench.operators import evaluate
@@ -40,7 +39,11 @@ def house_price_stream_scoring(spark: SparkSession, data_dir: str, output_dir: s
         return small_table(spark, [], _PRICED_HOUSES)
 
     actual = number(houses.TARGET)
-    prices = named(in_training=is_early & actual.isNotNull(), actual=actual, predicted=model.prediction())
+    prices = [
+        (is_early & actual.isNotNull()).alias("in_training"),
+        actual.alias("actual"),
+        model.prediction().alias("predicted"),
+    ]
     sales = drop_incomplete(job.read(data_dir, "house_prices"), houses.FEATURES)
     priced, folder = sales.select("house_id", *prices).dropDuplicates(["house_id"]), job.path_of("predictions")
     job.run(priced.writeStream.format("parquet").option("path", folder))
