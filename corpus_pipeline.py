@@ -7,8 +7,6 @@ columns and empty tables are treated as each stage's operator describes.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +19,6 @@ from fieldbench.llm.repeated_passages import remove_repeats
 from fieldbench.runtime import new_run_folder, spread
 from fieldbench.sources.files import literal_path
 
-log = logging.getLogger("fieldbench.corpus_pipeline")
-
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's own languages rejects, and fill in missing ``lang`` values.
@@ -67,7 +63,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``. Each one's result is written under its name and read back."""
     folder = output_dir or new_run_folder(spark, "corpus_pipeline")
-    log.info("corpus_pipeline writes to %s", folder)
     docs = spark.read.parquet(f"{literal_path(sf_dir)}/documents.parquet")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
