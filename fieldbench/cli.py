@@ -25,15 +25,16 @@ from fieldbench.plans import (
     scores,
 )
 from fieldbench.session import build_session
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.streaming import market, predictions, scraping
+from fieldbench.sources.files import literal_path
+from fieldbench.streaming import incremental
 
-_BATCH_MODULES = (gas, houses, players, health, scores, offers, reviews, pages, crawl, landing, images, matrices)
-_STREAMING_MODULES = (market, scraping, predictions)
+_JOB_MODULES = (
+    gas, houses, players, health, scores, offers, reviews, pages, crawl, landing, images, matrices, incremental
+)
 _INPUTS = ["spark", "data_dir"]
 
 
-def jobs(modules: Sequence[ModuleType] = _BATCH_MODULES + _STREAMING_MODULES) -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: all public functions whose first parameters are the session and the data folder."""
     return {
         name: member
@@ -55,10 +56,11 @@ def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[...
     spark, job = build_session(), available[name]
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, data_dir, output_dir=output_dir, **options)
-    elif output_dir:
-        result = JobOutput(spark, name, output_dir).table("result", job(spark, data_dir, **options))
     else:
         result = job(spark, data_dir, **options)
+        if output_dir:
+            result.write.parquet(f"{output_dir}/result")
+            result = spark.read.schema(result.schema).parquet(f"{literal_path(output_dir)}/result")
     result.show()
 
 

@@ -1,6 +1,6 @@
-"""Random forests for 0/1 labels, fitted by MLlib: settings, scoring and explaining.
+"""Random forests and gradient-boosted trees for 0/1 labels, fitted by MLlib: settings, scoring and explaining.
 
-The trees are MLlib's regression trees. On a 0/1 label, variance is half the Gini impurity, so they split as its
+A forest has MLlib's regression trees. On a 0/1 label, variance is half the Gini impurity, so they split as its
 classification trees do; but those merge all leaves with the same majority, and so lose the class shares. MLlib has
 no leaf budget or minimum split size, so these two are applied afterwards, by pruning.
 """
@@ -17,19 +17,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column
 from fieldbench.models.features import LABEL, TrainingSet
-from fieldbench.models.nodes import saved_nodes
-from fieldbench.runtime import in_parallel, small_table, spread
+from fieldbench.runtime import in_parallel, new_run_folder, small_table, spread
+from fieldbench.sources.files import literal_path
 
 # MLlib grows no deeper.
 MAX_DEPTH = 30
 _MAX_FITS, _MIN_TREES_PER_FIT, _LEVELS_PER_RETRY = 8, 15, 4
+_SAVED_NODES = """
+    treeID int, nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int,
+    rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
     negatives bigint, positives bigint, impurity double"""
@@ -251,3 +256,58 @@ def _best_first(nodes: pd.DataFrame, may_split: np.ndarray, n_splits: int) -> np
             for child in children[best][may_split[children[best]]]:
                 heapq.heappush(offers, (-gains[child], child))
     return is_split
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """MLlib limits a tree by its depth, so a tree gets the greatest depth that ``max_leaves`` can fill."""
+
+    n_trees: int = 40
+    learning_rate: float = 0.05
+    max_leaves: int = 32
+    seed: int = 0
+
+
+def fit_boosted(training: TrainingSet, settings: BoostingSettings) -> GBTClassificationModel:
+    """Fit a 0/1 label with log loss."""
+    booster = GBTClassifier(
+        maxIter=settings.n_trees,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_leaves.bit_length() - 1,
+        seed=settings.seed,
+    )
+    return booster.fit(training.rows)
+
+
+def split_counts(model: GBTClassificationModel, training: TrainingSet) -> dict[str, int]:
+    """How often the trees split on each feature."""
+    splits = dict(saved_nodes(training.rows.sparkSession, model).groupBy("feature").count().collect())
+    return {name: splits.get(position, 0) for position, name in enumerate(training.space.names)}
+
+
+def saved_nodes(spark: SparkSession, model: MLWritable) -> DataFrame:
+    """Save an ensemble of regression trees to the shared folder, and read its nodes from there.
+
+    Within a ``tree`` each ``node`` is numbered in preorder. It has ``n_rows``, their ``weight`` and their weighted
+    ``label_sum``. A leaf has -1 for its ``first`` and ``second`` child and its ``feature``. An inner node's ``gain``
+    is the decrease in weighted squared error. The values up to its ``threshold``, which is 0.5 for a binary feature,
+    go to the first child unless ``is_flipped``.
+    """
+    folder = new_run_folder(spark, "trees")
+    model.save(folder)
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{literal_path(folder)}/data").select("treeID", "nodeData.*")
+    weight, label_sum = F.col("impurityStats")[0], F.col("impurityStats")[1]
+    is_binary, cut = F.col("split.numCategories") > 0, F.get("split.leftCategoriesOrThreshold", 0)
+    return saved.select(
+        F.col("treeID").alias("tree"),
+        F.col("id").alias("node"),
+        F.col("leftChild").alias("first"),
+        F.col("rightChild").alias("second"),
+        F.col("rawCount").alias("n_rows"),
+        weight.alias("weight"),
+        label_sum.alias("label_sum"),
+        (F.col("gain") * weight).alias("gain"),
+        F.col("split.featureIndex").alias("feature"),
+        F.when(is_binary, 0.5).otherwise(cut).alias("threshold"),
+        (is_binary & (cut == 1)).alias("is_flipped"),
+    )

@@ -14,11 +14,11 @@ from fieldbench.operators.ordering import latest
 from fieldbench.plans.offers import ranked_products
 from fieldbench.plans.pages import ARTICLE_HOSTS, FETCH_ORDER
 from fieldbench.plans.reviews import as_exported
-from fieldbench.runtime import checkpoint, in_parallel
-from fieldbench.sources.folders import read_saved_fetches
-from fieldbench.sources.pages import fetch_outcome, usable_pages
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import read_table
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder
+from fieldbench.sources.delimited import CSV_DIALECT
+from fieldbench.sources.files import literal_path, name_part_files
+from fieldbench.sources.pages import fetch_outcome, read_saved_fetches, usable_pages
+from fieldbench.sources.tables import SCHEMAS
 
 
 def crawl_harvest(
@@ -31,13 +31,19 @@ def crawl_harvest(
     'no_records'. Pages come from the folder ``saved_pages`` if one is given (see ``read_saved_fetches``). The deal
     report is dated ``as_of``, an ISO time that defaults to now.
     """
-    sites, keywords = read_table(spark, data_dir, "shop_sites"), read_table(spark, data_dir, "deal_keywords")
-    fetches = read_saved_fetches(saved_pages, sites) if saved_pages else read_table(spark, data_dir, "fetched_pages")
-    output, crawler = JobOutput(spark, "crawl_harvest", output_dir), F.col("crawler")
+    sites = spark.read.schema(SCHEMAS["shop_sites"]).parquet(f"{literal_path(data_dir)}/shop_sites.parquet")
+    keywords = spark.read.schema(SCHEMAS["deal_keywords"]).parquet(f"{literal_path(data_dir)}/deal_keywords.parquet")
+    if saved_pages:
+        fetches = read_saved_fetches(saved_pages, sites)
+    else:
+        fetches = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+
+    output_dir = output_dir or new_run_folder(spark, "crawl_harvest")
+    crawler = F.col("crawler")
     harvests = [
-        partial(_harvest_shops, fetches.where(crawler == "shop"), sites, keywords, output, as_of),
-        partial(_harvest_reviews, fetches.where(crawler == "review"), output),
-        partial(_harvest_articles, fetches.where(crawler == "article"), output),
+        partial(_harvest_shops, fetches.where(crawler == "shop"), sites, keywords, output_dir, as_of),
+        partial(_harvest_reviews, fetches.where(crawler == "review"), output_dir),
+        partial(_harvest_articles, fetches.where(crawler == "article"), output_dir),
     ]
     contributions = reduce(DataFrame.union, in_parallel(spark, harvests))
 
@@ -49,34 +55,38 @@ def crawl_harvest(
     )
     pages = fetches.select("page_id", "crawler", "url", fetch_outcome().alias("fetch"))
     accounts = pages.join(contributions, "page_id", "left").withColumn("outcome", outcome).fillna(0)
-    return output.table("pages", accounts.select("page_id", "crawler", "url", "outcome", "n_records", "n_published"))
+    accounts = accounts.select("page_id", "crawler", "url", "outcome", "n_records", "n_published")
+    accounts.write.parquet(f"{output_dir}/pages")
+    return spark.read.schema(accounts.schema).parquet(f"{literal_path(output_dir)}/pages")
 
 
-def _harvest_shops(
-    fetches: DataFrame, sites: DataFrame, keywords: DataFrame, output: JobOutput, as_of: str
-) -> DataFrame:
+def _harvest_shops(fetches: DataFrame, sites: DataFrame, keywords: DataFrame, output_dir: str, as_of: str) -> DataFrame:
     shops = checkpoint(extract_shops(usable_pages(fetches).select("site_id", "url", *FETCH_ORDER, "html"), sites))
     ranked = checkpoint(ranked_products(shops, keywords, by=[]))
     only_report = sites.sparkSession.range(1).toDF("report")
     sections = deals.report_sections(ranked.withColumn("report", F.lit(0)), only_report, keywords, "page_id")
     report = deals.report_pages(sections, "report", F.lit("Deals"), as_of)
-    output.document("deals", report.select("page"), "report.html")
+    report.select("page").coalesce(1).write.text(f"{output_dir}/deals")
+    name_part_files(sites.sparkSession, f"{output_dir}/deals", "report.html")
 
     published = ranked.groupBy("page_id").agg(F.count_distinct("block_no").cast("int").alias("n_published"))
     found = shops.select("page_id", F.size("products").alias("n_records")).join(published, "page_id", "left")
     return found.select("page_id", "n_records", "n_published")
 
 
-def _harvest_reviews(fetches: DataFrame, output: JobOutput) -> DataFrame:
+def _harvest_reviews(fetches: DataFrame, output_dir: str) -> DataFrame:
     restaurants = checkpoint(extract_restaurants(usable_pages(fetches).select("page_id", "html")))
-    output.csv("reviews", as_exported(flatten_reviews(restaurants, keep_empty=False)))
+    reviews = as_exported(flatten_reviews(restaurants, keep_empty=False))
+    reviews.write.options(**CSV_DIALECT).csv(f"{output_dir}/reviews")
     return restaurants.select("page_id", F.size("reviews").alias("n_records"), F.size("reviews").alias("n_published"))
 
 
-def _harvest_articles(fetches: DataFrame, output: JobOutput) -> DataFrame:
+def _harvest_articles(fetches: DataFrame, output_dir: str) -> DataFrame:
     allowed = fetches.where(urls.is_on_hosts(F.col("url"), ARTICLE_HOSTS))
     pages = usable_pages(allowed).select("url", *FETCH_ORDER, "html")
     articles = checkpoint(extract_articles(pages.withColumn("slug", urls.slug(F.col("url")))))
-    kept = output.table("articles", latest(articles, ["url"], FETCH_ORDER))
+    newest = latest(articles, ["url"], FETCH_ORDER)
+    newest.write.parquet(f"{output_dir}/articles")
+    kept = fetches.sparkSession.read.schema(newest.schema).parquet(f"{literal_path(output_dir)}/articles")
     counts = articles.join(kept.select("page_id", F.col("n_paragraphs").alias("n_published")), "page_id", "left")
     return counts.select("page_id", F.col("n_paragraphs").alias("n_records"), "n_published")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,10 @@ from fieldbench.operators import curves, evaluate, splits
 from fieldbench.operators.ordering import latest
 from fieldbench.operators.prepare import Scaling, drop_incomplete, without_nans
 from fieldbench.operators.timeseries import DailySeries
-from fieldbench.plans.landing import delivered_files, ingest_markets
-from fieldbench.runtime import checkpoint, in_parallel, small_table
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import GAS_MEASURES, read_table
+from fieldbench.plans.landing import ingest_markets
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, small_table
+from fieldbench.sources.files import literal_path, read_drop_folder
+from fieldbench.sources.tables import GAS_MEASURES, SCHEMAS
 
 HUB, DAY, LABEL = "hub_id", "trade_date", "price_up"
 KEY = [HUB, DAY]
@@ -85,36 +85,50 @@ def gas_direction_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_last: bool = False
 ) -> DataFrame:
     """Write and return the model-ready table of features, with or without each hub's last day."""
-    features = direction_features(_read_market(spark, data_dir), drop_last)
-    return JobOutput(spark, "gas_direction_features", output_dir).table("features", features)
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries), drop_last)
+    output_dir = output_dir or new_run_folder(spark, "gas_direction_features")
+    features.write.parquet(f"{output_dir}/features")
+    return spark.read.schema(features.schema).parquet(f"{literal_path(output_dir)}/features")
 
 
 def gas_time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range and class balance of each hub's training and test days."""
-    days = splits.time_split(_read_features(spark, data_dir), DAY, FIRST_TEST_DAY)
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    days = splits.time_split(features, DAY, FIRST_TEST_DAY)
     return splits.split_summary(days, DAY, LABEL, [HUB])
 
 
 def gas_expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub's training history cut into cross-validation folds that never look ahead."""
-    return splits.expanding_folds(_training_days(_read_features(spark, data_dir)), [HUB], DAY, N_FOLDS)
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    return splits.expanding_folds(_training_days(features), [HUB], DAY, N_FOLDS)
 
 
 def gas_standardised_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of all days as z-scores of the training days, for models that are fitted elsewhere."""
-    days = checkpoint(splits.time_split(_read_features(spark, data_dir), DAY, FIRST_TEST_DAY))
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    days = checkpoint(splits.time_split(features, DAY, FIRST_TEST_DAY))
     scaling = Scaling.standard(days.where(splits.side("train")), FEATURES)
     return scaling.apply(days).select(*KEY, splits.SPLIT, *FEATURES, LABEL)
 
 
 def gas_hub_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a logistic baseline fitted on each hub's own training days."""
-    return fit_logistic_per_series(_training_days(_read_features(spark, data_dir)), HUB, FEATURES, LABEL, UP_WEIGHT)
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    return fit_logistic_per_series(_training_days(features), HUB, FEATURES, LABEL, UP_WEIGHT)
 
 
 def gas_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic baseline of all hubs, on standardised features."""
-    model, rows = DirectionStudy(_read_features(spark, data_dir)).models.fit_logistic()[1], []
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    model = DirectionStudy(features).models.fit_logistic()[1]
+    rows = []
     if model:
         rows = [(*term, model.n_rows) for term in {INTERCEPT: model.intercept, **model.coefficients}.items()]
     return small_table(spark, rows, "term string, coefficient double, n_train bigint")
@@ -122,34 +136,44 @@ def gas_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gas_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test day's probability of a rise, by the logistic baseline of all hubs."""
-    return DirectionStudy(_read_features(spark, data_dir)).logistic_scores()
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    return DirectionStudy(features).logistic_scores()
 
 
 def gas_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test day's probability of a rise, by the random forest of all hubs."""
-    return DirectionStudy(_read_features(spark, data_dir)).forest_scores().select(*KEY, LABEL, "probability")
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    return DirectionStudy(features).forest_scores().select(*KEY, LABEL, "probability")
 
 
 def gas_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much the forest relies on them."""
-    return _importance_table(spark, DirectionStudy(_read_features(spark, data_dir)).models.fit_forest())
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    return _importance_table(spark, DirectionStudy(features).models.fit_forest())
 
 
 def gas_storage_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hub, storage report days against other test days: direction, volatility and the forest's accuracy."""
-    study = DirectionStudy(_read_features(spark, data_dir))
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    study = DirectionStudy(features)
     return study.storage_events(checkpoint(study.forest_scores()))
 
 
 def gas_walk_forward_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Random forest settings, ranked by ROC AUC on folds that follow each other in time. Writes the best one."""
-    train = checkpoint(_training_days(_read_features(spark, data_dir)))
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    train = checkpoint(_training_days(features))
     folds = walk_forward_folds(F.col(DAY), splits.pooled_fold_starts(train, DAY, N_FOLDS))
     candidates = draw_settings(FOREST, SEARCH_CHOICES, SEARCH_SIZE)
     trials = cross_validate(train, FeatureSpace(FEATURES), LABEL, KEY, candidates, folds)
     ranked = trial_table(spark, trials).select("setting_rank", *SEARCH_CHOICES, "mean_auc")
-    best = ranked.where(F.col("setting_rank") == 1)
-    JobOutput(spark, "gas_walk_forward_search", output_dir).table("best_setting", best)
+    output_dir = output_dir or new_run_folder(spark, "gas_walk_forward_search")
+    ranked.where(F.col("setting_rank") == 1).write.parquet(f"{output_dir}/best_setting")
     return ranked
 
 
@@ -159,9 +183,11 @@ def gas_direction_study(spark: SparkSession, data_dir: str, output_dir: str | No
     Also writes the split summary, threshold sweeps, per-class reports, ROC curves, importances and event study.
     The thresholds are tuned on the test days themselves, so the F1 values are somewhat optimistic.
     """
-    study = DirectionStudy(_read_features(spark, data_dir))
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    features = direction_features(current_market(deliveries))
+    study = DirectionStudy(features)
     scored, forest = study.models.score(study.test)
-    return study.write_reports(scored, forest, JobOutput(spark, "gas_direction_study", output_dir))
+    return study.write_reports(scored, forest, output_dir or new_run_folder(spark, "gas_direction_study"))
 
 
 def gas_file_direction_study(
@@ -172,11 +198,15 @@ def gas_file_direction_study(
     Each folder is one series, which its one file bounds. Writes the reports of ``gas_file_ingest`` and of
     ``gas_direction_study``.
     """
-    output = JobOutput(spark, "gas_file_direction_study", output_dir)
-    days = ingest_markets(delivered_files(spark, data_dir, drop_folder), output)
+    if drop_folder:
+        files = read_drop_folder(spark, drop_folder)
+    else:
+        files = spark.read.schema(SCHEMAS["landing_files"]).parquet(f"{literal_path(data_dir)}/landing_files.parquet")
+    output_dir = output_dir or new_run_folder(spark, "gas_file_direction_study")
+    days = ingest_markets(files, output_dir)
     study = DirectionStudy(series_features(days, DailySeries(["folder"], DAY, "row_no")), ["folder", "row_no"])
     scored, forest = study.models.score(study.days)
-    study.write_reports(scored.where(splits.side("test")), forest, output)
+    study.write_reports(scored.where(splits.side("test")), forest, output_dir)
     return scored.select("folder", "row_no", DAY, splits.SPLIT, LABEL, *PROBABILITIES.values())
 
 
@@ -187,7 +217,8 @@ def gas_next_day_forecast(
 
     A hub whose last day lacks a feature has null probabilities. ``c`` is the logistic model's inverse penalty.
     """
-    market = checkpoint(_read_market(spark, data_dir))
+    deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
+    market = checkpoint(current_market(deliveries))
     hubs = market.groupBy(HUB).agg(F.max(DAY).alias("last_date"))
     days = checkpoint(direction_features(market).join(hubs, HUB))
     models = DirectionModels(days.where(F.col(DAY) < F.col("last_date")), KEY, c)
@@ -200,7 +231,9 @@ def gas_next_day_forecast(
         F.lit(sum(models.class_sizes)).cast("bigint").alias("n_train"),
         *PROBABILITIES.values(),
     )
-    return JobOutput(spark, "gas_next_day_forecast", output_dir).table("forecast", forecast)
+    output_dir = output_dir or new_run_folder(spark, "gas_next_day_forecast")
+    forecast.write.parquet(f"{output_dir}/forecast")
+    return spark.read.schema(forecast.schema).parquet(f"{literal_path(output_dir)}/forecast")
 
 
 class DirectionModels:
@@ -267,23 +300,25 @@ class DirectionStudy:
         is_event = F.col("storage_update") == 1
         return evaluate.event_study(days, is_event, F.col("ret"), F.col(LABEL), prediction, self._key[:1])
 
-    def write_reports(self, test_scores: DataFrame, forest: Forest | None, output: JobOutput) -> DataFrame:
+    def write_reports(self, test_scores: DataFrame, forest: Forest | None, output_dir: str) -> DataFrame:
         """Write all reports on the test days as ``DirectionModels.score`` gives them, and return the comparison."""
+        spark = test_scores.sparkSession
         known = test_scores.where(F.lit(self.models.exist))
         by_model = {model: known.withColumn("probability", F.col(name)) for model, name in PROBABILITIES.items()}
         scored = _as_model("logistic", by_model["logistic"]).unionByName(_as_model("forest", by_model["forest"]))
         sweep = checkpoint(evaluate.threshold_sweep(scored, ["model"]))
         best = evaluate.best_threshold(sweep, ["model"])
-        reports = output.tables(
-            comparison=partial(self._comparison, scored, best),
-            split_summary=splits.split_summary(self.days, DAY, LABEL),
-            threshold_sweep=evaluate.binary_metrics(sweep),
-            class_report=evaluate.classification_report(best, ["model"]),
-            roc_curves=partial(curves.roc_curve, scored, ["model"]),
-            feature_importance=partial(_importance_table, self.days.sparkSession, forest),
-            storage_events=partial(self.storage_events, by_model["forest"]),
-        )
-        return reports["comparison"]
+        writes = [
+            lambda: self._comparison(scored, best).write.parquet(f"{output_dir}/comparison"),
+            lambda: splits.split_summary(self.days, DAY, LABEL).write.parquet(f"{output_dir}/split_summary"),
+            lambda: evaluate.binary_metrics(sweep).write.parquet(f"{output_dir}/threshold_sweep"),
+            lambda: evaluate.classification_report(best, ["model"]).write.parquet(f"{output_dir}/class_report"),
+            lambda: curves.roc_curve(scored, ["model"]).write.parquet(f"{output_dir}/roc_curves"),
+            lambda: _importance_table(spark, forest).write.parquet(f"{output_dir}/feature_importance"),
+            lambda: self.storage_events(by_model["forest"]).write.parquet(f"{output_dir}/storage_events"),
+        ]
+        in_parallel(spark, writes)
+        return spark.read.parquet(f"{literal_path(output_dir)}/comparison")
 
     def _comparison(self, scored: DataFrame, best_counts: DataFrame) -> DataFrame:
         """One row per model: its counts and measures at its best threshold, and how well it ranks the days."""
@@ -305,14 +340,6 @@ class DirectionStudy:
         return self.models.exist and all(self._test_sizes)
 
 
-def _read_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_market(read_table(spark, data_dir, "gas_market"))
-
-
-def _read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return direction_features(_read_market(spark, data_dir))
-
-
 def _unknown() -> Column:
     return F.lit(None).cast("double")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from fieldbench.models.search import cross_validate, draw_settings, held_out_fol
 from fieldbench.operators import curves, distribution, evaluate, prepare, profile, splits
 from fieldbench.operators.profile import VALUE
 from fieldbench.operators.splits import SPLIT, side
-from fieldbench.runtime import checkpoint
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import HEALTH_ANSWERS, HEALTH_OUTCOMES, read_table
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder
+from fieldbench.sources.files import literal_path
+from fieldbench.sources.tables import HEALTH_ANSWERS, HEALTH_OUTCOMES, SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -46,53 +46,61 @@ EXAMPLE_TREE, EXAMPLE_DEPTH = 1, 8
 
 def survey_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing values and exact distinct values of every column."""
-    return profile.column_profile(_read_interviews(spark, data_dir))
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    return profile.column_profile(interviews)
 
 
 def survey_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counts and quartiles of every numeric column, from one pass."""
-    interviews = _read_interviews(spark, data_dir)
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
     return profile.approximate_profile(interviews, prepare.numeric_columns(interviews))
 
 
 def survey_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency, share and rank of every answer to every question."""
-    answers = profile.melt(_read_interviews(spark, data_dir), QUESTIONS, "column_name")
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    answers = profile.melt(interviews, QUESTIONS, "column_name")
     return profile.value_counts(answers, VALUE, ["column_name"]).withColumnRenamed(VALUE, "answer")
 
 
 def survey_state_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common answer to every question in every state."""
-    answers = profile.melt(_read_interviews(spark, data_dir), QUESTIONS, "column_name", ["state_code"])
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    answers = profile.melt(interviews, QUESTIONS, "column_name", ["state_code"])
     return profile.modes(answers, VALUE, ["state_code", "column_name"])
 
 
 def survey_state_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, spread, harmonic mean and non-zero checks of the ``AMOUNTS`` in every state."""
-    amounts = profile.melt(_read_interviews(spark, data_dir), AMOUNTS, "measure_name", ["state_code"])
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    amounts = profile.melt(interviews, AMOUNTS, "measure_name", ["state_code"])
     return profile.moments(amounts, VALUE, ["state_code", "measure_name"])
 
 
 def survey_state_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians and tail percentiles of body mass and sample weight in every state."""
-    values = profile.melt(_read_interviews(spark, data_dir), ["bmi", "sample_weight"], "measure_name", ["state_code"])
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    values = profile.melt(interviews, ["bmi", "sample_weight"], "measure_name", ["state_code"])
     return distribution.percentiles(values, VALUE, PERCENTILES, ["state_code", "measure_name"])
 
 
 def survey_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled respondents, split at random into training and test rows with equal class shares."""
-    return _split(_read_interviews(spark, data_dir)).select(ID, "label", SPLIT)
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    return _split(interviews).select(ID, "label", SPLIT)
 
 
 def survey_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled respondents, dealt in id order into folds with equal class shares."""
-    respondents = _labelled(_read_interviews(spark, data_dir)).select(ID, "label")
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    respondents = _labelled(interviews).select(ID, "label")
     return splits.stratified_folds(respondents, ID, "label", N_FOLDS)
 
 
 def survey_mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the latest year ('new') and of earlier ones ('train'), gaps filled with training means."""
-    labelled = _labelled(_read_interviews(spark, data_dir))
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    labelled = _labelled(interviews)
     ((latest_year,),) = labelled.agg(F.max("survey_year")).collect()
     sides = labelled.withColumn(SPLIT, F.when(F.col("survey_year") == latest_year, "new").otherwise("train"))
     means = prepare.training_means(sides.where(side("train")), FEATURES)
@@ -101,19 +109,24 @@ def survey_mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest settings, ranked by cross-validated ROC AUC on the training rows."""
-    return HealthStudy(_read_interviews(spark, data_dir)).search_results()
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    return HealthStudy(interviews).search_results()
 
 
 def survey_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled respondent's probability of good health and likelier class, by the tuned forest."""
-    return HealthStudy(_read_interviews(spark, data_dir)).scores().withColumn("prediction", flag(_predicts_good()))
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    return HealthStudy(interviews).scores().withColumn("prediction", flag(_predicts_good()))
 
 
 def survey_tree_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The tuned forest as a table of nodes. Writes it beside the mean and greatest size and depth of its trees."""
-    nodes = HealthStudy(_read_interviews(spark, data_dir)).nodes()
-    output = JobOutput(spark, "survey_tree_nodes", output_dir)
-    return output.tables(nodes=nodes, forest_shape=forest_shape(nodes))["nodes"]
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    nodes = HealthStudy(interviews).nodes()
+    output_dir = output_dir or new_run_folder(spark, "survey_tree_nodes")
+    nodes.write.parquet(f"{output_dir}/nodes")
+    forest_shape(nodes).write.parquet(f"{output_dir}/forest_shape")
+    return spark.read.schema(nodes.schema).parquet(f"{literal_path(output_dir)}/nodes")
 
 
 def survey_tuned_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,28 +135,36 @@ def survey_tuned_forest(spark: SparkSession, data_dir: str, output_dir: str | No
     Also writes the label counts, the search results, the forest's shape, the test confusion matrix and ROC
     curve, and the upper levels of one tree.
     """
-    interviews = _read_interviews(spark, data_dir)
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
     study = HealthStudy(interviews)
     scores, nodes = checkpoint(study.scores()), study.nodes()
     test = scores.where(side("test"))
-    reports = JobOutput(spark, "survey_tuned_forest", output_dir).tables(
-        evaluation=partial(curves.baseline_comparison, scores, _predicts_good()),
-        roc_curve=partial(curves.roc_curve, test),
-        raw_label_counts=interviews.groupBy(number("rfhlth").alias("rfhlth")).count(),
-        label_counts=scores.groupBy("label").count(),
-        search=study.search_results(),
-        forest_shape=forest_shape(nodes),
-        confusion_matrix=evaluate.confusion_matrix(evaluate.confusion_counts(test, _predicts_good())),
-        example_tree=nodes.where((F.col("tree_no") == EXAMPLE_TREE) & (F.col("depth") <= EXAMPLE_DEPTH)),
-    )
-    return reports["evaluation"].withColumnsRenamed({"recall": "recall_good", "precision": "precision_good"})
+    confusion = evaluate.confusion_matrix(evaluate.confusion_counts(test, _predicts_good()))
+    raw_labels = interviews.groupBy(number("rfhlth").alias("rfhlth")).count()
+    example_tree = nodes.where((F.col("tree_no") == EXAMPLE_TREE) & (F.col("depth") <= EXAMPLE_DEPTH))
+
+    output_dir = output_dir or new_run_folder(spark, "survey_tuned_forest")
+    writes = [
+        lambda: curves.baseline_comparison(scores, _predicts_good()).write.parquet(f"{output_dir}/evaluation"),
+        lambda: curves.roc_curve(test).write.parquet(f"{output_dir}/roc_curve"),
+        lambda: raw_labels.write.parquet(f"{output_dir}/raw_label_counts"),
+        lambda: scores.groupBy("label").count().write.parquet(f"{output_dir}/label_counts"),
+        lambda: study.search_results().write.parquet(f"{output_dir}/search"),
+        lambda: forest_shape(nodes).write.parquet(f"{output_dir}/forest_shape"),
+        lambda: confusion.write.parquet(f"{output_dir}/confusion_matrix"),
+        lambda: example_tree.write.parquet(f"{output_dir}/example_tree"),
+    ]
+    in_parallel(spark, writes)
+    evaluation = spark.read.parquet(f"{literal_path(output_dir)}/evaluation")
+    return evaluation.withColumnsRenamed({"recall": "recall_good", "precision": "precision_good"})
 
 
 def synthetic_lab_table(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable practice table: random columns of several distributions, one row per respondent."""
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
     draws = Draws([ID], seed)
     vehicle_age = draws.uniform("vehicle_age", 0, 10)
-    return _read_interviews(spark, data_dir).select(
+    return interviews.select(
         ID,
         draws.normal("salary", mean=100_000, deviation=15_000).alias("salary"),
         draws.integer("book_pages", 50, 700).alias("book_pages"),
@@ -187,10 +208,6 @@ class HealthStudy:
         return self.forest.nodes().drop("gain").withColumnsRenamed({"negatives": "n_poor", "positives": "n_good"})
 
 
-def _read_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "health_survey")
-
-
 def _labelled(interviews: DataFrame) -> DataFrame:
     return prepare.recode_label(interviews, "rfhlth", LABEL_CODES)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,9 @@ from fieldbench.models.linear import LinearModel, coefficient_table, fit_linear
 from fieldbench.operators import association, distribution, evaluate, profile, splits
 from fieldbench.operators.prepare import drop_incomplete, without_nans
 from fieldbench.plans.landing import ingest_sales, is_house_file
-from fieldbench.runtime import checkpoint
-from fieldbench.sources.folders import read_drop_folder
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import read_table
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder
+from fieldbench.sources.files import literal_path, read_drop_folder
+from fieldbench.sources.tables import SCHEMAS
 
 IDS = ("house_id",)
 FEATURES = ["transaction_date", "house_age", "station_distance", "store_count", "latitude", "longitude"]
@@ -36,51 +34,60 @@ def complete_sales(sales: DataFrame) -> DataFrame:
 
 def house_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing values and distinct values of every column."""
-    return profile.column_profile(_read_sales(spark, data_dir))
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    return profile.column_profile(sales)
 
 
 def house_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every measure."""
-    return distribution.describe(_read_sales(spark, data_dir), MEASURES)
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    return distribution.describe(sales, MEASURES)
 
 
 def house_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully repeated sale rows of each district."""
-    return profile.duplicate_counts(_read_sales(spark, data_dir), ["district"])
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    return profile.duplicate_counts(sales, ["district"])
 
 
 def house_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the measures, with their ranks against the price."""
-    return association.correlations(_read_sales(spark, data_dir), MEASURES, TARGET)
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    return association.correlations(sales, MEASURES, TARGET)
 
 
 def house_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-width histogram of every measure."""
-    return distribution.column_histograms(_read_sales(spark, data_dir), MEASURES, HISTOGRAM_BINS)
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    return distribution.column_histograms(sales, MEASURES, HISTOGRAM_BINS)
 
 
 def house_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted normal curve of every measure, to lay over its histogram."""
-    return distribution.normal_curves(_read_sales(spark, data_dir), MEASURES, reach=3.0, step=0.001, span_points=256)
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    return distribution.normal_curves(sales, MEASURES, reach=3.0, step=0.001, span_points=256)
 
 
 def house_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How price and the distance to a station vary together in each district."""
-    houses = _read_sales(spark, data_dir).select("house_id", "district", "station_distance", TARGET).distinct()
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    houses = sales.select("house_id", "district", "station_distance", TARGET).distinct()
     together = association.covariance(houses, "station_distance", TARGET, ["district"])
     return together.withColumnsRenamed({"var_x": "var_distance", "var_y": "var_price"})
 
 
 def house_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's one-variable lines of price on age, distance and store count."""
-    houses = _read_sales(spark, data_dir).select("house_id", "district", *TREND_PREDICTORS, TARGET).distinct()
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    houses = sales.select("house_id", "district", *TREND_PREDICTORS, TARGET).distinct()
     return association.trend_lines(houses, TREND_PREDICTORS, TARGET, ["district"])
 
 
 def house_derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arithmetic features and conditional labels for every sale."""
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
     used = [*TREND_PREDICTORS, TARGET]
-    houses = without_nans(_read_sales(spark, data_dir).select("house_id", *used), used).distinct()
+    houses = without_nans(sales.select("house_id", *used), used).distinct()
     age, distance = F.col("house_age"), F.col("station_distance")
     decades, years = floor_divmod(age - TYPICAL_AGE, 10)
     return houses.select(
@@ -99,26 +106,30 @@ def house_derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear price model of all complete sales, its coefficients ranked by size."""
-    houses = complete_sales(_read_sales(spark, data_dir).drop("district"))
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    houses = complete_sales(sales.drop("district"))
     return coefficient_table(spark, fit_linear(houses, FEATURES, TARGET)).withColumnRenamed("n_rows", "n_houses")
 
 
 def house_district_fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the price model of all complete sales fits badly: its errors per district."""
-    houses = checkpoint(complete_sales(_read_sales(spark, data_dir)))
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    houses = checkpoint(complete_sales(sales))
     residuals = _with_residuals(houses, fit_linear(houses, FEATURES, TARGET))
     return evaluate.regression_metrics(residuals, ["district"]).withColumnRenamed("n_rows", "n_houses")
 
 
 def house_split_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the price model overfits: its errors on the houses it was fitted on and on those held out."""
-    _, priced = _fit_on_training_side(_houses(_read_sales(spark, data_dir)))
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    _, priced = _fit_on_training_side(_houses(sales))
     return evaluate.regression_metrics(priced, [splits.SPLIT])
 
 
 def house_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the held-out houses' residuals are distributed, to show skew and outliers."""
-    _, priced = _fit_on_training_side(_houses(_read_sales(spark, data_dir)))
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    _, priced = _fit_on_training_side(_houses(sales))
     held_out = priced.where(splits.side("test"))
     return distribution.column_histograms(held_out, ["residual"], HISTOGRAM_BINS).drop("measure_name")
 
@@ -128,8 +139,9 @@ def house_price_study(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Also writes the table's profile, the correlations with price, the coefficients, errors and trend lines.
     """
-    sales, output = _read_sales(spark, data_dir), JobOutput(spark, "house_price_study", output_dir)
-    return _study(sales, sales.distinct(), _houses(sales), IDS, output)
+    sales = spark.read.schema(SCHEMAS["house_prices"]).parquet(f"{literal_path(data_dir)}/house_prices.parquet")
+    output_dir = output_dir or new_run_folder(spark, "house_price_study")
+    return _study(sales, sales.distinct(), _houses(sales), IDS, output_dir)
 
 
 def house_file_price_study(
@@ -142,31 +154,38 @@ def house_file_price_study(
     if csv_path:
         files = read_drop_folder(spark, csv_path, "*.csv")
     else:
-        files = read_table(spark, data_dir, "landing_files").where(is_house_file())
-    output, ids = JobOutput(spark, "house_file_price_study", output_dir), ["file_path", "record_no"]
-    valid = ingest_sales(files, output).where(F.col("is_valid")).drop("is_valid")
+        files = spark.read.schema(SCHEMAS["landing_files"]).parquet(f"{literal_path(data_dir)}/landing_files.parquet")
+        files = files.where(is_house_file())
+    output_dir = output_dir or new_run_folder(spark, "house_file_price_study")
+    ids = ["file_path", "record_no"]
+    valid = ingest_sales(files, output_dir).where(F.col("is_valid")).drop("is_valid")
     sales = valid.drop(*ids)
-    return _study(sales, sales, drop_incomplete(valid, MEASURES), ids, output)
+    return _study(sales, sales, drop_incomplete(valid, MEASURES), ids, output_dir)
 
 
-def _study(raw: DataFrame, counted: DataFrame, complete: DataFrame, ids: Sequence[str], output: JobOutput) -> DataFrame:
+def _study(raw: DataFrame, counted: DataFrame, complete: DataFrame, ids: Sequence[str], output_dir: str) -> DataFrame:
     """Profile the ``raw`` sales, draw trend lines through the ``counted`` ones, and model the ``complete`` ones."""
+    spark = raw.sparkSession
+    correlations = association.correlations(raw, MEASURES, TARGET).where(F.col("measure_b") == TARGET)
+    trend_lines = association.trend_lines(counted, TREND_PREDICTORS, TARGET)
 
     def price_houses() -> DataFrame:
         model, priced = _fit_on_training_side(complete, ids)
-        errors = evaluate.regression_metrics(priced, [splits.SPLIT])
-        output.tables(coefficients=coefficient_table(priced.sparkSession, model), errors=errors)
-        return priced
-
-    reports = output.tables(
-        predictions=price_houses,
-        columns=partial(profile.column_profile, raw),
-        summary=partial(distribution.describe, raw, MEASURES),
-        duplicates=profile.duplicate_counts(raw),
-        price_correlations=association.correlations(raw, MEASURES, TARGET).where(F.col("measure_b") == TARGET),
-        trend_lines=association.trend_lines(counted, TREND_PREDICTORS, TARGET),
-    )
-    return reports["predictions"]
+        priced.write.parquet(f"{output_dir}/predictions")
+        predictions = spark.read.schema(priced.schema).parquet(f"{literal_path(output_dir)}/predictions")
+        evaluate.regression_metrics(predictions, [splits.SPLIT]).write.parquet(f"{output_dir}/errors")
+        coefficient_table(spark, model).write.parquet(f"{output_dir}/coefficients")
+        return predictions
+
+    reports = [
+        lambda: profile.column_profile(raw).write.parquet(f"{output_dir}/columns"),
+        lambda: distribution.describe(raw, MEASURES).write.parquet(f"{output_dir}/summary"),
+        lambda: profile.duplicate_counts(raw).write.parquet(f"{output_dir}/duplicates"),
+        lambda: correlations.write.parquet(f"{output_dir}/price_correlations"),
+        lambda: trend_lines.write.parquet(f"{output_dir}/trend_lines"),
+    ]
+    predictions, *_ = in_parallel(spark, [price_houses, *reports])
+    return predictions
 
 
 def _houses(sales: DataFrame) -> DataFrame:
@@ -184,7 +203,3 @@ def _with_residuals(houses: DataFrame, model: LinearModel | None) -> DataFrame:
     if model is None:
         return evaluate.with_residuals(houses, F.col(TARGET), F.lit(None).cast("double")).limit(0)
     return evaluate.with_residuals(houses, F.col(TARGET), model.prediction())
-
-
-def _read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "house_prices")

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbench.functions import resampling
 from fieldbench.operators import images
-from fieldbench.runtime import spread
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import read_table
+from fieldbench.runtime import new_run_folder, spread
+from fieldbench.sources.files import literal_path
+from fieldbench.sources.tables import SCHEMAS
 
 TONE_CURVES = {
     "original": lambda intensity: intensity,
@@ -24,43 +23,56 @@ HISTOGRAM_BINS = 50
 
 def image_shear_rescale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shear each image horizontally and shrink it to half size with anti-aliasing."""
-    steps = _geometry(partial(resampling.shear, factor=0.2), partial(resampling.rescale, factor=0.5))
-    return _run(spark, data_dir, JobOutput(spark, "image_shear_rescale", output_dir), steps)
+    stored = spark.read.schema(SCHEMAS["grey_images"]).parquet(f"{literal_path(data_dir)}/grey_images.parquet")
+    steps = [partial(resampling.shear, factor=0.2), partial(resampling.rescale, factor=0.5)]
+    sheared = images.transform_geometry(images.normalise(spread(stored)), *steps)
+
+    output_dir = output_dir or new_run_folder(spark, "image_shear_rescale")
+    sheared.write.parquet(f"{output_dir}/images")
+    images.invalid_images(stored).write.parquet(f"{output_dir}/invalid_images")
+    return spark.read.schema(sheared.schema).parquet(f"{literal_path(output_dir)}/images")
 
 
 def image_translate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move each image up by 10 rows and left by 5 columns, filling with black."""
-    steps = partial(images.shift, rows=10, columns=5)
-    return _run(spark, data_dir, JobOutput(spark, "image_translate", output_dir), steps)
+    stored = spark.read.schema(SCHEMAS["grey_images"]).parquet(f"{literal_path(data_dir)}/grey_images.parquet")
+    moved = images.shift(images.normalise(spread(stored)), rows=10, columns=5)
+
+    output_dir = output_dir or new_run_folder(spark, "image_translate")
+    moved.write.parquet(f"{output_dir}/images")
+    images.invalid_images(stored).write.parquet(f"{output_dir}/invalid_images")
+    return spark.read.schema(moved.schema).parquet(f"{literal_path(output_dir)}/images")
 
 
 def image_rotate_rescale_crop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rotate each image 45 degrees clockwise, enlarge it by a fifth and keep the central half."""
-    steps = _geometry(
+    stored = spark.read.schema(SCHEMAS["grey_images"]).parquet(f"{literal_path(data_dir)}/grey_images.parquet")
+    steps = [
         partial(resampling.rotate, degrees=-45),
         partial(resampling.rescale, factor=1.2),
         partial(resampling.crop_centre, fraction=0.5),
-    )
-    return _run(spark, data_dir, JobOutput(spark, "image_rotate_rescale_crop", output_dir), steps)
+    ]
+    cropped = images.transform_geometry(images.normalise(spread(stored)), *steps)
+
+    output_dir = output_dir or new_run_folder(spark, "image_rotate_rescale_crop")
+    cropped.write.parquet(f"{output_dir}/images")
+    images.invalid_images(stored).write.parquet(f"{output_dir}/invalid_images")
+    return spark.read.schema(cropped.schema).parquet(f"{literal_path(output_dir)}/images")
 
 
 def image_intensity_transforms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each image as it is, darkened, brightened and with its shadows lifted logarithmically."""
-    steps = partial(images.tone_variants, curves=TONE_CURVES)
-    return _run(spark, data_dir, JobOutput(spark, "image_intensity_transforms", output_dir), steps)
+    stored = spark.read.schema(SCHEMAS["grey_images"]).parquet(f"{literal_path(data_dir)}/grey_images.parquet")
+    toned = images.tone_variants(images.normalise(spread(stored)), TONE_CURVES)
+
+    output_dir = output_dir or new_run_folder(spark, "image_intensity_transforms")
+    toned.write.parquet(f"{output_dir}/images")
+    images.invalid_images(stored).write.parquet(f"{output_dir}/invalid_images")
+    return spark.read.schema(toned.schema).parquet(f"{literal_path(output_dir)}/images")
 
 
 def image_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image's intensity histogram under each of the ``TONE_CURVES``."""
-    normalised = images.normalise(spread(read_table(spark, data_dir, "grey_images")))
+    stored = spark.read.schema(SCHEMAS["grey_images"]).parquet(f"{literal_path(data_dir)}/grey_images.parquet")
+    normalised = images.normalise(spread(stored))
     return images.intensity_histograms(images.tone_variants(normalised, TONE_CURVES), HISTOGRAM_BINS)
-
-
-def _geometry(*steps: images.GeometryStep) -> Callable[[DataFrame], DataFrame]:
-    return lambda normalised: images.transform_geometry(normalised, *steps)
-
-
-def _run(spark: SparkSession, data_dir: str, output: JobOutput, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stored = read_table(spark, data_dir, "grey_images")
-    transformed = steps(images.normalise(spread(stored)))
-    return output.tables(images=transformed, invalid_images=images.invalid_images(stored))["images"]

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from fieldbench.functions import vectors
 from fieldbench.operators import matrices
-from fieldbench.sources.tables import read_table
+from fieldbench.sources.files import literal_path
+from fieldbench.sources.tables import SCHEMAS
 
 _VECTOR_KEY = [*matrices.MATRIX, "row_no"]
 
 
 def vector_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise arithmetic between paired vectors, and of the first one with a scalar."""
+    rows = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(f"{literal_path(data_dir)}/matrix_rows.parquet")
     a, b = F.col("a"), F.col("b")
-    return matrices.paired_vectors(_read_rows(spark, data_dir)).select(
+    return matrices.paired_vectors(rows).select(
         "pair_id",
         "row_no",
         vectors.elementwise(a, b, operator.add).alias("sums"),
@@ -32,8 +34,9 @@ def vector_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dot product, Euclidean distance and, in three dimensions, the cross product of paired vectors."""
+    rows = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(f"{literal_path(data_dir)}/matrix_rows.parquet")
     a, b = F.col("a"), F.col("b")
-    return matrices.paired_vectors(_read_rows(spark, data_dir)).select(
+    return matrices.paired_vectors(rows).select(
         "pair_id",
         "row_no",
         F.size(a).alias("n_cells"),
@@ -45,8 +48,9 @@ def vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and non-zero checks of every vector."""
+    rows = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(f"{literal_path(data_dir)}/matrix_rows.parquet")
     cells = F.col("cells")
-    return matrices.stored_vectors(_read_rows(spark, data_dir)).select(
+    return matrices.stored_vectors(rows).select(
         *_VECTOR_KEY,
         F.size(cells).alias("n_cells"),
         vectors.total(cells).alias("total"),
@@ -63,6 +67,7 @@ def vector_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector indexed, edited, sorted, mapped and filtered as a list."""
+    rows = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(f"{literal_path(data_dir)}/matrix_rows.parquet")
     cells, lowest = F.col("cells"), F.col("min_position")
     edits = [
         F.element_at(cells, -1).alias("last_cell"),
@@ -75,14 +80,15 @@ def vector_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         vectors.sort_by(cells, F.abs).alias("by_magnitude"),
         F.transform(F.filter(cells, lambda x: x > 0), lambda x: x * x).alias("positive_squares"),
     ]
-    stored = matrices.stored_vectors(_read_rows(spark, data_dir))
+    stored = matrices.stored_vectors(rows)
     return stored.withColumn("min_position", vectors.min_position(cells)).select(*_VECTOR_KEY, *edits)
 
 
 def matrix_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matrix transposed, sliced, reshaped to five columns and diagonalised, as tables of cells."""
+    rows = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(f"{literal_path(data_dir)}/matrix_rows.parquet")
     return matrices.reindex(
-        matrices.matrix_cells(_read_rows(spark, data_dir)),
+        matrices.matrix_cells(rows),
         transpose=matrices.transposed(),
         top_left=matrices.sliced(slice(2), slice(2)),
         lower_right=matrices.sliced(slice(1, None), slice(1, None)),
@@ -93,13 +99,11 @@ def matrix_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of each pair of matrices, by row."""
-    return matrices.multiply(_read_rows(spark, data_dir))
+    rows = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(f"{literal_path(data_dir)}/matrix_rows.parquet")
+    return matrices.multiply(rows)
 
 
 def matrix_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Determinant and inverse of every 2x2 and 3x3 matrix."""
-    return matrices.invert_small(_read_rows(spark, data_dir))
-
-
-def _read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "matrix_rows")
+    rows = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(f"{literal_path(data_dir)}/matrix_rows.parquet")
+    return matrices.invert_small(rows)

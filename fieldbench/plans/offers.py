@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,10 @@ from fieldbench.functions import text
 from fieldbench.operators import deals, relational
 from fieldbench.operators.extraction import extract_shops, flatten_products
 from fieldbench.operators.ordering import top_k
-from fieldbench.runtime import checkpoint, in_parallel
-from fieldbench.sources.pages import failed_fetches, read_fetches, usable_pages
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import read_table
+from fieldbench.runtime import checkpoint, new_run_folder
+from fieldbench.sources.files import literal_path, name_part_files
+from fieldbench.sources.pages import failed_fetches, usable_pages
+from fieldbench.sources.tables import SCHEMAS
 
 OFFER_ARRIVAL = ["scraped_at", "offer_id"]
 SECOND_WEEK = datetime.date(2024, 3, 11)
@@ -38,36 +37,46 @@ def ranked_products(shops: DataFrame, keywords: DataFrame, by: Sequence[str]) ->
 
 def offer_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One deal record per readable offer, with unit price and total cost."""
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
     to_the_second = F.substring_index(F.col("scraped_at").cast("string"), ".", 1)
-    priced = offers_to_deals(_read_offers(spark, data_dir).distinct())
+    priced = offers_to_deals(scraped.distinct())
     return priced.select("offer_id", "site_id", *_DEAL_COLUMNS, to_the_second.alias("scraped_date"), "source_url")
 
 
 def offer_top_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest offers per unit in each keyword category."""
-    offers = _read_offers(spark, data_dir).drop("site_id", "product_url", "source_url").distinct()
-    categorised = deals.categorise(offers_to_deals(offers), read_table(spark, data_dir, "deal_keywords"))
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
+    keywords = spark.read.schema(SCHEMAS["deal_keywords"]).parquet(f"{literal_path(data_dir)}/deal_keywords.parquet")
+    offers = scraped.drop("site_id", "product_url", "source_url").distinct()
+    categorised = deals.categorise(offers_to_deals(offers), keywords)
     shown = ["offer_id", "business_name", "product_name", "price", "quantity", "unit_price", "total_cost"]
     return deals.cheapest_deals(categorised, OFFER_ARRIVAL).select("category", "deal_rank", *shown)
 
 
 def offer_site_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = "") -> DataFrame:
     """An HTML table of the cheapest deals for every listed shop and category. Writes one dated page per shop."""
-    keywords, sites = read_table(spark, data_dir, "deal_keywords"), read_table(spark, data_dir, "shop_sites")
-    categorised = deals.categorise(offers_to_deals(_read_offers(spark, data_dir).distinct()), keywords)
+    keywords = spark.read.schema(SCHEMAS["deal_keywords"]).parquet(f"{literal_path(data_dir)}/deal_keywords.parquet")
+    sites = spark.read.schema(SCHEMAS["shop_sites"]).parquet(f"{literal_path(data_dir)}/shop_sites.parquet")
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
+    categorised = deals.categorise(offers_to_deals(scraped.distinct()), keywords)
     ranked = deals.cheapest_deals(categorised, OFFER_ARRIVAL, by=["site_id"])
     sections = checkpoint(deals.report_sections(ranked, sites.select("site_id"), keywords, "offer_id"))
     pages = deals.report_pages(sections, "site_id", F.format_string("Deals of shop %d", "site_id"), as_of)
-    JobOutput(spark, "offer_site_reports", output_dir).documents("reports", pages, "site_id", "report.html")
+
+    output_dir = output_dir or new_run_folder(spark, "offer_site_reports")
+    pages.repartition(spark.sparkContext.defaultParallelism).write.partitionBy("site_id").text(f"{output_dir}/reports")
+    name_part_files(spark, f"{output_dir}/reports", "report.html")
     return sections.withColumnRenamed("deal_ids", "offer_ids")
 
 
 def offer_budget_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets of one coffee shop's and one meat shop's cheapest offer that stay within the budget."""
-    priced = offers_to_deals(_read_offers(spark, data_dir)).where(F.col("price") > 0)
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
+    sites = spark.read.schema(SCHEMAS["shop_sites"]).parquet(f"{literal_path(data_dir)}/shop_sites.parquet")
+    priced = offers_to_deals(scraped).where(F.col("price") > 0)
     costs = priced.select("site_id", "offer_id", F.rint(F.round("total_cost", 2) * 100).alias("cents"))
     cheapest = top_k(costs, [F.asc("cents"), F.asc("offer_id")], 1, "place", ["site_id"])
-    kinds = read_table(spark, data_dir, "shop_sites").select("site_id", "site_kind")
+    kinds = sites.select("site_id", "site_kind")
     best = checkpoint(cheapest.join(kinds, "site_id"))
 
     def of_kind(kind: str) -> DataFrame:
@@ -82,8 +91,11 @@ def offer_budget_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's shop town, 'unlisted' for unknown shops, and whether pages of its shop are stored."""
-    offers = _read_offers(spark, data_dir).select("offer_id", "site_id").distinct()
-    sites, fetches = read_table(spark, data_dir, "shop_sites"), read_fetches(spark, data_dir, "shop")
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
+    sites = spark.read.schema(SCHEMAS["shop_sites"]).parquet(f"{literal_path(data_dir)}/shop_sites.parquet")
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    offers = scraped.select("offer_id", "site_id").distinct()
+    fetches = crawl_log.where(F.col("crawler") == "shop")
     defaults = {"home_town": "unlisted"}
     located = relational.lookup(offers, sites, ["site_id"], defaults, found="is_listed", row_id="offer_id")
     flagged = relational.membership(located, fetches, ["site_id"], found="has_pages", row_id="offer_id")
@@ -92,14 +104,17 @@ def offer_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of two weeks compared as sets: all, kept, dropped, added and changed ones."""
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
     in_first_week = F.col("scraped_at").cast("date") < SECOND_WEEK
-    return relational.compare_sets(_read_offers(spark, data_dir), ["site_id", "product_name"], in_first_week)
+    return relational.compare_sets(scraped, ["site_id", "product_name"], in_first_week)
 
 
 def offer_name_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case, trimming, replacement and padding variants of every product name, for matching and display."""
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
     name = F.col("product_name")
-    return _read_offers(spark, data_dir).select("offer_id", name).dropna().distinct().select(
+    names = scraped.select("offer_id", name).dropna().distinct()
+    return names.select(
         "offer_id",
         F.upper(name).alias("upper_name"),
         F.lower(name).alias("lower_name"),
@@ -115,8 +130,11 @@ def offer_name_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_product_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, price, quantity and link of every product block on the shop pages, by each site's own rules."""
-    pages = usable_pages(read_fetches(spark, data_dir, "shop"))
-    products = flatten_products(extract_shops(pages, read_table(spark, data_dir, "shop_sites")))
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    sites = spark.read.schema(SCHEMAS["shop_sites"]).parquet(f"{literal_path(data_dir)}/shop_sites.parquet")
+    fetches = crawl_log.where(F.col("crawler") == "shop")
+    pages = usable_pages(fetches)
+    products = flatten_products(extract_shops(pages, sites))
     return products.select("page_id", "block_no", "site_id", "product_name", "price", "quantity", "product_url")
 
 
@@ -133,8 +151,10 @@ def deal_finder(
     The switches choose which shops are read; every category is searched in any case. Writes one HTML report
     per day, dated ``as_of``, and lists the failed fetches and the pages on which no block matched.
     """
-    sites, keywords = read_table(spark, data_dir, "shop_sites"), read_table(spark, data_dir, "deal_keywords")
-    fetches = read_fetches(spark, data_dir, "shop").withColumn("run_date", F.col("fetched_at").cast("date"))
+    sites = spark.read.schema(SCHEMAS["shop_sites"]).parquet(f"{literal_path(data_dir)}/shop_sites.parquet")
+    keywords = spark.read.schema(SCHEMAS["deal_keywords"]).parquet(f"{literal_path(data_dir)}/deal_keywords.parquet")
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    fetches = crawl_log.where(F.col("crawler") == "shop").withColumn("run_date", F.col("fetched_at").cast("date"))
     for kind, is_skipped in (("meat", coffee_only), ("coffee", meat_only)):
         if is_skipped:
             skipped = sites.where(F.col("site_kind") == kind).select("site_id")
@@ -146,14 +166,11 @@ def deal_finder(
     sections = deals.report_sections(ranked, fetches.select("run_date").distinct(), keywords, "page_id")
     reports = deals.report_pages(sections, "run_date", F.concat(F.lit("Deals of "), "run_date"), as_of)
     unmatched = shops.where(F.col("n_blocks") == 0).select("page_id", "site_id", "url")
-    output = JobOutput(spark, "deal_finder", output_dir)
-    writes = [
-        partial(output.documents, "reports", reports, "run_date", "report.html"),
-        partial(output.tables, failed_fetches=failed_fetches(fetches), pages_without_blocks=unmatched),
-    ]
-    in_parallel(spark, writes)
-    return ranked.select("run_date", "category", "deal_rank", "page_id", "block_no", *_DEAL_COLUMNS, "source_url")
 
-
-def _read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "scraped_offers")
+    output_dir = output_dir or new_run_folder(spark, "deal_finder")
+    n_writers = spark.sparkContext.defaultParallelism
+    reports.repartition(n_writers).write.partitionBy("run_date").text(f"{output_dir}/reports")
+    name_part_files(spark, f"{output_dir}/reports", "report.html")
+    failed_fetches(fetches).write.parquet(f"{output_dir}/failed_fetches")
+    unmatched.write.parquet(f"{output_dir}/pages_without_blocks")
+    return ranked.select("run_date", "category", "deal_rank", "page_id", "block_no", *_DEAL_COLUMNS, "source_url")

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions import text, urls
 from fieldbench.operators.extraction import extract_articles
 from fieldbench.operators.ordering import latest
-from fieldbench.runtime import in_parallel, new_run_folder, run_name, spread
-from fieldbench.sources.folders import read_saved_pages
-from fieldbench.sources.pages import FETCH_OUTCOMES, failed_fetches, fetch_outcome, read_fetches, usable_pages
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import read_table
+from fieldbench.runtime import new_run_folder, run_name, spread
+from fieldbench.sources.files import literal_path
+from fieldbench.sources.pages import FETCH_OUTCOMES, failed_fetches, fetch_outcome, read_saved_pages, usable_pages
+from fieldbench.sources.tables import SCHEMAS
 from fieldbench.sources.upsert import UpsertTable
 
 ARCHIVE_HOST = "archive.example"
@@ -26,20 +23,23 @@ _ARTICLES = "url string, page_id bigint, fetched_at timestamp_ntz, slug string,
 
 def page_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawler and host: the fetches by outcome, and the URLs for which none was usable."""
-    counts = {f"n_{outcome}": F.count_if(fetch_outcome() == outcome) for outcome in FETCH_OUTCOMES}
-    counts = {"n_fetches": F.count("*"), **counts}
-    per_url = read_table(spark, data_dir, "fetched_pages").groupBy("crawler", "url").agg(
-        *[value.alias(name) for name, value in counts.items()]
+    fetches = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    per_url = fetches.groupBy("crawler", "url").agg(
+        F.count("*").alias("n_fetches"),
+        *[F.count_if(fetch_outcome() == outcome).alias(f"n_{outcome}") for outcome in FETCH_OUTCOMES],
     )
     return per_url.groupBy("crawler", urls.host(F.col("url")).alias("url_host")).agg(
-        *[F.sum(name).alias(name) for name in counts], F.count_if(F.col("n_usable") == 0).alias("n_urls_lost")
+        F.sum("n_fetches").alias("n_fetches"),
+        *[F.sum(f"n_{outcome}").alias(f"n_{outcome}") for outcome in FETCH_OUTCOMES],
+        F.count_if(F.col("n_usable") == 0).alias("n_urls_lost"),
     )
 
 
 def page_url_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every known URL: whether the article job accepts it, and its address in the web archive."""
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
     url = F.col("url")
-    return read_table(spark, data_dir, "fetched_pages").groupBy(url).agg(
+    return crawl_log.groupBy(url).agg(
         F.count("*").alias("n_fetches"),
         urls.is_on_hosts(url, ARTICLE_HOSTS).alias("article_allowed"),
         urls.archive_url(url, ARCHIVE_HOST, ARCHIVE_SNAPSHOT).alias("archive_url"),
@@ -48,7 +48,8 @@ def page_url_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored page without its tags, as it is and with its white space normalised."""
-    pages = spread(read_table(spark, data_dir, "fetched_pages"))
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    pages = spread(crawl_log)
     stripped = pages.select("page_id", text.strip_tags(F.col("html")).alias("stripped_text"))
     return stripped.withColumn("clean_text", text.clean_text(F.col("stripped_text")))
 
@@ -58,7 +59,10 @@ def web_page_articles(spark: SparkSession, data_dir: str, saved_pages: str = "")
 
     A null URL or body counts as empty.
     """
-    pages = read_saved_pages(spark, saved_pages) if saved_pages else read_table(spark, data_dir, "pages")
+    if saved_pages:
+        pages = read_saved_pages(spark, saved_pages)
+    else:
+        pages = spark.read.schema(SCHEMAS["pages"]).parquet(f"{literal_path(data_dir)}/pages.parquet")
     return extract_articles(spread(pages))
 
 
@@ -73,24 +77,23 @@ def article_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     Running it again on the same ``output_dir`` replaces the texts that have a newer fetch and keeps the rest.
     Each run lists its rejected URLs and failed fetches in a folder of its own under ``runs``.
     """
-    archive_dir = output_dir or new_run_folder(spark, "article_archive")
-    archive = article_table(spark, archive_dir)
-    run = JobOutput(spark, "article_archive", f"{archive_dir}/runs/{run_name()}")
-
-    fetches, is_allowed = read_fetches(spark, data_dir, "article"), urls.is_on_hosts(F.col("url"), ARTICLE_HOSTS)
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    fetches = crawl_log.where(F.col("crawler") == "article")
+    is_allowed = urls.is_on_hosts(F.col("url"), ARTICLE_HOSTS)
     pages = usable_pages(fetches.where(is_allowed)).select("url", "page_id", "fetched_at", "html")
     articles = extract_articles(pages.withColumn("slug", urls.slug(F.col("url"))))
-    writes = [
-        partial(archive.upsert, latest(articles, ["url"], FETCH_ORDER)),
-        partial(run.table, "rejected_urls", fetches.where(~is_allowed).select("url").distinct()),
-        partial(run.table, "failed_fetches", failed_fetches(fetches.where(is_allowed))),
-    ]
-    in_parallel(spark, writes)
+
+    output_dir = output_dir or new_run_folder(spark, "article_archive")
+    archive, run_dir = article_table(spark, output_dir), f"{output_dir}/runs/{run_name()}"
+    archive.upsert(latest(articles, ["url"], FETCH_ORDER))
+    fetches.where(~is_allowed).select("url").distinct().write.parquet(f"{run_dir}/rejected_urls")
+    failed_fetches(fetches.where(is_allowed)).write.parquet(f"{run_dir}/failed_fetches")
     return archive.read().drop("fetched_at")
 
 
 def document_text_search(spark: SparkSession, data_dir: str, needle: str = "in") -> DataFrame:
     """Per document: where and how often ``needle`` occurs, measures of its words, and slices of its text."""
+    documents = spark.read.schema(SCHEMAS["documents"]).parquet(f"{literal_path(data_dir)}/documents.parquet")
     body, words = F.col("body"), F.col("words")
     measures = [
         F.length(body).alias("text_length"),
@@ -104,5 +107,5 @@ def document_text_search(spark: SparkSession, data_dir: str, needle: str = "in")
         text.stepped_slice(body, start=5, step=4).alias("stepped_slice"),
         F.when(body != "", F.ascii(body)).alias("first_code_point"),
     ]
-    documents = spread(read_table(spark, data_dir, "documents")).withColumn("body", text.or_empty(F.col("text")))
+    documents = spread(documents).withColumn("body", text.or_empty(F.col("text")))
     return documents.withColumn("words", text.words(body)).select("doc_id", *measures)

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from fieldbench.functions import maps
 from fieldbench.functions.numeric import binarize
-from fieldbench.models.boosting import BoostingSettings
 from fieldbench.models.features import FeatureSpace
-from fieldbench.models.forest import ForestSettings
+from fieldbench.models.forest import BoostingSettings, ForestSettings
 from fieldbench.models.selection import FeatureSelector, ranking_report, report_line, vote, vote_distribution
 from fieldbench.operators.curves import ranking_metrics
 from fieldbench.operators.ordering import rank_rows, top_k
 from fieldbench.operators.prepare import drop_incomplete, feature_cells, level_counts
 from fieldbench.operators.profile import moments
 from fieldbench.operators.splits import class_sizes, sample_n, stratified_folds
-from fieldbench.runtime import checkpoint, in_parallel, small_table, spread
-from fieldbench.sources.sinks import JobOutput
-from fieldbench.sources.tables import PLAYER_SKILLS, read_csv_table, read_table
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, small_table, spread
+from fieldbench.sources.delimited import CSV_DIALECT
+from fieldbench.sources.files import literal_path, name_part_files
+from fieldbench.sources.tables import PLAYER_SKILLS, SCHEMAS, read_csv_table
 
 NUMERIC = [*PLAYER_SKILLS, "weak_foot"]
 CATEGORICAL = ["preferred_foot", "field_position", "body_type", "nationality"]
@@ -75,52 +75,63 @@ def player_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes the number of players and features and the elite's share as ``summary``.
     """
-    players = labelled_players(_read_players(spark, data_dir))
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    players = labelled_players(ratings)
     n_levels = level_counts(players, CATEGORICAL)
-    sizes = [
+    summary = players.agg(
         F.count("*").alias("n_players"),
         F.lit(len(NUMERIC) + sum(n_levels.values())).alias("n_features"),
         F.avg("label").alias("elite_share"),
-    ]
-    JobOutput(spark, "player_feature_matrix", output_dir).table("summary", players.agg(*sizes))
+    )
+    output_dir = output_dir or new_run_folder(spark, "player_feature_matrix")
+    summary.write.parquet(f"{output_dir}/summary")
     cells = feature_cells(players, ["player_id", "label"], NUMERIC, n_levels)
     return cells.select("player_id", "feature", "label", "raw_value", "scaled_value")
 
 
 def player_select_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features most correlated with being elite."""
-    return _select(spark, data_dir, "pearson")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    return _selector(labelled_players(ratings)).by_pearson(N_SELECTED)
 
 
 def player_select_chi2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with the highest chi-square statistic of their scaled class sums."""
-    return _select(spark, data_dir, "chi2")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    return _selector(labelled_players(ratings)).by_chi2(N_SELECTED)
 
 
 def player_select_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with the highest F statistic between the elite and the others."""
-    return _select(spark, data_dir, "anova")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    return _selector(labelled_players(ratings)).by_anova(N_SELECTED)
 
 
 def player_select_rfe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that survive repeated elimination from a logistic model."""
-    return _select(spark, data_dir, "rfe")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    return _selector(labelled_players(ratings)).by_elimination(N_SELECTED, step=ELIMINATION_STEP)
 
 
 def player_select_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that a random forest of deep trees relies on most."""
-    return _select(spark, data_dir, "forest")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    return _selector(labelled_players(ratings)).by_forest(N_SELECTED, settings=FOREST)
 
 
 def player_select_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that gradient-boosted trees split on most often."""
-    return _select(spark, data_dir, "boosted")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    return _selector(labelled_players(ratings)).by_boosting(N_SELECTED, settings=BOOSTING)
 
 
 def player_filter_vote_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A quick vote among the three statistical selectors. Writes the ranked report and returns its lines."""
-    votes = feature_vote(_read_players(spark, data_dir), STATISTICAL_METHODS)
-    _write_report(JobOutput(spark, "player_filter_vote_report", output_dir), votes)
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    votes = feature_vote(ratings, STATISTICAL_METHODS)
+    output_dir = output_dir or new_run_folder(spark, "player_filter_vote_report")
+    ranking_report(votes, REPORT_TITLE).coalesce(1).write.text(f"{output_dir}/report")
+    name_part_files(spark, f"{output_dir}/report", "ranking.txt")
     return votes.where(F.col("best")).select("vote_rank", "feature", "votes", report_line().alias("report_line"))
 
 
@@ -139,19 +150,28 @@ def player_feature_vote(
     Boosting is by far the slowest method, so it runs only ``with_boosting``. With ``csv_path``, the players are read
     from that CSV file or folder.
     """
+    if csv_path:
+        ratings = checkpoint(read_csv_table(spark, csv_path, "player_ratings", CSV_HEADINGS))
+    else:
+        ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(
+            f"{literal_path(data_dir)}/player_ratings.parquet"
+        )
     chosen = {METHOD_ALIASES.get(name, name) for name in methods}
     if not with_boosting:
         chosen.discard("boosted")
-    votes = feature_vote(_read_players(spark, data_dir, csv_path), chosen, n_selected, elimination_step)
-    output = JobOutput(spark, "player_feature_vote", output_dir)
-    output.csv("votes", votes.orderBy("vote_rank"))
-    _write_report(output, votes)
+    votes = feature_vote(ratings, chosen, n_selected, elimination_step)
+
+    output_dir = output_dir or new_run_folder(spark, "player_feature_vote")
+    votes.orderBy("vote_rank").write.options(**CSV_DIALECT).csv(f"{output_dir}/votes")
+    ranking_report(votes, REPORT_TITLE).coalesce(1).write.text(f"{output_dir}/report")
+    name_part_files(spark, f"{output_dir}/report", "ranking.txt")
     return votes
 
 
 def player_vote_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many features got each number of votes, and how often each pair of selectors agrees."""
-    return vote_distribution(feature_vote(_read_players(spark, data_dir), DEFAULT_METHODS), DEFAULT_METHODS)
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    return vote_distribution(feature_vote(ratings, DEFAULT_METHODS), DEFAULT_METHODS)
 
 
 def player_selection_validation(
@@ -162,7 +182,13 @@ def player_selection_validation(
     For each stratified fold the vote and a logistic model per feature set are fitted on the other folds. There are no
     rows unless every fold can have both labels. With ``csv_path``, the players are read from that CSV file or folder.
     """
-    players = checkpoint(labelled_players(_read_players(spark, data_dir, csv_path)))
+    if csv_path:
+        ratings = checkpoint(read_csv_table(spark, csv_path, "player_ratings", CSV_HEADINGS))
+    else:
+        ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(
+            f"{literal_path(data_dir)}/player_ratings.parquet"
+        )
+    players = checkpoint(labelled_players(ratings))
     (sizes,) = class_sizes(players, "label", [F.lit(True)])
     if min(sizes) < N_FOLDS:
         return small_table(spark, [], _VALIDATION)
@@ -185,28 +211,33 @@ def player_selection_validation(
 
 def player_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of the players, for quick exploration."""
-    players = _read_players(spark, data_dir).select("player_id", "player_name", "overall", "nationality")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    players = ratings.select("player_id", "player_name", "overall", "nationality")
     return sample_n(players, ["player_id"], SAMPLE_SIZE, SEED)
 
 
 def player_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's position by rating and then reactions, in the world and within their nationality."""
-    players = _read_players(spark, data_dir).select("player_id", "overall", "reactions", "nationality")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    players = ratings.select("player_id", "overall", "reactions", "nationality")
     in_world = rank_rows(players, [F.desc("overall"), F.desc("reactions"), F.asc("player_id")], "world_rank")
     return rank_rows(in_world.drop("reactions"), [F.asc("world_rank")], "nation_rank", ["nationality"])
 
 
 def player_top_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-rated players of every nationality and field position."""
-    rated, group = _read_players(spark, data_dir).dropna(subset="overall"), ["nationality", "field_position"]
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    rated = ratings.dropna(subset="overall")
+    group = ["nationality", "field_position"]
     best = top_k(rated, [F.desc("overall"), F.asc("player_id")], 5, "top_rank", group)
     return best.select(*group, "top_rank", "player_id", "player_name", "overall")
 
 
 def player_nationality_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, mean and extremes of the ratings in every nationality."""
-    ratings = moments(_read_players(spark, data_dir), "overall", ["nationality"])
-    return ratings.select("nationality", "n_values", "mean", "min_value", "max_value")
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
+    summary = moments(ratings, "overall", ["nationality"])
+    return summary.select("nationality", "n_values", "mean", "min_value", "max_value")
 
 
 def player_skill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +245,13 @@ def player_skill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The programme drops aggression, perfects the weakest other skill and adds the overall rating.
     """
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{literal_path(data_dir)}/player_ratings.parquet")
     skills, kept, strong = F.col("skills"), F.col("kept"), F.col("strong")
     with_overall = maps.with_entry(F.col("trained"), F.lit("overall"), F.col("overall"))
     strong_ratings = F.map_filter(with_overall, lambda _, rating: rating >= STRONG_FROM)
     shares = F.transform_values(strong_ratings, lambda _, rating: rating / 100)
     return (
-        spread(_read_players(spark, data_dir))
+        spread(ratings)
         .withColumn("skills", maps.map_of_columns(PLAYER_SKILLS))
         .withColumn("kept", maps.without_key(skills, F.lit("aggression")))
         .withColumn("weakest", maps.key_of_lowest(kept))
@@ -236,26 +268,12 @@ def player_skill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_players(spark: SparkSession, data_dir: str, csv_path: str = "") -> DataFrame:
-    if csv_path:
-        return checkpoint(read_csv_table(spark, csv_path, "player_ratings", CSV_HEADINGS))
-    return read_table(spark, data_dir, "player_ratings")
-
-
 def _selector(labelled: DataFrame, space: FeatureSpace | None = None) -> FeatureSelector:
     return FeatureSelector(labelled, NUMERIC, CATEGORICAL, "label", ["player_id"], space)
 
 
-def _select(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    return METHODS[method](_selector(labelled_players(_read_players(spark, data_dir))), N_SELECTED)
-
-
 def _vote(selector: FeatureSelector, methods: Collection[str], k: int, elimination_step: int) -> DataFrame:
     available = METHODS | {"rfe": partial(FeatureSelector.by_elimination, step=elimination_step)}
     features, chosen = selector.features(), [name for name in METHODS if name in methods]
     selections = in_parallel(features.sparkSession, [partial(available[name], selector, k) for name in chosen])
     return vote(features, dict.fromkeys(METHODS) | dict(zip(chosen, selections)), k)
-
-
-def _write_report(output: JobOutput, votes: DataFrame) -> None:
-    output.document("report", ranking_report(votes, REPORT_TITLE), "ranking.txt")

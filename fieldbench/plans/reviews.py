@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,11 @@ from fieldbench.functions import vectors
 from fieldbench.functions.text import UNSIGNED_DECIMAL, matches_whole
 from fieldbench.operators.extraction import extract_restaurants, flatten_reviews
 from fieldbench.operators.ordering import latest
-from fieldbench.runtime import checkpoint, in_parallel
-from fieldbench.sources.pages import failed_fetches, read_fetches, usable_pages
-from fieldbench.sources.sinks import JobOutput
+from fieldbench.runtime import checkpoint, new_run_folder
+from fieldbench.sources.delimited import CSV_DIALECT
+from fieldbench.sources.files import literal_path
+from fieldbench.sources.pages import failed_fetches, usable_pages
+from fieldbench.sources.tables import SCHEMAS
 
 # The exported columns and their headings.
 CSV_HEADER = {
@@ -38,17 +38,23 @@ def as_exported(reviews: DataFrame) -> DataFrame:
 
 def review_business_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant's name and stated number of reviews on every page."""
-    return _read_restaurants(spark, data_dir).select("page_id", "url", "restaurant_name", "total_reviews")
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    fetches = crawl_log.where(F.col("crawler") == "review")
+    restaurants = extract_restaurants(usable_pages(fetches))
+    return restaurants.select("page_id", "url", "restaurant_name", "total_reviews")
 
 
 def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text, author and rating from the first review blocks of every page."""
-    rows = review_rows(read_fetches(spark, data_dir, "review"), keep_empty=False)
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    fetches = crawl_log.where(F.col("crawler") == "review")
+    rows = review_rows(fetches, keep_empty=False)
     return rows.drop("restaurant_name", "total_reviews")
 
 
 def review_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's reviews and ratings, from its newest page. Reviews that nested blocks repeat count once."""
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
     opinions = F.transform(
         "reviews", lambda review: F.struct(review["review_text"].alias("text"), review["rating"].alias("rating"))
     )
@@ -61,9 +67,10 @@ def review_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("ratings").alias("max_rating"),
     ]
     version = ["fetched_at", "page_id"]
+    fetches = crawl_log.where(F.col("crawler") == "review")
+    restaurants = extract_restaurants(usable_pages(fetches))
     pages = (
-        _read_restaurants(spark, data_dir)
-        .withColumn("opinions", F.array_distinct(opinions))
+        restaurants.withColumn("opinions", F.array_distinct(opinions))
         .withColumn("ratings", ratings.cast("array<double>"))
         .select("url", *version, "restaurant_name", "total_reviews", *summary)
     )
@@ -72,16 +79,11 @@ def review_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole job: write all reviews as CSV, with a blank row for a page without any, and list failed fetches."""
-    fetches = read_fetches(spark, data_dir, "review")
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{literal_path(data_dir)}/fetched_pages.parquet")
+    fetches = crawl_log.where(F.col("crawler") == "review")
     rows = checkpoint(review_rows(fetches, keep_empty=True))
-    output = JobOutput(spark, "review_csv_export", output_dir)
-    writes = [
-        partial(output.csv, "reviews", as_exported(rows)),
-        partial(output.table, "failed_fetches", failed_fetches(fetches)),
-    ]
-    in_parallel(spark, writes)
-    return rows
 
-
-def _read_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_restaurants(usable_pages(read_fetches(spark, data_dir, "review")))
+    output_dir = output_dir or new_run_folder(spark, "review_csv_export")
+    as_exported(rows).write.options(**CSV_DIALECT).csv(f"{output_dir}/reviews")
+    failed_fetches(fetches).write.parquet(f"{output_dir}/failed_fetches")
+    return rows

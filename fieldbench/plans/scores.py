@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fieldbench.operators import curves, evaluate
 from fieldbench.operators.relational import align
 from fieldbench.operators.splits import SPLIT, side
-from fieldbench.sources.tables import read_table
+from fieldbench.sources.files import literal_path
+from fieldbench.sources.tables import SCHEMAS
 
 MODEL = "model_name"
 PER_SPLIT = [MODEL, SPLIT]
@@ -30,25 +31,33 @@ def predicts_one(probability: str = "probability") -> Column:
 
 def score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrices, as counts and as shares of the true class."""
-    counts = evaluate.confusion_counts(_read_cases(spark, data_dir), predicts_one(), PER_SPLIT)
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
+    cases = usable_cases(logged, PER_SPLIT)
+    counts = evaluate.confusion_counts(cases, predicts_one(), PER_SPLIT)
     return evaluate.confusion_matrix(counts, PER_SPLIT)
 
 
 def score_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class, with accuracy and averages."""
-    counts = evaluate.confusion_counts(_read_cases(spark, data_dir), predicts_one(), PER_SPLIT)
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
+    cases = usable_cases(logged, PER_SPLIT)
+    counts = evaluate.confusion_counts(cases, predicts_one(), PER_SPLIT)
     return evaluate.classification_report(counts, PER_SPLIT)
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy at every decision threshold from 30% to 70%."""
-    sweep = evaluate.threshold_sweep(_read_cases(spark, data_dir), PER_SPLIT)
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
+    cases = usable_cases(logged, PER_SPLIT)
+    sweep = evaluate.threshold_sweep(cases, PER_SPLIT)
     return evaluate.binary_metrics(sweep).drop(*evaluate.CELLS)
 
 
 def score_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold that each split would choose by F1, and what it gives on the model's test cases."""
-    sweep = evaluate.binary_metrics(evaluate.threshold_sweep(_read_cases(spark, data_dir), PER_SPLIT))
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
+    cases = usable_cases(logged, PER_SPLIT)
+    sweep = evaluate.binary_metrics(evaluate.threshold_sweep(cases, PER_SPLIT))
     same_threshold = Window.partitionBy(MODEL, "threshold_pct")
     measures = {"n_test": evaluate.n_cases(), "test_f1": F.col("f1_up"), "test_accuracy": F.col("accuracy")}
     on_test = {name: F.max(F.when(side("test"), value)).over(same_threshold) for name, value in measures.items()}
@@ -59,22 +68,30 @@ def score_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curves, without redundant points."""
-    return curves.roc_curve(_read_cases(spark, data_dir), PER_SPLIT)
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
+    cases = usable_cases(logged, PER_SPLIT)
+    return curves.roc_curve(cases, PER_SPLIT)
 
 
 def score_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC and average precision."""
-    return curves.ranking_metrics(_read_cases(spark, data_dir), PER_SPLIT)
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
+    cases = usable_cases(logged, PER_SPLIT)
+    return curves.ranking_metrics(cases, PER_SPLIT)
 
 
 def score_approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily ROC AUC to within ``AUC_TOLERANCE``, without sorting the scores."""
-    return curves.approximate_auc(_read_cases(spark, data_dir, PER_DAY), PER_DAY, AUC_TOLERANCE)
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
+    cases = usable_cases(logged, PER_DAY)
+    return curves.approximate_auc(cases, PER_DAY, AUC_TOLERANCE)
 
 
 def score_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall, precision and ROC AUC of each tested model on both sides, beside always predicting 1."""
-    evaluations = curves.baseline_comparison(_read_cases(spark, data_dir), predicts_one(), [MODEL])
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
+    cases = usable_cases(logged, PER_SPLIT)
+    evaluations = curves.baseline_comparison(cases, predicts_one(), [MODEL])
     compared = ["recall", "precision", F.col("roc_auc").alias("roc")]
     metrics = evaluations.unpivot([MODEL, "evaluated"], compared, "metric", "value")
     aligned = align(metrics, [MODEL, "metric"], "evaluated", ["baseline", "test", "train"], "value")
@@ -83,8 +100,9 @@ def score_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_model_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's and the logistic model's scores side by side, to find the cases on which they disagree."""
+    logged = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{literal_path(data_dir)}/model_scores.parquet")
     valid = F.when(_has_probability(), F.col("probability"))
-    scores = read_table(spark, data_dir, "model_scores").withColumn("probability", valid)
+    scores = logged.withColumn("probability", valid)
     scored_by = F.when(~F.col("has_forest"), "logistic").when(~F.col("has_logistic"), "forest").otherwise("both")
     return align(scores, ["case_id"], MODEL, ["forest", "logistic"], "probability").select(
         "case_id",
@@ -98,7 +116,3 @@ def score_model_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _has_probability() -> Column:
     return F.col("probability").between(0, 1)
-
-
-def _read_cases(spark: SparkSession, data_dir: str, groups: list[str] = PER_SPLIT) -> DataFrame:
-    return usable_cases(read_table(spark, data_dir, "model_scores"), groups)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import threading
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,7 +48,9 @@ def run_name() -> str:
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """An unused path in the shared folder, for a run that was given no output folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{job}-{run_name()}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{job}-{run_name()}"
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

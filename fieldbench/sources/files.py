@@ -1,11 +1,12 @@
-"""Small-file operations on any file system that the cluster is set up for."""
+"""Folders of raw files as tables, and small-file operations on any file system that the cluster is set up for."""
 
 from __future__ import annotations
 
 import re
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -13,6 +14,31 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", str(path))
 
 
+def read_drop_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The non-empty files below ``path`` in the shape of ``landing_files``, with paths relative to it.
+
+    If ``path`` is itself a file, that one is read under its name.
+    """
+    files = spark.read.format("binaryFile").load(literal_path(path), recursiveFileLookup=True, pathGlobFilter=pattern)
+    below = F.substr("path", F.lit(len(Folder(spark, path).url()) + 2))
+    relative = F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below)
+    arrived_at = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(
+        relative.alias("file_path"), arrived_at.alias("arrived_at"), F.col("content").alias("file_bytes")
+    )
+
+
+def name_part_files(spark: SparkSession, path: str, file_name: str) -> None:
+    """Give a readable name to the one file that a job has just written to ``path``, or to each of its partitions."""
+    folder = Folder(spark, path)
+    for child in folder.children(""):
+        if "=" in child:
+            (written,) = folder.children(child)
+            folder.rename(f"{child}/{written}", f"{child}/{file_name}")
+        else:
+            folder.rename(child, file_name)
+
+
 class Folder:
     """A folder reached through Hadoop's file system layer. Names are relative to it."""
 

@@ -1,19 +1,42 @@
-"""Which fetches of the crawl log can be scraped, and why the others cannot."""
+"""Saved pages as tables, which fetches of a crawl log can be scraped, and why the others cannot."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbench.operators.relational import join_settings
 from fieldbench.runtime import spread
-from fieldbench.sources.tables import read_table
+from fieldbench.sources.files import read_drop_folder
 
 FETCH_OUTCOMES = ("no_response", "http_error", "empty", "usable")
 _FIRST_ERROR_STATUS = 400
 
 
-def read_fetches(spark: SparkSession, data_dir: str, crawler: str) -> DataFrame:
-    return read_table(spark, data_dir, "fetched_pages").where(F.col("crawler") == crawler)
+def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The UTF-8 ``.html`` files below ``path`` as pages to extract from; a file's relative path is its ``url``."""
+    html = F.make_valid_utf8(F.col("file_bytes").cast("string"))
+    return read_drop_folder(spark, path, "*.html").select(F.col("file_path").alias("url"), html.alias("html"))
+
+
+def read_saved_fetches(path: str, sites: DataFrame) -> DataFrame:
+    """Pages that are saved as ``<path>/<crawler>/<host>/<rest>``, in the shape of ``fetched_pages``.
+
+    Each is a successful fetch of ``https://<host>/<rest>`` at the time of its file. Its id is a hash of its place, and
+    its site the one of ``sites`` with that ``site_host``.
+    """
+    place, html = F.col("file_path"), F.make_valid_utf8(F.col("file_bytes").cast("string"))
+    fetches = read_drop_folder(sites.sparkSession, path).select(
+        F.xxhash64(place).alias("page_id"),
+        F.substring_index(place, "/", 1).alias("crawler"),
+        F.get(F.split(place, "/"), 1).alias("site_host"),
+        F.regexp_replace(place, r"\A[^/]*/", "https://").alias("url"),
+        F.col("arrived_at").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        html.alias("html"),
+    )
+    hosts = sites.dropna(subset="site_host").groupBy("site_host").agg(F.min("site_id").alias("site_id"))
+    return join_settings(fetches, hosts, ["site_host"], row_id="page_id", how="left").drop("site_host")
 
 
 def fetch_outcome() -> Column:

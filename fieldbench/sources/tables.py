@@ -1,4 +1,4 @@
-"""The input tables: their declared schemas, and batch and streaming readers.
+"""The input tables: their declared schemas, and how a CSV file is matched to one.
 
 A table lies at ``<data_dir>/<name>.parquet``, as one file or as a folder of files.
 """
@@ -79,10 +79,6 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
-
-
 def read_csv_table(spark: SparkSession, path: str, name: str, other_headings: Mapping[str, str]) -> DataFrame:
     """A CSV file or folder as the named table. A value that does not fit its column's type is null.
 
@@ -103,11 +99,3 @@ def read_csv_table(spark: SparkSession, path: str, name: str, other_headings: Ma
         value = F.regexp_replace(column(heading), r"\.0*\z", "") if is_whole else column(heading)
         columns.append(value.try_cast(field.dataType).alias(field.name))
     return cells.select(*columns)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """The table's files as a stream, oldest first."""
-    # By default Spark ignores a new file whose timestamp is a week older than the newest it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # The file source takes a folder or a pattern, but no single file; a pattern serves both layouts.
-    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")

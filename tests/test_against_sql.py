@@ -25,7 +25,7 @@ from fieldbench.plans import (
     scores,
     scores_sql,
 )
-from fieldbench.streaming import market, predictions, results_sql, scraping
+from fieldbench.streaming import incremental, results_sql
 from tests.support import assert_matches_sql, cluster_like
 
 BATCH_JOBS = {
@@ -85,10 +85,10 @@ BATCH_JOBS = {
     matrices.matrix_multiply: matrices_sql.MULTIPLY_SQL,
 }
 STREAMS = {
-    market.gas_market_stream_upsert: gas_sql.CURRENT_MARKET_SQL,
-    market.gas_momentum_stream: results_sql.MOMENTUM_SQL,
-    scraping.offer_stream_top_deals: results_sql.DAILY_TOP_DEALS_SQL,
-    predictions.score_stream_daily_metrics: results_sql.DAILY_METRICS_SQL,
+    incremental.gas_market_stream_upsert: gas_sql.CURRENT_MARKET_SQL,
+    incremental.gas_momentum_stream: results_sql.MOMENTUM_SQL,
+    incremental.offer_stream_top_deals: results_sql.DAILY_TOP_DEALS_SQL,
+    incremental.score_stream_daily_metrics: results_sql.DAILY_METRICS_SQL,
 }
 
 

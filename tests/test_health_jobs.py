@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.plans import health
-from fieldbench.sources.tables import HEALTH_OUTCOMES, read_table
+from fieldbench.sources.tables import HEALTH_OUTCOMES, SCHEMAS
 from tests.support import assert_rows, pairwise_auc, stored_rows, table_rows, tuples
 
 
@@ -96,7 +96,7 @@ def test_search_and_node_export_agree(spark, damaged_data, tmp_path, search_size
 
 
 def test_test_rows_and_outcome_answers_influence_nothing(spark, damaged_data, search_size):
-    table = read_table(spark, damaged_data, "health_survey")
+    table = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{damaged_data}/health_survey.parquet")
     held_out = [row[0] for row in health.survey_stratified_split(spark, damaged_data).collect() if row[2] == "test"]
     changes = {"bmi": F.when(F.col("respondent_id").isin(held_out), 999.0).otherwise(F.col("bmi"))}
     tampered = table.withColumns(changes | dict.fromkeys(HEALTH_OUTCOMES[1:], F.lit(1.0)))

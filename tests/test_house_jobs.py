@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from fieldbench.plans import houses
-from fieldbench.streaming.predictions import house_price_stream_scoring
+from fieldbench.streaming.incremental import house_price_stream_scoring
 from tests.support import assert_rows, deliver, stored_rows, table_rows
 
 

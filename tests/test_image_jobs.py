@@ -7,7 +7,7 @@ import pytest
 from fieldbench.functions import resampling
 from fieldbench.operators.images import normalise, shift
 from fieldbench.plans import images
-from fieldbench.sources.tables import read_table
+from fieldbench.sources.tables import SCHEMAS
 from tests.support import assert_rows, deliver, stored_rows
 
 SHAPES = [(1, 1), (1, 6), (7, 1), (2, 2), (3, 5), (12, 9), (15, 22)]
@@ -88,6 +88,7 @@ def test_central_crop_rounds_down():
 
 
 def test_shifts_need_no_python_and_histograms_no_grouping(spark, sample_data, capsys):
-    shift(normalise(read_table(spark, sample_data, "grey_images")), rows=10, columns=5).explain()
+    stored = spark.read.schema(SCHEMAS["grey_images"]).parquet(f"{sample_data}/grey_images.parquet")
+    shift(normalise(stored), rows=10, columns=5).explain()
     images.image_histograms(spark, sample_data).explain()
     assert not re.search("Python|Arrow|hashpartitioning", capsys.readouterr().out)

@@ -8,7 +8,7 @@ import zipfile
 from statistics import fmean
 
 from fieldbench.plans import landing
-from fieldbench.sources.folders import read_drop_folder
+from fieldbench.sources.files import read_drop_folder
 from tests.support import assert_rows, deliver, stored_rows, table_rows, tuples
 
 _SHEET_NAMESPACE = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

@@ -6,7 +6,7 @@ import numpy as np
 from fieldbench.operators.matrices import multiply
 from fieldbench.plans import matrices
 from fieldbench.plans.matrices_sql import MULTIPLY_SQL
-from fieldbench.sources.tables import read_table
+from fieldbench.sources.tables import SCHEMAS
 from tests.support import NAN, assert_matches_sql, assert_rows, deliver, table_rows, tuples
 
 
@@ -47,7 +47,8 @@ def test_only_complete_squares_are_inverted(spark, tmp_path):
 
 
 def test_product_in_many_bands_and_stripes(spark, data, like_a_cluster):
-    assert_matches_sql(multiply(read_table(spark, data, "matrix_rows"), band_rows=2, stripe_rows=3), data, MULTIPLY_SQL)
+    rows = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(f"{data}/matrix_rows.parquet")
+    assert_matches_sql(multiply(rows, band_rows=2, stripe_rows=3), data, MULTIPLY_SQL)
 
 
 def test_product_needs_a_complete_right_operand(spark, tmp_path):

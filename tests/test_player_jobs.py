@@ -6,12 +6,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fieldbench.models.boosting import BoostingSettings
-from fieldbench.models.forest import ForestSettings
+from fieldbench.models.forest import BoostingSettings, ForestSettings
 from fieldbench.models.selection import FeatureSelector, vote
 from fieldbench.operators.splits import stratified_folds
 from fieldbench.plans import players
-from fieldbench.sources.tables import read_table
+from fieldbench.sources.tables import SCHEMAS
 from tests.support import assert_rows, deliver, logistic_optimum, pairwise_auc, stored_rows, table_rows, tuples
 
 
@@ -62,7 +61,8 @@ def test_elimination_against_numpy(matrix, selections):
 def test_selections_are_validated_on_players_they_never_saw(spark, sample_data, matrix):
     results = players.player_selection_validation(spark, sample_data, elimination_step=100).toPandas()
     assert len(results) == 21 and (results.roc_auc > 0.9).all()
-    labelled = players.labelled_players(read_table(spark, sample_data, "player_ratings"))
+    ratings = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{sample_data}/player_ratings.parquet")
+    labelled = players.labelled_players(ratings)
     held_out = matrix[0].index.isin(
         stratified_folds(labelled, "player_id", "label", 3).where("fold = 1").toPandas().player_id
     )
@@ -139,7 +139,7 @@ def test_vote_counts_what_the_selectors_choose(spark, sample_data, selections, t
 
 
 def test_unknown_methods_are_ignored_and_none_selects_nothing(spark, damaged_data):
-    table = read_table(spark, damaged_data, "player_ratings")
+    table = spark.read.schema(SCHEMAS["player_ratings"]).parquet(f"{damaged_data}/player_ratings.parquet")
     assert players.feature_vote(table, ["chi2", "astrology"]).where("votes = 1 AND chi2 AND best").count() == 20
     assert tuples(players.feature_vote(table, ["astrology"]).select("votes", "best").distinct()) == [(0, False)]
 

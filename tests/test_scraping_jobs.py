@@ -9,9 +9,9 @@ from fieldbench.operators import deals
 from fieldbench.operators.extraction import extract_articles, extract_shops, flatten_products
 from fieldbench.plans import crawl, offers, pages, reviews
 from fieldbench.plans.offers_sql import CATEGORISED_DEALS_SQL
-from fieldbench.sources.folders import read_saved_pages
-from fieldbench.sources.tables import read_table, stream_table
-from fieldbench.streaming.scraping import review_stream_export
+from fieldbench.sources.pages import read_saved_pages
+from fieldbench.sources.tables import SCHEMAS
+from fieldbench.streaming.incremental import review_stream_export
 from tests import naive_scraper as naive
 from tests.support import assert_rows, deliver, run_sql, stored_rows, streamed, table_rows, tuples
 
@@ -66,11 +66,14 @@ def test_products_and_daily_deals(spark, data, tmp_path):
 
 def test_products_of_a_stream_are_those_of_the_table(spark, damaged_data):
     def products(fetches):
-        return flatten_products(extract_shops(fetches, read_table(spark, damaged_data, "shop_sites")))
+        sites = spark.read.schema(SCHEMAS["shop_sites"]).parquet(f"{damaged_data}/shop_sites.parquet")
+        return flatten_products(extract_shops(fetches, sites))
 
-    arrived = streamed(products(stream_table(spark, damaged_data, "fetched_pages", files_per_batch=1)))
+    reader = spark.readStream.schema(SCHEMAS["fetched_pages"]).option("maxFilesPerTrigger", 1)
+    arrived = streamed(products(reader.parquet(f"{damaged_data}/fetched_pages.parquet")))
     assert arrived
-    assert_rows(products(read_table(spark, damaged_data, "fetched_pages")), arrived)
+    crawl_log = spark.read.schema(SCHEMAS["fetched_pages"]).parquet(f"{damaged_data}/fetched_pages.parquet")
+    assert_rows(products(crawl_log), arrived)
 
 
 def test_product_rules_on_awkward_markup(spark, tmp_path):
@@ -143,8 +146,9 @@ def test_site_reports_read_back_as_their_deals(spark, data, tmp_path):
 
 
 def test_a_long_keyword_list_gives_the_same_categories(spark, data, like_a_cluster):
-    priced = offers.offers_to_deals(read_table(spark, data, "scraped_offers"))
-    keywords = read_table(spark, data, "deal_keywords")
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{data}/scraped_offers.parquet")
+    priced = offers.offers_to_deals(scraped)
+    keywords = spark.read.schema(SCHEMAS["deal_keywords"]).parquet(f"{data}/deal_keywords.parquet")
     assert priced.count() > priced.distinct().count()
     assert_rows(deals.categorise(priced, keywords, inline_limit=3), tuples(deals.categorise(priced, keywords)))
 

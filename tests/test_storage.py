@@ -6,10 +6,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fieldbench import cli
+from fieldbench.plans.gas import gas_direction_features
 from fieldbench.runtime import CHECKPOINT_SETTING, collect_bounded, new_run_folder, shared_folder, spread
 from fieldbench.sources import upsert
-from fieldbench.sources.delimited import read_csv
-from fieldbench.sources.sinks import JobOutput
+from fieldbench.sources.delimited import CSV_DIALECT, read_csv
 from fieldbench.sources.upsert import UpsertTable
 from tests.support import assert_rows, stored_rows
 
@@ -41,19 +41,18 @@ def test_small_changes_and_their_compaction_cost_the_same_in_any_table(spark, tm
 
 def test_csv_round_trip_with_inferred_types(spark, tmp_path):
     rows = [(1, 0.5, ' say "hi",\\ \nnaïve '), (2, None, None)]
-    output = JobOutput(spark, "round_trip", str(tmp_path))
-    output.csv("rows", spark.createDataFrame(rows, "`row no` int, share double, note string"))
-    again = read_csv(spark, output.path_of("rows"), multi_line=True)
+    table = spark.createDataFrame(rows, "`row no` int, share double, note string")
+    table.write.options(**CSV_DIALECT).csv(f"{tmp_path}/rows")
+    again = read_csv(spark, f"{tmp_path}/rows", multi_line=True)
     assert again.dtypes == [("row no", "int"), ("share", "double"), ("note", "string")]
     assert_rows(again, rows)
 
 
-def test_results_are_never_overwritten(spark, tmp_path):
-    output = JobOutput(spark, "twice", str(tmp_path))
-    output.table("rows", spark.range(2))
+def test_results_are_never_overwritten(spark, sample_data, damaged_data, tmp_path):
+    n_rows = gas_direction_features(spark, damaged_data, str(tmp_path)).count()
     with pytest.raises(AnalysisException, match="already exists"):
-        output.table("rows", spark.range(5))
-    assert len(stored_rows(tmp_path / "rows")) == 2
+        gas_direction_features(spark, sample_data, str(tmp_path))
+    assert len(stored_rows(tmp_path / "features")) == n_rows > 0
 
 
 def test_runs_go_to_the_configured_shared_folder(spark):

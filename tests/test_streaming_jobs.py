@@ -7,17 +7,17 @@ import pytest
 
 from fieldbench.plans.gas_sql import CURRENT_MARKET_SQL
 from fieldbench.sources.files import Folder
-from fieldbench.streaming import market, predictions, runner, scraping
+from fieldbench.streaming import incremental
 from fieldbench.streaming.results_sql import MOMENTUM_SQL
 from tests.support import assert_matches_sql, assert_rows, deliver, stored_rows, table_rows, tuples
 
 STREAMS = {
-    market.gas_market_stream_upsert: "gas_market",
-    market.gas_momentum_stream: "gas_market",
-    scraping.offer_stream_top_deals: "scraped_offers",
-    scraping.review_stream_export: "fetched_pages",
-    predictions.score_stream_daily_metrics: "model_scores",
-    predictions.house_price_stream_scoring: "house_prices",
+    incremental.gas_market_stream_upsert: "gas_market",
+    incremental.gas_momentum_stream: "gas_market",
+    incremental.offer_stream_top_deals: "scraped_offers",
+    incremental.review_stream_export: "fetched_pages",
+    incremental.score_stream_daily_metrics: "model_scores",
+    incremental.house_price_stream_scoring: "house_prices",
 }
 
 each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -36,7 +36,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, damaged_data, tmp_pa
     expected, rows = tuples(job(spark, damaged_data)), table_rows(damaged_data, STREAMS[job])
     data = deliver(tmp_path / "in [1]", deal_keywords=table_rows(damaged_data, "deal_keywords"))
     output = tmp_path / "out"
-    monkeypatch.setattr(runner, "FILES_PER_BATCH", 1)
+    monkeypatch.setitem(incremental.SOURCE_OPTIONS, "maxFilesPerTrigger", 1)
 
     # The price model is fitted in the first run, so its training years must have arrived by then.
     history = [row for row in rows if (row.get("transaction_date") or 0) < 2023 and "house_id" in row]
@@ -56,12 +56,13 @@ def test_nothing_has_arrived(spark, empty_data, job):
 
 def test_a_file_with_an_old_timestamp_still_counts(spark, damaged_data, tmp_path):
     rows, table = table_rows(damaged_data, "gas_market"), tmp_path / "in" / "gas_market.parquet"
-    market.gas_market_stream_upsert(spark, deliver(table.parent, gas_market=rows[:100]), str(tmp_path / "out"))
+    incremental.gas_market_stream_upsert(spark, deliver(table.parent, gas_market=rows[:100]), str(tmp_path / "out"))
     seen = set(table.iterdir())
     data = deliver(table.parent, gas_market=rows[100:])
     (restored,) = set(table.iterdir()) - seen
     os.utime(restored, (1e9, 1e9))
-    assert_matches_sql(market.gas_market_stream_upsert(spark, data, str(tmp_path / "out")), data, CURRENT_MARKET_SQL)
+    market = incremental.gas_market_stream_upsert(spark, data, str(tmp_path / "out"))
+    assert_matches_sql(market, data, CURRENT_MARKET_SQL)
 
 
 def test_a_merge_that_fails_before_publishing_is_redone(spark, damaged_data, tmp_path, monkeypatch):
@@ -70,8 +71,8 @@ def test_a_merge_that_fails_before_publishing_is_redone(spark, damaged_data, tmp
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(Folder, "rename", fail)
-        market.gas_market_stream_upsert(spark, damaged_data, str(tmp_path))
-    resumed = market.gas_market_stream_upsert(spark, damaged_data, str(tmp_path))
+        incremental.gas_market_stream_upsert(spark, damaged_data, str(tmp_path))
+    resumed = incremental.gas_market_stream_upsert(spark, damaged_data, str(tmp_path))
     assert_matches_sql(resumed, damaged_data, CURRENT_MARKET_SQL)
 
 
@@ -84,7 +85,7 @@ def test_a_correction_rewrites_only_the_days_it_reaches(spark, tmp_path):
     def arrive(*rows) -> list[int]:
         """The days that the run wrote."""
         data, before = deliver(tmp_path / "in", gas_market=rows), set(tmp_path.glob("out/momentum/data/*"))
-        assert_matches_sql(market.gas_momentum_stream(spark, data, str(tmp_path / "out")), data, MOMENTUM_SQL)
+        assert_matches_sql(incremental.gas_momentum_stream(spark, data, str(tmp_path / "out")), data, MOMENTUM_SQL)
         written = [row for delta in set(tmp_path.glob("out/momentum/data/*")) - before for row in stored_rows(delta)]
         return sorted((row["trade_date"] - datetime.date(2020, 1, 1)).days for row in written)
 
@@ -97,5 +98,5 @@ def test_a_correction_rewrites_only_the_days_it_reaches(spark, tmp_path):
 
 
 def test_state_lies_in_rocksdb(spark, damaged_data, tmp_path):
-    predictions.score_stream_daily_metrics(spark, damaged_data, str(tmp_path))
+    incremental.score_stream_daily_metrics(spark, damaged_data, str(tmp_path))
     assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
