@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,14 @@ MAX_SALTED_KEYS = 100_000
 BITMAP_WORDS = 2**20
 # What a broadcast row takes besides its values.
 _ROW_BYTES = 8
+# The suffixes of Spark's size settings.
+_UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def stored(df: DataFrame) -> DataFrame:
     """``checkpoint(df)``, after which the executors may drop the shuffle files that led to it."""
     result = checkpoint(df)
-    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    df.rdd.cleanShuffleDependencies()
     return result
 
 
@@ -40,9 +43,17 @@ def with_fields(df: DataFrame, struct: Column, **names: str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table, as measured, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a stored table, as measured, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A negative threshold turns broadcasts off, and then the table is not read.
+    """
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch("(-?[0-9]+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    max_bytes = int(amount) * _UNIT_BYTES[unit]
+    if max_bytes < 0:
+        return False
     ((n_bytes,),) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_BYTES)).collect()
-    return (n_bytes or 0) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return (n_bytes or 0) <= max_bytes
 
 
 def attach(df: DataFrame, key: Column, table: DataFrame, name: str, how: str = "left") -> DataFrame:
