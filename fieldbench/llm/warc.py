@@ -94,15 +94,19 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 1_
         files.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, salvage: bool = False) -> DataFrame:
     """The records of all ``.warc.gz`` and ``.warc`` files in a folder.
 
     They have the columns of captures, and ``file``, ``record_type``, ``record_id``, ``refers_to_record`` and the
     ``stated_digest`` of the payload as hexadecimal SHA-1. A stretch of bytes that is no whole record gives a row of
     type "damaged". Compressed files are streamed; a plain file is loaded whole, as Spark would cut it mid-record.
+
+    A file whose compression is broken, as after an interrupted download, fails the job. With ``salvage`` it gives the
+    records before the break and then a damaged row, or no row if not even its first line can be read. Spark cannot
+    tell such a break from a passing read error, which it would otherwise retry, so salvage only when it is needed.
     """
     path, file = literal_path(folder), F.col("_metadata.file_path").alias("file")
-    lines = spark.read.text(path, lineSep="\r", pathGlobFilter="*.warc.gz")
+    lines = spark.read.option("ignoreCorruptFiles", salvage).text(path, lineSep="\r", pathGlobFilter="*.warc.gz")
     plain = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc")
     chunks = lines.select(file, F.concat(F.col("value").cast("binary"), F.lit(b"\r")).alias("chunk"))
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
@@ -78,3 +79,18 @@ def test_damage_and_revisits_without_an_original_are_reported(spark, tmp_path):
     assert [row.record_type for row in records.collect()] == ["warcinfo", "damaged", "revisit", "damaged"]
     assert tuples(warc.resolve_revisits(records).select("payload_digest", "payload_bytes")) == [("0" * 40, None)]
     assert list(parse_records(content[n : n + 1] for n in range(len(content)))) == list(parse_records([content]))
+
+
+def test_a_cut_off_download_fails_unless_it_is_salvaged(spark, tmp_path):
+    # The records, and the damage to one file, are made up for the test.
+    members = [
+        warc.compressed_record({"WARC-Type": "response", "Capture-ID": n}, random.Random(n).randbytes(2_000))
+        for n in range(6)
+    ]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members[:3])[:-1_000])
+    (tmp_path / "whole.warc.gz").write_bytes(b"".join(members[3:]))
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+    salvaged = warc.read_archives(spark, str(tmp_path), salvage=True).select("record_type", "capture_id", "payload")
+    whole = [("response", n, random.Random(n).randbytes(2_000)) for n in (0, 1, 3, 4, 5)]
+    assert_rows(salvaged, [*whole, ("damaged", None, None)])
