@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fieldbench.functions.columns import column, quoted
 from fieldbench.models.features import FEATURES, TrainingSet
 from fieldbench.models.linear import INTERCEPT, LinearModel
-from fieldbench.runtime import cached, spread
+from fieldbench.runtime import spread
 
 MAX_ITERATIONS = 1000
 # Convergence is quadratic: after a step this small, the error is about its square.
@@ -36,7 +36,8 @@ def fit_logistic(
     """Fit the log odds of a 0/1 label on complete rows. The features are taken as they are; scale them first."""
     if not c > 0:
         raise ValueError("The inverse penalty strength must be positive.")
-    with cached(spread(df).select(_as_array(features), F.col(label).alias("label"))) as rows:
+    rows = spread(df).select(_as_array(features), F.col(label).alias("label")).persist()
+    try:
         ((n_rows, n_positive),) = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
         if not 0 < n_positive < n_rows:
             raise ValueError("Logistic regression needs both labels.")
@@ -50,6 +51,8 @@ def fit_logistic(
 
         start = np.r_[math.log(positive_weight * n_positive / (n_rows - n_positive)), np.zeros(len(features))]
         intercept, *coefficients = _minimise(derivatives, start).tolist()
+    finally:
+        rows.unpersist()
     return LinearModel(intercept, dict(zip(features, coefficients)), n_rows)
 
 

@@ -205,7 +205,7 @@ class HealthStudy:
         return self.forest.predict(self._respondents, keep=["label", SPLIT])
 
     def nodes(self) -> DataFrame:
-        return self.forest.nodes().drop("gain").withColumnsRenamed({"negatives": "n_poor", "positives": "n_good"})
+        return self.forest.nodes().withColumnsRenamed({"negatives": "n_poor", "positives": "n_good"})
 
 
 def _labelled(interviews: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from fieldbench.plans import houses, scores
 from fieldbench.plans.gas import DAY, HUB, KEY, current_market
 from fieldbench.plans.offers import OFFER_ARRIVAL, offers_to_deals
 from fieldbench.plans.reviews import as_exported, review_rows
-from fieldbench.runtime import cached, new_run_folder, small_table
+from fieldbench.runtime import new_run_folder, small_table
 from fieldbench.sources.delimited import CSV_DIALECT
 from fieldbench.sources.files import literal_path
 from fieldbench.sources.tables import SCHEMAS
@@ -85,8 +85,11 @@ def gas_momentum_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     momentum = UpsertTable(spark, f"{output_dir}/momentum", schema, _BY_DAY)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(current_market(batch).select(*_PRICES)) as prices:
+        prices = current_market(batch).select(*_PRICES).persist()
+        try:
             momentum.upsert(revised_days(momentum.read(), prices))
+        finally:
+            prices.unpersist()
 
     query = (
         deliveries.writeStream.foreachBatch(revise)
@@ -155,10 +158,13 @@ def offer_stream_top_deals(spark: SparkSession, data_dir: str, output_dir: str |
     def add_offers(batch: DataFrame, batch_id: int) -> None:
         holders = rankings.read().drop("deal_rank")
         dated = offers_to_deals(batch).withColumn("offer_date", F.col("scraped_at").cast("date"))
-        with cached(deals.categorise(dated, keywords).select(*holders.columns)) as arrived:
+        arrived = deals.categorise(dated, keywords).select(*holders.columns).persist()
+        try:
             challenged = holders.join(arrived.select("offer_date").distinct(), "offer_date", "left_semi")
             contenders = arrived.unionByName(challenged).distinct()
             rankings.upsert(deals.cheapest_deals(contenders, OFFER_ARRIVAL, by=["offer_date"]))
+        finally:
+            arrived.unpersist()
 
     query = (
         offers.writeStream.foreachBatch(add_offers)
