@@ -145,7 +145,7 @@ def _links_within_families(candidates: DataFrame, to_hubs: DataFrame, similarity
     members = members.withColumn("is_asking", F.col("part") != F.col("family"))
 
     large = _families(members, similarity).where(F.col("asking_blocks") > 1)
-    loners = _loners(join_groups(members, large, "family", ["id"]), similarity)
+    loners = _loners(join_groups(members, large, "family", ["id"], is_partial=True), similarity)
     members = members.join(loners, ["family", "id"], "left_anti")
     return _verified_links(members, _families(members, similarity), similarity)
 
@@ -197,7 +197,7 @@ def _verified_links(members: DataFrame, families: DataFrame, similarity: Similar
     draw = F.xxhash64("id", F.lit("block"))
     block = F.when(is_asking, F.pmod(draw, n_asking)).otherwise(n_asking + F.pmod(draw, n_other))
     partners = F.sequence(F.lit(0), n_asking - 1 + F.when(is_asking, n_other).otherwise(0))
-    placed = join_groups(members, families, "family", ["id"]).withColumn("block", block)
+    placed = join_groups(members, families, "family", ["id"], is_partial=True).withColumn("block", block)
     placed = placed.withColumn("partner", F.explode(partners))
     tile = F.xxhash64("family", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = placed.select(

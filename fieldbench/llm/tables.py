@@ -62,32 +62,30 @@ def attach(df: DataFrame, key: Column, table: DataFrame, name: str, how: str = "
     This is a left or inner join of wide rows on a key, such as an id, that no large group shares. A bitmap of the
     table's hashed keys lets the rows that cannot match skip the shuffle, unless there are keys enough to fill it.
     """
-    own_key, key = column(table.columns[0]), key.cast(table.schema[0].dataType)
-    entry, word, bits = scratch_name(), scratch_name(), scratch_name()
+    own_key, key, entry = column(table.columns[0]), key.cast(table.schema[0].dataType), scratch_name()
     entries = table.select(own_key.alias(entry), F.struct("*").alias(name)).hint("shuffle_hash")
+    possible, others = _sifted(df, key, table, own_key)
+    matched = possible.join(entries, key == F.col(entry), how).drop(entry)
+    return matched if how == "inner" else matched.union(others.withColumn(name, F.lit(None)))
 
-    def joined(rows: DataFrame) -> DataFrame:
-        return rows.join(entries, key == F.col(entry), how).drop(entry)
 
-    if table.count() > 64 * BITMAP_WORDS:
-        return joined(df)
-    bitmap = table.groupBy(_word_of(own_key).alias(word)).agg(F.bit_or(_bit_of(own_key)).alias(bits))
-    probed = df.join(F.broadcast(bitmap), _word_of(key) == F.col(word), "left").drop(word)
-    may_match = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(_bit_of(key)) != 0
-    others = probed.where(~may_match).drop(bits).withColumn(name, F.lit(None))
-    matched = joined(probed.where(may_match).drop(bits))
-    return matched if how == "inner" else matched.union(others)
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: list[str], how: str = "inner") -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: list[str], how: str = "inner", is_partial: bool = False
+) -> DataFrame:
     """Join rows to a stored table about their groups, whose column ``size`` counts each group's rows.
 
     A small table is broadcast. Otherwise the entries of a large group are copied once per ``ROWS_PER_SALT`` rows,
     and each row picks a copy by its ``spread_by`` columns. Null keys match nothing.
+
+    Set ``is_partial`` if large groups may be missing from the table. Their sizes are then counted in the rows, and
+    in an inner join most rows that cannot match are dropped before the shuffle.
     """
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), key, how)
-    large = groups.where(F.col("size") > ROWS_PER_SALT).select(key, F.ceil(F.col("size") / ROWS_PER_SALT).alias("_n"))
+    if is_partial and how == "inner":
+        rows, _ = _sifted(rows, F.col(key), groups, F.col(key))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size")) if is_partial else groups
+    large = sizes.where(F.col("size") > ROWS_PER_SALT).select(key, F.ceil(F.col("size") / ROWS_PER_SALT).alias("_n"))
     large = F.broadcast(large.distinct().orderBy(F.desc("_n"), key).limit(MAX_SALTED_KEYS))
     n_salts = F.coalesce("_n", F.lit(1))
     salted = rows.join(large, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
@@ -95,6 +93,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: list[st
     return salted.drop("_n").join(copies.drop("_n").hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def _sifted(df: DataFrame, key: Column, table: DataFrame, own_key: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key the table may have, and those whose key it surely lacks."""
+    if table.count() > 64 * BITMAP_WORDS:
+        return df, df.limit(0)
+    word, bits = scratch_name(), scratch_name()
+    bitmap = table.groupBy(_word_of(own_key).alias(word)).agg(F.bit_or(_bit_of(own_key)).alias(bits))
+    probed = df.join(F.broadcast(bitmap), _word_of(key) == F.col(word), "left").drop(word)
+    may_match = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(_bit_of(key)) != 0
+    return probed.where(may_match).drop(bits), probed.where(~may_match).drop(bits)
+
+
 def _word_of(key: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 6) % BITMAP_WORDS
 

@@ -71,7 +71,7 @@ def judge_urls(
     url_tokens = urls.withColumn("token", F.explode(tokens))
 
     index = checkpoint(index_rules(rules, url_tokens.groupBy("token").agg(F.count("*").alias("size"))))
-    candidates = join_groups(url_tokens, index, "token", urls.columns)
+    candidates = join_groups(url_tokens, index, "token", urls.columns, is_partial=True)
     strength = F.struct("priority", F.length("pattern"), "verdict", "pattern")
     matches = candidates.where(F.regexp_like(address, F.col("regex"))).select(*urls.columns, strength.alias("rule"))
     decided = urls.unionByName(matches, allowMissingColumns=True).groupBy(urls.columns).agg(F.max("rule").alias("rule"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldbench.llm import jobs
 from fieldbench.llm.near_duplicates import Shingles, Similarity, drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpus import documents, prose, words_of
+from tests.llm.corpus import documents, largest_join_keys, prose, words_of
 from tests.support import assert_rows, table_rows
 
 UNEVEN = [prose(1, 12) + f" {prose(2, 6)}" * n + " " + prose(3 + n % 2, 9) for n in (1, 2, 9, 30)]
@@ -87,3 +87,11 @@ def test_job_against_all_pairs(spark, damaged_data, empty_data):
     texts = {row["doc_id"]: row["text"] for row in table_rows(damaged_data, "documents")}
     assert_rows(jobs.near_duplicates(spark, damaged_data), classes_by_all_pairs(texts).items())
     assert jobs.near_duplicates(spark, empty_data).collect() == []
+
+
+def test_thousands_of_near_copies_gather_in_no_task(spark, like_a_cluster):
+    docs = documents(spark, [f"{prose(1, 60)} {n}" for n in range(5_000)])
+    with largest_join_keys() as sizes:
+        classes = near_duplicate_classes(docs)
+    assert_rows(classes, [(n, 0) for n in range(5_000)])
+    assert 0 < max(sizes) < 1_200

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.llm import tables
+from tests.llm.corpus import largest_join_keys
 from tests.support import assert_rows
 
 
@@ -26,6 +27,17 @@ def test_a_hot_group_is_spread_over_tasks_and_loses_no_row(spark, at_scale):
     assert tasks.value_counts().max() < len(keys) / 3
 
 
+@pytest.mark.parametrize(("how", "bitmap_words"), [("inner", 2**20), ("inner", 1), ("left", 2**20)])
+def test_a_hot_group_that_the_table_lacks_gathers_in_no_task(spark, at_scale, monkeypatch, how, bitmap_words):
+    monkeypatch.setattr(tables, "BITMAP_WORDS", bitmap_words)
+    rows = spark.range(3_000).select("id", F.least("id", F.lit(100)).alias("key"))
+    groups = tables.stored(spark.range(100).select(F.col("id").alias("key"), F.lit(1).alias("size")))
+    with largest_join_keys() as sizes:
+        joined = tables.join_groups(rows, groups, "key", ["id"], how, is_partial=True)
+    assert_rows(joined, [(min(n, 100), n, 1 if n < 100 else None) for n in range(100 if how == "inner" else 3_000)])
+    assert 0 < max(sizes) < 20
+
+
 @pytest.mark.parametrize("bitmap_words", [1, 2, 2**20], ids=["no bitmap", "crowded bitmap", "sparse bitmap"])
 def test_attaching_gives_the_rows_of_a_plain_join(spark, monkeypatch, bitmap_words):
     monkeypatch.setattr(tables, "BITMAP_WORDS", bitmap_words)
