@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from fieldbench.functions.columns import column
 from fieldbench.functions.draws import Draws
 from fieldbench.llm.batches import bytes_of, map_texts, offsets_of, range_sums, ranges, struct_array, valid_text
-from fieldbench.llm.tables import with_fields
+from fieldbench.llm.tables import join_groups, stored, with_fields
 from fieldbench.llm.words import STEP, Words
-from fieldbench.runtime import collect_bounded
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1_000
 _LETTER = r"\p{L}"
 # Of a language's sampled texts, one in this many is kept from training and used for calibration.
 _CALIBRATION_EVERY = 5
+# A label that takes this share of the probability on the texts of another label names the same language.
+_ALIAS_SHARE = 0.1
 
 # A subword is a run of this many bytes of a word's spelling.
 SUBWORD_BYTES = range(2, 6)
@@ -37,17 +37,21 @@ _CALIBRATION_PASSAGES, _CALIBRATION_WORDS = 2_000, 1_024
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``aliases`` has a row per language that marks it and the labels that its texts cannot be told from."""
+
     languages: tuple[str, ...]
     classifier: SubwordModel | None
+    aliases: np.ndarray
 
     def identify(self, docs: DataFrame, text_col: str = "text", min_confidence: float = 0.65) -> DataFrame:
         """Add ``lang_pred``, its calibrated probability ``score``, and whether that is too low: ``rejected``.
 
         Only the text is read, and all of it. Mixed languages, unknown scripts and a few ambiguous words give low
-        scores. A text that is null or has no letter is ``UNDETERMINED``, with score 0 and rejected. A model that
-        knows no language leaves every text undetermined, but has no ground to reject one with a letter. Ties go to
-        the first language by name. All rows and columns stay, except that columns with the three names are replaced.
-        Nothing is shuffled, and ``docs`` may be empty or a stream.
+        scores. Doubt between two labels of one language, such as 'en' and 'EN', lowers the score but rejects nothing.
+        A text that is null or has no letter is ``UNDETERMINED``, with score 0 and rejected. A model that knows no
+        language leaves every text undetermined, but has no ground to reject one with a letter. Ties go to the first
+        language by name. All rows and columns stay, except that columns with the three names are replaced. Nothing
+        is shuffled, and ``docs`` may be empty or a stream.
         """
         if self.classifier is None:
             lacks_letters = ~valid_text(column(text_col)).rlike(_LETTER)
@@ -56,10 +60,11 @@ class LanguageModel:
         def predict(texts: pa.Array) -> pa.Array:
             probabilities = self.classifier.probabilities(*self.classifier.logits(texts))
             has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-            choices = np.where(has_letter, probabilities.argmax(axis=1), len(self.languages))
+            best = probabilities.argmax(axis=1)
+            is_sure = probabilities.sum(axis=1, where=self.aliases[best]) >= min_confidence
+            names = pa.array([*self.languages, UNDETERMINED]).take(np.where(has_letter, best, len(self.languages)))
             scores = np.where(has_letter, probabilities.max(axis=1), 0)
-            names = pa.array([*self.languages, UNDETERMINED]).take(choices)
-            return struct_array(lang_pred=names, score=scores, rejected=~has_letter | (scores < min_confidence))
+            return struct_array(lang_pred=names, score=scores, rejected=~(has_letter & is_sure))
 
         prediction = map_texts(predict, "lang_pred string, score double, rejected boolean", column(text_col))
         return with_fields(docs, prediction)
@@ -72,42 +77,58 @@ def learn_languages(
     sample_rows: int = 4_000,
     sample_bytes: int = 8 * 2**20,
     steps_per_language: int = 400,
+    max_steps: int = 4_000,
     seed: int = 0,
 ) -> LanguageModel:
     """Train and calibrate a model on a sample of at most ``sample_rows`` whole texts and ``sample_bytes`` bytes.
 
-    The languages share both bounds equally, so raise them for a corpus with many. The sample is drawn by a hash of
-    the text: copies count once, and row order does not matter. Rows without a label or a letter are not drawn, nor
-    is a text that alone exceeds its language's share. With nothing to draw, the model knows no language.
+    Half of each bound is shared equally among the labels, so that rare languages are learned too, and half by their
+    frequency. Training and calibration then restore the corpus's own frequencies, so a stray label weighs no more
+    than it does there. There may be any number of labels; raise the bounds for a corpus with many real languages.
+
+    The sample is drawn by a hash of the text: copies count once, and row order does not matter. Rows without a label
+    or a letter are not drawn, nor is a text that alone exceeds its label's share. With nothing to draw, the model
+    knows no language.
     """
     labelled = docs.select(column(label_col).cast("string").alias("label"), valid_text(column(text_col)).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     sample = sorted(_sample(labelled, sample_rows, sample_bytes, seed))
     if not sample:
-        return LanguageModel((), None)
-    labels, places, texts = (np.array(values, object) for values in zip(*sample))
-    languages, classes = np.unique(labels, return_inverse=True)
-    held_out = (places % _CALIBRATION_EVERY == 0).astype(bool)
-    model = train(texts[~held_out], classes[~held_out], len(languages), steps_per_language * len(languages), seed)
+        return LanguageModel((), None, np.zeros((0, 0), bool))
+    labels, places, texts, in_corpus = (np.array(values, object) for values in zip(*sample))
+    languages, firsts, classes = np.unique(labels, return_index=True, return_inverse=True)
+    in_corpus, held_out = in_corpus[firsts].astype(float), (places % _CALIBRATION_EVERY == 0).astype(bool)
+
+    steps = min(steps_per_language * len(languages), max_steps)
+    drawn_shares = np.bincount(classes[~held_out]) / in_corpus
+    model = train(texts[~held_out], classes[~held_out], len(languages), steps, seed, drawn_shares)
+    confusion = np.eye(len(languages), dtype=np.float32)
     if held_out.any():
-        model = calibrate(model, texts[held_out], classes[held_out], seed)
-    return LanguageModel(tuple(languages), model)
-
-
-def _sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int) -> list[tuple[str, int, str]]:
-    """Each language's texts of least hash, as far as its share reaches, with their places in that order."""
-    sizes = collect_bounded(labelled.groupBy("label").agg(F.approx_count_distinct("text")), MAX_LANGUAGES, "languages")
-    if not sizes:
+        texts, classes = texts[held_out], classes[held_out]
+        n_held_out = np.bincount(classes)[classes]
+        model = calibrate(model, texts, classes, seed, in_corpus[classes] / n_held_out)
+        probabilities = model.probabilities(*model.logits(pa.array(texts, pa.string())))
+        np.add.at(confusion, classes, probabilities / n_held_out[:, None])
+    return LanguageModel(tuple(languages), model, confusion >= _ALIAS_SHARE)
+
+
+def _sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int) -> list[tuple[str, int, str, int]]:
+    """Each label's texts of least hash, as far as its share reaches, with their places and its number of texts."""
+    n_texts = F.greatest(F.approx_count_distinct("text"), F.lit(1)).alias("n_texts")
+    sizes = stored(labelled.groupBy("label").agg(F.count("*").alias("size"), n_texts))
+    n_labels, all_texts = sizes.agg(F.count("*"), F.sum("n_texts")).first()
+    if not n_labels:
         return []
-    row_share, byte_share = max_rows // len(sizes), max_bytes // len(sizes)
+    share = (F.col("n_texts") / all_texts + 1 / n_labels) / 2
+    row_share, byte_share = max_rows * share, max_bytes * share
     # About twice the share passes this first cut, so the window below sorts few texts whatever the corpus holds.
-    rates = F.create_map(*[F.lit(part) for label, size in sizes for part in (label, 2 * row_share / max(size, 1))])
     draw, n_bytes = Draws(["text"], seed).uniform("language sample"), F.octet_length("text")
-    drawn = labelled.where((draw < rates[F.col("label")]) & (n_bytes <= byte_share)).distinct()
+    is_drawn = (draw < 2 * row_share / F.col("n_texts")) & (n_bytes <= byte_share)
+    drawn = join_groups(labelled, sizes, "label", ["text"]).where(is_drawn).distinct()
     in_order = Window.partitionBy("label").orderBy(draw, "text")
     ranked = drawn.withColumns({"place": F.row_number().over(in_order), "used": F.sum(n_bytes).over(in_order)})
     within_share = ranked.where((F.col("place") <= row_share) & (F.col("used") <= byte_share))
-    return [tuple(row) for row in within_share.select("label", "place", "text").collect()]
+    return [tuple(row) for row in within_share.select("label", "place", "text", "n_texts").collect()]
 
 
 @dataclass(frozen=True)
@@ -156,8 +177,20 @@ def subwords(spellings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return result
 
 
-def train(texts: Sequence[str], classes: np.ndarray, n_classes: int, steps: int, seed: int) -> SubwordModel:
-    """Stochastic gradient descent on random passages of the texts, with a rate that falls linearly to zero."""
+def train(
+    texts: Sequence[str],
+    classes: np.ndarray,
+    n_classes: int,
+    steps: int,
+    seed: int,
+    drawn_shares: np.ndarray | float = 1.0,
+) -> SubwordModel:
+    """Stochastic gradient descent on random passages of the texts, with a rate that falls linearly to zero.
+
+    ``drawn_shares`` says what part of each class is among the texts. Its logarithm is added to the logits during
+    training only, so the model learns the odds of the whole corpus (Menon et al., 2021). It has no intercept, and
+    still favours no class for a text of unknown subwords.
+    """
     chance, words = np.random.default_rng(seed), Words(pa.array(texts, pa.string()))
     codes, vocabulary = words.coded()
     spellings = spelled(vocabulary)
@@ -173,7 +206,7 @@ def train(texts: Sequence[str], classes: np.ndarray, n_classes: int, steps: int,
         np.add.at(shares.reshape(-1), passages * len(buckets) + places, 1 / np.bincount(passages)[passages])
 
         hidden = shares @ embeddings[buckets]
-        errors = _softmax(hidden @ weights)
+        errors = _softmax(hidden @ weights + np.log(drawn_shares))
         errors[np.arange(_BATCH_PASSAGES), classes[sources]] -= 1
         embeddings[buckets] -= shares.T @ (rate * errors @ weights.T)
         weights -= rate / _BATCH_PASSAGES / _DIMENSIONS * hidden.T @ errors
@@ -183,13 +216,18 @@ def train(texts: Sequence[str], classes: np.ndarray, n_classes: int, steps: int,
     return SubwordModel(np.ascontiguousarray((embeddings @ basis.astype(np.float32)).T), reduced_weights)
 
 
-def calibrate(model: SubwordModel, texts: Sequence[str], classes: np.ndarray, seed: int) -> SubwordModel:
-    """The model with the temperature that best predicts passages of all lengths from texts it was not trained on."""
+def calibrate(
+    model: SubwordModel, texts: Sequence[str], classes: np.ndarray, seed: int, weights: np.ndarray | None = None
+) -> SubwordModel:
+    """The model with the temperature that best predicts passages of all lengths from texts it was not trained on.
+
+    ``weights`` says how many texts of the corpus each of these stands for.
+    """
     chance, words = np.random.default_rng(seed), Words(pa.array(texts, pa.string()))
-    sources, firsts, lengths = _draw_passages(words, _CALIBRATION_PASSAGES, _CALIBRATION_WORDS, chance)
+    sources, firsts, lengths = _draw_passages(words, _CALIBRATION_PASSAGES, _CALIBRATION_WORDS, chance, weights)
     logits, evidence = model.logits(pa.array(words.passages(firsts, firsts + lengths)))
     # Smoothed targets keep the temperature finite when no passage is misjudged.
-    targets = np.eye(logits.shape[1])[classes[sources]] + 1 / _CALIBRATION_PASSAGES / logits.shape[1]
+    targets = (classes[sources, None] == np.arange(logits.shape[1])) + 1 / _CALIBRATION_PASSAGES / logits.shape[1]
 
     def loss(candidate: SubwordModel) -> float:
         return -(targets * np.log(candidate.probabilities(logits, evidence) + 1e-300)).sum()
@@ -202,9 +240,11 @@ def calibrate(model: SubwordModel, texts: Sequence[str], classes: np.ndarray, se
     return min(candidates, key=loss)
 
 
-def _draw_passages(words: Words, n: int, longest: int, chance: np.random.Generator) -> tuple[np.ndarray, ...]:
+def _draw_passages(
+    words: Words, n: int, longest: int, chance: np.random.Generator, weights: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
     """The text, first word and length of ``n`` random passages, with lengths uniform on a logarithmic scale."""
-    sources = chance.integers(len(words.counts), size=n)
+    sources = chance.choice(len(words.counts), n, p=None if weights is None else weights / weights.sum())
     lengths = np.minimum((longest ** chance.random(n)).astype(np.int64), words.counts[sources])
     return sources, words.offsets[sources] + chance.integers(words.counts[sources] - lengths + 1), lengths
 

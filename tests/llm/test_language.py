@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.llm import jobs
-from fieldbench.llm.language import calibrate, learn_languages, train
+from fieldbench.llm.language import LanguageModel, SubwordModel, calibrate, learn_languages, train
+from fieldbench.llm.words import STEP
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import table_rows, tuples
 
@@ -48,6 +49,51 @@ def test_nothing_to_learn_from_and_nothing_to_judge(spark, labelled, model):
     assert tuples(only.identify(documents(spark, ["kiri"]))) == [(0, "kiri", "blom", 1, False)]
 
 
+@pytest.mark.parametrize(
+    "relabel",
+    [
+        lambda n, language: "KIRI" if language == "kiri" and n % 10 == 0 else language,
+        lambda n, language: "KIRI" if language == "kiri" and n % 2 == 0 else language,
+        lambda n, language: f"stray {n // 50 % 20}" if n % 50 == 0 else language,
+    ],
+    ids=["a tenth aliased", "half aliased", "2% stray"],
+)
+def test_untidy_labels_cost_no_language_its_documents(spark, relabel):
+    sizes = dict(zip(SYLLABLES, (3_000, 1_500, 500)))
+    rows = [(prose(n, 80, own), relabel(n, own), own) for own, size in sizes.items() for n in range(size)]
+    docs = spark.createDataFrame(pd.DataFrame(rows, columns=["text", "lang", "truth"]))
+    found = learn_languages(docs, sample_rows=1_000, max_steps=1_600).identify(docs).drop("text").toPandas()
+    assert found.groupby("truth").rejected.mean().max() < 0.01
+    assert (found.lang_pred.str.lower() == found.truth).mean() > 0.99
+    assert found.score.mean() == pytest.approx((found.lang_pred == found.lang).mean(), abs=0.05)
+
+
+def test_there_may_be_any_number_of_labels(spark):
+    rows = [(prose(n, 30, own), own if n >= 500 else f"{own} {n}") for own in SYLLABLES for n in range(4_000)]
+    docs = spark.createDataFrame(pd.DataFrame(rows, columns=["text", "lang"]))
+    model = learn_languages(docs, sample_rows=2_000, max_steps=600)
+    found = model.identify(documents(spark, [prose("new", 50, own) for own in SYLLABLES]))
+    assert tuples(found.select("lang_pred", "rejected")) == [(own, False) for own in SYLLABLES]
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    classifier, texts = model.classifier, ["Kiri, TAMO 12 blo", "ДОРА ång ki", "sa"]
+    expected = []
+    for text in texts:
+        spellings = [f" {word} ".encode() for word in text.lower().replace(",", "").split() if word.isalpha()]
+        grams = [word[at : at + n] for word in spellings for n in range(2, 6) for at in range(len(word) - n + 1)]
+        buckets = [int.from_bytes(gram) * int(STEP) % 2**64 >> 46 for gram in grams]
+        logits = classifier.embeddings[:, buckets].mean(axis=1) @ classifier.weights
+        odds = np.exp(logits * classifier.sharpness * len(grams) / (len(grams) + classifier.half_evidence))
+        expected.append((model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-4)))
+    assert tuples(model.identify(documents(spark, texts)).select("lang_pred", "score")) == expected
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    undecided = LanguageModel(("a", "b"), SubwordModel(np.zeros((1, 2**18)), np.ones((1, 2))), np.eye(2, dtype=bool))
+    assert tuples(undecided.identify(documents(spark, ["kiri"]))) == [(0, "kiri", "a", 0.5, True)]
+
+
 def test_scores_of_single_words_are_calibrated(sample_data):
     table = pd.DataFrame(table_rows(sample_data, "documents"))
     texts, classes = table.text.tolist(), np.unique(table.lang, return_inverse=True)[1]
