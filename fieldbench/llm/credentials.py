@@ -51,6 +51,9 @@ def looks_random(value: str) -> bool:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _ACCOUNT_NAMES = r"user(?:_?name|_?id)?|login|\buid|client_?id|app_?id|account_?(?:name|s?id)|access_?key_?id"
 _PASSWORD_NAMES = r"password|passwd|pwd|passphrase|secret(?:_access)?(?:_?key)?|token|api_?key|account_?key"
+_ADDRESS = r"[a-z0-9.-]+(?::[0-9]+)?"
+# The search for an '@' must end where the next match can begin, or a text of many hosts would be read once for each.
+_URL_LOGIN, _BARE_LOGIN = r"://(?:[^\s/@=]+@)?", r"(?:[^\s/@=:]+(?::[^\s/@=:]*)?@)?"
 DETECTORS = (
     Detector(
         "assign",
@@ -74,7 +77,7 @@ DETECTORS = (
     Detector(
         "endpoint",
         ENDPOINT,
-        rf"(?i)(?:(?:host(?:name)?|server|endpoint){_IS}(?:[a-z]+://)?|://)(?:[^\s/@=]+@)?([a-z0-9.-]+(?::[0-9]+)?)",
+        rf"(?i)(?:(?:host(?:name)?|server|endpoint){_IS}(?:[a-z]+{_URL_LOGIN}|{_BARE_LOGIN})|{_URL_LOGIN})({_ADDRESS})",
         (SECRET,),
     ),
 )
@@ -91,7 +94,7 @@ def find_secrets(text: Column, detectors: Sequence[Detector] = DETECTORS, reach:
     Positions count code points from 0, with the end excluded. ``partner`` is the start of the part that vouches for a
     weak one, and null for a strong one. Parts are ordered by start, then by their detector's place in the list.
 
-    Texts are scanned whole at any length, and a null or empty one has no parts. No scope spans two documents, so the
+    Texts are scanned whole in linear time, and a null or empty one has no parts. No scope spans two documents, so the
     parts are joined in the task that found them and nothing is shuffled. Every row is handled by itself, so repeated
     rows, other columns and empty tables need no rule.
     """

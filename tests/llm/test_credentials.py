@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldbench.llm import jobs
-from fieldbench.llm.credentials import find_secrets, mask_secrets
+from fieldbench.llm.credentials import DETECTORS, SECRET, Part, find_secrets, link_parts, mask_secrets
 from tests.llm.corpus import documents, plan_of, prose
 from tests.support import assert_rows, deliver, tuples
 
@@ -81,3 +83,38 @@ def test_masking(spark):
     assert_rows(
         masked.withColumn("left", find_secrets(F.col("text"))), [(n, text, []) for n, (_, text) in enumerate(cases)]
     )
+
+
+@pytest.mark.parametrize("detector", DETECTORS, ids=lambda detector: detector.kind)
+def test_no_repetitive_text_makes_a_detector_rescan_it(detector):
+    units = [*"host:a, host: server=a:b ://a ://a: ://: token: pwd=$ user:@ a AKIA".split(), "token "]
+    started = time.process_time()
+    for unit in units:
+        re.findall(detector.pattern, "0123456789abcdef " + unit * (2**18 // len(unit)), re.ASCII)
+    assert time.process_time() - started < 10
+
+
+def test_a_megabyte_of_hosts_after_a_token(spark):
+    text = "0123456789abcdef host=ada:pw@db.example " + "host:a," * 150_000
+    ((parts,),) = tuples(documents(spark, [text]).select(find_secrets(F.col("text"))))
+    assert [text[part["start"] : part["end"]] for part in parts] == ["0123456789abcdef", "db.example", *["a"] * 39]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_linking_equals_trying_all_pairs(seed):
+    chance, reach = random.Random(seed), 15
+    starts = sorted(chance.sample(range(1_000), 60))
+    parts = [Part(start, start + chance.randint(1, 12), start // 200, chance.choice(DETECTORS)) for start in starts]
+    parts = [part for part in parts if part.end // 200 == part.scope]
+    strong = [part for part in parts if not part.detector.needs]
+
+    def vouchers(part: Part) -> list[int]:
+        if part.detector.role in [own.detector.role for own in strong if own.start < part.start < part.end <= own.end]:
+            return []
+        near = [own for own in parts if own.scope == part.scope and own.start - reach <= part.end]
+        near = [own for own in near if part.start <= own.end + reach and own.detector.role in part.detector.needs]
+        return [own.start for own in near if own.detector.role != SECRET or own in strong or vouchers(own)]
+
+    linked = dict(link_parts(parts, reach))
+    assert list(linked) == [part for part in parts if part in strong or vouchers(part)]
+    assert all(partner in ([None] if part in strong else vouchers(part)) for part, partner in linked.items())
