@@ -12,6 +12,7 @@ import hashlib
 import re
 import time
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -24,8 +25,8 @@ from pyspark.sql.types import StructType
 
 from fieldbench.functions.columns import column
 from fieldbench.llm.batches import SLICE_BYTES, slices
-from fieldbench.llm.tables import attach, join_groups, stored
-from fieldbench.runtime import run_name, spread
+from fieldbench.llm.tables import ROWS_PER_SALT, attach, join_groups, stored
+from fieldbench.runtime import in_parallel, run_name, spread
 from fieldbench.sources.files import Folder, literal_path
 
 CAPTURE_COLUMNS = ("capture_id", "target_uri", "captured_at", "http_head", "payload")
@@ -60,10 +61,10 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 1_
     Of the captures whose payloads have the same SHA-1 and at least ``min_revisit_bytes``, the one with the greatest
     id is the response and the others are revisits of it. Only headers are shuffled by digest; payloads never gather.
 
-    A null id is the least, and equal ids are ordered by URI and date. Repeated rows give repeated records. Null bytes
-    count as empty, a null date as the time of writing and a null or empty URI as ``NO_URI``. Spaces and control
-    characters in a URI or date are percent-encoded. Payloads are written whole and other columns are ignored. No
-    captures give a folder without records.
+    A null id is the least, and equal ids are ordered by URI and date. Repeated rows give records that differ only in
+    their record id; if there are any, the payloads are shuffled too. Null bytes count as empty, a null date as the
+    time of writing and a null or empty URI as ``NO_URI``. Spaces and control characters in a URI or date are
+    percent-encoded. Payloads are written whole and other columns are ignored. No captures give no records.
     """
     nothing, now = F.lit(b""), time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     records = spread(captures.select(*CAPTURE_COLUMNS)).withColumns(
@@ -74,24 +75,31 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 1_
             "payload": F.coalesce("payload", nothing),
         }
     )
-    records = records.withColumn("digest", F.sha1("payload")).withColumn("record_id", _record_id(run_name()))
+    record_id = _record_id(F.lit(run_name()), "capture_id", "target_uri", "captured_at", F.sha1("http_head"), "digest")
+    records = records.withColumn("digest", F.sha1("payload")).withColumn("record_id", record_id)
 
     identity = F.struct("capture_id", "target_uri", "captured_at", "record_id").alias("own")
-    headers = stored(records.where(F.octet_length("payload") >= min_revisit_bytes).select("digest", identity))
+    headers = stored(records.select("digest", identity, F.octet_length("payload").alias("n_bytes")))
+    repeated = stored(headers.groupBy("own.record_id").count().where(F.col("count") > 1))
+    headers = headers.where(F.col("n_bytes") >= min_revisit_bytes)
     originals = headers.groupBy("digest").agg(F.count("*").alias("size"), F.max("own").alias("original"))
     copies = join_groups(headers, stored(originals.where(F.col("size") > 1)), "digest", ["own"])
     revisits = copies.where(F.col("own.record_id") != F.col("original.record_id"))
     revisits = revisits.select("own.record_id", "original").distinct()
-    decided = attach(records, F.col("record_id"), stored(revisits), "revisit")
+    has_repeats = not repeated.isEmpty()
+    distinct = records.dropDuplicates(["record_id"]) if has_repeats else records
+    decided = attach(distinct, F.col("record_id"), stored(revisits), "revisit")
     decided = decided.withColumn("original", F.col("revisit.original")).drop("revisit")
+    if has_repeats:
+        decided = _numbered_repeats(decided, repeated)
 
     # Spark's text writer commits a task's file only if the task succeeds, on any file system. It copies bytes as they
     # are and ends each row with a separator, which here supplies the last byte of the row's gzip member.
     members = decided.mapInArrow(_open_members, "member binary").select(F.col("member").cast("string"))
     members.write.text(folder, compression="none", lineSep="\0")
     files = Folder(captures.sparkSession, folder)
-    for name in files.children(""):
-        files.rename(name, name.removesuffix(".txt") + ".warc.gz")
+    renames = [partial(files.rename, name, name.removesuffix(".txt") + ".warc.gz") for name in files.children("")]
+    in_parallel(captures.sparkSession, renames)
 
 
 def read_archives(spark: SparkSession, folder: str, salvage: bool = False) -> DataFrame:
@@ -168,13 +176,23 @@ def restore_captures(records: DataFrame) -> DataFrame:
     revisits = stored(records.where(F.col("record_type") == "revisit").select("stated_digest", *CAPTURE_COLUMNS[:-1]))
     payloads = responses.select(F.sha1("payload").alias("stated_digest"), "payload").dropDuplicates(["stated_digest"])
     wanted = revisits.groupBy("stated_digest").agg(F.count("*").alias("size")).join(payloads, "stated_digest")
-    restored = join_groups(revisits, stored(wanted), "stated_digest", ["capture_id", "target_uri", "captured_at"])
+    restored = join_groups(revisits, stored(wanted), "stated_digest", revisits.columns, is_partial=True)
     return responses.select(*CAPTURE_COLUMNS).union(restored.select(*CAPTURE_COLUMNS))
 
 
-def _record_id(run: str) -> Column:
-    """A name-based UUID: new in every run, but the same when a task is retried."""
-    name = F.md5(F.to_json(F.struct(F.lit(run), "capture_id", "target_uri", "captured_at", "digest")))
+def _numbered_repeats(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each distinct record as often as ``repeated`` counts it. Its further copies get ids of their own."""
+    n_copies, batch = F.coalesce("count", F.lit(1)), F.col("batch")
+    batches = F.explode(F.sequence(F.lit(0), n_copies - 1, F.lit(ROWS_PER_SALT)))
+    counted = records.join(repeated, "record_id", "left").withColumn("batch", batches).repartition("record_id", "batch")
+    copies = counted.withColumn("copy", F.explode(F.sequence(batch, F.least(batch + ROWS_PER_SALT, n_copies) - 1)))
+    record_id = F.when(F.col("copy") == 0, F.col("record_id")).otherwise(_record_id("record_id", "copy"))
+    return copies.withColumn("record_id", record_id).select(records.columns)
+
+
+def _record_id(*parts: Column | str) -> Column:
+    """A name-based UUID, which stays the same when a task is retried."""
+    name = F.md5(F.to_json(F.struct(*parts)))
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 

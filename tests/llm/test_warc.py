@@ -68,6 +68,20 @@ def test_binary_captures_survive_a_round_trip(spark, tmp_path):
     assert_rows(resolved, [(None, 2, 2304), (1, 2, 2304), (1, 2, 2304), (2, None, 2304), (3, None, 5)])
 
 
+def test_repeated_rows_get_ids_of_their_own_and_revisits_equal_a_dictionary(spark, tmp_path):
+    payloads = [b"a" * 1_000, b"b" * 1_500, b"c" * 999]
+    rows = [(n % 10, "http://a.example/", "2024-03-05T12:00:00Z", b"", payloads[n % 10 % 3]) for n in range(25)]
+    rows += [rows[2]] * 1_200
+    warc.write_archives(spark.createDataFrame(rows, CAPTURES), str(tmp_path / "out"))
+    records = warc.read_archives(spark, str(tmp_path / "out"))
+    last = {payload: n for n, *_, payload in sorted(rows) if len(payload) >= 1_000}
+    expected = [(n, last[payload] if last.get(payload, n) != n else None) for n, *_, payload in rows]
+    assert_rows(warc.resolve_revisits(records).select("capture_id", "original_capture_id"), expected)
+    found = tuples(records.select("record_id", "capture_id", "refers_to_record"))
+    capture_of = {record_id: capture_id for record_id, capture_id, _ in found}
+    assert len(capture_of) == len(rows) and {(n, capture_of.get(target)) for _, n, target in found} == set(expected)
+
+
 def test_damage_and_revisits_without_an_original_are_reported(spark, tmp_path):
     def record(kind: str, block: bytes) -> bytes:
         return gzip.decompress(compressed_record({"WARC-Type": kind, "WARC-Payload-Digest": "sha1:" + "0" * 40}, block))
