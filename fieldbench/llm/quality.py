@@ -172,7 +172,8 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, strata: Sequence[str]
     """Add ``base_failed``, the names of the ``broken_rules``, and whether the document is ``kept``: neither holds.
 
     A ratio equal to its cutoff passes. Only the base rules apply in a stratum without cutoffs, and a null or empty
-    text fails them. All rows and columns stay, except that columns with the three names are replaced.
+    text fails them. All rows and columns stay, except that columns with the three names are replaced. Repeated rows
+    get the same verdict, and no rows give no rows.
     """
     rows = measured.select(
         column(id_col).alias("id"),

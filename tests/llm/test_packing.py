@@ -17,6 +17,24 @@ def test_the_cheapest_size_is_opened_and_then_shrunk():
     assert best_fit([6, 6, 6], {6: 9, 10: 10})[2] == [6, 6, 6]
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_best_fit_equals_scanning_all_bins(seed):
+    sizes = sorted(np.random.default_rng(seed).integers(1, 17, 80).tolist(), reverse=True)
+    capacities, loads, last_used, bins, offsets = [], [], [], [], []
+    for item, size in enumerate(sizes):
+        fitting = [(room - load, -last_used[n], n) for n, (room, load) in enumerate(zip(capacities, loads))]
+        *_, chosen = min((entry for entry in fitting if entry[0] >= size), default=[len(loads)])
+        if chosen == len(loads):
+            per_token = {room: cost / min(room, sum(sizes[item:])) for room, cost in COSTS.items() if room >= size}
+            capacities.append(min(per_token, key=per_token.get))
+            loads, last_used = [*loads, 0], [*last_used, 0]
+        bins.append(chosen)
+        offsets.append(loads[chosen])
+        loads[chosen], last_used[chosen] = loads[chosen] + size, item
+    shrunk = [min((room for room in COSTS if room >= load), key=COSTS.get) for load in loads]
+    assert best_fit(sizes, COSTS) == (bins, offsets, shrunk)
+
+
 def test_every_token_is_placed_once_with_little_padding(spark, like_a_cluster):
     lengths = np.random.default_rng(0).lognormal(6, 1.2, 3000).astype(int) + 1
     table = spark.createDataFrame(enumerate(lengths.tolist()), "doc_id bigint, n_tokens bigint")
