@@ -18,8 +18,7 @@ _ROW_BYTES = 256
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive row ranges of about ``SLICE_BYTES``. A text is never cut, however long it is."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    for start, stop in pairwise(run_bounds(np.cumsum(sizes) // SLICE_BYTES)):
+    for start, stop in pairwise(run_bounds(np.cumsum(_row_bytes(texts)) // SLICE_BYTES)):
         yield slice(start, stop)
 
 
@@ -56,6 +55,26 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, payload: str) -> I
         yield pa.concat_batches(held)
 
 
+def shards(batches: Iterable[pa.RecordBatch], payload: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Gather consecutive rows until the size of their ``payload`` reaches ``max_bytes``. No row is cut."""
+    held, room = [], max_bytes
+    for batch in batches:
+        used, start = offsets_of(_row_bytes(batch[payload])), 0
+        while start < len(batch):
+            stop = min(int(np.searchsorted(used, used[start] + room)), len(batch))
+            held.append(batch[start:stop])
+            room, start = room - (used[stop] - used[start]), stop
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], max_bytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _row_bytes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """Where each run of rows that are equal in all columns starts, followed by the number of rows."""
     is_start = np.ones(len(columns[0]) + 1, bool)

@@ -42,3 +42,53 @@ WITH texts AS (
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
 FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+_LOWERED_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex({_LOWERED_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), starts AS (
+    SELECT lang, unnest(words) AS w1, unnest(words[2:]) AS w2, unnest(words[3:]) AS w3 FROM pieces
+), counts AS (
+    SELECT lang, phrase, count(*) AS f FROM (
+        SELECT lang, unnest(['', w1, w1 || ' ' || w2, w1 || ' ' || w2 || ' ' || w3]) AS phrase FROM starts
+    ) WHERE phrase IS NOT NULL GROUP BY ALL HAVING f >= 10
+), cuts AS (
+    SELECT lang, phrase, a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS tail
+    FROM (SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest([1, 2]) AS k FROM counts)
+    WHERE k < len(words)
+), longer AS (
+    SELECT lang, part AS phrase, max(a) AS f FROM (SELECT lang, a, unnest([head, tail]) AS part FROM cuts) GROUP BY ALL
+), scored AS (
+    SELECT c.lang, c.phrase, a, h.f AS l, t.f AS r, total.f AS n,
+           (1000000::HUGEINT * a * a // (h.f::HUGEINT * t.f))::BIGINT AS score
+    FROM cuts c JOIN counts h ON h.lang = c.lang AND h.phrase = head
+    JOIN counts t ON t.lang = c.lang AND t.phrase = tail JOIN counts total ON total.lang = c.lang AND total.phrase = ''
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored LEFT JOIN longer USING (lang, phrase) WHERE 100 * coalesce(f, 0) < 50 * a QUALIFY rank <= 2000"""
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), sizes AS (
+    SELECT doc_id, count(*) OVER () AS n_docs, 25 + (75 * sum(tf) * n_docs) // sum(sum(tf)) OVER () AS m
+    FROM postings GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT max(n_docs) FROM sizes) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term
+), scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark))
+    JOIN weights USING (term) JOIN postings USING (term) JOIN sizes USING (doc_id) GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored QUALIFY rank <= 10"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,6 +69,13 @@ class Words:
         return [data[start:end] for start, end in zip(self.starts[firsts].tolist(), self.ends[stops - 1].tolist())]
 
 
+def folded(texts: pa.Array, breaks: bytes) -> pa.Array:
+    """The texts with A to Z in lower case, and a newline in place of each of the ASCII characters in ``breaks``."""
+    old, new = string.ascii_uppercase.encode() + breaks, string.ascii_lowercase.encode() + b"\n" * len(breaks)
+    data, offsets = bytes_of(texts)
+    return binary_array(np.frombuffer(data.tobytes().translate(bytes.maketrans(old, new)), np.uint8), offsets)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]

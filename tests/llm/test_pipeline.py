@@ -1,6 +1,11 @@
+import os
+
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+
 import corpus_pipeline
 from fieldbench.llm import jobs
-from tests.llm.corpus import SYLLABLES, prose
+from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import assert_rows, stored_rows, tuples
 from tests.test_executor_loss import losing_executor_state
 
@@ -24,7 +29,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     ]
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, rejected string, n_words int"
     spark.createDataFrame([*rows, rows[5]], schema).write.parquet(str(tmp_path / "in" / "documents.parquet"))
-    packed = corpus_pipeline.run(spark, str(tmp_path / "in"), str(tmp_path)).toPandas()
+    packed = corpus_pipeline.run(spark, str(tmp_path / "in"), str(tmp_path), with_sequences=True).toPandas()
 
     ids = dict(zip(special, range(len(clean), len(rows))))
     written = [stored_rows(tmp_path / name) for name, _ in corpus_pipeline.STAGES]
@@ -38,6 +43,23 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert final[ids["leaks"]][1:3] == (prose("leak", 60) + " token=[REDACTED]", "kiri")
     assert set(packed.doc_id) == set(final) and (packed.doc_id == ids["long"]).sum() > 1
 
+    counts = {row.pop("lang"): list(row.values()) for row in stored_rows(tmp_path / "stage_counts")}
+    assert counts == {"kiri": [27, 26, 25, 24, 24], "blom": [20] * 5, "дора": [20] * 5, None: [2, 0, 0, 0, 0]}
+    sequences = {row["sequence_id"]: row["token_ids"] for row in stored_rows(tmp_path / "sequences")}
+    encoder = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], jobs.MODEL_FILE))
+    for doc_id, pieces in packed.sort_values("token_start").groupby("doc_id"):
+        parts = [sequences[own.sequence_id][own.sequence_offset :][: own.n_tokens] for own in pieces.itertuples()]
+        assert sum(parts, []) == encoder.encode(final[doc_id][1], add_bos=True, add_eos=True)
+
+
+def test_a_length_column_is_refreshed_only_if_it_came_in_as_a_number(spark):
+    # The token is made up for the test.
+    docs, masked = documents(spark, ["token=0123456789abcdef"]), (0, "token=[REDACTED]")
+    cases = [({}, masked), ({"n_chars": F.lit("mine")}, (*masked, "mine")), ({"n_chars": F.lit(22)}, (*masked, 16))]
+    for columns, expected in cases:
+        result = corpus_pipeline.mask_credentials(spark, docs.withColumns(columns), ".")
+        assert tuples(result) == [expected] and result.dtypes == docs.withColumns(columns).dtypes
+
 
 def test_without_labels_only_documents_without_letters_go(spark):
     rows = [(1, "kiri", None), (2, "123", None), (3, None, None)]
