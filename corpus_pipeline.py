@@ -1,18 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept and the folder of the input tables. All but the
-last return documents with the columns that they were given. Nulls, empty and very long texts, repeated rows, further
-columns and empty tables are treated as each stage's operator describes.
+last return documents with the columns that they were given, whatever further columns these have. Every stage reads
+texts whole at any length, and gives no rows for no rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from fieldbench import cli
 from fieldbench.llm.credentials import mask_secrets
-from fieldbench.llm.jobs import pack_documents
+from fieldbench.llm.jobs import pack_documents, write_sequences
 from fieldbench.llm.language import UNDETERMINED, learn_languages
 from fieldbench.llm.near_duplicates import drop_near_duplicates
 from fieldbench.llm.repeated_passages import remove_repeats
@@ -23,31 +24,45 @@ from fieldbench.sources.files import literal_path
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's own languages rejects, and fill in missing ``lang`` values.
 
-    Texts that are null or have no letter always go. If no document is labelled, all others stay.
+    Texts that are null or have no letter always go. If no document is labelled, all others stay. Of equally likely
+    languages the first by name is filled in. Repeated rows stay or go together.
     """
     identified = learn_languages(docs).identify(spread(_boxed(docs))).where(~F.col("rejected"))
     return _unboxed(identified, lang=F.coalesce("document.lang", F.nullif("lang_pred", F.lit(UNDETERMINED))))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id in each class of near duplicates."""
+    """Keep the document of least id in each class of near duplicates.
+
+    Rows with a null id or text stay, empty texts are copies of each other, and the repeated rows of a kept id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the 50-word passages that a document of smaller id has too, and drop documents that lose every word."""
+    """Cut out the 50-word passages that a document of smaller id has too, and drop documents that lose every word.
+
+    Null and empty texts and rows without an id stay as they are. Rows of equal id take nothing from each other.
+    A numeric ``n_chars`` is brought up to date.
+    """
     cut = remove_repeats(_boxed(docs))
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _with_new_text(left)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the parts of credentials by a mask. Every document stays."""
+    """Replace the parts of credentials by a mask, once where they overlap.
+
+    Every row stays, also a repeated one, and null and empty texts are unchanged. A numeric ``n_chars`` is updated.
+    """
     return _with_new_text(spread(_boxed(docs)).withColumn("text", mask_secrets(F.col("text"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences; one row per placed piece."""
+    """Place every document's tokens in training sequences; one row per placed piece.
+
+    A null or empty text has its begin and end token. Repeated rows count once, and equal lengths go in order of id.
+    """
     return pack_documents(docs)
 
 
@@ -60,14 +75,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each one's result is written under its name and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, with_sequences: bool = False) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each one's result is written under its name and read back.
+
+    Also writes ``stage_counts``: how many documents of each language came in, and how many each stage left.
+    ``with_sequences`` makes the last stage write the training sequences themselves, with their token ids.
+    """
     folder = output_dir or new_run_folder(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{literal_path(sf_dir)}/documents.parquet")
+    seen, last = docs.select(F.lit("input").alias("stage"), "lang"), STAGES[-1][0]
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+        result = write_sequences(docs, folder) if with_sequences and name == last else stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{literal_path(folder)}/{name}")
+        if name != last:
+            seen = seen.union(docs.select(F.lit(name), "lang"))
+    counts = [F.count_if(F.col("stage") == name).alias(name) for name in ["input", *dict(STAGES[:-1])]]
+    seen.groupBy("lang").agg(*counts).write.parquet(f"{folder}/stage_counts")
     return docs
 
 
@@ -84,7 +108,12 @@ def _unboxed(boxed: DataFrame, **changes: Column) -> DataFrame:
 
 
 def _with_new_text(boxed: DataFrame) -> DataFrame:
-    return _unboxed(boxed, n_chars=F.length("text").cast("bigint"))
+    lengths = {
+        field.name: F.length("text").try_cast(field.dataType)
+        for field in boxed.schema["document"].dataType
+        if field.name == "n_chars" and isinstance(field.dataType, NumericType)
+    }
+    return _unboxed(boxed, **lengths)
 
 
 if __name__ == "__main__":
