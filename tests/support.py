@@ -1,14 +1,19 @@
 """Building small input tables, and comparing results."""
 
 import math
+import threading
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +35,37 @@ def cluster_like(spark):
             spark.conf.unset(name)
 
 
+@contextmanager
+def largest_join_keys():
+    """Gives a list that gets, for every salted join, the most rows that share one key and salt."""
+    sizes, join = [], DataFrame.join
+
+    def measured_join(rows, other, on=None, how=None):
+        if isinstance(on, list) and isinstance(on[-1], str) and on[-1] == "_salt":
+            sizes.append(rows.groupBy(*on).count().agg(F.max("count")).first()[0] or 0)
+        return join(rows, other, on, how)
+
+    with mock.patch.object(DataFrame, "join", measured_join):
+        yield sizes
+
+
+@contextmanager
+def counting_fits(stop_after: float = math.inf):
+    """Gives a list that gets the number of trees of every forest fit. Those after ``stop_after`` fail instead."""
+    fits, fit = [], RandomForestRegressor.fit
+
+    def counted_fit(learner, rows):
+        with lock:
+            if len(fits) >= stop_after:
+                raise InterruptedError
+            fits.append(learner.getNumTrees())
+        return fit(learner, rows)
+
+    lock = threading.Lock()
+    with mock.patch.object(RandomForestRegressor, "fit", counted_fit):
+        yield fits
+
+
 def deliver(folder, **tables) -> str:
     """Add a file of rows to each named table. Rows are dicts, and columns they leave out are null."""
     for name, rows in tables.items():
