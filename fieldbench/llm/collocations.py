@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from fieldbench.functions.columns import column
 from fieldbench.llm.batches import bytes_of, offsets_of, run_bounds, shards, valid_text
 from fieldbench.llm.language import UNDETERMINED
-from fieldbench.llm.tables import join_groups, stored
+from fieldbench.llm.tables import stored
 from fieldbench.llm.words import STEP, Words, folded, mix
+from fieldbench.operators.skew import join_groups
 from fieldbench.runtime import spread
 
 # No phrase reaches across one of these characters.

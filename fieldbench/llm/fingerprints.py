@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import bind, column
 from fieldbench.llm.batches import valid_text
-from fieldbench.llm.tables import join_groups, stored
+from fieldbench.llm.tables import stored
 from fieldbench.llm.words import SPACE_PATTERN
+from fieldbench.operators.skew import join_groups
 from fieldbench.runtime import spread
 
 _GREATEST_HASH, _HEX_DIGITS = 2**63 - 1, 16

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from fieldbench.functions.columns import column
 from fieldbench.functions.draws import Draws
 from fieldbench.llm.batches import bytes_of, map_texts, offsets_of, range_sums, ranges, struct_array, valid_text
-from fieldbench.llm.tables import join_groups, stored, with_fields
+from fieldbench.llm.tables import stored, with_fields
 from fieldbench.llm.words import STEP, Words
+from fieldbench.operators.skew import join_groups
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column
 from fieldbench.llm.batches import binary_array, bytes_of, offsets_of, run_bounds, shards, slices, valid_text
-from fieldbench.llm.tables import join_groups, stored
+from fieldbench.llm.tables import stored
 from fieldbench.llm.words import Words, folded
 from fieldbench.operators.ordering import top_k
+from fieldbench.operators.skew import join_groups
 from fieldbench.runtime import spread
 
 INDEX_SCHEMA = "shard bigint, term string, n_docs bigint, n_uses bigint, postings binary"

@@ -32,8 +32,9 @@ from fieldbench.llm.batches import (
     valid_text,
     whole_groups,
 )
-from fieldbench.llm.tables import attach, join_groups, scratch_name, stored
+from fieldbench.llm.tables import stored
 from fieldbench.llm.words import STEP, Words, mix, window_hashes
+from fieldbench.operators.skew import attach, join_groups, scratch_name
 from fieldbench.runtime import spread
 
 # A similarity that misses the threshold by no more than this is taken to equal it.

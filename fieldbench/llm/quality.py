@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from fieldbench.functions.columns import column
 from fieldbench.functions.draws import Draws
 from fieldbench.llm.batches import binary_array, map_texts, range_sums, struct_array
-from fieldbench.llm.tables import join_groups, stored, with_fields
+from fieldbench.llm.tables import stored, with_fields
 from fieldbench.llm.words import Words, window_ranks
+from fieldbench.operators.skew import join_groups
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8

@@ -33,8 +33,9 @@ from fieldbench.llm.batches import (
     valid_text,
     whole_groups,
 )
-from fieldbench.llm.tables import attach, join_groups, scratch_name, stored, with_fields
+from fieldbench.llm.tables import stored, with_fields
 from fieldbench.llm.words import WORD_PATTERN, Words, window_hashes, window_minima, window_ranks
+from fieldbench.operators.skew import attach, join_groups, scratch_name
 from fieldbench.runtime import spread
 
 # The length of the minimisers in the first and the second partitioning, as shares of a window.

@@ -1,26 +1,13 @@
-"""Lineage cuts and joins for tables in which one key may hold a large share of the rows."""
+"""Lineage cuts and column helpers that the corpus operators share."""
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbench.functions.columns import column
+from fieldbench.operators.skew import scratch_name
 from fieldbench.runtime import checkpoint
 
-ROWS_PER_SALT = 1_000
-# Only the largest groups are salted, which bounds their list. Any other group holds under 1/100,000 of the rows.
-MAX_SALTED_KEYS = 100_000
-# The greatest size, in 64-bit words, of the bitmap that ``attach`` broadcasts.
-BITMAP_WORDS = 2**20
-# What a broadcast row takes besides its values.
-_ROW_BYTES = 8
-# The suffixes of Spark's size settings.
-_UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-
 
 def stored(df: DataFrame) -> DataFrame:
     """``checkpoint(df)``, after which the executors may drop the shuffle files that led to it."""
@@ -29,84 +16,9 @@ def stored(df: DataFrame) -> DataFrame:
     return result
 
 
-def scratch_name() -> str:
-    """A column name that no caller's table has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def with_fields(df: DataFrame, struct: Column, **names: str) -> DataFrame:
     """Evaluate ``struct`` once and add its fields as columns, replacing namesakes; ``names`` renames fields."""
     scratch = scratch_name()
     df = df.withColumn(scratch, struct)
     fields = {names.get(name, name): F.col(scratch)[name] for name in df.schema[scratch].dataType.names}
     return df.withColumns(fields).drop(scratch)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table, as measured, is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    A negative threshold turns broadcasts off, and then the table is not read.
-    """
-    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch("(-?[0-9]+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    max_bytes = int(amount) * _UNIT_BYTES[unit]
-    if max_bytes < 0:
-        return False
-    ((n_bytes,),) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_BYTES)).collect()
-    return (n_bytes or 0) <= max_bytes
-
-
-def attach(df: DataFrame, key: Column, table: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Add, as the struct ``name``, the row of a stored ``table`` whose first column equals ``key``.
-
-    This is a left or inner join of wide rows on a key, such as an id, that no large group shares. A bitmap of the
-    table's hashed keys lets the rows that cannot match skip the shuffle, unless there are keys enough to fill it.
-    """
-    own_key, key, entry = column(table.columns[0]), key.cast(table.schema[0].dataType), scratch_name()
-    entries = table.select(own_key.alias(entry), F.struct("*").alias(name)).hint("shuffle_hash")
-    possible, others = _sifted(df, key, table, own_key)
-    matched = possible.join(entries, key == F.col(entry), how).drop(entry)
-    return matched if how == "inner" else matched.union(others.withColumn(name, F.lit(None)))
-
-
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, spread_by: list[str], how: str = "inner", is_partial: bool = False
-) -> DataFrame:
-    """Join rows to a stored table about their groups, whose column ``size`` counts each group's rows.
-
-    A small table is broadcast. Otherwise the entries of a large group are copied once per ``ROWS_PER_SALT`` rows,
-    and each row picks a copy by its ``spread_by`` columns. Null keys match nothing.
-
-    Set ``is_partial`` if large groups may be missing from the table. Their sizes are then counted in the rows, and
-    in an inner join most rows that cannot match are dropped before the shuffle.
-    """
-    if fits_broadcast(groups):
-        return rows.join(F.broadcast(groups), key, how)
-    if is_partial and how == "inner":
-        rows, _ = _sifted(rows, F.col(key), groups, F.col(key))
-    sizes = rows.groupBy(key).agg(F.count("*").alias("size")) if is_partial else groups
-    large = sizes.where(F.col("size") > ROWS_PER_SALT).select(key, F.ceil(F.col("size") / ROWS_PER_SALT).alias("_n"))
-    large = F.broadcast(large.distinct().orderBy(F.desc("_n"), key).limit(MAX_SALTED_KEYS))
-    n_salts = F.coalesce("_n", F.lit(1))
-    salted = rows.join(large, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
-    copies = groups.join(large, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("_n").join(copies.drop("_n").hint("merge"), [key, "_salt"], how).drop("_salt")
-
-
-def _sifted(df: DataFrame, key: Column, table: DataFrame, own_key: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key the table may have, and those whose key it surely lacks."""
-    if table.count() > 64 * BITMAP_WORDS:
-        return df, df.limit(0)
-    word, bits = scratch_name(), scratch_name()
-    bitmap = table.groupBy(_word_of(own_key).alias(word)).agg(F.bit_or(_bit_of(own_key)).alias(bits))
-    probed = df.join(F.broadcast(bitmap), _word_of(key) == F.col(word), "left").drop(word)
-    may_match = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(_bit_of(key)) != 0
-    return probed.where(may_match).drop(bits), probed.where(~may_match).drop(bits)
-
-
-def _word_of(key: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(key), 6) % BITMAP_WORDS
-
-
-def _bit_of(key: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column
-from fieldbench.llm.tables import join_groups
+from fieldbench.operators.skew import join_groups
 from fieldbench.runtime import checkpoint
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"

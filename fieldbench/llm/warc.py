@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from fieldbench.functions.columns import column
 from fieldbench.llm.batches import SLICE_BYTES, slices
-from fieldbench.llm.tables import ROWS_PER_SALT, attach, join_groups, stored
+from fieldbench.llm.tables import stored
+from fieldbench.operators.skew import ROWS_PER_SALT, attach, join_groups
 from fieldbench.runtime import in_parallel, run_name, spread
 from fieldbench.sources.files import Folder, literal_path
 

@@ -2,11 +2,6 @@
 
 import random
 import re
-from contextlib import contextmanager
-from unittest import mock
-
-from pyspark.sql import functions as F
-from pyspark.sql.classic.dataframe import DataFrame
 
 SYLLABLES = {
     "kiri": "ki ri ta mo nu ke sa".split(),
@@ -32,17 +27,3 @@ def documents(spark, texts):
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def largest_join_keys():
-    """Gives a list that gets, for every salted join, the most rows that share one key and salt."""
-    sizes, join = [], DataFrame.join
-
-    def measured_join(rows, other, on=None, how=None):
-        if isinstance(on, list) and isinstance(on[-1], str) and on[-1] == "_salt":
-            sizes.append(rows.groupBy(*on).count().agg(F.max("count")).first()[0] or 0)
-        return join(rows, other, on, how)
-
-    with mock.patch.object(DataFrame, "join", measured_join):
-        yield sizes

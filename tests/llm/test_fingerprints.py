@@ -21,7 +21,8 @@ def plain_sketch(*texts: str | None, scale: int = 8, size: int = 5) -> list[int]
 
 
 def test_sketches_equal_a_plain_version(spark):
-    texts = [None, "", " \n", "one", "a b\tc\r\nd e", "a b c d e", "la " * 500, prose(1, 300), prose(2, 100_000, "дора")]
+    texts = [None, "", " \n", "one", "a b\tc\r\nd e", "a b c d e", "la " * 500]
+    texts += [prose(1, 300), prose(2, 100_000, "дора")]
     docs, sketch = documents(spark, [*texts, (0, None)]).withColumn("x", F.lit(1)), Sketcher().sketch(F.col("text"))
     expected = [(n, plain_sketch(text)) for n, text in [*enumerate(texts), (0, None)]]
     assert_rows(docs.select("doc_id", sketch), expected)
@@ -42,7 +43,7 @@ def test_a_page_is_found_in_a_book(spark):
     book = " ".join([prose("before", 60_000), page, prose("after", 40_000)])
     own, whole = Sketcher().sketch(F.col("text")), Sketcher().sketch(F.lit(book))
     docs = documents(spark, [page, f"{page} {other}", other])
-    shares, likenesses = zip(*tuples(docs.select(containment(own, whole).alias("c"), resemblance(own, whole).alias("r"))))
+    shares, likenesses = zip(*tuples(docs.select(containment(own, whole), resemblance(own, whole)).toDF("a", "b")))
     assert shares == (1, pytest.approx(0.5, abs=0.1), pytest.approx(0, abs=0.02))
     assert likenesses[0] == pytest.approx(0.01, abs=0.003)
 

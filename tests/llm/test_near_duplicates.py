@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldbench.llm import jobs
 from fieldbench.llm.near_duplicates import Shingles, Similarity, drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpus import documents, largest_join_keys, prose, words_of
-from tests.support import assert_rows, table_rows
+from tests.llm.corpus import documents, prose, words_of
+from tests.support import assert_rows, largest_join_keys, table_rows
 
 UNEVEN = [prose(1, 12) + f" {prose(2, 6)}" * n + " " + prose(3 + n % 2, 9) for n in (1, 2, 9, 30)]
 
