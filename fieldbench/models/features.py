@@ -11,25 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column
-from fieldbench.operators.prepare import category_levels, numeric_columns, two_valued_columns
+from fieldbench.operators.prepare import category_levels, impute, numeric_columns, two_valued_columns
+from fieldbench.operators.splits import class_sizes
 from fieldbench.runtime import checkpoint
 
 FEATURES, LABEL = "features", "label"
 # MLlib refuses infinite values. To a tree, these bounds are as good.
 _LARGEST = 1e300
-_FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 8, 5_000, 200_000
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 200_000
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
     """The ``numeric`` columns, followed by a 0/1 indicator for each of the ``levels`` of the text columns.
 
-    A numeric column that has one of the ``cuts`` enters as 1 above it and 0 otherwise.
+    A numeric column that has one of the ``cuts`` enters as 1 above it and 0 otherwise. One of the ``fills`` takes
+    the place of its column's null and NaN.
     """
 
     numeric: Sequence[str]
     levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     cuts: Mapping[str, float] = field(default_factory=dict)
+    fills: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def learn(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> FeatureSpace:
@@ -44,7 +47,7 @@ class FeatureSpace:
     def vectorise(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and a vector of ``FEATURES``, which is sparse where that is smaller.
 
-        The numbers must be present. A missing or unknown text value is 0 in all indicators of its column.
+        Numbers without a fill must be present. A missing or unknown text value is 0 in all indicators of its column.
         """
         texts = [name for name in self.levels if self.levels[name]]
         numbers, values, codes, flags = (
@@ -53,7 +56,7 @@ class FeatureSpace:
         )
         # MLlib names an indicator after its value, and takes no empty name.
         marked = [F.concat(F.lit("="), column(name)).alias(alias) for name, alias in zip(texts, values)]
-        rows = df.select(*map(column, keep), *map(self._number, self.numeric, numbers), *marked)
+        rows = impute(df, self.fills).select(*map(column, keep), *map(self._number, self.numeric, numbers), *marked)
         if texts:
             labels = [[f"={level}" for level in self.levels[name]] for name in texts]
             for own_labels, value, code in zip(labels, values, codes):
@@ -76,19 +79,27 @@ class TrainingSet:
     space: FeatureSpace
     ids: Sequence[str]
     rows: DataFrame
-    n_rows: int
+    class_sizes: tuple[int, int]
 
     @classmethod
-    def of(cls, df: DataFrame, space: FeatureSpace, label: str, ids: Sequence[str]) -> TrainingSet:
-        """From complete rows with unique ``ids``. They are read four times, so checkpoint them if they are costly.
+    def of(cls, df: DataFrame, space: FeatureSpace, label: str, ids: Sequence[str], n_tasks: int = 1) -> TrainingSet:
+        """From rows with unique ``ids`` and a 0/1 label. They are read four times, so checkpoint costly ones.
 
         MLlib draws its thresholds from a sample, which would miss a rare flag. Features with two values are
         therefore declared binary, which needs no threshold. It also draws by position, so the rows are laid out by
         their ids and number alone, and give the same model on every cluster.
+
+        Every partition sends statistics on every tree node, so partitions are large. Ask for up to ``n_tasks`` smaller
+        ones if too few fits run side by side to keep the cores busy.
         """
-        n_rows, space = df.count(), replace(space, cuts=two_valued_columns(df, space.numeric))
-        few = min(_FEW_PARTITIONS, n_rows // _MIN_PARTITION_ROWS)
-        n_partitions = max(1, few, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+        (sizes,) = class_sizes(df, label, [F.lit(True)])
+        space = replace(space, cuts=two_valued_columns(impute(df, space.fills), space.numeric))
+        few = min(n_tasks, sum(sizes) // _MIN_PARTITION_ROWS)
+        n_partitions = max(1, few, math.ceil(sum(sizes) / _MAX_PARTITION_ROWS))
         laid_out = df.repartition(n_partitions, *ids).sortWithinPartitions(*ids)
         rows = space.vectorise(laid_out, [label]).select(FEATURES, column(label).cast("double").alias(LABEL))
-        return cls(space, ids, checkpoint(rows), n_rows)
+        return cls(space, ids, checkpoint(rows), sizes)
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.class_sizes)

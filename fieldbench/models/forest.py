@@ -1,40 +1,43 @@
-"""Random forests and gradient-boosted trees for 0/1 labels, fitted by MLlib: settings, scoring and explaining.
+"""Random forests for 0/1 labels: fitted by MLlib a few trees at a time, kept in files, and scored in the JVM.
 
 A forest has MLlib's regression trees. On a 0/1 label, variance is half the Gini impurity, so they split as its
 classification trees do; but those merge all leaves with the same majority, and so lose the class shares. MLlib has
 no leaf budget or minimum split size, so these two are applied afterwards, by pruning.
+
+MLlib holds the trees of a fit on the driver. So each fit is kept small, and is saved and released at once. From then
+on its nodes are a table, which the executors prune and explain.
 """
 
 from __future__ import annotations
 
-import heapq
+import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbench.functions.columns import column
-from fieldbench.models.features import LABEL, TrainingSet
-from fieldbench.runtime import in_parallel, new_run_folder, small_table, spread
-from fieldbench.sources.files import literal_path
+from fieldbench.functions.vectors import total
+from fieldbench.models import trees
+from fieldbench.models.features import LABEL, FeatureSpace, TrainingSet
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, run_name, small_table, spread
+from fieldbench.sources.files import Folder, literal_path
 
 # MLlib grows no deeper.
 MAX_DEPTH = 30
-_MAX_FITS, _MIN_TREES_PER_FIT, _LEVELS_PER_RETRY = 8, 15, 4
-_SAVED_NODES = """
-    treeID int, nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int,
-    rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+# A fit gets as many trees as may have this many nodes together, but at least one.
+NODES_PER_FIT = 100_000
+# Scoring broadcasts at most this many nodes at a time, or one fit's. A larger forest takes several passes.
+NODES_PER_PASS = 1_000_000
+_FITS_SIDE_BY_SIDE, _MIN_TREES_PER_FIT, _LEVELS_PER_RETRY = 8, 15, 4
+_MANIFEST = "forest.json"
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
     negatives bigint, positives bigint, impurity double"""
@@ -64,8 +67,14 @@ class ForestSettings:
             raise ValueError(f"Sizes, limits and weights must be positive: {self}")
 
     @property
-    def depth_limit(self) -> int:
-        return min(MAX_DEPTH, self.max_depth or MAX_DEPTH, (self.max_leaves or math.inf) - 1)
+    def stop_rule(self) -> trees.StopRule:
+        max_depth = min(MAX_DEPTH, self.max_depth or MAX_DEPTH, (self.max_leaves or math.inf) - 1)
+        return trees.StopRule(max_depth, self.min_split, self.max_leaves)
+
+    @property
+    def likely_depth(self) -> int:
+        """A leaf budget seldom takes a tree below twice the depth of a balanced one."""
+        return min(self.stop_rule.max_depth, 2 * (self.max_leaves or 2**MAX_DEPTH).bit_length() + 1)
 
     def features_per_split(self, n_features: int) -> int:
         if self.max_features in ("sqrt", "auto"):
@@ -79,144 +88,158 @@ class ForestSettings:
         return replace(self, n_trees=1, max_depth=None, min_split=2, max_leaves=None, max_features=max_features)
 
 
-class GrownTrees:
-    """MLlib trees of some ``depth``, enough of them for each of some settings of equal ``growth``.
+class Fit(NamedTuple):
+    """One run of MLlib. It grows a range of trees for all the ``wanted`` settings, which agree in their ``growth``."""
 
-    They are shared among ``n_fits`` fits that run side by side, since each idles the cluster between its passes.
-    ``nodes`` are the ``saved_nodes`` in order, with their ``depth`` and the row numbers of ``parent`` and children.
-    """
-
-    def __init__(self, training: TrainingSet, wanted: Sequence[ForestSettings], depth: int, n_fits: int) -> None:
-        (growth,) = {settings.growth() for settings in wanted}
-        spark, weight = training.rows.sparkSession, F.when(F.col(LABEL) == 1, growth.positive_weight).otherwise(1.0)
-
-        def fit(tree_numbers: np.ndarray) -> tuple[RandomForestRegressionModel, pa.Table]:
-            first = int(tree_numbers[0])
-            learner = RandomForestRegressor(
-                numTrees=len(tree_numbers),
-                maxDepth=depth,
-                minInstancesPerNode=growth.min_leaf,
-                featureSubsetStrategy=str(growth.features_per_split(len(training.space.names))),
-                bootstrap=growth.bootstrap,
-                seed=growth.seed + (first << 32),
-                weightCol="weight",
-                maxMemoryInMB=64,
-                cacheNodeIds=True,
-            )
-            model = learner.fit(training.rows.withColumn("weight", weight))
-            nodes = saved_nodes(spark, model).withColumn("tree", F.col("tree") + first).toArrow()
-            return model.setPredictionCol("").setLeafCol(f"_leaves_{first}"), nodes
-
-        shares = np.array_split(np.arange(max(settings.n_trees for settings in wanted)), n_fits)
-        self._models, nodes = zip(*in_parallel(spark, [partial(fit, share) for share in shares]))
-        in_order = pa.concat_tables(nodes).sort_by([("tree", "ascending"), ("node", "ascending")])
-        self._space, self.nodes = training.space, _linked(in_order.to_pandas())
-
-    def pruned(self, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
-        """Which nodes the forest with these settings has, and which of them it splits."""
-        nodes = self.nodes
-        is_wanted = (nodes["tree"] < settings.n_trees).to_numpy()
-        may_split = (nodes["n_rows"] >= settings.min_split) & (nodes["depth"] < settings.depth_limit)
-        is_split = is_wanted & (may_split & (nodes["first"] >= 0)).to_numpy()
-        if settings.max_leaves:
-            is_split = _best_first(nodes, is_split, settings.max_leaves - 1)
-        return np.where(nodes["parent"] < 0, is_wanted, is_split[nodes["parent"]]), is_split
-
-    def probabilities(self, df: DataFrame, keep: Sequence[str], wanted: Sequence[ForestSettings]) -> DataFrame:
-        """The ``keep`` columns and ``probabilities``, an array with the probability under each of the settings.
-
-        MLlib finds a row's leaf in every tree. What is left to do is to look up the share that pruning gave that leaf.
-        """
-        nodes, is_leaf = self.nodes, (self.nodes["first"] < 0).to_numpy()
-        shares, tables = (nodes["label_sum"] / nodes["weight"]).fillna(0.5).to_numpy(), []
-        for settings in wanted:
-            # In preorder, the nodes that pruning cuts off directly follow the node that takes their place.
-            stand_ins = np.maximum.accumulate(np.where(self.pruned(settings)[0], nodes.index, 0))
-            tables.append((settings.n_trees, shares[stand_ins[is_leaf]]))
-        first_leaves = np.unique(nodes["tree"][is_leaf], return_index=True)[1]
-        shared = df.sparkSession.sparkContext.broadcast(tables)
-
-        @F.arrow_udf("array<double>")
-        def mean_shares(leaves: pa.Array) -> pa.Array:
-            places = leaves.flatten().to_numpy().reshape(len(leaves), len(first_leaves)) + first_leaves
-            means = np.column_stack([table[places[:, :n_trees]].mean(axis=1) for n_trees, table in shared.value])
-            return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * means.shape[1], means.ravel())
-
-        reached = PipelineModel(list(self._models)).transform(self._space.vectorise(df, keep))
-        leaves = F.concat(*[vector_to_array(F.col(model.getLeafCol())) for model in self._models]).cast("array<int>")
-        return reached.select(*map(column, keep), mean_shares(leaves).alias("probabilities"))
+    first_tree: int
+    n_trees: int
+    wanted: tuple[ForestSettings, ...]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. One that had no training rows has no ``trees``, and scores no rows."""
+    """A fitted forest, which lies in ``folder``. One that had no training rows has no ``parts``, and scores no rows.
+
+    Each part names a subfolder with the pruned trees of one fit, as an MLlib model, and bounds their number of nodes.
+    """
 
+    spark: SparkSession
+    folder: str
     settings: ForestSettings
-    training: TrainingSet
-    trees: GrownTrees | None
+    space: FeatureSpace
+    ids: Sequence[str]
+    parts: dict[str, int]
+
+    @classmethod
+    def is_saved(cls, spark: SparkSession, folder: str) -> bool:
+        return Folder(spark, folder).exists(_MANIFEST)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Forest:
+        """The forest that ``fit_forest`` left in a folder, in this or an earlier session."""
+        if not cls.is_saved(spark, folder):
+            raise FileNotFoundError(f"{folder} holds no finished forest.")
+        saved = json.loads(Folder(spark, folder).read_text(_MANIFEST))
+        settings, space = ForestSettings(**saved["settings"]), FeatureSpace(**saved["space"])
+        return cls(spark, folder, settings, space, saved["ids"], saved["parts"])
 
     def predict(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """A table's or stream's ids and ``keep`` columns, and ``probability``: the mean weighted share of class 1."""
-        kept = [*self.training.ids, *keep]
-        if self.trees is None:
-            return df.select(*kept, F.lit(None).cast("double").alias("probability")).limit(0)
-        scored = self.trees.probabilities(spread(df), kept, [self.settings])
-        return scored.select(*kept, F.col("probabilities")[0].alias("probability"))
+        kept = [*self.ids, *keep]
+        if not self.parts:
+            return df.select(*map(column, kept), F.lit(None).cast("double").alias("probability")).limit(0)
+        rows = self.space.vectorise(spread(df), kept).withColumn("_total", F.lit(0.0))
+        for number, folders in enumerate(self._passes()):
+            rows = with_share_sums(checkpoint(rows) if number and not rows.isStreaming else rows, folders, "_sums")
+            rows = rows.withColumn("_total", F.col("_total") + total(F.col("_sums"))).drop("_sums")
+        return rows.select(*map(column, kept), (F.col("_total") / self.settings.n_trees).alias("probability"))
 
     def nodes(self) -> DataFrame:
         """One row per node, as in ``NODE_SCHEMA``. Values up to the threshold go left; the root has id 0."""
-        spark, space = self.training.rows.sparkSession, self.training.space
-        if self.trees is None:
-            return small_table(spark, [], NODE_SCHEMA)
-        is_kept, is_split = self.trees.pruned(self.settings)
-        nodes, is_leaf = self.trees.nodes[is_kept], ~is_split[is_kept]
-        parents, is_root = self.trees.nodes.iloc[nodes["parent"]], nodes["parent"].to_numpy() < 0
-        names = pd.Series(np.array(space.names, object)[nodes["feature"]], nodes.index)
-        share = (nodes["label_sum"] / nodes["weight"]).fillna(0)
-        columns = {
-            "tree_no": nodes["tree"],
-            "node_id": nodes["node"],
-            "parent_id": pa.array(parents["node"], mask=is_root),
-            "is_left": pa.array((parents["first"] == nodes.index) != parents["is_flipped"], mask=is_root),
-            "depth": nodes["depth"],
-            "feature": pa.array(names, pa.string(), mask=is_leaf),
-            "threshold": pa.array(names.map(dict(space.cuts)).fillna(nodes["threshold"]), mask=is_leaf),
-            "negatives": (nodes["weight"] - nodes["label_sum"]).round(),
-            "positives": (nodes["label_sum"] / self.settings.positive_weight).round(),
-            "impurity": 2 * share * (1 - share),
-        }
-        return spark.createDataFrame(pa.table(columns), NODE_SCHEMA)
+        if not self.parts:
+            return small_table(self.spark, [], NODE_SCHEMA)
+        features = [(position, name, self.space.cuts.get(name)) for position, name in enumerate(self.space.names)]
+        features = small_table(self.spark, features, "position int, feature string, cut double")
+        named = self._saved_nodes().join(features, F.col("split.featureIndex") == F.col("position"), "left")
+        share = F.coalesce(F.try_divide("label_sum", "weight"), F.lit(0.0))
+        return named.select(
+            "tree_no",
+            F.col("id").cast("bigint").alias("node_id"),
+            F.col("parent_id").cast("bigint"),
+            *("is_left", "depth", "feature"),
+            F.coalesce("cut", "threshold").alias("threshold"),
+            F.round(F.col("weight") - F.col("label_sum")).cast("bigint").alias("negatives"),
+            F.round(F.col("label_sum") / self.settings.positive_weight).cast("bigint").alias("positives"),
+            (2 * share * (1 - share)).alias("impurity"),
+        )
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the forest's decrease in Gini impurity; all 0 if no tree splits."""
-        gains = {}
-        if self.trees is not None:
-            splits = self.trees.nodes[self.trees.pruned(self.settings)[1]]
-            gains = splits.groupby("feature")["gain"].sum().to_dict()
-        total = sum(gains.values()) or 1.0
-        return {name: gains.get(position, 0.0) / total for position, name in enumerate(self.training.space.names)}
-
-
-def grow_trees(training: TrainingSet, wanted: Sequence[ForestSettings], n_fits: int = 1) -> GrownTrees:
-    """Trees that are deep enough to be pruned to each of the settings.
-
-    A leaf budget seldom takes a tree below twice the depth of a balanced one, and every level may double the nodes.
-    So deeper levels are grown only if a pruned tree reaches the lowest so far.
+        decreases = {}
+        if self.parts:
+            decreases = dict(self._saved_nodes().groupBy("split.featureIndex").sum("decrease").collect())
+        whole = sum(decreases.values()) or 1.0
+        return {name: decreases.get(position, 0.0) / whole for position, name in enumerate(self.space.names)}
+
+    def _saved_nodes(self) -> DataFrame:
+        return trees.read_nodes(self.spark, [f"{self.folder}/{name}" for name in self.parts])
+
+    def _passes(self) -> Iterator[list[str]]:
+        folders, room = [], NODES_PER_PASS
+        for name, n_nodes in self.parts.items():
+            if folders and n_nodes > room:
+                yield folders
+                folders, room = [], NODES_PER_PASS
+            folders.append(f"{self.folder}/{name}")
+            room -= n_nodes
+        yield folders
+
+
+def fit_forest(training: TrainingSet, settings: ForestSettings, folder: str | None = None) -> Forest:
+    """Fit a forest into ``folder``, or into a new one, with its settings, features and fills.
+
+    The same rows give the same forest, however they were ordered or partitioned.
     """
-    depth = max(min(own.depth_limit, 2 * (own.max_leaves or 2**MAX_DEPTH).bit_length() + 1) for own in wanted)
+    spark = training.rows.sparkSession
+    folder, attempt = folder or new_run_folder(spark, "forest"), run_name()
+    if Forest.is_saved(spark, folder):
+        raise FileExistsError(f"{folder} already holds a forest.")
+    # A fit idles the cluster between its passes, so several run side by side.
+    side_by_side = min(_FITS_SIDE_BY_SIDE, max(1, settings.n_trees // _MIN_TREES_PER_FIT))
+    fits = plan_fits([settings], training.class_sizes, side_by_side) if training.n_rows else []
+    names = [f"trees-{attempt}/from-{fit.first_tree}" for fit in fits]
+    sizes = in_parallel(spark, [partial(grow, training, fit, [f"{folder}/{name}"]) for fit, name in zip(fits, names)])
+    manifest = {"settings": asdict(settings), "space": asdict(training.space), "ids": training.ids}
+    Folder(spark, folder).publish(_MANIFEST, json.dumps(manifest | {"parts": dict(zip(names, sizes))}, indent=1))
+    return Forest.load(spark, folder)
+
+
+def plan_fits(wanted: Sequence[ForestSettings], class_sizes: Sequence[int], side_by_side: int = 1) -> list[Fit]:
+    """Small fits that together grow the forests of all the settings, for rows with these sizes of the two classes.
+
+    Settings of equal ``growth`` share their trees, and each range of trees grows only as deep as its settings need.
+    The number of fits per range is a multiple of ``side_by_side``.
+    """
+    fits = []
+    for growth in dict.fromkeys(settings.growth() for settings in wanted):
+        alike = [settings for settings in dict.fromkeys(wanted) if settings.growth() == growth]
+        for start, stop in pairwise(sorted({0, *(settings.n_trees for settings in alike)})):
+            needing = tuple(settings for settings in alike if settings.n_trees >= stop)
+            depth = max(settings.likely_depth for settings in needing)
+            # Even on noise, it takes only a few nodes to set a row of the rarer class apart.
+            tree_nodes = min(2 ** (depth + 1), 2 * sum(class_sizes) // growth.min_leaf + 1, 5 * min(class_sizes) + 1)
+            n_waves = math.ceil((stop - start) * tree_nodes / NODES_PER_FIT / side_by_side)
+            n_fits = min(stop - start, n_waves * side_by_side)
+            bounds = [start + (stop - start) * number // n_fits for number in range(n_fits + 1)]
+            fits += [Fit(first, end - first, needing) for first, end in pairwise(bounds)]
+    return fits
+
+
+def grow(training: TrainingSet, fit: Fit, folders: Sequence[str]) -> int:
+    """Run a fit, and save its trees to one folder per wanted setting, pruned to it. Returns the nodes grown.
+
+    Every level may double the nodes, so levels below the likely depth are grown only if a pruned tree needs them.
+    """
+    spark, rules = training.rows.sparkSession, [settings.stop_rule for settings in fit.wanted]
+    depth = max(settings.likely_depth for settings in fit.wanted)
     while True:
-        trees = GrownTrees(training, wanted, depth, n_fits)
-        is_lowest = (trees.nodes["depth"] == depth).to_numpy()
-        limits = [own.depth_limit for own in wanted if own.depth_limit > depth and any(trees.pruned(own)[0][is_lowest])]
-        if not limits:
-            return trees
-        depth = min(depth + _LEVELS_PER_RETRY, max(limits))
+        grown = new_run_folder(spark, "grown_trees")
+        n_nodes = _fit_and_save(training, fit, depth, grown)
+        if not trees.need_more_levels(spark, grown, rules, depth):
+            break
+        depth = min(depth + _LEVELS_PER_RETRY, max(rule.max_depth for rule in rules))
+    for rule, folder in zip(rules, folders):
+        trees.save_pruned(spark, grown, folder, rule, fit.first_tree)
+    return n_nodes
 
 
-def fit_forest(training: TrainingSet, settings: ForestSettings) -> Forest:
-    """The same rows give the same forest, however they were ordered or partitioned."""
-    n_fits = min(_MAX_FITS, max(1, settings.n_trees // _MIN_TREES_PER_FIT))
-    return Forest(settings, training, grow_trees(training, [settings], n_fits) if training.n_rows else None)
+def with_share_sums(vectors: DataFrame, folders: Sequence[str], name: str) -> DataFrame:
+    """Add an array with the sum of the trees' shares of class 1 for each of the saved parts."""
+    loads = [partial(RandomForestRegressionModel.load, literal_path(folder)) for folder in folders]
+    models = in_parallel(vectors.sparkSession, loads)
+    scored = PipelineModel([model.setPredictionCol(f"_mean_{n}") for n, model in enumerate(models)]).transform(vectors)
+    sums = F.array(*[F.col(model.getPredictionCol()) * model.getNumTrees for model in models])
+    return scored.select(*map(column, vectors.columns), sums.alias(name))
 
 
 def forest_shape(nodes: DataFrame) -> DataFrame:
@@ -231,83 +254,19 @@ def forest_shape(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _linked(nodes: pd.DataFrame) -> pd.DataFrame:
-    inner = np.flatnonzero(nodes["first"] >= 0)
-    parents, depths = np.full(len(nodes), -1), np.zeros(len(nodes), np.int32)
-    for child in ("first", "second"):
-        nodes[child] = np.where(nodes[child] >= 0, nodes.index - nodes["node"] + nodes[child], -1)
-        parents[nodes[child].to_numpy()[inner]] = inner
-    for _ in range(MAX_DEPTH):
-        depths = np.where(parents < 0, 0, depths[parents] + 1)
-    return nodes.assign(parent=parents, depth=depths)
-
-
-def _best_first(nodes: pd.DataFrame, may_split: np.ndarray, n_splits: int) -> np.ndarray:
-    """In each tree, the first ``n_splits`` splits when the one of highest gain among those on offer is always made."""
-    gains, children = nodes["gain"].to_numpy(), nodes[["first", "second"]].to_numpy()
-    is_split = np.zeros(len(nodes), bool)
-    for root in np.flatnonzero(may_split & (nodes["parent"] < 0)):
-        offers = [(-gains[root], root)]
-        for _ in range(n_splits):
-            if not offers:
-                break
-            _, best = heapq.heappop(offers)
-            is_split[best] = True
-            for child in children[best][may_split[children[best]]]:
-                heapq.heappush(offers, (-gains[child], child))
-    return is_split
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """MLlib limits a tree by its depth, so a tree gets the greatest depth that ``max_leaves`` can fill."""
-
-    n_trees: int = 40
-    learning_rate: float = 0.05
-    max_leaves: int = 32
-    seed: int = 0
-
-
-def fit_boosted(training: TrainingSet, settings: BoostingSettings) -> GBTClassificationModel:
-    """Fit a 0/1 label with log loss."""
-    booster = GBTClassifier(
-        maxIter=settings.n_trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_leaves.bit_length() - 1,
-        seed=settings.seed,
+def _fit_and_save(training: TrainingSet, fit: Fit, depth: int, folder: str) -> int:
+    growth = fit.wanted[0]
+    learner = RandomForestRegressor(
+        numTrees=fit.n_trees,
+        maxDepth=depth,
+        minInstancesPerNode=growth.min_leaf,
+        featureSubsetStrategy=str(growth.features_per_split(len(training.space.names))),
+        bootstrap=growth.bootstrap,
+        seed=growth.seed + (fit.first_tree << 32),
+        weightCol="weight",
+        cacheNodeIds=True,
     )
-    return booster.fit(training.rows)
-
-
-def split_counts(model: GBTClassificationModel, training: TrainingSet) -> dict[str, int]:
-    """How often the trees split on each feature."""
-    splits = dict(saved_nodes(training.rows.sparkSession, model).groupBy("feature").count().collect())
-    return {name: splits.get(position, 0) for position, name in enumerate(training.space.names)}
-
-
-def saved_nodes(spark: SparkSession, model: MLWritable) -> DataFrame:
-    """Save an ensemble of regression trees to the shared folder, and read its nodes from there.
-
-    Within a ``tree`` each ``node`` is numbered in preorder. It has ``n_rows``, their ``weight`` and their weighted
-    ``label_sum``. A leaf has -1 for its ``first`` and ``second`` child and its ``feature``. An inner node's ``gain``
-    is the decrease in weighted squared error. The values up to its ``threshold``, which is 0.5 for a binary feature,
-    go to the first child unless ``is_flipped``.
-    """
-    folder = new_run_folder(spark, "trees")
+    weight = F.when(F.col(LABEL) == 1, growth.positive_weight).otherwise(1.0)
+    model = learner.fit(training.rows.withColumn("weight", weight))
     model.save(folder)
-    saved = spark.read.schema(_SAVED_NODES).parquet(f"{literal_path(folder)}/data").select("treeID", "nodeData.*")
-    weight, label_sum = F.col("impurityStats")[0], F.col("impurityStats")[1]
-    is_binary, cut = F.col("split.numCategories") > 0, F.get("split.leftCategoriesOrThreshold", 0)
-    return saved.select(
-        F.col("treeID").alias("tree"),
-        F.col("id").alias("node"),
-        F.col("leftChild").alias("first"),
-        F.col("rightChild").alias("second"),
-        F.col("rawCount").alias("n_rows"),
-        weight.alias("weight"),
-        label_sum.alias("label_sum"),
-        (F.col("gain") * weight).alias("gain"),
-        F.col("split.featureIndex").alias("feature"),
-        F.when(is_binary, 0.5).otherwise(cut).alias("threshold"),
-        (is_binary & (cut == 1)).alias("is_flipped"),
-    )
+    return model.totalNumNodes

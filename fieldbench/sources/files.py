@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,8 +21,7 @@ def read_drop_folder(spark: SparkSession, path: str, pattern: str = "*") -> Data
     If ``path`` is itself a file, that one is read under its name.
     """
     files = spark.read.format("binaryFile").load(literal_path(path), recursiveFileLookup=True, pathGlobFilter=pattern)
-    below = F.substr("path", F.lit(len(Folder(spark, path).url()) + 2))
-    relative = F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below)
+    relative = Folder(spark, path).relative(F.col("path"))
     arrived_at = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
         relative.alias("file_path"), arrived_at.alias("arrived_at"), F.col("content").alias("file_bytes")
@@ -44,7 +44,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._files = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
@@ -54,6 +54,11 @@ class Folder:
         """The folder's absolute path with its scheme, as Spark prefixes it to the files that it finds."""
         return self._files.makeQualified(self._locate("")).toString()
 
+    def relative(self, url: Column) -> Column:
+        """The path from here to a file that Spark found. If this folder is that file itself, its name."""
+        below = F.substr(url, F.lit(len(self.url()) + 2))
+        return F.when(below == "", F.substring_index(url, "/", -1)).otherwise(below)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
@@ -73,10 +78,21 @@ class Folder:
         with closing(self._files.create(self._locate(name), False)) as stream:
             stream.write(text.encode())
 
+    def publish(self, name: str, text: str) -> None:
+        """Write a new file that appears whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.create(draft, text)
+        self.rename(draft, name)
+
+    def copy(self, name: str, target: Folder) -> None:
+        """Copy a small file or subfolder to a folder that does not have it yet."""
+        source, copy = self._locate(name), target._locate(name)
+        self._hadoop.FileUtil.copy(self._files, source, target._files, copy, False, False, self._files.getConf())
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is still free."""
         if self.exists(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"Cannot rename {self.path_of(name)} to {new_name}.")
 
     def _locate(self, name: str):
-        return self._hadoop_path(self.path_of(name))
+        return self._hadoop.Path(self.path_of(name))

@@ -1,4 +1,6 @@
 import heapq
+import re
+import shutil
 from dataclasses import replace
 from itertools import count
 
@@ -7,10 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldbench.models import forest as forests
 from fieldbench.models.features import FeatureSpace, TrainingSet
-from fieldbench.models.forest import ForestSettings, fit_forest, forest_shape, grow_trees
+from fieldbench.models.forest import Forest, ForestSettings, fit_forest, forest_shape, plan_fits
 from fieldbench.models.search import cross_validate, draw_settings, held_out_folds, walk_forward_folds
-from tests.support import assert_rows, pairwise_auc, streamed, tuples
+from fieldbench.models.trees import read_nodes
+from tests.support import assert_rows, counting_fits, pairwise_auc, streamed, tuples
 
 NAMES = ["signal", "helper", "flag", "noise", "constant"]
 SPACE = FeatureSpace(NAMES)
@@ -181,12 +185,65 @@ def test_search_scores_each_fold_like_a_fit_on_its_training_rows_alone(table):
         assert trial.fold_aucs[1] == pytest.approx(pairwise_auc(labels, scores), abs=1e-12)
 
 
-def test_settings_that_share_a_fit_get_their_own_trees_and_depth(table, cases):
-    wanted = [replace(ONE_TREE, max_depth=2), replace(ONE_TREE, n_trees=3, max_depth=3)]
-    trees = grow_trees(TrainingSet.of(table, SPACE, "y", ["id"]), wanted)
-    assert [trees.pruned(settings)[0].sum() for settings in wanted] == [7, 3 * 15]
+def test_settings_that_share_a_fit_get_their_own_trees_and_depth(spark, table, cases, tmp_path):
+    wanted = (replace(ONE_TREE, max_depth=2), replace(ONE_TREE, n_trees=3, max_depth=3))
+    training, folders = TrainingSet.of(table, SPACE, "y", ["id"]), [str(tmp_path / name) for name in "ab"]
+    shared, further = plan_fits(wanted, training.class_sizes)
+    assert (shared, further) == ((0, 1, wanted), (1, 2, wanted[1:]))
+    forests.grow(training, shared, folders)
+    assert [read_nodes(spark, [folder]).count() for folder in folders] == [7, 15]
     expected = zip(*(best_first_tree(cases, settings) for settings in wanted))
-    assert_rows(trees.probabilities(table, ["id"], wanted), enumerate(map(list, expected)))
+    sums = forests.with_share_sums(training.space.vectorise(table, ["id"]), folders, "sums")
+    assert_rows(sums.select("id", "sums"), enumerate(map(list, expected)))
+
+
+def test_fits_stay_small_however_many_rows_there_are():
+    shallow, deep = ForestSettings(n_trees=1_000, max_depth=6), ForestSettings(n_trees=400, min_split=50)
+    fits = plan_fits([shallow, deep], class_sizes=(10**9, 10**9))
+    assert [fit.n_trees for fit in fits if deep in fit.wanted] == [1] * 400
+    assert fits[400:] == [(400, 600, (shallow,))]
+
+
+def test_a_forest_of_many_fits_is_scored_in_passes(table, monkeypatch):
+    monkeypatch.setattr(forests, "NODES_PER_FIT", 40)
+    with counting_fits() as fits:
+        forest = fitted(table, ForestSettings(n_trees=7, max_depth=3))
+    assert sorted(fits) == [2, 2, 3] and {n for (n,) in tuples(forest.nodes().select("tree_no"))} == set(range(7))
+    at_once = tuples(forest.predict(table))
+    monkeypatch.setattr(forests, "NODES_PER_PASS", 1)
+    assert_rows(forest.predict(table), at_once)
+
+
+def test_a_saved_forest_can_be_moved_and_scores_without_python(spark, table, tmp_path, capsys):
+    space, settings = FeatureSpace(NAMES, fills={"signal": 4.0}), ForestSettings(n_trees=5, max_leaves=9)
+    gappy = table.withColumn("signal", F.nullif("signal", F.lit(4)))
+    training = TrainingSet.of(gappy, space, "y", ["id"])
+    expected = tuples(fit_forest(training, settings, str(tmp_path / "model")).predict(table))
+    with pytest.raises(FileExistsError):
+        fit_forest(training, settings, str(tmp_path / "model"))
+
+    loaded = Forest.load(spark, str(shutil.move(tmp_path / "model", tmp_path / "moved [1]")))
+    scored = loaded.predict(gappy.drop("y"))
+    scored.explain()
+    assert loaded.settings == settings and not re.search("Python|InArrow|InPandas", capsys.readouterr().out)
+    assert_rows(scored, expected, tolerance=0)
+    with pytest.raises(FileNotFoundError):
+        Forest.load(spark, str(tmp_path / "model"))
+
+
+def test_a_stopped_search_repeats_no_finished_fit(table, tmp_path):
+    candidates = [ForestSettings(n_trees=3, max_depth=3, min_leaf=min_leaf) for min_leaf in (5, 200)]
+
+    def search(rows):
+        return cross_validate(rows, SPACE, "y", ["id"], candidates, held_out_folds(F.col("id") % 2, 2), str(tmp_path))
+
+    with counting_fits(stop_after=3), pytest.raises(InterruptedError):
+        search(table)
+    with counting_fits() as fits:
+        resumed = search(table.repartition(3))
+        assert len(fits) == 1
+        assert search(table) == resumed and len(fits) == 1
+        assert search(table.withColumn("constant", F.lit(1))) == resumed and len(fits) == 5
 
 
 def test_search_skips_folds_that_lack_a_class(table):
