@@ -23,7 +23,7 @@ from fieldbench.plans import houses, scores
 from fieldbench.plans.gas import DAY, HUB, KEY, current_market
 from fieldbench.plans.offers import OFFER_ARRIVAL, offers_to_deals
 from fieldbench.plans.reviews import as_exported, review_rows
-from fieldbench.runtime import new_run_folder, small_table
+from fieldbench.runtime import default_settings, new_run_folder, small_table
 from fieldbench.sources.delimited import CSV_DIALECT
 from fieldbench.sources.files import literal_path
 from fieldbench.sources.tables import SCHEMAS
@@ -238,17 +238,16 @@ def house_price_stream_scoring(spark: SparkSession, data_dir: str, output_dir: s
         model.prediction().alias("predicted"),
     )
 
-    for name, value in STATE_SETTINGS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
-    query = (
-        priced.dropDuplicates(["house_id"])
-        .writeStream.format("parquet")
-        .option("path", f"{output_dir}/predictions")
-        .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with default_settings(spark, STATE_SETTINGS):
+        query = (
+            priced.dropDuplicates(["house_id"])
+            .writeStream.format("parquet")
+            .option("path", f"{output_dir}/predictions")
+            .option("checkpointLocation", f"{output_dir}/progress")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.schema(_PRICED_HOUSES).parquet(f"{output_dir}/predictions")
 
 
@@ -265,14 +264,13 @@ def score_stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: s
 
     output_dir = output_dir or new_run_folder(spark, "score_stream_daily_metrics")
     metrics = UpsertTable(spark, f"{output_dir}/metrics", daily.schema, scores.PER_DAY)
-    for name, value in STATE_SETTINGS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
-    query = (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: metrics.upsert(batch))
-        .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with default_settings(spark, STATE_SETTINGS):
+        query = (
+            daily.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: metrics.upsert(batch))
+            .option("checkpointLocation", f"{output_dir}/progress")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return metrics.read()
