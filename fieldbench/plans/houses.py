@@ -12,8 +12,10 @@ from fieldbench.models.linear import LinearModel, coefficient_table, fit_linear
 from fieldbench.operators import association, distribution, evaluate, profile, splits
 from fieldbench.operators.prepare import drop_incomplete, without_nans
 from fieldbench.plans.landing import ingest_sales, is_house_file
-from fieldbench.runtime import checkpoint, in_parallel, new_run_folder
-from fieldbench.sources.files import literal_path, read_drop_folder
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, spread
+from fieldbench.sources.delimited import numbered_lines
+from fieldbench.sources.files import literal_path
+from fieldbench.sources.large_csv import read_records
 from fieldbench.sources.tables import SCHEMAS
 
 IDS = ("house_id",)
@@ -150,15 +152,16 @@ def house_file_price_study(
     """The whole job from delivered CSV files, or from the file or folder ``csv_path``; residuals name their record.
 
     Invalid records are quarantined, and repeated ones count each time. The reports are those of ``house_price_study``.
+    A file at ``csv_path`` may be of any size, and is read by many tasks.
     """
     if csv_path:
-        files = read_drop_folder(spark, csv_path, "*.csv")
+        lines = read_records(spark, csv_path, "*.csv", multi_line=False)
     else:
         files = spark.read.schema(SCHEMAS["landing_files"]).parquet(f"{literal_path(data_dir)}/landing_files.parquet")
-        files = files.where(is_house_file())
+        lines = numbered_lines(spread(files.where(is_house_file())))
     output_dir = output_dir or new_run_folder(spark, "house_file_price_study")
     ids = ["file_path", "record_no"]
-    valid = ingest_sales(files, output_dir).where(F.col("is_valid")).drop("is_valid")
+    valid = ingest_sales(lines, output_dir).where(F.col("is_valid")).drop("is_valid")
     sales = valid.drop(*ids)
     return _study(sales, sales, drop_incomplete(valid, MEASURES), ids, output_dir)
 

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from fieldbench.functions.columns import column
-from fieldbench.sources.delimited import read_csv
-from fieldbench.sources.files import literal_path
+from fieldbench.sources.large_csv import CsvFile
 
 GAS_MEASURES = (
     "spot_price contract_1_price contract_2_price storage_bcf "
@@ -88,14 +86,14 @@ def read_csv_table(spark: SparkSession, path: str, name: str, other_headings: Ma
     def plain(heading: str) -> str:
         return re.sub(r"[\W_]", "", heading).lower()
 
-    cells = read_csv(spark, literal_path(path), multi_line=True, infer_types=False)
-    headings, columns = {plain(heading): heading for heading in cells.columns}, []
+    csv = CsvFile.read(spark, path)
+    positions, columns = {plain(heading): position for position, heading in enumerate(csv.headings)}, []
     for field in StructType.fromDDL(SCHEMAS[name]):
-        heading = headings.get(plain(field.name)) or headings.get(plain(other_headings.get(field.name, field.name)))
-        if heading is None:
+        position = positions.get(plain(field.name), positions.get(plain(other_headings.get(field.name, field.name))))
+        if position is None:
             raise ValueError(f"{path} has no column {field.name}.")
         is_whole = isinstance(field.dataType, IntegralType)
         # Tools that hold whole numbers with gaps as floats write 84 as 84.0.
-        value = F.regexp_replace(column(heading), r"\.0*\z", "") if is_whole else column(heading)
+        value = F.regexp_replace(csv.field(position), r"\.0*\z", "") if is_whole else csv.field(position)
         columns.append(value.try_cast(field.dataType).alias(field.name))
-    return cells.select(*columns)
+    return csv.records.select(*columns)

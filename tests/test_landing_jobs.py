@@ -4,11 +4,15 @@ import csv
 import datetime
 import io
 import re
+import sys
 import zipfile
 from statistics import fmean
 
+import pyarrow as pa
+
 from fieldbench.plans import landing
 from fieldbench.sources.files import read_drop_folder
+from fieldbench.sources.workbook import sheet_chunks
 from tests.support import assert_rows, deliver, stored_rows, table_rows, tuples
 
 _SHEET_NAMESPACE = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -180,3 +184,30 @@ def test_a_real_drop_folder_reads_like_the_table(spark, tmp_path):
     (tmp_path / "in box" / "houses" / "a b.csv").write_bytes(b"x")
     files = read_drop_folder(spark, str(tmp_path / "in box"))
     assert tuples(files.drop("arrived_at")) == [("houses/a b.csv", b"x")]
+
+
+def long_sheet(n_rows: int) -> str:
+    header = "<row><c t='inlineStr'><is><t>date</t></is></c><c t='inlineStr'><is><t>spot_price</t></is></c></row>"
+    return header + "".join(f"<row><c><v>{30_000 + n}</v></c><c><v>{n}</v></c></row>" for n in range(n_rows))
+
+
+def test_half_a_million_rows_are_read_in_flat_memory(monkeypatch):
+    content, allocated, record_batch = workbook(long_sheet(500_000)), [], pa.record_batch
+
+    def measured(*given):
+        allocated.append(sys.getallocatedblocks())
+        return record_batch(*given)
+
+    before = sys.getallocatedblocks()
+    monkeypatch.setattr(pa, "record_batch", measured)
+    assert sum(len(chunk["rows"][0]) - 1 for chunk in sheet_chunks(content)) == 500_000
+    assert max(allocated) - before < 200_000
+
+
+def test_long_sheets_are_numbered_through_and_late_damage_is_reported(spark, tmp_path):
+    rows = long_sheet(25_000).replace("<row><c><v>30005<", "<row/><row><c><v>30005<")
+    files = {"gas/whole/market.xlsx": workbook(rows), "gas/broken/market.xlsx": workbook(rows + "<row>")}
+    market = landing.gas_file_ingest(spark, drop(tmp_path / "in", files), str(tmp_path))
+    assert_rows(market.select("folder", "row_no", "spot_price"), [("gas/whole", n + 1, 1.0 * n) for n in range(25_000)])
+    statuses = {row["folder"]: (row["status"], row["n_loaded"]) for row in stored_rows(tmp_path / "folders")}
+    assert statuses == {"gas/whole": ("read", 25_000), "gas/broken": ("unreadable", 0)}
