@@ -14,9 +14,8 @@ from fieldbench.functions import rendering
 from fieldbench.functions.numeric import number
 from fieldbench.functions.rendering import anchor, escape, money, tag
 from fieldbench.functions.text import parse_amount
-from fieldbench.functions.vectors import positions
 from fieldbench.operators.ordering import top_k
-from fieldbench.operators.relational import join_settings
+from fieldbench.operators.substrings import match_terms
 from fieldbench.runtime import checkpoint, collect_bounded
 
 DEALS_PER_LIST = 30
@@ -44,11 +43,11 @@ def price_deals(offers: DataFrame) -> DataFrame:
 def categorise(deals: DataFrame, keywords: DataFrame, inline_limit: int = MAX_INLINE_KEYWORDS) -> DataFrame:
     """One row per deal, repeated or not, and ``category`` that has a keyword inside its product or business name.
 
-    A short keyword list becomes part of the plan. A longer one is joined to the names' substrings instead.
+    A short keyword list becomes part of the plan. A longer one is indexed, and may be of any length.
     """
     listed = keywords.select("category", "keyword").take(inline_limit + 1)
     if len(listed) > inline_limit:
-        return _categorise_by_join(deals, keywords)
+        return match_terms(deals, _searched_names(), keywords, "keyword", "category")
 
     patterns = defaultdict(list)
     for category, keyword in listed:
@@ -65,22 +64,19 @@ def _searched_names() -> list[Column]:
     return [F.lower("product_name"), F.lower("business_name")]
 
 
-def _categorise_by_join(deals: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each substring of the shortest keyword's length finds the keywords that start with it."""
-    (size,) = keywords.agg(F.min(F.length("keyword"))).first()
+def watch_terms(deals: DataFrame, terms: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Per distinct ``term`` of a watch list, the deals that have it inside their lower-cased product or business name.
 
-    def stems(name: Column) -> Column:
-        return F.transform(positions(F.length(name) - size + 1), lambda i: F.substr(name, i + 1, F.lit(size)))
-
-    lowered = deals.withColumn("_names", F.array_compact(F.array(*_searched_names())))
-    own_stems = F.explode(F.array_distinct(F.flatten(F.transform("_names", stems))))
-    probes = lowered.select("_names").distinct().withColumn("_stem", own_stems)
-    entries = keywords.select("category", "keyword", F.left("keyword", F.lit(size)).alias("_stem"))
-    candidates = join_settings(probes, entries, ["_stem"], row_id="_names")
-    hits = candidates.where(F.exists("_names", lambda name: name.contains(F.col("keyword"))))
-    matched = checkpoint(hits.select("_names", "category").distinct())
-    salted = lowered.withColumn("_row", F.xxhash64(*deals.columns))
-    return join_settings(salted, matched, ["_names"], row_id="_row").select(*deals.columns, "category")
+    Gives their number ``n_deals``, their ``n_sites``, and as the struct ``best`` the lowest ``unit_price`` with its
+    earliest ``arrival``. A term without deals has zeros and null, and a null term is left out.
+    """
+    watched = checkpoint(terms.select("term").dropna().distinct())
+    tally = F.sum("n_deals").alias("n_deals"), F.min("best").alias("best")
+    single = deals.withColumns({"n_deals": F.lit(1), "best": F.struct("unit_price", *arrival)})
+    products = checkpoint(single.groupBy("site_id", "product_name", "business_name").agg(*tally))
+    per_site = match_terms(products, _searched_names(), watched, "term", "term").groupBy("term", "site_id").agg(*tally)
+    per_term = per_site.groupBy("term").agg(*tally, F.count("site_id").alias("n_sites"))
+    return watched.join(per_term, "term", "left").na.fill(0, ["n_deals", "n_sites"])
 
 
 def cheapest_deals(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldbench.functions import text
 from fieldbench.operators import deals, relational
+from fieldbench.operators.encoding import LevelDictionary
 from fieldbench.operators.extraction import extract_shops, flatten_products
 from fieldbench.operators.ordering import top_k
 from fieldbench.runtime import checkpoint, new_run_folder
@@ -20,6 +21,7 @@ from fieldbench.sources.tables import SCHEMAS
 OFFER_ARRIVAL = ["scraped_at", "offer_id"]
 SECOND_WEEK = datetime.date(2024, 3, 11)
 BUDGET_CENTS = 4000
+ENCODED_COLUMNS = ["business_name", "product_name", "product_url"]
 _DEAL_COLUMNS = "business_name product_name price quantity unit_price delivery_cost total_cost product_url".split()
 
 
@@ -35,6 +37,46 @@ def ranked_products(shops: DataFrame, keywords: DataFrame, by: Sequence[str]) ->
     return deals.cheapest_deals(categorised, ["fetched_at", "page_id", "block_no"], by)
 
 
+def watch_prices(offers: DataFrame, terms: DataFrame, output_dir: str) -> DataFrame:
+    """Write and return, for each ``term`` of a watch list, how many deals and shops have it, and the cheapest deal."""
+    priced = offers_to_deals(offers.drop("product_url", "source_url").distinct())
+    results = deals.watch_terms(priced, terms, OFFER_ARRIVAL).select(
+        "term",
+        "n_deals",
+        "n_sites",
+        F.col("best.offer_id").alias("best_offer_id"),
+        F.col("best.unit_price").alias("best_unit_price"),
+    )
+    results.write.parquet(f"{output_dir}/watch_results")
+    return offers.sparkSession.read.schema(results.schema).parquet(f"{literal_path(output_dir)}/watch_results")
+
+
+def offer_price_watch(spark: SparkSession, data_dir: str, terms_path: str, output_dir: str | None = None) -> DataFrame:
+    """The whole price watch: match a list of any number of search terms against all deals, and write the results.
+
+    ``terms_path`` is a Parquet table with a column ``term``. Terms are literal, and are sought in lower-cased names.
+    """
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
+    terms = spark.read.parquet(literal_path(terms_path))
+    return watch_prices(scraped, terms, output_dir or new_run_folder(spark, "offer_price_watch"))
+
+
+def offer_one_hot_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each deal's shop, product, link and quantity as a sparse vector, beside its unit price, for price models.
+
+    New products bring new levels, so these stay in a table. Writes it as ``levels``, and the MLlib ``vectors``.
+    """
+    scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")
+    priced = checkpoint(offers_to_deals(scraped.distinct()))
+    output_dir = output_dir or new_run_folder(spark, "offer_one_hot_features")
+    dictionary = LevelDictionary.learn(priced, ENCODED_COLUMNS, f"{output_dir}/levels")
+    vectors = dictionary.encode(priced, keep=["offer_id", "unit_price"], numeric=["quantity"])
+    vectors.write.parquet(f"{output_dir}/vectors")
+    vectors = spark.read.schema(vectors.schema).parquet(f"{literal_path(output_dir)}/vectors")
+    parts = {"size": "n_features", "indices": "positions", "values": "feature_values"}
+    return vectors.select("offer_id", "unit_price", *[F.unwrap_udt("features")[own].alias(parts[own]) for own in parts])
+
+
 def offer_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One deal record per readable offer, with unit price and total cost."""
     scraped = spark.read.schema(SCHEMAS["scraped_offers"]).parquet(f"{literal_path(data_dir)}/scraped_offers.parquet")

@@ -80,3 +80,29 @@ FROM members JOIN scraped_offers AS offer
     AND offer.product_name IS NOT DISTINCT FROM members.product_name
 GROUP BY ALL
 """
+
+# Needs a further view, watch_list, with the column term.
+PRICE_WATCH_SQL = f"""
+SELECT term, count(offer_id) AS n_deals, count(DISTINCT site_id) AS n_sites,
+    first(offer_id ORDER BY unit_price, scraped_at, offer_id) AS best_offer_id, min(unit_price) AS best_unit_price
+FROM (SELECT DISTINCT term FROM watch_list WHERE term IS NOT NULL)
+LEFT JOIN (SELECT *, lower(product_name) AS product, lower(business_name) AS business FROM ({PRICED_OFFERS_SQL}))
+    ON contains(product, term) OR contains(business, term)
+GROUP BY term
+"""
+
+ONE_HOT_FEATURES_SQL = f"""
+WITH deals AS ({PRICED_OFFERS_SQL}), cells AS (
+    SELECT offer_id, dense_rank() OVER (ORDER BY place, level) - 1 AS position, 1.0::DOUBLE AS value
+    FROM (
+        SELECT offer_id, unnest([1, 2, 3]) AS place, unnest([business_name, product_name, product_url]) AS level
+        FROM deals
+    )
+    WHERE level IS NOT NULL
+), entries AS (
+    FROM cells UNION ALL SELECT offer_id, (SELECT count(DISTINCT position) FROM cells), quantity FROM deals
+)
+SELECT offer_id, unit_price, max(position)::INTEGER + 1 AS n_features,
+    list(position::INTEGER ORDER BY position) AS positions, list(value ORDER BY position) AS feature_values
+FROM deals JOIN entries USING (offer_id) GROUP BY ALL
+"""

@@ -70,6 +70,7 @@ BATCH_JOBS = {
     offers.offer_budget_baskets: offers_sql.BUDGET_BASKETS_SQL,
     offers.offer_site_lookup: offers_sql.SITE_LOOKUP_SQL,
     offers.offer_catalog_changes: offers_sql.CATALOG_CHANGES_SQL,
+    offers.offer_one_hot_features: offers_sql.ONE_HOT_FEATURES_SQL,
     pages.page_fetch_report: pages_sql.FETCH_REPORT_SQL,
     pages.page_url_routing: pages_sql.URL_ROUTING_SQL,
     pages.page_plain_text: pages_sql.PLAIN_TEXT_SQL,
