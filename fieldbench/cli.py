@@ -23,41 +23,45 @@ from fieldbench.plans import (
     players,
     reviews,
     scores,
+    ticks,
 )
 from fieldbench.session import build_session
 from fieldbench.sources.files import literal_path
 from fieldbench.streaming import incremental
 
 _JOB_MODULES = (
-    gas, houses, players, health, scores, offers, reviews, pages, crawl, landing, images, matrices, incremental
+    gas, ticks, houses, players, health, scores, offers, reviews, pages, crawl, landing, images, matrices, incremental
 )
-_INPUTS = ["spark", "data_dir"]
+# What a job calls the folder of the input tables. A job that starts from files takes their path instead.
+_DATA_FOLDER = {"data_dir", "sf_dir"}
 
 
 def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: all public functions whose first parameters are the session and the data folder."""
+    """The jobs by name: all public functions whose first parameter is the session."""
     return {
         name: member
         for module in modules
         for name, member in inspect.getmembers(module, inspect.isfunction)
         if member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == _INPUTS
+        and list(inspect.signature(member).parameters)[:1] == ["spark"]
     }
 
 
 def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     available = available or jobs()
     options = vars(_parser(available).parse_args(argv))
-    name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
+    name, data_dir, output_dir = options.pop("job"), options.pop("data", None), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fieldbench").setLevel(logging.INFO)
 
     spark, job = build_session(), available[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, output_dir=output_dir, **options)
+    parameters = inspect.signature(job).parameters
+    inputs = [spark, data_dir] if _reads_tables(job) else [spark]
+    if "output_dir" in parameters:
+        result = job(*inputs, output_dir=output_dir, **options)
     else:
-        result = job(spark, data_dir, **options)
+        result = job(*inputs, **options)
         if output_dir:
             result.write.parquet(f"{output_dir}/result")
             result = spark.read.schema(result.schema).parquet(f"{literal_path(output_dir)}/result")
@@ -71,14 +75,21 @@ def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.Argum
     for name, job in available.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.add_argument("--data", default=".", help="folder of the input tables; default: the current one")
+        if _reads_tables(job):
+            command.add_argument("--data", default=".", help="folder of the input tables; default: the current one")
         command.add_argument("--output", help="folder for the results")
-        for parameter in list(inspect.signature(job).parameters.values())[len(_INPUTS) :]:
+        for parameter in list(inspect.signature(job).parameters.values())[1 + _reads_tables(job) :]:
             option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-            if isinstance(default, bool):
+            if default is parameter.empty:
+                command.add_argument(option, required=True)
+            elif isinstance(default, bool):
                 command.add_argument(option, action="store_true")
             elif isinstance(default, tuple):
                 command.add_argument(option, nargs="*", default=default, help="default: " + " ".join(default))
             elif default is not None:
                 command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
     return parser
+
+
+def _reads_tables(job: Callable[..., DataFrame]) -> bool:
+    return not _DATA_FOLDER.isdisjoint(inspect.signature(job).parameters)

@@ -65,6 +65,15 @@ class SortedSlices:
         from_next_slice = {f"next_{name}": F.lead(name).over(self._across) for name in names}
         return self._corrected(led, firsts, from_next_slice, F.coalesce)
 
+    def forward_filled(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Put the group's last earlier value in the place of each null of the named columns."""
+        so_far = self._inside.rowsBetween(Window.unboundedPreceding, 0)
+        filled = rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in names})
+        lasts = filled.withColumn("_is_last", F.lead(F.lit(False), 1, True).over(self._inside)).where(F.col("_is_last"))
+        earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
+        carried = {name: F.last(name, ignorenulls=True).over(earlier) for name in names}
+        return self._corrected(filled, lasts, carried, F.coalesce)
+
     @staticmethod
     def finish(rows: DataFrame) -> DataFrame:
         return rows.drop(_SLICE, _WHOLE)

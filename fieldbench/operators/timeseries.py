@@ -1,16 +1,18 @@
-"""Returns, lags and rolling means of daily series. Offsets count rows, not days."""
+"""Returns, lags and rolling means of daily series, and of series of any length. Offsets count rows, not days."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbench.functions.numeric import binarize
+from fieldbench.operators.ordering import SortedSlices
 
 MOMENTUM_SPANS = (3, 5, 10)
 MOMENTUM_COLUMNS = ["ret", "ret_1", *(f"ret_{span}" for span in MOMENTUM_SPANS)]
+SLICE_ROWS = 100_000
 
 
 class DailySeries:
@@ -18,6 +20,7 @@ class DailySeries:
 
     The calendar bounds a series at 366 rows a year, however often its days were delivered. Reduce versions
     and copies first, with ``ordering.latest``; that is an aggregation, which spreads a hot series by day.
+    For series that nothing bounds, use these expressions through ``over_long_series``.
     """
 
     def __init__(self, keys: Sequence[str], day: str, *tie_breaks: str) -> None:
@@ -64,3 +67,33 @@ class DailySeries:
             .withColumn("ret", self.pct_change(F.col("filled_price")))
             .withColumns({"ret_1": self.lagged(ret), **means})
         )
+
+
+def over_long_series(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, DailySeries], DataFrame],
+    fill: Sequence[str] = (),
+    rows_before: int = max(MOMENTUM_SPANS),
+    rows_after: int = 1,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """``compute(df, DailySeries(keys, *order))``, without sending a series to one task. ``order`` must have no ties.
+
+    Each series is cut into slices of ``slice_rows``. A slice borrows from its neighbours as many rows as ``compute``
+    looks back and ahead, and they are dropped afterwards. ``compute`` must keep the ``columns`` of its series.
+
+    Only a forward fill looks back without bound. So the ``fill`` columns are filled beforehand, across all slices.
+    """
+    ranges = SortedSlices(df, keys, list(map(F.col, order)))
+    numbered = ranges.positions(ranges.rows, "_position")
+    numbered = ranges.finish(ranges.forward_filled(numbered, fill) if fill else numbered)
+
+    def slice_at(offset: int) -> Column:
+        return F.floor(F.greatest(F.col("_position") - 1 + offset, F.lit(0)) / slice_rows)
+
+    lent = numbered.withColumn("_part", F.explode(F.sequence(slice_at(-rows_after), slice_at(rows_before))))
+    sliced = lent.withColumn("_is_own", F.col("_part") == slice_at(0)).drop("_position")
+    result = compute(sliced, DailySeries([*keys, "_part"], *order, "_is_own"))
+    return result.where(F.col("_is_own")).drop("_part", "_is_own")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from fieldbench.models.search import cross_validate, draw_settings, trial_table,
 from fieldbench.operators import curves, evaluate, splits
 from fieldbench.operators.ordering import latest
 from fieldbench.operators.prepare import Scaling, drop_incomplete, without_nans
-from fieldbench.operators.timeseries import DailySeries
+from fieldbench.operators.timeseries import DailySeries, over_long_series
 from fieldbench.plans.landing import ingest_markets
 from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, small_table
 from fieldbench.sources.files import literal_path, read_drop_folder
@@ -53,10 +53,13 @@ def current_market(deliveries: DataFrame) -> DataFrame:
     return latest(measures, KEY, ["loaded_at"])
 
 
-def direction_features(market: DataFrame, drop_last: bool = False) -> DataFrame:
-    """The ``series_features`` of every hub of a ``current_market``."""
+def direction_features(market: DataFrame, drop_last: bool = False, slice_rows: int = 0) -> DataFrame:
+    """The ``series_features`` of every hub of a ``current_market``; with ``slice_rows``, in slices of that length."""
     heating, cooling = (row_mean([F.col(c) for c in market.columns if c.startswith(p)]) for p in ("hdd_", "cdd_"))
     days = market.withColumns({"hdd_total": heating, "cdd_total": cooling})
+    if slice_rows:
+        features = partial(series_features, drop_last=drop_last)
+        return over_long_series(days, [HUB], [DAY], features, fill=["spot_price"], slice_rows=slice_rows)
     return series_features(days, DailySeries([HUB], DAY), drop_last)
 
 
@@ -82,11 +85,14 @@ def series_features(days: DataFrame, series: DailySeries, drop_last: bool = Fals
 
 
 def gas_direction_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_last: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_last: bool = False, slice_rows: int = 0
 ) -> DataFrame:
-    """Write and return the model-ready table of features, with or without each hub's last day."""
+    """Write and return the model-ready table of features, with or without each hub's last day.
+
+    ``slice_rows`` spreads each hub over several tasks, and changes no result.
+    """
     deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
-    features = direction_features(current_market(deliveries), drop_last)
+    features = direction_features(current_market(deliveries), drop_last, slice_rows)
     output_dir = output_dir or new_run_folder(spark, "gas_direction_features")
     features.write.parquet(f"{output_dir}/features")
     return spark.read.schema(features.schema).parquet(f"{literal_path(output_dir)}/features")
@@ -163,14 +169,19 @@ def gas_storage_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.storage_events(checkpoint(study.forest_scores()))
 
 
-def gas_walk_forward_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Random forest settings, ranked by ROC AUC on folds that follow each other in time. Writes the best one."""
+def gas_walk_forward_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ledger_dir: str = ""
+) -> DataFrame:
+    """Random forest settings, ranked by ROC AUC on folds that follow each other in time. Writes the best one.
+
+    A search that was stopped resumes if it is given the same ``ledger_dir`` again.
+    """
     deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
     features = direction_features(current_market(deliveries))
     train = checkpoint(_training_days(features))
     folds = walk_forward_folds(F.col(DAY), splits.pooled_fold_starts(train, DAY, N_FOLDS))
     candidates = draw_settings(FOREST, SEARCH_CHOICES, SEARCH_SIZE)
-    trials = cross_validate(train, FeatureSpace(FEATURES), LABEL, KEY, candidates, folds)
+    trials = cross_validate(train, FeatureSpace(FEATURES), LABEL, KEY, candidates, folds, ledger_dir)
     ranked = trial_table(spark, trials).select("setting_rank", *SEARCH_CHOICES, "mean_auc")
     output_dir = output_dir or new_run_folder(spark, "gas_walk_forward_search")
     ranked.where(F.col("setting_rank") == 1).write.parquet(f"{output_dir}/best_setting")
