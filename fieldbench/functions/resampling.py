@@ -26,17 +26,27 @@ def warp(image: np.ndarray, matrix: np.ndarray, offset: np.ndarray, shape: tuple
 
 def shear(image: np.ndarray, factor: float) -> np.ndarray:
     """Move each row left by ``factor`` times its number."""
-    return warp(image, np.array([[1, 0], [factor, 1]]), np.zeros(2), image.shape)
+    return warp(image, *shearing(image.shape, factor))
+
+
+def shearing(shape: tuple[int, int], factor: float) -> tuple[np.ndarray, np.ndarray, tuple[int, int]]:
+    """The matrix, offset and shape with which ``warp`` shears an image of this shape."""
+    return np.array([[1, 0], [factor, 1]]), np.zeros(2), shape
 
 
 def rotate(image: np.ndarray, degrees: float) -> np.ndarray:
     """Rotate anticlockwise about the centre, on a canvas that is enlarged to hold all corners."""
+    return warp(image, *rotation(image.shape, degrees))
+
+
+def rotation(shape: tuple[int, int], degrees: float) -> tuple[np.ndarray, np.ndarray, tuple[int, int]]:
+    """The matrix, offset and shape with which ``warp`` rotates an image of this shape."""
     cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
     matrix = np.array([[cos, sin], [-sin, cos]])
-    centre = (np.array(image.shape) - 1) / 2
+    centre = (np.array(shape) - 1) / 2
     new_centre = np.abs(matrix) @ centre
     height, width = (round(2 * half + 1) for half in new_centre)
-    return warp(image, matrix, centre - matrix @ new_centre, (height, width))
+    return matrix, centre - matrix @ new_centre, (height, width)
 
 
 def rescale(image: np.ndarray, factor: float) -> np.ndarray:
@@ -53,6 +63,16 @@ def crop_centre(image: np.ndarray, fraction: float) -> np.ndarray:
     return image[top : top + height, left : left + width]
 
 
+def resizing_taps(length: int, new_length: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``rescale`` along one axis as weighted sums: the source places and weights, with a column per wanted place."""
+    step = length / new_length
+    blur = _blur_weights((step - 1) / 2) if step > 1 else np.ones(1)
+    above, share = np.divmod((wanted + 0.5) * step - 0.5, 1)
+    centres = _mirrored(np.array([above, above + 1], np.intp), length)
+    places = _mirrored(np.add.outer(np.arange(len(blur)) - len(blur) // 2, centres), length)
+    return places.reshape(-1, len(wanted)), np.multiply.outer(blur, [1 - share, share]).reshape(-1, len(wanted))
+
+
 def _resize_rows(image: np.ndarray, n_rows: int) -> np.ndarray:
     step = len(image) / n_rows
     if step > 1:
@@ -62,19 +82,27 @@ def _resize_rows(image: np.ndarray, n_rows: int) -> np.ndarray:
     return _blend(_mirrored_rows(image, above), _mirrored_rows(image, above + 1), (position - above)[:, None])
 
 
-def _blur_rows(image: np.ndarray, sigma: float) -> np.ndarray:
-    """Gaussian blur down the columns, cut off at four deviations."""
+def _blur_weights(sigma: float) -> np.ndarray:
+    """A Gaussian that is cut off at four deviations."""
     radius = int(4 * sigma + 0.5)
     weights = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    extended = _mirrored_rows(image, np.arange(-radius, len(image) + radius))
-    return sum(weight * extended[i : i + len(image)] for i, weight in enumerate(weights / weights.sum()))
+    return weights / weights.sum()
+
+
+def _blur_rows(image: np.ndarray, sigma: float) -> np.ndarray:
+    weights = _blur_weights(sigma)
+    extended = _mirrored_rows(image, np.arange(len(image) + len(weights) - 1) - len(weights) // 2)
+    return sum(weight * extended[i : i + len(image)] for i, weight in enumerate(weights))
+
+
+def _mirrored(places: np.ndarray, length: int) -> np.ndarray:
+    """Places beyond an edge are reflected back, without repeating the edge itself."""
+    period = max(2 * (length - 1), 1)
+    return np.minimum(places % period, period - places % period)
 
 
 def _mirrored_rows(image: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Rows beyond an edge are reflected back, without repeating the edge itself."""
-    period = max(2 * (len(image) - 1), 1)
-    rows = rows % period
-    return image[np.minimum(rows, period - rows)]
+    return image[_mirrored(rows, len(image))]
 
 
 def _blend(a: np.ndarray, b: np.ndarray, share_of_b: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbench.functions import resampling
-from fieldbench.operators import images
+from fieldbench.operators import images, tiles
 from fieldbench.runtime import new_run_folder, spread
 from fieldbench.sources.files import literal_path
 from fieldbench.sources.tables import SCHEMAS
@@ -60,6 +60,26 @@ def image_rotate_rescale_crop(spark: SparkSession, data_dir: str, output_dir: st
     return spark.read.schema(cropped.schema).parquet(f"{literal_path(output_dir)}/images")
 
 
+def image_tiled_rotation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tiles_path: str = "", tile_size: int = 256
+) -> DataFrame:
+    """``image_rotate_rescale_crop`` tile by tile, for images too large for one task. Writes the result's tiles.
+
+    Reads the table of tiles at ``tiles_path``, or else cuts the valid stored images into tiles.
+    """
+    if tiles_path:
+        tiled = tiles.TiledImages(spark.read.schema(tiles.TILE_SCHEMA).parquet(literal_path(tiles_path)), tile_size)
+    else:
+        stored = spark.read.schema(SCHEMAS["grey_images"]).parquet(f"{literal_path(data_dir)}/grey_images.parquet")
+        tiled = tiles.TiledImages.cut(images.normalise(spread(stored)), tile_size)
+    for step in (tiles.rotate(-45), tiles.Rescale(1.2), tiles.crop_centre(0.5)):
+        tiled = tiled.transform(step)
+
+    output_dir = output_dir or new_run_folder(spark, "image_tiled_rotation")
+    tiled.tiles.write.parquet(f"{output_dir}/tiles")
+    return spark.read.schema(tiles.TILE_SCHEMA).parquet(f"{literal_path(output_dir)}/tiles")
+
+
 def image_intensity_transforms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each image as it is, darkened, brightened and with its shadows lifted logarithmically."""
     stored = spark.read.schema(SCHEMAS["grey_images"]).parquet(f"{literal_path(data_dir)}/grey_images.parquet")
