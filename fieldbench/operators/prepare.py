@@ -35,10 +35,14 @@ def drop_incomplete(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(map(quoted, names)))
 
 
+def coded_label(source: str, labels: Mapping[object, int]) -> Column:
+    """The translation of the code in ``source``; null for any other code."""
+    return F.coalesce(*[F.when(column(source) == code, value) for code, value in labels.items()])
+
+
 def recode_label(df: DataFrame, source: str, labels: Mapping[object, int]) -> DataFrame:
     """Add ``label`` by translating the codes in ``source``, and drop the rows with any other code."""
-    label = F.coalesce(*[F.when(column(source) == code, value) for code, value in labels.items()])
-    return df.where(column(source).isin(*labels)).withColumn("label", label)
+    return df.where(column(source).isin(*labels)).withColumn("label", coded_label(source, labels))
 
 
 def column_statistics(

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbench.functions.columns import column
 from fieldbench.functions.draws import Draws
 from fieldbench.functions.numeric import flag, number
+from fieldbench.functions.text import parse_number
 from fieldbench.models.features import FeatureSpace, TrainingSet
 from fieldbench.models.forest import Forest, ForestSettings, fit_forest, forest_shape
-from fieldbench.models.search import cross_validate, draw_settings, held_out_folds, trial_table
+from fieldbench.models.search import Trial, cross_validate, draw_settings, held_out_folds, trial_table
 from fieldbench.operators import curves, distribution, evaluate, prepare, profile, splits
 from fieldbench.operators.profile import VALUE
 from fieldbench.operators.splits import SPLIT, side
-from fieldbench.runtime import checkpoint, in_parallel, new_run_folder
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, small_table
 from fieldbench.sources.files import literal_path
+from fieldbench.sources.large_csv import RECORD_NO, CsvFile
 from fieldbench.sources.tables import HEALTH_ANSWERS, HEALTH_OUTCOMES, SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -42,6 +46,10 @@ SEARCH_CHOICES = {
     "bootstrap": (True, False),
 }
 EXAMPLE_TREE, EXAMPLE_DEPTH = 1, 8
+_NEW_SCORES = "respondent_id bigint, label int, n_filled int, probability double, prediction int"
+_FILE_SCORES = """
+    record_no bigint, respondent_id bigint, label int, n_missing int, data_split string, probability double,
+    prediction int"""
 
 
 def survey_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,58 +115,132 @@ def survey_mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.impute(sides, means).select(ID, "label", SPLIT, *FEATURES)
 
 
-def survey_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest settings, ranked by cross-validated ROC AUC on the training rows."""
+def survey_random_search(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """Random forest settings, ranked by cross-validated ROC AUC on the training rows.
+
+    Survey jobs that are given the same ``model_dir`` share one search and one forest, and resume after a stop.
+    """
     interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
-    return HealthStudy(interviews).search_results()
+    return HealthStudy(interviews, model_dir).tuning.search_results()
 
 
-def survey_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_forest_scores(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Every labelled respondent's probability of good health and likelier class, by the tuned forest."""
     interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
-    return HealthStudy(interviews).scores().withColumn("prediction", flag(_predicts_good()))
+    return HealthStudy(interviews, model_dir).scores().withColumn("prediction", flag(_predicts_good()))
 
 
-def survey_tree_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def survey_tree_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str = ""
+) -> DataFrame:
     """The tuned forest as a table of nodes. Writes it beside the mean and greatest size and depth of its trees."""
     interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
-    nodes = HealthStudy(interviews).nodes()
+    nodes = HealthStudy(interviews, model_dir).nodes()
     output_dir = output_dir or new_run_folder(spark, "survey_tree_nodes")
     nodes.write.parquet(f"{output_dir}/nodes")
     forest_shape(nodes).write.parquet(f"{output_dir}/forest_shape")
     return spark.read.schema(nodes.schema).parquet(f"{literal_path(output_dir)}/nodes")
 
 
-def survey_tuned_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def survey_tuned_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str = ""
+) -> DataFrame:
     """The whole job: the tuned forest on training and test rows, beside a baseline that always says 'good'.
 
     Also writes the label counts, the search results, the forest's shape, the test confusion matrix and ROC
     curve, and the upper levels of one tree.
     """
     interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
-    study = HealthStudy(interviews)
-    scores, nodes = checkpoint(study.scores()), study.nodes()
-    test = scores.where(side("test"))
-    confusion = evaluate.confusion_matrix(evaluate.confusion_counts(test, _predicts_good()))
-    raw_labels = interviews.groupBy(number("rfhlth").alias("rfhlth")).count()
-    example_tree = nodes.where((F.col("tree_no") == EXAMPLE_TREE) & (F.col("depth") <= EXAMPLE_DEPTH))
-
     output_dir = output_dir or new_run_folder(spark, "survey_tuned_forest")
-    writes = [
-        lambda: curves.baseline_comparison(scores, _predicts_good()).write.parquet(f"{output_dir}/evaluation"),
-        lambda: curves.roc_curve(test).write.parquet(f"{output_dir}/roc_curve"),
-        lambda: raw_labels.write.parquet(f"{output_dir}/raw_label_counts"),
-        lambda: scores.groupBy("label").count().write.parquet(f"{output_dir}/label_counts"),
-        lambda: study.search_results().write.parquet(f"{output_dir}/search"),
-        lambda: forest_shape(nodes).write.parquet(f"{output_dir}/forest_shape"),
-        lambda: confusion.write.parquet(f"{output_dir}/confusion_matrix"),
-        lambda: example_tree.write.parquet(f"{output_dir}/example_tree"),
-    ]
-    in_parallel(spark, writes)
+    study = HealthStudy(interviews, model_dir or f"{output_dir}/model")
+    study.write_label_counts(output_dir)
+    study.write_reports(checkpoint(study.scores()), output_dir)
     evaluation = spark.read.parquet(f"{literal_path(output_dir)}/evaluation")
     return evaluation.withColumnsRenamed({"recall": "recall_good", "precision": "precision_good"})
 
 
+def survey_file_study(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, model_dir: str = "", first_records: int = 0
+) -> DataFrame:
+    """The whole job from one CSV file of any size, or from its ``first_records``; each score names its record.
+
+    The features are all columns that prove numeric, except the id and the answers that restate the label. Records
+    without a label are marked 'dropped'. Writes the ``columns``, the ``scores`` and the reports of
+    ``survey_tuned_forest``. If a label has too few training records for the folds, there is no model and no score.
+    """
+    csv = CsvFile.read(spark, csv_path, first_records)
+    if missing := {ID, "rfhlth"} - set(csv.headings):
+        raise ValueError(f"{csv_path} has no column {' or '.join(sorted(missing))}.")
+    records = checkpoint(csv.typed().withColumn("rfhlth", parse_number(F.col("rfhlth").cast("string"))))
+    features = prepare.numeric_columns(records, exclude=[RECORD_NO, ID, *HEALTH_OUTCOMES])
+    output_dir = output_dir or new_run_folder(spark, "survey_file_study")
+    columns = csv.column_report().withColumn("is_feature", F.col("column_name").isin(features))
+    columns.write.parquet(f"{output_dir}/columns")
+
+    study = HealthStudy(records, model_dir or f"{output_dir}/model", features, RECORD_NO)
+    study.write_label_counts(output_dir)
+    if not study.tuning.fills_every_fold():
+        return small_table(spark, [], _FILE_SCORES)
+    scores = checkpoint(study.scores())
+    study.write_reports(scores, output_dir)
+    traced = records.select(RECORD_NO, F.col(ID).try_cast("bigint"), _n_missing(features).alias("n_missing"))
+    traced.join(scores, RECORD_NO, "left").select(
+        *(RECORD_NO, ID, "label", "n_missing"),
+        F.coalesce(SPLIT, F.lit("dropped")).alias(SPLIT),
+        "probability",
+        _predicts_good().cast("int").alias("prediction"),
+    ).write.parquet(f"{output_dir}/scores")
+    return spark.read.schema(_FILE_SCORES).parquet(f"{literal_path(output_dir)}/scores")
+
+
+def survey_train_forest(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Tune a forest on the labelled interviews before the latest year, save it, and return the search's results.
+
+    Run it again with the same ``model_dir`` to resume after a stop. If a label has too few rows for the folds, nothing
+    is searched or saved.
+    """
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    earlier = _labelled(interviews.where(~_in_latest_year(interviews)))
+    tuning = Tuning(checkpoint(earlier.select(ID, "label", *FEATURES)), FEATURES, ID, model_dir)
+    if not tuning.fills_every_fold():
+        return _trial_report(spark, [])
+    log.info("The forest lies in %s", tuning.forest.folder)
+    return tuning.search_results()
+
+
+def survey_score_interviews(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the latest year's interviews with a saved forest. Nothing is searched or fitted, and labels may be absent.
+
+    Writes the ``scores``, and as ``model_report`` the saved forest's setting and the sizes and depths of its trees.
+    """
+    interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
+    forest = Forest.load(spark, model_dir)
+    known = {"label": prepare.coded_label("rfhlth", LABEL_CODES), "n_filled": _n_missing(forest.space.numeric)}
+    scores = forest.predict(interviews.where(_in_latest_year(interviews)).withColumns(known), keep=list(known))
+    setting = {name: F.lit(getattr(forest.settings, name)) for name in SEARCH_CHOICES if name != "n_trees"}
+    report = forest_shape(forest.nodes()).withColumns({f"setting_{name}": value for name, value in setting.items()})
+
+    output_dir = output_dir or new_run_folder(spark, "survey_score_interviews")
+    scores.withColumn("prediction", flag(_predicts_good())).write.parquet(f"{output_dir}/scores")
+    report.write.parquet(f"{output_dir}/model_report")
+    return spark.read.schema(_NEW_SCORES).parquet(f"{literal_path(output_dir)}/scores")
+
+
+def survey_saved_forest_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str = ""
+) -> DataFrame:
+    """``survey_train_forest`` and then ``survey_score_interviews``: tune once, save, and score from the saved copy."""
+    output_dir = output_dir or new_run_folder(spark, "survey_saved_forest_scoring")
+    model_dir = model_dir or f"{output_dir}/model"
+    if not Forest.is_saved(spark, model_dir):
+        survey_train_forest(spark, data_dir, model_dir).write.parquet(f"{output_dir}/search")
+    if not Forest.is_saved(spark, model_dir):
+        return small_table(spark, [], _NEW_SCORES)
+    return survey_score_interviews(spark, data_dir, model_dir, output_dir)
+
+
 def synthetic_lab_table(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable practice table: random columns of several distributions, one row per respondent."""
     interviews = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{literal_path(data_dir)}/health_survey.parquet")
@@ -175,45 +257,101 @@ def synthetic_lab_table(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     )
 
 
-class HealthStudy:
-    """Splits the interviews, imputes them and searches forest settings. Test rows influence none of that."""
+class Tuning:
+    """The search and the refit on stored training rows, which have a ``label`` and a unique whole number as ``key``.
 
-    def __init__(self, interviews: DataFrame) -> None:
-        sides = _split(interviews)
-        means = prepare.training_means(sides.where(side("train")), FEATURES)
-        fills = {name: mean for name, mean in means.items() if mean is not None}
-        self._space = FeatureSpace(list(fills))
-        self._respondents = checkpoint(prepare.impute(sides, fills).select(ID, "label", SPLIT, *fills))
-        self._train = self._respondents.where(side("train"))
+    Gaps take the rows' means, and features without one are ignored. ``model_dir`` gets the search's ledger and the
+    forest. Whatever it already holds is used and not made again, so give new training data a new folder.
+    """
 
-        candidates = draw_settings(ForestSettings(seed=SEED), SEARCH_CHOICES, SEARCH_SIZE)
-        dealt = splits.stratified_folds(self._train, ID, "label", N_FOLDS)
-        folds = held_out_folds(F.col("fold"), N_FOLDS)
-        self._trials = cross_validate(dealt, self._space, "label", [ID], candidates, folds)
-        log.info("Best setting: %s with ROC AUC %s", self._trials[0].settings, self._trials[0].mean_auc)
+    def __init__(self, train: DataFrame, features: Sequence[str], key: str, model_dir: str = "") -> None:
+        self._train, self._key, self._spark = train, key, train.sparkSession
+        self._folder = model_dir or new_run_folder(self._spark, "survey_model")
+        fills = {name: mean for name, mean in prepare.training_means(train, features).items() if mean is not None}
+        self._space = FeatureSpace(list(fills), fills=fills)
+
+    def fills_every_fold(self) -> bool:
+        """Whether there is a feature, and every fold gets both labels."""
+        (sizes,) = splits.class_sizes(self._train, "label", [F.lit(True)])
+        return min(sizes) >= N_FOLDS and bool(self._space.names)
+
+    def search_results(self) -> DataFrame:
+        return _trial_report(self._spark, self._trials)
 
     @cached_property
     def forest(self) -> Forest:
         """The best setting, refitted on all training rows."""
-        return fit_forest(TrainingSet.of(self._train, self._space, "label", [ID]), self._trials[0].settings)
+        if Forest.is_saved(self._spark, self._folder):
+            return Forest.load(self._spark, self._folder)
+        best = self._trials[0].settings
+        return fit_forest(TrainingSet.of(self._train, self._space, "label", [self._key]), best, self._folder)
 
-    def search_results(self) -> DataFrame:
-        trials = trial_table(self._train.sparkSession, self._trials)
-        return trials.select("setting_rank", *SEARCH_CHOICES, "fold_aucs", "mean_auc")
+    @cached_property
+    def _trials(self) -> list[Trial]:
+        candidates = draw_settings(ForestSettings(seed=SEED), SEARCH_CHOICES, SEARCH_SIZE)
+        dealt = splits.stratified_folds(self._train, self._key, "label", N_FOLDS)
+        folds = held_out_folds(F.col("fold"), N_FOLDS)
+        trials = cross_validate(dealt, self._space, "label", [self._key], candidates, folds, f"{self._folder}/search")
+        log.info("Best setting: %s with ROC AUC %s", trials[0].settings, trials[0].mean_auc)
+        return trials
+
+
+class HealthStudy:
+    """Splits the labelled interviews and tunes a forest on one side. Test rows influence no mean, setting or fit."""
+
+    def __init__(
+        self, interviews: DataFrame, model_dir: str = "", features: Sequence[str] = FEATURES, key: str = ID
+    ) -> None:
+        self._interviews = interviews
+        self._respondents = checkpoint(_split(interviews, key).select(key, "label", SPLIT, *map(column, features)))
+        self.tuning = Tuning(self._respondents.where(side("train")), features, key, model_dir)
 
     def scores(self) -> DataFrame:
-        return self.forest.predict(self._respondents, keep=["label", SPLIT])
+        return self.tuning.forest.predict(self._respondents, keep=["label", SPLIT])
 
     def nodes(self) -> DataFrame:
-        return self.forest.nodes().withColumnsRenamed({"negatives": "n_poor", "positives": "n_good"})
+        return self.tuning.forest.nodes().withColumnsRenamed({"negatives": "n_poor", "positives": "n_good"})
+
+    def write_label_counts(self, output_dir: str) -> None:
+        """Before and after cleaning."""
+        raw_labels = self._interviews.groupBy(number("rfhlth").alias("rfhlth"))
+        raw_labels.count().write.parquet(f"{output_dir}/raw_label_counts")
+        self._respondents.groupBy("label").count().write.parquet(f"{output_dir}/label_counts")
+
+    def write_reports(self, scores: DataFrame, output_dir: str) -> None:
+        """Write all reports on the search, the forest and its stored ``scores``."""
+        test, nodes = scores.where(side("test")), self.nodes()
+        confusion = evaluate.confusion_matrix(evaluate.confusion_counts(test, _predicts_good()))
+        example_tree = nodes.where((F.col("tree_no") == EXAMPLE_TREE) & (F.col("depth") <= EXAMPLE_DEPTH))
+        writes = [
+            lambda: curves.baseline_comparison(scores, _predicts_good()).write.parquet(f"{output_dir}/evaluation"),
+            lambda: curves.roc_curve(test).write.parquet(f"{output_dir}/roc_curve"),
+            lambda: self.tuning.search_results().write.parquet(f"{output_dir}/search"),
+            lambda: forest_shape(nodes).write.parquet(f"{output_dir}/forest_shape"),
+            lambda: confusion.write.parquet(f"{output_dir}/confusion_matrix"),
+            lambda: example_tree.write.parquet(f"{output_dir}/example_tree"),
+        ]
+        in_parallel(scores.sparkSession, writes)
+
+
+def _trial_report(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    return trial_table(spark, trials).select("setting_rank", *SEARCH_CHOICES, "fold_aucs", "mean_auc")
 
 
 def _labelled(interviews: DataFrame) -> DataFrame:
     return prepare.recode_label(interviews, "rfhlth", LABEL_CODES)
 
 
-def _split(interviews: DataFrame) -> DataFrame:
-    return splits.random_split(_labelled(interviews), [ID], TEST_SHARE, SEED, stratify="label")
+def _split(interviews: DataFrame, key: str = ID) -> DataFrame:
+    return splits.random_split(_labelled(interviews), [key], TEST_SHARE, SEED, stratify="label")
+
+
+def _in_latest_year(interviews: DataFrame) -> Column:
+    return F.col("survey_year") == interviews.agg(F.max("survey_year")).first()[0]
+
+
+def _n_missing(features: Sequence[str]) -> Column:
+    return len(features) - F.size(F.array_compact(F.array(*map(number, features))))
 
 
 def _predicts_good() -> Column:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from fieldbench.plans import gas, health
+from fieldbench.plans import health
 from fieldbench.session import build_session
 from fieldbench.sources.tables import SCHEMAS
 from tests.damage import damaged
@@ -62,7 +62,6 @@ def like_a_cluster(spark):
 
 
 @pytest.fixture
-def search_size(monkeypatch):
-    """Searches try their usual settings with a tenth of the trees, unless FULL_SEARCHES is set: those take minutes."""
-    for choices in [] if os.environ.get("FULL_SEARCHES") else [gas.SEARCH_CHOICES, health.SEARCH_CHOICES]:
-        monkeypatch.setitem(choices, "n_trees", [n_trees // 10 for n_trees in choices["n_trees"]])
+def fewer_trees(monkeypatch):
+    """For further tests of the survey jobs, beside those at full size: their search has a tenth of its trees."""
+    monkeypatch.setitem(health.SEARCH_CHOICES, "n_trees", [n // 10 for n in health.SEARCH_CHOICES["n_trees"]])

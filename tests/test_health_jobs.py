@@ -6,9 +6,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldbench.models.forest import Forest
 from fieldbench.plans import health
 from fieldbench.sources.tables import HEALTH_OUTCOMES, SCHEMAS
-from tests.support import assert_rows, pairwise_auc, stored_rows, table_rows, tuples
+from tests.support import assert_rows, counting_fits, deliver, pairwise_auc, stored_rows, table_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -63,9 +64,18 @@ def test_practice_table_follows_its_laws(spark, sample_data):
     assert (table.book_pages.min(), table.book_pages.max()) == (50, 699)
 
 
-def test_tuned_forest_beats_the_baseline(spark, sample_data, tmp_path, search_size):
-    result = {row.evaluated: row for row in health.survey_tuned_forest(spark, sample_data, str(tmp_path)).collect()}
-    scores = health.survey_forest_scores(spark, sample_data)
+@pytest.fixture(scope="module")
+def model_dir(tmp_path_factory) -> str:
+    """The jobs on the sample tables share one search, at its full size."""
+    return str(tmp_path_factory.mktemp("survey") / "model")
+
+
+def test_tuned_forest_beats_the_baseline(spark, sample_data, tmp_path, model_dir):
+    evaluation = health.survey_tuned_forest(spark, sample_data, str(tmp_path), model_dir)
+    result = {row.evaluated: row for row in evaluation.collect()}
+    with counting_fits() as fits:
+        scores = health.survey_forest_scores(spark, sample_data, model_dir)
+    assert not fits
     assert_rows(scores.drop("probability", "prediction"), tuples(health.survey_stratified_split(spark, sample_data)))
     test = scores.where("data_split = 'test'").toPandas()
     hits = (test.label & test.prediction).sum()
@@ -83,19 +93,22 @@ def test_tuned_forest_beats_the_baseline(spark, sample_data, tmp_path, search_si
     assert all(stored_rows(tmp_path / name) for name in ("roc_curve", "raw_label_counts", "label_counts"))
 
 
-def test_search_and_node_export_agree(spark, damaged_data, tmp_path, search_size):
-    search = health.survey_random_search(spark, damaged_data).orderBy("setting_rank").collect()
+def test_search_and_node_export_agree(spark, request, data, tmp_path, model_dir):
+    if data == request.getfixturevalue("damaged_data"):
+        request.getfixturevalue("fewer_trees")
+        model_dir = str(tmp_path / "model")
+    search = health.survey_random_search(spark, data, model_dir).orderBy("setting_rank").collect()
     assert len({row[1:7] for row in search}) == 10
     assert all(row[name] in values for row in search for name, values in health.SEARCH_CHOICES.items())
     assert all(len(row.fold_aucs) == 3 and row.mean_auc == pytest.approx(np.mean(row.fold_aucs)) for row in search)
-    nodes = health.survey_tree_nodes(spark, damaged_data, str(tmp_path)).toPandas()
+    nodes = health.survey_tree_nodes(spark, data, str(tmp_path), model_dir).toPandas()
     (shape,) = stored_rows(tmp_path / "forest_shape")
     assert (shape["mean_nodes"], shape["max_depth"]) == (len(nodes) // search[0].n_trees, nodes.depth.max())
     assert set(nodes.tree_no) == set(range(search[0].n_trees))
     assert set(nodes.feature.dropna()) <= set(health.FEATURES)
 
 
-def test_test_rows_and_outcome_answers_influence_nothing(spark, damaged_data, search_size):
+def test_test_rows_and_outcome_answers_influence_nothing(spark, damaged_data, fewer_trees):
     table = spark.read.schema(SCHEMAS["health_survey"]).parquet(f"{damaged_data}/health_survey.parquet")
     held_out = [row[0] for row in health.survey_stratified_split(spark, damaged_data).collect() if row[2] == "test"]
     changes = {"bmi": F.when(F.col("respondent_id").isin(held_out), 999.0).otherwise(F.col("bmi"))}
@@ -103,12 +116,49 @@ def test_test_rows_and_outcome_answers_influence_nothing(spark, damaged_data, se
     assert_rows(health.HealthStudy(tampered).nodes(), tuples(health.HealthStudy(table).nodes()))
 
 
+def test_a_saved_forest_scores_without_labels_or_training_rows(spark, sample_data, interviews, tmp_path):
+    scores = health.survey_saved_forest_scoring(spark, sample_data, str(tmp_path))
+    is_new = interviews.survey_year == interviews.survey_year.max()
+    found = scores.toPandas().merge(interviews[is_new], how="outer")
+    means = interviews[~is_new & interviews.rfhlth.isin([0, 1, 2])][health.FEATURES].mean().dropna()
+    assert Forest.load(spark, str(tmp_path / "model")).space.fills == pytest.approx(means.to_dict())
+    assert len(found) == is_new.sum() and found.label.equals(found.rfhlth.map(health.LABEL_CODES))
+    assert (found.n_filled == found[means.index].isna().sum(axis=1)).all()
+    assert (found.prediction == (found.probability > 0.5)).all() and pairwise_auc(found.label, found.probability) > 0.78
+    (report,), search = stored_rows(tmp_path / "model_report"), pd.DataFrame(stored_rows(tmp_path / "search"))
+    best = search.loc[search.mean_auc.idxmax()]
+    assert (report["n_trees"], report["setting_max_leaves"]) == (best.n_trees, best.max_leaves)
+
+    unlabelled = interviews[is_new].drop(columns=HEALTH_OUTCOMES).to_dict("records")
+    elsewhere = deliver(tmp_path / "elsewhere", health_survey=unlabelled)
+    with counting_fits() as fits:
+        again = health.survey_score_interviews(spark.newSession(), elsewhere, str(tmp_path / "model"))
+    assert_rows(again, tuples(scores.withColumn("label", F.lit(None))), tolerance=0)
+    assert not fits
+
+
+def test_file_study_of_the_first_records(spark, interviews, tmp_path, fewer_trees):
+    path, first = tmp_path / "survey.csv", interviews[:900]
+    interviews.rename(columns={"bmi": "body.mass"}).assign(note='a "b",\nc').to_csv(path, index=False)
+    found = health.survey_file_study(spark, str(path), str(tmp_path), first_records=len(first)).toPandas()
+    found = found.sort_values("record_no", ignore_index=True)
+    assert found.respondent_id.equals(first.respondent_id) and found.label.equals(first.rfhlth.map(health.LABEL_CODES))
+    assert found.n_missing.tolist() == first[["interview_date", *health.FEATURES]].isna().sum(axis=1).tolist()
+    assert (found.data_split == "dropped").tolist() == found.label.isna().tolist() == found.prediction.isna().tolist()
+    features = {row["column_name"] for row in stored_rows(tmp_path / "columns") if row["is_feature"]}
+    assert features ^ set(health.FEATURES) == {"interview_date", "bmi", "body.mass"}
+    reports = "raw_label_counts label_counts search evaluation confusion_matrix roc_curve forest_shape example_tree"
+    assert all(stored_rows(tmp_path / name) for name in reports.split())
+    assert health.survey_file_study(spark, str(path), first_records=6).collect() == []
+
+
 def test_no_respondents(spark, empty_data):
     jobs = [
         health.survey_stratified_split,
         health.survey_forest_scores,
         health.survey_tree_nodes,
         health.survey_tuned_forest,
+        health.survey_saved_forest_scoring,
     ]
-    assert [job(spark, empty_data).count() for job in jobs] == [0] * 4
+    assert [job(spark, empty_data).count() for job in jobs] == [0] * 5
     assert {row[1:] for row in tuples(health.survey_approx_profile(spark, empty_data))} == {(0, 0, None, None, None)}
