@@ -20,7 +20,7 @@ from fieldbench.functions.draws import Draws
 from fieldbench.llm.batches import binary_array, map_texts, range_sums, struct_array
 from fieldbench.llm.tables import stored, with_fields
 from fieldbench.llm.words import Words, window_ranks
-from fieldbench.operators.skew import join_groups
+from fieldbench.operators.skew import attach, join_groups
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -147,9 +147,10 @@ def calibrate_cutoffs(
         fails_base_rules().alias("failed"),
     )
     verdicts = labels.where(column(label_col).cast("int").isin(0, 1)).groupBy(column(id_col).alias("id"))
-    verdicts = verdicts.agg(F.max(column(label_col).cast("boolean")).alias("good"))
-    distinct = documents.where(~F.col("failed")).groupBy("id").agg(F.min(F.struct("stratum", "ratios")).alias("one"))
-    labelled = stored(distinct.join(verdicts, "id").select("id", "good", "one.*"))
+    verdicts = stored(verdicts.agg(F.max(column(label_col).cast("boolean")).alias("good")))
+    judged = attach(documents.where(~F.col("failed")), F.col("id"), verdicts, "verdict", "inner")
+    distinct = judged.groupBy("id", "verdict.good").agg(F.min(F.struct("stratum", "ratios")).alias("one"))
+    labelled = stored(distinct.select("id", "good", "one.*"))
     is_design = Draws(["id"], seed).uniform("quality design") < DESIGN_SHARE
 
     scales = stored(_scales(labelled, is_design))

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -102,3 +103,19 @@ def test_job_keeps_good_documents_and_drops_junk(spark, sample_data, tmp_path):
     judged = verdicts.where(~F.col("base_failed")).toPandas().merge(pd.DataFrame(table_rows(sample_data, "labels")))
     assert judged.kept[judged.quality == 1].mean() >= 0.95 and judged.kept[judged.quality == 0].mean() < 0.6
     assert len(stored_rows(tmp_path / "cutoffs")) == 4
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_the_chosen_level_equals_an_exhaustive_choice_with_exact_tails(seed):
+    chance, rate = np.random.default_rng(seed), Fraction(1, 10)
+    n_good, n_levels = int(chance.integers(20, 300)), 25
+    good_rejected, bad_kept = np.cumsum(chance.random((2, n_levels)) < 0.4, axis=1)
+    bad_kept = bad_kept[::-1]
+
+    def is_safe(level: int) -> bool:
+        terms = (math.comb(n_good, k) * rate**k * (1 - rate) ** (n_good - k) for k in range(good_rejected[level] + 1))
+        return sum(terms) <= Fraction(1, 100)
+
+    mistakes = {level: good_rejected[level] + bad_kept[level] for level in range(n_levels) if is_safe(level)}
+    best = [level for level in mistakes if mistakes[level] == min(mistakes.values())]
+    assert choose_level(good_rejected, bad_kept, n_good, 0.1, 0.01) == (best[len(best) // 2] if best else None)
