@@ -11,11 +11,10 @@ from fieldbench.functions.numeric import floor_divmod
 from fieldbench.models.linear import LinearModel, coefficient_table, fit_linear
 from fieldbench.operators import association, distribution, evaluate, profile, splits
 from fieldbench.operators.prepare import drop_incomplete, without_nans
-from fieldbench.plans.landing import ingest_sales, is_house_file
+from fieldbench.plans.landing import ingest_sales, is_house_file, sale_lines
 from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, spread
 from fieldbench.sources.delimited import numbered_lines
 from fieldbench.sources.files import literal_path
-from fieldbench.sources.large_csv import read_records
 from fieldbench.sources.tables import SCHEMAS
 
 IDS = ("house_id",)
@@ -152,10 +151,10 @@ def house_file_price_study(
     """The whole job from delivered CSV files, or from the file or folder ``csv_path``; residuals name their record.
 
     Invalid records are quarantined, and repeated ones count each time. The reports are those of ``house_price_study``.
-    A file at ``csv_path`` may be of any size, and is read by many tasks.
+    A file at ``csv_path`` may have up to two billion records, and is read by many tasks.
     """
     if csv_path:
-        lines = read_records(spark, csv_path, "*.csv", multi_line=False)
+        lines = sale_lines(csv_path, spark)
     else:
         files = spark.read.schema(SCHEMAS["landing_files"]).parquet(f"{literal_path(data_dir)}/landing_files.parquet")
         lines = numbered_lines(spread(files.where(is_house_file())))
