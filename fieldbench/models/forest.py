@@ -33,10 +33,10 @@ from fieldbench.sources.files import Folder, literal_path
 # MLlib grows no deeper.
 MAX_DEPTH = 30
 # A fit gets as many trees as may have this many nodes together, but at least one.
-NODES_PER_FIT = 100_000
+NODES_PER_FIT = 250_000
 # Scoring broadcasts at most this many nodes at a time, or one fit's. A larger forest takes several passes.
 NODES_PER_PASS = 1_000_000
-_FITS_SIDE_BY_SIDE, _MIN_TREES_PER_FIT, _LEVELS_PER_RETRY = 8, 15, 4
+_FITS_SIDE_BY_SIDE, _MIN_TREES_PER_FIT, _LEVELS_PER_RETRY = 8, 4, 4
 _MANIFEST = "forest.json"
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
@@ -264,6 +264,7 @@ def _fit_and_save(training: TrainingSet, fit: Fit, depth: int, folder: str) -> i
         bootstrap=growth.bootstrap,
         seed=growth.seed + (fit.first_tree << 32),
         weightCol="weight",
+        maxMemoryInMB=96,
         cacheNodeIds=True,
     )
     weight = F.when(F.col(LABEL) == 1, growth.positive_weight).otherwise(1.0)
