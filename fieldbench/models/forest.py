@@ -37,6 +37,7 @@ NODES_PER_FIT = 250_000
 # Scoring broadcasts at most this many nodes at a time, or one fit's. A larger forest takes several passes.
 NODES_PER_PASS = 1_000_000
 _FITS_SIDE_BY_SIDE, _MIN_TREES_PER_FIT, _LEVELS_PER_RETRY = 8, 4, 4
+_STEADY_ROWS_PER_LEAF = 1_000
 _MANIFEST = "forest.json"
 NODE_SCHEMA = """
     tree_no int, node_id bigint, parent_id bigint, is_left boolean, depth int, feature string, threshold double,
@@ -71,10 +72,17 @@ class ForestSettings:
         max_depth = min(MAX_DEPTH, self.max_depth or MAX_DEPTH, (self.max_leaves or math.inf) - 1)
         return trees.StopRule(max_depth, self.min_split, self.max_leaves)
 
-    @property
-    def likely_depth(self) -> int:
-        """A leaf budget seldom takes a tree below twice the depth of a balanced one."""
-        return min(self.stop_rule.max_depth, 2 * (self.max_leaves or 2**MAX_DEPTH).bit_length() + 1)
+    def likely_depth(self, n_rows: int) -> int:
+        """How deep to grow at first. It only saves work: ``grow`` goes deeper if a pruned tree needs it.
+
+        A leaf budget seldom takes a tree below twice the depth of a balanced one. With many rows per leaf and a wide
+        choice of features, few splits win by chance, and it stays closer still.
+        """
+        if not self.max_leaves:
+            return self.stop_rule.max_depth
+        balanced = self.max_leaves.bit_length()
+        is_steady = n_rows >= _STEADY_ROWS_PER_LEAF * self.max_leaves and self.growth().max_features != "sqrt"
+        return min(self.stop_rule.max_depth, balanced + (_LEVELS_PER_RETRY if is_steady else balanced + 1))
 
     def features_per_split(self, n_features: int) -> int:
         if self.max_features in ("sqrt", "auto"):
@@ -189,6 +197,8 @@ def fit_forest(training: TrainingSet, settings: ForestSettings, folder: str | No
     fits = plan_fits([settings], training.class_sizes, side_by_side) if training.n_rows else []
     names = [f"trees-{attempt}/from-{fit.first_tree}" for fit in fits]
     sizes = in_parallel(spark, [partial(grow, training, fit, [f"{folder}/{name}"]) for fit, name in zip(fits, names)])
+    if settings.max_leaves:
+        sizes = [min(size, 2 * settings.max_leaves * fit.n_trees) for size, fit in zip(sizes, fits)]
     manifest = {"settings": asdict(settings), "space": asdict(training.space), "ids": training.ids}
     Folder(spark, folder).publish(_MANIFEST, json.dumps(manifest | {"parts": dict(zip(names, sizes))}, indent=1))
     return Forest.load(spark, folder)
@@ -205,7 +215,7 @@ def plan_fits(wanted: Sequence[ForestSettings], class_sizes: Sequence[int], side
         alike = [settings for settings in dict.fromkeys(wanted) if settings.growth() == growth]
         for start, stop in pairwise(sorted({0, *(settings.n_trees for settings in alike)})):
             needing = tuple(settings for settings in alike if settings.n_trees >= stop)
-            depth = max(settings.likely_depth for settings in needing)
+            depth = max(settings.likely_depth(sum(class_sizes)) for settings in needing)
             # Even on noise, it takes only a few nodes to set a row of the rarer class apart.
             tree_nodes = min(2 ** (depth + 1), 2 * sum(class_sizes) // growth.min_leaf + 1, 5 * min(class_sizes) + 1)
             n_waves = math.ceil((stop - start) * tree_nodes / NODES_PER_FIT / side_by_side)
@@ -221,7 +231,7 @@ def grow(training: TrainingSet, fit: Fit, folders: Sequence[str]) -> int:
     Every level may double the nodes, so levels below the likely depth are grown only if a pruned tree needs them.
     """
     spark, rules = training.rows.sparkSession, [settings.stop_rule for settings in fit.wanted]
-    depth = max(settings.likely_depth for settings in fit.wanted)
+    depth = max(settings.likely_depth(training.n_rows) for settings in fit.wanted)
     while True:
         grown = new_run_folder(spark, "grown_trees")
         n_nodes = _fit_and_save(training, fit, depth, grown)
