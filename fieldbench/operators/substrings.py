@@ -25,8 +25,8 @@ def match_terms(df: DataFrame, texts: list[Column], terms: DataFrame, term: str,
     Null texts and terms match nothing, and the empty term is in every other text. Repeated rows stay repeated, but
     equal texts are searched only once. ``df`` is read twice, so checkpoint it if it is costly.
     """
-    row = scratch_name()
-    rows = df.select(F.array_compact(F.array(*texts)).alias("texts"), F.struct("*").alias(row))
+    row, kept = scratch_name(), [column(name) for name in df.columns if name != label]
+    rows = df.select(F.array_compact(F.array(*texts)).alias("texts"), F.struct(*kept).alias(row))
     distinct = rows.groupBy("texts").agg(F.count("*").alias("size"))
     distinct = checkpoint(spread(distinct).withColumn("text_no", F.monotonically_increasing_id()))
     listed = terms.select(column(term).alias("term"), column(label).alias("label")).dropna(subset="term")
