@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from fieldbench.plans import gas, health, players, scores
+from fieldbench.plans import gas, health, offers, players, scores
 from tests.support import assert_rows, tuples
 
 
@@ -33,7 +33,14 @@ def losing_executor_state(spark, times=3, every_seconds=0.4):
 
 @pytest.mark.parametrize(
     "job",
-    [players.player_global_rank, scores.score_roc_curve, health.survey_stratified_split, gas.gas_logistic_scores],
+    [
+        players.player_global_rank,
+        players.player_select_forest,
+        scores.score_roc_curve,
+        health.survey_stratified_split,
+        gas.gas_logistic_scores,
+        offers.offer_one_hot_features,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_job_survives(spark, damaged_data, like_a_cluster, job):
