@@ -33,6 +33,8 @@ INDEX_SCHEMA = "shard bigint, term string, n_docs bigint, n_uses bigint, posting
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 # No text has this term. Its row lists the shard's documents and their lengths.
 _DOCUMENT_LIST = ""
+# How many pairs of a shard and a block of queries a task searches, once there are plenty.
+_PAIRS_PER_TASK = 32
 # A step of the search splits this many intervals at first, and later as many as it can bound with so many look-ups.
 _FIRST_STEP, _LOOK_UPS_PER_STEP = 16, 2**13
 # An odd number near 2**32 over the golden ratio, and its inverse. Multiplying by them shuffles and restores places.
@@ -106,14 +108,14 @@ def search(
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
 
     terms = stored(asked.select("term", F.lit(n_shards).alias("size")).distinct())
-    uses = join_groups(index.select("term", "shard", "n_docs"), terms, "term", ["shard"])
+    uses = join_groups(index.select("term", "shard", "n_docs"), terms, "term", ["shard"], is_partial=True)
     weights = uses.groupBy("term").agg(ranking.weight(F.sum("n_docs"), n_docs).alias("weight"))
     lists = asked.select("block", "term").distinct().join(weights.where(F.col("weight") > 0), "term")
     # A block's queries reach every shard beside its list of documents.
     blocks = asked.groupBy("block").agg(F.collect_list(F.struct("query_id", "term", "repeats")).alias("queries"))
     wanted = lists.unionByName(blocks.withColumn("term", F.lit(_DOCUMENT_LIST)), allowMissingColumns=True)
     wanted = stored(wanted.withColumn("size", F.lit(n_shards)))
-    fetched = join_groups(index.drop("n_uses"), wanted, "term", ["shard"]).drop("size")
+    fetched = join_groups(index.drop("n_uses"), wanted, "term", ["shard"], is_partial=True).drop("size")
 
     def search_shard(rows: pa.Table) -> pa.Table:
         is_listing = pc.equal(rows["term"], _DOCUMENT_LIST)
@@ -123,7 +125,9 @@ def search(
         query_ids, places, scores = shard.answer(listing["queries"][0].values, k)
         return pa.table({"query_id": query_ids, "doc_id": doc_ids[places], "score": scores})
 
-    n_tasks = max(n_shards * n_blocks, index.sparkSession.sparkContext.defaultParallelism)
+    # Searching costs much more than its few bytes suggest, so the number of tasks is not left to Spark.
+    n_pairs, cores = n_shards * n_blocks, index.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(1, min(4 * n_pairs, 8 * cores), n_pairs // _PAIRS_PER_TASK)
     pairs = fetched.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
     found = pairs.applyInArrow(search_shard, "query_id bigint, doc_id bigint, score bigint")
     best = top_k(found, [F.desc("score"), F.asc("doc_id")], k, "rank", ["query_id"])
