@@ -19,7 +19,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,8 +245,8 @@ def grow(training: TrainingSet, fit: Fit, folders: Sequence[str]) -> int:
 
 def with_share_sums(vectors: DataFrame, folders: Sequence[str], name: str) -> DataFrame:
     """Add an array with the sum of the trees' shares of class 1 for each of the saved parts."""
-    loads = [partial(RandomForestRegressionModel.load, literal_path(folder)) for folder in folders]
-    models = in_parallel(vectors.sparkSession, loads)
+    spark = vectors.sparkSession
+    models = in_parallel(spark, [partial(_Ensemble.saved_in, spark, folder) for folder in folders])
     scored = PipelineModel([model.setPredictionCol(f"_mean_{n}") for n, model in enumerate(models)]).transform(vectors)
     sums = F.array(*[F.col(model.getPredictionCol()) * model.getNumTrees for model in models])
     return scored.select(*map(column, vectors.columns), sums.alias(name))
@@ -264,9 +264,30 @@ def forest_shape(nodes: DataFrame) -> DataFrame:
     )
 
 
+class _Ensemble(RandomForestRegressionModel):
+    """MLlib's model, without a Python wrapper for each of its trees.
+
+    PySpark finds a model's parameters by reading every attribute that is no plain property. That includes the cached
+    ``trees``, which takes many calls into the JVM per tree, all of them under the interpreter's lock.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return super().trees
+
+    @classmethod
+    def saved_in(cls, spark: SparkSession, folder: str) -> _Ensemble:
+        return cls(spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel.load(literal_path(folder)))
+
+
+class _Learner(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _Ensemble:
+        return _Ensemble(java_model)
+
+
 def _fit_and_save(training: TrainingSet, fit: Fit, depth: int, folder: str) -> int:
     growth = fit.wanted[0]
-    learner = RandomForestRegressor(
+    learner = _Learner(
         numTrees=fit.n_trees,
         maxDepth=depth,
         minInstancesPerNode=growth.min_leaf,
