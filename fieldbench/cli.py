@@ -32,19 +32,20 @@ from fieldbench.streaming import incremental
 _JOB_MODULES = (
     gas, ticks, houses, players, health, scores, offers, reviews, pages, crawl, landing, images, matrices, incremental
 )
+_JOB_INPUTS = (["spark", "data_dir"], ["spark", "csv_path"])
 # What a job calls the folder of the input tables. A job that starts from files takes their path instead.
 _DATA_FOLDER = {"data_dir", "sf_dir"}
 
 
 def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: all public functions whose first parameter is the session."""
+    """The jobs by name: all public functions that take the session and then the data folder or a CSV file."""
     return {
         name: member
         for module in modules
         for name, member in inspect.getmembers(module, inspect.isfunction)
         if member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:1] == ["spark"]
+        and list(inspect.signature(member).parameters)[:2] in _JOB_INPUTS
     }
 
 

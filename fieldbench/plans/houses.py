@@ -154,7 +154,7 @@ def house_file_price_study(
     A file at ``csv_path`` may have up to two billion records, and is read by many tasks.
     """
     if csv_path:
-        lines = sale_lines(csv_path, spark)
+        lines = sale_lines(spark, csv_path)
     else:
         files = spark.read.schema(SCHEMAS["landing_files"]).parquet(f"{literal_path(data_dir)}/landing_files.parquet")
         lines = numbered_lines(spread(files.where(is_house_file())))
