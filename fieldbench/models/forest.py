@@ -36,6 +36,10 @@ MAX_DEPTH = 30
 NODES_PER_FIT = 250_000
 # Scoring broadcasts at most this many nodes at a time, or one fit's. A larger forest takes several passes.
 NODES_PER_PASS = 1_000_000
+# A fit is grown again whole if one of its trees needs more levels. Where that may happen, it has at most this many.
+TREES_PER_UNSURE_FIT = 48
+# Leading a row to its node takes MLlib about as long as counting it for this many features.
+_ROUTING_COST = 20
 _FITS_SIDE_BY_SIDE, _MIN_TREES_PER_FIT, _LEVELS_PER_RETRY = 8, 4, 4
 _STEADY_ROWS_PER_LEAF = 1_000
 _MANIFEST = "forest.json"
@@ -103,6 +107,14 @@ class Fit(NamedTuple):
     n_trees: int
     wanted: tuple[ForestSettings, ...]
 
+    def likely_depth(self, n_rows: int) -> int:
+        return max(settings.likely_depth(n_rows) for settings in self.wanted)
+
+    def cost(self, n_rows: int, n_features: int) -> int:
+        """A rough measure of the fit's time, for comparing it with others."""
+        per_visit = _ROUTING_COST + self.wanted[0].features_per_split(n_features)
+        return self.n_trees * self.likely_depth(n_rows) * n_rows * per_visit
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -219,6 +231,8 @@ def plan_fits(wanted: Sequence[ForestSettings], class_sizes: Sequence[int], side
             # Even on noise, it takes only a few nodes to set a row of the rarer class apart.
             tree_nodes = min(2 ** (depth + 1), 2 * sum(class_sizes) // growth.min_leaf + 1, 5 * min(class_sizes) + 1)
             n_waves = math.ceil((stop - start) * tree_nodes / NODES_PER_FIT / side_by_side)
+            if any(settings.stop_rule.max_depth > depth for settings in needing):
+                n_waves = max(n_waves, math.ceil((stop - start) / TREES_PER_UNSURE_FIT / side_by_side))
             n_fits = min(stop - start, n_waves * side_by_side)
             bounds = [start + (stop - start) * number // n_fits for number in range(n_fits + 1)]
             fits += [Fit(first, end - first, needing) for first, end in pairwise(bounds)]
@@ -231,7 +245,7 @@ def grow(training: TrainingSet, fit: Fit, folders: Sequence[str]) -> int:
     Every level may double the nodes, so levels below the likely depth are grown only if a pruned tree needs them.
     """
     spark, rules = training.rows.sparkSession, [settings.stop_rule for settings in fit.wanted]
-    depth = max(settings.likely_depth(training.n_rows) for settings in fit.wanted)
+    depth = fit.likely_depth(training.n_rows)
     while True:
         grown = new_run_folder(spark, "grown_trees")
         n_nodes = _fit_and_save(training, fit, depth, grown)

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldbench import runtime
 from fieldbench.models import forest as forests
 from fieldbench.models.features import FeatureSpace, TrainingSet
 from fieldbench.models.forest import Forest, ForestSettings, fit_forest, forest_shape, plan_fits
@@ -204,6 +205,20 @@ def test_fits_stay_small_however_many_rows_there_are():
     assert fits[400:] == [(400, 600, (shallow,))]
 
 
+def test_fits_that_may_be_grown_again_have_few_trees():
+    unsure = ForestSettings(n_trees=100, max_leaves=30, max_features="0.5")
+    assert [fit.n_trees for fit in plan_fits([unsure], class_sizes=(10**6, 10**6))] == [33, 33, 34]
+    assert [fit.n_trees for fit in plan_fits([replace(unsure, max_depth=5)], class_sizes=(10**6, 10**6))] == [100]
+
+
+def test_search_runs_the_longest_fits_of_all_folds_first(table, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_PARALLEL_ACTIONS", 1)
+    candidates = [ForestSettings(n_trees=n_trees, max_depth=2, min_leaf=n_trees) for n_trees in (2, 5)]
+    with counting_fits() as fits:
+        cross_validate(table, SPACE, "y", ["id"], candidates, held_out_folds(F.col("id") % 2, 2))
+    assert fits == [5, 5, 2, 2]
+
+
 def test_a_forest_of_many_fits_is_scored_in_passes(table, monkeypatch):
     monkeypatch.setattr(forests, "NODES_PER_FIT", 40)
     with counting_fits() as fits:
