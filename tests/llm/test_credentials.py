@@ -55,7 +55,7 @@ def test_job_finds_the_strong_parts_like_plain_searches(spark, tmp_path, empty_d
     expected = []
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, least)) in enumerate(STRONG.items())
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
@@ -69,6 +69,13 @@ def test_job_finds_the_strong_parts_like_plain_searches(spark, tmp_path, empty_d
     assert jobs.secret_findings(spark, empty_data).collect() == []
 
 
+def test_job_lists_an_assignment_from_its_name(spark, tmp_path):
+    data = deliver(tmp_path, documents=[{"doc_id": 1, "text": '😀 Token = "0123456789abcdef" user=ada'}])
+    strong = "assign:2:27,hex:11:27"
+    digest = hashlib.sha256(strong.encode()).hexdigest()
+    assert tuples(jobs.secret_findings(spark, data)) == [(1, 1, 0, 1, digest, f"{strong},account:34:37")]
+
+
 def test_masking(spark):
     long, crowded = prose(1, 200_000), "user=ada pwd=hunter2 " * 30_000
     cases = [
