@@ -8,7 +8,7 @@ filtering in Spark. Only the tokenising needs Python; Spark's XML functions reje
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from html import entities, unescape
 from itertools import zip_longest
@@ -23,6 +23,8 @@ from fieldbench.functions.text import or_empty, trim_white_space
 
 Matcher = Callable[[Column], Column]
 
+# As Python objects, parsed pages are many times larger than their markup, so only about this much is parsed at once.
+SLICE_BYTES = 2**19
 # Elements that HTML defines without an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Everything that is not text. On a cut-off page each kind runs to the end, which keeps the search linear.
@@ -85,6 +87,19 @@ def _flatten(html: str, read_tag: Callable[[str], tuple]) -> tuple[list[tuple],
     return elements, texts
 
 
+def _parse_in_slices(pages: pa.Array, attributes: Sequence[str], page_type: pa.DataType) -> Iterator[pa.Array]:
+    """The parsed pages, in runs of about ``SLICE_BYTES`` of markup. A page is never cut, however long it is."""
+    read_tag, parsed, size = cache(partial(_read_tag, wanted=attributes)), [], 0
+    for number, page in enumerate(pages, start=1):
+        html = page.as_py() or ""
+        parsed.append(_flatten(html, read_tag))
+        size += len(html)
+        if size >= SLICE_BYTES or number == len(pages):
+            yield pa.array(parsed, page_type)
+            parsed, size = [], 0
+            read_tag.cache_clear()
+
+
 def parse_html(html: Column, attributes: Sequence[str] = ("id",)) -> Column:
     """A page as ``struct<elements, texts>``, entities decoded, keeping classes and the named attributes.
 
@@ -101,9 +116,9 @@ def parse_html(html: Column, attributes: Sequence[str] = ("id",)) -> Column:
     page_type = pa.struct({"elements": pa.list_(element_type), "texts": pa.list_(pa.string())})
 
     @F.arrow_udf(from_arrow_type(page_type))
-    def flatten_pages(pages: pa.Array) -> pa.Array:
-        read_tag = cache(partial(_read_tag, wanted=attributes))
-        return pa.array([_flatten(page or "", read_tag) for page in pages.to_pylist()], page_type)
+    def flatten_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            yield from _parse_in_slices(pages, attributes, page_type)
 
     # The flag stops the optimizer from copying the call into filters, which would parse each page twice.
     return flatten_pages.asNondeterministic()(html)
