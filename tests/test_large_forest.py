@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fieldbench.models import binning, counting
 from fieldbench.models import forest as forests
 from fieldbench.models.forest import ForestSettings
-from tests.support import assert_rows, counting_fits, tuples
-from tests.test_forest import NAMES, ONE_TREE, best_first_tree, fitted
+from fieldbench.models.search import cross_validate, held_out_folds
+from tests.support import assert_rows, counting_fits, pairwise_auc, tuples
+from tests.test_forest import NAMES, ONE_TREE, SPACE, best_first_tree, fitted
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,16 @@ def test_scoring_by_batches_equals_scoring_by_rows(table, monkeypatch):
     by_rows = tuples(forest.predict(table))
     monkeypatch.setattr(forests, "NODES_IN_CACHE", 0)
     assert_rows(forest.predict(table), by_rows, tolerance=1e-14)
+
+
+def test_a_counted_search_scores_like_forests_fitted_alone(table, as_if_large):
+    shared = [replace(ONE_TREE, max_depth=2), replace(ONE_TREE, max_depth=4, max_leaves=6)]
+    candidates = [*shared, ForestSettings(n_trees=3, max_depth=3, positive_weight=2.5)]
+    fold = held_out_folds(F.col("id") % 3, 3)[0]
+    with counting_fits() as fits:
+        trials = cross_validate(table, SPACE, "y", ["id"], candidates, [fold])
+    assert not fits and len(trials) == 3
+    for trial in trials:
+        alone = fitted(table.where(fold.train), trial.settings)
+        _, labels, scores = zip(*tuples(alone.predict(table.where(fold.validate), keep=["y"])))
+        assert trial.fold_aucs == [pytest.approx(pairwise_auc(labels, scores), abs=1e-12)]
