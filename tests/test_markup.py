@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fieldbench.functions import markup
+from tests.support import streamed
 
 
 def test_a_batch_of_pages_is_never_held_as_python_objects(spark, monkeypatch):
@@ -21,3 +22,12 @@ def test_a_batch_of_pages_is_never_held_as_python_objects(spark, monkeypatch):
         tracemalloc.stop()
     assert peak < pages.nbytes
     assert pa.concat_arrays(slices).field("texts").to_pylist() == [[], *([f"text {n}"] * 40 for n in range(1000))]
+
+
+def test_a_stream_keeps_each_page_with_its_row_across_slices(spark, tmp_path):
+    text = F.concat(F.col("id").cast("string"), F.repeat(F.lit(" "), markup.SLICE_BYTES // 3))
+    pages = spark.range(0, 20, 1, 1).withColumn("html", F.concat(F.lit("<p>"), text, F.lit("</p>")))
+    pages.write.parquet(str(tmp_path / "pages"))
+    stream = spark.readStream.schema(pages.schema).parquet(str(tmp_path / "pages"))
+    found = stream.select("id", F.trim(markup.parse_html(F.col("html"))["texts"][0]).alias("text"))
+    assert sorted(streamed(found)) == [(n, str(n)) for n in range(20)]
