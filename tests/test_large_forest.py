@@ -91,3 +91,10 @@ def test_a_counted_search_scores_like_forests_fitted_alone(table, as_if_large):
         alone = fitted(table.where(fold.train), trial.settings)
         _, labels, scores = zip(*tuples(alone.predict(table.where(fold.validate), keep=["y"])))
         assert trial.fold_aucs == [pytest.approx(pairwise_auc(labels, scores), abs=1e-12)]
+
+
+def test_importances_of_a_large_table_come_from_counts(spark):
+    rows = large_table(spark).withColumn("flag", F.col("flag") % 2).withColumn("y", F.col("flag"))
+    with counting_fits() as fits:
+        shares = fitted(rows, replace(ONE_TREE, max_depth=2)).importances()
+    assert not fits and shares == pytest.approx({name: float(name == "flag") for name in NAMES})
