@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldbench.models import binning, counting
 from fieldbench.models import forest as forests
+from fieldbench.models.features import FeatureSpace, TrainingSet
 from fieldbench.models.forest import ForestSettings
 from fieldbench.models.search import cross_validate, held_out_folds
 from tests.support import assert_rows, counting_fits, pairwise_auc, tuples
@@ -98,3 +99,12 @@ def test_importances_of_a_large_table_come_from_counts(spark):
     with counting_fits() as fits:
         shares = fitted(rows, replace(ONE_TREE, max_depth=2)).importances()
     assert not fits and shares == pytest.approx({name: float(name == "flag") for name in NAMES})
+
+
+def test_indicators_of_a_large_table_are_ranked_from_counts(spark):
+    team = F.format_string("t%02d", F.col("id") % 40)
+    rows = large_table(spark).withColumns({"team": team, "y": (team == "t07").cast("int")})
+    training = TrainingSet.of(rows, FeatureSpace.learn(rows, NAMES, ["team"]), "y", ["id"])
+    with counting_fits() as fits:
+        shares = forests.fit_forest(training, replace(ONE_TREE, max_depth=2)).importances()
+    assert not fits and shares["team_t07"] == pytest.approx(1)
