@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import numpy as np
+import pytest
 
 from fieldbench.models import counting
 from fieldbench.models.binning import N_BINS, Binning, Block
@@ -87,3 +88,27 @@ def test_the_upper_levels_of_many_trees_take_no_step_per_row():
         work.append(sum(sizes))
     assert max(work[1:8]) <= work[1]
     assert_same(trees[5], plain_tree(grower, block, roots(8)[5]))
+
+
+@pytest.mark.parametrize("bootstrap", [True, False])
+def test_many_drawn_features_take_no_pass_each(bootstrap):
+    binning, block = noisy_block(200_001, [2, 3, 4, 2, 1] * 6 + [32])
+    grower, (root,) = grower_for(binning, 27, StopRule(5, 2, 7), bootstrap), roots(1)
+    with counting_look_ups() as sizes:
+        ((_, alone),) = grower._finish(block, [root])
+    assert sum(sizes) < 27 * 2 * len(block.labels)
+    by_passes = root
+    while len(by_passes.waiting):
+        (by_passes,) = next_pass(grower, block, [by_passes])
+    expected = plain_tree(grower, block, root)
+    assert_same(alone, expected)
+    assert_same(by_passes, expected)
+
+
+def test_siblings_counted_in_different_passes_keep_their_rows(monkeypatch):
+    monkeypatch.setattr(counting, "CELLS_PER_PASS", 3 * 9 * 2 * N_BINS)
+    monkeypatch.setattr(counting, "_JOINT_NODE_COST", 0)
+    binning, block = noisy_block(5_000, [2, 3, 4, 2, 5] * 2)
+    grower, (root,) = grower_for(binning, 9, StopRule(8, 200, None)), roots(1)
+    ((_, tree),) = grower._finish(block, [root])
+    assert_same(tree, plain_tree(grower, block, root))
