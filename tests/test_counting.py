@@ -112,3 +112,22 @@ def test_siblings_counted_in_different_passes_keep_their_rows(monkeypatch):
     grower, (root,) = grower_for(binning, 9, StopRule(8, 200, None)), roots(1)
     ((_, tree),) = grower._finish(block, [root])
     assert_same(tree, plain_tree(grower, block, root))
+
+
+def test_indicators_of_one_column_share_a_pass():
+    binning, block = noisy_block(10_000, [32, 32, 5], (3, 300))
+    with counting_look_ups() as sizes:
+        next_pass(grower_for(binning, 60, StopRule(12, 2, None)), block, roots(1))
+    assert sum(sizes) < 20 * len(block.labels)
+
+
+@pytest.mark.parametrize("n_trees", [1, 8])
+@pytest.mark.parametrize("sizes", [[32, 32, 5], []], ids=["with numbers", "only texts"])
+def test_deep_trees_on_indicators_equal_plain_counting(sizes, n_trees):
+    binning, block = noisy_block(3_000, sizes, (3, 0, 40, 300))
+    grower, trees = grower_for(binning, 18, StopRule(14, 2, None)), roots(n_trees)
+    expected = plain_tree(grower, block, trees[0])
+    assert_same(next(grower._finish(block, trees))[1], expected)
+    while len(trees[0].waiting):
+        trees = next_pass(grower, block, [tree for tree in trees if len(tree.waiting)])
+    assert_same(trees[0], expected)
