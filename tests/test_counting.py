@@ -131,3 +131,53 @@ def test_deep_trees_on_indicators_equal_plain_counting(sizes, n_trees):
     while len(trees[0].waiting):
         trees = next_pass(grower, block, [tree for tree in trees if len(tree.waiting)])
     assert_same(trees[0], expected)
+
+
+@pytest.mark.parametrize("level_counts", [(), (3, 40)], ids=["numbers", "with texts"])
+def test_only_the_smaller_child_of_a_large_node_is_counted(level_counts):
+    binning, block = noisy_block(60_000, [32, 32, 32, 9, 2], level_counts)
+    grower, (root,) = grower_for(binning, 2, StopRule(7, 2, None)), roots(1)
+    (tree,) = next_pass(grower, block, [root])
+    with counting_look_ups() as sizes:
+        next_pass(grower, block, [tree])
+    assert max(sizes) < 0.35 * len(block.labels)
+    while len(tree.waiting):
+        (tree,) = next_pass(grower, block, [tree])
+    assert_same(tree, plain_tree(grower, block, root))
+
+
+def test_counts_of_several_blocks_add_up_with_those_of_their_parents():
+    binning, block = noisy_block(90_000, [32, 32, 32, 9, 2], (5,))
+    thirds = [Block(n, block.bins[n::3].copy(), block.labels[n::3].copy()) for n in (2, 0, 1)]
+    grower, (root,) = grower_for(binning, 2, StopRule(9, 2, None), bootstrap=False), roots(1)
+    tree = root
+    while len(tree.waiting):
+        keys, parts = zip(*(next(grower._count_block(third, [tree])) for third in thirds))
+        tree = grower._extend(tree, grower._add_and_split((keys[0], parts))[1])
+    assert_same(tree, plain_tree(grower, block, root))
+
+
+def test_trees_without_a_bootstrap_share_the_counts_of_equal_nodes():
+    binning, block = noisy_block(20_000, [32, 32, 9, 4, 2])
+    grower, work = grower_for(binning, 5, StopRule(4, 2, None), bootstrap=False), []
+    for n_trees in (1, 5):
+        with counting_look_ups() as sizes:
+            grown = dict(grower._finish(block, roots(n_trees)))
+        work.append(sum(sizes))
+    assert work[1] == work[0]
+    assert_same(grown[4], plain_tree(grower, block, roots(5)[4]))
+
+
+def test_rows_get_the_shares_of_their_leaves_in_a_deep_tree():
+    binning, block = noisy_block(4_000, [32, 32, 32, 9], (6,))
+    grower = grower_for(binning, 3, StopRule(30, 2, None))
+    ((_, tree),) = grower._finish(block, roots(1))
+    values = block.bins[:, binning.column_of]
+    values, places = np.where(binning.level_of > 0, values == binning.level_of, values), np.zeros(len(values), int)
+    for _ in range(30):
+        own = tree.nodes[places]
+        places = own["left"] + ((values[np.arange(len(own)), own["feature"]] > own["cut"]) & (own["decrease"] > 0))
+    negatives, positives = tree.nodes["sizes"][places].T
+    assert len(tree.nodes) > 1_000
+    shares = grower._share_sums(block.bins, [tree])[:, 0]
+    assert shares == pytest.approx(2.5 * positives / (negatives + 2.5 * positives))
