@@ -20,7 +20,7 @@ from fieldbench.operators.ordering import latest
 from fieldbench.operators.prepare import Scaling, drop_incomplete, without_nans
 from fieldbench.operators.timeseries import DailySeries, over_long_series
 from fieldbench.plans.landing import ingest_markets
-from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, small_table
+from fieldbench.runtime import checkpoint, in_parallel, new_run_folder, small_table, stored
 from fieldbench.sources.files import literal_path, read_drop_folder
 from fieldbench.sources.tables import GAS_MEASURES, SCHEMAS
 
@@ -229,9 +229,8 @@ def gas_next_day_forecast(
     A hub whose last day lacks a feature has null probabilities. ``c`` is the logistic model's inverse penalty.
     """
     deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
-    market = checkpoint(current_market(deliveries))
-    hubs = market.groupBy(HUB).agg(F.max(DAY).alias("last_date"))
-    days = checkpoint(direction_features(market).join(hubs, HUB))
+    hubs = checkpoint(deliveries.groupBy(HUB).agg(F.max(DAY).alias("last_date")))
+    days = stored(direction_features(current_market(deliveries)).join(hubs, HUB))
     models = DirectionModels(days.where(F.col(DAY) < F.col("last_date")), KEY, c)
     scored, _ = models.score(days.where(F.col(DAY) == F.col("last_date")))
     forecast = hubs.join(scored.select(HUB, DAY, *PROBABILITIES.values()), HUB, "left")
@@ -278,14 +277,14 @@ class DirectionModels:
         others = [name for name in days.columns if name not in self._key]
         scored = forest.predict(days, others) if forest else days.withColumn("probability", _unknown())
         scored = scored.withColumnRenamed("probability", PROBABILITIES["forest"])
-        return checkpoint(scored.withColumn(PROBABILITIES["logistic"], logistic)), forest
+        return stored(scored.withColumn(PROBABILITIES["logistic"], logistic)), forest
 
 
 class DirectionStudy:
     """A table of ``series_features``, split in time. The first column of its unique ``key`` names the series."""
 
     def __init__(self, features: DataFrame, key: Sequence[str] = KEY) -> None:
-        self.days, self._key = checkpoint(splits.time_split(features, DAY, FIRST_TEST_DAY)), key
+        self.days, self._key = stored(splits.time_split(features, DAY, FIRST_TEST_DAY)), key
         self.test = self.days.where(splits.side("test"))
         self.models = DirectionModels(self.days.where(splits.side("train")), key)
 
