@@ -166,7 +166,7 @@ def gas_storage_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = spark.read.schema(SCHEMAS["gas_market"]).parquet(f"{literal_path(data_dir)}/gas_market.parquet")
     features = direction_features(current_market(deliveries))
     study = DirectionStudy(features)
-    return study.storage_events(checkpoint(study.forest_scores()))
+    return study.storage_events(stored(study.forest_scores()))
 
 
 def gas_walk_forward_search(
