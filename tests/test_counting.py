@@ -141,6 +141,7 @@ def test_only_the_smaller_child_of_a_large_node_is_counted(level_counts):
     with counting_look_ups() as sizes:
         next_pass(grower, block, [tree])
     assert max(sizes) < 0.35 * len(block.labels)
+    assert sum(sizes) < 2 * len(block.labels)
     while len(tree.waiting):
         (tree,) = next_pass(grower, block, [tree])
     assert_same(tree, plain_tree(grower, block, root))
